@@ -28,7 +28,7 @@ def student_two_sided_tail(t: Column, df: Column) -> Column:
     """``P(|T| >= |t|)`` under Student's distribution with ``df`` degrees of freedom."""
     square, half = t * t, F.lit(0.5)
     tail = _special("Beta", "regularizedBeta", df / (df + square), df / 2, half)
-    # Near zero, df / (df + t^2) rounds to 1, so the centre is measured instead of the tails.
+    # Near zero, df / (df + t^2) is too close to 1, so the centre is measured instead of the tails.
     centre = _special("Beta", "regularizedBeta", square / (df + square), half, df / 2)
     return F.when(square < 1, 1 - centre).when(square >= 1, tail)
 

@@ -14,7 +14,7 @@ NOISE = 1e-9
 def round_hundredths(value: Column) -> Column:
     """Two decimals, halves of the scaled double going to even, and zero without a sign.
 
-    This is how NumPy and pandas round. Spark's ``round`` differs at 0.125 and ``bround`` at 1.015.
+    This matches NumPy and pandas. Spark's two rounding functions differ from it at 0.125 and 1.015.
     """
     return F.rint(value * 100) / 100 + 0.0
 
@@ -33,11 +33,6 @@ def deviation(left: Column, right: Column) -> Column:
     return F.when(both_known, 1 - F.try_divide(F.least(left, right), F.greatest(left, right)))
 
 
-def is_finite(value: Column) -> Column:
-    """False for null, NaN and the infinities."""
-    return F.coalesce(F.abs(value) < math.inf, F.lit(False))
-
-
 def snap_to_zero(value: Column) -> Column:
     return F.when(F.abs(value) <= NOISE, 0.0).otherwise(value)
 

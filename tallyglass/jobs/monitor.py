@@ -46,7 +46,7 @@ def run_monitor(
     The store's log starts as a copy of the warehouse's. Chart data and messages are derived from
     the stored log, so a rerun after a stop sends what the first attempt still owed, and no more.
     """
-    warehouse.require(*EVENT_LOGS.values(), ALERTS_LOG, ALERT_OWNERS, CHART_LINKS)
+    warehouse = warehouse.snapshot(*EVENT_LOGS.values(), ALERTS_LOG, ALERT_OWNERS, CHART_LINKS)
     bucket = last_closed_bucket(warehouse.log(FEED, Period.since_yesterday(as_of)))
     judged = Period.of_bucket(bucket) if bucket else NEVER
     log = _open_log(warehouse, store)
@@ -69,7 +69,7 @@ def catch_up(
     cooldown: timedelta = COOLDOWN,
 ) -> DataFrame:
     """Judge and log today's closed buckets after the newest logged one. No message is sent."""
-    warehouse.require(*EVENT_LOGS.values(), ALERTS_LOG)
+    warehouse = warehouse.snapshot(*EVENT_LOGS.values(), ALERTS_LOG)
     log, today = _open_log(warehouse, store), date_of(as_of)
     newest = log.newest_bucket(since=today)
     missed = Period(open_bucket(newest) + BUCKET if newest else start_of(today), open_bucket(as_of))

@@ -9,18 +9,13 @@ from pyspark.sql import functions as F
 
 from tallyglass.functions.clock import bucket_start, event_date
 from tallyglass.operators.experiments.units import CTR, UNIT, Experiments
+from tallyglass.operators.joins import broadcast_if_small
 from tallyglass.operators.metrics.measures import per_user
 from tallyglass.operators.metrics.reports import feed_report
-from tallyglass.periods import DAY, WEEK, start_of
+from tallyglass.periods import DAY, WEEK
 from tallyglass.sources.activity import to_activity
-from tallyglass.sources.incremental import (
-    IncrementalTable,
-    Load,
-    apply_loads,
-    backlog_load,
-    periodic_loads,
-)
-from tallyglass.sources.schemas import EXPERIMENTS, FEED
+from tallyglass.sources.incremental import BACKLOG, IncrementalTable, LoadLedger
+from tallyglass.sources.schemas import EXPERIMENTS, FEED, FEED_ACTIONS
 from tallyglass.sources.store import Store
 from tallyglass.sources.warehouse import Warehouse
 
@@ -39,16 +34,13 @@ def update_daily_report(warehouse: Warehouse, store: Store, daily_from: date) ->
         return per_user(to_activity({FEED: rows}), day_start).select("*", event_date())
 
     table = IncrementalTable(store, "daily_report", user_days(feed).schema, "event_date", feed_report)
-
-    def merge(load: Load) -> None:
+    ledger = LoadLedger(store, table.name)
+    for load in ledger.pending(feed, DAY, backlog_until=daily_from):
         table.merge(load.load_id, user_days(load.select(feed)))
-
-    backlog = backlog_load(feed, start_of(daily_from))
-    later = periodic_loads(feed.where(F.col("loaded_at") >= start_of(daily_from)), DAY)
-    apply_loads(store, table.name, [backlog, *later], merge)
+        ledger.record(load)
 
     figures = F.struct("dau", "likes", "views")
-    first_build = feed_report(table.contribution(backlog.load_id))
+    first_build = feed_report(table.contribution(BACKLOG))
     before = first_build.select("event_date", figures.alias("before"))
     outcome = (
         F.when(F.col("before").isNull(), "inserted")
@@ -59,31 +51,45 @@ def update_daily_report(warehouse: Warehouse, store: Store, daily_from: date) ->
     return compared.withColumn("outcome", outcome).drop("before")
 
 
-def update_experiment_units(
-    warehouse: Warehouse, store: Store, every: timedelta = WEEK
-) -> DataFrame:
-    """Bring the stored likes and views of every registered experiment's units up to date."""
-    feed = warehouse.log(FEED)
-    experiments = Experiments.from_table(warehouse.table(EXPERIMENTS))
+def update_experiment_units(warehouse: Warehouse, store: Store, every: timedelta = WEEK) -> DataFrame:
+    """Bring the stored likes and views of every registered experiment's units up to date.
+
+    An experiment that was registered or edited since the last run first gets the earlier loads, of
+    which only its own dates are read. Stored rows carry a hash of their experiment's definition, so
+    those of an outdated one no longer count.
+    """
+    warehouse = warehouse.snapshot(FEED_ACTIONS, EXPERIMENTS)
+    registered = Experiments.from_table(warehouse.table(EXPERIMENTS))
+    definitions = registered.table.select("experiment_id", F.xxhash64("*").alias("definition"))
+    definitions = broadcast_if_small(definitions, registered.count)
 
     def to_units(rows: DataFrame, time: str) -> DataFrame:
-        return rows.groupBy(*UNIT).agg(
-            *CTR.totals(), CTR.overall().alias("ctr"), F.max(time).alias("last_event_time")
-        )
+        last_event = F.max(time).alias("last_event_time")
+        return rows.groupBy(*UNIT, "definition").agg(*CTR.totals(), CTR.overall().alias("ctr"), last_event)
+
+    def events_of(experiments: Experiments) -> DataFrame:
+        enrolled = experiments.enrol(warehouse.feed_activity(experiments.period))
+        return enrolled.join(definitions, "experiment_id")
 
-    def contribution(rows: DataFrame) -> DataFrame:
-        return to_units(experiments.enrol(to_activity({FEED: rows})), "event_time")
+    def current(rows: DataFrame) -> DataFrame:
+        return rows.join(definitions, definitions.columns, "left_semi")
 
+    events = events_of(registered)
     table = IncrementalTable(
         store,
         "experiment_units",
-        contribution(feed).schema,
+        to_units(events, "event_time").schema,
         "experiment_id",
-        lambda contributions: to_units(contributions, "last_event_time"),
+        lambda contributions: to_units(current(contributions), "last_event_time"),
     )
-
-    def merge(load: Load) -> None:
-        table.merge(load.load_id, contribution(load.select(feed)))
-
-    apply_loads(store, table.name, periodic_loads(feed, every), merge)
-    return table.read()
+    ledger, known = LoadLedger(store, table.name), f"{table.name}_definitions"
+    if completed := ledger.completed():
+        changed = Experiments.from_table(registered.table.subtract(store.read(known, EXPERIMENTS.ddl)))
+        for load in completed if changed.count else []:
+            table.merge(load.load_id, to_units(load.select(events_of(changed)), "event_time"))
+    store.replace(known, registered.table)
+
+    for load in ledger.pending(warehouse.log(FEED), every):
+        table.merge(load.load_id, to_units(load.select(events), "event_time"))
+        ledger.record(load)
+    return current(table.read()).drop("definition")

@@ -27,7 +27,7 @@ def unit_values(units: DataFrame, metrics: Sequence[str]) -> DataFrame:
 def welch_between_groups(units: DataFrame, metrics: Sequence[str]) -> DataFrame:
     """Welch's test per metric and pair of groups, the lower group being the control."""
     groups = unit_values(units, metrics).groupBy("metric", "exp_group")
-    summaries = groups.agg(moments(F.col("value")).alias("summary"))
+    summaries = groups.agg(moments("value").alias("summary"))
     return with_welch(_pair_up(summaries)).select(*_PAIR, *WELCH_COLUMNS)
 
 

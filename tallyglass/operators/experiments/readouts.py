@@ -29,10 +29,11 @@ def summarize_arms(experiments: Experiments, units: DataFrame) -> DataFrame:
     """Size, totals, mean user CTR and global CTR of control, treatment and both pooled."""
     members = {"control": F.col("in_control"), "treatment": F.col("in_treatment"), "pooled": F.lit(True)}
     flags = [member.alias(arm) for arm, member in members.items()]
-    ctr = moments(CTR.per_unit())
+    ctr = moments("ctr")
     summary = (
         units.unpivot(["experiment_id", *CTR.columns], flags, "arm", "is_member")
         .where("is_member")
+        .withColumn("ctr", CTR.per_unit())
         .groupBy("experiment_id", "arm")
         .agg(
             F.count("*").alias("n_units"),
@@ -109,7 +110,7 @@ def welch_by_day(experiments: Experiments, activity: DataFrame) -> DataFrame:
     A unit's CTR holds from one of its active dates to the next. Units with the same value over
     the same dates are merged before those dates are spelled out.
     """
-    history = Window.partitionBy(*ARM, "user_id").orderBy("since")
+    history = Window.partitionBy("user_id", *ARM).orderBy("since")
     so_far = F.try_divide(*[F.sum(column).over(history) for column in CTR.columns])
     spells = materialize(
         to_units(experiments.enrol(activity), *ARM, event_date().alias("since"))

@@ -26,43 +26,40 @@ WELCH_COLUMNS = (
 _SIDES = ("control", "treatment")
 
 
-def moments(value: Column, weight: str | None = None) -> Column:
-    """The aggregate ``(n, mean, variance)``. A row stands for ``weight`` equal values, if given."""
+def moments(value: str, weight: str | None = None) -> Column:
+    """The aggregate ``(n, mean, variance)`` of a SQL expression.
+
+    With a ``weight`` column, each row stands for that many equal values.
+    """
     if weight is None:
-        n, mean, variance = F.count(value), F.avg(value), F.var_samp(value)
+        n, mean, variance = f"count({value})", f"avg({value})", f"var_samp({value})"
     else:
-        value = F.when(F.col(weight) > 0, value)
-        n = F.sum(F.when(value.isNotNull(), F.col(weight)).otherwise(0))
-        total = F.sum(F.col(weight) * value)
-        mean = F.try_divide(total, n)
-        variance = F.abs(F.try_divide(F.sum(F.col(weight) * value * value) - total * mean, n - 1))
+        value = f"if({weight} > 0, double({value}), null)"
+        n, total = f"sum(if({value} IS NULL, 0, {weight}))", f"sum({weight} * {value})"
+        mean = f"try_divide({total}, {n})"
+        squares = f"abs(sum({weight} * {value} * {value}) - {total} * {mean})"
+        variance = f"try_divide({squares}, {n} - 1)"
     # Merging partial sums can leave a constant sample with a tiny variance, and so with a huge t.
-    is_constant = (n > 1) & (F.min(value) == F.max(value))
-    variance = F.when(is_constant, 0.0).otherwise(variance)
-    return F.struct(n.alias("n"), mean.alias("mean"), variance.alias("variance"))
+    variance = f"if({n} > 1 AND min({value}) = max({value}), 0, {variance})"
+    return F.expr(f"struct({n} AS n, {mean} AS mean, {variance} AS variance)")
 
 
 def side_moments(samples: DataFrame, keys: Sequence[str], weight: str | None = None) -> DataFrame:
     """The ``moments`` of each test's samples, as columns ``control`` and ``treatment``."""
-    values = {side: F.when(F.col(f"in_{side}"), F.col("value")) for side in _SIDES}
-    return samples.groupBy(*keys).agg(*[moments(values[s], weight).alias(s) for s in _SIDES])
+    sides = [moments(f"if(in_{side}, value, null)", weight).alias(side) for side in _SIDES]
+    return samples.groupBy(*keys).agg(*sides)
 
 
 def with_welch(sides: DataFrame) -> DataFrame:
     """Add Welch's two-sided test (1947) of the moments ``control`` minus ``treatment``."""
-    a, b = map(F.col, _SIDES)
-    error_a, error_b = F.try_divide(a.variance, a.n), F.try_divide(b.variance, b.n)
-    error = error_a + error_b
-    spread = F.try_divide(error_a * error_a, a.n - 1) + F.try_divide(error_b * error_b, b.n - 1)
-    described = sides.withColumns(
-        {
-            "n_control": a.n,
-            "n_treatment": b.n,
-            "mean_control": a.mean,
-            "mean_treatment": b.mean,
-            "t_stat": F.try_divide(a.mean - b.mean, F.sqrt(error)),
-            "df": F.try_divide(error * error, spread),
-        }
+    errors = {side: f"try_divide({side}.variance, {side}.n)" for side in _SIDES}
+    error = " + ".join(errors.values())
+    spread = " + ".join(f"try_divide(pow({errors[side]}, 2), {side}.n - 1)" for side in _SIDES)
+    described = sides.selectExpr(
+        "*",
+        *[f"{side}.{field} AS {field}_{side}" for field in ("n", "mean") for side in _SIDES],
+        f"try_divide(control.mean - treatment.mean, sqrt({error})) AS t_stat",
+        f"try_divide(pow({error}, 2), {spread}) AS df",
     )
     return described.withColumn("p_value", student_two_sided_tail(F.col("t_stat"), F.col("df")))
 

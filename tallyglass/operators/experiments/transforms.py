@@ -50,13 +50,14 @@ def with_rates(units: DataFrame, max_arms: int | None = None, ratio: Ratio = CTR
         return F.try_divide(*totals)
 
     arms = units.groupBy(*ARM).agg(*ratio.totals())
+    keys = ["experiment_id", "exp_group"]
     rates = arms.select(
-        *ARM,
+        *keys,
         ratio.per_unit().alias("arm_rate"),
         rate_of(F.lit(True)).alias("pooled_rate"),
         rate_of(F.col("in_control")).alias("control_rate"),
     )
-    return units.join(broadcast_if_small(rates, max_arms), list(ARM))
+    return units.join(broadcast_if_small(rates, max_arms), keys)
 
 
 def linearized_units(rated: DataFrame, ratio: Ratio = CTR) -> DataFrame:

@@ -125,7 +125,9 @@ class Experiments:
 
         ``cases`` is a generator of the further key columns, if there are several rows for each.
         """
-        expected = self.table.select("experiment_id", *([] if cases is None else [cases]))
+        # The alias makes it a new column, which Spark can tell from its copy in a micro-batch.
+        experiment = F.col("experiment_id").alias("experiment_id")
+        expected = self.table.select(experiment, *([] if cases is None else [cases]))
         counts = [name for name, kind in results.dtypes if kind == "bigint"]
         return expected.join(results, expected.columns, "left").fillna(0, counts)
 

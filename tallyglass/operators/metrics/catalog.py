@@ -26,15 +26,15 @@ class Metric:
     def is_ratio(self) -> bool:
         return self.denominator is not None
 
-    def value(self, prefix: str = "") -> Column:
+    def value_sql(self, prefix: str = "") -> str:
         """The metric, from measure columns whose names start with ``prefix``."""
         if self.is_ratio:
-            return F.try_divide(prefix + self.numerator, prefix + self.denominator)
-        return F.col(prefix + self.numerator).cast("double")
+            return f"try_divide({prefix}{self.numerator}, {prefix}{self.denominator})"
+        return f"double({prefix}{self.numerator})"
 
-    def has_events(self, prefix: str = "") -> Column:
+    def has_events_sql(self, prefix: str = "") -> str:
         """Whether the metric's log has any event behind those measures."""
-        return F.col(prefix + ("feed_rows" if self.log_name == FEED else "messages")) > 0
+        return f"{prefix}{'feed_rows' if self.log_name == FEED else 'messages'} > 0"
 
 
 CATALOG = {
@@ -63,18 +63,14 @@ def evaluate_catalog(
     """One ``metric`` and ``value`` per key, wherever the metric's log has an event."""
     measures = measure(activity, *keys)
     rows = [
-        F.struct(
-            F.lit(name).alias("metric"),
-            CATALOG[name].value().alias("value"),
-            CATALOG[name].has_events().alias("has_events"),
-        )
-        for name in metrics
+        f"struct('{m.name}' AS metric, {m.value_sql()} AS value, {m.has_events_sql()} AS has_events)"
+        for m in (CATALOG[name] for name in metrics)
     ]
-    stacked = measures.select(*measures.columns[: len(keys)], F.inline(F.array(*rows)))
+    stacked = measures.selectExpr(*measures.columns[: len(keys)], f"inline(array({', '.join(rows)}))")
     return stacked.where("has_events").drop("has_events")
 
 
-def metric_label(metric: str = "metric") -> Column:
-    """The display name of the metric named in a column; any other name stands for itself."""
-    labels = F.create_map(*[F.lit(text) for m in CATALOG.values() for text in (m.name, m.label)])
-    return F.coalesce(F.try_element_at(labels, F.col(metric)), F.col(metric))
+def metric_label() -> Column:
+    """The display name for the column ``metric``; a name outside the catalogue stands for itself."""
+    cases = " ".join(f"WHEN '{metric.name}' THEN '{metric.label}'" for metric in CATALOG.values())
+    return F.expr(f"CASE metric {cases} ELSE metric END")

@@ -13,14 +13,14 @@ MEASURES = (*COUNTERS, *AUDIENCES)
 
 
 def counter_sums() -> list[Column]:
-    return [F.sum(counter).alias(counter) for counter in COUNTERS]
+    return [F.expr(f"sum({counter}) AS {counter}") for counter in COUNTERS]
 
 
 def audience_counts() -> list[Column]:
     """Distinct users of the feed, the messenger and both, given one row per user."""
-    active = {audience: F.col(counter) > 0 for audience, counter in AUDIENCES.items()}
-    active["users_both"] = active["users_feed"] & active["users_msg"]
-    return [F.count_if(condition).alias(audience) for audience, condition in active.items()]
+    active = {audience: f"{counter} > 0" for audience, counter in AUDIENCES.items()}
+    active["users_both"] = " AND ".join(active.values())
+    return [F.expr(f"count_if({condition}) AS {name}") for name, condition in active.items()]
 
 
 def per_user(activity: DataFrame, *keys: Column | str) -> DataFrame:

@@ -17,7 +17,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyglass.functions.clock import event_bucket, second_of_day, shift
+from tallyglass.functions.clock import CLOSING_DELAY, event_bucket, second_of_day, shift
 from tallyglass.operators.metrics.catalog import CATALOG, Metric
 from tallyglass.operators.metrics.formulas import FormulaMetric, evaluate_formulas
 from tallyglass.operators.metrics.measures import (
@@ -41,6 +41,9 @@ VALUE_COLUMNS = tuple(f"day_{days}_value" for days in DAYS_AGO)
 # Traffic is too thin to judge between midnight and this time of day.
 QUIET_UNTIL = HOUR
 
+# The user comes first because Spark sorts fastest when the leading column tells rows apart.
+_VISITOR = ("user_id", "log_name", *LEVEL)
+
 
 class Reading(NamedTuple):
     """A bucket that a verdict reads: its window, its place there from 0, and how much older it is."""
@@ -73,14 +76,17 @@ def seasonal_readings(baseline_days: Sequence[int] = BASELINE_DAYS) -> list[Read
 
 def each_reading(readings: Sequence[Reading]) -> Column:
     """A generator of one row per reading, its ``age`` in seconds."""
-    rows = [F.struct(F.lit(r.days_ago), F.lit(r.place), F.lit(seconds(r.age))) for r in readings]
-    return F.inline(F.array(*rows).cast("array<struct<days_ago: int, place: int, age: int>>"))
+    rows = [
+        f"struct({days_ago} AS days_ago, {place} AS place, {seconds(age)} AS age)"
+        for days_ago, place, age in readings
+    ]
+    return F.expr(f"inline(array({', '.join(rows)}))")
 
 
 def to_judged_buckets(rows: DataFrame) -> DataFrame:
     """Repeat each row for every verdict that reads it, under that verdict's ``bucket_time``."""
     spread = rows.select("*", each_reading(seasonal_readings()))
-    return spread.withColumn("bucket_time", shift("bucket_time", F.col("age"))).drop("age")
+    return spread.withColumn("bucket_time", shift("bucket_time", F.col("age")))
 
 
 def sum_windows(spread: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
@@ -109,28 +115,53 @@ def window_measures(activity: DataFrame, slices: Sequence[Slice]) -> DataFrame:
     )
 
     time = F.unix_seconds("bucket_time")
-    same_user = Window.partitionBy("log_name", *LEVEL, "user_id").orderBy("bucket_time")
-    away = F.least((time - F.lag(time).over(same_user)) / seconds(BUCKET), F.lit(WINDOW_BUCKETS))
-    buckets = (
-        visits.withColumn("away", away)
-        .groupBy(*LEVEL, "bucket_time", "away")
-        .agg(*counter_sums(), *audience_counts())
-    )
+    previous = F.lag(time).over(Window.partitionBy(*_VISITOR).orderBy("bucket_time"))
+    away = F.least((time - previous) / seconds(BUCKET), F.lit(WINDOW_BUCKETS))
+    return _sum_visits(visits, {"away": away}, is_seen="true", is_first="away > place")
 
-    is_first_visit = F.col("away") > F.col("place")
-    spread = to_judged_buckets(buckets).withColumns(
-        {name: F.when(is_first_visit, F.col(name)).otherwise(0) for name in AUDIENCES}
+
+def window_measures_at_close(visits: DataFrame) -> DataFrame:
+    """Like ``window_measures``, but each verdict sees only what was loaded when its bucket closed.
+
+    ``visits`` are summed activity rows with a level, a ``bucket_time`` and a ``loaded_at``. One of
+    them counts its user if the verdict sees it, but none of that user's earlier rows in the window.
+    """
+    same_user = Window.partitionBy(*_VISITOR)
+    in_order = same_user.orderBy("start", "loaded")
+    in_same_bucket = F.lag("start").over(in_order) == F.col("start")
+
+    # rival_<n>: when the first of the user's earlier rows, up to n buckets back, was loaded.
+    timed = visits.withColumns(
+        {"start": F.unix_seconds("bucket_time"), "loaded": F.unix_seconds("loaded_at")}
+    ).withColumn("rival_0", F.when(in_same_bucket, F.lag("loaded").over(in_order)))
+    rivals = {}
+    for back in range(1, WINDOW_BUCKETS):
+        before = same_user.orderBy("start").rangeBetween(-back * seconds(BUCKET), -1)
+        rivals[f"rival_{back}"] = F.least("rival_0", F.min("loaded").over(before))
+
+    def youngest_age_seeing(loaded: str) -> Column:
+        ages = sorted(seconds(reading.age) for reading in seasonal_readings())
+        delay = f"{loaded} - start - {seconds(CLOSING_DELAY)}"
+        cases = " ".join(f"WHEN {delay} < {age} THEN {age}" for age in ages)
+        return F.expr(f"CASE {cases} ELSE {ages[-1] + 1} END")
+
+    traits = {f"{name}_age": youngest_age_seeing(name) for name in ("loaded", "rival_0", *rivals)}
+    rival_ages = ", ".join(f"rival_{back}_age" for back in range(WINDOW_BUCKETS))
+    return _sum_visits(
+        timed.withColumns(rivals),
+        traits,
+        is_seen="age >= loaded_age",
+        is_first=f"age < array({rival_ages})[place]",
     )
-    return sum_windows(spread, LEVEL, MEASURES)
 
 
 def window_values(windows: DataFrame, metrics: Iterable[str]) -> DataFrame:
     """Turn window measures into one row per catalogue metric, with its three values."""
     rows = [
-        F.struct(F.lit(name).alias("metric"), *[_value(CATALOG[name], days) for days in DAYS_AGO])
+        f"struct('{name}' AS metric, {', '.join(_value_sql(CATALOG[name], d) for d in DAYS_AGO)})"
         for name in metrics
     ]
-    return windows.select("bucket_time", *LEVEL, F.inline(F.array(*rows)))
+    return windows.selectExpr("bucket_time", *LEVEL, f"inline(array({', '.join(rows)}))")
 
 
 def values_of_listed_levels(
@@ -176,9 +207,16 @@ def formula_values(
     events: DataFrame, slices: Sequence[Slice], metrics: Sequence[FormulaMetric]
 ) -> DataFrame:
     """Like ``values_of_any_level`` for formula metrics, which are evaluated on each whole window."""
-    spread = to_judged_buckets(events.select("*", event_bucket())).where(is_monitored())
-    per_window = evaluate_formulas(spread, ["bucket_time", "days_ago"], metrics, slices)
-    values = sum_windows(per_window, [*LEVEL, "metric"], ["value"])
+    # An event lies in its own bucket and in three baseline windows, which serve both baselines.
+    windows = "stack(4, false, 0, true, -1, true, 0, true, 1) AS (is_baseline, offset)"
+    centre = shift(event_bucket(), F.col("offset") * seconds(BUCKET)).alias("centre")
+    serves = F.when(F.col("is_baseline"), F.lit(list(BASELINE_DAYS))).otherwise(F.lit([0]))
+    spread = (
+        evaluate_formulas(events.selectExpr("*", windows), [centre, "is_baseline"], metrics, slices)
+        .withColumn("days_ago", F.explode(serves))
+        .withColumn("bucket_time", shift("centre", F.col("days_ago") * seconds(DAY)))
+    )
+    values = sum_windows(spread.where(is_monitored()), [*LEVEL, "metric"], ["value"])
 
     is_ratio = F.col("metric").isin([metric.name for metric in metrics if metric.is_ratio])
     current, *baselines = VALUE_COLUMNS
@@ -191,14 +229,28 @@ def formula_values(
     return on_dates(scaled, dates_of(events.select(event_bucket())))
 
 
+def _sum_visits(
+    visits: DataFrame, traits: dict[str, Column], is_seen: str, is_first: str
+) -> DataFrame:
+    """Sum users' rows into windows, under two SQL conditions on the traits and on the reading.
+
+    Traits take few values, so the rows of a bucket are merged before they are sent to its readers.
+    """
+    buckets = visits.withColumns(traits).groupBy(*LEVEL, "bucket_time", *traits)
+    spread = to_judged_buckets(buckets.agg(*counter_sums(), *audience_counts())).where(is_seen)
+    newcomers = {name: F.expr(f"if({is_first}, {name}, 0)") for name in AUDIENCES}
+    return sum_windows(spread.withColumns(newcomers), LEVEL, MEASURES)
+
+
 def _has_rows(days: int) -> Column:
     return F.col(f"day_{days}_feed_rows").isNotNull()
 
 
-def _value(metric: Metric, days: int) -> Column:
-    value = metric.value(f"day_{days}_")
-    if not metric.is_ratio and days == 0:
-        value = F.coalesce(value, F.lit(0.0))
+def _value_sql(metric: Metric, days_ago: int) -> str:
+    window = f"day_{days_ago}_"
+    value = metric.value_sql(window)
+    if not metric.is_ratio and days_ago == 0:
+        value = f"coalesce({value}, 0)"
     elif not metric.is_ratio:
-        value = F.when(metric.has_events(f"day_{days}_"), value / WINDOW_BUCKETS)
-    return value.alias(f"day_{days}_value")
+        value = f"if({metric.has_events_sql(window)}, {value} / {WINDOW_BUCKETS}, null)"
+    return f"{value} AS {window}value"

@@ -8,7 +8,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyglass.functions.clock import event_bucket, event_date, hour_minute, shift, utc_date
+from tallyglass.functions.clock import bucket_start, event_bucket, event_date, hour_minute, shift, utc_date
 from tallyglass.operators.joins import BROADCAST_ROW_LIMIT
 from tallyglass.operators.metrics.catalog import CATALOG, evaluate_catalog
 from tallyglass.operators.metrics.measures import counter_sums
@@ -75,9 +75,11 @@ class FiredAlerts:
         wanted = self.alerts.withColumn("days_ago", F.explode(F.lit(list(DAYS_AGO)))).withColumn(
             "event_date", F.date_sub(utc_date("alert_time"), F.col("days_ago"))
         )
-        events = activity.where(is_monitored("event_time")).withColumn("event_date", event_date())
         keys = [*LEVEL, "event_date"]
-        events = _narrow(by_level(events, self.slices), wanted, keys, self.count * len(DAYS_AGO))
+        events = by_level(activity.where(is_monitored("event_time")).select("*", event_date()), self.slices)
+        # With few alerts, unwanted events are dropped before the shuffle; otherwise by the join below.
+        if self.count * len(DAYS_AGO) <= BROADCAST_ROW_LIMIT:
+            events = events.join(F.broadcast(wanted.select(*keys)), keys, "left_semi")
         values = evaluate_catalog(events, [event_bucket(), *keys], self.metrics)
         return (
             wanted.join(values, [*keys, "metric"])
@@ -91,20 +93,24 @@ class FiredAlerts:
 
     def top_cities(self, activity: DataFrame, n_cities: int = 5) -> DataFrame:
         """The cities that moved most against yesterday's baseline. Metrics must be additive."""
-        wanted = self.alerts.select("*", each_reading(seasonal_readings([1]))).withColumn(
-            "bucket_time", shift("alert_time", -F.col("age"))
-        )
-        events = activity.where(F.col("city").isNotNull()).select("*", event_bucket())
-        keys = [*LEVEL, "bucket_time"]
-        events = _narrow(
-            by_level(events, self.slices), wanted, keys, self.count * (1 + WINDOW_BUCKETS)
-        )
-        counts = (
-            events.groupBy(*keys, "city")
-            .agg(*counter_sums())
-            .unpivot([*keys, "city"], self.metrics, "metric", "n_rows")
-            .where("n_rows > 0")
+        readings = seasonal_readings([1])
+        since = shift("alert_time", -F.col("age"))
+        # A quarter hour that doesn't begin on a mark reaches into the following bucket.
+        reached = F.array(bucket_start("since"), shift(bucket_start("since"), BUCKET))
+        wanted = (
+            self.alerts.select("*", each_reading(readings))
+            .withColumns({"since": since, "until": shift(since, BUCKET)})
+            .withColumn("bucket_time", F.explode(reached))
+            .where("bucket_time < until")
         )
+        events = by_level(activity.where(F.col("city").isNotNull()), self.slices)
+        moment = [*LEVEL, "city", "event_time"]
+        if self.count * len(readings) * 2 <= BROADCAST_ROW_LIMIT:
+            wanted = F.broadcast(wanted)
+        else:
+            events = events.groupBy(*moment).agg(*counter_sums())
+        counts = events.unpivot(moment, self.metrics, "metric", "n_rows").where("n_rows > 0")
+
         alert = ["alert_time", "slice", "logged_level", "metric"]
         per_window = [
             F.sum(F.when(F.col("days_ago") == days, F.col("n_rows")).otherwise(0)).alias(name)
@@ -113,7 +119,9 @@ class FiredAlerts:
         excess = WINDOW_BUCKETS * F.col("day_0_count") - F.col("day_1_count")
         by_movement = Window.partitionBy(*alert).orderBy(F.abs(excess).desc(), "city")
         return (
-            wanted.join(counts, [*keys, "metric"])
+            counts.select("*", event_bucket())
+            .join(wanted, [*LEVEL, "metric", "bucket_time"])
+            .where("since <= event_time AND event_time < until")
             .groupBy(*alert, "city")
             .agg(*per_window)
             .withColumn("place", F.row_number().over(by_movement))
@@ -122,13 +130,3 @@ class FiredAlerts:
             .withColumnsRenamed({"alert_time": "bucket_time", "logged_level": "group_level"})
             .withColumn("gap", excess / WINDOW_BUCKETS)
         )
-
-
-def _narrow(events: DataFrame, wanted: DataFrame, keys: list[str], n_wanted: int) -> DataFrame:
-    """Drop unwanted events before they are shuffled, if the wanted keys are few enough to broadcast.
-
-    Otherwise all events are aggregated, and the join with the alerts drops the rest.
-    """
-    if n_wanted > BROADCAST_ROW_LIMIT:
-        return events
-    return events.join(F.broadcast(wanted.select(*keys)), keys, "left_semi")

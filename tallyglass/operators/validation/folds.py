@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Sequence
 from dataclasses import dataclass
 from enum import StrEnum
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyglass.functions.numeric import is_finite
 from tallyglass.operators.ranking import with_shuffled_position
 from tallyglass.session import materialize
 
@@ -54,6 +54,15 @@ def assign_folds(
     return shuffled.withColumn("fold", fold).drop("position")
 
 
+class Stratum(NamedTuple):
+    """The masked, or the other, rows of one fold. ``means`` are of the features, then the label."""
+
+    fold: int
+    masked: bool
+    size: int
+    means: list[float]
+
+
 @dataclass(frozen=True)
 class Folds:
     """Checkpointed examples with ``features``, ``label``, ``masked`` and ``fold``, and their census."""
@@ -61,7 +70,7 @@ class Folds:
     rows: DataFrame
     n_folds: int
     n_features: int
-    sizes: Mapping[tuple[int, bool], int]
+    strata: Sequence[Stratum]
     n_unusable: int
 
     @classmethod
@@ -75,24 +84,27 @@ class Folds:
         seed: int = 0,
     ) -> Folds:
         """Divide the usable examples: those with a finite label and ``n_features`` finite features."""
-        usable = is_finite(F.col("label")) & (F.size("features") == n_features)
-        for position in range(n_features):
-            usable &= is_finite(F.get("features", position))
-        rows = materialize(assign_folds(examples.where(usable), identifier, mask, n_folds, seed))
-        census = rows.groupBy("fold", "masked").count().collect()
-        sizes = {(fold, masked): count for fold, masked, count in census}
+        variables = [*(f"get(features, {i})" for i in range(n_features)), "label"]
+        # NaN sorts above infinity and null compares as unknown, so this rejects them too.
+        finite = " AND ".join(f"abs({variable}) < double('inf')" for variable in variables)
+        usable = examples.where(f"size(features) = {n_features} AND {finite}")
+        rows = materialize(assign_folds(usable, identifier, mask, n_folds, seed))
+
+        means = F.array(*[F.expr(f"avg({variable})") for variable in variables])
+        census = rows.groupBy("fold", "masked").agg(F.count("*"), means)
+        strata = sorted(Stratum(*row) for row in census.collect())
         n_examples = examples.count()
-        n_unusable = n_examples - sum(sizes.values())
+        n_unusable = n_examples - sum(stratum.size for stratum in strata)
         level = logging.WARNING if n_unusable else logging.INFO
         logger.log(level, "%d of %d examples are unusable and left out", n_unusable, n_examples)
-        return cls(rows, n_folds, n_features, sizes, n_unusable)
+        return cls(rows, n_folds, n_features, strata, n_unusable)
 
     def count(self, subset: Subset = Subset.ALL, fold: int | None = None) -> int:
         """The subset's rows in one fold, or in all."""
         return sum(
-            size
-            for (its_fold, masked), size in self.sizes.items()
-            if subset.includes(masked) and fold in (None, its_fold)
+            stratum.size
+            for stratum in self.strata
+            if subset.includes(stratum.masked) and fold in (None, stratum.fold)
         )
 
     def count_outside(self, subset: Subset, fold: int) -> int:

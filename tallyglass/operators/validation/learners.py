@@ -14,11 +14,13 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyglass.operators.joins import broadcast_if_small
 from tallyglass.operators.validation.folds import Folds, Subset
-from tallyglass.session import run_together
+from tallyglass.session import local_table, materialize, run_together
 
 # A feature is constant, or redundant, if its relative spread is no more than rounding leaves.
 _NEGLIGIBLE = 1e-12
+_STRATUM_COLUMNS = "fold int, masked boolean, size bigint, means array<double>"
 
 
 class Learner(Protocol):
@@ -64,35 +66,42 @@ class LinearFits:
 
     @classmethod
     def of(cls, folds: Folds) -> LinearFits:
+        """Sum the cross products, each stratum's around its own means so that no digits cancel."""
         variables = [*(f"features[{i}]" for i in range(folds.n_features)), "label"]
-        means = ", ".join(f"avg({variable})" for variable in variables)
-        pairs = combinations_with_replacement(variables, 2)
-        covariances = ", ".join(f"covar_pop({a}, {b})" for a, b in pairs)
-        summaries = folds.rows.groupBy("fold", "masked").agg(
-            F.count("*"), F.expr(f"array({means})"), F.expr(f"array({covariances})")
+        centres = local_table(folds.rows.sparkSession, folds.strata, _STRATUM_COLUMNS)
+        centred = [f"({variable} - means[{i}])" for i, variable in enumerate(variables)]
+        sums = ", ".join(f"sum({a} * {b})" for a, b in combinations_with_replacement(centred, 2))
+        products = (
+            folds.rows.join(broadcast_if_small(centres, len(folds.strata)), ["fold", "masked"])
+            .groupBy("fold", "masked")
+            .agg(F.expr(f"array({sums}) AS upper_triangle"))
         )
         moments = {}
-        for fold, masked, n, row_means, upper_triangle in sorted(summaries.collect()):
-            scatter = np.zeros((len(variables), len(variables)))
-            scatter[np.triu_indices(len(variables))] = np.array(upper_triangle) * n
-            moments[fold, masked] = Moments(n, np.array(row_means), scatter + np.triu(scatter, 1).T)
+        for stratum, row in zip(folds.strata, sorted(products.collect()), strict=True):
+            upper = np.zeros((len(variables), len(variables)))
+            upper[np.triu_indices(len(variables))] = row.upper_triangle
+            scatter = upper + np.triu(upper, 1).T
+            moments[row.fold, row.masked] = Moments(stratum.size, np.array(stratum.means), scatter)
         return cls(folds, moments)
 
     def prediction(self, fit_on: Subset = Subset.ALL, penalty: float = 0.0) -> Column:
         """Each row's prediction by the model fitted on the subset's rows of the other folds."""
-        models = [self._model(fold, fit_on, penalty) for fold in range(self.folds.n_folds)]
-        model = F.array(*models)[F.col("fold")]
-        terms = (model[i] * F.col("features")[i] for i in range(self.folds.n_features))
-        return sum(terms, model[self.folds.n_features])
+        cases = [
+            f"WHEN {fold} THEN {self._model_sql(fold, fit_on, penalty)}"
+            for fold in range(self.folds.n_folds)
+        ]
+        return F.expr(f"CASE fold {' '.join(cases)} END")
 
-    def _model(self, held_out: int, fit_on: Subset, penalty: float) -> Column:
+    def _model_sql(self, held_out: int, fit_on: Subset, penalty: float) -> str:
         parts = [
             moments
             for (fold, masked), moments in self.moments.items()
             if fold != held_out and fit_on.includes(masked)
         ]
-        coefficients = reduce(Moments.merge, parts).solve(penalty) if parts else None
-        return F.lit(coefficients).cast("array<double>")
+        if not parts:
+            return "double(null)"
+        *weights, intercept = (f"double('{c}')" for c in reduce(Moments.merge, parts).solve(penalty))
+        return " + ".join([intercept, *(f"{w} * features[{i}]" for i, w in enumerate(weights))])
 
 
 @dataclass(frozen=True)
@@ -121,15 +130,17 @@ class SparkLearner:
     probability: bool = False
 
     def predict_out_of_fold(self, folds: Folds, fit_on: Subset) -> DataFrame:
-        fits = [partial(self._predict_fold, folds, fit_on, fold) for fold in range(folds.n_folds)]
-        return reduce(DataFrame.unionByName, run_together(folds.rows.sparkSession, *fits))
-
-    def _predict_fold(self, folds: Folds, fit_on: Subset, fold: int) -> DataFrame:
         examples = folds.rows.withColumn("features", array_to_vector("features"))
-        held_out, prediction = examples.where(F.col("fold") == fold), F.lit(None)
-        if folds.count_outside(fit_on, fold):
-            training = examples.where((F.col("fold") != fold) & fit_on.condition())
-            held_out = self.estimator.copy().fit(training).transform(held_out)
-            prediction = vector_to_array("probability")[1] if self.probability else F.col("prediction")
         kept = [column for column in examples.columns if column != "features"]
-        return held_out.select(*kept, prediction.cast("double").alias("prediction"))
+        predicted = vector_to_array("probability")[1] if self.probability else F.col("prediction")
+
+        def predict(fold: int) -> DataFrame:
+            held_out = examples.where(F.col("fold") == fold)
+            if not folds.count_outside(fit_on, fold):
+                return held_out.select(*kept, F.lit(None).cast("double").alias("prediction"))
+            training = examples.where((F.col("fold") != fold) & fit_on.condition())
+            model = self.estimator.copy().fit(training)
+            return model.transform(held_out).select(*kept, predicted.alias("prediction"))
+
+        fits = [partial(predict, fold) for fold in range(folds.n_folds)]
+        return materialize(reduce(DataFrame.unionByName, run_together(examples.sparkSession, *fits)))

@@ -17,10 +17,9 @@ from tallyglass.plans.metrics_sql import CATALOG_BY_LEVEL
 
 _SERIES = "slice, group_level, metric"
 _ALERTS = f"alerts AS (SELECT DISTINCT bucket_time AS t, {_SERIES} FROM logged WHERE is_alert = 1)"
-_HAS_NO_NAN = """NOT (
-    isnan(day_0_value) OR isnan(day_1_value) OR isnan(day_7_value)
-    OR isnan(day_1_diff) OR isnan(day_7_diff)
-)"""
+
+# DuckDB answers isnan() from Parquet statistics, which leave NaN out, so the text is searched instead.
+_HAS_NO_NAN = "concat(day_0_value, day_1_value, day_7_value, day_1_diff, day_7_diff) NOT LIKE '%nan%'"
 
 INTRADAY_OVERLAY = f"""
 SELECT ({TODAY} - bucket_time::DATE)::INTEGER AS days_ago, bucket_time::DATE AS event_date,

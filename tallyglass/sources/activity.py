@@ -9,32 +9,31 @@ from __future__ import annotations
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from tallyglass.sources.schemas import FEED
+from tallyglass.sources.schemas import FEED, MESSAGES
 
 COUNTERS = ("feed_rows", "likes", "views", "messages")
 
+_COUNTED = {
+    FEED: {"feed_rows": "1", "likes": "int(action <=> 'like')", "views": "int(action <=> 'view')"},
+    MESSAGES: {"messages": "1"},
+}
+
 
 def to_activity(logs: Mapping[str, DataFrame]) -> DataFrame:
     """The activity in some event logs, batch or streaming, given by log name."""
-    return stack_logs(logs).where(F.col("user_id").isNotNull())
+    return stack_logs(logs).where("user_id IS NOT NULL")
 
 
 def stack_logs(logs: Mapping[str, DataFrame]) -> DataFrame:
     """All rows and columns of the logs, with ``log_name`` and the counters added."""
-    parts = [rows.withColumns(_added_columns(log_name)) for log_name, rows in logs.items()]
+    parts = [
+        rows.selectExpr(
+            "*",
+            f"'{log_name}' AS log_name",
+            *[f"{_COUNTED[log_name].get(counter, 0)} AS {counter}" for counter in COUNTERS],
+        )
+        for log_name, rows in logs.items()
+    ]
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
-
-
-def _added_columns(log_name: str) -> dict[str, Column]:
-    if log_name == FEED:
-        counted = {"feed_rows": F.lit(1), "likes": _is_action("like"), "views": _is_action("view")}
-    else:
-        counted = {"messages": F.lit(1)}
-    return {"log_name": F.lit(log_name), **dict.fromkeys(COUNTERS, F.lit(0)), **counted}
-
-
-def _is_action(action: str) -> Column:
-    return F.col("action").eqNullSafe(action).cast("int")

@@ -8,20 +8,22 @@ repeated after a stop, and gives the same table.
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
-from datetime import date, datetime, timedelta
+from dataclasses import dataclass, replace
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyglass.functions.clock import utc_date
-from tallyglass.periods import Period, start_of
+from tallyglass.periods import Period, from_epoch, start_of
 from tallyglass.session import local_table
 from tallyglass.sources.store import Store
 
+BACKLOG = "backlog"
+
 _A_MONDAY = date(1970, 1, 5)
-_LEDGER_COLUMNS = "load_id string, n_rows bigint"
+_LEDGER_COLUMNS = "load_id string, loaded_from timestamp, loaded_until timestamp, n_rows bigint"
 
 
 @dataclass(frozen=True)
@@ -36,38 +38,49 @@ class Load:
         return rows.where(self.arrival.contains("loaded_at"))
 
 
-def backlog_load(rows: DataFrame, until: datetime) -> Load:
-    """Everything that arrived before ``until``, as one load."""
-    arrival = Period.until(until)
-    return Load("backlog", arrival, rows.where(arrival.contains("loaded_at")).count())
-
-
-def periodic_loads(rows: DataFrame, every: timedelta) -> list[Load]:
-    """One load per day, or per Monday-based week, in which rows arrived; oldest first."""
-    day = utc_date("loaded_at")
-    first_day = F.date_sub(day, F.pmod(F.datediff(day, F.lit(_A_MONDAY)), every.days))
-    return [
-        Load(first.isoformat(), Period(start_of(first), start_of(first) + every), n_rows)
-        for first, n_rows in sorted(rows.groupBy(first_day).count().collect())
-    ]
-
-
-def apply_loads(
-    store: Store, table: str, loads: list[Load], apply: Callable[[Load], None]
-) -> list[Load]:
-    """Apply, in order, the loads that ``table`` still lacks, and give them.
-
-    A load is recorded in the ledger ``<table>_loads`` after it is complete. One that has grown
-    since, because its period was still open, is applied again.
-    """
-    ledger = f"{table}_loads"
-    complete = {tuple(row) for row in store.read(ledger, _LEDGER_COLUMNS).collect()}
-    pending = [load for load in loads if (load.load_id, load.n_rows) not in complete]
-    for load in pending:
-        apply(load)
-        entry = local_table(store.spark, [(load.load_id, load.n_rows)], _LEDGER_COLUMNS)
-        store.append(ledger, entry)
-    return pending
+class LoadLedger:
+    """The record, in ``<table>_loads``, of the loads that have been applied to a table in full."""
+
+    def __init__(self, store: Store, table: str):
+        self.store = store
+        self.name = f"{table}_loads"
+
+    def completed(self) -> list[Load]:
+        """Oldest first."""
+        entries = self.store.read(self.name, _LEDGER_COLUMNS).select(
+            F.unix_seconds("loaded_from"), "n_rows", F.unix_seconds("loaded_until"), "load_id"
+        )
+        latest = {
+            load_id: Load(load_id, Period(from_epoch(start), from_epoch(end)), n_rows)
+            for start, n_rows, end, load_id in sorted(entries.collect())
+        }
+        return list(latest.values())
+
+    def pending(self, rows: DataFrame, every: timedelta, backlog_until: date | None = None) -> list[Load]:
+        """The loads still to apply, one per day or per Monday-based week, oldest first.
+
+        ``loaded_at`` only moves forward, so rows from before the newest completed load aren't read.
+        That load itself is due again if it has grown, its period having still been open. On a first
+        run, all rows from before ``backlog_until`` make a single load.
+        """
+        known = self.completed()[-1:]
+        if not known and backlog_until:
+            known = [Load(BACKLOG, Period.until(start_of(backlog_until)), 0)]
+        if known:
+            rows = rows.where(F.col("loaded_at") >= known[0].arrival.start)
+
+        loads = [replace(load, n_rows=0) for load in known]
+        for day, n_rows in sorted(rows.groupBy(utc_date("loaded_at")).count().collect()):
+            if not loads or loads[-1].arrival.end <= start_of(day):
+                first = start_of(day - (day - _A_MONDAY) % every)
+                start = max(first, loads[-1].arrival.end) if loads else first
+                loads.append(Load(start.date().isoformat(), Period(start, first + every), 0))
+            loads[-1] = replace(loads[-1], n_rows=loads[-1].n_rows + n_rows)
+        return [load for load in loads if load not in known]
+
+    def record(self, load: Load) -> None:
+        entry = load.load_id, load.arrival.start, load.arrival.end, load.n_rows
+        self.store.append(self.name, local_table(self.store.spark, [entry], _LEDGER_COLUMNS))
 
 
 @dataclass(frozen=True)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from copy import copy
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,14 +23,18 @@ class Warehouse:
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
         self.location = str(location).rstrip("/")
+        self._pinned: dict[str, DataFrame] = {}
 
     def table(self, schema: TableSchema) -> DataFrame:
+        if schema.name in self._pinned:
+            return self._pinned[schema.name]
         return schema.check(self._open(schema))
 
-    def require(self, *schemas: TableSchema) -> None:
-        """Check now the tables that a job will open only after it has begun to write."""
-        for schema in schemas:
-            self.table(schema)
+    def snapshot(self, *schemas: TableSchema) -> Warehouse:
+        """Check these tables now, and fix their files, so that all steps of a job see the same."""
+        fixed = copy(self)
+        fixed._pinned = self._pinned | {schema.name: self.table(schema) for schema in schemas}
+        return fixed
 
     def log(self, log_name: str, *periods: Period) -> DataFrame:
         """Raw rows of one log. A log partitioned by ``event_date`` is also pruned by partition."""
@@ -58,7 +63,7 @@ class Warehouse:
     def stream(self, log_name: str, files_per_batch: int | None = None) -> DataFrame:
         """A log as a stream of the files in its folder, oldest first, with its declared schema."""
         schema = EVENT_LOGS[log_name]
-        self.require(schema)
+        self.table(schema)
         options = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
         return self._open_stream(schema, options).select(*schema.columns)
 

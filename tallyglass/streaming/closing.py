@@ -15,10 +15,11 @@ from abc import abstractmethod
 from collections.abc import Sequence
 from dataclasses import astuple, dataclass, field, replace
 from datetime import date, datetime, timedelta
-from functools import reduce
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallyglass.functions.clock import (
     CLOSING_DELAY,
@@ -28,12 +29,10 @@ from tallyglass.functions.clock import (
     is_on_time,
     loaded_before_close,
     shift,
-    utc_date,
 )
-from tallyglass.operators.metrics.measures import counter_sums
+from tallyglass.operators.metrics.measures import counter_sums, measure
 from tallyglass.operators.metrics.rollup import date_buckets
-from tallyglass.operators.metrics.slices import TOTAL, Slice, stack_levels
-from tallyglass.operators.monitoring.baselines import Reading, each_reading
+from tallyglass.operators.metrics.slices import LEVEL, TOTAL, Slice, stack_levels
 from tallyglass.periods import (
     BUCKET,
     DAY,
@@ -72,9 +71,6 @@ class DueBuckets:
     period: Period
     dates: list[date]
 
-    def contains(self, column: str) -> Column:
-        return self.period.contains(column) & utc_date(column).isin(self.dates)
-
 
 class ClosingStream(StreamJob):
     """Calls ``publish`` for the buckets that each batch closes, oldest first.
@@ -128,21 +124,24 @@ class ClosingStream(StreamJob):
         dates = local_table(self.store.spark, [(day,) for day in due.dates], "event_date date")
         return date_buckets(dates).where(due.period.contains("bucket_time"))
 
-    def seen_at_close(self, due: DueBuckets, readings: Sequence[Reading]) -> DataFrame:
-        """The activity per level that each due ``bucket_time`` reads, as it stood at its close."""
-        periods = [due.period.earlier(reading.age) for reading in readings]
-        days = [Period.of_dates(day, day).earlier(r.age) for day in due.dates for r in readings]
-        dates = {day for period in days for day in (period.first_date, period.last_date)}
-        schema = self._summarize(self.rows()).schema
-        history = self.store.read_partitions(self._history, schema, "event_date", dates)
-        seen = (
-            history.where(within("bucket_time", periods) & F.col("user_id").isNotNull())
-            .select("*", each_reading(readings))
-            .withColumn("bucket_time", shift("bucket_time", F.col("age")))
-            .where(due.contains("bucket_time") & loaded_before_close("bucket_time"))
-        )
-        kept = ["bucket_time", "days_ago", "user_id", *COUNTERS]
-        return stack_levels(seen, kept, [each.name for each in self.slices])
+    def history(self, due: DueBuckets, ages: Sequence[timedelta]) -> DataFrame:
+        """The activity so far, per level, in the buckets that are ``ages`` older than due ones."""
+        days = [Period.of_dates(day, day).earlier(age) for day in due.dates for age in ages]
+        dates = {day for period in days for day in period.dates}
+        rows = self.store.read_partitions(self._history, self._history_schema, "event_date", dates)
+        wanted = within("bucket_time", [due.period.earlier(age) for age in ages])
+        kept = ["log_name", "bucket_time", "loaded_at", "user_id", *COUNTERS]
+        activity = rows.where(wanted).where("user_id IS NOT NULL")
+        return stack_levels(activity, kept, [each.name for each in self.slices])
+
+    def measures_at_close(self, due: DueBuckets, age: timedelta = timedelta(0)) -> DataFrame:
+        """Per level, the bucket ``age`` before each due ``bucket_time``, as known at its close."""
+        earlier = self.history(due, [age]).withColumn("bucket_time", shift("bucket_time", age))
+        return measure(earlier.where(loaded_before_close("bucket_time")), "bucket_time", *LEVEL)
+
+    @cached_property
+    def _history_schema(self) -> StructType:
+        return self._summarize(self.rows()).schema
 
     def _summarize(self, rows: DataFrame) -> DataFrame:
         """Sum the rows that no verdict tells apart. Buckets close on quarter hours of loading."""

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from abc import abstractmethod
+from collections.abc import Sequence
 from datetime import timedelta
 from functools import cached_property
 
@@ -12,10 +13,9 @@ from pyspark.sql import functions as F
 from tallyglass.functions.clock import event_date
 from tallyglass.operators.experiments.readouts import welch_on_ctr
 from tallyglass.operators.experiments.units import Experiments
-from tallyglass.operators.metrics.catalog import CATALOG
-from tallyglass.operators.metrics.measures import AUDIENCES, counter_sums
+from tallyglass.operators.metrics.measures import AUDIENCES
 from tallyglass.operators.metrics.rollup import ROLLUP_COUNTS
-from tallyglass.operators.metrics.slices import LEVEL, MONITORED_SLICES, by_level
+from tallyglass.operators.metrics.slices import LEVEL, MONITORED_SLICES, TOTAL, Slice
 from tallyglass.operators.monitoring.baselines import WINDOW_BUCKETS
 from tallyglass.periods import BUCKET, DAY, seconds
 from tallyglass.sources.activity import COUNTERS, to_activity
@@ -69,36 +69,55 @@ class WindowedStream(StreamJob):
 
 
 class MeasureStream(WindowedStream):
-    """Counters and exact distinct users per window, for work proportional to each batch.
+    """Counters and exact distinct users per window and level, for work proportional to the batch.
 
-    The state has a row per window and user, and one without a user for the window's totals. A user
-    whose row has only ever been touched by one batch is new in that batch. Each batch therefore
-    contributes its new users, which add up, and the running totals, of which the largest holds.
+    The state has a row per window and user, which remembers the batches that met the user on each
+    level, and a row without a user for the window's totals. Each batch contributes the users that
+    no other batch has met, which add up, and the running totals, of which the largest holds.
+    A batch is known by ``current_timestamp()``, which Spark fixes per batch and keeps on a replay.
     """
 
-    keys: tuple[str, ...] = ()
+    length = BUCKET
+    slices: Sequence[Slice] = (TOTAL,)
 
-    def aggregate(self, activity: DataFrame, window: Column) -> DataFrame:
-        user_then_nobody = F.explode(F.array("user_id", F.lit(None)))
+    def rows(self) -> DataFrame:
+        def state_of(each: Slice, level: str) -> Column:
+            on_level = each.level() == level
+            met_at = F.when(on_level, F.col("batch_time"))
+            return F.struct(
+                F.lit(each.name).alias("slice"),
+                F.lit(level).alias("group_level"),
+                F.min(met_at).alias("first_met"),
+                F.max(met_at).alias("last_met"),
+                *[F.sum(F.when(on_level, F.col(counter))).alias(counter) for counter in COUNTERS],
+            )
+
+        window = F.window("event_time", _duration(self.length), _duration(BUCKET))
+        levels = [state_of(each, level) for each in self.slices for level in each.levels]
         return (
-            activity.withColumn("user_id", user_then_nobody)
+            self.activity.withColumn("user_id", F.explode(F.array("user_id", F.lit(None))))
+            .withColumn("batch_time", F.current_timestamp())
+            .groupBy("user_id", "log_name", window)
+            .agg(F.array(*levels).alias("levels"))
             .withColumn("batch_time", F.current_timestamp())
-            .groupBy(window, *self.keys, "log_name", "user_id")
-            .agg(*counter_sums(), (F.min("batch_time") == F.max("batch_time")).alias("is_new"))
         )
 
     def contribution(self, changed: DataFrame) -> DataFrame:
-        is_total = F.col("user_id").isNull()
         new_users = [
-            F.count_if(~is_total & F.col("is_new") & (F.col(counter) > 0)).alias(audience)
+            f"count_if(user_id IS NOT NULL AND is_new AND {counter} > 0) AS {audience}"
             for audience, counter in AUDIENCES.items()
         ]
-        totals = [F.max(F.when(is_total, F.col(counter))).alias(counter) for counter in COUNTERS]
-        start = F.col("window.start").alias("window_start")
-        return changed.groupBy(event_date("window.start"), start, *self.keys).agg(*new_users, *totals)
+        totals = [f"max(if(user_id IS NULL, {counter}, 0)) AS {counter}" for counter in COUNTERS]
+        return (
+            changed.selectExpr("window.start AS window_start", "user_id", "batch_time", "inline(levels)")
+            .where("first_met IS NOT NULL")
+            .withColumn("is_new", F.expr("first_met = batch_time AND last_met = batch_time"))
+            .groupBy(event_date("window_start"), "window_start", *LEVEL)
+            .agg(*map(F.expr, new_users + totals))
+        )
 
     def measures(self, contributions: DataFrame) -> DataFrame:
-        return contributions.groupBy("event_date", "window_start", *self.keys).agg(
+        return contributions.groupBy("event_date", "window_start", *LEVEL).agg(
             *[F.sum(audience).alias(audience) for audience in AUDIENCES],
             *[F.max(counter).alias(counter) for counter in COUNTERS],
         )
@@ -110,15 +129,12 @@ class RollupStream(MeasureStream):
     name = "running_rollup"
     log_names = (FEED, MESSAGES)
 
-    def rows(self) -> DataFrame:
-        return self.aggregate(self.activity, F.window("event_time", _duration(BUCKET)))
-
     def combine(self, contributions: DataFrame) -> DataFrame:
         return self.measures(contributions).select(
             "event_date",
             F.col("window_start").alias("bucket_time"),
             *ROLLUP_COUNTS,
-            CATALOG["ctr"].value().alias("ctr"),
+            F.try_divide("likes", "views").alias("ctr"),
         )
 
 
@@ -126,11 +142,8 @@ class BaselineStream(MeasureStream):
     """The feed's 45-minute baselines per monitored level, for windows starting every quarter hour."""
 
     name = "running_baselines"
-    keys = LEVEL
-
-    def rows(self) -> DataFrame:
-        sliding = F.window("event_time", _duration(WINDOW_BUCKETS * BUCKET), _duration(BUCKET))
-        return self.aggregate(by_level(self.activity, MONITORED_SLICES), sliding)
+    length = WINDOW_BUCKETS * BUCKET
+    slices = MONITORED_SLICES
 
     def combine(self, contributions: DataFrame) -> DataFrame:
         return self.measures(contributions).select(
@@ -140,7 +153,7 @@ class BaselineStream(MeasureStream):
             (F.col("users_feed") / WINDOW_BUCKETS).alias("users_baseline"),
             (F.col("likes") / WINDOW_BUCKETS).alias("likes_baseline"),
             (F.col("views") / WINDOW_BUCKETS).alias("views_baseline"),
-            CATALOG["ctr"].value().alias("ctr_baseline"),
+            F.try_divide("likes", "views").alias("ctr_baseline"),
         )
 
 

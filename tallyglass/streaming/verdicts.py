@@ -10,15 +10,12 @@ from pyspark.sql import functions as F
 
 from tallyglass.functions.clock import is_on_time, utc_date
 from tallyglass.operators.metrics.catalog import FEED_COUNTS
-from tallyglass.operators.metrics.measures import MEASURES, measure
 from tallyglass.operators.metrics.rollup import fill_buckets, to_series
 from tallyglass.operators.metrics.slices import LEVEL, MONITORED_SLICES
 from tallyglass.operators.monitoring.baselines import (
-    CURRENT,
-    Reading,
     is_monitored,
     seasonal_readings,
-    sum_windows,
+    window_measures_at_close,
 )
 from tallyglass.operators.monitoring.cooldown import COOLDOWN
 from tallyglass.operators.monitoring.day_ago import DAY_AGO_THRESHOLD, judge_day_ago
@@ -66,7 +63,7 @@ class ClosedBucketStream(ClosingStream):
 
     def publish(self, due: DueBuckets) -> None:
         key = ["bucket_time", *LEVEL]
-        counts = measure(self.seen_at_close(due, [CURRENT]), *key).select(*key, *FEED_COUNTS)
+        counts = self.measures_at_close(due).select(*key, *FEED_COUNTS)
         self.store.append_new(self.name, counts, key, due.dates)
 
     def result(self) -> DataFrame:
@@ -93,8 +90,7 @@ class IqrStream(ClosingStream):
         self.detector = detector
 
     def publish(self, due: DueBuckets) -> None:
-        counts = measure(self.seen_at_close(due, [CURRENT]), "bucket_time")
-        fresh = to_series(fill_buckets(counts, self.buckets(due)), FEED_COUNTS)
+        fresh = to_series(fill_buckets(self.measures_at_close(due), self.buckets(due)), FEED_COUNTS)
         recent = Period(due.period.start - self.detector.memory, due.period.start)
         published = self.store.read_period(self.name, fresh.schema, recent)
         judged = self.detector.judge(published.unionByName(fresh))
@@ -128,17 +124,10 @@ class DayAgoStream(ClosingStream):
         return _loaded_on_its_date()
 
     def publish(self, due: DueBuckets) -> None:
-        seen = self.seen_at_close(due, [CURRENT, Reading(days_ago=1, place=0, age=DAY)])
-        users = sum_windows(measure(seen, "bucket_time", "days_ago"), [], ["users_feed"])
-        compared = (
-            self.buckets(due)
-            .join(users, "bucket_time", "left")
-            .select(
-                "bucket_time",
-                F.lit("users_feed").alias("metric"),
-                F.coalesce("day_0_users_feed", F.lit(0)).alias("value"),
-                F.col("day_1_users_feed").alias("day_ago_value"),
-            )
+        today = fill_buckets(self.measures_at_close(due), self.buckets(due))
+        yesterday = self.measures_at_close(due, DAY)
+        compared = to_series(today, ["users_feed"]).join(
+            yesterday.selectExpr("bucket_time", "users_feed AS day_ago_value"), "bucket_time", "left"
         )
         verdicts = materialize(judge_day_ago(compared, self.threshold))
         self.store.append_new(self.name, verdicts, ["bucket_time"], due.dates)
@@ -173,14 +162,19 @@ class MonitorStream(ClosingStream):
         self.links = local_table(store.spark, [], CHART_LINKS.ddl) if links is None else links
         self.log = AlertLog(store, self.name)
 
+    @classmethod
+    def with_routing(cls, warehouse: Warehouse, store: Store, **options) -> MonitorStream:
+        """The monitor with the warehouse's own tables of owners and chart links."""
+        owners, links = warehouse.table(ALERT_OWNERS), warehouse.table(CHART_LINKS)
+        return cls(warehouse, store, owners=owners, links=links, **options)
+
     def opens_date(self) -> Column:
         return _loaded_on_its_date()
 
     def publish(self, due: DueBuckets) -> None:
-        seen = self.seen_at_close(due, seasonal_readings()).where(is_monitored())
-        windows = sum_windows(measure(seen, *LEVEL, "bucket_time", "days_ago"), LEVEL, MEASURES)
+        visits = self.history(due, [reading.age for reading in seasonal_readings()])
         buckets = self.buckets(due).where(is_monitored())
-        evaluations = evaluate_monitors(windows, buckets, self.monitors)
+        evaluations = evaluate_monitors(window_measures_at_close(visits), buckets, self.monitors)
         still_cooling = self.log.read(Period(due.period.start - self.cooldown, due.period.start))
         rows = materialize(to_log_rows(evaluations, still_cooling, self.cooldown))
         self.log.append(rows)
