@@ -37,16 +37,16 @@ def repair_rollup(
 ) -> DataFrame:
     """Bring late rows into the stored rollup, and give the values that this corrects.
 
-    Distinct users can't be topped up, so the dates with late rows are recomputed from all their
-    events; those that turn out to differ are replaced. ``loaded_since`` limits the search for late
-    rows, for instance to the time since the last repair.
+    Distinct users can't be topped up, so dates are recomputed from all their events, and those that
+    turn out to differ are replaced. With ``loaded_since``, such as the time of the last repair, only
+    the dates that have got late rows since then are recomputed.
     """
-    late = warehouse.activity().where(~is_on_time())
+    periods = []
     if loaded_since is not None:
-        late = late.where(F.col("loaded_at") >= as_utc(loaded_since))
-    dates = [row.event_date for row in late.select(event_date()).distinct().collect()]
-    repaired = materialize(activity_rollup(warehouse.activity(*periods_of_dates(dates) or [NEVER])))
-    live = store.read_partitions(_ROLLUP, repaired.schema, "event_date", dates)
+        late = warehouse.activity().where(~is_on_time() & (F.col("loaded_at") >= as_utc(loaded_since)))
+        periods = periods_of_dates(late.agg(F.collect_set(event_date())).first()[0]) or [NEVER]
+    repaired = materialize(activity_rollup(warehouse.activity(*periods)))
+    live = store.read(_ROLLUP, repaired.schema)
 
     def values(rollup: DataFrame, name: str) -> DataFrame:
         return to_series(rollup, ROLLUP_COUNTS, ["event_date"]).withColumnRenamed("value", name)

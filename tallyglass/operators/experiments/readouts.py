@@ -18,6 +18,7 @@ from tallyglass.operators.experiments.significance import (
 )
 from tallyglass.operators.experiments.transforms import BUCKETED, to_samples, with_rates
 from tallyglass.operators.experiments.units import ARM, CTR, SIDES, Experiments, to_units
+from tallyglass.operators.joins import broadcast_if_small
 from tallyglass.operators.metrics.slices import LEVEL, Slice, by_level
 from tallyglass.session import materialize
 
@@ -119,6 +120,7 @@ def welch_by_day(experiments: Experiments, activity: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("n_units"))
     )
     dates = spells.groupBy("experiment_id").agg(F.collect_set("since").alias("dates"))
+    dates = broadcast_if_small(dates, experiments.count * experiments.period.n_dates)
     day = F.col("event_date")
     samples = (
         spells.join(dates, "experiment_id")

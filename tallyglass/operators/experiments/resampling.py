@@ -22,6 +22,7 @@ N_REPLICATES = 2_000
 N_SPLITS = 1_000
 SIGNIFICANCE_LEVEL = 0.05
 
+_DRAWS_PER_TASK = 1_000_000
 _INTERVAL = {"diff_low": 0.025, "diff_median": 0.5, "diff_high": 0.975}
 
 
@@ -50,8 +51,12 @@ class Population:
             .select("iteration", "draw", (F.col("start") + pick).alias("position"))
         )
         numbered = self.units.withColumn("position", _of_group(starts) + F.col("position"))
-        drawn = draws.join(broadcast_if_small(numbered, sum(self.sizes.values())), "position")
-        return drawn.drop("position")
+        n_draws, n_units = n_samples * sample_size * len(self.sizes), sum(self.sizes.values())
+        if n_draws < n_units:
+            draws = broadcast_if_small(draws, n_draws)
+        else:
+            numbered = broadcast_if_small(numbered, n_units)
+        return draws.join(numbered, "position").drop("position")
 
     def test_samples(
         self,
@@ -172,6 +177,7 @@ def _with_weights(
     """Repeat each cell for every ``replicate``, with a random ``weight`` in place of its size."""
     weights = draws(seeded_hash(seed, *identity, *CTR.columns), F.col("n_units"), n_replicates)
     # Cells are small until they are repeated, so adaptive execution would give them to one task.
-    spread = cells.repartition(cells.sparkSession.sparkContext.defaultParallelism, *CTR.columns)
+    cells = materialize(cells)
+    spread = cells.repartition(1 + cells.count() * n_replicates // _DRAWS_PER_TASK, *CTR.columns)
     repeated = spread.select("*", F.posexplode(weights).alias("replicate", "weight"))
     return repeated.withColumn("replicate", F.col("replicate") + 1)

@@ -12,8 +12,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyglass.functions.randomness import seeded_hash
+from tallyglass.session import shuffle_width
 
-_HASH_RANGE_BITS = 14
+_HASH_RANGES_PER_PARTITION = 16
 _RANGES_PER_E_FOLD = 4096
 
 
@@ -54,5 +55,7 @@ def with_shuffled_position(
 ) -> DataFrame:
     """Number each group's rows from 0, in a random order that only seed and identifiers decide."""
     hashed = rows.withColumn("_hash", seeded_hash(seed, identifier))
-    ranges = F.shiftright("_hash", 64 - _HASH_RANGE_BITS)
+    # Ranges are leading bits of the hash. Their number spreads the work, but doesn't affect the order.
+    n_bits = (_HASH_RANGES_PER_PARTITION * shuffle_width(rows.sparkSession)).bit_length()
+    ranges = F.shiftright("_hash", 64 - n_bits)
     return with_position(hashed, keys, ["_hash", identifier], ranges, F.lit(1)).drop("_hash")

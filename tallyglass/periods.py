@@ -86,10 +86,13 @@ class Period:
     def last_date(self) -> date:
         return date_of(self.end - timedelta.resolution)
 
+    @property
+    def n_dates(self) -> int:
+        return (self.last_date - self.first_date).days + 1
+
     @property
     def dates(self) -> list[date]:
-        n_dates = (self.last_date - self.first_date).days + 1
-        return [self.first_date + offset * DAY for offset in range(n_dates)]
+        return [self.first_date + offset * DAY for offset in range(self.n_dates)]
 
     def earlier(self, span: timedelta) -> Period:
         return Period(self.start - span, self.end - span)
