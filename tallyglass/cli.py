@@ -7,7 +7,7 @@ import inspect
 import json
 import logging
 from collections.abc import Callable, Sequence
-from datetime import UTC, date, datetime
+from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -68,6 +68,10 @@ def pair(text: str) -> tuple[int, int]:
     return control, treatment
 
 
+def hours(text: str) -> timedelta:
+    return timedelta(hours=float(text))
+
+
 def database(path: str) -> Database:
     return Database(**json.loads(Path(path).read_text()))
 
@@ -78,6 +82,8 @@ _OPTIONS = {
     "days": {"type": int, "help": "number of reported days"},
     "metric": {"help": "rollup metric to judge"},
     "threshold": {"type": float, "help": "deviation above which to alert"},
+    "monitors": {"choices": ["configured"], "help": "use monitor_specs instead of the standard monitors"},
+    "cooldown": {"type": hours, "metavar": "HOURS", "help": "how long a series stays quiet after an alert"},
     "period": {"type": period, "metavar": "FIRST:LAST", "help": "ISO dates, both included"},
     "groups": {"type": pair, "metavar": "CONTROL:TREATMENT"},
     "pairs": {"type": pair, "metavar": "CONTROL:TREATMENT", "nargs": "+"},
@@ -93,6 +99,12 @@ _OPTIONS = {
     "n_connections": {"type": int},
 }
 
+_STREAM_OPTIONS = {
+    "files_per_batch": {"type": int},
+    "max_lateness": {"type": hours, "metavar": "HOURS", "help": "for rollup, baselines and audience-overlap"},
+    "max_wait": {"type": hours, "metavar": "HOURS", "help": "how long the monitor waits for a silent log"},
+}
+
 
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tallyglass", description=__doc__)
@@ -105,13 +117,14 @@ def build_parser() -> argparse.ArgumentParser:
         _add_locations(command, reads_warehouse="warehouse" in parameters)
         for option in (parameter for parameter in parameters if parameter in _OPTIONS):
             required = parameters[option].default is inspect.Parameter.empty and option != "as_of"
-            command.add_argument(f"--{option.replace('_', '-')}", required=required, **_OPTIONS[option])
+            command.add_argument(_flag(option), required=required, **_OPTIONS[option])
 
     stream = commands.add_parser("stream", help="Start or resume a streaming job.")
     stream.set_defaults(run=_run_stream)
     stream.add_argument("name", choices=STREAMS)
     _add_locations(stream)
-    stream.add_argument("--files-per-batch", type=int)
+    for option, settings in _STREAM_OPTIONS.items():
+        stream.add_argument(_flag(option), **settings)
     duration = stream.add_mutually_exclusive_group()
     duration.add_argument("--every", help="keep running, with a batch every so often: '1 minute'")
     duration.add_argument("--to-end", action="store_true", help="the logs are complete: close all buckets")
@@ -130,6 +143,10 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     arguments.run(spark or build_session(), arguments).show(truncate=40)
 
 
+def _flag(parameter: str) -> str:
+    return f"--{parameter.replace('_', '-')}"
+
+
 def _summary(job: Callable) -> str:
     return inspect.getdoc(job).splitlines()[0].replace("%", "%%")
 
@@ -148,20 +165,26 @@ def _warehouse(spark: SparkSession, arguments: argparse.Namespace) -> Warehouse:
     return Warehouse(spark, arguments.data)
 
 
+def _given(arguments: argparse.Namespace, options: dict) -> dict:
+    return {name: value for name, value in vars(arguments).items() if name in options and value is not None}
+
+
 def _run_job(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     job = JOBS[arguments.command]
     parameters = inspect.signature(job).parameters
-    given = {k: v for k, v in vars(arguments).items() if k in _OPTIONS and v is not None}
+    given = _given(arguments, _OPTIONS)
     if "as_of" in parameters:
         given.setdefault("as_of", datetime.now(UTC))
     if "warehouse" in parameters:
         given["warehouse"] = _warehouse(spark, arguments)
+    if "monitors" in given:
+        given["monitors"] = monitor.configured_monitors(given["warehouse"])
     return job(store=Store(spark, arguments.output), **given)
 
 
 def _run_stream(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     warehouse, store = _warehouse(spark, arguments), Store(spark, arguments.output)
-    job = STREAMS[arguments.name](warehouse, store, files_per_batch=arguments.files_per_batch)
+    job = STREAMS[arguments.name](warehouse, store, **_given(arguments, _STREAM_OPTIONS))
     if arguments.every:
         job.start(processingTime=arguments.every).awaitTermination()
         return job.result()

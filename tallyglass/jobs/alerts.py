@@ -16,11 +16,7 @@ from tallyglass.operators.metrics.rollup import (
     to_series,
     with_ctr_pct,
 )
-from tallyglass.operators.monitoring.day_ago import (
-    DAY_AGO_THRESHOLD,
-    judge_day_ago,
-    with_day_ago_value,
-)
+from tallyglass.operators.monitoring.day_ago import DAY_AGO_THRESHOLD, judge_day_ago, with_day_ago_value
 from tallyglass.operators.monitoring.iqr import IqrDetector
 from tallyglass.operators.monitoring.notifications import day_ago_messages, iqr_messages
 from tallyglass.periods import BUCKET, DAY, Period, open_bucket

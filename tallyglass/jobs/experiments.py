@@ -10,20 +10,8 @@ from pyspark.sql import functions as F
 
 from tallyglass.operators.experiments import readouts, resampling
 from tallyglass.operators.experiments.distribution import histogram
-from tallyglass.operators.experiments.transforms import (
-    linearized_units,
-    to_samples,
-    unit_value,
-    with_rates,
-)
-from tallyglass.operators.experiments.units import (
-    ARM,
-    CTR,
-    UNIT,
-    Experiments,
-    group_units,
-    to_cells,
-)
+from tallyglass.operators.experiments.transforms import linearized_units, to_samples, unit_value, with_rates
+from tallyglass.operators.experiments.units import ARM, CTR, UNIT, Experiments, group_units, to_cells
 from tallyglass.periods import Period
 from tallyglass.session import materialize, run_together
 from tallyglass.sources.store import Store
@@ -70,9 +58,7 @@ def run_ab_test(
     """
     experiment = Experiments.of_pairs(warehouse.spark, [groups], period)
     rated = _rated_units(warehouse, experiment)
-    replicates = materialize(
-        resampling.bootstrap_replicates(to_cells(rated, ARM), ARM, n_replicates, seed)
-    )
+    replicates = materialize(resampling.bootstrap_replicates(to_cells(rated, ARM), ARM, n_replicates, seed))
     bootstrap_samples = replicates.select(
         *ARM, F.lit("bootstrap").alias("transformation"), F.col("ctr").alias("value")
     )

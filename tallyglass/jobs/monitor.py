@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from datetime import datetime, timedelta
 
@@ -9,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from tallyglass.functions.clock import event_date
 from tallyglass.operators.metrics.rollup import period_buckets
-from tallyglass.operators.monitoring.baselines import is_monitored, periods_read_for, window_measures
+from tallyglass.operators.monitoring.baselines import is_monitored
 from tallyglass.operators.monitoring.cooldown import COOLDOWN
 from tallyglass.operators.monitoring.drilldown import FiredAlerts
 from tallyglass.operators.monitoring.freshness import last_closed_bucket
@@ -18,21 +19,33 @@ from tallyglass.operators.monitoring.monitors import (
     Monitor,
     evaluate_history,
     evaluate_monitors,
+    parse_monitors,
     slices_of,
     to_log_rows,
 )
 from tallyglass.operators.monitoring.notifications import ALERT_DASHBOARD, route_alerts
+from tallyglass.operators.monitoring.windows import periods_read_for, window_measures
 from tallyglass.periods import BUCKET, NEVER, Period, date_of, open_bucket, start_of
 from tallyglass.session import materialize
 from tallyglass.sources import outbox
 from tallyglass.sources.alert_log import EVALUATION_KEY, SERIES, AlertLog
-from tallyglass.sources.schemas import ALERT_OWNERS, ALERTS_LOG, CHART_LINKS, EVENT_LOGS, FEED
+from tallyglass.sources.schemas import ALERT_OWNERS, ALERTS_LOG, CHART_LINKS, EVENT_LOGS, FEED, MONITOR_SPECS
 from tallyglass.sources.store import Store
 from tallyglass.sources.warehouse import Warehouse
 
+logger = logging.getLogger(__name__)
+
 ALERT_TOPIC = "seasonal_alert"
 
 
+def configured_monitors(warehouse: Warehouse) -> list[Monitor]:
+    """The monitors of the warehouse's settings table. Unknown slices and metrics are logged and skipped."""
+    monitors, complaints = parse_monitors(warehouse.table(MONITOR_SPECS))
+    for complaint in complaints:
+        logger.warning(complaint)
+    return monitors
+
+
 def run_monitor(
     warehouse: Warehouse,
     store: Store,
@@ -53,9 +66,9 @@ def run_monitor(
     evaluations = _judge_and_log(warehouse, log, judged, monitors, cooldown)
 
     logged = log.read(judged)
-    alerts = FiredAlerts(logged, slices_of(monitors))
+    alerts = FiredAlerts.of(logged, slices_of(monitors))
     if alerts.count:
-        charts = alerts.charts(warehouse.activity(*alerts.chart_periods()))
+        charts = alerts.charts(warehouse.activity(*alerts.chart_periods))
         store.append_new("alert_charts", materialize(charts), ["alert_time", *EVALUATION_KEY])
         _notify(warehouse, store, logged, dashboard)
     return evaluations
@@ -88,9 +101,7 @@ def rebuild_log(
     return store.replace("rebuilt_alert_log", dated, ["event_date"]).drop("event_date")
 
 
-def send_notifications(
-    warehouse: Warehouse, store: Store, dashboard: str = ALERT_DASHBOARD
-) -> DataFrame:
+def send_notifications(warehouse: Warehouse, store: Store, dashboard: str = ALERT_DASHBOARD) -> DataFrame:
     """Post a message for every fired alert of the warehouse's log that has none yet."""
     return _notify(warehouse, store, warehouse.table(ALERTS_LOG), dashboard)
 
@@ -113,7 +124,7 @@ def _judge_and_log(
     evaluations = evaluate_monitors(windows, buckets, monitors)
     still_cooling = log.read(Period(judged.start - cooldown, judged.start))
     rows = materialize(to_log_rows(evaluations, still_cooling, cooldown))
-    log.append(rows)
+    log.append(rows, judged.dates)
     return rows
 
 

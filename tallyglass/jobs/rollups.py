@@ -32,9 +32,7 @@ def write_live_rollup(warehouse: Warehouse, store: Store) -> DataFrame:
     return store.replace(_ROLLUP, activity_rollup(on_time), ["event_date"])
 
 
-def repair_rollup(
-    warehouse: Warehouse, store: Store, loaded_since: datetime | None = None
-) -> DataFrame:
+def repair_rollup(warehouse: Warehouse, store: Store, loaded_since: datetime | None = None) -> DataFrame:
     """Bring late rows into the stored rollup, and give the values that this corrects.
 
     Distinct users can't be topped up, so dates are recomputed from all their events, and those that
@@ -62,9 +60,7 @@ def repair_rollup(
     return corrections.drop("event_date")
 
 
-def update_audience_sketches(
-    warehouse: Warehouse, store: Store, period: Period | None = None
-) -> DataFrame:
+def update_audience_sketches(warehouse: Warehouse, store: Store, period: Period | None = None) -> DataFrame:
     """Store a sketch of each log's users per date, for the whole dates of a period or for all."""
     activity = warehouse.activity(period) if period else warehouse.activity()
     store.replace_partitions(_SKETCHES, daily_sketches(activity), ["event_date"])

@@ -14,11 +14,18 @@ from tallyglass.operators.metrics.measures import per_user
 from tallyglass.operators.metrics.reports import feed_report
 from tallyglass.periods import DAY, WEEK
 from tallyglass.sources.activity import to_activity
-from tallyglass.sources.incremental import BACKLOG, IncrementalTable, LoadLedger
+from tallyglass.sources.incremental import BACKLOG, IncrementalTable, Load, LoadLedger
 from tallyglass.sources.schemas import EXPERIMENTS, FEED, FEED_ACTIONS
 from tallyglass.sources.store import Store
 from tallyglass.sources.warehouse import Warehouse
 
+_UNITS = "experiment_units"
+_KNOWN_EXPERIMENTS = "experiment_units_definitions"
+_UNIT_COLUMNS = (
+    "experiment_id bigint, definition bigint, exp_group int, user_id bigint, likes bigint, views bigint, "
+    "last_event_time timestamp"
+)
+
 
 def update_daily_report(warehouse: Warehouse, store: Store, daily_from: date) -> DataFrame:
     """Bring the stored daily feed report up to date, revising only the dates that a load touches.
@@ -55,41 +62,47 @@ def update_experiment_units(warehouse: Warehouse, store: Store, every: timedelta
     """Bring the stored likes and views of every registered experiment's units up to date.
 
     An experiment that was registered or edited since the last run first gets the earlier loads, of
-    which only its own dates are read. Stored rows carry a hash of their experiment's definition, so
-    those of an outdated one no longer count.
+    which only its own dates are read.
     """
     warehouse = warehouse.snapshot(FEED_ACTIONS, EXPERIMENTS)
     registered = Experiments.from_table(warehouse.table(EXPERIMENTS))
-    definitions = registered.table.select("experiment_id", F.xxhash64("*").alias("definition"))
-    definitions = broadcast_if_small(definitions, registered.count)
-
-    def to_units(rows: DataFrame, time: str) -> DataFrame:
-        last_event = F.max(time).alias("last_event_time")
-        return rows.groupBy(*UNIT, "definition").agg(*CTR.totals(), CTR.overall().alias("ctr"), last_event)
-
-    def events_of(experiments: Experiments) -> DataFrame:
-        enrolled = experiments.enrol(warehouse.feed_activity(experiments.period))
-        return enrolled.join(definitions, "experiment_id")
-
-    def current(rows: DataFrame) -> DataFrame:
-        return rows.join(definitions, definitions.columns, "left_semi")
-
-    events = events_of(registered)
-    table = IncrementalTable(
-        store,
-        "experiment_units",
-        to_units(events, "event_time").schema,
-        "experiment_id",
-        lambda contributions: to_units(current(contributions), "last_event_time"),
-    )
-    ledger, known = LoadLedger(store, table.name), f"{table.name}_definitions"
+    units, ledger = _StoredUnits(warehouse, store, registered), LoadLedger(store, _UNITS)
+
     if completed := ledger.completed():
-        changed = Experiments.from_table(registered.table.subtract(store.read(known, EXPERIMENTS.ddl)))
-        for load in completed if changed.count else []:
-            table.merge(load.load_id, to_units(load.select(events_of(changed)), "event_time"))
-    store.replace(known, registered.table)
+        known = store.read(_KNOWN_EXPERIMENTS, EXPERIMENTS.ddl)
+        changed = Experiments.from_table(registered.table.subtract(known))
+        if changed.count:
+            for load in completed:
+                units.merge(load, changed)
+    store.replace(_KNOWN_EXPERIMENTS, registered.table)
 
     for load in ledger.pending(warehouse.log(FEED), every):
-        table.merge(load.load_id, to_units(load.select(events), "event_time"))
+        units.merge(load, registered)
         ledger.record(load)
-    return current(table.read()).drop("definition")
+    return units.read()
+
+
+class _StoredUnits:
+    """The unit table. Rows carry a hash of their experiment's definition, and count while it holds."""
+
+    def __init__(self, warehouse: Warehouse, store: Store, registered: Experiments):
+        definitions = registered.table.select("experiment_id", F.xxhash64("*").alias("definition"))
+        self.definitions = broadcast_if_small(definitions, registered.count)
+        self.warehouse = warehouse
+        self.table = IncrementalTable(store, _UNITS, _UNIT_COLUMNS, "experiment_id", self._combine)
+
+    def merge(self, load: Load, experiments: Experiments) -> None:
+        events = experiments.enrol(load.select(self.warehouse.feed_activity(experiments.period)))
+        units = events.groupBy(*UNIT).agg(*CTR.totals(), F.max("event_time").alias("last_event_time"))
+        self.table.merge(load.load_id, units.join(self.definitions, "experiment_id"))
+
+    def read(self) -> DataFrame:
+        return self._current(self.table.read()).drop("definition")
+
+    def _current(self, rows: DataFrame) -> DataFrame:
+        return rows.join(self.definitions, self.definitions.columns, "left_semi")
+
+    def _combine(self, contributions: DataFrame) -> DataFrame:
+        last_event = F.max("last_event_time").alias("last_event_time")
+        units = self._current(contributions).groupBy(*UNIT, "definition")
+        return units.agg(*CTR.totals(), CTR.overall().alias("ctr"), last_event)

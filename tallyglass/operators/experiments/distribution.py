@@ -27,9 +27,7 @@ def histogram(
     """Count ``value`` into equal-width bins from ``lo`` to ``hi``, which a chart's series share."""
     value, lo, hi = F.col("value"), F.col("lo"), F.col("hi")
     ends = F.min(value).alias("lo"), F.max(value).alias("hi")
-    ranged = with_group_aggregates(
-        samples.where(value.isNotNull()), charts, *ends, max_groups=max_charts
-    )
+    ranged = with_group_aggregates(samples.where(value.isNotNull()), charts, *ends, max_groups=max_charts)
     position = F.floor(F.try_divide(n_bins * (value - lo), hi - lo) + NOISE)
     bin_number = F.least(F.coalesce(position, F.lit(0)), F.lit(n_bins - 1)).cast("int")
     return ranged.groupBy(*charts, *series, bin_number.alias("bin")).agg(

@@ -31,9 +31,7 @@ def fit_smoothing_strength(
     successes, trials = map(F.col, ratio.columns)
     cells = materialize(to_cells(units.where((trials > 0) & (successes <= trials)), [key], ratio))
     size, rate, strength = F.col("n_units"), F.col("global_ctr"), F.col("strength")
-    groups = cells.groupBy(key).agg(
-        F.sum(size).alias("n_units"), ratio.overall(size).alias("global_ctr")
-    )
+    groups = cells.groupBy(key).agg(F.sum(size).alias("n_units"), ratio.overall(size).alias("global_ctr"))
 
     # A unit's likelihood is a ratio of three rising factorials, each depending on one count.
     factors = {"successes": successes, "failures": trials - successes, "trials": trials}
@@ -48,9 +46,7 @@ def fit_smoothing_strength(
     log_likelihood = F.sum(power * _log_rising_factorial(F.col("base"), F.col("count")))
 
     lowest, highest = STRENGTH_RANGE
-    best = groups.where((rate > 0) & (rate < 1)).withColumn(
-        "strength", F.lit(math.sqrt(lowest * highest))
-    )
+    best = groups.where((rate > 0) & (rate < 1)).withColumn("strength", F.lit(math.sqrt(lowest * highest)))
     step = math.log(highest / lowest) / 2
     for _ in range(_PASSES):
         step /= _STEPS

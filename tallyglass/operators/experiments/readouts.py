@@ -83,9 +83,7 @@ def welch_by_transformation(
 
 
 def welch_on_ctr(experiments: Experiments, units: DataFrame) -> DataFrame:
-    return experiments.complete(
-        welch_test(units.withColumn("value", CTR.per_unit()), ["experiment_id"])
-    )
+    return experiments.complete(welch_test(units.withColumn("value", CTR.per_unit()), ["experiment_id"]))
 
 
 def smoothed_superiority(experiments: Experiments, units: DataFrame) -> DataFrame:
@@ -97,9 +95,7 @@ def smoothed_superiority(experiments: Experiments, units: DataFrame) -> DataFram
     return experiments.complete(compared)
 
 
-def welch_by_level(
-    experiments: Experiments, activity: DataFrame, slices: Sequence[Slice]
-) -> DataFrame:
+def welch_by_level(experiments: Experiments, activity: DataFrame, slices: Sequence[Slice]) -> DataFrame:
     """The test on user CTR within each level, from that level's events alone."""
     units = to_units(by_level(experiments.enrol(activity), slices), *ARM, *LEVEL)
     return welch_test(units.withColumn("value", CTR.per_unit()), ["experiment_id", *LEVEL])

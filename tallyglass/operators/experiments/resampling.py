@@ -88,9 +88,7 @@ def rejections(level: float = SIGNIFICANCE_LEVEL) -> Column:
     return F.count_if(F.col("p_value") <= level)
 
 
-def calibrate_transformations(
-    units: DataFrame, n_splits: int = N_SPLITS, seed: int = 0
-) -> DataFrame:
+def calibrate_transformations(units: DataFrame, n_splits: int = N_SPLITS, seed: int = 0) -> DataFrame:
     """Split alike units by coin tosses many times, and count each transformation's ``rejections``.
 
     The coins of a cell's units are tossed together, as one binomial draw.
@@ -111,9 +109,7 @@ def calibrate_transformations(
         .where(weight > 0)
     )
     side = ["replicate", "in_control", "in_treatment"]
-    rated = with_group_aggregates(
-        sides, side, CTR.overall(weight).alias("arm_rate"), max_groups=2 * n_splits
-    )
+    rated = with_group_aggregates(sides, side, CTR.overall(weight).alias("arm_rate"), max_groups=2 * n_splits)
     values = [unit_value(name) for name in UNIT_TRANSFORMATIONS]
     samples = rated.unpivot([*side, "weight"], values, "transformation", "value")
     tests = welch_test(samples, ["replicate", "transformation"], weight="weight")

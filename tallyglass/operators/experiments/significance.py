@@ -108,9 +108,7 @@ def superiority() -> Column:
     return 1 - F.try_divide("u_stat", F.col("n_control").cast("double") * F.col("n_treatment"))
 
 
-def mann_whitney_test(
-    samples: DataFrame, keys: Sequence[str], weight: str | None = None
-) -> DataFrame:
+def mann_whitney_test(samples: DataFrame, keys: Sequence[str], weight: str | None = None) -> DataFrame:
     """Mann and Whitney's two-sided test (1947), normal with tie and continuity corrections.
 
     A test without any value has no row.

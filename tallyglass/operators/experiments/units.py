@@ -43,9 +43,7 @@ class Ratio:
 
     def smoothed(self, prior: Column, strength: float) -> Column:
         """The unit's ratio as if it had ``strength`` more trials, at the rate ``prior``."""
-        return F.try_divide(
-            F.col(self.numerator) + strength * prior, F.col(self.denominator) + strength
-        )
+        return F.try_divide(F.col(self.numerator) + strength * prior, F.col(self.denominator) + strength)
 
     def linearized(self, rate: Column) -> Column:
         """How far the numerator exceeds what ``rate`` predicts (Budylin et al., WSDM 2018)."""
@@ -90,9 +88,7 @@ class Experiments:
         return cls(table, count, Period.of_dates(first, last) if count else NEVER)
 
     @classmethod
-    def of_pairs(
-        cls, spark: SparkSession, pairs: Sequence[tuple[int, int]], period: Period
-    ) -> Experiments:
+    def of_pairs(cls, spark: SparkSession, pairs: Sequence[tuple[int, int]], period: Period) -> Experiments:
         """Unregistered comparisons of (control, treatment) pairs over the same dates."""
         dates = period.first_date, period.last_date
         rows = [(number, *pair, *dates) for number, pair in enumerate(pairs, start=1)]

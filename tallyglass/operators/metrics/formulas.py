@@ -29,9 +29,7 @@ class FormulaMetric:
         return F.expr(self.formula).cast("double").alias(self.name)
 
 
-def check_formulas(
-    events: DataFrame, metrics: Sequence[FormulaMetric], slices: Sequence[Slice]
-) -> None:
+def check_formulas(events: DataFrame, metrics: Sequence[FormulaMetric], slices: Sequence[Slice]) -> None:
     """Raise a ``FormulaError`` for an unknown column or a malformed formula, reading no data."""
     for metric in metrics:
         with _blaming(f"metric {metric.name}"):

@@ -13,18 +13,17 @@ from tallyglass.functions.numeric import snap_to_zero
 from tallyglass.operators.metrics.measures import MEASURES, counter_sums
 from tallyglass.operators.metrics.rollup import date_buckets, fill_buckets, on_dates
 from tallyglass.operators.metrics.slices import TOTAL
-from tallyglass.operators.monitoring.baselines import (
+from tallyglass.operators.monitoring.baselines import is_monitored, window_values
+from tallyglass.operators.monitoring.day_ago import judge_day_ago, with_day_ago_value
+from tallyglass.operators.monitoring.iqr import IqrDetector
+from tallyglass.operators.monitoring.seasonal import STANDARD_THRESHOLD, strays, with_diffs
+from tallyglass.operators.monitoring.windows import (
     WINDOW_BUCKETS,
     dates_with_events,
-    is_monitored,
     sum_windows,
     to_judged_buckets,
     window_measures,
-    window_values,
 )
-from tallyglass.operators.monitoring.day_ago import judge_day_ago, with_day_ago_value
-from tallyglass.operators.monitoring.iqr import IqrDetector
-from tallyglass.operators.monitoring.seasonal import STANDARD_THRESHOLD, strays, with_diffs
 from tallyglass.session import materialize
 
 # Baselines whose squared correlation is this close to 1 are collinear, up to rounding.

@@ -1,164 +1,53 @@
-"""Seasonal baselines: each bucket beside the same time of day yesterday and a week ago.
+"""Seasonal baselines: each metric's value in a bucket beside its values yesterday and a week ago.
 
-A baseline covers the 45 minutes centred on the bucket, and counts are divided by three to compare
-with 15 minutes. Users are distinct over all 45 minutes, so a baseline of users lies below the
-typical bucket when people stay for long.
-
-Nothing is joined by time range. Each bucket's measures are sent to the seven judged buckets that
-read them, and summed there.
+A baseline covers 45 minutes, so counts are divided by three to compare with 15. Users are distinct
+over all 45 minutes, which puts their baseline below the typical bucket when people stay for long.
+An empty bucket has counts of 0, but an empty baseline is null.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
-from datetime import timedelta
-from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyglass.functions.clock import CLOSING_DELAY, event_bucket, second_of_day, shift
+from tallyglass.functions.clock import event_bucket, second_of_day, shift
 from tallyglass.operators.metrics.catalog import CATALOG, Metric
 from tallyglass.operators.metrics.formulas import FormulaMetric, evaluate_formulas
-from tallyglass.operators.metrics.measures import (
-    AUDIENCES,
-    MEASURES,
-    audience_counts,
-    counter_sums,
-    per_user,
-)
 from tallyglass.operators.metrics.rollup import date_buckets, dates_of, on_dates
 from tallyglass.operators.metrics.slices import LEVEL, Slice, with_listed_levels
-from tallyglass.periods import BUCKET, DAY, HOUR, Period, seconds
+from tallyglass.operators.monitoring.windows import (
+    BASELINE_DAYS,
+    DAYS_AGO,
+    WINDOW_BUCKETS,
+    dates_with_events,
+    sum_windows,
+    window_has_events,
+    window_measures,
+)
+from tallyglass.periods import BUCKET, DAY, HOUR, seconds
 from tallyglass.session import materialize
-from tallyglass.sources.activity import COUNTERS
 
-BASELINE_DAYS = (1, 7)
-DAYS_AGO = (0, *BASELINE_DAYS)
-WINDOW_BUCKETS = 3
 VALUE_COLUMNS = tuple(f"day_{days}_value" for days in DAYS_AGO)
 
 # Traffic is too thin to judge between midnight and this time of day.
 QUIET_UNTIL = HOUR
 
-# The user comes first because Spark sorts fastest when the leading column tells rows apart.
-_VISITOR = ("user_id", "log_name", *LEVEL)
-
-
-class Reading(NamedTuple):
-    """A bucket that a verdict reads: its window, its place there from 0, and how much older it is."""
-
-    days_ago: int
-    place: int
-    age: timedelta
-
-
-CURRENT = Reading(days_ago=0, place=0, age=timedelta(0))
-
 
 def is_monitored(time: Column | str = "bucket_time") -> Column:
     return second_of_day(time) >= seconds(QUIET_UNTIL)
 
 
-def periods_read_for(judged: Period, baseline_days: Sequence[int] = BASELINE_DAYS) -> list[Period]:
-    """The only events that the buckets of ``judged`` depend on."""
-    return [judged, *(judged.widened(BUCKET).earlier(days * DAY) for days in baseline_days)]
-
-
-def seasonal_readings(baseline_days: Sequence[int] = BASELINE_DAYS) -> list[Reading]:
-    """The judged bucket itself, and the three buckets of each baseline."""
-    return [CURRENT] + [
-        Reading(days, place, days * DAY + (1 - place) * BUCKET)
-        for days in baseline_days
-        for place in range(WINDOW_BUCKETS)
-    ]
-
-
-def each_reading(readings: Sequence[Reading]) -> Column:
-    """A generator of one row per reading, its ``age`` in seconds."""
-    rows = [
-        f"struct({days_ago} AS days_ago, {place} AS place, {seconds(age)} AS age)"
-        for days_ago, place, age in readings
-    ]
-    return F.expr(f"inline(array({', '.join(rows)}))")
-
-
-def to_judged_buckets(rows: DataFrame) -> DataFrame:
-    """Repeat each row for every verdict that reads it, under that verdict's ``bucket_time``."""
-    spread = rows.select("*", each_reading(seasonal_readings()))
-    return spread.withColumn("bucket_time", shift("bucket_time", F.col("age")))
-
-
-def sum_windows(spread: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
-    """Sum measures per judged bucket into ``day_<n>_<measure>``; null for a window without rows."""
-    sums = [
-        F.expr(f"sum(if(days_ago = {days}, {name}, null)) AS day_{days}_{name}")
-        for days in DAYS_AGO
-        for name in measures
-    ]
-    return spread.groupBy(*keys, "bucket_time").agg(*sums)
-
-
-def window_measures(activity: DataFrame, slices: Sequence[Slice]) -> DataFrame:
-    """The measures of all three windows, for each level and bucket with an event in any of them.
-
-    Distinct users become additive by counting a user only in their first bucket of a window. That
-    is any bucket where the user had been away for more buckets than the window has before it.
-
-    Events outside the first slice's levels are kept under a null level, so that the result still
-    tells which dates had any event.
-    """
-    users = per_user(activity, "log_name", event_bucket(), *[each.level() for each in slices])
-    kept = ["log_name", "bucket_time", "user_id", *COUNTERS]
-    visits = users.unpivot(kept, [each.name for each in slices], *LEVEL).where(
-        F.col("group_level").isNotNull() | (F.col("slice") == slices[0].name)
-    )
-
-    time = F.unix_seconds("bucket_time")
-    previous = F.lag(time).over(Window.partitionBy(*_VISITOR).orderBy("bucket_time"))
-    away = F.least((time - previous) / seconds(BUCKET), F.lit(WINDOW_BUCKETS))
-    return _sum_visits(visits, {"away": away}, is_seen="true", is_first="away > place")
-
-
-def window_measures_at_close(visits: DataFrame) -> DataFrame:
-    """Like ``window_measures``, but each verdict sees only what was loaded when its bucket closed.
-
-    ``visits`` are summed activity rows with a level, a ``bucket_time`` and a ``loaded_at``. One of
-    them counts its user if the verdict sees it, but none of that user's earlier rows in the window.
-    """
-    same_user = Window.partitionBy(*_VISITOR)
-    in_order = same_user.orderBy("start", "loaded")
-    in_same_bucket = F.lag("start").over(in_order) == F.col("start")
-
-    # rival_<n>: when the first of the user's earlier rows, up to n buckets back, was loaded.
-    timed = visits.withColumns(
-        {"start": F.unix_seconds("bucket_time"), "loaded": F.unix_seconds("loaded_at")}
-    ).withColumn("rival_0", F.when(in_same_bucket, F.lag("loaded").over(in_order)))
-    rivals = {}
-    for back in range(1, WINDOW_BUCKETS):
-        before = same_user.orderBy("start").rangeBetween(-back * seconds(BUCKET), -1)
-        rivals[f"rival_{back}"] = F.least("rival_0", F.min("loaded").over(before))
-
-    def youngest_age_seeing(loaded: str) -> Column:
-        ages = sorted(seconds(reading.age) for reading in seasonal_readings())
-        delay = f"{loaded} - start - {seconds(CLOSING_DELAY)}"
-        cases = " ".join(f"WHEN {delay} < {age} THEN {age}" for age in ages)
-        return F.expr(f"CASE {cases} ELSE {ages[-1] + 1} END")
-
-    traits = {f"{name}_age": youngest_age_seeing(name) for name in ("loaded", "rival_0", *rivals)}
-    rival_ages = ", ".join(f"rival_{back}_age" for back in range(WINDOW_BUCKETS))
-    return _sum_visits(
-        timed.withColumns(rivals),
-        traits,
-        is_seen="age >= loaded_age",
-        is_first=f"age < array({rival_ages})[place]",
-    )
+def monitored_buckets(windows: DataFrame) -> DataFrame:
+    """Every bucket after the quiet hour of every date with an event."""
+    return date_buckets(dates_with_events(windows)).where(is_monitored())
 
 
 def window_values(windows: DataFrame, metrics: Iterable[str]) -> DataFrame:
     """Turn window measures into one row per catalogue metric, with its three values."""
     rows = [
-        f"struct('{name}' AS metric, {', '.join(_value_sql(CATALOG[name], d) for d in DAYS_AGO)})"
+        f"struct('{name}' AS metric, {', '.join(_value_sql(CATALOG[name], days) for days in DAYS_AGO)})"
         for name in metrics
     ]
     return windows.selectExpr("bucket_time", *LEVEL, f"inline(array({', '.join(rows)}))")
@@ -172,26 +61,13 @@ def values_of_listed_levels(
     return window_values(complete, metrics)
 
 
-def dates_with_events(windows: DataFrame) -> DataFrame:
-    return dates_of(windows.where(_has_rows(0)))
-
-
-def monitored_buckets(windows: DataFrame) -> DataFrame:
-    """Every bucket after the quiet hour of every date with an event."""
-    return date_buckets(dates_with_events(windows)).where(is_monitored())
-
-
-def values_over_history(
-    activity: DataFrame, slices: Sequence[Slice], metrics: Iterable[str]
-) -> DataFrame:
+def values_over_history(activity: DataFrame, slices: Sequence[Slice], metrics: Iterable[str]) -> DataFrame:
     """Values of every listed level in every monitored bucket of every date with an event."""
     windows = materialize(window_measures(activity, slices))
     return values_of_listed_levels(windows, monitored_buckets(windows), slices, metrics)
 
 
-def values_of_any_level(
-    activity: DataFrame, slices: Sequence[Slice], metrics: Iterable[str]
-) -> DataFrame:
+def values_of_any_level(activity: DataFrame, slices: Sequence[Slice], metrics: Iterable[str]) -> DataFrame:
     """Values of the monitored buckets in which a level has both baselines.
 
     Only those can alert, so slices with very many small levels need no complete grid.
@@ -199,19 +75,17 @@ def values_of_any_level(
     windows = materialize(window_measures(activity, slices))
     comparable = windows.where(is_monitored() & F.col("group_level").isNotNull())
     for days in BASELINE_DAYS:
-        comparable = comparable.where(_has_rows(days))
+        comparable = comparable.where(window_has_events(days))
     return window_values(on_dates(comparable, dates_with_events(windows)), metrics)
 
 
-def formula_values(
-    events: DataFrame, slices: Sequence[Slice], metrics: Sequence[FormulaMetric]
-) -> DataFrame:
+def formula_values(events: DataFrame, slices: Sequence[Slice], metrics: Sequence[FormulaMetric]) -> DataFrame:
     """Like ``values_of_any_level`` for formula metrics, which are evaluated on each whole window."""
     # An event lies in its own bucket and in three baseline windows, which serve both baselines.
     windows = "stack(4, false, 0, true, -1, true, 0, true, 1) AS (is_baseline, offset)"
     centre = shift(event_bucket(), F.col("offset") * seconds(BUCKET)).alias("centre")
     serves = F.when(F.col("is_baseline"), F.lit(list(BASELINE_DAYS))).otherwise(F.lit([0]))
-    spread = (
+    spread = materialize(
         evaluate_formulas(events.selectExpr("*", windows), [centre, "is_baseline"], metrics, slices)
         .withColumn("days_ago", F.explode(serves))
         .withColumn("bucket_time", shift("centre", F.col("days_ago") * seconds(DAY)))
@@ -223,27 +97,10 @@ def formula_values(
     scaled = values.dropna(subset=baselines).withColumns(
         {
             current: F.coalesce(current, F.when(~is_ratio, 0.0)),
-            **{b: F.col(b) / F.when(is_ratio, 1).otherwise(WINDOW_BUCKETS) for b in baselines},
+            **{name: F.col(name) / F.when(is_ratio, 1).otherwise(WINDOW_BUCKETS) for name in baselines},
         }
     )
-    return on_dates(scaled, dates_of(events.select(event_bucket())))
-
-
-def _sum_visits(
-    visits: DataFrame, traits: dict[str, Column], is_seen: str, is_first: str
-) -> DataFrame:
-    """Sum users' rows into windows, under two SQL conditions on the traits and on the reading.
-
-    Traits take few values, so the rows of a bucket are merged before they are sent to its readers.
-    """
-    buckets = visits.withColumns(traits).groupBy(*LEVEL, "bucket_time", *traits)
-    spread = to_judged_buckets(buckets.agg(*counter_sums(), *audience_counts())).where(is_seen)
-    newcomers = {name: F.expr(f"if({is_first}, {name}, 0)") for name in AUDIENCES}
-    return sum_windows(spread.withColumns(newcomers), LEVEL, MEASURES)
-
-
-def _has_rows(days: int) -> Column:
-    return F.col(f"day_{days}_feed_rows").isNotNull()
+    return on_dates(scaled, dates_of(spread.where("days_ago = 0")))
 
 
 def _value_sql(metric: Metric, days_ago: int) -> str:

@@ -22,9 +22,7 @@ _MICROS = 1_000_000
 _NEVER = -(2**62)
 
 
-def replay_cooldown(
-    candidates: DataFrame, keys: Sequence[str], cooldown: timedelta = COOLDOWN
-) -> DataFrame:
+def replay_cooldown(candidates: DataFrame, keys: Sequence[str], cooldown: timedelta = COOLDOWN) -> DataFrame:
     """Per series and distinct ``bucket_time``: if it ``fired``, or what it was ``suppressed_by``."""
     weeks = _fire_by_week(candidates, keys, F.lit(seconds(cooldown)))
     time = F.col("time")
@@ -45,9 +43,7 @@ def count_fired(candidates: DataFrame, keys: Sequence[str], cooldown_seconds: Co
     )
 
 
-def _fire_by_week(
-    candidates: DataFrame, keys: Sequence[str], cooldown_seconds: Column
-) -> DataFrame:
+def _fire_by_week(candidates: DataFrame, keys: Sequence[str], cooldown_seconds: Column) -> DataFrame:
     """Per series and week: sorted ``times``, and ``fired``, which begins with the alert before."""
     cooldown = cooldown_seconds.cast("long") * _MICROS
     times = F.col("times")

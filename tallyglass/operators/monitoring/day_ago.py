@@ -22,9 +22,7 @@ def with_day_ago_value(
 
     That is null if the metric's log had no event then: an outage is nothing to compare with.
     """
-    flagged = rollup.withColumns(
-        {"has_feed": F.col("users_feed") > 0, "has_messages": F.col("messages") > 0}
-    )
+    flagged = rollup.withColumns({"has_feed": F.col("users_feed") > 0, "has_messages": F.col("messages") > 0})
     series = to_series(flagged, metrics, [*keys, "has_feed", "has_messages"])
     of_messenger = F.col("metric").isin(*MESSENGER_METRICS)
     has_events = F.when(of_messenger, F.col("has_messages")).otherwise(F.col("has_feed"))

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame, Window
@@ -13,21 +14,24 @@ from tallyglass.operators.joins import BROADCAST_ROW_LIMIT
 from tallyglass.operators.metrics.catalog import CATALOG, evaluate_catalog
 from tallyglass.operators.metrics.measures import counter_sums
 from tallyglass.operators.metrics.slices import LEVEL, TOTAL, Slice, by_level
-from tallyglass.operators.monitoring.baselines import (
+from tallyglass.operators.monitoring.baselines import QUIET_UNTIL, is_monitored
+from tallyglass.operators.monitoring.notifications import fired_alerts
+from tallyglass.operators.monitoring.windows import (
     DAYS_AGO,
-    QUIET_UNTIL,
     WINDOW_BUCKETS,
     each_reading,
-    is_monitored,
     periods_read_for,
     seasonal_readings,
 )
-from tallyglass.operators.monitoring.notifications import fired_alerts
 from tallyglass.periods import BUCKET, DAY, NEVER, Period, date_of, from_epoch, open_bucket, start_of
+from tallyglass.session import materialize
 from tallyglass.sources.alert_log import SERIES
 
 ADDITIVE_METRICS = ("likes", "views", "messages")
 
+_ALERT = ("alert_time", "slice", "logged_level", "metric")
+_YESTERDAY = (1,)
+
 
 def overlay_periods(as_of: datetime, days_ago: Sequence[int] = DAYS_AGO) -> list[Period]:
     """The monitored hours of the overlaid dates, ending with the last bucket closed at ``as_of``."""
@@ -48,31 +52,50 @@ def overlay(activity: DataFrame, as_of: datetime, slices: Sequence[Slice]) -> Da
     )
 
 
+@dataclass(frozen=True)
 class FiredAlerts:
-    """The fired alerts of a log on some slices and metrics, and the events needed to explain them."""
-
-    def __init__(self, log: DataFrame, slices: Sequence[Slice], metrics: Iterable[str] = CATALOG):
-        self.slices, self.metrics = slices, list(metrics)
-        wanted = F.col("slice").isin([s.name for s in slices]) & F.col("metric").isin(self.metrics)
+    """The fired alerts of a log on some slices and metrics. ``span`` covers all their buckets."""
+
+    rows: DataFrame
+    count: int
+    span: Period
+    slices: Sequence[Slice]
+    metrics: Sequence[str]
+
+    @classmethod
+    def of(
+        cls, log: DataFrame, slices: Sequence[Slice], metrics: Sequence[str] = tuple(CATALOG)
+    ) -> FiredAlerts:
+        wanted = F.col("slice").isin([each.name for each in slices]) & F.col("metric").isin(*metrics)
         is_total = F.col("slice") == TOTAL.name
-        self.alerts = fired_alerts(log.where(wanted)).select(
-            F.col("bucket_time").alias("alert_time"),
-            "slice",
-            F.when(is_total, TOTAL.levels[0]).otherwise(F.col("group_level")).alias("group_level"),
-            F.col("group_level").alias("logged_level"),
-            "metric",
+        rows = materialize(
+            fired_alerts(log.where(wanted)).select(
+                F.col("bucket_time").alias("alert_time"),
+                "slice",
+                F.when(is_total, TOTAL.levels[0]).otherwise(F.col("group_level")).alias("group_level"),
+                F.col("group_level").alias("logged_level"),
+                "metric",
+            )
         )
         time = F.unix_seconds("alert_time")
-        self.count, first, last = self.alerts.agg(F.count("*"), F.min(time), F.max(time)).first()
-        self.span = Period(from_epoch(first), from_epoch(last) + BUCKET) if self.count else NEVER
+        count, first, last = rows.agg(F.count("*"), F.min(time), F.max(time)).first()
+        span = Period(from_epoch(first), from_epoch(last + 1) + BUCKET) if count else NEVER
+        return cls(rows, count, span, slices, metrics)
 
+    @property
     def chart_periods(self) -> list[Period]:
+        """The events that ``charts`` needs."""
         dates = Period.of_dates(self.span.first_date, self.span.last_date)
         return [dates.earlier(days * DAY) for days in DAYS_AGO]
 
+    @property
+    def breakdown_periods(self) -> list[Period]:
+        """The events that ``top_cities`` needs."""
+        return periods_read_for(self.span, _YESTERDAY)
+
     def charts(self, activity: DataFrame) -> DataFrame:
         """Each alert's metric through its own day up to the alert, the day before and a week before."""
-        wanted = self.alerts.withColumn("days_ago", F.explode(F.lit(list(DAYS_AGO)))).withColumn(
+        wanted = self.rows.withColumn("days_ago", F.explode(F.lit(list(DAYS_AGO)))).withColumn(
             "event_date", F.date_sub(utc_date("alert_time"), F.col("days_ago"))
         )
         keys = [*LEVEL, "event_date"]
@@ -83,50 +106,49 @@ class FiredAlerts:
         values = evaluate_catalog(events, [event_bucket(), *keys], self.metrics)
         return (
             wanted.join(values, [*keys, "metric"])
-            .where(F.col("bucket_time") <= F.col("alert_time"))
+            .where("bucket_time <= alert_time")
             .withColumn("group_level", F.col("logged_level"))
             .select("alert_time", *SERIES, "bucket_time", "days_ago", "value")
         )
 
-    def breakdown_periods(self) -> list[Period]:
-        return periods_read_for(self.span, [1])
-
     def top_cities(self, activity: DataFrame, n_cities: int = 5) -> DataFrame:
         """The cities that moved most against yesterday's baseline. Metrics must be additive."""
-        readings = seasonal_readings([1])
+        excess = WINDOW_BUCKETS * F.col("day_0_count") - F.col("day_1_count")
+        by_movement = Window.partitionBy(*_ALERT).orderBy(F.abs(excess).desc(), "city")
+        return (
+            self._city_counts(activity)
+            .withColumn("place", F.row_number().over(by_movement))
+            .where(F.col("place") <= n_cities)
+            .select(*_ALERT, "place", "city", "day_0_count", "day_1_count")
+            .withColumnsRenamed({"alert_time": "bucket_time", "logged_level": "group_level"})
+            .withColumn("gap", excess / WINDOW_BUCKETS)
+        )
+
+    def _city_counts(self, activity: DataFrame) -> DataFrame:
+        """Per alert and city, the metric in the alert's own window and in yesterday's."""
+        readings = seasonal_readings(_YESTERDAY)
         since = shift("alert_time", -F.col("age"))
         # A quarter hour that doesn't begin on a mark reaches into the following bucket.
-        reached = F.array(bucket_start("since"), shift(bucket_start("since"), BUCKET))
+        reached = [bucket_start("since"), shift(bucket_start("since"), BUCKET)]
         wanted = (
-            self.alerts.select("*", each_reading(readings))
+            self.rows.select("*", each_reading(readings))
             .withColumns({"since": since, "until": shift(since, BUCKET)})
-            .withColumn("bucket_time", F.explode(reached))
+            .withColumn("bucket_time", F.explode(F.array(*reached)))
             .where("bucket_time < until")
         )
-        events = by_level(activity.where(F.col("city").isNotNull()), self.slices)
+        events = by_level(activity.where("city IS NOT NULL"), self.slices)
         moment = [*LEVEL, "city", "event_time"]
-        if self.count * len(readings) * 2 <= BROADCAST_ROW_LIMIT:
+        # Few alerts go to the events. Otherwise the events are summed before they are shuffled.
+        if self.count * len(readings) * len(reached) <= BROADCAST_ROW_LIMIT:
             wanted = F.broadcast(wanted)
         else:
             events = events.groupBy(*moment).agg(*counter_sums())
-        counts = events.unpivot(moment, self.metrics, "metric", "n_rows").where("n_rows > 0")
-
-        alert = ["alert_time", "slice", "logged_level", "metric"]
-        per_window = [
-            F.sum(F.when(F.col("days_ago") == days, F.col("n_rows")).otherwise(0)).alias(name)
-            for days, name in enumerate(["day_0_count", "day_1_count"])
-        ]
-        excess = WINDOW_BUCKETS * F.col("day_0_count") - F.col("day_1_count")
-        by_movement = Window.partitionBy(*alert).orderBy(F.abs(excess).desc(), "city")
         return (
-            counts.select("*", event_bucket())
+            events.unpivot(moment, list(self.metrics), "metric", "n_rows")
+            .where("n_rows > 0")
+            .select("*", event_bucket())
             .join(wanted, [*LEVEL, "metric", "bucket_time"])
             .where("since <= event_time AND event_time < until")
-            .groupBy(*alert, "city")
-            .agg(*per_window)
-            .withColumn("place", F.row_number().over(by_movement))
-            .where(F.col("place") <= n_cities)
-            .select(*alert, "place", "city", "day_0_count", "day_1_count")
-            .withColumnsRenamed({"alert_time": "bucket_time", "logged_level": "group_level"})
-            .withColumn("gap", excess / WINDOW_BUCKETS)
+            .groupBy(*_ALERT, "city")
+            .agg(*[F.expr(f"sum(if(days_ago = {n}, n_rows, 0)) AS day_{n}_count") for n in (0, 1)])
         )

@@ -36,9 +36,7 @@ def replay_runs(rows: DataFrame, run_offset: timedelta = RUN_OFFSET) -> DataFram
     visible_from = F.greatest("event_time", "loaded_at")
     first_run = shift(bucket_start(shift(visible_from, -run_offset)), run_offset + BUCKET)
     sightings = materialize(
-        rows.groupBy(event_date(), first_run.alias("first_run")).agg(
-            F.max("event_time").alias("newest")
-        )
+        rows.groupBy(event_date(), first_run.alias("first_run")).agg(F.max("event_time").alias("newest"))
     )
     run_dates = F.explode(F.array("event_date", F.date_add("event_date", 1)))
     news = (

@@ -14,13 +14,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyglass.functions.numeric import NOISE, array_quantile
-from tallyglass.operators.metrics.rollup import (
-    bucket_measures,
-    dates_of,
-    fill_around,
-    on_dates,
-    to_series,
-)
+from tallyglass.operators.metrics.rollup import bucket_measures, dates_of, fill_around, on_dates, to_series
 from tallyglass.periods import BUCKET, seconds
 from tallyglass.session import materialize
 
@@ -71,9 +65,7 @@ class IqrDetector:
         series = to_series(on_dates(padded, dates_of(measures)), metrics, [key])
         direction = F.when(F.col("value") > F.col("upper_bound"), "high").otherwise("low")
         alerts = self.judge(series, [key]).where("is_alert = 1").withColumn("direction", direction)
-        return alerts.select(
-            key, "metric", "bucket_time", "value", "lower_bound", "upper_bound", "direction"
-        )
+        return alerts.select(key, "metric", "bucket_time", "value", "lower_bound", "upper_bound", "direction")
 
     def _with_bounds(self, series: DataFrame, in_order: WindowSpec, ahead: int) -> DataFrame:
         preceding = F.collect_list("value").over(_buckets(in_order, -self.window, -1))

@@ -23,9 +23,7 @@ def replay_log(
     return replay_cooldown(log.where(strays(threshold)), SERIES, cooldown)
 
 
-def sweep_settings(
-    log: DataFrame, threshold_pcts: Sequence[int], cooldown_hours: Sequence[int]
-) -> DataFrame:
+def sweep_settings(log: DataFrame, threshold_pcts: Sequence[int], cooldown_hours: Sequence[int]) -> DataFrame:
     """Candidates and fired alerts of every series, under each threshold and cooldown."""
 
     def with_settings(rows: DataFrame) -> DataFrame:

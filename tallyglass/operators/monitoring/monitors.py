@@ -11,25 +11,22 @@ from pyspark.sql import functions as F
 
 from tallyglass.functions.numeric import NOISE
 from tallyglass.operators.joins import broadcast_if_small
-from tallyglass.operators.metrics.catalog import (
-    CATALOG,
-    CORE_FEED_METRICS,
-    MESSENGER_METRICS,
-    metric_label,
-)
+from tallyglass.operators.metrics.catalog import CATALOG, CORE_FEED_METRICS, MESSENGER_METRICS, metric_label
 from tallyglass.operators.metrics.slices import CITY, OS, TOTAL, Slice
 from tallyglass.operators.monitoring.baselines import (
+    VALUE_COLUMNS,
     monitored_buckets,
     values_of_listed_levels,
-    window_measures,
 )
 from tallyglass.operators.monitoring.cooldown import COOLDOWN, replay_cooldown
 from tallyglass.operators.monitoring.seasonal import (
     DEFAULT_THRESHOLD,
+    DIFF_COLUMNS,
     STANDARD_THRESHOLD,
     strays,
     with_diffs,
 )
+from tallyglass.operators.monitoring.windows import window_measures
 from tallyglass.session import local_table, materialize
 from tallyglass.sources.alert_log import EVALUATION_KEY, SERIES
 from tallyglass.sources.schemas import ALERTS_LOG
@@ -95,9 +92,7 @@ def slices_of(monitors: Sequence[Monitor]) -> list[Slice]:
     return list(slices.values())
 
 
-def evaluate_monitors(
-    windows: DataFrame, buckets: DataFrame, monitors: Sequence[Monitor]
-) -> DataFrame:
+def evaluate_monitors(windows: DataFrame, buckets: DataFrame, monitors: Sequence[Monitor]) -> DataFrame:
     """Values, diffs and whether they ``stray``, per monitor, level, metric and given bucket.
 
     ``windows`` are the window measures of ``slices_of(monitors)``.
@@ -128,10 +123,12 @@ def to_log_rows(
 ) -> DataFrame:
     """Apply the cooldown and give rows in the alert log's form, where unknown numbers are 0.
 
+    A series that several monitors watch is logged once, and is a candidate if it strays for any.
     ``earlier_log`` holds log rows from before the first evaluated bucket, whose alerts may still
     be cooling down.
     """
-    evaluations = materialize(evaluations)
+    of_series = evaluations.groupBy(*EVALUATION_KEY, *VALUE_COLUMNS, *DIFF_COLUMNS)
+    evaluations = materialize(of_series.agg(F.bool_or("stray").alias("stray")))
     candidates = evaluations.where("stray").select(*EVALUATION_KEY)
     if earlier_log is not None:
         fired_before = earlier_log.where("is_alert = 1").groupBy(*SERIES)

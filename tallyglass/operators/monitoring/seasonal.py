@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyglass.functions.numeric import deviation
-from tallyglass.operators.monitoring.baselines import BASELINE_DAYS, VALUE_COLUMNS
+from tallyglass.operators.monitoring.baselines import VALUE_COLUMNS
+from tallyglass.operators.monitoring.windows import BASELINE_DAYS
 
 DIFF_COLUMNS = tuple(f"day_{days}_diff" for days in BASELINE_DAYS)
 

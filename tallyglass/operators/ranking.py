@@ -50,9 +50,7 @@ def with_position(
     )
 
 
-def with_shuffled_position(
-    rows: DataFrame, keys: Sequence[str], identifier: str, seed: int
-) -> DataFrame:
+def with_shuffled_position(rows: DataFrame, keys: Sequence[str], identifier: str, seed: int) -> DataFrame:
     """Number each group's rows from 0, in a random order that only seed and identifiers decide."""
     hashed = rows.withColumn("_hash", seeded_hash(seed, identifier))
     # Ranges are leading bits of the hash. Their number spreads the work, but doesn't affect the order.

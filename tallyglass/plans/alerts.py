@@ -32,16 +32,16 @@ def alert_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chart data for every fired feed alert: its metric that day, a day and a week before."""
     warehouse = Warehouse(spark, data_dir)
     log, slices = warehouse.table(ALERTS_LOG), [TOTAL, ANY_OS, CITY]
-    alerts = drilldown.FiredAlerts(log, slices, CORE_FEED_METRICS)
-    return alerts.charts(warehouse.feed_activity(*alerts.chart_periods()))
+    alerts = drilldown.FiredAlerts.of(log, slices, CORE_FEED_METRICS)
+    return alerts.charts(warehouse.feed_activity(*alerts.chart_periods))
 
 
 def alert_city_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every fired alert on an additive metric, the five cities that moved most."""
     warehouse = Warehouse(spark, data_dir)
     log, slices = warehouse.table(ALERTS_LOG), [TOTAL, ANY_OS]
-    alerts = drilldown.FiredAlerts(log, slices, drilldown.ADDITIVE_METRICS)
-    return alerts.top_cities(warehouse.activity(*alerts.breakdown_periods()))
+    alerts = drilldown.FiredAlerts.of(log, slices, drilldown.ADDITIVE_METRICS)
+    return alerts.top_cities(warehouse.activity(*alerts.breakdown_periods))
 
 
 def alert_cooldown(spark: SparkSession, data_dir: str) -> DataFrame:

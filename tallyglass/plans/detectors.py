@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,22 +14,15 @@ from tallyglass.operators.monitoring.baselines import VALUE_COLUMNS
 from tallyglass.operators.monitoring.day_ago import judge_day_ago, with_day_ago_value
 from tallyglass.operators.monitoring.freshness import replay_runs
 from tallyglass.operators.monitoring.iqr import IqrDetector
-from tallyglass.operators.monitoring.monitors import evaluate_history, parse_monitors
-from tallyglass.operators.monitoring.seasonal import (
-    DIFF_COLUMNS,
-    STANDARD_THRESHOLD,
-    strays,
-    with_diffs,
-)
+from tallyglass.operators.monitoring.monitors import evaluate_history
+from tallyglass.operators.monitoring.seasonal import DIFF_COLUMNS, STANDARD_THRESHOLD, strays, with_diffs
 from tallyglass.plans.metrics import CONTENT_METRICS
 from tallyglass.plans.scenario import AS_OF
 from tallyglass.sources.alert_log import EVALUATION_KEY
-from tallyglass.sources.schemas import FEED, MONITOR_SPECS
+from tallyglass.sources.schemas import FEED
 from tallyglass.sources.store import Store
 from tallyglass.sources.warehouse import Warehouse
 
-logger = logging.getLogger(__name__)
-
 
 def day_ago_alert_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the day-ago alert: feed users in the last closed bucket against yesterday's."""
@@ -112,10 +103,7 @@ def custom_metric_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 def configured_monitors_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """All history under the monitors of the settings table. Faulty settings are logged."""
     warehouse = Warehouse(spark, data_dir)
-    monitors, complaints = parse_monitors(warehouse.table(MONITOR_SPECS))
-    for complaint in complaints:
-        logger.warning(complaint)
-    return evaluate_history(warehouse.activity(), monitors).select(
+    return evaluate_history(warehouse.activity(), monitor.configured_monitors(warehouse)).select(
         "monitor_id",
         "group_level",
         "metric",

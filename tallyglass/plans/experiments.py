@@ -13,14 +13,7 @@ from tallyglass.operators.experiments.outliers import trim_outliers
 from tallyglass.operators.experiments.prior import fit_smoothing_strength
 from tallyglass.operators.experiments.units import CTR, Experiments, group_units, to_cells
 from tallyglass.operators.metrics.slices import CITY, OS
-from tallyglass.plans.scenario import (
-    AA_GROUPS,
-    AA_WEEK,
-    MAIN_PAIR,
-    TEST_GROUPS,
-    TEST_PAIRS,
-    TEST_WEEK,
-)
+from tallyglass.plans.scenario import AA_GROUPS, AA_WEEK, MAIN_PAIR, TEST_GROUPS, TEST_PAIRS, TEST_WEEK
 from tallyglass.session import materialize
 from tallyglass.sources.schemas import EXPERIMENTS
 from tallyglass.sources.store import Store
@@ -175,9 +168,7 @@ def experiment_messenger_guardrail(spark: SparkSession, data_dir: str) -> DataFr
     return readouts.messenger_guardrail(experiments, activity, messages)
 
 
-def _test_week_units(
-    spark: SparkSession, data_dir: str, groups: Sequence[int] | None = None
-) -> DataFrame:
+def _test_week_units(spark: SparkSession, data_dir: str, groups: Sequence[int] | None = None) -> DataFrame:
     return group_units(Warehouse(spark, data_dir).feed_activity(TEST_WEEK), groups)
 
 

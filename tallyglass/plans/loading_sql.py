@@ -1,14 +1,6 @@
 """What the loading jobs end with, computed over all rows at once in DuckDB SQL."""
 
-from tallyglass.plans.common_sql import (
-    CATALOG,
-    COUNTS,
-    EVENTS,
-    ON_TIME,
-    catalog_values,
-    divide,
-    rounded,
-)
+from tallyglass.plans.common_sql import CATALOG, COUNTS, EVENTS, ON_TIME, catalog_values, divide, rounded
 from tallyglass.plans.experiments_sql import REGISTERED
 
 LOG_AUDIT = f"""

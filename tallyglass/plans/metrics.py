@@ -21,9 +21,7 @@ _LIKERS = "count(DISTINCT if(action = 'like', user_id, null))"
 
 CONTENT_METRICS = (
     FormulaMetric("posts_viewed", _POSTS_VIEWED),
-    FormulaMetric(
-        "views_per_post", f"try_divide(count_if(action = 'view'), {_POSTS_VIEWED})", is_ratio=True
-    ),
+    FormulaMetric("views_per_post", f"try_divide(count_if(action = 'view'), {_POSTS_VIEWED})", is_ratio=True),
     FormulaMetric("likers", _LIKERS),
     FormulaMetric("liker_share", f"try_divide({_LIKERS}, count(DISTINCT user_id))", is_ratio=True),
 )

@@ -31,9 +31,7 @@ SESSION_SETTINGS = {
 }
 
 
-def build_session(
-    master: str | None = None, settings: Mapping[str, str] | None = None
-) -> SparkSession:
+def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings. Sizing is left to the cluster's configuration."""
     builder = SparkSession.builder.appName("tallyglass")
     if master:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame
@@ -22,8 +23,11 @@ class AlertLog:
         self.store = store
         self.table = table
 
-    def append(self, evaluations: DataFrame) -> None:
-        """Add the keys that are new. Of several rows for one key, a fired one is preferred."""
+    def append(self, evaluations: DataFrame, dates: Sequence[date] | None = None) -> None:
+        """Add the keys that are new. Of several rows for one key, a fired one is preferred.
+
+        Naming all the ``dates`` of the evaluations saves a pass over them.
+        """
         ALERTS_LOG.check(evaluations)
         details = [c for c in ALERTS_LOG.columns if c not in (*EVALUATION_KEY, "is_alert")]
         one_per_key = (
@@ -31,7 +35,7 @@ class AlertLog:
             .agg(F.max(F.struct("is_alert", *details)).alias("chosen"))
             .select(*EVALUATION_KEY, "chosen.*")
         )
-        self.store.append_new(self.table, one_per_key.select(*ALERTS_LOG.columns), EVALUATION_KEY)
+        self.store.append_new(self.table, one_per_key.select(*ALERTS_LOG.columns), EVALUATION_KEY, dates)
 
     def start_from(self, history: DataFrame) -> None:
         """Copy an existing log in, unless a write to this one has already completed."""

@@ -107,9 +107,7 @@ class IncrementalTable:
         self.store.replace_partitions(self._contributions, labelled, [self.partition, "load_id"])
         touched = self.store.partitions_holding(self._contributions, "load_id", load_id)
         if touched:
-            rows = self.store.read_partitions(
-                self._contributions, self.schema, self.partition, touched
-            )
+            rows = self.store.read_partitions(self._contributions, self.schema, self.partition, touched)
             self.store.replace_partitions(self.name, self.combine(rows), [self.partition])
 
     def contribution(self, load_id: str | int) -> DataFrame:

@@ -65,9 +65,7 @@ MESSAGE_ACTIONS = TableSchema(
     },
 )
 
-FEED_EXPORT = TableSchema(
-    "feed_export", {"line_id": "bigint", "file_name": "string", "line": "string"}
-)
+FEED_EXPORT = TableSchema("feed_export", {"line_id": "bigint", "file_name": "string", "line": "string"})
 
 ALERTS_LOG = TableSchema(
     "alerts_log",

@@ -64,7 +64,11 @@ class StreamJob(ABC):
 
     def catch_up(self) -> DataFrame:
         """Process the files that have arrived so far, then stop and give the result."""
-        self.start(availableNow=True).awaitTermination()
+        query = self.start(availableNow=True)
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
         return self.result()
 
     def run_to_end(self) -> DataFrame:

@@ -33,16 +33,7 @@ from tallyglass.functions.clock import (
 from tallyglass.operators.metrics.measures import counter_sums, measure
 from tallyglass.operators.metrics.rollup import date_buckets
 from tallyglass.operators.metrics.slices import LEVEL, TOTAL, Slice, stack_levels
-from tallyglass.periods import (
-    BUCKET,
-    DAY,
-    Period,
-    from_epoch,
-    open_bucket,
-    start_of,
-    to_epoch,
-    within,
-)
+from tallyglass.periods import BUCKET, DAY, Period, from_epoch, open_bucket, start_of, to_epoch, within
 from tallyglass.session import local_table
 from tallyglass.sources.activity import COUNTERS, stack_logs
 from tallyglass.sources.store import Store

@@ -13,12 +13,13 @@ from pyspark.sql import functions as F
 from tallyglass.functions.clock import event_date
 from tallyglass.operators.experiments.readouts import welch_on_ctr
 from tallyglass.operators.experiments.units import Experiments
+from tallyglass.operators.metrics.catalog import CATALOG
 from tallyglass.operators.metrics.measures import AUDIENCES
 from tallyglass.operators.metrics.rollup import ROLLUP_COUNTS
 from tallyglass.operators.metrics.slices import LEVEL, MONITORED_SLICES, TOTAL, Slice
-from tallyglass.operators.monitoring.baselines import WINDOW_BUCKETS
+from tallyglass.operators.monitoring.windows import WINDOW_BUCKETS
 from tallyglass.periods import BUCKET, DAY, seconds
-from tallyglass.sources.activity import COUNTERS, to_activity
+from tallyglass.sources.activity import to_activity
 from tallyglass.sources.incremental import IncrementalTable
 from tallyglass.sources.schemas import EXPERIMENTS, FEED, MESSAGES
 from tallyglass.sources.store import Store
@@ -79,6 +80,7 @@ class MeasureStream(WindowedStream):
 
     length = BUCKET
     slices: Sequence[Slice] = (TOTAL,)
+    counters: Sequence[str] = ("likes", "views")
 
     def rows(self) -> DataFrame:
         def state_of(each: Slice, level: str) -> Column:
@@ -89,7 +91,7 @@ class MeasureStream(WindowedStream):
                 F.lit(level).alias("group_level"),
                 F.min(met_at).alias("first_met"),
                 F.max(met_at).alias("last_met"),
-                *[F.sum(F.when(on_level, F.col(counter))).alias(counter) for counter in COUNTERS],
+                *[F.sum(F.when(on_level, F.col(counter))).alias(counter) for counter in self.counters],
             )
 
         window = F.window("event_time", _duration(self.length), _duration(BUCKET))
@@ -104,22 +106,24 @@ class MeasureStream(WindowedStream):
 
     def contribution(self, changed: DataFrame) -> DataFrame:
         new_users = [
-            f"count_if(user_id IS NOT NULL AND is_new AND {counter} > 0) AS {audience}"
-            for audience, counter in AUDIENCES.items()
+            f"count_if(user_id IS NOT NULL AND is_new AND log_name = '{CATALOG[name].log_name}') AS {name}"
+            for name in AUDIENCES
         ]
-        totals = [f"max(if(user_id IS NULL, {counter}, 0)) AS {counter}" for counter in COUNTERS]
+        totals = [f"max(if(user_id IS NULL, {counter}, 0)) AS {counter}" for counter in self.counters]
         return (
-            changed.selectExpr("window.start AS window_start", "user_id", "batch_time", "inline(levels)")
+            changed.selectExpr("*", "window.start AS window_start", "inline(levels)")
             .where("first_met IS NOT NULL")
             .withColumn("is_new", F.expr("first_met = batch_time AND last_met = batch_time"))
             .groupBy(event_date("window_start"), "window_start", *LEVEL)
             .agg(*map(F.expr, new_users + totals))
+            # Stateful streams run without adaptive execution, which would merge the small files.
+            .repartition("event_date")
         )
 
     def measures(self, contributions: DataFrame) -> DataFrame:
         return contributions.groupBy("event_date", "window_start", *LEVEL).agg(
             *[F.sum(audience).alias(audience) for audience in AUDIENCES],
-            *[F.max(counter).alias(counter) for counter in COUNTERS],
+            *[F.max(counter).alias(counter) for counter in self.counters],
         )
 
 
@@ -128,6 +132,7 @@ class RollupStream(MeasureStream):
 
     name = "running_rollup"
     log_names = (FEED, MESSAGES)
+    counters = ("likes", "views", "messages")
 
     def combine(self, contributions: DataFrame) -> DataFrame:
         return self.measures(contributions).select(

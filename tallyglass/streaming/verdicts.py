@@ -12,11 +12,7 @@ from tallyglass.functions.clock import is_on_time, utc_date
 from tallyglass.operators.metrics.catalog import FEED_COUNTS
 from tallyglass.operators.metrics.rollup import fill_buckets, to_series
 from tallyglass.operators.metrics.slices import LEVEL, MONITORED_SLICES
-from tallyglass.operators.monitoring.baselines import (
-    is_monitored,
-    seasonal_readings,
-    window_measures_at_close,
-)
+from tallyglass.operators.monitoring.baselines import is_monitored
 from tallyglass.operators.monitoring.cooldown import COOLDOWN
 from tallyglass.operators.monitoring.day_ago import DAY_AGO_THRESHOLD, judge_day_ago
 from tallyglass.operators.monitoring.iqr import IqrDetector
@@ -27,11 +23,8 @@ from tallyglass.operators.monitoring.monitors import (
     slices_of,
     to_log_rows,
 )
-from tallyglass.operators.monitoring.notifications import (
-    day_ago_messages,
-    iqr_messages,
-    route_alerts,
-)
+from tallyglass.operators.monitoring.notifications import day_ago_messages, iqr_messages, route_alerts
+from tallyglass.operators.monitoring.windows import seasonal_readings, window_measures_at_close
 from tallyglass.periods import DAY, Period
 from tallyglass.session import local_table, materialize
 from tallyglass.sources import outbox
@@ -83,9 +76,7 @@ class IqrStream(ClosingStream):
         "upper_bound double, is_alert int"
     )
 
-    def __init__(
-        self, warehouse: Warehouse, store: Store, detector: IqrDetector = IqrDetector(), **options
-    ):
+    def __init__(self, warehouse: Warehouse, store: Store, detector: IqrDetector = IqrDetector(), **options):
         super().__init__(warehouse, store, **options)
         self.detector = detector
 
@@ -110,13 +101,9 @@ class DayAgoStream(ClosingStream):
 
     name = "day_ago_verdicts"
 
-    _COLUMNS = (
-        "bucket_time timestamp, value bigint, day_ago_value bigint, deviation double, is_alert int"
-    )
+    _COLUMNS = "bucket_time timestamp, value bigint, day_ago_value bigint, deviation double, is_alert int"
 
-    def __init__(
-        self, warehouse: Warehouse, store: Store, threshold: float = DAY_AGO_THRESHOLD, **options
-    ):
+    def __init__(self, warehouse: Warehouse, store: Store, threshold: float = DAY_AGO_THRESHOLD, **options):
         super().__init__(warehouse, store, **options)
         self.threshold = threshold
 
@@ -177,7 +164,7 @@ class MonitorStream(ClosingStream):
         evaluations = evaluate_monitors(window_measures_at_close(visits), buckets, self.monitors)
         still_cooling = self.log.read(Period(due.period.start - self.cooldown, due.period.start))
         rows = materialize(to_log_rows(evaluations, still_cooling, self.cooldown))
-        self.log.append(rows)
+        self.log.append(rows, due.dates)
         messages = route_alerts(rows, self.owners, self.links)
         outbox.post(self.store, "seasonal_stream_alert", messages, SERIES)
 

@@ -24,7 +24,8 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         "spark.default.parallelism": "3",
         "spark.driver.memory": "2g",
         "spark.buffer.pageSize": "1m",
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
+        "spark.sql.codegen.cache.maxEntries": "3000",
+        "spark.sql.artifact.isolation.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "OFF",
     }

@@ -4,6 +4,8 @@ from pyspark.errors import AnalysisException
 from tallyglass import cli
 from tests.stopping import stored
 
+LOG_OF_JAN_31 = "alert_log/event_date=2024-01-31"
+
 
 @pytest.mark.parametrize("command", ["", *cli.JOBS, "stream", "query"])
 def test_every_command_explains_itself(capsys, command):
@@ -21,6 +23,7 @@ def test_every_command_explains_itself(capsys, command):
             "bootstrap_differences",
             14,
         ),
+        ("monitor-catch-up --as-of 2024-01-31T01:15 --monitors configured --cooldown 1", LOG_OF_JAN_31, 51),
         ("stream experiments --to-end", "experiment_summary", 8),
         ("query feed_daily_report", "feed_daily_report", 7),
     ],

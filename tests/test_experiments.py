@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tallyglass.jobs import experiments as jobs
 from tallyglass.operators.experiments import resampling
 from tallyglass.operators.experiments.outliers import trim_outliers
+from tallyglass.operators.experiments.prior import fit_smoothing_strength
 from tallyglass.operators.experiments.significance import mann_whitney_test, rank_sums, welch_test
 from tallyglass.operators.experiments.transforms import with_smoothed_ratio
 from tallyglass.operators.experiments.units import CTR, Ratio, to_cells
@@ -253,3 +254,28 @@ def test_fitted_strength_has_the_highest_likelihood(request, spark, tables):
         rivals = np.clip([*np.logspace(-1, 4, 60), fit.strength * 0.999, fit.strength * 1.001], 0.1, 1e4)
         assert 0.1 <= fit.strength <= 1e4
         assert fit.log_likelihood >= max(log_likelihood(members, rival) for rival in rivals) - 1e-7
+
+
+def test_strength_stays_in_its_range_and_needs_a_rate_strictly_inside_0_and_1(spark):
+    counts = {"alike": [(5, 10)] * 9, "opposed": [(0, 10), (10, 10)], "never": [(0, 3)], "always": [(3, 3)]}
+    rows = [(group, *unit) for group, members in counts.items() for unit in members]
+    fits = fit_smoothing_strength(local_table(spark, rows, "kind string, likes int, views int"), "kind")
+    expected = {"alike": 10_000, "opposed": 0.1, "never": None, "always": None}
+    assert {row.kind: row.strength for row in fits.collect()} == pytest.approx(expected)
+
+
+@pytest.mark.parametrize("tables", ["larger_dir", "awkward_dir", "empty_dir"])
+def test_estimated_percentiles_are_values_of_nearly_the_right_rank(request, spark, tables):
+    data_dir = request.getfixturevalue(tables)
+    per_unit = """
+        SELECT exp_group, user_id, count(*) FILTER (action = 'like') AS likes,
+               count(*) FILTER (action = 'view') AS views, likes / nullif(views, 0) AS ctr
+        FROM feed_actions WHERE user_id IS NOT NULL AND exp_group IS NOT NULL GROUP BY ALL"""
+    samples = run_sql(per_unit, data_dir).to_pandas().melt(["exp_group", "user_id"]).dropna()
+    by_group = samples.groupby(["exp_group", "variable"]).value
+    estimates = queries.approx_unit_quantiles(spark, data_dir).collect()
+    assert len(estimates) == 7 * by_group.ngroups
+    for group, metric, pct, n_values, estimate in estimates:
+        values = by_group.get_group((group, metric))
+        assert n_values == len(values) and (values == estimate).any()
+        assert 100 * (values < estimate).mean() - 0.1 <= pct <= 100 * (values <= estimate).mean() + 0.1

@@ -1,23 +1,30 @@
 import logging
 import random
+from collections import defaultdict
 from datetime import timedelta
+from itertools import product
 
 import numpy as np
 import pandas as pd
 import pytest
 
 from tallyglass.jobs import alerts, monitor
+from tallyglass.operators.metrics.slices import TOTAL, by_level
 from tallyglass.operators.monitoring import drilldown
 from tallyglass.operators.monitoring.cooldown import replay_cooldown
 from tallyglass.operators.monitoring.iqr import IqrDetector
+from tallyglass.operators.monitoring.monitors import Monitor
 from tallyglass.operators.monitoring.notifications import ALERT_DASHBOARD
 from tallyglass.operators.monitoring.seasonal import strays, with_diffs
+from tallyglass.operators.monitoring.windows import DAYS_AGO, seasonal_readings, window_measures_at_close
 from tallyglass.periods import BUCKET, DAY, HOUR, WEEK
 from tallyglass.plans import alerts_sql
 from tallyglass.plans.alerts import alert_city_breakdown, alert_drilldown
 from tallyglass.plans.detectors import configured_monitors_run
 from tallyglass.plans.scenario import AS_OF
 from tallyglass.session import local_table
+from tallyglass.sources.activity import to_activity
+from tallyglass.sources.schemas import FEED
 from tests.building import MINUTE, at, feed_row, log_row
 from tests.comparing import assert_same, rows_of, run_sql
 from tests.stopping import contents_of, stopped_before_writing, stored
@@ -68,6 +75,27 @@ def test_a_value_strays_only_outside_both_baselines(spark):
     assert [row[0] for row in with_diffs(values).select(strays(0.5)).collect()] == list(cases.values())
 
 
+def test_windows_at_close_count_each_user_once_however_late_their_visits_were_loaded(spark):
+    rng, expected = random.Random(2), defaultdict(set)
+    visits = []
+    for user in [*range(150)] * 5:
+        bucket = START + rng.randrange(5) * BUCKET
+        visits.append((user, bucket, bucket + rng.choice([0, 1, 1, 7, 7]) * DAY + rng.randrange(5) * BUCKET))
+    for (user, bucket, loaded_at), reading in product(visits, seasonal_readings()):
+        if loaded_at < bucket + reading.age + 30 * MINUTE:
+            expected[bucket + reading.age, reading.days_ago].add(user)
+
+    rows = local_table(spark, visits, "user_id bigint, bucket_time timestamp, loaded_at timestamp")
+    activity = to_activity({FEED: rows.selectExpr("*", "'view' AS action")})
+    counted = {
+        (row["bucket_time"], days): row[f"day_{days}_users_feed"]
+        for row in window_measures_at_close(by_level(activity, [TOTAL])).toArrow().to_pylist()
+        for days in DAYS_AGO
+        if row[f"day_{days}_views"]
+    }
+    assert counted == {window: len(users) for window, users in expected.items()}
+
+
 def test_suppressed_candidates_do_not_prolong_the_cooldown(spark):
     rows = [("a", START + minute * MINUTE) for minute in (0, 60, 165, 180, 200, 360, 1860)]
     verdicts = replay_cooldown(local_table(spark, rows, "series string, bucket_time timestamp"), ["series"])
@@ -114,6 +142,12 @@ def test_monitor_sends_each_alert_once_despite_a_stop(warehouse_of, store):
     assert [row.metric for row in following.collect() if row.is_alert] == ["users_feed"]
 
 
+def test_a_series_under_two_monitors_is_logged_once_and_heeds_the_stricter(warehouse_of, store):
+    monitors = [Monitor(1, TOTAL, ("views",), threshold=0.95), Monitor(2, TOTAL, ("views",), threshold=0.5)]
+    logged = monitor.rebuild_log(warehouse_of(feed_actions=collapse()), store, monitors)
+    assert (logged.count(), logged.where("is_alert = 1").count()) == (3 * 92, 2)
+
+
 def test_monitor_rests_in_the_first_hour(warehouse_of, store):
     warehouse = warehouse_of(feed_actions=[feed_row(at("2024-01-30 01:05"), 1)])
     assert monitor.run_monitor(warehouse, store, at("2024-01-30 01:07")).count() == 0
