@@ -100,15 +100,11 @@ class Experiments:
 
     def enrol(self, activity: DataFrame) -> DataFrame:
         """Repeat each event, batch or streaming, for every arm that it belongs to."""
-        group = F.col("exp_group")
-        groups = F.explode(F.array_distinct(F.array("control_group", "treatment_group")))
-        arms = self.table.withColumn("exp_group", groups).select(
-            "experiment_id",
-            group,
-            (group == F.col("control_group")).alias("in_control"),
-            (group == F.col("treatment_group")).alias("in_treatment"),
-            "first_date",
-            "last_date",
+        groups = "explode(array_distinct(array(control_group, treatment_group))) AS exp_group"
+        arms = self.table.selectExpr("*", groups).selectExpr(
+            "* EXCEPT (control_group, treatment_group)",
+            "exp_group = control_group AS in_control",
+            "exp_group = treatment_group AS in_treatment",
         )
         in_groups = activity.join(broadcast_if_small(arms, self.max_arms), "exp_group")
         return in_groups.where(utc_date("event_time").between(F.col("first_date"), F.col("last_date")))

@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import or_
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,10 +28,10 @@ def severity() -> Column:
 
     It is null if the value lies between the baselines, or if any number is null or NaN.
     """
-    current, *baselines = map(F.col, VALUE_COLUMNS)
-    outside = (current < F.least(*baselines)) | (current > F.greatest(*baselines))
-    unknown = reduce(or_, [F.isnull(c) | F.isnan(c) for c in (*VALUE_COLUMNS, *DIFF_COLUMNS)])
-    return F.when(outside & ~unknown, F.least(*DIFF_COLUMNS))
+    current, baselines, diffs = VALUE_COLUMNS[0], ", ".join(VALUE_COLUMNS[1:]), ", ".join(DIFF_COLUMNS)
+    outside = f"({current} < least({baselines}) OR {current} > greatest({baselines}))"
+    known = [f"{name} IS NOT NULL AND NOT isnan({name})" for name in (*VALUE_COLUMNS, *DIFF_COLUMNS)]
+    return F.expr(f"if({' AND '.join([outside, *known])}, least({diffs}), null)")
 
 
 def strays(threshold: Column | float = DEFAULT_THRESHOLD) -> Column:

@@ -86,22 +86,22 @@ class LinearFits:
 
     def prediction(self, fit_on: Subset = Subset.ALL, penalty: float = 0.0) -> Column:
         """Each row's prediction by the model fitted on the subset's rows of the other folds."""
-        cases = [
-            f"WHEN {fold} THEN {self._model_sql(fold, fit_on, penalty)}"
-            for fold in range(self.folds.n_folds)
-        ]
-        return F.expr(f"CASE fold {' '.join(cases)} END")
+        models = [self._coefficients(fold, fit_on, penalty) for fold in range(self.folds.n_folds)]
+        factors = [*(f"features[{i}]" for i in range(self.folds.n_features)), "1"]
+
+        def coefficient(position: int) -> str:
+            by_fold = ("double(null)" if m is None else f"double('{m[position]}')" for m in models)
+            return f"array({', '.join(by_fold)})[fold]"
+
+        return F.expr(" + ".join(f"{coefficient(i)} * {factor}" for i, factor in enumerate(factors)))
 
-    def _model_sql(self, held_out: int, fit_on: Subset, penalty: float) -> str:
+    def _coefficients(self, held_out: int, fit_on: Subset, penalty: float) -> np.ndarray | None:
         parts = [
             moments
             for (fold, masked), moments in self.moments.items()
             if fold != held_out and fit_on.includes(masked)
         ]
-        if not parts:
-            return "double(null)"
-        *weights, intercept = (f"double('{c}')" for c in reduce(Moments.merge, parts).solve(penalty))
-        return " + ".join([intercept, *(f"{w} * features[{i}]" for i, w in enumerate(weights))])
+        return reduce(Moments.merge, parts).solve(penalty) if parts else None
 
 
 @dataclass(frozen=True)

@@ -102,7 +102,8 @@ class Period:
 
     def contains(self, column: str) -> Column:
         """A plain range condition on a timestamp column, which Parquet scans can push down."""
-        return (F.col(column) >= as_utc(self.start)) & (F.col(column) < as_utc(self.end))
+        start, end = (f"TIMESTAMP '{as_utc(moment).isoformat()}'" for moment in (self.start, self.end))
+        return F.expr(f"{column} >= {start} AND {column} < {end}")
 
 
 NEVER = Period(EPOCH, EPOCH)

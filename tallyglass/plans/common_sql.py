@@ -22,7 +22,11 @@ def divide(numerator: str, denominator: str) -> str:
 
 
 def rounded(value: str) -> str:
-    return f"(round_even(({value}) * 100, 0) / 100)"
+    return f"(round_even(({value}) * 100, 0) / 100 + 0.0)"
+
+
+def snapped(value: str) -> str:
+    return f"if(abs({value}) <= 1e-9, 0, {value})"
 
 
 def deviation(left: str, right: str) -> str:

@@ -15,6 +15,7 @@ from tallyglass.plans.common_sql import (
     divide,
     fired_chain,
     grid,
+    snapped,
 )
 from tallyglass.plans.metrics_sql import CONTENT_METRICS, EACH_CONTENT_METRIC
 
@@ -302,9 +303,12 @@ models AS (
            mean_y - weight_1 * mean_a / 3 - weight_7 * mean_b / 3 AS intercept
     FROM scatter
 )
-SELECT city, count(*) FILTER (calm) AS n_fit, count(*) AS n_scored, intercept, weight_1, weight_7,
-       avg((y - intercept - weight_1 * a / 3 - weight_7 * b / 3) ** 2) AS mse
-FROM kept LEFT JOIN models USING (city) GROUP BY ALL"""
+SELECT city, n_fit, n_scored, {snapped("COLUMNS('intercept|weight|mse')")}
+FROM (
+    SELECT city, count(*) FILTER (calm) AS n_fit, count(*) AS n_scored, intercept, weight_1, weight_7,
+           avg((y - intercept - weight_1 * a / 3 - weight_7 * b / 3) ** 2) AS mse
+    FROM kept LEFT JOIN models USING (city) GROUP BY ALL
+)"""
 
 SCHEDULED_RUNS = f"""
 WITH {EVENTS},

@@ -1,6 +1,6 @@
 """Experiment analysis in DuckDB SQL. Tail probabilities are integrated by Simpson's rule."""
 
-from tallyglass.plans.common_sql import EVENTS, by_level, divide
+from tallyglass.plans.common_sql import EVENTS, by_level, divide, snapped
 
 _TEST_WEEK = "DATE '2024-01-15' AS first_date, DATE '2024-01-21' AS last_date"
 _TEST_WEEK_EVENTS = "feed_events WHERE event_date BETWEEN '2024-01-15' AND '2024-01-21'"
@@ -232,8 +232,8 @@ GROUP BY ALL"""
 LINEARIZED_LIKES = f"""
 WITH {REGISTERED}
 SELECT experiment_id, exp_group, user_id, likes, views,
-       likes - pooled_rate * views AS linearized_pooled,
-       likes - control_rate * views AS linearized_control
+       {snapped("likes - pooled_rate * views")} AS linearized_pooled,
+       {snapped("likes - control_rate * views")} AS linearized_control
 FROM units"""
 
 READOUT = f"WITH {REGISTERED} FROM {_readout("['raw', 'smoothed', 'bucketed', 'linearized']")}"

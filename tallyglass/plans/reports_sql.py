@@ -36,7 +36,7 @@ compared AS (
 
 
 def _text(value: str) -> str:
-    return f"regexp_replace(printf('%.2f', if({value} = 0, 0, {value})), '0$', '')"
+    return f"regexp_replace(printf('%.2f', {value}), '0$', '')"
 
 
 _CELLS = f"""

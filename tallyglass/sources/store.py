@@ -107,10 +107,10 @@ class Store:
         if isinstance(schema, str):
             schema = StructType.fromDDL(schema)
         if not folders:
-            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-            return self.spark.range(1).select(*nulls).limit(0)
+            nulls = [f"cast(null AS {field.dataType.simpleString()}) AS `{field.name}`" for field in schema]
+            return self.spark.range(1).selectExpr(*nulls).limit(0)
         reader = self.spark.read.schema(schema).option("basePath", self.path(table))
-        return reader.parquet(*folders).select(*schema.names)
+        return reader.parquet(*folders).selectExpr(*[f"`{name}`" for name in schema.names])
 
 
 def _writer(rows: DataFrame, partition_by: Sequence[str]) -> DataFrameWriter:

@@ -5,8 +5,8 @@ watermark can't express this. It follows ``event_time``, which one wrong device
 ahead, and what it drops depends on how rows fall into batches. So these streams take rows in
 ``loaded_at`` order and follow that clock themselves, and their results don't depend on batching.
 
-The history that verdicts need, up to a week of users per bucket, is kept in a table partitioned by
-date. A batch reads back only the buckets that its verdicts compare.
+The history that verdicts need, each bucket's users, is kept in a table partitioned by date. A batch
+reads back only the buckets that its verdicts compare, so dates over eight days old may be expired.
 """
 
 from __future__ import annotations

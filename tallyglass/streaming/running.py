@@ -57,6 +57,16 @@ class WindowedStream(StreamJob):
     def combine(self, contributions: DataFrame) -> DataFrame:
         """The table's rows, from the contributions of all batches to some dates."""
 
+    @staticmethod
+    def aggregate(activity: DataFrame, keys: Sequence[Column | str], *aggregates: Column) -> DataFrame:
+        """A stateful aggregation whose input and output both have the current ``batch_time``.
+
+        Spark fixes that time per batch and keeps it on a replay. Aggregates of it therefore tell
+        what the current batch has added to the state.
+        """
+        stamp = {"batch_time": F.current_timestamp()}
+        return activity.withColumns(stamp).groupBy(*keys).agg(*aggregates).withColumns(stamp)
+
     @cached_property
     def table(self) -> IncrementalTable:
         schema = self.contribution(self.rows()).schema
@@ -75,7 +85,6 @@ class MeasureStream(WindowedStream):
     The state has a row per window and user, which remembers the batches that met the user on each
     level, and a row without a user for the window's totals. Each batch contributes the users that
     no other batch has met, which add up, and the running totals, of which the largest holds.
-    A batch is known by ``current_timestamp()``, which Spark fixes per batch and keeps on a replay.
     """
 
     length = BUCKET
@@ -96,13 +105,8 @@ class MeasureStream(WindowedStream):
 
         window = F.window("event_time", _duration(self.length), _duration(BUCKET))
         levels = [state_of(each, level) for each in self.slices for level in each.levels]
-        return (
-            self.activity.withColumn("user_id", F.explode(F.array("user_id", F.lit(None))))
-            .withColumn("batch_time", F.current_timestamp())
-            .groupBy("user_id", "log_name", window)
-            .agg(F.array(*levels).alias("levels"))
-            .withColumn("batch_time", F.current_timestamp())
-        )
+        with_totals = self.activity.withColumn("user_id", F.explode(F.array("user_id", F.lit(None))))
+        return self.aggregate(with_totals, ["user_id", "log_name", window], F.array(*levels).alias("levels"))
 
     def contribution(self, changed: DataFrame) -> DataFrame:
         new_users = [
@@ -175,15 +179,21 @@ class OverlapStream(WindowedStream):
     _FIRST_TIMES = {FEED: "first_feed_time", MESSAGES: "first_message_time"}
 
     def rows(self) -> DataFrame:
-        firsts = [
-            F.min(F.when(F.col("log_name") == log_name, F.col("event_time"))).alias(column)
+        times = {
+            column: F.when(F.col("log_name") == log_name, F.col("event_time"))
             for log_name, column in self._FIRST_TIMES.items()
-        ]
-        return self.activity.groupBy(F.window("event_time", _duration(DAY)), "user_id").agg(*firsts)
+        }
+        return self.aggregate(
+            self.activity,
+            ["user_id", F.window("event_time", _duration(DAY))],
+            *[F.min(time).alias(column) for column, time in times.items()],
+            F.array(*[F.min_by("batch_time", time) for time in times.values()]).alias("found_in"),
+        )
 
     def contribution(self, changed: DataFrame) -> DataFrame:
         matched = changed.dropna(subset=list(self._FIRST_TIMES.values()))
-        return matched.select(event_date("window.start"), "user_id", *self._FIRST_TIMES.values())
+        news = matched.where("array_contains(found_in, batch_time)")
+        return news.select(event_date("window.start"), "user_id", *self._FIRST_TIMES.values())
 
     def combine(self, contributions: DataFrame) -> DataFrame:
         firsts = [F.min(column).alias(column) for column in self._FIRST_TIMES.values()]
@@ -194,7 +204,8 @@ class ExperimentStream(StreamJob):
     """A live Welch test on user CTR for every registered experiment.
 
     The state holds each unit's likes and views, so it grows with the experiments' users and not
-    with time. After each batch the tests are taken afresh over that state, on the executors.
+    with time. After each batch the tests are taken afresh over that state, on the executors. An
+    experiment must be registered before the stream reaches its first date.
     """
 
     name = "experiment_summary"
