@@ -129,9 +129,15 @@ def build_parser() -> argparse.ArgumentParser:
     duration.add_argument("--every", help="keep running, with a batch every so often: '1 minute'")
     duration.add_argument("--to-end", action="store_true", help="the logs are complete: close all buckets")
 
-    query = commands.add_parser("query", help="Run a ready-made query.")
+    queries = ready_made_queries()
+    query = commands.add_parser(
+        "query",
+        help="Run a ready-made query; its --help lists them.",
+        epilog="\n".join(f"{name}\n    {_summary(function)}" for name, function in queries.items()),
+        formatter_class=argparse.RawDescriptionHelpFormatter,
+    )
     query.set_defaults(run=_run_query)
-    query.add_argument("name", choices=sorted(ready_made_queries()))
+    query.add_argument("name", choices=queries, metavar="NAME")
     query.add_argument("--data", required=True, help="folder of the input tables")
     query.add_argument("--output", help="folder in which to store the result, under the query's name")
     return parser

@@ -104,7 +104,7 @@ def run_bootstrap(
 ) -> DataFrame:
     """A 95% interval for each pair's effect on global CTR. Every replicate's effect is written."""
     experiments = Experiments.of_pairs(warehouse.spark, pairs, period)
-    cells = materialize(to_cells(experiments.units(warehouse.feed_activity(period)), ARM))
+    cells = to_cells(experiments.units(warehouse.feed_activity(period)), ARM)
     replicates = resampling.bootstrap_replicates(cells, ARM, n_replicates, seed)
     differences = materialize(resampling.replicate_differences(replicates))
     store.replace("bootstrap_differences", experiments.by_pair(differences))

@@ -29,7 +29,7 @@ def fit_smoothing_strength(
     rate is 0 or 1.
     """
     successes, trials = map(F.col, ratio.columns)
-    cells = materialize(to_cells(units.where((trials > 0) & (successes <= trials)), [key], ratio))
+    cells = to_cells(units.where((trials > 0) & (successes <= trials)), [key], ratio)
     size, rate, strength = F.col("n_units"), F.col("global_ctr"), F.col("strength")
     groups = cells.groupBy(key).agg(F.sum(size).alias("n_units"), ratio.overall(size).alias("global_ctr"))
 

@@ -93,7 +93,7 @@ def calibrate_transformations(units: DataFrame, n_splits: int = N_SPLITS, seed:
 
     The coins of a cell's units are tossed together, as one binomial draw.
     """
-    cells = materialize(to_cells(units.where(F.col(CTR.denominator) > 0), []))
+    cells = to_cells(units.where(F.col(CTR.denominator) > 0), [])
     size, weight = F.col("n_units"), F.col("weight")
     n_units, pooled_rate = cells.agg(F.sum(size), CTR.overall(size)).first()
     sides = (
@@ -173,7 +173,6 @@ def _with_weights(
     """Repeat each cell for every ``replicate``, with a random ``weight`` in place of its size."""
     weights = draws(seeded_hash(seed, *identity, *CTR.columns), F.col("n_units"), n_replicates)
     # Cells are small until they are repeated, so adaptive execution would give them to one task.
-    cells = materialize(cells)
     spread = cells.repartition(1 + cells.count() * n_replicates // _DRAWS_PER_TASK, *CTR.columns)
     repeated = spread.select("*", F.posexplode(weights).alias("replicate", "weight"))
     return repeated.withColumn("replicate", F.col("replicate") + 1)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tallyglass.functions.clock import utc_date
 from tallyglass.operators.joins import broadcast_if_small
 from tallyglass.periods import NEVER, Period
-from tallyglass.session import local_table
+from tallyglass.session import local_table, materialize
 from tallyglass.sources.schemas import EXPERIMENTS
 
 # An arm is one group of one experiment. Both flags are set if it compares a group with itself.
@@ -67,10 +67,10 @@ def group_units(activity: DataFrame, groups: Sequence[int] | None = None) -> Dat
 def to_cells(units: DataFrame, keys: Sequence[str], ratio: Ratio = CTR) -> DataFrame:
     """Merge the units that have equal counts into one row, with their number as ``n_units``.
 
-    Such units are interchangeable in every statistic, and a billion of them make some hundred
-    thousand cells. Resampling and model fitting therefore work on cells.
+    Such units are interchangeable in every statistic, and cells grow far more slowly than users.
+    Resampling and model fitting therefore work on cells, which are checkpointed for their passes.
     """
-    return units.groupBy(*keys, *ratio.columns).agg(F.count("*").alias("n_units"))
+    return materialize(units.groupBy(*keys, *ratio.columns).agg(F.count("*").alias("n_units")))
 
 
 @dataclass(frozen=True)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import partial, reduce
@@ -18,6 +19,8 @@ from tallyglass.operators.joins import broadcast_if_small
 from tallyglass.operators.validation.folds import Folds, Subset
 from tallyglass.session import local_table, materialize, run_together
 
+logger = logging.getLogger(__name__)
+
 # A feature is constant, or redundant, if its relative spread is no more than rounding leaves.
 _NEGLIGIBLE = 1e-12
 _STRATUM_COLUMNS = "fold int, masked boolean, size bigint, means array<double>"
@@ -101,7 +104,12 @@ class LinearFits:
             for (fold, masked), moments in self.moments.items()
             if fold != held_out and fit_on.includes(masked)
         ]
-        return reduce(Moments.merge, parts).solve(penalty) if parts else None
+        if not parts:
+            return None
+        if not all(np.isfinite(part.scatter).all() for part in parts):
+            logger.warning("no model for fold %d: the squares of its training values overflow", held_out)
+            return None
+        return reduce(Moments.merge, parts).solve(penalty)
 
 
 @dataclass(frozen=True)

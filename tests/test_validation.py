@@ -172,6 +172,12 @@ def test_a_fold_with_nothing_to_fit_on_has_no_score(spark, make_estimator):
     assert sorted((row.n_fit, row.mse is None) for row in scores.collect()) == [(0, True)] + [(1, False)] * 4
 
 
+def test_a_fit_that_overflows_has_no_score(spark, caplog):
+    examples = spark.range(20).selectExpr("id", "array(if(id = 3, 1e200, id)) AS features", "1d AS label")
+    scores = cross_validate(Folds.split(examples, 1), LeastSquares(), {"mae": scorers.mean_absolute_error})
+    assert [row.mae for row in scores.collect()].count(None) == caplog.text.count("values overflow") == 4
+
+
 def test_unusable_rows_are_reported(awkward, caplog):
     with caplog.at_level(logging.WARNING):
         assert Folds.split(awkward.table(TRAINING_SET), 6).n_unusable == 10
