@@ -19,6 +19,7 @@ from tallyglass.sources.schemas import EXPERIMENTS, FEED, FEED_ACTIONS
 from tallyglass.sources.store import Store
 from tallyglass.sources.warehouse import Warehouse
 
+_FIRST_BUILD = "daily_report_first_build"
 _UNITS = "experiment_units"
 _KNOWN_EXPERIMENTS = "experiment_units_definitions"
 _UNIT_COLUMNS = (
@@ -44,18 +45,18 @@ def update_daily_report(warehouse: Warehouse, store: Store, daily_from: date) ->
     ledger = LoadLedger(store, table.name)
     for load in ledger.pending(feed, DAY, backlog_until=daily_from):
         table.merge(load.load_id, user_days(load.select(feed)))
+        if load.load_id == BACKLOG:
+            store.replace(_FIRST_BUILD, table.read())
         ledger.record(load)
 
-    figures = F.struct("dau", "likes", "views")
-    first_build = feed_report(table.contribution(BACKLOG))
-    before = first_build.select("event_date", figures.alias("before"))
+    report, figures = table.read(), F.struct("dau", "likes", "views")
+    before = store.read(_FIRST_BUILD, report.schema).select("event_date", figures.alias("before"))
     outcome = (
         F.when(F.col("before").isNull(), "inserted")
         .when(F.col("before") == figures, "unchanged")
         .otherwise("updated")
     )
-    compared = table.read().join(before, "event_date", "left")
-    return compared.withColumn("outcome", outcome).drop("before")
+    return report.join(before, "event_date", "left").withColumn("outcome", outcome).drop("before")
 
 
 def update_experiment_units(warehouse: Warehouse, store: Store, every: timedelta = WEEK) -> DataFrame:

@@ -165,10 +165,14 @@ _GROUPS = f"(SELECT DISTINCT exp_group FROM {_TEST_WEEK_EVENTS})"
 _EVERY_PAIR = _pairs(f"FROM {_GROUPS} a JOIN {_GROUPS} b ON a.exp_group < b.exp_group")
 _AS_METRIC = "SELECT replace(transformation, 'raw', 'ctr') AS metric, * EXCLUDE transformation"
 
-USER_CTR = f"""
-WITH {EVENTS}
-SELECT exp_group, user_id, {_UNIT_COUNTS}
-FROM {_TEST_WEEK_EVENTS} AND exp_group BETWEEN 0 AND 3 GROUP BY ALL"""
+_UNITS_OF = f"WITH {EVENTS} SELECT exp_group, user_id, {_UNIT_COUNTS} FROM"
+
+USER_CTR = f"{_UNITS_OF} {_TEST_WEEK_EVENTS} AND exp_group BETWEEN 0 AND 3 GROUP BY ALL"
+
+AA_WEEK_UNITS = f"""{_UNITS_OF} feed_events
+WHERE event_date BETWEEN '2024-01-08' AND '2024-01-14' AND exp_group BETWEEN 0 AND 3 GROUP BY ALL"""
+
+ALL_TIME_UNITS = f"{_UNITS_OF} feed_events WHERE exp_group IS NOT NULL GROUP BY ALL"
 
 SMOOTHED_CTR = f"""
 SELECT * EXCLUDE ctr, {_rate_over("exp_group")} AS global_ctr,

@@ -72,3 +72,18 @@ FROM (
     FROM (SELECT DISTINCT event_date AS last_date FROM app_events)
     JOIN app_events ON event_date BETWEEN last_date - 6 AND last_date GROUP BY ALL
 )"""
+
+EXACT_ACTIVE_USERS = f"""
+WITH {EVENTS}
+SELECT grain, date_trunc(grain, event_time), slice, group_level, count(*), count(DISTINCT user_id)
+FROM (SELECT *, unnest(['hour', 'day']) AS grain FROM {by_level("feed_events")})
+WHERE slice <> 'os' OR os IN ('iOS', 'Android') GROUP BY ALL"""
+
+EXACT_ROLLING_AUDIENCES = f"""
+WITH {EVENTS}
+SELECT last_date, days, users_feed, users_msg, users_any
+FROM (
+    SELECT last_date, days, {COUNTS}, count(DISTINCT user_id) AS users_any
+    FROM (SELECT DISTINCT event_date AS last_date, unnest([7, 28]) AS days FROM app_events)
+    JOIN app_events ON event_date BETWEEN last_date - days + 1 AND last_date GROUP BY ALL
+)"""

@@ -49,7 +49,7 @@ class AlertLog:
 
     def newest_bucket(self, since: date) -> datetime | None:
         """The newest bucket logged on ``since`` or later."""
-        rows = self.store.read(self.table, "bucket_time timestamp, event_date date")
-        recent = rows.where(F.col("event_date") >= since)
+        dates = [day for day in self.store.partitions(self.table) if date.fromisoformat(day) >= since]
+        recent = self.store.read_partitions(self.table, "bucket_time timestamp", "event_date", dates)
         newest = recent.agg(F.unix_seconds(F.max("bucket_time"))).first()[0]
         return None if newest is None else from_epoch(newest)

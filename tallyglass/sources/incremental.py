@@ -110,9 +110,6 @@ class IncrementalTable:
             rows = self.store.read_partitions(self._contributions, self.schema, self.partition, touched)
             self.store.replace_partitions(self.name, self.combine(rows), [self.partition])
 
-    def contribution(self, load_id: str | int) -> DataFrame:
-        return self.store.read_subpartition(self._contributions, self.schema, "load_id", load_id)
-
     def read(self) -> DataFrame:
         nothing = self.store.read_partitions(self._contributions, self.schema, self.partition, [])
         return self.store.read(self.name, self.combine(nothing).schema)

@@ -42,9 +42,8 @@ class Store:
         self, table: str, schema: StructType | str, column: str, values: Iterable
     ) -> DataFrame:
         """Some top-level partitions, without listing the files of the others."""
-        wanted = {f"{column}={value}" for value in values}
-        folders = self._matching(table, f"{column}=*")
-        return self._read(table, schema, [f for f in folders if f.rpartition("/")[2] in wanted])
+        alternatives = ",".join(map(str, values))
+        return self._read(table, schema, self._matching(table, f"{column}={{{alternatives}}}"))
 
     def read_period(self, table: str, schema: StructType | str, period: Period) -> DataFrame:
         """The rows of a table partitioned by date whose ``bucket_time`` lies in ``period``."""
@@ -57,6 +56,10 @@ class Store:
         """The second-level partition ``column=value`` of every top-level partition."""
         return self._read(table, schema, self._matching(table, f"*=*/{column}={value}"))
 
+    def partitions(self, table: str) -> list[str]:
+        """Values of the top-level partitions."""
+        return [folder.rpartition("=")[2] for folder in self._matching(table, "*=*")]
+
     def partitions_holding(self, table: str, column: str, value: object) -> list[str]:
         """Values of the top-level partitions that have the sub-partition ``column=value``."""
         folders = self._matching(table, f"*=*/{column}={value}")

@@ -14,15 +14,13 @@ from tallyglass.operators.experiments.significance import mann_whitney_test, ran
 from tallyglass.operators.experiments.transforms import with_smoothed_ratio
 from tallyglass.operators.experiments.units import CTR, Ratio, to_cells
 from tallyglass.plans import experiments as queries
-from tallyglass.plans.experiments_sql import USER_CTR
+from tallyglass.plans.experiments_sql import AA_WEEK_UNITS, ALL_TIME_UNITS, USER_CTR
 from tallyglass.plans.scenario import AA_GROUPS, AA_WEEK, MAIN_PAIR, TEST_PAIRS, TEST_WEEK
 from tallyglass.session import local_table
 from tallyglass.sources.warehouse import Warehouse
 from tests.comparing import assert_same, rows_of, run_sql
 from tests.stopping import stored
 
-AA_WEEK_UNITS = USER_CTR.replace("2024-01-15", "2024-01-08").replace("2024-01-21", "2024-01-14")
-
 
 def samples_of(spark, control, treatment):
     rows = [(1, True, False, value) for value in control] + [(1, False, True, value) for value in treatment]
@@ -267,11 +265,7 @@ def test_strength_stays_in_its_range_and_needs_a_rate_strictly_inside_0_and_1(sp
 @pytest.mark.parametrize("tables", ["larger_dir", "awkward_dir", "empty_dir"])
 def test_estimated_percentiles_are_values_of_nearly_the_right_rank(request, spark, tables):
     data_dir = request.getfixturevalue(tables)
-    per_unit = """
-        SELECT exp_group, user_id, count(*) FILTER (action = 'like') AS likes,
-               count(*) FILTER (action = 'view') AS views, likes / nullif(views, 0) AS ctr
-        FROM feed_actions WHERE user_id IS NOT NULL AND exp_group IS NOT NULL GROUP BY ALL"""
-    samples = run_sql(per_unit, data_dir).to_pandas().melt(["exp_group", "user_id"]).dropna()
+    samples = run_sql(ALL_TIME_UNITS, data_dir).to_pandas().melt(["exp_group", "user_id"]).dropna()
     by_group = samples.groupby(["exp_group", "variable"]).value
     estimates = queries.approx_unit_quantiles(spark, data_dir).collect()
     assert len(estimates) == 7 * by_group.ngroups

@@ -194,14 +194,7 @@ def test_day_ago_alert_finds_its_baseline_just_after_midnight(warehouse_of, stor
 def test_notifications_link_the_chart_and_end_with_the_owners(awkward, store):
     for _ in range(2):
         notifications = monitor.send_notifications(awkward, store)
-    routing = """
-        SELECT DISTINCT bucket_time, slice, group_level, metric, url AS chart_url, m.owner AS metric_owner,
-               s.owner AS slice_owner, concat_ws(' ', m.owner, s.owner) AS mentions
-        FROM alerts_log LEFT JOIN chart_links USING (slice, metric)
-        LEFT JOIN alert_owners m ON m.kind = 'metric' AND m.name = metric
-        LEFT JOIN alert_owners s ON s.kind = 'slice' AND s.name = slice
-        WHERE is_alert = 1"""
-    assert_same(notifications.drop("message"), run_sql(routing, awkward.location))
+    assert_same(notifications.drop("message"), run_sql(alerts_sql.ALERT_ROUTING, awkward.location))
     assert len(stored(store, "outbox")) == notifications.count()
     for row in notifications.collect():
         level = [] if row.slice == "total" else [row.slice, row.group_level]

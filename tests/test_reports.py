@@ -11,8 +11,7 @@ from tallyglass.operators.metrics.formulas import FormulaError, FormulaMetric, e
 from tallyglass.operators.metrics.rollup import ROLLUP_METRICS, activity_rollup
 from tallyglass.operators.metrics.slices import TOTAL, Slice
 from tallyglass.periods import DAY, HOUR
-from tallyglass.plans import metrics
-from tallyglass.plans.common_sql import COUNTS, EVENTS, by_level
+from tallyglass.plans import metrics, metrics_sql
 from tallyglass.plans.reports import report_digest
 from tallyglass.plans.scenario import AS_OF
 from tallyglass.session import local_table
@@ -114,29 +113,18 @@ def test_digest_names_the_report_date_or_says_there_is_none(spark, sample_dir, e
 @pytest.mark.parametrize("tables", ["larger_dir", "awkward_dir", "empty_dir"])
 def test_estimated_active_users_are_close(request, spark, tables):
     data_dir = request.getfixturevalue(tables)
-    exact = f"""
-        WITH {EVENTS}
-        SELECT grain, date_trunc(grain, event_time), slice, group_level, count(*), count(DISTINCT user_id)
-        FROM (SELECT *, unnest(['hour', 'day']) AS grain FROM {by_level("feed_events")})
-        WHERE slice <> 'os' OR os IN ('iOS', 'Android') GROUP BY ALL"""
     estimates = rows_of(metrics.approx_active_users(spark, data_dir))
-    for estimate, truth in zip(estimates, rows_of(run_sql(exact, data_dir)), strict=True):
+    exact = rows_of(run_sql(metrics_sql.EXACT_ACTIVE_USERS, data_dir))
+    for estimate, truth in zip(estimates, exact, strict=True):
         assert estimate == (*truth[:-1], pytest.approx(truth[-1], rel=0.05, abs=1))
 
 
 @pytest.mark.parametrize("tables", ["larger_dir", "awkward_dir", "empty_dir"])
 def test_estimated_rolling_audiences_are_close(request, spark, tables):
     data_dir = request.getfixturevalue(tables)
-    exact = f"""
-        WITH {EVENTS}
-        SELECT last_date, days, users_feed, users_msg, users_any
-        FROM (
-            SELECT last_date, days, {COUNTS}, count(DISTINCT user_id) AS users_any
-            FROM (SELECT DISTINCT event_date AS last_date, unnest([7, 28]) AS days FROM app_events)
-            JOIN app_events ON event_date BETWEEN last_date - days + 1 AND last_date GROUP BY ALL
-        )"""
     estimates = rows_of(metrics.approx_weekly_audience(spark, data_dir))
-    for (*estimate, both), truth in zip(estimates, rows_of(run_sql(exact, data_dir)), strict=True):
+    exact = rows_of(run_sql(metrics_sql.EXACT_ROLLING_AUDIENCES, data_dir))
+    for (*estimate, both), truth in zip(estimates, exact, strict=True):
         *window, feed, senders, anyone = truth
         assert estimate == [*window, *(pytest.approx(n, rel=0.02, abs=1) for n in (feed, senders, anyone))]
         assert both == pytest.approx(feed + senders - anyone, abs=0.04 * anyone)

@@ -12,8 +12,7 @@ from tallyglass.operators.validation import scorers
 from tallyglass.operators.validation.cross_validation import cross_validate
 from tallyglass.operators.validation.folds import Folds, Subset, assign_folds
 from tallyglass.operators.validation.learners import LeastSquares
-from tallyglass.plans import validation as queries
-from tallyglass.plans.common_sql import EVENTS
+from tallyglass.plans import validation as queries, validation_sql
 from tallyglass.plans.scenario import AA_WEEK
 from tallyglass.session import local_table
 from tallyglass.sources.schemas import TRAINING_SET
@@ -193,17 +192,8 @@ def test_validation_queries_cope_without_examples(spark, empty_dir):
 
 
 def test_likes_forecast_from_events_to_stored_errors(spark, data_dir, store):
-    counts = f"""
-        WITH {EVENTS}
-        SELECT user_id, count(*) FILTER (action = 'like' AND is_first) AS likes,
-               count(*) FILTER (action = 'view' AND is_first) AS views,
-               count(*) FILTER (log_name = 'messages' AND is_first) AS messages,
-               count(*) FILTER (action = 'like' AND NOT is_first) AS next_likes, messages > 0 AS masked
-        FROM (SELECT *, event_date < '2024-01-15' AS is_first FROM app_events)
-        WHERE event_date BETWEEN '2024-01-08' AND '2024-01-21'
-        GROUP BY user_id HAVING bool_or(log_name = 'feed' AND is_first)"""
     result = forecast_likes(Warehouse(spark, data_dir), store, AA_WEEK)
-    assert_same(result.drop("fold", "prediction"), run_sql(counts, data_dir))
+    assert_same(result.drop("fold", "prediction"), run_sql(validation_sql.FORECAST_EXAMPLES, data_dir))
 
     users = frame(result, "user_id")
     users["features"] = list(np.log1p(users[["likes", "views", "messages"]].to_numpy()))
