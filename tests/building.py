@@ -58,8 +58,9 @@ def write_tables(folder: Path, **rows_by_table: list[dict]) -> str:
         path.mkdir(parents=True, exist_ok=True)
         schema = pa.schema([(column, _ARROW_TYPES[kind]) for column, kind in table.columns.items()])
         number = len(list(path.iterdir()))
-        file = path / f"part-{number:03}.parquet"
+        file = path / ".incomplete"
         pq.write_table(pa.Table.from_pylist(rows_by_table.get(table.name, []), schema), file)
-        # Streams take files in the order of their modification times.
+        # Streams take files in the order of their modification times, and must only see whole ones.
         os.utime(file, (_FIRST_FILE_TIME + number,) * 2)
+        file.rename(path / f"part-{number:03}.parquet")
     return str(folder)

@@ -107,3 +107,18 @@ def test_a_lateness_limit_frees_state_and_drops_what_comes_after_it(warehouse_of
         warehouse = warehouse_of(feed_actions=[feed_row(when, user)])
     job = running.RollupStream(warehouse, store, files_per_batch=1, max_lateness=timedelta(hours=2))
     assert [users for _, users in rows_of(job.catch_up().select("bucket_time", "users_feed"))] == [2, 1, 1]
+
+
+def test_a_running_stream_picks_up_files_as_they_arrive(warehouse_of, store):
+    job = running.OverlapStream(warehouse_of(feed_actions=[feed_row(NOON, 1)]), store)
+    query = job.start(processingTime="100 milliseconds")
+    try:
+        query.processAllAvailable()
+        assert job.result().count() == 0
+        warehouse_of(message_actions=[message_row(NOON, 1)])
+        # A trigger that listed the folder just before the file arrived can end the first wait.
+        query.processAllAvailable()
+        query.processAllAvailable()
+        assert job.result().count() == 1
+    finally:
+        query.stop()
