@@ -1,0 +1,59 @@
+"""Ragged arrays as flat values with bounds: list ``i`` is ``values[bounds[i]:bounds[i + 1]]``."""
+
+from __future__ import annotations
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+
+def bounds_of(lengths: np.ndarray | list[int]) -> np.ndarray:
+    return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
+
+
+def owners_of(bounds: np.ndarray) -> np.ndarray:
+    """For each value, the number of its list."""
+    return np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
+
+
+def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The integers of many ranges, one range after the other."""
+    bounds = bounds_of(lengths)
+    return np.arange(bounds[-1]) + np.repeat(starts - bounds[:-1], lengths)
+
+
+def sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Each list's sum, which is 0 for an empty one."""
+    return np.bincount(owners_of(bounds), values, len(bounds) - 1).astype(np.float64)
+
+
+def group_by(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct keys, the stable order that brings equal keys together, and the groups' bounds in it."""
+    order = np.argsort(keys, kind="stable")
+    ordered = keys[order]
+    firsts = np.flatnonzero(differs_from_previous(ordered))
+    return ordered[firsts], order, np.append(firsts, len(keys))
+
+
+def differs_from_previous(values: np.ndarray) -> np.ndarray:
+    differs = np.ones(len(values), bool)
+    differs[1:] = values[1:] != values[:-1]
+    return differs
+
+
+def to_lists(values: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values)
+
+
+def from_lists(lists: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """Values and bounds. A null list is an empty one."""
+    lengths = pc.list_value_length(lists).fill_null(0).to_numpy()
+    return pc.list_flatten(lists).to_numpy(zero_copy_only=False), bounds_of(lengths)
+
+
+def scramble(values: np.ndarray) -> np.ndarray:
+    """A one-to-one mixing of 64-bit integers: the finalizer of SplitMix64."""
+    mixed = values.view(np.uint64)
+    mixed = (mixed ^ (mixed >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
+    mixed = (mixed ^ (mixed >> 27)) * np.uint64(0x94D049BB133111EB)
+    return (mixed ^ (mixed >> 31)).view(np.int64)
