@@ -9,6 +9,12 @@ from pyspark.sql import functions as F
 
 # Rows of a handful of short columns: some tens of megabytes at most.
 BROADCAST_ROW_LIMIT = 500_000
+SHORT_TEXT_BYTES = 64
+
+
+def row_weight(text: str) -> Column:
+    """As how many rows one with this text column counts towards the limit."""
+    return 1 + F.floor(F.octet_length(text) / SHORT_TEXT_BYTES)
 
 
 def broadcast_if_small(rows: DataFrame, max_rows: int | None) -> DataFrame:

@@ -78,6 +78,10 @@ class Period:
     def until(cls, end: datetime) -> Period:
         return cls(start_of(date.min), as_utc(end))
 
+    @property
+    def is_empty(self) -> bool:
+        return self.end <= self.start
+
     @property
     def first_date(self) -> date:
         return date_of(self.start)
@@ -97,9 +101,16 @@ class Period:
     def earlier(self, span: timedelta) -> Period:
         return Period(self.start - span, self.end - span)
 
+    def reaching_back(self, span: timedelta) -> Period:
+        return Period(max(self.start, start_of(date.min) + span) - span, self.end)
+
     def widened(self, margin: timedelta) -> Period:
         return Period(self.start - margin, self.end + margin)
 
+    def overlap(self, other: Period) -> Period:
+        start = max(self.start, other.start)
+        return Period(start, max(start, min(self.end, other.end)))
+
     def contains(self, column: str) -> Column:
         """A plain range condition on a timestamp column, which Parquet scans can push down."""
         start, end = (f"TIMESTAMP '{as_utc(moment).isoformat()}'" for moment in (self.start, self.end))
@@ -107,14 +118,27 @@ class Period:
 
 
 NEVER = Period(EPOCH, EPOCH)
+ALL_TIME = Period.of_dates(date.min, date.max)
+
+
+def joined(periods: Iterable[Period]) -> list[Period]:
+    """The same time in as few periods as possible, oldest first."""
+    runs: list[Period] = []
+    for period in sorted((each for each in periods if not each.is_empty), key=lambda each: each.start):
+        if runs and period.start <= runs[-1].end:
+            runs[-1] = Period(runs[-1].start, max(runs[-1].end, period.end))
+        else:
+            runs.append(period)
+    return runs
 
 
 def periods_of_dates(dates: Iterable[date]) -> list[Period]:
     """One period for each run of consecutive dates."""
-    present = set(dates)
-    firsts = sorted(day for day in present if day - DAY not in present)
-    lasts = sorted(day for day in present if day + DAY not in present)
-    return list(map(Period.of_dates, firsts, lasts))
+    return joined(Period.of_dates(day, day) for day in dates)
+
+
+def dates_in(periods: Iterable[Period]) -> list[date]:
+    return sorted({day for period in periods for day in period.dates})
 
 
 def any_of(conditions: Sequence[Column]) -> Column:
@@ -126,4 +150,4 @@ def any_of(conditions: Sequence[Column]) -> Column:
 
 
 def within(column: str, periods: Sequence[Period]) -> Column:
-    return any_of([period.contains(column) for period in periods])
+    return any_of([period.contains(column) for period in periods or [NEVER]])

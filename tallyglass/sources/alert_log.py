@@ -8,6 +8,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyglass.functions.clock import event_date
 from tallyglass.periods import Period, from_epoch
 from tallyglass.sources.schemas import ALERTS_LOG
 from tallyglass.sources.store import Store
@@ -23,29 +24,35 @@ class AlertLog:
         self.store = store
         self.table = table
 
-    def append(self, evaluations: DataFrame, dates: Sequence[date] | None = None) -> None:
-        """Add the keys that are new. Of several rows for one key, a fired one is preferred.
-
-        Naming all the ``dates`` of the evaluations saves a pass over them.
-        """
+    def append(self, evaluations: DataFrame) -> None:
+        """Add the keys that are new. Of several rows for one key, a fired one is preferred."""
         ALERTS_LOG.check(evaluations)
         details = [c for c in ALERTS_LOG.columns if c not in (*EVALUATION_KEY, "is_alert")]
         one_per_key = (
-            evaluations.groupBy(*EVALUATION_KEY)
+            evaluations.select(*ALERTS_LOG.columns, event_date("bucket_time"))
+            .repartition("event_date", "metric")
+            .groupBy("event_date", *EVALUATION_KEY)
             .agg(F.max(F.struct("is_alert", *details)).alias("chosen"))
             .select(*EVALUATION_KEY, "chosen.*")
         )
-        self.store.append_new(self.table, one_per_key.select(*ALERTS_LOG.columns), EVALUATION_KEY, dates)
+        self.store.append_new(self.table, one_per_key.select(*ALERTS_LOG.columns), EVALUATION_KEY, is_gathered=True)
+
+    def append_distinct(self, evaluations: DataFrame, dates: Sequence[date] | None = None) -> None:
+        """Like ``append``, for one row per key. Naming all their ``dates`` saves a pass over them."""
+        self.store.append_new(self.table, evaluations.select(*ALERTS_LOG.columns), EVALUATION_KEY, dates)
+
+    @property
+    def is_started(self) -> bool:
+        return self.store.exists(f"{self.table}/_SUCCESS")
 
     def start_from(self, history: DataFrame) -> None:
         """Copy an existing log in, unless a write to this one has already completed."""
-        if not self.store.exists(f"{self.table}/_SUCCESS"):
+        if not self.is_started:
             self.append(history)
 
-    def read(self, period: Period | None = None) -> DataFrame:
-        if period is None:
-            return self.store.read(self.table, ALERTS_LOG.ddl)
-        return self.store.read_period(self.table, ALERTS_LOG.ddl, period)
+    def read(self, *periods: Period) -> DataFrame:
+        """The rows of some periods, or all."""
+        return self.store.read_periods(self.table, ALERTS_LOG.ddl, *periods)
 
     def newest_bucket(self, since: date) -> datetime | None:
         """The newest bucket logged on ``since`` or later."""

@@ -1,9 +1,11 @@
-"""Read-only questions about paths, on whatever file system Spark can reach."""
+"""Paths and small files, on whatever file system Spark can reach."""
 
 from __future__ import annotations
 
 import re
+from contextlib import closing
 
+from py4j.java_gateway import is_instance_of
 from pyspark.sql import SparkSession
 
 
@@ -22,11 +24,32 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(location) or []]
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    """A small ASCII file as far as it was written, or the empty text if there is none."""
+    file_system, location = _resolve(spark, path)
+    if not file_system.exists(location):
+        return ""
+    with closing(_without_checksums(spark, file_system).open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode("ascii")
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    file_system, location = _resolve(spark, path)
+    with closing(_without_checksums(spark, file_system).create(location)) as stream:
+        stream.write(text.encode("ascii"))
+
+
 def glob_escape(path: str) -> str:
     """A pattern that matches ``path`` and nothing else."""
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
+def _without_checksums(spark: SparkSession, file_system):
+    """Hadoop keeps the checksums of local files in second files, which a stop could leave out of step."""
+    has_them = is_instance_of(spark.sparkContext._gateway, file_system, "org.apache.hadoop.fs.ChecksumFileSystem")
+    return file_system.getRawFileSystem() if has_them else file_system
+
+
 def _resolve(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -3,20 +3,32 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyglass.sources.store import Store
 
-_COLUMNS = "topic string, bucket_time timestamp, subject array<string>, message string"
+_COLUMNS = "topic string, bucket_time timestamp, subject array<string>, recipient string, message string"
 
 
-def post(store: Store, topic: str, messages: DataFrame, subject: Sequence[str] = ()) -> None:
-    """Add each ``message`` once. Its topic, ``bucket_time`` and ``subject`` columns identify it."""
+def post(
+    store: Store,
+    topic: str,
+    messages: DataFrame,
+    subject: Sequence[str] = (),
+    recipient: str | None = None,
+    dates: Sequence[date] | None = None,
+) -> None:
+    """Add each ``message`` once. Its topic, ``bucket_time`` and ``subject`` columns identify it.
+
+    Without a ``recipient``, it is for whoever follows the topic. Naming all the ``dates`` of the
+    messages saves a pass over them.
+    """
     identity = F.array(*subject).cast("array<string>").alias("subject")
-    rows = messages.select("bucket_time", identity, "message")
-    store.append_new(f"outbox/topic={topic}", rows, ["bucket_time", "subject"])
+    rows = messages.select("bucket_time", identity, F.lit(recipient).cast("string").alias("recipient"), "message")
+    store.append_new(f"outbox/topic={topic}", rows, ["bucket_time", "subject"], dates)
 
 
 def read_outbox(store: Store) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -14,29 +14,39 @@ class SchemaError(ValueError):
 
 @dataclass(frozen=True)
 class TableSchema:
-    """A table's name and its required columns with their Spark types. Other columns may exist."""
+    """A table's name and its columns with their Spark types. Other columns may exist.
+
+    ``optional`` columns may be absent, until a job that reads them asks for them.
+    """
 
     name: str
     columns: Mapping[str, str]
+    optional: tuple[str, ...] = ()
+
+    @property
+    def folder(self) -> str:
+        """Under which name a warehouse folder holds the table."""
+        return f"{self.name}.parquet"
 
     @property
     def ddl(self) -> str:
         return ", ".join(f"{column} {kind}" for column, kind in self.columns.items())
 
-    def check(self, rows: DataFrame) -> DataFrame:
+    def check(self, rows: DataFrame, needs: Sequence[str] = ()) -> DataFrame:
         """Give ``rows`` back, or raise a ``SchemaError`` that lists everything wrong with them."""
         found = dict(rows.dtypes)
         problems = [
             f"{column} should be {kind} but is {found.get(column, 'missing')}"
             for column, kind in self.columns.items()
-            if found.get(column) != kind
+            if found.get(column) != kind and (column in (*found, *needs) or column not in self.optional)
         ]
         if problems:
             raise SchemaError(f"{self.name}: {'; '.join(problems)}")
         return rows
 
     def only(self, *columns: str) -> TableSchema:
-        return TableSchema(self.name, {column: self.columns[column] for column in columns})
+        """Those of the given columns that are declared, all of them required."""
+        return TableSchema(self.name, {name: kind for name, kind in self.columns.items() if name in columns})
 
 
 FEED_ACTIONS = TableSchema(
@@ -51,6 +61,7 @@ FEED_ACTIONS = TableSchema(
         "post_id": "bigint",
         "loaded_at": "timestamp",
     },
+    optional=("exp_group", "os", "city", "post_id", "loaded_at"),
 )
 
 MESSAGE_ACTIONS = TableSchema(
@@ -63,6 +74,7 @@ MESSAGE_ACTIONS = TableSchema(
         "city": "string",
         "loaded_at": "timestamp",
     },
+    optional=("receiver_id", "os", "city", "loaded_at"),
 )
 
 FEED_EXPORT = TableSchema("feed_export", {"line_id": "bigint", "file_name": "string", "line": "string"})

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyglass.functions.clock import event_date
-from tallyglass.periods import Period
+from tallyglass.periods import Period, dates_in, within
 from tallyglass.session import new_run_folder
 from tallyglass.sources import filesystem
 
@@ -45,36 +45,38 @@ class Store:
         alternatives = ",".join(map(str, values))
         return self._read(table, schema, self._matching(table, f"{column}={{{alternatives}}}"))
 
-    def read_period(self, table: str, schema: StructType | str, period: Period) -> DataFrame:
-        """The rows of a table partitioned by date whose ``bucket_time`` lies in ``period``."""
-        rows = self.read_partitions(table, schema, "event_date", period.dates)
-        return rows.where(period.contains("bucket_time"))
+    def read_periods(self, table: str, schema: StructType | str, *periods: Period) -> DataFrame:
+        """The rows of a table partitioned by date whose ``bucket_time`` lies in some periods, or all rows."""
+        if not periods:
+            return self.read(table, schema)
+        rows = self.read_partitions(table, schema, "event_date", dates_in(periods))
+        return rows.where(within("bucket_time", periods))
 
-    def read_subpartition(
-        self, table: str, schema: StructType | str, column: str, value: object
-    ) -> DataFrame:
-        """The second-level partition ``column=value`` of every top-level partition."""
-        return self._read(table, schema, self._matching(table, f"*=*/{column}={value}"))
+    def read_folders(self, table: str, schema: StructType | str, folders: Sequence[str]) -> DataFrame:
+        """Partitions at any depth, which must exist, by their paths within the table."""
+        paths = [filesystem.glob_escape(f"{self.path(table)}/{folder}") for folder in folders]
+        return self._read(table, schema, paths)
 
     def partitions(self, table: str) -> list[str]:
         """Values of the top-level partitions."""
         return [folder.rpartition("=")[2] for folder in self._matching(table, "*=*")]
 
-    def partitions_holding(self, table: str, column: str, value: object) -> list[str]:
-        """Values of the top-level partitions that have the sub-partition ``column=value``."""
-        folders = self._matching(table, f"*=*/{column}={value}")
-        return [folder.split("/")[-2].partition("=")[2] for folder in folders]
+    def files(self, table: str, folder: str) -> set[str]:
+        """The data files of one partition."""
+        return set(self._matching(table, f"{folder}/part-*"))
 
     def replace(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Make ``rows`` the whole content of the table, and give the stored copy."""
-        _writer(rows, partition_by).option("partitionOverwriteMode", "static").parquet(
+        _writer(_gathered(rows, partition_by), partition_by, "static").parquet(
             self.path(table), mode="overwrite"
         )
         return self.read(table, rows.schema)
 
-    def replace_partitions(self, table: str, rows: DataFrame, partition_by: Sequence[str]) -> None:
+    def replace_partitions(
+        self, table: str, rows: DataFrame, partition_by: Sequence[str], order: Sequence[str] = ()
+    ) -> None:
         """Replace the partitions that occur in ``rows``, once all their new files are written."""
-        _writer(rows, partition_by).option("partitionOverwriteMode", "dynamic").parquet(
+        _writer(_gathered(rows, partition_by, order), partition_by, "dynamic").parquet(
             self.path(table), mode="overwrite"
         )
 
@@ -82,25 +84,33 @@ class Store:
         # Appends share one pending folder unless their attempt numbers differ, and would then
         # also commit the files that a killed run left there.
         attempt = secrets.randbelow(2**31 - 1) + 1
-        _writer(rows, partition_by).option("mapreduce.job.application.attempt.id", attempt).parquet(
+        rows.write.partitionBy(*partition_by).option("mapreduce.job.application.attempt.id", attempt).parquet(
             self.path(table), mode="append"
         )
 
     def append_new(
-        self, table: str, rows: DataFrame, keys: Sequence[str], dates: Sequence[date] | None = None
+        self,
+        table: str,
+        rows: DataFrame,
+        keys: Sequence[str],
+        dates: Sequence[date] | None = None,
+        dated_by: str = "bucket_time",
+        is_gathered: bool = False,
     ) -> None:
         """Append the rows whose key isn't stored yet. Keys must be unique within ``rows``.
 
-        The key includes ``bucket_time``, whose date partitions the table, so only the stored keys
+        The key includes ``dated_by``, whose date partitions the table, so only the stored keys
         of the batch's own dates are read. Naming those ``dates`` saves a pass over ``rows``.
+        They are gathered by date for the write, unless they already are or have only one.
         """
-        rows = rows.withColumn("event_date", event_date("bucket_time"))
+        rows = rows.withColumn("event_date", event_date(dated_by))
         if self.exists(table):
             dates = dates or rows.agg(F.collect_set("event_date")).first()[0]
             key_schema = rows.select(*keys).schema
             stored_keys = self.read_partitions(table, key_schema, "event_date", dates)
             rows = rows.join(stored_keys, list(keys), "left_anti").select(*rows.columns)
-        self.append(table, rows, ["event_date"])
+        is_gathered = is_gathered or len(dates or ()) == 1
+        self.append(table, rows if is_gathered else _gathered(rows, ["event_date"]), ["event_date"])
 
     def _matching(self, table: str, pattern: str) -> list[str]:
         folder = filesystem.glob_escape(self.path(table))
@@ -116,8 +126,12 @@ class Store:
         return reader.parquet(*folders).selectExpr(*[f"`{name}`" for name in schema.names])
 
 
-def _writer(rows: DataFrame, partition_by: Sequence[str]) -> DataFrameWriter:
+def _gathered(rows: DataFrame, partition_by: Sequence[str], order: Sequence[str] = ()) -> DataFrame:
+    """Rebalancing gives a small partition one file, and spreads a large one over many tasks."""
     if not partition_by:
-        return rows.write
-    # Rebalancing gives a small partition one file, and spreads a large one over many tasks.
-    return rows.hint("rebalance", *partition_by).write.partitionBy(*partition_by)
+        return rows
+    return rows.hint("rebalance", *partition_by).sortWithinPartitions(*partition_by, *order)
+
+
+def _writer(rows: DataFrame, partition_by: Sequence[str], overwrite_mode: str) -> DataFrameWriter:
+    return rows.write.partitionBy(*partition_by).option("partitionOverwriteMode", overwrite_mode)

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from copy import copy
 from datetime import datetime
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,18 +19,25 @@ from tallyglass.sources.schemas import EVENT_LOGS, FEED, FEED_ACTIONS, MESSAGES,
 class Warehouse:
     """A folder that holds each input table as a Parquet file or folder named ``<table>.parquet``.
 
-    Event logs are read for some periods, or for all history when none is given.
+    Event logs are read for some periods, or for all history when none is given. They may lack the
+    optional columns that a job doesn't read.
     """
 
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
         self.location = str(location).rstrip("/")
         self._pinned: dict[str, DataFrame] = {}
+        self._needs: Sequence[str] = ()
+
+    def needing(self, *columns: str) -> Warehouse:
+        """The same tables, of which those that declare these optional columns must have them."""
+        stricter = copy(self)
+        stricter._needs = (*self._needs, *columns)
+        return stricter
 
     def table(self, schema: TableSchema) -> DataFrame:
-        if schema.name in self._pinned:
-            return self._pinned[schema.name]
-        return schema.check(self._open(schema))
+        rows = self._pinned[schema.name] if schema.name in self._pinned else self._open(schema)
+        return schema.check(rows, self._needs)
 
     def snapshot(self, *schemas: TableSchema) -> Warehouse:
         """Check these tables now, and fix their files, so that all steps of a job see the same."""
@@ -58,26 +67,32 @@ class Warehouse:
     def preview(self, as_of: datetime, n_rows: int = 10) -> DataFrame:
         """Any few of today's feed rows, unchanged. The scan stops as soon as it has enough."""
         today = Period(start_of(date_of(as_of)), as_utc(as_of))
-        return self.log(FEED, today).select(*FEED_ACTIONS.columns).limit(n_rows)
+        rows = self.log(FEED, today)
+        return rows.select(*FEED_ACTIONS.only(*rows.columns).columns).limit(n_rows)
 
     def stream(self, log_name: str, files_per_batch: int | None = None) -> DataFrame:
         """A log as a stream of the files in its folder, oldest first, with its declared schema."""
-        schema = EVENT_LOGS[log_name]
-        self.table(schema)
+        schema = EVENT_LOGS[log_name].only(*self.log(log_name).columns)
         options = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
         return self._open_stream(schema, options).select(*schema.columns)
 
     def _path(self, schema: TableSchema) -> str:
-        return f"{self.location}/{schema.name}.parquet"
+        return f"{self.location}/{schema.folder}"
 
     def _open(self, schema: TableSchema) -> DataFrame:
-        return self.spark.read.parquet(self._path(schema))
+        try:
+            return self.spark.read.parquet(self._path(schema))
+        except AnalysisException as error:
+            if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+                raise
+        # A partitioned table without rows has no file to tell its columns.
+        return self.spark.read.schema(schema.ddl).parquet(self._path(schema))
 
     def _open_stream(self, schema: TableSchema, options: dict) -> DataFrame:
         path = self._path(schema)
         if filesystem.is_file(self.spark, path):
             # A file stream takes a folder or a pattern, so a lone file is named by a pattern.
-            path = f"{filesystem.glob_escape(self.location)}/{{{schema.name}.parquet}}"
+            path = f"{filesystem.glob_escape(self.location)}/{{{schema.folder}}}"
         return self.spark.readStream.schema(schema.ddl).options(**options).parquet(path)
 
 

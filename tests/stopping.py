@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from tallyglass.sources.journal import Journal
 from tallyglass.sources.store import Store
 from tests.comparing import rows_of
 
@@ -31,6 +32,43 @@ def stopped_before_writing(table: str, skip: int = 0) -> Iterator[None]:
         yield
 
 
+@contextmanager
+def stopped_before_recording(field: str, skip: int = 0) -> Iterator[None]:
+    """Expect the block to fail, as recording ``field`` in a journal does after ``skip`` earlier times."""
+    record, attempts = Journal.record, []
+
+    def record_or_stop(journal, **changes):
+        if field in changes:
+            attempts.append(changes)
+            if len(attempts) > skip:
+                raise OSError("stopped by the test")
+        record(journal, **changes)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+        patch.setattr(Journal, "record", record_or_stop)
+        yield
+
+
+@contextmanager
+def stopped_while_writing(table: str, skip: int = 0) -> Iterator[None]:
+    """Like ``stopped_before_writing``, but the old files are already gone and the new ones are cut short."""
+    write, attempts = DataFrameWriter.parquet, []
+
+    def write_and_tear(writer, path, **options):
+        before = set(Path(path).rglob("part-*"))
+        write(writer, path, **options)
+        if path.endswith(table):
+            attempts.append(path)
+            if len(attempts) > skip:
+                for file in set(Path(path).rglob("part-*")) - before:
+                    file.write_bytes(file.read_bytes()[:20])
+                raise OSError("stopped by the test")
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+        patch.setattr(DataFrameWriter, "parquet", write_and_tear)
+        yield
+
+
 def files_of(store: Store, table: str = "") -> set[Path]:
     return {path for path in Path(store.path(table)).rglob("part-*") if path.is_file()}
 

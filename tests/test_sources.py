@@ -17,7 +17,7 @@ from tallyglass.sources.csv_export import read_csv, write_csv
 from tallyglass.sources.schemas import ALERTS_LOG, FEED, FEED_ACTIONS, SchemaError
 from tallyglass.sources.store import Store
 from tallyglass.sources.warehouse import CatalogWarehouse
-from tests.building import at, feed_row
+from tests.building import at, feed_row, log_row
 from tests.comparing import assert_same, rows_of, run_sql
 
 
@@ -103,6 +103,14 @@ def test_alert_log_keeps_one_whole_row_per_key(awkward, store):
     assert log.newest_bucket(since=date(2024, 1, 31)) is None
 
 
+def test_overlapping_batches_add_each_evaluation_once_and_prefer_a_fired_one(warehouse_of, store):
+    noon, log = at("2024-01-30 12:00"), AlertLog(store)
+    log.append(warehouse_of(alerts_log=[log_row(noon - DAY, 0)]).table(ALERTS_LOG))
+    later = [log_row(noon - DAY, 1), log_row(noon, 0), log_row(noon, 1, day_0_value=0.5)]
+    log.append(warehouse_of(alerts_log=later).table(ALERTS_LOG))
+    assert rows_of(log.read().select("is_alert", "day_0_value")) == [(0, 1.0), (1, 0.5)]
+
+
 def test_alert_log_refuses_a_malformed_batch(awkward, store):
     with pytest.raises(SchemaError):
         AlertLog(store).append(awkward.table(ALERTS_LOG).drop("metric_name"))
