@@ -28,7 +28,7 @@ def write_rollup(warehouse: Warehouse, store: Store) -> DataFrame:
 
 def write_live_rollup(warehouse: Warehouse, store: Store) -> DataFrame:
     """Store the rollup as a live dashboard saw it, without the rows that came after their bucket."""
-    on_time = warehouse.activity().where(is_on_time())
+    on_time = warehouse.needing("loaded_at").activity().where(is_on_time())
     return store.replace(_ROLLUP, activity_rollup(on_time), ["event_date"])
 
 
@@ -41,7 +41,8 @@ def repair_rollup(warehouse: Warehouse, store: Store, loaded_since: datetime | N
     """
     periods = []
     if loaded_since is not None:
-        late = warehouse.activity().where(~is_on_time() & (F.col("loaded_at") >= as_utc(loaded_since)))
+        activity = warehouse.needing("loaded_at").activity()
+        late = activity.where(~is_on_time() & (F.col("loaded_at") >= as_utc(loaded_since)))
         periods = periods_of_dates(late.agg(F.collect_set(event_date())).first()[0]) or [NEVER]
     repaired = materialize(activity_rollup(warehouse.activity(*periods)))
     live = store.read(_ROLLUP, repaired.schema)

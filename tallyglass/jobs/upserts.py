@@ -7,25 +7,23 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyglass.functions.clock import bucket_start, event_date
+from tallyglass.functions.numeric import rounded_percent
+from tallyglass.operators.experiments.stored_units import StoredUnits, with_design
 from tallyglass.operators.experiments.units import CTR, UNIT, Experiments
-from tallyglass.operators.joins import broadcast_if_small
-from tallyglass.operators.metrics.measures import per_user
-from tallyglass.operators.metrics.reports import feed_report
+from tallyglass.operators.metrics.reports import FEED_REPORT_METRICS
+from tallyglass.operators.metrics.running import RunningMeasures
 from tallyglass.periods import DAY, WEEK
+from tallyglass.session import materialize
 from tallyglass.sources.activity import to_activity
-from tallyglass.sources.incremental import BACKLOG, IncrementalTable, Load, LoadLedger
+from tallyglass.sources.incremental import Revision
+from tallyglass.sources.ledger import LoadLedger, load_date
 from tallyglass.sources.schemas import EXPERIMENTS, FEED, FEED_ACTIONS
 from tallyglass.sources.store import Store
 from tallyglass.sources.warehouse import Warehouse
 
+_REPORT = "daily_report"
 _FIRST_BUILD = "daily_report_first_build"
 _UNITS = "experiment_units"
-_KNOWN_EXPERIMENTS = "experiment_units_definitions"
-_UNIT_COLUMNS = (
-    "experiment_id bigint, definition bigint, exp_group int, user_id bigint, likes bigint, views bigint, "
-    "last_event_time timestamp"
-)
 
 
 def update_daily_report(warehouse: Warehouse, store: Store, daily_from: date) -> DataFrame:
@@ -34,22 +32,15 @@ def update_daily_report(warehouse: Warehouse, store: Store, daily_from: date) ->
     What was loaded before ``daily_from`` makes the first build; after that, each day of loading
     is merged in turn. ``outcome`` tells how each date compares with the first build.
     """
-    feed = warehouse.log(FEED)
-
-    # Users are kept by id, so that one seen in two loads still counts once.
-    def user_days(rows: DataFrame) -> DataFrame:
-        day_start = bucket_start("event_time", DAY).alias("event_time")
-        return per_user(to_activity({FEED: rows}), day_start).select("*", event_date())
-
-    table = IncrementalTable(store, "daily_report", user_days(feed).schema, "event_date", feed_report)
-    ledger = LoadLedger(store, table.name)
-    for load in ledger.pending(feed, DAY, backlog_until=daily_from):
-        table.merge(load.load_id, user_days(load.select(feed)))
-        if load.load_id == BACKLOG:
-            store.replace(_FIRST_BUILD, table.read())
-        ledger.record(load)
-
-    report, figures = table.read(), F.struct("dau", "likes", "views")
+    revision, measures, backlog = Revision(store, _REPORT), _daily_measures(), daily_from - DAY
+    feed = warehouse.needing("loaded_at").log(FEED)
+    ledger = LoadLedger(revision, FEED_ACTIONS.name, feed, F.greatest(load_date(DAY), F.lit(backlog)))
+    for load in ledger.loads(lambda rows: measures.to_visits(to_activity({FEED: rows}), "load_id")):
+        measures.merge(revision, load.rows)
+        if (ledger.delivery, load.first_date) == (1, backlog):
+            store.replace(_FIRST_BUILD, measures.read(revision).select("event_date", *FEED_REPORT_METRICS))
+
+    report, figures = stored_daily_report(store), F.struct("dau", "likes", "views")
     before = store.read(_FIRST_BUILD, report.schema).select("event_date", figures.alias("before"))
     outcome = (
         F.when(F.col("before").isNull(), "inserted")
@@ -59,51 +50,39 @@ def update_daily_report(warehouse: Warehouse, store: Store, daily_from: date) ->
     return report.join(before, "event_date", "left").withColumn("outcome", outcome).drop("before")
 
 
+def stored_daily_report(store: Store) -> DataFrame:
+    """The report as of the last load that was merged in full, also during an update or after a stop."""
+    return _daily_measures().read(Revision(store, _REPORT)).select("event_date", *FEED_REPORT_METRICS)
+
+
 def update_experiment_units(warehouse: Warehouse, store: Store, every: timedelta = WEEK) -> DataFrame:
     """Bring the stored likes and views of every registered experiment's units up to date.
 
     An experiment that was registered or edited since the last run first gets the earlier loads, of
     which only its own dates are read.
     """
-    warehouse = warehouse.snapshot(FEED_ACTIONS, EXPERIMENTS)
+    feed = warehouse.needing("exp_group", "loaded_at").log(FEED)
     registered = Experiments.from_table(warehouse.table(EXPERIMENTS))
-    units, ledger = _StoredUnits(warehouse, store, registered), LoadLedger(store, _UNITS)
-
-    if completed := ledger.completed():
-        known = store.read(_KNOWN_EXPERIMENTS, EXPERIMENTS.ddl)
-        changed = Experiments.from_table(registered.table.subtract(known))
-        if changed.count:
-            for load in completed:
-                units.merge(load, changed)
-    store.replace(_KNOWN_EXPERIMENTS, registered.table)
-
-    for load in ledger.pending(warehouse.log(FEED), every):
-        units.merge(load, registered)
-        ledger.record(load)
-    return units.read()
-
-
-class _StoredUnits:
-    """The unit table. Rows carry a hash of their experiment's definition, and count while it holds."""
-
-    def __init__(self, warehouse: Warehouse, store: Store, registered: Experiments):
-        definitions = registered.table.select("experiment_id", F.xxhash64("*").alias("definition"))
-        self.definitions = broadcast_if_small(definitions, registered.count)
-        self.warehouse = warehouse
-        self.table = IncrementalTable(store, _UNITS, _UNIT_COLUMNS, "experiment_id", self._combine)
-
-    def merge(self, load: Load, experiments: Experiments) -> None:
-        events = experiments.enrol(load.select(self.warehouse.feed_activity(experiments.period)))
-        units = events.groupBy(*UNIT).agg(*CTR.totals(), F.max("event_time").alias("last_event_time"))
-        self.table.merge(load.load_id, units.join(self.definitions, "experiment_id"))
-
-    def read(self) -> DataFrame:
-        return self._current(self.table.read()).drop("definition")
-
-    def _current(self, rows: DataFrame) -> DataFrame:
-        return rows.join(self.definitions, self.definitions.columns, "left_semi")
-
-    def _combine(self, contributions: DataFrame) -> DataFrame:
-        last_event = F.max("last_event_time").alias("last_event_time")
-        units = self._current(contributions).groupBy(*UNIT, "definition")
-        return units.agg(*CTR.totals(), CTR.overall().alias("ctr"), last_event)
+    revision = Revision(store, _UNITS)
+    units = StoredUnits(revision, _UNITS)
+    ledger = LoadLedger(revision, FEED_ACTIONS.name, feed, load_date(every))
+
+    def summarize(rows: DataFrame, experiments: Experiments, *keys: str) -> DataFrame:
+        activity = to_activity({FEED: rows.where(experiments.period.contains("event_time"))})
+        return units.summarize(activity, experiments, *keys)
+
+    designs = with_design(registered).agg(F.collect_set("design")).first()[0]
+    if ledger.delivery and (new := set(designs) - set(revision.note("designs"))):
+        latecomers = Experiments.from_table(with_design(registered).where(F.col("design").isin(new)))
+        units.add(materialize(summarize(ledger.applied(), latecomers)))
+    revision.retain(units.table, designs)
+    revision.commit(designs=designs)
+
+    for load in ledger.loads(lambda rows: summarize(rows, registered, "load_id")):
+        units.add(load.rows)
+    return units.read().select(*UNIT, *CTR.columns, CTR.per_unit().alias("ctr"), "last_event_time")
+
+
+def _daily_measures() -> RunningMeasures:
+    derived = {"dau": F.col("users_feed"), "ctr_pct": rounded_percent("likes", "views")}
+    return RunningMeasures(_REPORT, derived, width=DAY)

@@ -14,12 +14,12 @@ from tallyglass.streaming.base import StreamJob
 
 def stream_rollup_15m(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 15-minute rollup of both logs, with exact distinct users and no row too late."""
-    return _run(running.RollupStream, spark, data_dir).drop("event_date")
+    return _run(running.RollupStream, spark, data_dir)
 
 
 def stream_sliding_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monitor's 45-minute baselines, sliding by 15 minutes."""
-    return _run(running.BaselineStream, spark, data_dir).drop("event_date")
+    return _run(running.BaselineStream, spark, data_dir)
 
 
 def stream_audience_overlap(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,115 +1,110 @@
-"""Tables that are kept current load by load.
+"""Parquet tables that are revised partition by partition, and never seen half revised.
 
-No stored number is ever added to in place. A load's contribution is written under the load's own
-name, and whatever it affects is derived again from the contributions. Any step can therefore be
-repeated after a stop, and gives the same table.
+A partition's rows lie in a few numbered slots, of which the job's journal says which are live. New rows
+always go to a slot that isn't, and count only once the journal names it. A stop therefore leaves the last
+revision whole, and a repeated step just fills the same slot again. Slots are reused, so none pile up.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from dataclasses import dataclass, replace
-from datetime import date, timedelta
+from collections.abc import Callable, Iterable, Mapping
+from copy import deepcopy
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyglass.functions.clock import utc_date
-from tallyglass.periods import Period, from_epoch, start_of
-from tallyglass.session import local_table
+from tallyglass.sources.journal import Journal
 from tallyglass.sources.store import Store
 
-BACKLOG = "backlog"
-
-_A_MONDAY = date(1970, 1, 5)
-_LEDGER_COLUMNS = "load_id string, loaded_from timestamp, loaded_until timestamp, n_rows bigint"
-
-
-@dataclass(frozen=True)
-class Load:
-    """The rows that reached the warehouse during one period."""
-
-    load_id: str
-    arrival: Period
-    n_rows: int
-
-    def select(self, rows: DataFrame) -> DataFrame:
-        return rows.where(self.arrival.contains("loaded_at"))
-
-
-class LoadLedger:
-    """The record, in ``<table>_loads``, of the loads that have been applied to a table in full."""
-
-    def __init__(self, store: Store, table: str):
-        self.store = store
-        self.name = f"{table}_loads"
-
-    def completed(self) -> list[Load]:
-        """Oldest first."""
-        entries = self.store.read(self.name, _LEDGER_COLUMNS).select(
-            F.unix_seconds("loaded_from"), "n_rows", F.unix_seconds("loaded_until"), "load_id"
-        )
-        latest = {
-            load_id: Load(load_id, Period(from_epoch(start), from_epoch(end)), n_rows)
-            for start, n_rows, end, load_id in sorted(entries.collect())
-        }
-        return list(latest.values())
-
-    def pending(self, rows: DataFrame, every: timedelta, backlog_until: date | None = None) -> list[Load]:
-        """The loads still to apply, one per day or per Monday-based week, oldest first.
-
-        ``loaded_at`` only moves forward, so rows from before the newest completed load aren't read.
-        That load itself is due again if it has grown, its period having still been open. On a first
-        run, all rows from before ``backlog_until`` make a single load.
-        """
-        known = self.completed()[-1:]
-        if not known and backlog_until:
-            known = [Load(BACKLOG, Period.until(start_of(backlog_until)), 0)]
-        if known:
-            rows = rows.where(F.col("loaded_at") >= known[0].arrival.start)
-
-        loads = [replace(load, n_rows=0) for load in known]
-        for day, n_rows in sorted(rows.groupBy(utc_date("loaded_at")).count().collect()):
-            if not loads or loads[-1].arrival.end <= start_of(day):
-                first = start_of(day - (day - _A_MONDAY) % every)
-                start = max(first, loads[-1].arrival.end) if loads else first
-                loads.append(Load(start.date().isoformat(), Period(start, first + every), 0))
-            loads[-1] = replace(loads[-1], n_rows=loads[-1].n_rows + n_rows)
-        return [load for load in loads if load not in known]
-
-    def record(self, load: Load) -> None:
-        entry = load.load_id, load.arrival.start, load.arrival.end, load.n_rows
-        self.store.append(self.name, local_table(self.store.spark, [entry], _LEDGER_COLUMNS))
-
 
 @dataclass(frozen=True)
-class IncrementalTable:
-    """A partitioned table derived by ``combine`` from the contributions of all loads so far.
+class RevisedTable:
+    """Within a partition's files rows are sorted by ``order``, so that filters on it skip most of them."""
 
-    Contributions have the columns of ``schema``. ``combine`` must keep the ``partition`` column
-    and never mix rows of different partitions.
-    """
-
-    store: Store
     name: str
     schema: StructType | str
     partition: str
-    combine: Callable[[DataFrame], DataFrame]
-
-    @property
-    def _contributions(self) -> str:
-        return f"{self.name}_by_load"
-
-    def merge(self, load_id: str | int, contribution: DataFrame) -> None:
-        """Store one load's contribution, and revise only the partitions that it touches."""
-        labelled = contribution.withColumn("load_id", F.lit(str(load_id)))
-        self.store.replace_partitions(self._contributions, labelled, [self.partition, "load_id"])
-        touched = self.store.partitions_holding(self._contributions, "load_id", load_id)
-        if touched:
-            rows = self.store.read_partitions(self._contributions, self.schema, self.partition, touched)
-            self.store.replace_partitions(self.name, self.combine(rows), [self.partition])
-
-    def read(self) -> DataFrame:
-        nothing = self.store.read_partitions(self._contributions, self.schema, self.partition, [])
-        return self.store.read(self.name, self.combine(nothing).schema)
+    order: tuple[str, ...] = ()
+
+
+class Revision:
+    """The tables of one job as last committed, with the changes made through this object."""
+
+    def __init__(self, store: Store, job: str):
+        self.store, self.job = store, job
+        self._journal = Journal(store, job)
+        # Per table and partition, a number whose set bits are the live slots.
+        self._live: dict[str, dict[str, int]] = deepcopy(self._journal.entry.get("live", {}))
+
+    def note(self, name: str, default: object = None):
+        """What an earlier ``commit`` was told under that name."""
+        return self._journal.entry.get(name, default)
+
+    def commit(self, **notes) -> None:
+        """Publish all changes together with the notes."""
+        self._journal.record(live=deepcopy(self._live), **notes)
+
+    def read(self, table: RevisedTable, partitions: Iterable | None = None) -> DataFrame:
+        """The table, or some partitions without listing the files of the others."""
+        wanted = self._live.get(table.name, {}) if partitions is None else partitions
+        return self._read_slots(table, self._slots(table, wanted))
+
+    def replace(self, table: RevisedTable, partitions: Iterable, rows: DataFrame) -> None:
+        """Make ``rows``, which may derive from the table, the content of the partitions in which they lie."""
+        live = self._slots(table, partitions)
+        self._write(table, rows, live, superseded=live)
+
+    def add(
+        self,
+        table: RevisedTable,
+        partitions: Iterable,
+        rows: DataFrame,
+        fold: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> None:
+        """Add ``rows`` to the partitions in which they lie. ``fold`` may merge rows that meet in a slot.
+
+        Slots carry like the digits of a binary counter (Bentley and Saxe, 1980). After n additions a
+        partition has at most log2(n) of them, and no row has been rewritten more often than that.
+        """
+        live = self._slots(table, partitions)
+        carried = {value: _first_free(slots) - 1 for value, slots in live.items()}
+        self._write(table, fold(self._read_slots(table, carried).unionByName(rows)), live, carried)
+
+    def retain(self, table: RevisedTable, partitions: Iterable) -> None:
+        """Let go of all other partitions."""
+        self._live[table.name] = self._slots(table, partitions)
+
+    def _slots(self, table: RevisedTable, partitions: Iterable) -> dict[str, int]:
+        live = self._live.get(table.name, {})
+        return {value: live.get(value, 0) for value in map(str, partitions)}
+
+    def _read_slots(self, table: RevisedTable, chosen: Mapping[str, int]) -> DataFrame:
+        folders = [
+            f"{table.partition}={value}/slot={1 << bit}"
+            for value, slots in chosen.items()
+            for bit in range(slots.bit_length())
+            if slots >> bit & 1
+        ]
+        return self.store.read_folders(table.name, table.schema, folders)
+
+    def _write(
+        self, table: RevisedTable, rows: DataFrame, live: Mapping[str, int], superseded: Mapping[str, int]
+    ) -> None:
+        if not live:
+            return
+        targets = {value: _first_free(slots) for value, slots in live.items()}
+        folders = {value: f"{table.partition}={value}/slot={slot}" for value, slot in targets.items()}
+        stale = {value: self.store.files(table.name, folder) for value, folder in folders.items()}
+        slot_of = F.map_from_arrays(F.lit(list(targets)), F.lit(list(targets.values())))
+        slotted = rows.withColumn("slot", slot_of[F.col(table.partition).cast("string")])
+        self.store.replace_partitions(table.name, slotted, [table.partition, "slot"], table.order)
+        for value, slots in live.items():
+            # A slot that got no rows may still hold those of an older revision.
+            got_rows = self.store.files(table.name, folders[value]) != stale[value]
+            self._live.setdefault(table.name, {})[value] = slots & ~superseded[value] | targets[value] * got_rows
+
+
+def _first_free(slots: int) -> int:
+    return ~slots & (slots + 1)

@@ -3,25 +3,14 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyglass.sources.schemas import FEED
 from tallyglass.sources.store import Store
 from tallyglass.sources.warehouse import Warehouse
 
-# State with a row per user doesn't fit the JVM heap, where Spark would keep it by default.
-_STATE_DEFAULTS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
-
 
 class StreamJob(ABC):
     """A stream over the warehouse's logs, with its checkpoint and its tables in one store.
@@ -32,10 +21,12 @@ class StreamJob(ABC):
 
     name: str
     log_names: tuple[str, ...] = (FEED,)
-    output_mode = "append"
+    # The optional columns of the logs that it reads.
+    needs: tuple[str, ...] = ()
 
     def __init__(self, warehouse: Warehouse, store: Store, files_per_batch: int | None = None):
         self.store = store
+        warehouse = warehouse.needing(*self.needs)
         self.logs = {name: warehouse.stream(name, files_per_batch) for name in self.log_names}
 
     @abstractmethod
@@ -52,15 +43,13 @@ class StreamJob(ABC):
 
     def start(self, **trigger) -> StreamingQuery:
         """Start or resume, with a Spark trigger such as ``processingTime="1 minute"``."""
-        writer = (
+        return (
             self.rows()
-            .writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", self.store.path(f"{self.name}_checkpoint"))
+            .writeStream.option("checkpointLocation", self.store.path(f"{self.name}_checkpoint"))
             .foreachBatch(self.write_batch)
             .trigger(**trigger)
+            .start()
         )
-        with _session_defaults(self.store.spark, _STATE_DEFAULTS):
-            return writer.start()
 
     def catch_up(self) -> DataFrame:
         """Process the files that have arrived so far, then stop and give the result."""
@@ -74,16 +63,3 @@ class StreamJob(ABC):
     def run_to_end(self) -> DataFrame:
         """Like ``catch_up``, for logs to which nothing more will be added."""
         return self.catch_up()
-
-
-@contextmanager
-def _session_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
-    """Fill in unset settings for a moment. A starting query takes its own copy of them."""
-    missing = [name for name in defaults if spark.conf.get(name, None) is None]
-    for name in missing:
-        spark.conf.set(name, defaults[name])
-    try:
-        yield
-    finally:
-        for name in missing:
-            spark.conf.unset(name)

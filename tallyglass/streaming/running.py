@@ -1,134 +1,62 @@
-"""Running aggregates, which take rows in any order and revise their results as late ones arrive."""
+"""Running aggregates, which take rows in any order and revise their results as late ones arrive.
+
+No row is ever too late, so a state store could never let go of a user. These streams hold no such
+state. What they remember lies in partitioned tables, of which a batch reads and revises only the part
+that its rows touch.
+"""
 
 from __future__ import annotations
 
 from abc import abstractmethod
-from collections.abc import Sequence
-from datetime import timedelta
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyglass.functions.clock import event_date
-from tallyglass.operators.experiments.readouts import welch_on_ctr
-from tallyglass.operators.experiments.units import Experiments
-from tallyglass.operators.metrics.catalog import CATALOG
-from tallyglass.operators.metrics.measures import AUDIENCES
+from tallyglass.operators.experiments.significance import WELCH_COLUMNS, welch_test
+from tallyglass.operators.experiments.stored_units import StoredUnits, with_design
+from tallyglass.operators.experiments.units import CTR, Experiments
 from tallyglass.operators.metrics.rollup import ROLLUP_COUNTS
-from tallyglass.operators.metrics.slices import LEVEL, MONITORED_SLICES, TOTAL, Slice
+from tallyglass.operators.metrics.running import RunningMeasures
+from tallyglass.operators.metrics.slices import LEVEL, MONITORED_SLICES
 from tallyglass.operators.monitoring.windows import WINDOW_BUCKETS
-from tallyglass.periods import BUCKET, DAY, seconds
+from tallyglass.session import materialize
 from tallyglass.sources.activity import to_activity
-from tallyglass.sources.incremental import IncrementalTable
+from tallyglass.sources.incremental import RevisedTable, Revision
 from tallyglass.sources.schemas import EXPERIMENTS, FEED, MESSAGES
 from tallyglass.sources.store import Store
 from tallyglass.sources.warehouse import Warehouse
 from tallyglass.streaming.base import StreamJob
 
 
-class WindowedStream(StreamJob):
-    """Aggregates per window of event time, whose changes are merged into a table by date.
-
-    By default no row is too late, so the state store keeps every window's users for good. With
-    ``max_lateness``, a watermark frees the windows that far behind the newest event, and rows for
-    them are dropped.
-    """
-
-    output_mode = "update"
-
-    def __init__(
-        self,
-        warehouse: Warehouse,
-        store: Store,
-        files_per_batch: int | None = None,
-        max_lateness: timedelta | None = None,
-    ):
-        super().__init__(warehouse, store, files_per_batch)
-        self.activity = to_activity(self.logs)
-        if max_lateness is not None:
-            self.activity = self.activity.withWatermark("event_time", _duration(max_lateness))
-
-    @abstractmethod
-    def contribution(self, changed: DataFrame) -> DataFrame:
-        """What to store of the aggregates that a batch changed; includes ``event_date``."""
+class RevisingStream(StreamJob):
+    """Each batch makes one revision of the job's tables, which also records the batch's number."""
 
     @abstractmethod
-    def combine(self, contributions: DataFrame) -> DataFrame:
-        """The table's rows, from the contributions of all batches to some dates."""
-
-    @staticmethod
-    def aggregate(activity: DataFrame, keys: Sequence[Column | str], *aggregates: Column) -> DataFrame:
-        """A stateful aggregation whose input and output both have the current ``batch_time``.
-
-        Spark fixes that time per batch and keeps it on a replay. Aggregates of it therefore tell
-        what the current batch has added to the state.
-        """
-        stamp = {"batch_time": F.current_timestamp()}
-        return activity.withColumns(stamp).groupBy(*keys).agg(*aggregates).withColumns(stamp)
+    def revise(self, revision: Revision, activity: DataFrame) -> None:
+        """Work one batch into the tables."""
 
-    @cached_property
-    def table(self) -> IncrementalTable:
-        schema = self.contribution(self.rows()).schema
-        return IncrementalTable(self.store, self.name, schema, "event_date", self.combine)
+    def rows(self) -> DataFrame:
+        return to_activity(self.logs)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.table.merge(batch_id, self.contribution(batch))
-
-    def result(self) -> DataFrame:
-        return self.table.read()
-
+        revision = self.revision()
+        if batch_id > revision.note("batch_id", -1):
+            self.revise(revision, batch)
+            revision.commit(batch_id=batch_id)
 
-class MeasureStream(WindowedStream):
-    """Counters and exact distinct users per window and level, for work proportional to the batch.
+    def revision(self) -> Revision:
+        return Revision(self.store, self.name)
 
-    The state has a row per window and user, which remembers the batches that met the user on each
-    level, and a row without a user for the window's totals. Each batch contributes the users that
-    no other batch has met, which add up, and the running totals, of which the largest holds.
-    """
 
-    length = BUCKET
-    slices: Sequence[Slice] = (TOTAL,)
-    counters: Sequence[str] = ("likes", "views")
+class MeasureStream(RevisingStream):
+    """Counters and exact distinct users per window and level."""
 
-    def rows(self) -> DataFrame:
-        def state_of(each: Slice, level: str) -> Column:
-            on_level = each.level() == level
-            met_at = F.when(on_level, F.col("batch_time"))
-            return F.struct(
-                F.lit(each.name).alias("slice"),
-                F.lit(level).alias("group_level"),
-                F.min(met_at).alias("first_met"),
-                F.max(met_at).alias("last_met"),
-                *[F.sum(F.when(on_level, F.col(counter))).alias(counter) for counter in self.counters],
-            )
-
-        window = F.window("event_time", _duration(self.length), _duration(BUCKET))
-        levels = [state_of(each, level) for each in self.slices for level in each.levels]
-        with_totals = self.activity.withColumn("user_id", F.explode(F.array("user_id", F.lit(None))))
-        return self.aggregate(with_totals, ["user_id", "log_name", window], F.array(*levels).alias("levels"))
-
-    def contribution(self, changed: DataFrame) -> DataFrame:
-        new_users = [
-            f"count_if(user_id IS NOT NULL AND is_new AND log_name = '{CATALOG[name].log_name}') AS {name}"
-            for name in AUDIENCES
-        ]
-        totals = [f"max(if(user_id IS NULL, {counter}, 0)) AS {counter}" for counter in self.counters]
-        return (
-            changed.selectExpr("*", "window.start AS window_start", "inline(levels)")
-            .where("first_met IS NOT NULL")
-            .withColumn("is_new", F.expr("first_met = batch_time AND last_met = batch_time"))
-            .groupBy(event_date("window_start"), "window_start", *LEVEL)
-            .agg(*map(F.expr, new_users + totals))
-            # Stateful streams run without adaptive execution, which would merge the small files.
-            .repartition("event_date")
-        )
+    measures: RunningMeasures
 
-    def measures(self, contributions: DataFrame) -> DataFrame:
-        return contributions.groupBy("event_date", "window_start", *LEVEL).agg(
-            *[F.sum(audience).alias(audience) for audience in AUDIENCES],
-            *[F.max(counter).alias(counter) for counter in self.counters],
-        )
+    def revise(self, revision: Revision, activity: DataFrame) -> None:
+        self.measures.merge(revision, materialize(self.measures.to_visits(activity)))
 
 
 class RollupStream(MeasureStream):
@@ -136,100 +64,106 @@ class RollupStream(MeasureStream):
 
     name = "running_rollup"
     log_names = (FEED, MESSAGES)
-    counters = ("likes", "views", "messages")
-
-    def combine(self, contributions: DataFrame) -> DataFrame:
-        return self.measures(contributions).select(
-            "event_date",
-            F.col("window_start").alias("bucket_time"),
-            *ROLLUP_COUNTS,
-            F.try_divide("likes", "views").alias("ctr"),
-        )
+
+    @cached_property
+    def measures(self) -> RunningMeasures:
+        return RunningMeasures(self.name, {"ctr": F.try_divide("likes", "views")})
+
+    def result(self) -> DataFrame:
+        rollup = self.measures.read(self.revision())
+        return rollup.select(F.col("window_start").alias("bucket_time"), *ROLLUP_COUNTS, "ctr")
 
 
 class BaselineStream(MeasureStream):
     """The feed's 45-minute baselines per monitored level, for windows starting every quarter hour."""
 
     name = "running_baselines"
-    length = WINDOW_BUCKETS * BUCKET
-    slices = MONITORED_SLICES
-
-    def combine(self, contributions: DataFrame) -> DataFrame:
-        return self.measures(contributions).select(
-            "event_date",
-            "window_start",
-            *LEVEL,
-            (F.col("users_feed") / WINDOW_BUCKETS).alias("users_baseline"),
-            (F.col("likes") / WINDOW_BUCKETS).alias("likes_baseline"),
-            (F.col("views") / WINDOW_BUCKETS).alias("views_baseline"),
-            F.try_divide("likes", "views").alias("ctr_baseline"),
-        )
+    needs = ("os",)
+
+    @cached_property
+    def measures(self) -> RunningMeasures:
+        baselines = {
+            "users_baseline": F.col("users_feed") / WINDOW_BUCKETS,
+            "likes_baseline": F.col("likes") / WINDOW_BUCKETS,
+            "views_baseline": F.col("views") / WINDOW_BUCKETS,
+            "ctr_baseline": F.try_divide("likes", "views"),
+        }
+        return RunningMeasures(self.name, baselines, n_buckets=WINDOW_BUCKETS, slices=MONITORED_SLICES)
+
+    def result(self) -> DataFrame:
+        return self.measures.read(self.revision()).select("window_start", *LEVEL, *self.measures.derived)
 
 
-class OverlapStream(WindowedStream):
+class OverlapStream(RevisingStream):
     """The users active in both feed and messenger on a date, with their first time in each.
 
     The logs are stacked and aggregated rather than joined: a stream-stream join would keep every
-    event, and pair each of a busy account's feed rows with each of its messages.
+    event, and pair each of a busy account's feed rows with each of its messages. A batch writes
+    only the users whose first times it changes.
     """
 
     name = "matched_users"
     log_names = (FEED, MESSAGES)
 
+    _KEY = ("event_date", "user_id")
     _FIRST_TIMES = {FEED: "first_feed_time", MESSAGES: "first_message_time"}
+    _COLUMNS = "event_date date, user_id bigint, first_feed_time timestamp, first_message_time timestamp"
+    _SEEN = RevisedTable(f"{name}_seen", _COLUMNS, "event_date")
+    _MATCHED = RevisedTable(name, _COLUMNS, "event_date")
 
-    def rows(self) -> DataFrame:
-        times = {
-            column: F.when(F.col("log_name") == log_name, F.col("event_time"))
+    def revise(self, revision: Revision, activity: DataFrame) -> None:
+        firsts = [
+            F.min(F.when(F.col("log_name") == log_name, F.col("event_time"))).alias(column)
             for log_name, column in self._FIRST_TIMES.items()
-        }
-        return self.aggregate(
-            self.activity,
-            ["user_id", F.window("event_time", _duration(DAY))],
-            *[F.min(time).alias(column) for column, time in times.items()],
-            F.array(*[F.min_by("batch_time", time) for time in times.values()]).alias("found_in"),
+        ]
+        arrived = materialize(activity.groupBy(event_date(), "user_id").agg(*firsts))
+        dates = arrived.agg(F.collect_set("event_date")).first()[0]
+        times = list(self._FIRST_TIMES.values())
+        before = revision.read(self._SEEN, dates).join(arrived, list(self._KEY), "left_semi")
+        known = self._earliest(before).select(*self._KEY, F.struct(*times).alias("known"))
+        changed = materialize(
+            arrived.join(known, list(self._KEY), "left")
+            .withColumns({column: F.least(column, f"known.{column}") for column in times})
+            .where(~F.struct(*times).eqNullSafe(F.col("known")))
+            .drop("known")
         )
+        revision.add(self._SEEN, dates, changed, self._earliest)
+        revision.add(self._MATCHED, dates, changed.dropna(), self._earliest)
 
-    def contribution(self, changed: DataFrame) -> DataFrame:
-        matched = changed.dropna(subset=list(self._FIRST_TIMES.values()))
-        news = matched.where("array_contains(found_in, batch_time)")
-        return news.select(event_date("window.start"), "user_id", *self._FIRST_TIMES.values())
+    def result(self) -> DataFrame:
+        return self._earliest(self.revision().read(self._MATCHED))
 
-    def combine(self, contributions: DataFrame) -> DataFrame:
-        firsts = [F.min(column).alias(column) for column in self._FIRST_TIMES.values()]
-        return contributions.groupBy("event_date", "user_id").agg(*firsts)
+    def _earliest(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*self._KEY).agg(*[F.min(column).alias(column) for column in self._FIRST_TIMES.values()])
 
 
-class ExperimentStream(StreamJob):
+class ExperimentStream(RevisingStream):
     """A live Welch test on user CTR for every registered experiment.
 
-    The state holds each unit's likes and views, so it grows with the experiments' users and not
-    with time. After each batch the tests are taken afresh over that state, on the executors. An
-    experiment must be registered before the stream reaches its first date.
+    After each batch, the tests of the experiments that it touched are taken afresh from their stored
+    units. An experiment must be registered before the stream reaches its first date.
     """
 
     name = "experiment_summary"
-    output_mode = "complete"
+    needs = ("exp_group",)
 
-    _COLUMNS = (
-        "experiment_id bigint, n_control bigint, n_treatment bigint, mean_control double, "
-        "mean_treatment double, t_stat double, df double, p_value double"
+    _TESTS = RevisedTable(
+        name,
+        "design string, n_control bigint, n_treatment bigint, mean_control double, "
+        "mean_treatment double, t_stat double, df double, p_value double",
+        "design",
     )
 
     def __init__(self, warehouse: Warehouse, store: Store, files_per_batch: int | None = None):
         super().__init__(warehouse, store, files_per_batch)
         self.experiments = Experiments.from_table(warehouse.table(EXPERIMENTS))
 
-    def rows(self) -> DataFrame:
-        return self.experiments.units(to_activity(self.logs))
-
-    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        tests = welch_on_ctr(self.experiments, batch)
-        self.store.replace_partitions(self.name, tests, ["experiment_id"])
+    def revise(self, revision: Revision, activity: DataFrame) -> None:
+        units = StoredUnits(revision, f"{self.name}_units")
+        touched = units.add(materialize(units.summarize(activity, self.experiments)))
+        samples = units.read(touched).withColumn("value", CTR.per_unit())
+        revision.replace(self._TESTS, touched, welch_test(samples, ["design"]))
 
     def result(self) -> DataFrame:
-        return self.store.read(self.name, self._COLUMNS)
-
-
-def _duration(span: timedelta) -> str:
-    return f"{seconds(span)} seconds"
+        tests = with_design(self.experiments).join(self.revision().read(self._TESTS), "design", "left")
+        return tests.select("experiment_id", *WELCH_COLUMNS).fillna(0, ["n_control", "n_treatment"])

@@ -1,10 +1,13 @@
 from datetime import date
+from functools import partial
+from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyglass.jobs import loads, rollups, upserts
 from tallyglass.operators.metrics.rollup import activity_rollup
-from tallyglass.periods import DAY
+from tallyglass.periods import DAY, HOUR
 from tallyglass.plans import loading_sql
 from tallyglass.plans.scenario import DAILY_LOADS_FROM, TEST_WEEK
 from tallyglass.sources.schemas import FEED, FEED_ACTIONS
@@ -12,7 +15,8 @@ from tallyglass.sources.warehouse import Warehouse
 from tests.awkward import EXPORT_LINES
 from tests.building import at, feed_row, write_tables
 from tests.comparing import assert_same, rows_of, run_sql
-from tests.stopping import contents_of, files_of, stopped_before_writing, stored
+from tests.stopping import contents_of, files_of, stopped_before_recording, stopped_while_writing, stored
+from tests.work import recorded_work
 
 
 def experiment(experiment_id: int, last_date: date) -> dict:
@@ -32,7 +36,7 @@ def test_export_lines_are_stored_or_quarantined_once(awkward, store):
 
 
 def test_event_stores_resume_after_a_load_was_written_but_not_recorded(spark, awkward, store):
-    with stopped_before_writing("feed_actions_loads", skip=2):
+    with stopped_before_recording("is_open", skip=2):
         loads.load_event_stores(awkward, store)
     assert_same(loads.load_event_stores(awkward, store), run_sql(loading_sql.STORED_DATES, awkward.location))
 
@@ -57,16 +61,53 @@ def test_loads_never_overlap_when_their_length_changes(warehouse_of, store):
     assert [row.n_rows for row in described.collect()] == [1, 1]
 
 
-@pytest.mark.parametrize("table", ["daily_report", "daily_report_loads"])
-def test_daily_report_stays_usable_through_a_stop(warehouse_of, store, table):
+LOADERS = {
+    "event_stores": (loads.load_event_stores, "n_rows"),
+    "daily_report": (partial(upserts.update_daily_report, daily_from=date(2024, 1, 2)), "views"),
+    "experiment_units": (upserts.update_experiment_units, "views"),
+}
+
+
+@pytest.mark.parametrize(("job", "counted"), LOADERS.values(), ids=LOADERS)
+def test_a_file_that_lands_with_an_older_load_time_is_taken(warehouse_of, store, job, counted):
+    sunday, monday = feed_row(at("2024-01-28 23:59"), 1), feed_row(at("2024-01-29 00:01"), 1)
+    job(warehouse_of(feed_actions=[sunday, monday], experiments=[experiment(1, date(2024, 1, 31))]), store)
+    assert job(warehouse_of(feed_actions=[sunday]), store).agg(F.sum(counted)).first()[0] == 3
+
+
+@pytest.mark.parametrize(("job", "counted"), LOADERS.values(), ids=LOADERS)
+def test_one_scan_serves_all_loads_and_a_later_run_opens_only_new_files(spark, warehouse_of, store, job, counted):
+    rows = [feed_row(at(f"2024-01-{day:02}"), 1) for day in (1, 8, 15, 22)]
+    warehouse = warehouse_of(feed_actions=rows[:1], experiments=[experiment(1, date(2024, 1, 31))])
+    warehouse_of(feed_actions=rows[1:])
+    with recorded_work(spark) as work:
+        job(warehouse, store)
+    assert sum("input/feed_actions.parquet" in plan and "loaded_at" in plan for plan in work.plans) == 1
+
+    # This file is deliberately corrupted for the test: a run that opened it again would fail.
+    loaded = Path(warehouse.location, "feed_actions.parquet", "part-001.parquet")
+    loaded.write_bytes(bytes(loaded.stat().st_size))
+    assert job(warehouse_of(feed_actions=rows[:1]), store).agg(F.sum(counted)).first()[0] == 5
+
+    loaded.write_bytes(loaded.with_name("part-000.parquet").read_bytes())
+    with pytest.raises(ValueError, match="part-001.parquet has been rewritten"):
+        job(warehouse, store)
+
+
+@pytest.mark.parametrize(
+    "stopped",
+    [partial(stopped_while_writing, "daily_report", 1), partial(stopped_before_recording, "last_load", 2)],
+    ids=["inside_a_write", "before_the_commit"],
+)
+def test_daily_report_stays_usable_through_a_stop(warehouse_of, store, stopped):
     rows = [
         feed_row(at(f"2024-01-{day}"), user, loaded_at=at(f"2024-01-{loaded}"))
         for day, user, loaded in [(26, 1, 26), (27, 1, 27), (27, 1, 28), (27, 2, 29), (29, 3, 29)]
     ]
     warehouse = warehouse_of(feed_actions=rows)
-    with stopped_before_writing(table, skip=1):
+    with stopped():
         upserts.update_daily_report(warehouse, store, DAILY_LOADS_FROM)
-    assert [row["dau"] for row in stored(store, "daily_report")] == [1, 1]
+    assert rows_of(upserts.stored_daily_report(store).select("dau", "views")) == [(1, 1), (1, 1)]
     untouched = files_of(store, "daily_report/event_date=2024-01-26")
 
     report = upserts.update_daily_report(warehouse, store, DAILY_LOADS_FROM)
@@ -76,7 +117,7 @@ def test_daily_report_stays_usable_through_a_stop(warehouse_of, store, table):
 
 
 def test_experiment_units_survive_merging_a_load_twice(awkward, store):
-    with stopped_before_writing("experiment_units_loads", skip=2):
+    with stopped_before_recording("last_load", skip=3):
         upserts.update_experiment_units(awkward, store)
     expected = run_sql(loading_sql.EXPERIMENT_UNITS, awkward.location)
     assert_same(upserts.update_experiment_units(awkward, store), expected)
@@ -106,6 +147,17 @@ def test_repair_completes_the_rollup_and_a_second_one_changes_nothing(awkward, s
     assert files_of(store) == repaired
 
 
+def test_repair_since_a_time_corrects_only_the_dates_that_got_rows_since(warehouse_of, store):
+    early, late = at("2024-01-10 12:00"), at("2024-01-20 12:00")
+    rows = [feed_row(when, user, loaded_at=when + user * HOUR) for when in (early, late) for user in (0, 5)]
+    warehouse = warehouse_of(feed_actions=rows)
+    rollups.write_live_rollup(warehouse, store)
+    corrections = rows_of(rollups.repair_rollup(warehouse, store, loaded_since=late))
+    assert corrections == [(late.replace(tzinfo=None), metric, 1, 2) for metric in ("users_feed", "views")]
+    views = {row["bucket_time"]: row["views"] for row in stored(store, "activity_rollup") if row["views"]}
+    assert views == {early: 1, late: 2}
+
+
 def test_sketches_of_a_period_leave_the_other_dates(awkward, store):
     rollups.update_audience_sketches(awkward, store)
     whole = rollups.stored_rolling_audience(store).toArrow()
