@@ -29,7 +29,11 @@ from tallyglass.sources.warehouse import Warehouse
 
 
 def run_iqr_alerts(
-    warehouse: Warehouse, store: Store, as_of: datetime, detector: IqrDetector = IqrDetector()
+    warehouse: Warehouse,
+    store: Store,
+    as_of: datetime,
+    detector: IqrDetector = IqrDetector(),
+    recipient: str | None = None,
 ) -> DataFrame:
     """Judge six metrics in the last closed bucket against their recent range.
 
@@ -43,7 +47,7 @@ def run_iqr_alerts(
     alerts = iqr_messages(verdicts)
     charts = detector.bands(series.join(alerts, "metric", "left_semi"))
     _write_charts(store, "iqr_charts", charts, judged)
-    outbox.post(store, "iqr_alert", alerts, ["metric"])
+    outbox.post(store, "iqr_alert", alerts, ["metric"], recipient)
     return _metric_first(verdicts)
 
 
@@ -53,16 +57,22 @@ def run_day_ago_alert(
     as_of: datetime,
     metric: str = "users_feed",
     threshold: float = DAY_AGO_THRESHOLD,
+    recipient: str | None = None,
 ) -> DataFrame:
-    """Compare one rollup metric in the last closed bucket with the same bucket yesterday.
+    """Compare one metric in the last closed bucket with the same bucket yesterday.
 
-    On an alert, write yesterday's and today's series, and a message.
+    It is one of the catalogue, or ``ctr_pct``. On an alert, write yesterday's and today's series, and a
+    message.
     """
+    if metric not in (known := [*CATALOG, "ctr_pct"]):
+        raise ValueError(f"unknown metric {metric!r}; choose from {', '.join(known)}")
     shown = Period.since_yesterday(open_bucket(as_of))
     judged = shown.end - BUCKET
     period = Period(min(shown.start, judged - DAY), shown.end)
     log_name = CATALOG[metric].log_name if metric in CATALOG else FEED
     rollup = _rollup(to_activity({log_name: warehouse.log(log_name, period)}), period)
+    if metric not in rollup.columns:
+        rollup = rollup.withColumn(metric, F.expr(CATALOG[metric].value_sql()))
     series = materialize(with_day_ago_value(rollup, [metric]))
     verdict = judge_day_ago(series.where(F.col("bucket_time") == judged), threshold)
 
@@ -75,7 +85,7 @@ def run_day_ago_alert(
         "value",
     )
     _write_charts(store, "day_ago_charts", charts, judged)
-    outbox.post(store, "day_ago_alert", alert, ["metric"])
+    outbox.post(store, "day_ago_alert", alert, ["metric"], recipient)
     return _metric_first(verdict)
 
 

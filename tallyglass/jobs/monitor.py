@@ -1,135 +1,207 @@
-"""The two-baseline monitor: one run, catching up after a stop, and rebuilding the log."""
+"""The two-baseline monitor: one run, catching up after a stop, following a log, and rebuilding its own."""
 
 from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from tallyglass.functions.clock import event_date
-from tallyglass.operators.metrics.rollup import period_buckets
-from tallyglass.operators.monitoring.baselines import is_monitored
+from tallyglass.operators.metrics.formulas import Formula, check_formulas
+from tallyglass.operators.metrics.rollup import count_buckets, event_dates
+from tallyglass.operators.monitoring.baselines import monitored_periods
 from tallyglass.operators.monitoring.cooldown import COOLDOWN
 from tallyglass.operators.monitoring.drilldown import FiredAlerts
 from tallyglass.operators.monitoring.freshness import last_closed_bucket
-from tallyglass.operators.monitoring.monitors import (
-    STANDARD_MONITORS,
-    Monitor,
-    evaluate_history,
-    evaluate_monitors,
-    parse_monitors,
-    slices_of,
-    to_log_rows,
-)
-from tallyglass.operators.monitoring.notifications import ALERT_DASHBOARD, route_alerts
-from tallyglass.operators.monitoring.windows import periods_read_for, window_measures
-from tallyglass.periods import BUCKET, NEVER, Period, date_of, open_bucket, start_of
-from tallyglass.session import materialize
+from tallyglass.operators.monitoring.monitors import evaluate, evaluate_history, one_bucket_log_rows, to_log_rows
+from tallyglass.operators.monitoring.notifications import ALERT_DASHBOARD, fired_alerts, route_alerts
+from tallyglass.operators.monitoring.watch_list import STANDARD_MONITORS, Monitor, WatchList, complaints
+from tallyglass.operators.monitoring.windows import periods_read_for
+from tallyglass.periods import ALL_TIME, BUCKET, NEVER, Period, dates_in, from_epoch, joined, open_bucket, to_epoch
+from tallyglass.session import materialize, run_together
 from tallyglass.sources import outbox
+from tallyglass.sources.activity import to_activity
 from tallyglass.sources.alert_log import EVALUATION_KEY, SERIES, AlertLog
+from tallyglass.sources.journal import Journal
 from tallyglass.sources.schemas import ALERT_OWNERS, ALERTS_LOG, CHART_LINKS, EVENT_LOGS, FEED, MONITOR_SPECS
 from tallyglass.sources.store import Store
 from tallyglass.sources.warehouse import Warehouse
+from tallyglass.zones import UTC_ZONE, Zone
 
 logger = logging.getLogger(__name__)
 
 ALERT_TOPIC = "seasonal_alert"
 
+Monitors = Sequence[Monitor] | WatchList
 
-def configured_monitors(warehouse: Warehouse) -> list[Monitor]:
+
+def configured_monitors(warehouse: Warehouse) -> WatchList:
     """The monitors of the warehouse's settings table. Unknown slices and metrics are logged and skipped."""
-    monitors, complaints = parse_monitors(warehouse.table(MONITOR_SPECS))
-    for complaint in complaints:
+    specs = warehouse.table(MONITOR_SPECS)
+    for complaint in complaints(specs):
         logger.warning(complaint)
-    return monitors
+    return WatchList.from_specs(specs)
 
 
 def run_monitor(
     warehouse: Warehouse,
     store: Store,
     as_of: datetime,
-    monitors: Sequence[Monitor] = STANDARD_MONITORS,
+    monitors: Monitors = STANDARD_MONITORS,
     cooldown: timedelta = COOLDOWN,
     dashboard: str = ALERT_DASHBOARD,
+    recipient: str | None = None,
+    zone: Zone = UTC_ZONE,
 ) -> DataFrame:
     """Judge the latest closed bucket, log every evaluation, and send the alerts that fire.
 
-    The store's log starts as a copy of the warehouse's. Chart data and messages are derived from
-    the stored log, so a rerun after a stop sends what the first attempt still owed, and no more.
+    The store's log starts as a copy of the warehouse's.
     """
-    warehouse = warehouse.snapshot(*EVENT_LOGS.values(), ALERTS_LOG, ALERT_OWNERS, CHART_LINKS)
-    bucket = last_closed_bucket(warehouse.log(FEED, Period.since_yesterday(as_of)))
-    judged = Period.of_bucket(bucket) if bucket else NEVER
-    log = _open_log(warehouse, store)
-    evaluations = _judge_and_log(warehouse, log, judged, monitors, cooldown)
-
-    logged = log.read(judged)
-    alerts = FiredAlerts.of(logged, slices_of(monitors))
-    if alerts.count:
-        charts = alerts.charts(warehouse.activity(*alerts.chart_periods))
-        store.append_new("alert_charts", materialize(charts), ["alert_time", *EVALUATION_KEY])
-        _notify(warehouse, store, logged, dashboard)
-    return evaluations
+    run = _Run(warehouse, store, monitors, zone)
+    history = warehouse.table(ALERTS_LOG)
+    bucket = last_closed_bucket(run.warehouse.log(FEED, Period.since_yesterday(as_of)))
+    closed = Period.of_bucket(bucket) if bucket else NEVER
+    judged = monitored_periods(zone.dates_of(closed), zone, closed)
+    cooling = Period(closed.start - cooldown + timedelta.resolution, closed.start)
+    recent = run.log.read(cooling) if run.log.is_started else history.where(cooling.contains("bucket_time"))
+    rows, _ = run_together(
+        store.spark,
+        lambda: materialize(one_bucket_log_rows(run.evaluate(judged), recent)),
+        partial(run.log.start_from, history),
+    )
+    run.publish(rows, judged, dashboard, recipient)
+    return rows
 
 
 def catch_up(
     warehouse: Warehouse,
     store: Store,
     as_of: datetime,
-    monitors: Sequence[Monitor] = STANDARD_MONITORS,
+    monitors: Monitors = STANDARD_MONITORS,
     cooldown: timedelta = COOLDOWN,
+    dashboard: str = ALERT_DASHBOARD,
+    recipient: str | None = None,
+    zone: Zone = UTC_ZONE,
 ) -> DataFrame:
-    """Judge and log today's closed buckets after the newest logged one. No message is sent."""
-    warehouse = warehouse.snapshot(*EVENT_LOGS.values(), ALERTS_LOG)
-    log, today = _open_log(warehouse, store), date_of(as_of)
-    newest = log.newest_bucket(since=today)
-    missed = Period(open_bucket(newest) + BUCKET if newest else start_of(today), open_bucket(as_of))
-    return _judge_and_log(warehouse, log, missed, monitors, cooldown)
+    """Judge and log today's closed buckets after the newest logged one, and send the alerts that fire."""
+    run, today = _Run(warehouse, store, monitors, zone), zone.date_of(as_of)
+    run.log.start_from(warehouse.table(ALERTS_LOG))
+    whole_day = zone.period(today, today)
+    newest = run.log.newest_bucket(since=whole_day.first_date)
+    missed = Period(open_bucket(newest) + BUCKET if newest else whole_day.start, open_bucket(as_of))
+    judged = monitored_periods([today], zone, missed)
+    rows = run.judge_in_order(judged, cooldown)
+    run.publish(rows, judged, dashboard, recipient)
+    return rows
 
 
-def rebuild_log(
+def judge_new_buckets(
     warehouse: Warehouse,
     store: Store,
-    monitors: Sequence[Monitor] = STANDARD_MONITORS,
+    monitors: Monitors = STANDARD_MONITORS,
+    as_of: datetime | None = None,
     cooldown: timedelta = COOLDOWN,
+    dashboard: str = ALERT_DASHBOARD,
+    recipient: str | None = None,
+    zone: Zone = UTC_ZONE,
 ) -> DataFrame:
-    """Write the log that the monitors would have kept over all history, beside the live one."""
-    rows = to_log_rows(evaluate_history(warehouse.activity(), monitors), cooldown=cooldown)
-    dated = rows.select("*", event_date("bucket_time"))
-    return store.replace("rebuilt_alert_log", dated, ["event_date"]).drop("event_date")
-
-
-def send_notifications(warehouse: Warehouse, store: Store, dashboard: str = ALERT_DASHBOARD) -> DataFrame:
-    """Post a message for every fired alert of the warehouse's log that has none yet."""
-    return _notify(warehouse, store, warehouse.table(ALERTS_LOG), dashboard)
-
+    """Judge and log every bucket since the last run, and send the alerts that fire.
 
-def _open_log(warehouse: Warehouse, store: Store) -> AlertLog:
-    log = AlertLog(store)
-    log.start_from(warehouse.table(ALERTS_LOG))
-    return log
+    The log starts empty, so the first run covers all dates with events. Without ``as_of`` the event logs
+    are taken to be complete, and those dates are judged to their end.
+    """
+    run = _Run(warehouse, store, monitors, zone)
+    new = Period(run.judged_until, open_bucket(as_of) if as_of else ALL_TIME.end)
+    judged = monitored_periods(event_dates(run.warehouse.activity(new), zone), zone, new)
+    rows = run.judge_in_order(judged, cooldown)
+    run.publish(rows, judged, dashboard, recipient)
+    return rows
 
 
-def _judge_and_log(
+def rebuild_log(
     warehouse: Warehouse,
-    log: AlertLog,
-    judged: Period,
-    monitors: Sequence[Monitor],
-    cooldown: timedelta,
+    store: Store,
+    monitors: Monitors = STANDARD_MONITORS,
+    cooldown: timedelta = COOLDOWN,
+    zone: Zone = UTC_ZONE,
 ) -> DataFrame:
-    windows = window_measures(warehouse.activity(*periods_read_for(judged)), slices_of(monitors))
-    buckets = period_buckets(warehouse.spark, judged).where(is_monitored())
-    evaluations = evaluate_monitors(windows, buckets, monitors)
-    still_cooling = log.read(Period(judged.start - cooldown, judged.start))
-    rows = materialize(to_log_rows(evaluations, still_cooling, cooldown))
-    log.append(rows, judged.dates)
-    return rows
+    """Write the log that the monitors would have kept over all history, beside the live one."""
+    warehouse = warehouse.snapshot(*EVENT_LOGS.values())
+    evaluations = evaluate_history(warehouse.activity(), _checked_series(warehouse, monitors), zone)
+    dated = to_log_rows(evaluations, cooldown=cooldown).select("*", event_date("bucket_time"))
+    return store.replace("rebuilt_alert_log", dated, ["event_date"]).drop("event_date")
 
 
-def _notify(warehouse: Warehouse, store: Store, logged: DataFrame, dashboard: str) -> DataFrame:
-    owners, links = warehouse.table(ALERT_OWNERS), warehouse.table(CHART_LINKS)
-    notifications = materialize(route_alerts(logged, owners, links, dashboard))
-    outbox.post(store, ALERT_TOPIC, notifications, SERIES)
+def send_notifications(
+    warehouse: Warehouse, store: Store, dashboard: str = ALERT_DASHBOARD, recipient: str | None = None
+) -> DataFrame:
+    """Post a message for every fired alert that has none yet, of the warehouse's log and the store's."""
+    logged = warehouse.table(ALERTS_LOG).select(*ALERTS_LOG.columns).union(AlertLog(store).read())
+    notifications = materialize(_route(warehouse, fired_alerts(logged), dashboard))
+    outbox.post(store, ALERT_TOPIC, notifications, SERIES, recipient)
     return notifications
+
+
+class _Run:
+    """What the jobs that add to the live log share. Inputs and formulas are checked before any write."""
+
+    def __init__(self, warehouse: Warehouse, store: Store, monitors: Monitors, zone: Zone):
+        self.warehouse = warehouse.snapshot(*EVENT_LOGS.values(), ALERT_OWNERS, CHART_LINKS)
+        self.watch, self.zone = _checked_series(self.warehouse, monitors), zone
+        self.store, self.log, self.journal = store, AlertLog(store), Journal(store, "alert_log")
+
+    @property
+    def judged_until(self) -> datetime:
+        return from_epoch(self.journal.entry.get("judged_until", to_epoch(ALL_TIME.start)))
+
+    def evaluate(self, judged: Sequence[Period]) -> DataFrame:
+        read = joined(period for each in judged for period in periods_read_for(each))
+        return evaluate(self.warehouse.activity(*read or [NEVER]), self.watch, judged)
+
+    def judge_in_order(self, judged: Sequence[Period], cooldown: timedelta) -> DataFrame:
+        cooling = Period(judged[0].start - cooldown, judged[0].start) if judged else NEVER
+        return materialize(to_log_rows(self.evaluate(judged), self.log.read(cooling), cooldown))
+
+    def publish(self, rows: DataFrame, judged: Sequence[Period], dashboard: str, recipient: str | None) -> None:
+        """Log the rows and send their alerts.
+
+        Their buckets are noted as owed before they are logged, and messages are derived from the stored
+        log. After a stop, any job's next run therefore sends what is still owed, and no more.
+        """
+        noted = (Period(*map(from_epoch, ends)) for ends in self.journal.entry.get("owed", []))
+        owed = joined([*noted, *judged])
+        if not owed:
+            return
+        self.journal.record(owed=[[to_epoch(period.start), to_epoch(period.end)] for period in owed])
+        if judged:
+            self.log.append_distinct(rows, dates_in(judged))
+        # A task for each bucket is plenty, and spares a run on one bucket a shuffle.
+        fired = self.log.read(*owed).where("is_alert = 1").coalesce(count_buckets(owed))
+        self._send(fired, dates_in(owed), dashboard, recipient)
+        until = max([self.judged_until, *(period.end for period in judged)])
+        self.journal.record(owed=[], judged_until=to_epoch(until))
+
+    def _send(self, fired: DataFrame, dates: Sequence[date], dashboard: str, recipient: str | None) -> None:
+        alerts = FiredAlerts.of_distinct(fired, self.watch.slices, self.watch.built_in, self.watch.formulas, self.zone)
+        if not alerts.weight:
+            return
+        charts = alerts.charts(self.warehouse.activity(*alerts.chart_periods))
+        self.store.append_new("alert_charts", charts, ["alert_time", *EVALUATION_KEY], dates, dated_by="alert_time")
+        outbox.post(self.store, ALERT_TOPIC, _route(self.warehouse, fired, dashboard), SERIES, recipient, dates)
+
+
+def _checked_series(warehouse: Warehouse, monitors: Monitors) -> WatchList:
+    watch = WatchList.of(warehouse.spark, monitors)
+    for log_name in EVENT_LOGS:
+        pairs = [(each, metric) for each, metric in watch.pairs if metric.log_name == log_name]
+        formulas = {metric for _, metric in pairs if isinstance(metric, Formula)}
+        events = to_activity({log_name: warehouse.log(log_name)})
+        check_formulas(events, list(formulas), list({each for each, _ in pairs}))
+    return watch.by_series()
+
+
+def _route(warehouse: Warehouse, fired: DataFrame, dashboard: str) -> DataFrame:
+    return route_alerts(fired, warehouse.table(ALERT_OWNERS), warehouse.table(CHART_LINKS), dashboard)

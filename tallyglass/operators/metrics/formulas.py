@@ -1,55 +1,161 @@
-"""Metrics that an analyst defines by formula, beyond the catalogue."""
+"""Metrics that an analyst defines by formula, beyond the catalogue.
+
+A ``CountMetric`` is built of sums and distinct counts. Those can be merged, so its events are reduced
+before anything is repeated for slices or windows. A ``FormulaMetric`` is any SQL aggregate, at the price
+of repeating every event.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyglass.operators.metrics.slices import LEVEL, Slice, by_level
+from tallyglass.operators.metrics.slices import LEVEL, Slice, by_level, stack_levels
+from tallyglass.sources.schemas import FEED
 
 
 class FormulaError(ValueError):
     """A metric or slice formula can't be evaluated on the given events."""
 
 
+@dataclass(frozen=True)
+class Total:
+    """The sum of a SQL expression over events. A condition counts 1 where it holds."""
+
+    of: str
+
+
+@dataclass(frozen=True)
+class Distinct:
+    """The number of distinct values, other than null, that a SQL expression takes."""
+
+    of: str
+
+
+@dataclass(frozen=True)
+class CountMetric:
+    """A count over the events of one log, or the ratio of two."""
+
+    name: str
+    numerator: Total | Distinct
+    denominator: Total | Distinct | None = None
+    log_name: str = FEED
+    label: str | None = None
+
+    @property
+    def is_ratio(self) -> bool:
+        return self.denominator is not None
+
+    @property
+    def counts(self) -> list[Total | Distinct]:
+        return [self.numerator, self.denominator] if self.is_ratio else [self.numerator]
+
+
 @dataclass(frozen=True)
 class FormulaMetric:
-    """A SQL aggregate over events. Unless it is a ratio, it grows with the length of the period."""
+    """A SQL aggregate over one log's events. Unless it is a ratio, it grows with the length of the period."""
 
     name: str
     formula: str
     is_ratio: bool = False
+    log_name: str = FEED
+    label: str | None = None
 
     def aggregate(self) -> Column:
         return F.expr(self.formula).cast("double").alias(self.name)
 
 
-def check_formulas(events: DataFrame, metrics: Sequence[FormulaMetric], slices: Sequence[Slice]) -> None:
+Formula = CountMetric | FormulaMetric
+
+
+class Tally:
+    """The counts behind some metrics, each taken once however many metrics use it."""
+
+    def __init__(self, metrics: Sequence[CountMetric]):
+        self.metrics = metrics
+        counts = dict.fromkeys(count for m in metrics for count in m.counts)
+        self._names = {count: f"_count_{number}" for number, count in enumerate(counts)}
+        self.members = {name: count.of for count, name in self._names.items() if isinstance(count, Distinct)}
+        self.amounts = {name: count.of for count, name in self._names.items() if isinstance(count, Total)}
+
+    def reduce(self, events: DataFrame, keys: Sequence[Column | str], slices: Sequence[Slice]) -> DataFrame:
+        """Per key and level, rows that each hold one distinct count's member, and sums of the amounts.
+
+        A member recurs on a level only as often as it has different levels in the other slices.
+        """
+        key_names, levels = events.select(*keys).columns, [f"_level_{n}" for n in range(len(slices))]
+        turn = F.col("_turn")
+        members = [F.when(turn == n, F.expr(sql)).alias(name) for n, (name, sql) in enumerate(self.members.items())]
+        sums = [F.sum(F.when(turn == 0, F.expr(sql).cast("double"))).alias(name) for name, sql in self.amounts.items()]
+        numbered = [each.level().alias(level) for level, each in zip(levels, slices, strict=True)]
+        reduced = (
+            events.withColumn("_turn", F.explode(F.lit(list(range(max(1, len(members)))))))
+            .groupBy(*keys, *numbered, *members)
+            .agg(F.count("*"), *sums)
+        )
+        named = [F.col(level).alias(each.name) for level, each in zip(levels, slices, strict=True)]
+        return stack_levels(reduced, [*key_names, *self.members, *self.amounts], named)
+
+    def sums(self) -> list[Column]:
+        return [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in self.amounts]
+
+    def counts(self) -> list[Column]:
+        """All counts, from rows in which no member recurs."""
+        return [*(F.count(name).alias(name) for name in self.members), *self.sums()]
+
+    def value(self, metric: CountMetric, prefix: str = "") -> Column:
+        """The metric, from count columns whose names start with ``prefix``."""
+        numerator = F.col(prefix + self._names[metric.numerator]).cast("double")
+        return F.try_divide(numerator, prefix + self._names[metric.denominator]) if metric.is_ratio else numerator
+
+    def evaluate(self, events: DataFrame, keys: Sequence[Column | str], slices: Sequence[Slice]) -> DataFrame:
+        grouping = [*events.select(*keys).columns, *LEVEL]
+        once_each = self.reduce(events, keys, slices).groupBy(*grouping, *self.members).agg(F.count("*"), *self.sums())
+        values = [self.value(metric).alias(metric.name) for metric in self.metrics]
+        return once_each.groupBy(*grouping).agg(*self.counts()).unpivot(grouping, values, "metric", "value")
+
+
+def by_kind(metrics: Sequence[Formula]) -> tuple[list[CountMetric], list[FormulaMetric]]:
+    return [m for m in metrics if isinstance(m, CountMetric)], [m for m in metrics if isinstance(m, FormulaMetric)]
+
+
+def by_log(activity: DataFrame, metrics: Sequence[Formula]) -> Iterator[tuple[DataFrame, list[Formula]]]:
+    """The events of each log that a metric names, with those metrics."""
+    for log_name in dict.fromkeys(metric.log_name for metric in metrics):
+        yield activity.where(F.col("log_name") == log_name), [m for m in metrics if m.log_name == log_name]
+
+
+def check_formulas(events: DataFrame, metrics: Sequence[Formula], slices: Sequence[Slice]) -> None:
     """Raise a ``FormulaError`` for an unknown column or a malformed formula, reading no data."""
     for metric in metrics:
         with _blaming(f"metric {metric.name}"):
-            events.agg(metric.aggregate(), F.count("*"))
+            if isinstance(metric, CountMetric):
+                events.agg(*[F.count(F.expr(count.of)) for count in metric.counts])
+            else:
+                events.agg(metric.aggregate(), F.count("*"))
     for each in slices:
         with _blaming(f"slice {each.name}"):
             events.select("*", each.level())
 
 
 def evaluate_formulas(
-    events: DataFrame,
-    keys: Sequence[Column | str],
-    metrics: Sequence[FormulaMetric],
-    slices: Sequence[Slice],
+    events: DataFrame, keys: Sequence[Column | str], metrics: Sequence[Formula], slices: Sequence[Slice]
 ) -> DataFrame:
-    """One ``metric`` and ``value`` per key and level with an event, from a single scan."""
+    """One ``metric`` and ``value`` per key and level with an event, from one scan for each kind of metric."""
     check_formulas(events, metrics, slices)
-    wide = by_level(events, slices).groupBy(*keys, *LEVEL).agg(*[m.aggregate() for m in metrics])
-    grouping = wide.columns[: len(keys) + len(LEVEL)]
-    return wide.unpivot(grouping, [metric.name for metric in metrics], "metric", "value")
+    counted, free = by_kind(metrics)
+    parts = [Tally(counted).evaluate(events, keys, slices)] if counted else []
+    if free:
+        wide = by_level(events, slices).groupBy(*keys, *LEVEL).agg(*[metric.aggregate() for metric in free])
+        grouping = wide.columns[: len(keys) + len(LEVEL)]
+        parts.append(wide.unpivot(grouping, [metric.name for metric in free], "metric", "value"))
+    return reduce(DataFrame.unionByName, parts)
 
 
 @contextmanager

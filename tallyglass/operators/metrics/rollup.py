@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -12,6 +12,7 @@ from tallyglass.functions.clock import event_bucket, event_date, hour_minute, mi
 from tallyglass.functions.numeric import rounded_percent
 from tallyglass.operators.metrics.measures import MEASURES, measure
 from tallyglass.periods import BUCKET, DAY, Period, seconds, to_epoch
+from tallyglass.zones import UTC_ZONE, Zone
 
 ROLLUP_COUNTS = ("users_feed", "likes", "views", "users_msg", "messages")
 ROLLUP_METRICS = (*ROLLUP_COUNTS, "ctr_pct")
@@ -22,6 +23,10 @@ def bucket_measures(activity: DataFrame, *keys: str) -> DataFrame:
     return measure(activity, *keys, event_bucket())
 
 
+def event_dates(activity: DataFrame, zone: Zone = UTC_ZONE) -> list[date]:
+    return sorted(activity.agg(F.collect_set(zone.date())).first()[0])
+
+
 def dates_of(buckets: DataFrame) -> DataFrame:
     return buckets.select(event_date("bucket_time")).distinct()
 
@@ -46,6 +51,18 @@ def period_buckets(spark: SparkSession, period: Period) -> DataFrame:
     return marks.select(F.timestamp_seconds("id").alias("bucket_time"))
 
 
+def each_bucket(periods: Sequence[Period]) -> Column:
+    """A generator of every ``bucket_time`` of periods that begin on a quarter hour and aren't empty."""
+    step = seconds(BUCKET)
+    marks = [f"sequence({to_epoch(p.start)}L, {to_epoch(p.end) - 1}L, {step}L)" for p in periods]
+    all_marks = F.flatten(F.expr(f"array({', '.join(marks)})").cast("array<array<long>>"))
+    return F.explode(F.transform(all_marks, lambda mark: F.timestamp_seconds(mark))).alias("bucket_time")
+
+
+def count_buckets(periods: Sequence[Period]) -> int:
+    return sum((period.end - period.start) // BUCKET for period in periods)
+
+
 def fill_buckets(measures: DataFrame, buckets: DataFrame) -> DataFrame:
     """Exactly the given buckets, with zeros where there are no measures."""
     return buckets.join(measures, "bucket_time", "left").fillna(0)

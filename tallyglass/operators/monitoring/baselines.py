@@ -8,26 +8,26 @@ An empty bucket has counts of 0, but an empty baseline is null.
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyglass.functions.clock import event_bucket, second_of_day, shift
+from tallyglass.functions.clock import second_of_day
 from tallyglass.operators.metrics.catalog import CATALOG, Metric
-from tallyglass.operators.metrics.formulas import FormulaMetric, evaluate_formulas
-from tallyglass.operators.metrics.rollup import date_buckets, dates_of, on_dates
+from tallyglass.operators.metrics.rollup import date_buckets, on_dates
 from tallyglass.operators.metrics.slices import LEVEL, Slice, with_listed_levels
 from tallyglass.operators.monitoring.windows import (
     BASELINE_DAYS,
     DAYS_AGO,
     WINDOW_BUCKETS,
     dates_with_events,
-    sum_windows,
     window_has_events,
     window_measures,
 )
-from tallyglass.periods import BUCKET, DAY, HOUR, seconds
+from tallyglass.periods import ALL_TIME, HOUR, Period, joined, seconds
 from tallyglass.session import materialize
+from tallyglass.zones import UTC_ZONE, Zone
 
 VALUE_COLUMNS = tuple(f"day_{days}_value" for days in DAYS_AGO)
 
@@ -39,6 +39,11 @@ def is_monitored(time: Column | str = "bucket_time") -> Column:
     return second_of_day(time) >= seconds(QUIET_UNTIL)
 
 
+def monitored_periods(dates: Iterable[date], zone: Zone = UTC_ZONE, during: Period = ALL_TIME) -> list[Period]:
+    """What ``during`` holds of the zone's dates after their quiet hour."""
+    return joined(zone.period(day, day, since=QUIET_UNTIL).overlap(during) for day in dates)
+
+
 def monitored_buckets(windows: DataFrame) -> DataFrame:
     """Every bucket after the quiet hour of every date with an event."""
     return date_buckets(dates_with_events(windows)).where(is_monitored())
@@ -79,30 +84,6 @@ def values_of_any_level(activity: DataFrame, slices: Sequence[Slice], metrics: I
     return window_values(on_dates(comparable, dates_with_events(windows)), metrics)
 
 
-def formula_values(events: DataFrame, slices: Sequence[Slice], metrics: Sequence[FormulaMetric]) -> DataFrame:
-    """Like ``values_of_any_level`` for formula metrics, which are evaluated on each whole window."""
-    # An event lies in its own bucket and in three baseline windows, which serve both baselines.
-    windows = "stack(4, false, 0, true, -1, true, 0, true, 1) AS (is_baseline, offset)"
-    centre = shift(event_bucket(), F.col("offset") * seconds(BUCKET)).alias("centre")
-    serves = F.when(F.col("is_baseline"), F.lit(list(BASELINE_DAYS))).otherwise(F.lit([0]))
-    spread = materialize(
-        evaluate_formulas(events.selectExpr("*", windows), [centre, "is_baseline"], metrics, slices)
-        .withColumn("days_ago", F.explode(serves))
-        .withColumn("bucket_time", shift("centre", F.col("days_ago") * seconds(DAY)))
-    )
-    values = sum_windows(spread.where(is_monitored()), [*LEVEL, "metric"], ["value"])
-
-    is_ratio = F.col("metric").isin([metric.name for metric in metrics if metric.is_ratio])
-    current, *baselines = VALUE_COLUMNS
-    scaled = values.dropna(subset=baselines).withColumns(
-        {
-            current: F.coalesce(current, F.when(~is_ratio, 0.0)),
-            **{name: F.col(name) / F.when(is_ratio, 1).otherwise(WINDOW_BUCKETS) for name in baselines},
-        }
-    )
-    return on_dates(scaled, dates_of(spread.where("days_ago = 0")))
-
-
 def _value_sql(metric: Metric, days_ago: int) -> str:
     window = f"day_{days_ago}_"
     value = metric.value_sql(window)

@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyglass.periods import WEEK, seconds
@@ -55,9 +55,10 @@ def _fire_by_week(candidates: DataFrame, keys: Sequence[str], cooldown_seconds:
         last = F.aggregate(times, first, lambda last, t: F.when(may_fire(t, last), t).otherwise(last))
         return F.struct(first.alias("first"), last.alias("last"))
 
-    def after_week(last_fired: Column, outcomes: Column) -> Column:
-        possible = F.filter(outcomes, lambda each: may_fire(each["first"], last_fired))
-        return F.coalesce(F.get(possible, 0)["last"], last_fired)
+    def after_week(last_fired: Column, week: Column) -> Column:
+        latest = F.element_at(last_fired, -1)
+        possible = F.filter(week["outcomes"], lambda each: may_fire(each["first"], latest))
+        return F.array_append(last_fired, F.coalesce(F.get(possible, 0)["last"], latest))
 
     def record(fired: Column, time: Column) -> Column:
         fires = may_fire(time, F.element_at(fired, -1))
@@ -70,10 +71,10 @@ def _fire_by_week(candidates: DataFrame, keys: Sequence[str], cooldown_seconds:
     # An earlier alert can hold back only the candidates within one cooldown of the week's first.
     n_held_back = F.size(F.filter(times, lambda t: ~may_fire(t, times[0])))
     outcomes = F.transform(F.slice(times, 1, n_held_back + 1), outcome)
-    earlier = Window.partitionBy(*keys).orderBy("week").rowsBetween(Window.unboundedPreceding, -1)
-    last_before = F.aggregate("earlier_outcomes", F.lit(_NEVER), after_week)
-    return (
-        weeks.withColumn("outcomes", outcomes)
-        .withColumn("earlier_outcomes", F.collect_list("outcomes").over(earlier))
-        .select(*keys, times, F.aggregate(times, F.array(last_before), record).alias("fired"))
+    summaries = F.sort_array(F.collect_list(F.struct("week", outcomes.alias("outcomes")))).alias("summaries")
+    last_before = F.aggregate("summaries", F.array(F.lit(_NEVER)), after_week)
+    starts = F.arrays_zip(F.col("summaries.week").alias("week"), last_before.alias("last_before"))
+    chained = weeks.groupBy(*keys).agg(summaries).select(*keys, F.inline(starts))
+    return weeks.join(chained, [*keys, "week"]).select(
+        *keys, times, F.aggregate(times, F.array("last_before"), record).alias("fired")
     )

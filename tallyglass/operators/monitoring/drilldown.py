@@ -4,14 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import date, datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyglass.functions.clock import bucket_start, event_bucket, event_date, hour_minute, shift, utc_date
-from tallyglass.operators.joins import BROADCAST_ROW_LIMIT
+from tallyglass.operators.joins import broadcast_if_small, row_weight
 from tallyglass.operators.metrics.catalog import CATALOG, evaluate_catalog
+from tallyglass.operators.metrics.formulas import Formula, by_log, evaluate_formulas
 from tallyglass.operators.metrics.measures import counter_sums
 from tallyglass.operators.metrics.slices import LEVEL, TOTAL, Slice, by_level
 from tallyglass.operators.monitoring.baselines import QUIET_UNTIL, is_monitored
@@ -23,9 +25,10 @@ from tallyglass.operators.monitoring.windows import (
     periods_read_for,
     seasonal_readings,
 )
-from tallyglass.periods import BUCKET, DAY, NEVER, Period, date_of, from_epoch, open_bucket, start_of
+from tallyglass.periods import BUCKET, DAY, NEVER, Period, date_of, joined, open_bucket, start_of
 from tallyglass.session import materialize
 from tallyglass.sources.alert_log import SERIES
+from tallyglass.zones import UTC_ZONE, Zone
 
 ADDITIVE_METRICS = ("likes", "views", "messages")
 
@@ -54,58 +57,75 @@ def overlay(activity: DataFrame, as_of: datetime, slices: Sequence[Slice]) -> Da
 
 @dataclass(frozen=True)
 class FiredAlerts:
-    """The fired alerts of a log on some slices and metrics. ``span`` covers all their buckets."""
+    """The fired alerts of a log on some slices and metrics, and the ``dates`` on which they lie in a zone.
+
+    ``weight`` is their number, one with a long level counting as several.
+    """
 
     rows: DataFrame
-    count: int
-    span: Period
+    weight: int
+    dates: Sequence[date]
     slices: Sequence[Slice]
     metrics: Sequence[str]
+    formulas: Sequence[Formula]
+    zone: Zone
+
+    @classmethod
+    def of(cls, log: DataFrame, slices: Sequence[Slice], metrics: Sequence[str] = tuple(CATALOG)) -> FiredAlerts:
+        return cls.of_distinct(materialize(fired_alerts(log)), slices, metrics)
 
     @classmethod
-    def of(
-        cls, log: DataFrame, slices: Sequence[Slice], metrics: Sequence[str] = tuple(CATALOG)
+    def of_distinct(
+        cls,
+        fired: DataFrame,
+        slices: Sequence[Slice],
+        metrics: Sequence[str],
+        formulas: Sequence[Formula] = (),
+        zone: Zone = UTC_ZONE,
     ) -> FiredAlerts:
-        wanted = F.col("slice").isin([each.name for each in slices]) & F.col("metric").isin(*metrics)
+        """From one row per alert, in a table that is cheap to read again."""
+        names = [*metrics, *(formula.name for formula in formulas)]
+        wanted = F.col("slice").isin([each.name for each in slices]) & F.col("metric").isin(names)
         is_total = F.col("slice") == TOTAL.name
-        rows = materialize(
-            fired_alerts(log.where(wanted)).select(
-                F.col("bucket_time").alias("alert_time"),
-                "slice",
-                F.when(is_total, TOTAL.levels[0]).otherwise(F.col("group_level")).alias("group_level"),
-                F.col("group_level").alias("logged_level"),
-                "metric",
-            )
+        rows = fired.where(wanted).select(
+            F.col("bucket_time").alias("alert_time"),
+            "slice",
+            F.when(is_total, TOTAL.levels[0]).otherwise(F.col("group_level")).alias("group_level"),
+            F.col("group_level").alias("logged_level"),
+            "metric",
         )
-        time = F.unix_seconds("alert_time")
-        count, first, last = rows.agg(F.count("*"), F.min(time), F.max(time)).first()
-        span = Period(from_epoch(first), from_epoch(last + 1) + BUCKET) if count else NEVER
-        return cls(rows, count, span, slices, metrics)
+        weight, dates = rows.agg(F.sum(row_weight("logged_level")), F.collect_set(zone.date("alert_time"))).first()
+        return cls(rows, weight or 0, dates, slices, metrics, formulas, zone)
 
     @property
     def chart_periods(self) -> list[Period]:
         """The events that ``charts`` needs."""
-        dates = Period.of_dates(self.span.first_date, self.span.last_date)
-        return [dates.earlier(days * DAY) for days in DAYS_AGO]
+        shown = {day - days * DAY for day in self.dates for days in DAYS_AGO}
+        return joined(self.zone.period(day, day) for day in shown) or [NEVER]
 
     @property
     def breakdown_periods(self) -> list[Period]:
         """The events that ``top_cities`` needs."""
-        return periods_read_for(self.span, _YESTERDAY)
+        days = (self.zone.period(day, day).widened(BUCKET) for day in self.dates)
+        return joined(period for day in days for period in periods_read_for(day, _YESTERDAY)) or [NEVER]
 
     def charts(self, activity: DataFrame) -> DataFrame:
         """Each alert's metric through its own day up to the alert, the day before and a week before."""
         wanted = self.rows.withColumn("days_ago", F.explode(F.lit(list(DAYS_AGO)))).withColumn(
-            "event_date", F.date_sub(utc_date("alert_time"), F.col("days_ago"))
+            "event_date", F.date_sub(self.zone.date("alert_time"), F.col("days_ago"))
         )
-        keys = [*LEVEL, "event_date"]
-        events = by_level(activity.where(is_monitored("event_time")).select("*", event_date()), self.slices)
-        # With few alerts, unwanted events are dropped before the shuffle; otherwise by the join below.
-        if self.count * len(DAYS_AGO) <= BROADCAST_ROW_LIMIT:
-            events = events.join(F.broadcast(wanted.select(*keys)), keys, "left_semi")
-        values = evaluate_catalog(events, [event_bucket(), *keys], self.metrics)
+        wanted, keys = broadcast_if_small(wanted, self.weight * len(DAYS_AGO)), [*LEVEL, "event_date"]
+        monitored = activity.where(is_monitored(self.zone.wall_clock("event_time")))
+        shown = monitored.withColumn("event_date", self.zone.date())
+        parts = [
+            evaluate_formulas(events, [event_bucket(), "event_date"], own, self.slices)
+            for events, own in by_log(shown, self.formulas)
+        ]
+        if self.metrics:
+            events = by_level(shown, self.slices).join(wanted, keys, "left_semi")
+            parts.append(evaluate_catalog(events, [event_bucket(), *keys], self.metrics))
         return (
-            wanted.join(values, [*keys, "metric"])
+            wanted.join(reduce(DataFrame.unionByName, parts), [*keys, "metric"])
             .where("bucket_time <= alert_time")
             .withColumn("group_level", F.col("logged_level"))
             .select("alert_time", *SERIES, "bucket_time", "days_ago", "value")
@@ -136,17 +156,15 @@ class FiredAlerts:
             .withColumn("bucket_time", F.explode(F.array(*reached)))
             .where("bucket_time < until")
         )
-        events = by_level(activity.where("city IS NOT NULL"), self.slices)
-        moment = [*LEVEL, "city", "event_time"]
-        # Few alerts go to the events. Otherwise the events are summed before they are shuffled.
-        if self.count * len(readings) * len(reached) <= BROADCAST_ROW_LIMIT:
-            wanted = F.broadcast(wanted)
-        else:
-            events = events.groupBy(*moment).agg(*counter_sums())
+        wanted = broadcast_if_small(wanted, self.weight * len(readings) * len(reached))
+        moment = [*LEVEL, "bucket_time", "city", "event_time"]
         return (
-            events.unpivot(moment, list(self.metrics), "metric", "n_rows")
+            by_level(activity.where("city IS NOT NULL").select("*", event_bucket()), self.slices)
+            .join(wanted, [*LEVEL, "bucket_time"], "left_semi")
+            .groupBy(*moment)
+            .agg(*counter_sums())
+            .unpivot(moment, list(self.metrics), "metric", "n_rows")
             .where("n_rows > 0")
-            .select("*", event_bucket())
             .join(wanted, [*LEVEL, "metric", "bucket_time"])
             .where("since <= event_time AND event_time < until")
             .groupBy(*_ALERT, "city")

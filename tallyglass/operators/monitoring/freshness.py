@@ -23,8 +23,8 @@ def bucket_before(newest_event: Column | str) -> Column:
 
 def last_closed_bucket(rows: DataFrame) -> datetime | None:
     """The bucket to judge if these raw rows are all there is, or None without rows."""
-    start = rows.agg(F.unix_seconds(bucket_before(F.max("event_time")))).first()[0]
-    return None if start is None else from_epoch(start)
+    newest = rows.orderBy(F.desc("event_time")).select(F.unix_seconds(bucket_before("event_time"))).first()
+    return None if newest is None else from_epoch(newest[0])
 
 
 def replay_runs(rows: DataFrame, run_offset: timedelta = RUN_OFFSET) -> DataFrame:

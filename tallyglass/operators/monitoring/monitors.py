@@ -1,144 +1,96 @@
-"""Monitors: which series the two-baseline detector watches, and the log rows that it produces."""
+"""Judging the watched series with the two-baseline detector, and the log rows that this produces."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
 from datetime import timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyglass.functions.numeric import NOISE
 from tallyglass.operators.joins import broadcast_if_small
-from tallyglass.operators.metrics.catalog import CATALOG, CORE_FEED_METRICS, MESSENGER_METRICS, metric_label
-from tallyglass.operators.metrics.slices import CITY, OS, TOTAL, Slice
-from tallyglass.operators.monitoring.baselines import (
-    VALUE_COLUMNS,
-    monitored_buckets,
-    values_of_listed_levels,
-)
+from tallyglass.operators.metrics.catalog import CATALOG
+from tallyglass.operators.metrics.rollup import count_buckets, each_bucket, event_dates
+from tallyglass.operators.metrics.slices import LEVEL
+from tallyglass.operators.monitoring.baselines import monitored_periods, window_values
 from tallyglass.operators.monitoring.cooldown import COOLDOWN, replay_cooldown
-from tallyglass.operators.monitoring.seasonal import (
-    DEFAULT_THRESHOLD,
-    DIFF_COLUMNS,
-    STANDARD_THRESHOLD,
-    strays,
-    with_diffs,
-)
-from tallyglass.operators.monitoring.windows import window_measures
-from tallyglass.session import local_table, materialize
+from tallyglass.operators.monitoring.formula_windows import formula_values
+from tallyglass.operators.monitoring.seasonal import strays, with_diffs
+from tallyglass.operators.monitoring.watch_list import WatchList
+from tallyglass.operators.monitoring.windows import one_bucket_measures, window_measures
+from tallyglass.periods import Period, within
+from tallyglass.session import materialize
 from tallyglass.sources.alert_log import EVALUATION_KEY, SERIES
 from tallyglass.sources.schemas import ALERTS_LOG
+from tallyglass.zones import UTC_ZONE, Zone
 
-KNOWN_SLICES = {each.name: each for each in (TOTAL, OS, CITY)}
-MAX_MONITORS = 10_000
-
-_WATCH_LIST = (
-    "monitor_id bigint, slice string, group_level string, listed_as string, metric string, "
-    "threshold double"
-)
-
-
-@dataclass(frozen=True)
-class Monitor:
-    """Catalogue metrics to watch on the listed levels of one slice."""
-
-    monitor_id: int
-    slice: Slice
-    metrics: tuple[str, ...]
-    threshold: float = DEFAULT_THRESHOLD
-
-    def measured_level(self, listed: str) -> str:
-        """The total slice has one level, under whatever name a monitor lists it."""
-        return TOTAL.levels[0] if self.slice.name == TOTAL.name else listed
-
-
-STANDARD_MONITORS = (
-    Monitor(1, TOTAL, CORE_FEED_METRICS, STANDARD_THRESHOLD),
-    Monitor(2, OS, CORE_FEED_METRICS, STANDARD_THRESHOLD),
-    Monitor(3, TOTAL, MESSENGER_METRICS, STANDARD_THRESHOLD),
-)
-
-
-def parse_monitors(specs: DataFrame) -> tuple[list[Monitor], list[str]]:
-    """The monitors of a settings table, and a complaint about every unknown slice or metric."""
-    rows = specs.take(MAX_MONITORS + 1)
-    if len(rows) > MAX_MONITORS:
-        raise ValueError(f"more than {MAX_MONITORS} monitors: run them in several parts")
-    monitors, complaints = [], []
-    for row in sorted(rows, key=lambda row: row.monitor_id):
-        levels = tuple(level for level in dict.fromkeys(row.group_levels) if level is not None)
-        listed = dict.fromkeys(row.metrics)
-        metrics = tuple(name for name in listed if name in CATALOG)
-        unknown = [f"metric {name!r}" for name in listed if name not in CATALOG]
-        if row.slice not in KNOWN_SLICES:
-            unknown.append(f"slice {row.slice!r}")
-        elif levels and metrics:
-            watched = replace(KNOWN_SLICES[row.slice], levels=levels)
-            threshold = DEFAULT_THRESHOLD if row.threshold is None else row.threshold
-            monitors.append(Monitor(row.monitor_id, watched, metrics, threshold))
-        complaints += [f"monitor {row.monitor_id} names unknown {what}" for what in unknown]
-    return monitors, complaints
-
-
-def slices_of(monitors: Sequence[Monitor]) -> list[Slice]:
-    """The total, and each watched slice once with all its watched levels: one scan serves all."""
-    slices = {TOTAL.name: TOTAL}
-    for monitor in monitors:
-        known = slices.get(monitor.slice.name, replace(monitor.slice, levels=()))
-        levels = dict.fromkeys([*known.levels, *map(monitor.measured_level, monitor.slice.levels)])
-        slices[known.name] = replace(known, levels=tuple(levels))
-    return list(slices.values())
-
-
-def evaluate_monitors(windows: DataFrame, buckets: DataFrame, monitors: Sequence[Monitor]) -> DataFrame:
-    """Values, diffs and whether they ``stray``, per monitor, level, metric and given bucket.
-
-    ``windows`` are the window measures of ``slices_of(monitors)``.
+
+def evaluate(activity: DataFrame, watch: WatchList, judged: Sequence[Period]) -> DataFrame:
+    """``judge_values`` from the events of ``periods_read_for`` the judged periods, or of all history."""
+    parts = [formula_values(activity, watch.slices, watch.formulas)] if watch.formulas else []
+    if watch.built_in or not parts:
+        unlisted = any(each.levels is None for each in watch.slices)
+        levels = broadcast_if_small(watch.measured().select(*LEVEL), watch.weight) if unlisted else None
+        if count_buckets(judged) == 1:
+            windows = one_bucket_measures(activity, watch.slices, judged[0], levels)
+        else:
+            windows = window_measures(activity, watch.slices, levels)
+        parts.append(window_values(windows, watch.built_in or CATALOG))
+    return judge_values(reduce(DataFrame.unionByName, parts), watch, judged)
+
+
+def evaluate_history(activity: DataFrame, watch: WatchList, zone: Zone = UTC_ZONE) -> DataFrame:
+    """``evaluate`` for every monitored bucket of every date with an event."""
+    return evaluate(activity, watch, monitored_periods(event_dates(activity, zone), zone))
+
+
+def judge_values(values: DataFrame, watch: WatchList, judged: Sequence[Period]) -> DataFrame:
+    """Values, diffs and whether they ``stray``, for every row of the watch list and judged bucket.
+
+    ``values`` has the watched metrics of watched levels, wherever a window has events.
     """
-    watched = [
-        (m.monitor_id, m.slice.name, m.measured_level(level), level, metric, m.threshold)
-        for m in monitors
-        for level in m.slice.levels
-        for metric in m.metrics
-    ]
-    watch_list = local_table(windows.sparkSession, watched, _WATCH_LIST)
-    values = values_of_listed_levels(windows, buckets, slices_of(monitors), CATALOG)
+    most_values = (watch.weight + 1) * len(watch.built_in + watch.formulas) * count_buckets(judged)
+    wanted = broadcast_if_small(values.where(within("bucket_time", judged)), most_values)
+    complete = (
+        watch.measured()
+        .select("*", each_bucket(judged))
+        .join(wanted, list(EVALUATION_KEY), "left")
+        .withColumn("day_0_value", F.coalesce("day_0_value", F.when(~F.col("is_ratio"), 0.0)))
+    )
     return (
-        with_diffs(values.join(broadcast_if_small(watch_list, len(watched)), list(SERIES)))
-        .withColumns({"group_level": F.col("listed_as"), "stray": strays(F.col("threshold") - NOISE)})
-        .drop("listed_as", "threshold")
+        with_diffs(complete)
+        .withColumns({"group_level": F.col("listed_as"), "stray": strays(F.col("threshold"))})
+        .drop("listed_as", "threshold", "is_ratio")
     )
 
 
-def evaluate_history(activity: DataFrame, monitors: Sequence[Monitor]) -> DataFrame:
-    """``evaluate_monitors`` for every monitored bucket of every date with an event."""
-    windows = materialize(window_measures(activity, slices_of(monitors)))
-    return evaluate_monitors(windows, monitored_buckets(windows), monitors)
-
-
 def to_log_rows(
     evaluations: DataFrame, earlier_log: DataFrame | None = None, cooldown: timedelta = COOLDOWN
 ) -> DataFrame:
-    """Apply the cooldown and give rows in the alert log's form, where unknown numbers are 0.
+    """Apply the cooldown to one evaluation per series and bucket, and give rows in the alert log's form.
 
-    A series that several monitors watch is logged once, and is a candidate if it strays for any.
     ``earlier_log`` holds log rows from before the first evaluated bucket, whose alerts may still
     be cooling down.
     """
-    of_series = evaluations.groupBy(*EVALUATION_KEY, *VALUE_COLUMNS, *DIFF_COLUMNS)
-    evaluations = materialize(of_series.agg(F.bool_or("stray").alias("stray")))
+    evaluations = materialize(evaluations)
     candidates = evaluations.where("stray").select(*EVALUATION_KEY)
     if earlier_log is not None:
         fired_before = earlier_log.where("is_alert = 1").groupBy(*SERIES)
         last_alerts = fired_before.agg(F.max("bucket_time").alias("bucket_time"))
         candidates = candidates.unionByName(last_alerts)
     verdicts = replay_cooldown(candidates, SERIES, cooldown)
+    return _in_log_form(evaluations.join(verdicts, list(EVALUATION_KEY), "left"))
+
+
+def one_bucket_log_rows(evaluations: DataFrame, cooling_log: DataFrame) -> DataFrame:
+    """``to_log_rows`` for a single bucket, given the log rows less than one cooldown before it."""
+    cooling = cooling_log.where("is_alert = 1").select(F.struct(*SERIES).alias("cooling"))
+    is_held_back = cooling.where(F.col("cooling") == F.col("series").outer()).exists()
+    return _in_log_form(evaluations.withColumn("series", F.struct(*SERIES)).withColumn("fired", ~is_held_back))
+
+
+def _in_log_form(verdicts: DataFrame) -> DataFrame:
+    """The log writes 0 for an unknown number."""
     is_alert = F.when(F.col("stray") & F.col("fired"), 1).otherwise(0)
-    return (
-        evaluations.join(verdicts, list(EVALUATION_KEY), "left")
-        .withColumns({"metric_name": metric_label(), "is_alert": is_alert})
-        .select(*ALERTS_LOG.columns)
-        .fillna(0)
-    )
+    return verdicts.withColumn("is_alert", is_alert).select(*ALERTS_LOG.columns).fillna(0)

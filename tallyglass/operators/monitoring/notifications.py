@@ -20,13 +20,14 @@ def fired_alerts(log: DataFrame) -> DataFrame:
 
 
 def route_alerts(
-    log: DataFrame, owners: DataFrame, links: DataFrame, dashboard: str = ALERT_DASHBOARD
+    alerts: DataFrame, owners: DataFrame, links: DataFrame, dashboard: str = ALERT_DASHBOARD
 ) -> DataFrame:
-    """One ``message`` per fired alert, with its chart and the owners of its metric and slice."""
+    """A ``message`` for each of distinct fired alerts, with its chart and the owners of its metric and slice."""
 
-    def owner_of(kind: str) -> DataFrame:
-        of_kind = owners.where(F.col("kind") == kind)
-        return of_kind.select(F.col("name").alias(kind), F.col("owner").alias(f"{kind}_owner"))
+    def with_owner(rows: DataFrame, kind: str) -> DataFrame:
+        # Both lookups read the whole table under one key, and so share a single copy of it.
+        by_subject = owners.select(F.array("kind", "name").alias("subject"), F.col("owner").alias(f"{kind}_owner"))
+        return rows.withColumn("subject", F.array(F.lit(kind), kind)).join(by_subject, "subject", "left")
 
     charts = links.select("slice", "metric", F.col("url").alias("chart_url"))
     mentions = F.concat_ws(" ", "metric_owner", "slice_owner")
@@ -38,10 +39,9 @@ def route_alerts(
         F.when(mentions != "", F.concat(F.lit("Please take a look: "), mentions)),
     ]
     return (
-        fired_alerts(log)
-        .join(charts, ["slice", "metric"], "left")
-        .join(owner_of("metric"), "metric", "left")
-        .join(owner_of("slice"), "slice", "left")
+        alerts.join(charts, ["slice", "metric"], "left")
+        .transform(with_owner, "metric")
+        .transform(with_owner, "slice")
         .select(
             *EVALUATION_KEY,
             "chart_url",

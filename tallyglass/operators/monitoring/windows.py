@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tallyglass.functions.clock import CLOSING_DELAY, event_bucket, shift
 from tallyglass.operators.metrics.measures import AUDIENCES, MEASURES, audience_counts, counter_sums, per_user
 from tallyglass.operators.metrics.rollup import dates_of
-from tallyglass.operators.metrics.slices import LEVEL, Slice
+from tallyglass.operators.metrics.slices import LEVEL, Slice, by_level
 from tallyglass.periods import BUCKET, DAY, Period, seconds
 from tallyglass.sources.activity import COUNTERS
 
@@ -84,25 +84,40 @@ def dates_with_events(windows: DataFrame) -> DataFrame:
     return dates_of(windows.where(window_has_events(0)))
 
 
-def window_measures(activity: DataFrame, slices: Sequence[Slice]) -> DataFrame:
+def buckets_away(visitor: Sequence[str]) -> Column:
+    """The buckets since the visitor's previous row, and at most those of a window."""
+    time = F.unix_seconds("bucket_time")
+    previous = F.lag(time).over(Window.partitionBy(*visitor).orderBy("bucket_time"))
+    return F.least((time - previous) / seconds(BUCKET), F.lit(WINDOW_BUCKETS))
+
+
+def window_measures(activity: DataFrame, slices: Sequence[Slice], levels: DataFrame | None = None) -> DataFrame:
     """The measures of all three windows, for each level and bucket with an event in any of them.
 
     Distinct users become additive by counting a user only in their first bucket of a window. That
     is any bucket where the user had been away for more buckets than the window has before it.
 
     Events outside the first slice's levels are kept under a null level, so that the result still
-    tells which dates had any event.
+    tells which dates had any event. A table of ``levels`` restricts the result to those.
     """
     users = per_user(activity, "log_name", event_bucket(), *[each.level() for each in slices])
     kept = ["log_name", "bucket_time", "user_id", *COUNTERS]
     visits = users.unpivot(kept, [each.name for each in slices], *LEVEL).where(
         F.col("group_level").isNotNull() | (F.col("slice") == slices[0].name)
     )
+    traits = {"away": buckets_away(_VISITOR)}
+    return _sum_visits(_on_levels(visits, levels), traits, is_seen="true", is_first="away > place")
 
-    time = F.unix_seconds("bucket_time")
-    previous = F.lag(time).over(Window.partitionBy(*_VISITOR).orderBy("bucket_time"))
-    away = F.least((time - previous) / seconds(BUCKET), F.lit(WINDOW_BUCKETS))
-    return _sum_visits(visits, {"away": away}, is_seen="true", is_first="away > place")
+
+def one_bucket_measures(
+    activity: DataFrame, slices: Sequence[Slice], bucket: Period, levels: DataFrame | None = None
+) -> DataFrame:
+    """``window_measures`` of a single bucket. Its windows don't overlap, so two aggregations suffice."""
+    windows = zip(DAYS_AGO, periods_read_for(bucket), strict=True)
+    days_ago = F.coalesce(*[F.when(period.contains("event_time"), days) for days, period in windows])
+    users = per_user(_on_levels(by_level(activity, slices), levels), *LEVEL, days_ago.alias("days_ago"))
+    is_user = {audience: (F.col(counter) > 0).cast("int") for audience, counter in AUDIENCES.items()}
+    return sum_windows(users.withColumns({**is_user, "bucket_time": F.lit(bucket.start)}), LEVEL, MEASURES)
 
 
 def window_measures_at_close(visits: DataFrame) -> DataFrame:
@@ -142,6 +157,10 @@ def window_measures_at_close(visits: DataFrame) -> DataFrame:
     )
 
 
+def _on_levels(rows: DataFrame, levels: DataFrame | None) -> DataFrame:
+    return rows if levels is None else rows.join(levels, list(LEVEL), "left_semi")
+
+
 def _sum_visits(visits: DataFrame, traits: Mapping[str, Column], is_seen: str, is_first: str) -> DataFrame:
     """Sum users' rows into windows, under two SQL conditions on the traits and on the reading.
 

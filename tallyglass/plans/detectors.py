@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyglass.jobs import alerts, monitor
 from tallyglass.operators.metrics.catalog import CATALOG, CORE_FEED_METRICS, FEED_COUNTS
+from tallyglass.operators.metrics.formulas import Formula
 from tallyglass.operators.metrics.rollup import activity_rollup, to_series
-from tallyglass.operators.metrics.slices import CITY, MONITORED_SLICES
+from tallyglass.operators.metrics.slices import CITY, MONITORED_SLICES, TOTAL, Slice
 from tallyglass.operators.monitoring import backtests, baselines
 from tallyglass.operators.monitoring.baselines import VALUE_COLUMNS
 from tallyglass.operators.monitoring.day_ago import judge_day_ago, with_day_ago_value
@@ -16,9 +19,11 @@ from tallyglass.operators.monitoring.freshness import replay_runs
 from tallyglass.operators.monitoring.iqr import IqrDetector
 from tallyglass.operators.monitoring.monitors import evaluate_history
 from tallyglass.operators.monitoring.seasonal import DIFF_COLUMNS, STANDARD_THRESHOLD, strays, with_diffs
-from tallyglass.plans.metrics import CONTENT_METRICS
-from tallyglass.plans.scenario import AS_OF
-from tallyglass.sources.alert_log import EVALUATION_KEY
+from tallyglass.operators.monitoring.watch_list import Monitor, WatchList
+from tallyglass.plans.metrics import CONTENT_METRICS, LIKERS, PLATFORM, RECEIVERS, VIEWS_PER_POST
+from tallyglass.plans.scenario import AS_OF, ON_CALL
+from tallyglass.sources.alert_log import EVALUATION_KEY, SERIES
+from tallyglass.sources.outbox import read_outbox
 from tallyglass.sources.schemas import FEED
 from tallyglass.sources.store import Store
 from tallyglass.sources.warehouse import Warehouse
@@ -80,7 +85,10 @@ def seasonal_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def seasonal_anomaly(spark: SparkSession, data_dir: str) -> DataFrame:
     """The two-baseline verdict on all of those, at the default threshold and without cooldown."""
-    return with_diffs(seasonal_baseline(spark, data_dir)).withColumn("is_alert", strays().cast("int"))
+    watch = WatchList.of(spark, _monitors(MONITORED_SLICES, tuple(CATALOG)))
+    return evaluate_history(Warehouse(spark, data_dir).activity(), watch).select(
+        *EVALUATION_KEY, *VALUE_COLUMNS, *DIFF_COLUMNS, F.col("stray").cast("int").alias("is_alert")
+    )
 
 
 def seasonal_alerts_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,12 +102,23 @@ def seasonal_alerts_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def custom_metric_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The buckets in which metrics defined by formula stray from both baselines."""
-    events = Warehouse(spark, data_dir).feed_activity()
-    values = with_diffs(baselines.formula_values(events, MONITORED_SLICES, CONTENT_METRICS))
-    straying = values.where(strays(STANDARD_THRESHOLD))
+    watch = WatchList.of(spark, _monitors(MONITORED_SLICES, CONTENT_METRICS, threshold=STANDARD_THRESHOLD))
+    straying = evaluate_history(Warehouse(spark, data_dir).feed_activity(), watch).where("stray")
     return straying.select(*EVALUATION_KEY, *VALUE_COLUMNS, *DIFF_COLUMNS)
 
 
+def formula_monitor_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monitor metrics and slices defined by formula: every evaluation, and who was told of each alert."""
+    monitors = _monitors([TOTAL, PLATFORM], (LIKERS, VIEWS_PER_POST, RECEIVERS), threshold=STANDARD_THRESHOLD)
+    store = Store.scratch(spark)
+    logged = monitor.judge_new_buckets(Warehouse(spark, data_dir), store, monitors, recipient=ON_CALL)
+    return (
+        logged.withColumn("subject", F.array(*SERIES))
+        .join(read_outbox(store), ["bucket_time", "subject"], "left")
+        .select(*EVALUATION_KEY, *VALUE_COLUMNS, "is_alert", "recipient")
+    )
+
+
 def configured_monitors_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """All history under the monitors of the settings table. Faulty settings are logged."""
     warehouse = Warehouse(spark, data_dir)
@@ -126,3 +145,7 @@ def seasonal_weights_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 def latest_closed_bucket(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bucket that every scheduled run would have judged. A growing lag shows a loading stall."""
     return replay_runs(Warehouse(spark, data_dir).log(FEED))
+
+
+def _monitors(slices: Sequence[Slice], metrics: tuple[str | Formula, ...], **settings) -> list[Monitor]:
+    return [Monitor(number, each, metrics, **settings) for number, each in enumerate(slices, start=1)]

@@ -223,7 +223,7 @@ MISSED_EVALUATIONS = monitor_log(
 
 SEASONAL_VERDICTS = f"""
 WITH {EVENTS}, {seasonal_values(_ALL_MONITORED, _MONITORED_GRID)}
-SELECT *, if({strays("0.3::DOUBLE")}, 1, 0) AS is_alert FROM seasonal"""
+SELECT *, if({strays("0.3::DOUBLE - 1e-9")}, 1, 0) AS is_alert FROM seasonal"""
 
 SEASONAL_BASELINES = f"SELECT * EXCLUDE (day_1_diff, day_7_diff, is_alert) FROM ({SEASONAL_VERDICTS})"
 
@@ -251,7 +251,62 @@ compared AS (
            max(value) FILTER (days_ago = 7) / if(is_count, 3, 1) AS day_7_value
     FROM windows {EACH_CONTENT_METRIC} GROUP BY 1, 2, 3, 4
 )
-FROM (SELECT * EXCLUDE is_count, {_DIFFS} FROM compared) WHERE {strays("0.5")}"""
+FROM (SELECT * EXCLUDE is_count, {_DIFFS} FROM compared) WHERE {strays("0.5 - 1e-9")}"""
+
+_PLATFORM_EVENTS = """(
+    SELECT 'total' AS slice, 'total' AS group_level, * FROM app_events
+    UNION ALL SELECT 'platform', 'mobile', * FROM app_events WHERE os IN ('iOS', 'Android')
+    UNION ALL SELECT 'platform', 'web', * FROM app_events WHERE os = 'Web'
+)"""
+
+FORMULA_MONITOR_LOG = f"""
+WITH RECURSIVE {EVENTS},
+judged AS (FROM {_MONITORED_GRID}),
+windows AS (
+    FROM (
+        SELECT t, days_ago, slice, group_level, log_name, {CONTENT_METRICS},
+               count(DISTINCT receiver_id)::DOUBLE AS receivers
+        FROM {_window_events(_PLATFORM_EVENTS, "judged")} GROUP BY 1, 2, 3, 4, 5
+    ) UNPIVOT (value FOR metric IN (likers, views_per_post, receivers))
+    WHERE (metric = 'receivers') = (log_name = 'messages')
+),
+expected AS (
+    SELECT *, unnest(['likers', 'views_per_post', 'receivers']) AS metric
+    FROM (
+        SELECT bucket_time AS t, unnest(['total', 'platform', 'platform']) AS slice,
+               unnest(['total', 'mobile', 'web']) AS group_level
+        FROM judged
+    )
+),
+compared AS (
+    SELECT t AS bucket_time, {_SERIES}, metric <> 'views_per_post' AS is_count,
+           coalesce(max(value) FILTER (days_ago = 0), if(is_count, 0, NULL)) AS day_0_value,
+           max(value) FILTER (days_ago = 1) / if(is_count, 3, 1) AS day_1_value,
+           max(value) FILTER (days_ago = 7) / if(is_count, 3, 1) AS day_7_value
+    FROM expected LEFT JOIN windows USING (t, {_SERIES}) GROUP BY 1, 2, 3, 4
+),
+candidates AS MATERIALIZED (FROM (SELECT *, {_DIFFS} FROM compared) WHERE {strays("0.5 - 1e-9")}),
+{fired_chain(_SERIES, "INTERVAL 3 HOUR")}
+SELECT bucket_time, {_SERIES}, coalesce(COLUMNS('^day_'), 0), if(fired_at IS NULL, 0, 1) AS is_alert,
+       if(is_alert = 1, 'on-call', NULL) AS recipient
+FROM compared LEFT JOIN (SELECT *, fired_at AS bucket_time FROM chain) USING (bucket_time, {_SERIES})"""
+
+_TOTAL_STANDARD_SERIES = f"FROM ({_STANDARD_SERIES}) WHERE slice = 'total'"
+_LOCAL_GRID = f"(SELECT bucket_time - INTERVAL 3 HOUR AS bucket_time FROM {grid('local_days', first_slot=4)})"
+
+BUSINESS_DAYS = f"""
+WITH RECURSIVE {EVENTS},
+local_days AS (
+    SELECT (event_time + INTERVAL 3 HOUR)::DATE AS event_date, {COUNTS} FROM app_events GROUP BY 1
+),
+{seasonal_values(_TOTAL_STANDARD_SERIES, _LOCAL_GRID)},
+candidates AS MATERIALIZED (FROM seasonal WHERE {strays("0.5 - 1e-9")}),
+{fired_chain("metric", "INTERVAL 3 HOUR")}
+SELECT event_date AS business_date, metric, {METRIC_VALUE} AS value, count(fired_at) AS alerts,
+       min(fired_at) AS first_alert
+FROM (SELECT *, unnest((SELECT list(metric) FROM watched)) AS metric FROM local_days)
+LEFT JOIN (SELECT *, (fired_at + INTERVAL 3 HOUR)::DATE AS event_date FROM chain) USING (event_date, metric)
+GROUP BY ALL"""
 
 CONFIGURED_VERDICTS = f"""
 WITH {EVENTS},

@@ -10,20 +10,26 @@ from tallyglass.functions.clock import event_bucket, event_date
 from tallyglass.jobs import rollups
 from tallyglass.operators.metrics import audience
 from tallyglass.operators.metrics.catalog import evaluate_catalog
-from tallyglass.operators.metrics.formulas import FormulaMetric, evaluate_formulas
+from tallyglass.operators.metrics.formulas import CountMetric, Distinct, Formula, Total, evaluate_formulas
 from tallyglass.operators.metrics.measures import per_user
 from tallyglass.operators.metrics.slices import CITY, LEVEL, MONITORED_SLICES, TOTAL, Slice, by_level
+from tallyglass.sources.schemas import MESSAGES
 from tallyglass.sources.store import Store
 from tallyglass.sources.warehouse import Warehouse
 
-_POSTS_VIEWED = "count(DISTINCT if(action = 'view', post_id, null))"
-_LIKERS = "count(DISTINCT if(action = 'like', user_id, null))"
+_POSTS_VIEWED = Distinct("if(action = 'view', post_id, null)")
 
+LIKERS = CountMetric("likers", Distinct("if(action = 'like', user_id, null)"), label="Users who liked")
+VIEWS_PER_POST = CountMetric("views_per_post", Total("action = 'view'"), _POSTS_VIEWED, label="Views per post")
+RECEIVERS = CountMetric("receivers", Distinct("receiver_id"), log_name=MESSAGES, label="Users who got messages")
 CONTENT_METRICS = (
-    FormulaMetric("posts_viewed", _POSTS_VIEWED),
-    FormulaMetric("views_per_post", f"try_divide(count_if(action = 'view'), {_POSTS_VIEWED})", is_ratio=True),
-    FormulaMetric("likers", _LIKERS),
-    FormulaMetric("liker_share", f"try_divide({_LIKERS}, count(DISTINCT user_id))", is_ratio=True),
+    CountMetric("posts_viewed", _POSTS_VIEWED),
+    VIEWS_PER_POST,
+    LIKERS,
+    CountMetric("liker_share", LIKERS.numerator, Distinct("user_id")),
+)
+PLATFORM = Slice(
+    "platform", "CASE WHEN os IN ('iOS', 'Android') THEN 'mobile' WHEN os = 'Web' THEN 'web' END", ("mobile", "web")
 )
 DAY_PART = Slice("day_part", "if(pmod(unix_seconds(event_time), 86400) < 6 * 3600, 'night', 'day')")
 
@@ -42,7 +48,7 @@ def metrics_by_slice(spark: SparkSession, data_dir: str) -> DataFrame:
 def custom_metrics_by_slice(
     spark: SparkSession,
     data_dir: str,
-    metrics: Sequence[FormulaMetric] = CONTENT_METRICS,
+    metrics: Sequence[Formula] = CONTENT_METRICS,
     slices: Sequence[Slice] = (TOTAL, CITY, DAY_PART),
 ) -> DataFrame:
     """Feed metrics per date, with both metrics and slices defined by formula."""

@@ -3,9 +3,15 @@
 from datetime import UTC, date, datetime
 
 from tallyglass.periods import Period
+from tallyglass.zones import Zone
 
 AS_OF = datetime(2024, 1, 30, 19, 7, tzinfo=UTC)
 DAILY_LOADS_FROM = date(2024, 1, 28)
+BUSINESS_ZONE = Zone.named("UTC+03:00")
+ON_CALL = "on-call"
+
+# The text export holds the last days of the year before the logs.
+EXPORT_DATES = Period.of_dates(date(2023, 12, 29), date(2023, 12, 31))
 
 AA_WEEK = Period.of_dates(date(2024, 1, 8), date(2024, 1, 14))
 AA_GROUPS = (2, 3)

@@ -9,25 +9,29 @@ import pandas as pd
 import pytest
 
 from tallyglass.jobs import alerts, monitor
-from tallyglass.operators.metrics.slices import TOTAL, by_level
-from tallyglass.operators.monitoring import drilldown
+from tallyglass.operators import joins
+from tallyglass.operators.metrics.formulas import CountMetric, Distinct, FormulaError, FormulaMetric
+from tallyglass.operators.metrics.slices import CITY, TOTAL, Slice, by_level
 from tallyglass.operators.monitoring.cooldown import replay_cooldown
+from tallyglass.operators.monitoring.formula_windows import formula_values
 from tallyglass.operators.monitoring.iqr import IqrDetector
-from tallyglass.operators.monitoring.monitors import Monitor
 from tallyglass.operators.monitoring.notifications import ALERT_DASHBOARD
 from tallyglass.operators.monitoring.seasonal import strays, with_diffs
+from tallyglass.operators.monitoring.watch_list import Monitor
 from tallyglass.operators.monitoring.windows import DAYS_AGO, seasonal_readings, window_measures_at_close
 from tallyglass.periods import BUCKET, DAY, HOUR, WEEK
 from tallyglass.plans import alerts_sql
 from tallyglass.plans.alerts import alert_city_breakdown, alert_drilldown
 from tallyglass.plans.detectors import configured_monitors_run
+from tallyglass.plans.metrics import LIKERS, PLATFORM, RECEIVERS, VIEWS_PER_POST
 from tallyglass.plans.scenario import AS_OF
 from tallyglass.session import local_table
 from tallyglass.sources.activity import to_activity
-from tallyglass.sources.schemas import FEED
+from tallyglass.sources.schemas import FEED, MESSAGES
 from tests.building import MINUTE, at, feed_row, log_row
 from tests.comparing import assert_same, rows_of, run_sql
 from tests.stopping import contents_of, stopped_before_writing, stored
+from tests.work import recorded_work
 
 START = at("2024-01-01")
 JUDGED = at("2024-01-30 18:45")
@@ -142,6 +146,93 @@ def test_monitor_sends_each_alert_once_despite_a_stop(warehouse_of, store):
     assert [row.metric for row in following.collect() if row.is_alert] == ["users_feed"]
 
 
+def test_a_first_run_that_alerts_needs_few_spark_jobs(spark, warehouse_of, store):
+    warehouse = warehouse_of(
+        feed_actions=collapse(),
+        alerts_log=[log_row(JUDGED - HOUR, 1, metric="users_feed")],
+        alert_owners=[{"kind": "metric", "name": "views", "owner": "@example_feed"}],
+    )
+    with recorded_work(spark) as work:
+        monitor.run_monitor(warehouse, store, AS_OF)
+    assert len(stored(store, "outbox")) == 1
+    assert work.n_jobs <= 24
+
+
+@pytest.mark.parametrize("following", ["catch_up", "run_monitor", "send_notifications"])
+def test_each_alert_of_an_interrupted_catch_up_is_sent_once_by_whatever_runs_next(warehouse_of, store, following):
+    warehouse = warehouse_of(feed_actions=collapse(), alerts_log=[log_row(JUDGED - HOUR)])
+    with stopped_before_writing(monitor.ALERT_TOPIC):
+        monitor.catch_up(warehouse, store, AS_OF)
+    moment = {} if following == "send_notifications" else {"as_of": AS_OF + BUCKET}
+    for _ in range(2):
+        getattr(monitor, following)(warehouse, store, **moment)
+    posted = sorted((row["bucket_time"], row["subject"][-1]) for row in stored(store, "outbox"))
+    assert posted == [(JUDGED, "users_feed"), (JUDGED, "views")]
+
+
+def test_formula_metrics_go_through_log_cooldown_charts_and_outbox(warehouse_of, store):
+    viewers = CountMetric("viewers", Distinct("if(action = 'view', user_id, null)"), label="People who viewed")
+    monitors = [Monitor(1, PLATFORM, (viewers, FormulaMetric("top_user", "max(user_id)", is_ratio=True)), 0.8)]
+    warehouse = warehouse_of(
+        feed_actions=collapse() + [feed_row(JUDGED - 9 * BUCKET, user, os="Web") for user in (37, 38, 39)],
+        alert_owners=[{"kind": "slice", "name": "platform", "owner": "@example_web"}],
+    )
+
+    def run(as_of):
+        return monitor.judge_new_buckets(warehouse, store, monitors, as_of, recipient="on-call")
+
+    with stopped_before_writing("alert_charts"):
+        run(AS_OF)
+    run(AS_OF)
+    [posted] = stored(store, "outbox")
+    assert (posted["subject"], posted["recipient"]) == (["platform", "web", "viewers"], "on-call")
+    assert posted["message"].startswith("People who viewed") and posted["message"].endswith("@example_web")
+    charted = {(row["days_ago"], row["value"]) for row in stored(store, "alert_charts")}
+    assert charted == {(0, 1), (0, 3), (0, 10), (1, 10), (7, 10)}
+
+    complete = contents_of(store)
+    assert run(AS_OF).count() == 0 and contents_of(store) == complete
+    following = run(AS_OF + BUCKET)
+    assert following.count() == 4 and following.where("day_1_diff > 0.8 AND is_alert = 0").count() == 1
+
+
+def test_merged_counts_equal_the_same_aggregates_over_whole_windows(awkward):
+    viewed = "count(DISTINCT if(action = 'view', post_id, null))"
+    aggregates = [
+        FormulaMetric("likers", "count(DISTINCT if(action = 'like', user_id, null))"),
+        FormulaMetric("views_per_post", f"try_divide(sum(views), {viewed})", is_ratio=True),
+        FormulaMetric("receivers", "count(DISTINCT receiver_id)", log_name=MESSAGES),
+    ]
+    activity, slices = awkward.activity(), [TOTAL, PLATFORM, CITY]
+    merged = formula_values(activity, slices, [LIKERS, VIEWS_PER_POST, RECEIVERS])
+    assert_same(merged, formula_values(activity, slices, aggregates))
+
+
+@pytest.mark.parametrize(
+    ("watched", "metric", "error", "blamed"),
+    [
+        (TOTAL, "likers", ValueError, "unknown metric 'likers'"),
+        (CITY, "views", ValueError, "lists its levels"),
+        (TOTAL, CountMetric("views", Distinct("post_id")), ValueError, "several definitions"),
+        (TOTAL, CountMetric("reached", Distinct("receiver_id")), FormulaError, "metric reached"),
+        (Slice("group", "exp_group", ("1",)), "messages", FormulaError, "slice group"),
+    ],
+)
+def test_a_monitor_that_cannot_run_is_refused_before_any_write(awkward, store, watched, metric, error, blamed):
+    with pytest.raises(error, match=blamed):
+        monitor.run_monitor(awkward, store, AS_OF, [Monitor(1, watched, ("views", metric))])
+    assert not store.exists("")
+
+
+def test_twelve_thousand_configured_monitors_all_run(spark, warehouse_of):
+    specs = [
+        {"monitor_id": n, "slice": "city", "group_levels": [f"Town {n}"], "metrics": ["views"]} for n in range(12_000)
+    ]
+    warehouse = warehouse_of(feed_actions=[feed_row(JUDGED, 1, city="Town 11999")], monitor_specs=specs)
+    verdicts = configured_monitors_run(spark, warehouse.location)
+    assert verdicts.selectExpr("count(*)", "max_by(monitor_id, day_0_value)").first() == (12_000 * 92, 11_999)
+
+
 def test_a_series_under_two_monitors_is_logged_once_and_heeds_the_stricter(warehouse_of, store):
     monitors = [Monitor(1, TOTAL, ("views",), threshold=0.95), Monitor(2, TOTAL, ("views",), threshold=0.5)]
     logged = monitor.rebuild_log(warehouse_of(feed_actions=collapse()), store, monitors)
@@ -191,6 +282,20 @@ def test_day_ago_alert_finds_its_baseline_just_after_midnight(warehouse_of, stor
     assert (verdict.value, verdict.day_ago_value, verdict.is_alert) == (0, 1, 1)
 
 
+@pytest.mark.parametrize(("metric", "values"), [("ctr", (1, 0.5)), ("lpu", (1, 1)), ("vpu", (1, 2)), ("mpu", (1, 3))])
+def test_day_ago_alert_takes_the_catalogues_ratios(warehouse_of, store, metric, values):
+    today = [feed_row(JUDGED, 1, action) for action in ("like", "view")]
+    yesterday = [feed_row(JUDGED - DAY, 1, action) for action in ("like", "view", "view")]
+    warehouse = warehouse_of(feed_actions=today + yesterday, message_actions=today[:1] + yesterday)
+    verdict = alerts.run_day_ago_alert(warehouse, store, AS_OF, metric).first()
+    assert (verdict.value, verdict.day_ago_value) == values
+
+
+def test_day_ago_alert_names_the_metrics_that_it_knows(awkward, store):
+    with pytest.raises(ValueError, match="unknown metric 'shares'; choose from users_feed"):
+        alerts.run_day_ago_alert(awkward, store, AS_OF, "shares")
+
+
 def test_notifications_link_the_chart_and_end_with_the_owners(awkward, store):
     for _ in range(2):
         notifications = monitor.send_notifications(awkward, store)
@@ -219,5 +324,5 @@ def test_faulty_monitor_settings_are_reported(spark, awkward_dir, caplog):
 def test_drilldowns_are_the_same_with_too_many_alerts_to_broadcast(
     spark, awkward_dir, monkeypatch, query, statement
 ):
-    monkeypatch.setattr(drilldown, "BROADCAST_ROW_LIMIT", 0)
+    monkeypatch.setattr(joins, "BROADCAST_ROW_LIMIT", 0)
     assert_same(query(spark, awkward_dir), run_sql(statement, awkward_dir))

@@ -66,6 +66,13 @@ def test_the_feed_is_scanned_once_and_stays_distributed_in_the_jvm(spark, sample
     assert not re.search("SinglePartition|Cartesian|NestedLoop|Python", plan)
 
 
+@pytest.mark.parametrize("query", [metrics.custom_metrics_by_slice, detectors.custom_metric_alerts])
+def test_formula_events_are_reduced_before_they_are_repeated_for_slices_and_windows(spark, sample_dir, query):
+    steps = re.findall(r"HashAggregate|Expand|Generate \w+|FileScan", plan_of(query(spark, sample_dir)))
+    from_the_scan = steps[: steps.index("FileScan")][::-1]
+    assert from_the_scan[:4] == ["Generate explode", "HashAggregate", "HashAggregate", "Expand"]
+
+
 def test_folds_are_numbered_within_ranges_of_the_hash(spark, sample_dir):
     plan = plan_of(validation.stratified_kfold_assign(spark, sample_dir))
     assert re.search(r"Window .*\[masked#\d+, _range#\d+L\], \[_hash", plan)
