@@ -12,8 +12,8 @@ reads back only the buckets that its verdicts compare, so dates over eight days
 from __future__ import annotations
 
 from abc import abstractmethod
-from collections.abc import Sequence
-from dataclasses import astuple, dataclass, field, replace
+from collections.abc import Iterator, Sequence
+from dataclasses import asdict, dataclass, field, replace
 from datetime import date, datetime, timedelta
 from functools import cached_property
 
@@ -33,27 +33,14 @@ from tallyglass.functions.clock import (
 from tallyglass.operators.metrics.measures import counter_sums, measure
 from tallyglass.operators.metrics.rollup import date_buckets
 from tallyglass.operators.metrics.slices import LEVEL, TOTAL, Slice, stack_levels
-from tallyglass.periods import BUCKET, DAY, Period, from_epoch, open_bucket, start_of, to_epoch, within
-from tallyglass.session import local_table
+from tallyglass.periods import ALL_TIME, BUCKET, Period, dates_in, from_epoch, joined, open_bucket, to_epoch, within
+from tallyglass.session import local_table, materialize
 from tallyglass.sources.activity import COUNTERS, stack_logs
+from tallyglass.sources.journal import Journal
 from tallyglass.sources.store import Store
 from tallyglass.sources.warehouse import Warehouse
 from tallyglass.streaming.base import StreamJob
 
-_PROGRESS_COLUMNS = (
-    "batch_id bigint, published_until bigint, clocks map<string, bigint>, open_dates array<date>"
-)
-
-
-@dataclass(frozen=True)
-class Progress:
-    """Where a stream stands. Times are epoch seconds; ``clocks`` has each log's newest load time."""
-
-    batch_id: int = -1
-    published_until: int = to_epoch(datetime.min)
-    clocks: dict[str, int] = field(default_factory=dict)
-    open_dates: list[date] = field(default_factory=list)
-
 
 @dataclass(frozen=True)
 class DueBuckets:
@@ -62,15 +49,59 @@ class DueBuckets:
     period: Period
     dates: list[date]
 
+    @property
+    def periods(self) -> list[Period]:
+        return joined(Period.of_dates(day, day).overlap(self.period) for day in self.dates)
+
+
+@dataclass(frozen=True)
+class Progress:
+    """Where a stream stands, in epoch seconds.
+
+    ``clocks`` has each log's newest load time. ``published`` tells for each date on the calendar how far
+    it has been published. A date that joins the calendar late therefore still starts at its midnight.
+    """
+
+    batch_id: int = -1
+    clocks: dict[str, int] = field(default_factory=dict)
+    published: dict[str, int] = field(default_factory=dict)
+
+    def published_periods(self) -> list[Period]:
+        return joined(Period(whole.start, until) for whole, until in self._dates())
+
+    def due(self, closed_until: datetime) -> list[DueBuckets]:
+        """The closed buckets that aren't published, oldest first, in runs with no published one between."""
+        runs: list[DueBuckets] = []
+        follows_run = False
+        for whole, until in self._dates():
+            owed = Period(until, min(whole.end, closed_until))
+            if not owed.is_empty and follows_run and until == whole.start:
+                runs[-1] = DueBuckets(Period(runs[-1].period.start, owed.end), runs[-1].dates + owed.dates)
+            elif not owed.is_empty:
+                runs.append(DueBuckets(owed, owed.dates))
+            follows_run = not owed.is_empty
+        return runs
+
+    def after(self, due: DueBuckets) -> Progress:
+        ends = {str(day): to_epoch(Period.of_dates(day, day).overlap(due.period).end) for day in due.dates}
+        return replace(self, published=self.published | ends)
+
+    def _dates(self) -> Iterator[tuple[Period, datetime]]:
+        for text, until in sorted(self.published.items()):
+            day = date.fromisoformat(text)
+            yield Period.of_dates(day, day), from_epoch(until)
+
 
 class ClosingStream(StreamJob):
     """Calls ``publish`` for the buckets that each batch closes, oldest first.
 
     With several logs the slowest clock counts, so a silent log holds verdicts back. ``max_wait``
-    limits that to a span on the other logs' clocks, at the risk of judging without its rows.
+    limits that to a span on the other logs' clocks. Buckets closed that way may lack the silent log's
+    rows, and are listed by ``closed_early``.
     """
 
     slices: Sequence[Slice] = (TOTAL,)
+    needs = ("loaded_at",)
 
     def __init__(
         self,
@@ -78,11 +109,16 @@ class ClosingStream(StreamJob):
         store: Store,
         files_per_batch: int | None = None,
         max_wait: timedelta | None = None,
+        recipient: str | None = None,
     ):
         super().__init__(warehouse, store, files_per_batch)
-        self.max_wait = max_wait
-        self._history, self._progress = f"{self.name}_history", f"{self.name}_progress"
-        self.progress = self._recorded_progress()
+        self.max_wait, self.recipient = max_wait, recipient
+        self._history, self._early = f"{self.name}_history", f"{self.name}_closed_early"
+        self._journal = Journal(store, self.name)
+
+    @property
+    def progress(self) -> Progress:
+        return Progress(**self._journal.entry)
 
     @abstractmethod
     def publish(self, due: DueBuckets) -> None:
@@ -103,26 +139,36 @@ class ClosingStream(StreamJob):
             return
         self.inspect(batch, batch_id)
         arrived = self._remember(batch, batch_id)
-        self._advance(arrived, self._closed_until(arrived.clocks))
+        times = [from_epoch(clock) for clock in arrived.clocks.values()]
+        complete_until = _closed_at(min(times)) if len(times) == len(self.logs) else ALL_TIME.start
+        closed_until = complete_until
+        if times and self.max_wait is not None:
+            closed_until = max(complete_until, _closed_at(max(times) - self.max_wait))
+        self._advance(arrived, closed_until, complete_until)
 
     def run_to_end(self) -> DataFrame:
         self.catch_up()
-        if self.progress.open_dates:
-            self._advance(self.progress, start_of(max(self.progress.open_dates) + DAY))
+        return self.flush()
+
+    def flush(self) -> DataFrame:
+        """Close every bucket of the calendar, and give the result."""
+        self._advance(self.progress, ALL_TIME.end, ALL_TIME.end)
         return self.result()
 
+    def closed_early(self, *periods: Period) -> DataFrame:
+        """The ``bucket_time`` of each bucket that was closed without waiting for every log."""
+        return self.store.read_periods(self._early, "bucket_time timestamp", *periods)
+
     def buckets(self, due: DueBuckets) -> DataFrame:
         dates = local_table(self.store.spark, [(day,) for day in due.dates], "event_date date")
         return date_buckets(dates).where(due.period.contains("bucket_time"))
 
     def history(self, due: DueBuckets, ages: Sequence[timedelta]) -> DataFrame:
         """The activity so far, per level, in the buckets that are ``ages`` older than due ones."""
-        days = [Period.of_dates(day, day).earlier(age) for day in due.dates for age in ages]
-        dates = {day for period in days for day in period.dates}
-        rows = self.store.read_partitions(self._history, self._history_schema, "event_date", dates)
-        wanted = within("bucket_time", [due.period.earlier(age) for age in ages])
+        wanted = joined(period.earlier(age) for period in due.periods for age in ages)
+        rows = self.store.read_partitions(self._history, self._history_schema, "event_date", dates_in(wanted))
         kept = ["log_name", "bucket_time", "loaded_at", "user_id", *COUNTERS]
-        activity = rows.where(wanted).where("user_id IS NOT NULL")
+        activity = rows.where(within("bucket_time", wanted)).where("user_id IS NOT NULL")
         return stack_levels(activity, kept, [each.name for each in self.slices])
 
     def measures_at_close(self, due: DueBuckets, age: timedelta = timedelta(0)) -> DataFrame:
@@ -151,42 +197,29 @@ class ClosingStream(StreamJob):
 
     def _remember(self, batch: DataFrame, batch_id: int) -> Progress:
         """Add the batch to the history, and give the progress with its clocks and dates."""
-        summary = self._summarize(batch).withColumn("batch_id", F.lit(batch_id))
+        summary = materialize(self._summarize(batch)).withColumn("batch_id", F.lit(batch_id))
         self.store.replace_partitions(self._history, summary, ["event_date", "batch_id"])
-        stored = self.store.read_subpartition(self._history, summary.schema, "batch_id", batch_id)
-        news = stored.groupBy("log_name", "event_date").agg(
+        news = summary.groupBy("log_name", "event_date").agg(
             F.unix_seconds(F.max("loaded_at")), F.bool_or("opens_date")
         )
-        clocks, dates = dict(self.progress.clocks), set(self.progress.open_dates)
+        clocks, published = dict(self.progress.clocks), dict(self.progress.published)
         for log_name, day, clock, opens_date in news.collect():
             clocks[log_name] = max(clock, clocks.get(log_name, clock))
             if opens_date:
-                dates.add(day)
-        return replace(self.progress, batch_id=batch_id, clocks=clocks, open_dates=sorted(dates))
-
-    def _closed_until(self, clocks: dict[str, int]) -> datetime | None:
-        """The end of the newest closed bucket, or None while the time is unknown."""
-        times = [from_epoch(clock) for clock in clocks.values()]
-        known = [min(times)] if len(times) == len(self.logs) else []
-        if times and self.max_wait is not None:
-            known.append(max(times) - self.max_wait)
-        return open_bucket(max(known) - CLOSING_DELAY) + BUCKET if known else None
+                published.setdefault(str(day), to_epoch(Period.of_dates(day, day).start))
+        return Progress(batch_id, clocks, published)
 
-    def _advance(self, progress: Progress, closed_until: datetime | None) -> None:
+    def _advance(self, progress: Progress, closed_until: datetime, complete_until: datetime) -> None:
         """Publish what is due, and only then record that it was."""
-        start = from_epoch(progress.published_until)
-        end = max(start, closed_until or start)
-        dates = [day for day in progress.open_dates if start < start_of(day + DAY)]
-        due_dates = [day for day in dates if start_of(day) < end]
-        if due_dates and start < end:
-            self.publish(DueBuckets(Period(max(start, start_of(due_dates[0])), end), due_dates))
-        still_open = [day for day in dates if end < start_of(day + DAY)]
-        progress = replace(progress, published_until=to_epoch(end), open_dates=still_open)
-        entry = local_table(self.store.spark, [astuple(progress)], _PROGRESS_COLUMNS)
-        self.store.append(self._progress, entry)
-        self.progress = progress
-
-    def _recorded_progress(self) -> Progress:
-        entries = self.store.read(self._progress, _PROGRESS_COLUMNS)
-        newest = entries.orderBy(F.desc("batch_id"), F.desc("published_until")).first()
-        return Progress(*newest) if newest else Progress()
+        for due in progress.due(closed_until):
+            if not (early := due.period.overlap(Period(complete_until, closed_until))).is_empty:
+                buckets = self.buckets(DueBuckets(early, due.dates))
+                self.store.append_new(self._early, buckets, ["bucket_time"], due.dates)
+            self.publish(due)
+            progress = progress.after(due)
+        self._journal.record(**asdict(progress))
+
+
+def _closed_at(clock: datetime) -> datetime:
+    """The end of the newest bucket that is closed at that load time."""
+    return open_bucket(clock - CLOSING_DELAY) + BUCKET

@@ -9,27 +9,23 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyglass.functions.clock import is_on_time, utc_date
-from tallyglass.operators.metrics.catalog import FEED_COUNTS
+from tallyglass.operators.joins import broadcast_if_small
+from tallyglass.operators.metrics.catalog import CATALOG, FEED_COUNTS
 from tallyglass.operators.metrics.rollup import fill_buckets, to_series
 from tallyglass.operators.metrics.slices import LEVEL, MONITORED_SLICES
-from tallyglass.operators.monitoring.baselines import is_monitored
+from tallyglass.operators.monitoring.baselines import monitored_periods, window_values
 from tallyglass.operators.monitoring.cooldown import COOLDOWN
 from tallyglass.operators.monitoring.day_ago import DAY_AGO_THRESHOLD, judge_day_ago
 from tallyglass.operators.monitoring.iqr import IqrDetector
-from tallyglass.operators.monitoring.monitors import (
-    STANDARD_MONITORS,
-    Monitor,
-    evaluate_monitors,
-    slices_of,
-    to_log_rows,
-)
+from tallyglass.operators.monitoring.monitors import judge_values, to_log_rows
 from tallyglass.operators.monitoring.notifications import day_ago_messages, iqr_messages, route_alerts
+from tallyglass.operators.monitoring.watch_list import STANDARD_MONITORS, Monitor, WatchList
 from tallyglass.operators.monitoring.windows import seasonal_readings, window_measures_at_close
-from tallyglass.periods import DAY, Period
+from tallyglass.periods import DAY, Period, within
 from tallyglass.session import local_table, materialize
 from tallyglass.sources import outbox
 from tallyglass.sources.alert_log import SERIES, AlertLog
-from tallyglass.sources.schemas import ALERT_OWNERS, CHART_LINKS, FEED, FEED_ACTIONS, MESSAGES
+from tallyglass.sources.schemas import ALERT_OWNERS, CHART_LINKS, FEED, MESSAGES
 from tallyglass.sources.store import Store
 from tallyglass.sources.warehouse import Warehouse
 from tallyglass.streaming.closing import ClosingStream, DueBuckets
@@ -40,6 +36,7 @@ class ClosedBucketStream(ClosingStream):
 
     name = "closed_buckets"
     slices = MONITORED_SLICES
+    needs = ("loaded_at", "os")
 
     _LATE_ROWS = "late_feed_rows"
     _COLUMNS = (
@@ -49,8 +46,8 @@ class ClosedBucketStream(ClosingStream):
 
     def inspect(self, batch: DataFrame, batch_id: int) -> None:
         # A row that is delivered out of order can miss its bucket too, and must not be lost.
-        missed = F.unix_seconds("event_time") < self.progress.published_until
-        late = batch.where(~is_on_time() | missed).select(*FEED_ACTIONS.columns)
+        missed = within("event_time", self.progress.published_periods())
+        late = batch.where(~is_on_time() | missed).select(*self.logs[FEED].columns)
         labelled = late.withColumn("batch_id", F.lit(batch_id))
         self.store.replace_partitions(self._LATE_ROWS, labelled, ["batch_id"])
 
@@ -63,7 +60,7 @@ class ClosedBucketStream(ClosingStream):
         return self.store.read(self.name, self._COLUMNS)
 
     def late_rows(self) -> DataFrame:
-        return self.store.read(self._LATE_ROWS, FEED_ACTIONS.ddl)
+        return self.store.read(self._LATE_ROWS, self.logs[FEED].schema)
 
 
 class IqrStream(ClosingStream):
@@ -83,11 +80,11 @@ class IqrStream(ClosingStream):
     def publish(self, due: DueBuckets) -> None:
         fresh = to_series(fill_buckets(self.measures_at_close(due), self.buckets(due)), FEED_COUNTS)
         recent = Period(due.period.start - self.detector.memory, due.period.start)
-        published = self.store.read_period(self.name, fresh.schema, recent)
+        published = self.store.read_periods(self.name, fresh.schema, recent)
         judged = self.detector.judge(published.unionByName(fresh))
         verdicts = materialize(judged.where(due.period.contains("bucket_time")))
         self.store.append_new(self.name, verdicts, ["bucket_time", "metric"], due.dates)
-        outbox.post(self.store, "iqr_stream_alert", iqr_messages(verdicts), ["metric"])
+        outbox.post(self.store, "iqr_stream_alert", iqr_messages(verdicts), ["metric"], self.recipient, due.dates)
 
     def result(self) -> DataFrame:
         return self.store.read(self.name, self._COLUMNS)
@@ -118,7 +115,8 @@ class DayAgoStream(ClosingStream):
         )
         verdicts = materialize(judge_day_ago(compared, self.threshold))
         self.store.append_new(self.name, verdicts, ["bucket_time"], due.dates)
-        outbox.post(self.store, "day_ago_stream_alert", day_ago_messages(verdicts), ["metric"])
+        messages = day_ago_messages(verdicts)
+        outbox.post(self.store, "day_ago_stream_alert", messages, ["metric"], self.recipient, due.dates)
 
     def result(self) -> DataFrame:
         return self.store.read(self.name, self._COLUMNS)
@@ -127,7 +125,8 @@ class DayAgoStream(ClosingStream):
 class MonitorStream(ClosingStream):
     """The two-baseline monitor on both logs. Its own alert log carries the cooldown over restarts.
 
-    Messages have chart links and mention owners if those tables are given.
+    Messages have chart links and mention owners if those tables are given. The history holds counters
+    per user, so the monitors may have any slices but only catalogue metrics.
     """
 
     name = "live_alert_log"
@@ -137,14 +136,17 @@ class MonitorStream(ClosingStream):
         self,
         warehouse: Warehouse,
         store: Store,
-        monitors: Sequence[Monitor] = STANDARD_MONITORS,
+        monitors: Sequence[Monitor] | WatchList = STANDARD_MONITORS,
         cooldown: timedelta = COOLDOWN,
         owners: DataFrame | None = None,
         links: DataFrame | None = None,
         **options,
     ):
         super().__init__(warehouse, store, **options)
-        self.monitors, self.slices, self.cooldown = monitors, slices_of(monitors), cooldown
+        self.watch, self.cooldown = WatchList.of(store.spark, monitors).by_series(), cooldown
+        if formulas := self.watch.formulas:
+            raise ValueError(f"metric {formulas[0].name!r} is a formula; watch it with a scheduled monitor job")
+        self.slices = self.watch.slices
         self.owners = local_table(store.spark, [], ALERT_OWNERS.ddl) if owners is None else owners
         self.links = local_table(store.spark, [], CHART_LINKS.ddl) if links is None else links
         self.log = AlertLog(store, self.name)
@@ -160,16 +162,26 @@ class MonitorStream(ClosingStream):
 
     def publish(self, due: DueBuckets) -> None:
         visits = self.history(due, [reading.age for reading in seasonal_readings()])
-        buckets = self.buckets(due).where(is_monitored())
-        evaluations = evaluate_monitors(window_measures_at_close(visits), buckets, self.monitors)
+        watched = broadcast_if_small(self.watch.measured(), self.watch.weight)
+        windows = window_measures_at_close(visits.join(watched, list(LEVEL), "left_semi"))
+        values = window_values(windows, self.watch.built_in or CATALOG)
+        evaluations = judge_values(values, self.watch, monitored_periods(due.dates, during=due.period))
         still_cooling = self.log.read(Period(due.period.start - self.cooldown, due.period.start))
         rows = materialize(to_log_rows(evaluations, still_cooling, self.cooldown))
-        self.log.append(rows, due.dates)
-        messages = route_alerts(rows, self.owners, self.links)
-        outbox.post(self.store, "seasonal_stream_alert", messages, SERIES)
+        self.log.append_distinct(rows, due.dates)
+
+        routed = self._marked(route_alerts(rows.where("is_alert = 1"), self.owners, self.links), due.period)
+        caveat = F.when(F.col("closed_early"), "A log was silent, so this verdict may lack some of its rows.")
+        messages = routed.withColumn("message", F.concat_ws("\n", caveat, "message"))
+        outbox.post(self.store, "seasonal_stream_alert", messages, SERIES, self.recipient, due.dates)
 
     def result(self) -> DataFrame:
-        return self.log.read()
+        """The log, in which ``closed_early`` marks the verdicts that didn't wait for every log."""
+        return self._marked(self.log.read())
+
+    def _marked(self, rows: DataFrame, *periods: Period) -> DataFrame:
+        early = self.closed_early(*periods).withColumn("closed_early", F.lit(True))
+        return rows.join(early, "bucket_time", "left").fillna(False, ["closed_early"])
 
 
 def _loaded_on_its_date() -> Column:

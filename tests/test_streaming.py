@@ -1,22 +1,39 @@
 """Streams over many batches, with a stop in the middle of one, against the result of all rows at once."""
 
+import random
 from datetime import timedelta
+from functools import partial
 from itertools import pairwise
+from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameReader
 
-from tallyglass.periods import HOUR
+from tallyglass.periods import ALL_TIME, DAY, HOUR, Period
 from tallyglass.plans import experiments_sql, streams_sql
+from tallyglass.session import run_together
+from tallyglass.sources.activity import stack_logs
 from tallyglass.sources.outbox import read_outbox
+from tallyglass.sources.store import Store
+from tallyglass.sources.warehouse import Warehouse
 from tallyglass.streaming import running, verdicts
 from tests.awkward import awkward_tables
 from tests.building import MINUTE, at, feed_row, message_row
 from tests.comparing import assert_same, rows_of, run_sql
-from tests.stopping import files_of, stopped_before_writing
+from tests.stopping import files_of, stopped_before_recording, stopped_before_writing
 
 # Where each log is cut into deliveries. The cuts differ, so each log is ahead of the other at times.
 CUTS = {"feed_actions": (0, 0.55, 0.6, 0.97, 1), "message_actions": (0, 0.3, 0.8, 0.9, 1)}
 NOON = at("2024-01-30 12:00")
+AT_PROGRESS = partial(stopped_before_recording, "batch_id")
+AT_OUTBOX = partial(stopped_before_writing, "alert")
+
+RUNNING = {
+    running.RollupStream: streams_sql.RUNNING_ROLLUP,
+    running.BaselineStream: streams_sql.SLIDING_BASELINES,
+    running.OverlapStream: streams_sql.MATCHED_USERS,
+    running.ExperimentStream: experiments_sql.WELCH_ON_CTR,
+}
 
 
 def deliveries(in_load_order: bool) -> list[dict[str, list[dict]]]:
@@ -34,15 +51,7 @@ def assert_matches_sql(result, statement, warehouse):
     assert_same(result.select(*expected.column_names), expected)
 
 
-@pytest.mark.parametrize(
-    ("job", "statement"),
-    [
-        pytest.param(running.RollupStream, streams_sql.RUNNING_ROLLUP, id="rollup"),
-        pytest.param(running.BaselineStream, streams_sql.SLIDING_BASELINES, id="baselines"),
-        pytest.param(running.OverlapStream, streams_sql.MATCHED_USERS, id="overlap"),
-        pytest.param(running.ExperimentStream, experiments_sql.WELCH_ON_CTR, id="experiments"),
-    ],
-)
+@pytest.mark.parametrize(("job", "statement"), RUNNING.items(), ids=[job.name for job in RUNNING])
 def test_running_aggregates_take_rows_in_any_order_and_resume(warehouse_of, store, job, statement):
     *early, last = deliveries(in_load_order=False)
     for delivery in early:
@@ -54,19 +63,19 @@ def test_running_aggregates_take_rows_in_any_order_and_resume(warehouse_of, stor
 
 
 @pytest.mark.parametrize(
-    ("job", "stop_at", "statement"),
+    ("job", "stopped", "statement"),
     [
-        pytest.param(verdicts.ClosedBucketStream, "progress", streams_sql.CLOSED_BUCKETS, id="counts"),
-        pytest.param(verdicts.IqrStream, "progress", streams_sql.IQR_VERDICTS_AT_CLOSE, id="iqr"),
-        pytest.param(verdicts.DayAgoStream, "alert", streams_sql.DAY_AGO_VERDICTS_AT_CLOSE, id="day_ago"),
-        pytest.param(verdicts.MonitorStream, "alert", streams_sql.EVALUATIONS_AT_CLOSE, id="monitor"),
+        pytest.param(verdicts.ClosedBucketStream, AT_PROGRESS, streams_sql.CLOSED_BUCKETS, id="counts"),
+        pytest.param(verdicts.IqrStream, AT_PROGRESS, streams_sql.IQR_VERDICTS_AT_CLOSE, id="iqr"),
+        pytest.param(verdicts.DayAgoStream, AT_OUTBOX, streams_sql.DAY_AGO_VERDICTS_AT_CLOSE, id="day_ago"),
+        pytest.param(verdicts.MonitorStream, AT_OUTBOX, streams_sql.EVALUATIONS_AT_CLOSE, id="monitor"),
     ],
 )
-def test_closing_streams_publish_each_bucket_once_and_resume(warehouse_of, store, job, stop_at, statement):
+def test_closing_streams_publish_each_bucket_once_and_resume(warehouse_of, store, job, stopped, statement):
     *early, last = deliveries(in_load_order=True)
     for delivery in early:
         warehouse = warehouse_of(**delivery)
-    with stopped_before_writing(stop_at, skip=1):
+    with stopped(skip=1):
         job(warehouse, store, files_per_batch=1).catch_up()
     published = files_of(store, job.name)
 
@@ -79,6 +88,34 @@ def test_closing_streams_publish_each_bucket_once_and_resume(warehouse_of, store
         assert alert_times and alert_times == rows_of(read_outbox(store).select("bucket_time"))
 
 
+@pytest.mark.parametrize("job", [verdicts.IqrStream, verdicts.DayAgoStream, verdicts.MonitorStream])
+def test_verdicts_and_messages_are_the_same_in_any_batching(spark, larger_dir, job):
+    warehouse, rng = Warehouse(spark, larger_dir), random.Random(job.name)
+    rows = stack_logs({name: warehouse.log(name) for name in job.log_names})
+
+    def run(*cuts):
+        """Every batch goes to a job that has just been restarted."""
+        store = Store.scratch(spark)
+        for batch_id, ends in enumerate(pairwise([ALL_TIME.start, *sorted(cuts), ALL_TIME.end])):
+            job(warehouse, store).write_batch(rows.where(Period(*ends).contains("loaded_at")), batch_id)
+        return job(warehouse, store).flush().toArrow(), read_outbox(store).toArrow()
+
+    # Here the clock has jumped past midnight after a stall, but no event of the new date has come yet.
+    after_stall = at("2024-01-28 02:01:38")
+    anywhere = [at("2024-01-01") + timedelta(seconds=rng.randrange(30 * 86400)) for _ in range(2)]
+    whole, *batched = run_together(spark, run, partial(run, after_stall), partial(run, *anywhere))
+    for tables in batched:
+        for table, expected in zip(tables, whole, strict=True):
+            assert_same(table, expected)
+
+
+def test_a_date_that_turns_up_after_later_ones_is_still_published_whole(warehouse_of, store):
+    for days_ago in (3, 0, 1):
+        warehouse = warehouse_of(feed_actions=[feed_row(NOON - days_ago * DAY, 1)])
+    result = verdicts.DayAgoStream(warehouse, store, files_per_batch=1).run_to_end()
+    assert result.count() == result.select("bucket_time").distinct().count() == 3 * 96
+
+
 def test_a_bucket_closes_by_the_load_clock_alone_and_no_row_is_lost(warehouse_of, store):
     def deliver(*rows):
         job = verdicts.ClosedBucketStream(warehouse_of(feed_actions=list(rows)), store)
@@ -100,13 +137,41 @@ def test_a_silent_log_holds_verdicts_back_for_at_most_the_wait(warehouse_of, sto
     )
     log = verdicts.MonitorStream.with_routing(warehouse, store, max_wait=max_wait).catch_up()
     assert log.count() == 15 * n_buckets
-
-
-def test_a_lateness_limit_frees_state_and_drops_what_comes_after_it(warehouse_of, store):
-    for when, user in [(NOON, 1), (NOON, 2), (NOON + 5 * HOUR, 1), (NOON + 6 * HOUR, 1), (NOON, 3)]:
-        warehouse = warehouse_of(feed_actions=[feed_row(when, user)])
-    job = running.RollupStream(warehouse, store, files_per_batch=1, max_lateness=timedelta(hours=2))
-    assert [users for _, users in rows_of(job.catch_up().select("bucket_time", "users_feed"))] == [2, 1, 1]
+    assert log.where("NOT closed_early").count() == 15 * 3
+
+
+def test_twenty_batches_with_very_late_rows_lose_nothing(spark, warehouse_of):
+    """Every batch has rows of the first hours of the log and of the last, three weeks apart."""
+    tables, dates = awkward_tables(), {"2024-01-08", "2024-01-29", "2024-01-30"}
+    logs = {name: [row for row in tables[name] if str(row["event_time"].date()) in dates] for name in CUTS}
+    for turn in range(20):
+        warehouse_of(**{name: rows[turn::20] for name, rows in logs.items()})
+    warehouse = warehouse_of(experiments=tables["experiments"])
+    jobs = [job(warehouse, Store.scratch(spark), files_per_batch=1) for job in RUNNING]
+    for job, result in zip(jobs, run_together(spark, *[job.catch_up for job in jobs]), strict=True):
+        assert job.revision().note("batch_id") == 19
+        assert_matches_sql(result, RUNNING[type(job)], warehouse)
+        assert not job.store.exists(f"{job.name}_checkpoint/state")
+
+
+@pytest.mark.parametrize("job", RUNNING, ids=lambda job: job.name)
+def test_a_batch_reads_and_rewrites_only_the_date_that_it_touches(warehouse_of, store, monkeypatch, job):
+    def deliver(user, *times, **tables):
+        feed, messages = ([row(when, user) for when in times] for row in (feed_row, message_row))
+        stream = job(warehouse_of(feed_actions=feed, message_actions=messages, **tables), store)
+        stream.start(availableNow=True).awaitTermination()
+
+    times = [NOON - 20 * DAY, NOON - DAY, NOON]
+    groups = {"control_group": 1, "treatment_group": 2}
+    registry = [{"experiment_id": t.day, "first_date": t.date(), "last_date": t.date(), **groups} for t in times]
+    deliver(1, *times, experiments=registry)
+
+    before, opened, read = files_of(store), [], DataFrameReader.parquet
+    monkeypatch.setattr(DataFrameReader, "parquet", lambda reader, *paths: opened.extend(paths) or read(reader, *paths))
+    deliver(2, times[0])
+    own_reads = [Path(path) for path in opened if store.location in path]
+    for paths in (own_reads, files_of(store) ^ before):
+        assert paths and all("2024-01-10" in str(path) for path in paths)
 
 
 def test_a_running_stream_picks_up_files_as_they_arrive(warehouse_of, store):
