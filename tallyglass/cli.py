@@ -9,32 +9,52 @@ import logging
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
+from pkgutil import resolve_name
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyglass.jobs import alerts, experiments, forecast, loads, monitor, reports, rollups, upserts
+from tallyglass.jobs import (
+    alerts,
+    business_days,
+    end_to_end,
+    experiments,
+    forecast,
+    loads,
+    monitor,
+    reports,
+    rollups,
+    upserts,
+)
 from tallyglass.periods import Period
 from tallyglass.plans.registry import ready_made_queries
 from tallyglass.session import build_session
 from tallyglass.sources.database import Database
+from tallyglass.sources.schemas import EVENT_LOGS
 from tallyglass.sources.store import Store
 from tallyglass.sources.warehouse import CatalogWarehouse, Warehouse
 from tallyglass.streaming import running, verdicts
+from tallyglass.zones import Zone
 
 JOBS = {
     "feed-report": reports.run_feed_report,
     "app-report": reports.run_app_report,
     "export-report-history": reports.export_report_history,
+    "retention-report": reports.run_retention_report,
+    "business-days": business_days.report_business_days,
+    "database-report": end_to_end.report_from_database,
+    "analyse-feed-export": end_to_end.analyse_feed_export,
     "iqr-alerts": alerts.run_iqr_alerts,
     "day-ago-alert": alerts.run_day_ago_alert,
     "monitor": monitor.run_monitor,
     "monitor-catch-up": monitor.catch_up,
+    "monitor-new-buckets": monitor.judge_new_buckets,
     "rebuild-alert-log": monitor.rebuild_log,
     "send-notifications": monitor.send_notifications,
     "aa-test": experiments.run_aa_test,
     "ab-test": experiments.run_ab_test,
     "linearized-test": experiments.run_linearized_test,
     "bootstrap": experiments.run_bootstrap,
+    "size-experiment": experiments.size_experiment,
     "forecast-likes": forecast.forecast_likes,
     "load-events": loads.load_event_stores,
     "load-feed-export": loads.load_feed_export,
@@ -80,13 +100,18 @@ def database(path: str) -> Database:
 _OPTIONS = {
     "as_of": {"type": datetime.fromisoformat, "help": "ISO time, UTC without a zone; default: now"},
     "days": {"type": int, "help": "number of reported days"},
-    "metric": {"help": "rollup metric to judge"},
+    "metric": {"help": "catalogue metric to judge"},
     "threshold": {"type": float, "help": "deviation above which to alert"},
-    "monitors": {"choices": ["configured"], "help": "use monitor_specs instead of the standard monitors"},
+    "monitors": {"help": "'configured' for those of monitor_specs, or MODULE:NAME of your own list"},
+    "recipient": {"help": "for whom the messages are"},
+    "zone": {"type": Zone.named, "help": "in which days are counted, as UTC+03:00 or Europe/Berlin"},
     "cooldown": {"type": hours, "metavar": "HOURS", "help": "how long a series stays quiet after an alert"},
     "period": {"type": period, "metavar": "FIRST:LAST", "help": "ISO dates, both included"},
     "groups": {"type": pair, "metavar": "CONTROL:TREATMENT"},
     "pairs": {"type": pair, "metavar": "CONTROL:TREATMENT", "nargs": "+"},
+    "last_date": {"type": date.fromisoformat, "help": "last date to plan by"},
+    "durations": {"type": int, "metavar": "DAYS", "nargs": "+"},
+    "all_groups": {"type": int, "metavar": "GROUP", "nargs": "+"},
     "n_iterations": {"type": int},
     "sample_size": {"type": int},
     "n_replicates": {"type": int},
@@ -96,12 +121,16 @@ _OPTIONS = {
     "loaded_since": {"type": datetime.fromisoformat, "help": "ignore late rows loaded earlier"},
     "database": {"type": database, "metavar": "FILE", "help": "JSON with url and properties"},
     "table": {"help": "name of the table in the database"},
+    "log_name": {"choices": list(EVENT_LOGS), "help": "which log that table holds"},
+    "feed_table": {"help": "name of the feed's table in the database"},
+    "message_table": {"help": "name of the messages' table in the database"},
     "n_connections": {"type": int},
+    "rows_per_range": {"type": int, "help": "most rows to ask for in one statement"},
 }
 
 _STREAM_OPTIONS = {
     "files_per_batch": {"type": int},
-    "max_lateness": {"type": hours, "metavar": "HOURS", "help": "for rollup, baselines and audience-overlap"},
+    "recipient": {"help": "for whom the messages of iqr, day-ago and monitor are"},
     "max_wait": {"type": hours, "metavar": "HOURS", "help": "how long the monitor waits for a silent log"},
 }
 
@@ -183,8 +212,10 @@ def _run_job(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
         given.setdefault("as_of", datetime.now(UTC))
     if "warehouse" in parameters:
         given["warehouse"] = _warehouse(spark, arguments)
-    if "monitors" in given:
+    if given.get("monitors") == "configured":
         given["monitors"] = monitor.configured_monitors(given["warehouse"])
+    elif "monitors" in given:
+        given["monitors"] = resolve_name(given["monitors"])
     return job(store=Store(spark, arguments.output), **given)
 
 

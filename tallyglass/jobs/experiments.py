@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -10,9 +11,10 @@ from pyspark.sql import functions as F
 
 from tallyglass.operators.experiments import readouts, resampling
 from tallyglass.operators.experiments.distribution import histogram
+from tallyglass.operators.experiments.sensitivity import detectable_differences
 from tallyglass.operators.experiments.transforms import linearized_units, to_samples, unit_value, with_rates
 from tallyglass.operators.experiments.units import ARM, CTR, UNIT, Experiments, group_units, to_cells
-from tallyglass.periods import Period
+from tallyglass.periods import DAY, Period
 from tallyglass.session import materialize, run_together
 from tallyglass.sources.store import Store
 from tallyglass.sources.warehouse import Warehouse
@@ -31,7 +33,7 @@ def run_aa_test(
 
     A sound split gives about 5%. Every p-value is written, and their histogram.
     """
-    units = group_units(warehouse.feed_activity(period), groups).dropna(subset="ctr")
+    units = group_units(warehouse.needing("exp_group").feed_activity(period), groups).dropna(subset="ctr")
     population = resampling.Population(units, seed)
     tests = store.replace("aa_pvalues", population.test_samples(groups, n_iterations, sample_size))
     p_values = tests.select(F.lit("p_value").alias("statistic"), F.col("p_value").alias("value"))
@@ -62,13 +64,15 @@ def run_ab_test(
     bootstrap_samples = replicates.select(
         *ARM, F.lit("bootstrap").alias("transformation"), F.col("ctr").alias("value")
     )
+    differences = resampling.replicate_differences(replicates)
     ratios = [unit_value(name).alias(f"{name}_ctr") for name in ("raw", "smoothed")]
     tables = {
         "ab_tests": readouts.run_tests(experiment, rated, readouts.RATIO_TRANSFORMATIONS),
         "ab_units": rated.select(*UNIT, *CTR.columns, *ratios),
         "ab_groups": readouts.summarize_arms(experiment, rated),
         "ab_bootstrap": replicates,
-        "ab_bootstrap_differences": resampling.replicate_differences(replicates),
+        "ab_bootstrap_differences": differences,
+        "ab_difference_histogram": resampling.difference_histogram(differences),
         "ab_histograms": _histograms(
             experiment, to_samples(rated, ["raw", "smoothed"]).unionByName(bootstrap_samples), 3
         ),
@@ -104,15 +108,28 @@ def run_bootstrap(
 ) -> DataFrame:
     """A 95% interval for each pair's effect on global CTR. Every replicate's effect is written."""
     experiments = Experiments.of_pairs(warehouse.spark, pairs, period)
-    cells = to_cells(experiments.units(warehouse.feed_activity(period)), ARM)
+    cells = to_cells(experiments.units(warehouse.needing("exp_group").feed_activity(period)), ARM)
     replicates = resampling.bootstrap_replicates(cells, ARM, n_replicates, seed)
     differences = materialize(resampling.replicate_differences(replicates))
     store.replace("bootstrap_differences", experiments.by_pair(differences))
     return experiments.by_pair(experiments.complete(resampling.effect_interval(cells, differences)))
 
 
+def size_experiment(
+    warehouse: Warehouse,
+    store: Store,
+    last_date: date,
+    durations: Sequence[int] = range(1, 15),
+    all_groups: Sequence[int] = range(4),
+) -> DataFrame:
+    """Write the smallest CTR change that tests of some durations in days would reveal, by the days up to a date."""
+    period = Period.of_dates(last_date - (max(durations) - 1) * DAY, last_date)
+    activity = warehouse.needing("exp_group").feed_activity(period)
+    return store.replace("experiment_sizing", detectable_differences(activity, last_date, durations, all_groups))
+
+
 def _rated_units(warehouse: Warehouse, experiments: Experiments) -> DataFrame:
-    units = experiments.units(warehouse.feed_activity(experiments.period))
+    units = experiments.units(warehouse.needing("exp_group").feed_activity(experiments.period))
     return materialize(with_rates(units, experiments.max_arms))
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyglass.functions.numeric import NOISE
@@ -25,16 +25,20 @@ def histogram(
     max_charts: int | None = None,
 ) -> DataFrame:
     """Count ``value`` into equal-width bins from ``lo`` to ``hi``, which a chart's series share."""
-    value, lo, hi = F.col("value"), F.col("lo"), F.col("hi")
+    value = F.col("value")
     ends = F.min(value).alias("lo"), F.max(value).alias("hi")
     ranged = with_group_aggregates(samples.where(value.isNotNull()), charts, *ends, max_groups=max_charts)
-    position = F.floor(F.try_divide(n_bins * (value - lo), hi - lo) + NOISE)
-    bin_number = F.least(F.coalesce(position, F.lit(0)), F.lit(n_bins - 1)).cast("int")
-    return ranged.groupBy(*charts, *series, bin_number.alias("bin")).agg(
-        F.count("*").alias("n_units"), F.first(lo).alias("lo"), F.first(hi).alias("hi")
+    return ranged.groupBy(*charts, *series, bin_of(value, n_bins).alias("bin")).agg(
+        F.count("*").alias("n_units"), F.first("lo").alias("lo"), F.first("hi").alias("hi")
     )
 
 
+def bin_of(value: Column, n_bins: int = N_BINS) -> Column:
+    """The value's bin, from 0, among equal ones between the columns ``lo`` and ``hi``."""
+    position = F.floor(F.try_divide(n_bins * (value - F.col("lo")), F.col("hi") - F.col("lo")) + NOISE)
+    return F.least(F.coalesce(position, F.lit(0)), F.lit(n_bins - 1)).cast("int")
+
+
 def estimate_percentiles(
     samples: DataFrame, keys: Sequence[str], pcts: Sequence[int] = PERCENTILES
 ) -> DataFrame:

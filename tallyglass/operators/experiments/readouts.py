@@ -126,6 +126,13 @@ def welch_by_day(experiments: Experiments, activity: DataFrame) -> DataFrame:
     return welch_test(samples, ["experiment_id", "event_date"], weight="n_units")
 
 
+def welch_within_dates(activity: DataFrame, groups: tuple[int, int]) -> DataFrame:
+    """The test on user CTR of (control, treatment) on each date, from that date's events alone."""
+    sides = {side: F.col("exp_group") == group for side, group in zip(SIDES, groups, strict=True)}
+    units = to_units(activity.where(F.col("exp_group").isin(*groups)), event_date(), "exp_group")
+    return welch_test(units.withColumns({**sides, "value": CTR.per_unit()}), ["event_date"])
+
+
 def check_split(experiments: Experiments, activity: DataFrame) -> DataFrame:
     """Users seen in only one group, a chi-square test of their balance, and users seen in both."""
     users = (

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyglass.functions.randomness import heads_draws, poisson_draws, seeded_hash
+from tallyglass.operators.experiments.distribution import N_BINS, bin_of
 from tallyglass.operators.experiments.significance import side_moments, welch_test, with_welch
 from tallyglass.operators.experiments.transforms import UNIT_TRANSFORMATIONS, unit_value
 from tallyglass.operators.experiments.units import ARM, CTR, to_cells
@@ -143,12 +144,35 @@ def replicate_differences(replicates: DataFrame) -> DataFrame:
     return replicates.groupBy("experiment_id", "replicate").agg(_effect().alias("difference"))
 
 
+def observed_effect(cells: DataFrame) -> DataFrame:
+    """Treatment's global CTR minus control's, per experiment."""
+    arms = cells.groupBy(*ARM).agg(CTR.overall(F.col("n_units")).alias("ctr"))
+    return arms.groupBy("experiment_id").agg(_effect().alias("observed_diff"))
+
+
 def effect_interval(cells: DataFrame, differences: DataFrame) -> DataFrame:
     """The observed difference in global CTR, with the replicates' median and 95% interval."""
-    arms = cells.groupBy(*ARM).agg(CTR.overall(F.col("n_units")).alias("ctr"))
-    observed = arms.groupBy("experiment_id").agg(_effect().alias("observed_diff"))
     quantiles = [F.percentile("difference", level).alias(name) for name, level in _INTERVAL.items()]
-    return observed.join(differences.groupBy("experiment_id").agg(*quantiles), "experiment_id")
+    return observed_effect(cells).join(differences.groupBy("experiment_id").agg(*quantiles), "experiment_id")
+
+
+def difference_histogram(differences: DataFrame) -> DataFrame:
+    """Per experiment, every bin of its replicates' differences, empty ones included."""
+    bins, ends = F.col("bins"), [F.min("difference").alias("lo"), F.max("difference").alias("hi")]
+    return (
+        differences.groupBy("experiment_id")
+        .agg(F.collect_list("difference").alias("all"), *ends)
+        .withColumn("bins", F.transform("all", lambda difference: bin_of(difference)))
+        .withColumn("bin", F.explode(F.sequence(F.lit(0), F.lit(N_BINS - 1))))
+        .select(
+            "experiment_id",
+            "bin",
+            "lo",
+            "hi",
+            F.size(bins).cast("long").alias("n_valid"),
+            F.size(F.filter(bins, lambda own: own == F.col("bin"))).cast("long").alias("n_replicates"),
+        )
+    )
 
 
 def _of_group(numbers: dict[int, int]) -> Column:

@@ -7,13 +7,23 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyglass.jobs import experiments as jobs
-from tallyglass.operators.experiments import pairwise, readouts, resampling, transforms
+from tallyglass.jobs.end_to_end import analyse_feed_export
+from tallyglass.operators.experiments import pairwise, readouts, resampling, sensitivity, transforms
 from tallyglass.operators.experiments.distribution import estimate_percentiles, histogram
 from tallyglass.operators.experiments.outliers import trim_outliers
 from tallyglass.operators.experiments.prior import fit_smoothing_strength
-from tallyglass.operators.experiments.units import CTR, Experiments, group_units, to_cells
+from tallyglass.operators.experiments.units import ARM, CTR, Experiments, group_units, to_cells
 from tallyglass.operators.metrics.slices import CITY, OS
-from tallyglass.plans.scenario import AA_GROUPS, AA_WEEK, MAIN_PAIR, TEST_GROUPS, TEST_PAIRS, TEST_WEEK
+from tallyglass.periods import DAY
+from tallyglass.plans.scenario import (
+    AA_GROUPS,
+    AA_WEEK,
+    EXPORT_DATES,
+    MAIN_PAIR,
+    TEST_GROUPS,
+    TEST_PAIRS,
+    TEST_WEEK,
+)
 from tallyglass.session import materialize
 from tallyglass.sources.schemas import EXPERIMENTS
 from tallyglass.sources.store import Store
@@ -42,6 +52,35 @@ def bootstrap_difference(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.run_bootstrap(warehouse, Store.scratch(spark), TEST_WEEK, TEST_PAIRS)
 
 
+def bootstrap_difference_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per registered experiment, the histogram of 2,000 bootstrapped effects on global CTR."""
+    experiments, activity = _registered(spark, data_dir)
+    cells = to_cells(experiments.units(activity), ARM)
+    bins = resampling.difference_histogram(resampling.replicate_differences(resampling.bootstrap_replicates(cells)))
+    return bins.join(resampling.observed_effect(cells).dropna(), "experiment_id").select(
+        "experiment_id", "bin", "observed_diff", "lo", "hi", "n_valid", "n_replicates"
+    )
+
+
+def experiment_sizing_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plan a test: the smallest CTR change that 1 to 14 days would reveal, by the days before the test week."""
+    return jobs.size_experiment(Warehouse(spark, data_dir), Store.scratch(spark), AA_WEEK.last_date)
+
+
+def experiment_variance_reduction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each registered experiment's Welch test on user CTR, less what the week before it explains."""
+    warehouse = Warehouse(spark, data_dir)
+    experiments = Experiments.from_table(warehouse.table(EXPERIMENTS))
+    period = experiments.period.reaching_back(sensitivity.HISTORY_DAYS * DAY)
+    return sensitivity.welch_with_history(experiments, warehouse.feed_activity(period))
+
+
+def plain_log_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From the five-column text export to a feed report and an A/B analysis, with both by date."""
+    warehouse, store = Warehouse(spark, data_dir), Store.scratch(spark)
+    return analyse_feed_export(warehouse, store, EXPORT_DATES.end, EXPORT_DATES, MAIN_PAIR)
+
+
 def user_ctr(spark: SparkSession, data_dir: str) -> DataFrame:
     """Likes, views and CTR per group and user in the test week."""
     return _test_week_units(spark, data_dir, TEST_GROUPS)

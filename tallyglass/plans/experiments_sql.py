@@ -89,7 +89,7 @@ def _integral(integrand: str, low: str, high: str) -> str:
     return f"({step} / 3 * list_sum(list_transform(range(4001), lambda node: {weight} * {at_node})))"
 
 
-def _welch(samples: str, keys: str) -> str:
+def welch(samples: str, keys: str) -> str:
     """With ``t = sqrt(df) * tan(angle)``, Student's density is a power of the angle's cosine."""
     density = "exp(lgamma((df + 1) / 2) - lgamma(df / 2)) / sqrt(pi()) * abs(cos({x})) ** (df - 1)"
     return f"""(
@@ -151,7 +151,7 @@ def _readout(welch_on: str) -> str:
     keys = "experiment_id, transformation"
     return f"""(
         SELECT {keys}, 'welch' AS test, n_control, n_treatment, t_stat AS statistic, p_value
-        FROM {_welch(_samples_of(welch_on), keys)}
+        FROM {welch(_samples_of(welch_on), keys)}
         UNION ALL
         SELECT {keys}, 'mann_whitney', n_control, n_treatment, u_stat, p_value
         FROM {_mann_whitney(_samples_of("['raw', 'smoothed', 'bucketed']"), keys)}
@@ -198,7 +198,7 @@ FROM (
 
 PAIRWISE_WELCH = f"""
 WITH {_EVERY_PAIR} {_AS_METRIC}
-FROM {_welch(_samples_of("['likes', 'views', 'raw']"), f"transformation, {_PAIR}")}"""
+FROM {welch(_samples_of("['likes', 'views', 'raw']"), f"transformation, {_PAIR}")}"""
 
 PAIRWISE_MANN_WHITNEY = f"""
 WITH {_EVERY_PAIR} {_AS_METRIC}
@@ -211,7 +211,7 @@ SELECT * EXCLUDE experiment_id FROM {_readout("['raw', 'smoothed', 'bucketed']")
 LINEARIZED_TESTS = f"""
 WITH {_pairs("VALUES (1, 2), (0, 3)")}
 SELECT {_PAIR}, transformation, pooled_ctr, tests.* EXCLUDE (experiment_id, transformation)
-FROM {_welch(_samples_of("['raw', 'linearized']"), "experiment_id, transformation")} tests
+FROM {welch(_samples_of("['raw', 'linearized']"), "experiment_id, transformation")} tests
 JOIN designs USING (experiment_id)
 LEFT JOIN (SELECT experiment_id, {_RATE} AS pooled_ctr FROM units GROUP BY ALL) USING (experiment_id)"""
 
@@ -221,7 +221,7 @@ level_units AS (
     SELECT slice, group_level, in_a, in_b, user_id, {_UNIT_COUNTS} FROM {by_level("enrolled")}
     WHERE slice = 'city' OR slice = 'os' AND os IN ('iOS', 'Android') GROUP BY ALL
 )
-FROM {_welch("(SELECT *, ctr AS x FROM level_units)", "slice, group_level")}"""
+FROM {welch("(SELECT *, ctr AS x FROM level_units)", "slice, group_level")}"""
 
 ARM_SUMMARY = f"""
 WITH {REGISTERED}
@@ -242,7 +242,7 @@ FROM units"""
 
 READOUT = f"WITH {REGISTERED} FROM {_readout("['raw', 'smoothed', 'bucketed', 'linearized']")}"
 
-WELCH_ON_CTR = f"WITH {REGISTERED} FROM {_welch(_samples_of("['raw']"), 'experiment_id')}"
+WELCH_ON_CTR = f"WITH {REGISTERED} FROM {welch(_samples_of("['raw']"), 'experiment_id')}"
 
 SMOOTHED_SUPERIORITY = f"""
 WITH {REGISTERED}
@@ -256,7 +256,7 @@ so_far AS (
     FROM (SELECT DISTINCT experiment_id, event_date AS through FROM enrolled)
     JOIN enrolled USING (experiment_id) WHERE enrolled.event_date <= through GROUP BY ALL
 )
-FROM {_welch("(SELECT *, ctr AS x FROM so_far)", "experiment_id, event_date")}"""
+FROM {welch("(SELECT *, ctr AS x FROM so_far)", "experiment_id, event_date")}"""
 
 SPLIT_CHECK = f"""
 WITH {REGISTERED},
@@ -286,4 +286,40 @@ guarded AS (
     SELECT *, unnest(['messages', 'is_sender']) AS metric, unnest([n, sign(n)]) AS x
     FROM designs LEFT JOIN sent USING (experiment_id)
 )
-FROM {_welch("guarded", "experiment_id, metric")}"""
+FROM {welch("guarded", "experiment_id, metric")}"""
+
+DETECTABLE_DIFFERENCES = f"""
+WITH {EVENTS},
+durations AS (SELECT unnest(range(1, 15))::INTEGER AS n_days),
+units AS (
+    SELECT n_days, exp_group, user_id, {_UNIT_COUNTS}
+    FROM durations JOIN feed_events ON DATE '2024-01-14' - event_date BETWEEN 0 AND n_days - 1
+    WHERE exp_group BETWEEN 0 AND 3 GROUP BY ALL
+),
+samples AS (
+    SELECT n_days, unnest(['raw', 'linearized']) AS transformation,
+           unnest([ctr, k + {divide("likes - k * views", "v")}]) AS x
+    FROM (SELECT *, {_rate_over("n_days")} AS k, avg(views) OVER (PARTITION BY n_days) AS v FROM units)
+)
+SELECT n_days, transformation, count(x) AS n_units, avg(x) AS baseline, stddev_samp(x) AS std_dev,
+       2.8016 * std_dev * sqrt({divide("8", "n_units")}) AS detectable_diff
+FROM (SELECT *, unnest(['raw', 'linearized']) AS transformation FROM durations)
+LEFT JOIN samples USING (n_days, transformation) GROUP BY 1, 2"""
+
+WELCH_WITH_HISTORY = f"""
+WITH {REGISTERED},
+before AS (
+    SELECT experiment_id, user_id, {_UNIT_COUNTS}
+    FROM designs JOIN feed_events ON first_date - event_date BETWEEN 1 AND 7 GROUP BY ALL
+),
+paired AS (
+    SELECT experiment_id, in_a, in_b, units.ctr AS y, before.ctr AS h
+    FROM units LEFT JOIN before USING (experiment_id, user_id) WHERE units.views > 0
+),
+fits AS (
+    SELECT experiment_id, count(h) AS n_history, avg(h) AS m,
+           if(count(DISTINCT h) > 1, covar_pop(h, y) / var_pop(h), 0) AS theta
+    FROM designs LEFT JOIN paired USING (experiment_id) GROUP BY ALL
+),
+adjusted AS (SELECT *, coalesce(y - theta * (h - m), y) AS x FROM fits LEFT JOIN paired USING (experiment_id))
+SELECT * EXCLUDE df FROM {welch("adjusted", "experiment_id, n_history, theta")}"""

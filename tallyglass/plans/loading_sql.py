@@ -1,7 +1,7 @@
 """What the loading jobs end with, computed over all rows at once in DuckDB SQL."""
 
 from tallyglass.plans.common_sql import CATALOG, COUNTS, EVENTS, ON_TIME, catalog_values, divide, rounded
-from tallyglass.plans.experiments_sql import REGISTERED
+from tallyglass.plans.experiments_sql import REGISTERED, welch
 
 LOG_AUDIT = f"""
 WITH {EVENTS}
@@ -77,3 +77,17 @@ LEFT JOIN {catalog_values(f"app_events WHERE {ON_TIME}", "bucket_time")} live
 USING (bucket_time, metric)
 JOIN catalog USING (metric)
 WHERE is_count AND live_value <> repaired_value"""
+
+EXPORT_BY_DATE = f"""
+WITH exported AS (
+    SELECT *, event_time::DATE AS event_date, 'feed' AS log_name FROM ({PARSED_EXPORT})
+    WHERE user_id IS NOT NULL
+),
+units AS (
+    SELECT event_date, exp_group = 1 AS in_a, exp_group = 2 AS in_b, {COUNTS}, {divide("likes", "views")} AS x
+    FROM exported GROUP BY event_date, exp_group, user_id
+)
+SELECT event_date, users_feed AS dau, likes, views, {rounded(divide("likes * 100", "views"))} AS ctr_pct,
+       n_control, n_treatment, t_stat, p_value
+FROM (SELECT event_date, {COUNTS} FROM exported GROUP BY ALL)
+JOIN {welch("units", "event_date")} USING (event_date)"""

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyglass.jobs import reports as jobs
+from tallyglass.jobs.business_days import report_business_days
 from tallyglass.operators.metrics import reports
 from tallyglass.periods import Period
-from tallyglass.plans.scenario import AS_OF
+from tallyglass.plans.scenario import AS_OF, BUSINESS_ZONE
 from tallyglass.sources.store import Store
 from tallyglass.sources.warehouse import Warehouse
 
@@ -29,6 +30,16 @@ def report_history_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.export_report_history(Warehouse(spark, data_dir), Store.scratch(spark))
 
 
+def business_day_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's metrics and alerts in the business's own time zone, three hours ahead of UTC."""
+    return report_business_days(Warehouse(spark, data_dir), Store.scratch(spark), BUSINESS_ZONE)
+
+
+def retention_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the retention report: how many of each day's new users are active on each later day."""
+    return jobs.run_retention_report(Warehouse(spark, data_dir), Store.scratch(spark))
+
+
 def feed_daily_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feed users, likes, views and CTR on each of the last seven days."""
     return reports.feed_report(Warehouse(spark, data_dir).feed_activity(REPORT_WEEK))

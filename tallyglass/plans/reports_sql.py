@@ -91,3 +91,17 @@ SELECT s.*, d.value AS day_ago_value, w.value AS week_ago_value
 FROM series s
 LEFT JOIN series d ON d.metric = s.metric AND d.event_date = s.event_date - 1
 LEFT JOIN series w ON w.metric = s.metric AND w.event_date = s.event_date - 7"""
+
+RETENTION = f"""
+WITH {EVENTS},
+counted AS (FROM app_events WHERE event_date <> DATE '1970-01-01'),
+active AS (
+    SELECT DISTINCT unnest([if(log_name = 'feed', 'feed', 'messenger'), 'app']) AS product, user_id, event_date
+    FROM counted
+),
+cohorts AS (SELECT product, user_id, min(event_date) AS cohort_date FROM active GROUP BY ALL)
+SELECT product, cohort_date, event_date, (event_date - cohort_date)::INTEGER AS days_since,
+       count(*) AS cohort_users, count(active.user_id) AS active_users,
+       active_users / cohort_users AS retention
+FROM cohorts JOIN (SELECT DISTINCT event_date FROM counted) ON event_date >= cohort_date
+LEFT JOIN active USING (product, user_id, event_date) GROUP BY 1, 2, 3"""

@@ -109,7 +109,7 @@ def cv_custom_estimator(
     scorer: scorers.Scorer = planning_loss,
 ) -> DataFrame:
     """Both masked modes on the same folds, for any estimator and scorer; boosted trees by default."""
-    estimator = estimator or GBTRegressor(maxIter=5, maxDepth=4, stepSize=0.3, seed=0)
+    estimator = estimator or GBTRegressor(seed=0)
     folds = Folds.split(_examples(spark, data_dir), N_FEATURES, mask="mask")
 
     def run(fit_on: Subset, score_on: Subset) -> DataFrame:

@@ -26,6 +26,8 @@ STATEMENTS = {
     reports.feed_report_job: reports_sql.FEED_SCORECARD,
     reports.app_report_job: reports_sql.APP_REPORT,
     reports.report_history_csv: reports_sql.CITY_REPORT_HISTORY,
+    reports.business_day_job: detectors_sql.BUSINESS_DAYS,
+    reports.retention_report_job: reports_sql.RETENTION,
     reports.feed_daily_report: reports_sql.FEED_REPORT,
     reports.messenger_daily_report: reports_sql.MESSENGER_REPORT,
     reports.change_vs_latest: reports_sql.CHANGE_VS_LATEST,
@@ -57,6 +59,7 @@ STATEMENTS = {
     detectors.seasonal_anomaly: detectors_sql.SEASONAL_VERDICTS,
     detectors.seasonal_alerts_by_city: detectors_sql.CITY_SEASONAL_ALERTS,
     detectors.custom_metric_alerts: detectors_sql.CONTENT_METRIC_ALERTS,
+    detectors.formula_monitor_job: detectors_sql.FORMULA_MONITOR_LOG,
     detectors.configured_monitors_run: detectors_sql.CONFIGURED_VERDICTS,
     detectors.detector_agreement: detectors_sql.DETECTOR_AGREEMENT,
     detectors.seasonal_weights_fit: detectors_sql.BASELINE_WEIGHTS,
@@ -69,6 +72,9 @@ STATEMENTS = {
     alerts.alert_log_summary: alerts_sql.SERIES_HEALTH,
     experiments.ab_test_job: experiments_sql.AB_TESTS,
     experiments.linearized_test_job: experiments_sql.LINEARIZED_TESTS,
+    experiments.experiment_sizing_job: experiments_sql.DETECTABLE_DIFFERENCES,
+    experiments.experiment_variance_reduction: experiments_sql.WELCH_WITH_HISTORY,
+    experiments.plain_log_job: loading_sql.EXPORT_BY_DATE,
     experiments.user_ctr: experiments_sql.USER_CTR,
     experiments.smoothed_ctr: experiments_sql.SMOOTHED_CTR,
     experiments.bucketed_ctr: experiments_sql.BUCKETED_CTR,

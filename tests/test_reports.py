@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from tallyglass.functions.clock import event_date
 from tallyglass.jobs import reports as jobs
+from tallyglass.jobs.end_to_end import analyse_feed_export
 from tallyglass.operators.metrics import audience, reports
 from tallyglass.operators.metrics.formulas import FormulaError, FormulaMetric, evaluate_formulas
 from tallyglass.operators.metrics.rollup import ROLLUP_METRICS, activity_rollup
@@ -13,9 +14,11 @@ from tallyglass.operators.metrics.slices import TOTAL, Slice
 from tallyglass.periods import DAY, HOUR
 from tallyglass.plans import metrics, metrics_sql
 from tallyglass.plans.reports import report_digest
-from tallyglass.plans.scenario import AS_OF
+from tallyglass.plans.scenario import AS_OF, EXPORT_DATES, MAIN_PAIR
 from tallyglass.session import local_table
-from tallyglass.sources.schemas import SchemaError
+from tallyglass.sources.schemas import FEED, SchemaError
+from tallyglass.sources.warehouse import Warehouse
+from tests.awkward import EXPORT_LINES
 from tests.building import at, feed_row, message_row
 from tests.comparing import rows_of, run_sql
 from tests.stopping import contents_of, files_of, stopped_before_writing, stored
@@ -99,6 +102,22 @@ def test_nothing_is_written_if_an_input_is_malformed(spark, warehouse_of, store)
     assert not Path(store.location).exists()
 
 
+def test_report_and_analysis_run_on_a_log_of_five_columns(spark, awkward, store, caplog):
+    analyse_feed_export(awkward, store, EXPORT_DATES.end, EXPORT_DATES, MAIN_PAIR)
+    first = contents_of(store)
+    analyse_feed_export(awkward, store, EXPORT_DATES.end, EXPORT_DATES, MAIN_PAIR)
+    assert contents_of(store) == first
+
+    plain = Warehouse(spark, store.location)
+    assert plain.log(FEED).columns == ["event_time", "user_id", "action", "exp_group", "os"]
+    n_lines = 2 * len(EXPORT_LINES)
+    assert f"{n_lines - plain.log(FEED).count()} of {n_lines} export lines are invalid" in caplog.messages
+    sizes = [len(stored(store, table)) for table in ("outbox", "ab_tests", "ab_difference_histogram")]
+    assert sizes == [1, 6, 50]
+    with pytest.raises(SchemaError, match="feed_actions: city should be string but is missing$"):
+        jobs.export_report_history(plain, store)
+
+
 def test_history_export_replaces_the_earlier_one(awkward, warehouse_of, store):
     jobs.export_report_history(awkward, store)
     smaller = warehouse_of(feed_actions=[feed_row(at("2024-01-29"), 1)])
