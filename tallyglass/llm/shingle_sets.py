@@ -1,12 +1,14 @@
 """Each document's set of word n-grams, reduced to its size and the n-grams that others have too.
 
-An n-gram that only one document has can't add to any overlap, and most n-grams are such. They are
-weeded out in one shuffle, in which n-grams travel as arrays of 64-bit hashes rather than as rows.
+An n-gram that only one document has can't add to any overlap, and most n-grams are such. To weed them
+out, every n-gram goes to the shard of its hash, and only the shared ones come back to the shard of their
+document. They travel as arrays of 64-bit hashes rather than as rows.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -14,18 +16,52 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyglass.llm.arrays import differs_from_previous, from_lists, group_by, ranges, scramble, to_lists
+from tallyglass.llm.arrays import bounds_of, differs_from_previous, from_lists, group_by, ranges, scramble, to_lists
 from tallyglass.llm.tables import shard_count
 from tallyglass.llm.tasks import Columns, map_groups, map_slices
 from tallyglass.llm.words import split_words, whole_text
 
-# Each n-gram has an owner and is or isn't known to be shared. Some documents' set sizes ride along.
-_POSTINGS = (
-    "shard long, shingles array<long>, owners array<long>, is_shared array<boolean>, "
+_PARCELS = (
+    "shard long, shingles array<long>, is_shared array<boolean>, owners array<long>, n_owned array<int>, "
     "sized array<long>, sizes array<long>"
 )
 
 
+class _Postings(NamedTuple):
+    """N-grams with their documents and whether they are known to be shared. Set sizes ride along."""
+
+    shingles: np.ndarray
+    is_shared: np.ndarray
+    owners: np.ndarray
+    sized: np.ndarray
+    sizes: np.ndarray
+
+    @classmethod
+    def unpack(cls, parcels: pa.Table) -> _Postings:
+        shingles, is_shared, owners, n_owned, sized, sizes = (from_lists(c)[0] for c in parcels.columns[1:])
+        return cls(shingles, is_shared, owners.repeat(n_owned), sized, sizes)
+
+    def take(self, chosen: np.ndarray) -> _Postings:
+        return _Postings(self.shingles[chosen], self.is_shared[chosen], self.owners[chosen], self.sized, self.sizes)
+
+    def pack(self, targets: np.ndarray, n_shards: int) -> Columns:
+        """One parcel for each shard, in which a run of n-grams names its document once."""
+        small = np.min_scalar_type(n_shards)
+        shards, order, bounds = group_by(np.append(targets, _home(self.sized, n_shards)).astype(small))
+        is_size = order >= len(targets)
+        size_order, size_bounds = order[is_size] - len(targets), bounds_of(is_size)[bounds]
+        sent, bounds = self.take(order[~is_size]), bounds - size_bounds
+        starts_run = np.append(differs_from_previous(sent.owners), True)
+        starts_run[bounds] = True
+        runs = np.flatnonzero(starts_run)
+        return (
+            shards,
+            *(to_lists(values, bounds) for values in (sent.shingles, sent.is_shared)),
+            *(to_lists(values, np.searchsorted(runs, bounds)) for values in (sent.owners[runs[:-1]], np.diff(runs))),
+            *(to_lists(values[size_order], size_bounds) for values in (self.sized, self.sizes)),
+        )
+
+
 def shingle_sets(docs: DataFrame, width: int) -> DataFrame:
     """One row per id that isn't null: ``doc_id``, ``n_shingles`` and the sorted hashes that are ``shared``.
 
@@ -34,16 +70,13 @@ def shingle_sets(docs: DataFrame, width: int) -> DataFrame:
     """
     n_shards = shard_count(docs)
     texts = docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long"), whole_text())
-    postings = map_slices(texts, "text", lambda batch: _post(batch, width, n_shards), _POSTINGS)
-    parts = map_groups(postings, ["shard"], _keep_shared, "doc_id long, size long, shared array<long>")
-    return (
-        parts.groupBy("doc_id")
-        .agg(
-            F.sum(F.col("size") - F.size("shared")).alias("n_own"),
-            F.sort_array(F.array_distinct(F.flatten(F.collect_list("shared")))).alias("shared"),
-        )
-        .select("doc_id", (F.col("n_own") + F.size("shared")).alias("n_shingles"), "shared")
-    )
+    sent = map_slices(texts, "text", lambda batch: _send(batch, width, n_shards), _PARCELS)
+    returned = map_groups(sent, ["shard"], lambda parcels: _return_shared(parcels, n_shards), _PARCELS)
+    return map_groups(returned, ["shard"], _gather, "doc_id long, n_shingles long, shared array<long>")
+
+
+def _home(doc_ids: np.ndarray, n_shards: int) -> np.ndarray:
+    return scramble(doc_ids) % n_shards
 
 
 def _shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -58,35 +91,49 @@ def _shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     return shingles, rows
 
 
-def _post(batch: pa.RecordBatch, width: int, n_shards: int) -> Iterator[Columns]:
+def _distinct_pairs(shingles: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """One position of each pair, ordered by n-gram. ``rows`` must ascend."""
+    order = np.argsort(shingles, kind="stable")
+    return order[differs_from_previous(shingles[order]) | differs_from_previous(rows[order])]
+
+
+def _has_twin(ordered: np.ndarray) -> np.ndarray:
+    is_first = differs_from_previous(ordered)
+    return ~(is_first & np.roll(is_first, -1))
+
+
+def _send(batch: pa.RecordBatch, width: int, n_shards: int) -> Iterator[Columns]:
     """Send an n-gram to its shard once per slice, so that none is a hot key.
 
     Its further occurrences are already known to be shared, and go to the shard of their document.
     """
     shingles, rows = _shingles(batch["text"], width)
-    order = np.argsort(shingles, kind="stable")
-    shingles, rows = shingles[order], rows[order]
-    is_distinct = differs_from_previous(shingles) | differs_from_previous(rows)
-    shingles, rows = shingles[is_distinct], rows[is_distinct]
-
-    doc_ids, sizes = batch["doc_id"].to_numpy(), np.bincount(rows, minlength=len(batch))
-    homes, is_first = scramble(doc_ids) % n_shards, differs_from_previous(shingles)
-    is_shared = ~(is_first & np.roll(is_first, -1))
-    targets = np.where(is_first, shingles % n_shards, homes[rows]).astype(np.min_scalar_type(n_shards))
-
-    shards, order, bounds = group_by(targets)
-    absent = pa.nulls(len(shards))
-    yield shards, *(to_lists(values[order], bounds) for values in (shingles, doc_ids[rows], is_shared)), absent, absent
-    shards, order, bounds = group_by(homes)
-    absent = pa.nulls(len(shards))
-    yield shards, absent, absent, absent, to_lists(doc_ids[order], bounds), to_lists(sizes[order], bounds)
-
-
-def _keep_shared(postings: pa.Table) -> Columns:
-    shingles, owners, is_shared, sized, sizes = (from_lists(column)[0] for column in postings.columns[1:])
-    order = np.argsort(shingles)
-    is_first = differs_from_previous(shingles[order])
-    kept = order[is_shared[order] | ~(is_first & np.roll(is_first, -1))]
-    doc_ids, order, bounds = group_by(owners[kept])
-    shared = to_lists(shingles[kept[order]], np.append(bounds, np.full(len(sized), len(kept))))
-    return np.append(doc_ids, sized), np.append(np.zeros_like(doc_ids), sizes), shared
+    distinct = _distinct_pairs(shingles, rows)
+    is_distinct, is_first, is_shared = np.zeros((3, len(shingles)), bool)
+    is_distinct[distinct] = True
+    is_first[distinct], is_shared[distinct] = differs_from_previous(shingles[distinct]), _has_twin(shingles[distinct])
+
+    doc_ids, sizes = batch["doc_id"].to_numpy(), np.bincount(rows[is_distinct], minlength=len(batch))
+    targets = np.where(is_first, shingles % n_shards, _home(doc_ids, n_shards)[rows])
+    postings = _Postings(shingles, is_shared, doc_ids[rows], doc_ids, sizes)
+    yield postings.take(is_distinct).pack(targets[is_distinct], n_shards)
+
+
+def _return_shared(parcels: pa.Table, n_shards: int) -> Columns:
+    postings = _Postings.unpack(parcels)
+    order, is_shared = np.argsort(postings.shingles), postings.is_shared.copy()
+    is_shared[order[_has_twin(postings.shingles[order])]] = True
+    shared = postings._replace(is_shared=is_shared).take(is_shared)
+    return shared.pack(_home(shared.owners, n_shards), n_shards)
+
+
+def _gather(parcels: pa.Table) -> Columns:
+    postings = _Postings.unpack(parcels)
+    postings = postings.take(np.argsort(postings.owners))
+    doc_ids, sized = np.unique(postings.sized, return_inverse=True)
+    rows = np.searchsorted(doc_ids, postings.owners)
+    n_own = np.bincount(sized, postings.sizes).astype(np.int64) - np.bincount(rows, minlength=len(doc_ids))
+    distinct = _distinct_pairs(postings.shingles, rows)
+    distinct = distinct[np.argsort(rows[distinct], kind="stable")]
+    n_shared = np.bincount(rows[distinct], minlength=len(doc_ids))
+    return doc_ids, n_own + n_shared, to_lists(postings.shingles[distinct], bounds_of(n_shared))
