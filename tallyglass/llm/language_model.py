@@ -42,9 +42,9 @@ def ngrams_of(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
     """A row for each n up to ``order``, of the n-gram that ends at each token; and the texts' bounds."""
     tokens, bounds = tokens_of(texts)
     ngrams = [tokens]
-    for _ in range(1, order):
+    for n_before in range(1, order):
         contexts = np.roll(ngrams[-1], 1)
-        contexts[bounds[:-1]] = _START
+        contexts[bounds[:-1]] = _START + n_before
         ngrams.append(scramble(contexts) + tokens)
     return np.stack(ngrams), bounds
 
