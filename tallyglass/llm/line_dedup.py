@@ -131,7 +131,8 @@ def _extents(lines: Column, positions: Column, shortest: RunLength) -> Column:
             F.element_at(run, -1)["number"].alias("last_line"),
         )
 
-    runs = F.concat(*map(of_length, range(1, shortest.lines + 1)))
+    # Extents of a single line wouldn't overlap, and so would leave the blank lines between them.
+    runs = F.concat(*map(of_length, range(1, max(shortest.lines, 2) + 1)))
     return F.transform(F.filter(runs, lambda run: shortest.is_reached_by(run)), describe)
 
 
