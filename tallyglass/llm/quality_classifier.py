@@ -2,7 +2,8 @@
 
 One Zstandard dictionary is built from good text and one from bad. A text that resembles the good
 examples compresses better with the first, and the bytes so saved per byte of text are calibrated into
-a probability. Scoring is a single pass without a shuffle.
+a probability. Where either dictionary leaves little of a text there is little to save, so the calibration
+also sees how much is left. Scoring is a single pass without a shuffle.
 """
 
 from __future__ import annotations
@@ -20,10 +21,10 @@ from tallyglass.llm.tasks import Columns, with_computed
 from tallyglass.llm.training import Calibration, LabelledSample, SampleBound
 from tallyglass.llm.words import whole_text
 
-DICTIONARY_BYTES = 256 << 10
+DICTIONARY_BYTES = 512 << 10
 # A long text soon becomes its own best dictionary, so each block of this size is compressed afresh.
 BLOCK_BYTES = 2048
-# A few bytes say little. Every text is judged as if it had this many more, with the saving of good text.
+# A few bytes say little. Every text is judged as if it had this many more, of usual good text.
 BENEFIT_OF_DOUBT_BYTES = 192
 
 _LEVEL = 3
@@ -35,36 +36,33 @@ class Dictionaries:
     bad: bytes
     good: bytes
 
-    def measure(self, texts: Iterable[str]) -> tuple[np.ndarray, np.ndarray]:
-        """For each text, the bytes that the good dictionary saves over the bad one, and its own bytes."""
-        bad, good = _compressor(self.bad), _compressor(self.good)
-        saved, sizes = [], []
-        for blocks in map(_blocks, texts):
-            saved.append(sum(len(bad.compress(block)) - len(good.compress(block)) for block in blocks))
-            sizes.append(sum(map(len, blocks)))
-        return np.array(saved, float), np.array(sizes, float)
+    def measure(self, texts: Iterable[str]) -> np.ndarray:
+        """A row for each text: its bytes under the bad dictionary, under the good one, and as it is."""
+        ways = _compressor(self.bad).compress, _compressor(self.good).compress, bytes
+        sizes = [[sum(map(len, map(way, blocks))) for way in ways] for blocks in map(_blocks, texts)]
+        return np.array(sizes, float).reshape(-1, len(ways))
 
 
 @dataclass(frozen=True)
 class CompressionClassifier:
     dictionaries: Dictionaries
-    usual_saving: float
+    usual_sizes: np.ndarray
     calibration: Calibration
 
     @classmethod
     def fit(cls, docs: DataFrame, labels: DataFrame, bound: SampleBound = SampleBound()) -> CompressionClassifier:
         """Learn from a sample, within ``bound``, of the documents whose ``label`` is 1 (good) or 0 (bad).
 
-        Two thirds of it build the dictionaries and the rest calibrates. If either class has no example,
-        every text gets the same score: the smoothed share of good labels, or 0.5 without any.
+        Two thirds of it build the dictionaries and the rest calibrates. If either class has under two
+        examples, every text gets the same score: the smoothed share of good labels, or 0.5 without any.
         """
         sample = LabelledSample.draw(docs, labels, bound)
-        classes = [sample.negative, sample.positive]
+        classes = [texts if len(texts) > 1 else [] for texts in (sample.negative, sample.positive)]
         building = [[text for turn, text in enumerate(texts) if turn % _CALIBRATE_ON_EVERY] for texts in classes]
         dictionaries = Dictionaries(*map(_dictionary, building))
         bad, good = (dictionaries.measure(texts[::_CALIBRATE_ON_EVERY]) for texts in classes)
-        usual = float(good[0].sum() / max(good[1].sum(), 1))
-        return cls(dictionaries, usual, Calibration.fit(_saving(*bad, usual), _saving(*good, usual), sample.prior))
+        usual = (good.sum(axis=0) + 1) / (good[:, -1].sum() + 1)
+        return cls(dictionaries, usual, Calibration.fit(_per_byte(bad, usual), _per_byte(good, usual), sample.prior))
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Add ``saving``, the normalised size difference, and ``score``, the probability of being good.
@@ -76,12 +74,14 @@ class CompressionClassifier:
         return with_computed(docs, whole_text(), self._score_texts, "saving double, score double")
 
     def _score_texts(self, texts: pa.Array) -> Columns:
-        saving = _saving(*self.dictionaries.measure(texts.to_pylist()), self.usual_saving)
-        return saving, self.calibration(saving)
+        figures = _per_byte(self.dictionaries.measure(texts.to_pylist()), self.usual_sizes)
+        return figures[:, 0], self.calibration(figures)
 
 
-def _saving(saved: np.ndarray, sizes: np.ndarray, usual: float) -> np.ndarray:
-    return (saved + usual * BENEFIT_OF_DOUBT_BYTES) / (sizes + BENEFIT_OF_DOUBT_BYTES)
+def _per_byte(sizes: np.ndarray, usual: np.ndarray) -> np.ndarray:
+    """What the good dictionary saves over the bad one, and what it leaves."""
+    bad, good, own = (sizes + BENEFIT_OF_DOUBT_BYTES * usual).T
+    return np.column_stack([(bad - good) / own, good / own])
 
 
 def _blocks(text: str) -> list[bytes]:

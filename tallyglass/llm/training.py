@@ -8,11 +8,14 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyglass.functions.numeric import NOISE
 from tallyglass.llm.words import whole_text
 from tallyglass.operators.joins import broadcast_if_small
 from tallyglass.operators.ranking import sum_before
 
-_NEWTON_STEPS = 60
+_NEWTON_STEPS = 100
+# The prior spread of the log odds per standard deviation of the score. It keeps separable classes finite.
+_SLOPE_SPREAD = 10.0
 
 
 @dataclass(frozen=True)
@@ -59,32 +62,32 @@ class LabelledSample:
 
 @dataclass(frozen=True)
 class Calibration:
-    """A logistic curve from a raw score to the probability of label 1 (Platt, 1999)."""
+    """A logistic curve from raw scores to the probability of label 1. A row may have one score or several."""
 
-    slope: float
+    slopes: np.ndarray
     intercept: float
 
     @classmethod
     def fit(cls, negative: np.ndarray, positive: np.ndarray, prior: float) -> Calibration:
         """Weigh the classes by ``prior``, whatever their sample sizes. Without evidence, give the prior."""
-        scores = np.concatenate([negative, positive])
-        sizes = np.array([len(negative), len(positive)])
-        if not sizes.all() or scores.min() == scores.max():
-            return cls(0.0, float(np.log(prior / (1 - prior))))
-        targets = np.repeat([1 / (sizes[0] + 2), 1 - 1 / (sizes[1] + 2)], sizes)
-        weights = np.repeat(np.array([1 - prior, prior]) / sizes, sizes)
-        design = np.column_stack([(scores - scores.mean()) / scores.std(), np.ones(len(scores))])
-        line = np.zeros(2)
+        scores, sizes = np.column_stack([np.concatenate([negative, positive])]), [len(negative), len(positive)]
+        prior_log_odds = float(np.log(prior / (1 - prior)))
+        if not all(sizes):
+            return cls(np.zeros(scores.shape[1]), prior_log_odds)
+        centre, spread = scores.mean(axis=0), scores.std(axis=0).clip(min=NOISE)
+        design = np.column_stack([(scores - centre) / spread, np.ones(len(scores))])
+        targets, weights = np.repeat([0, 1], sizes), np.repeat(np.array([1 - prior, prior]) / sizes, sizes)
+        line, penalty = np.zeros(design.shape[1]), 1 / (len(scores) * _SLOPE_SPREAD**2)
         for _ in range(_NEWTON_STEPS):
-            fitted = logistic(design @ line)
-            curvature = design.T * (weights * fitted * (1 - fitted)) @ design + 1e-9 * np.eye(2)
-            step = np.linalg.solve(curvature, design.T @ (weights * (targets - fitted)))
+            fitted = logistic(design @ line + prior_log_odds)
+            curvature = design.T * (weights * fitted * (1 - fitted)) @ design + penalty * np.eye(len(line))
+            step = np.linalg.solve(curvature, design.T @ (weights * (targets - fitted)) - penalty * line)
             line += step / max(1.0, np.abs(step).max())
-        slope = line[0] / scores.std()
-        return cls(float(slope), float(line[1] - slope * scores.mean()))
+        slopes = line[:-1] / spread
+        return cls(slopes, float(prior_log_odds + line[-1] - slopes @ centre))
 
     def __call__(self, scores: np.ndarray) -> np.ndarray:
-        return logistic(self.slope * scores + self.intercept)
+        return logistic(np.column_stack([scores]) @ self.slopes + self.intercept)
 
 
 def logistic(log_odds: np.ndarray) -> np.ndarray:
