@@ -1,8 +1,8 @@
 """Finding toxic spans with a conditional random field, and scoring documents by them.
 
 The field learns from labelled tokens. Where only documents are labelled, the tokens' labels are derived:
-a word is toxic if it has a feature that toxic documents show far more often than chance allows and clean
-ones hardly ever. Scoring is a single pass without a shuffle.
+a word is toxic if it has a feature that toxic documents show far more often than clean ones, and beyond
+chance. Scoring is a single pass without a shuffle.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from tallyglass.llm.arrays import differs_from_previous, owners_of, scramble, sums
+from tallyglass.llm.arrays import owners_of, scramble, sums
 from tallyglass.llm.chain_crf import N_FEATURES, ChainCrf, Chains
 from tallyglass.llm.tasks import Columns, with_computed
 from tallyglass.llm.training import Calibration, LabelledSample, SampleBound
@@ -29,11 +29,9 @@ STEM_LENGTHS = (4, 5, 6, 7)
 
 _BATCH_CHARACTERS = 1 << 20
 _TRAINING_CHAIN_WORDS = 128
-_BACKGROUND_MASS = 0.01
-# A telling feature is at least this much more frequent in toxic documents than in clean ones,
-_TELLING_RATIO = 25
-# and so few others may look as telling by chance.
-_CHANCE_FINDINGS = 0.5
+_SUREST = 0.999
+# A telling feature is at least this much more frequent in toxic documents than in clean ones.
+_TELLING_RATIO = 8
 
 # Says for each row of features whether its word is toxic.
 WordLabeller = Callable[[np.ndarray], np.ndarray]
@@ -99,8 +97,8 @@ def _features(words: pa.Array) -> np.ndarray:
 
 
 def _evidence(marginals: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """Squaring keeps the faint marginals of a long clean text from adding up to one sure word."""
-    return np.log(sums(marginals**2, bounds) + _BACKGROUND_MASS)
+    """How unlikely it is that no word is toxic. Squaring keeps a long text's faint marginals from adding up."""
+    return np.log1p(sums(-np.log1p(-_SUREST * marginals**2), bounds))
 
 
 def _spans(text: str, marginals: np.ndarray) -> list[tuple[int, int, float]]:
@@ -131,37 +129,33 @@ def _listed_labeller(toxic_words: Sequence[str]) -> WordLabeller:
 
 
 def _derived_labeller(batches: Sequence[tuple[Chains, np.ndarray]]) -> WordLabeller:
-    """Pick the feature that explains the most toxic documents not yet explained, while that beats chance."""
-    in_clean, n_clean, toxic_documents = np.zeros(N_FEATURES, np.int32), 0, []
-    for chains, is_toxic in batches:
-        for row, toxic in enumerate(is_toxic):
-            features = np.sort(chains.features[chains.codes[chains.bounds[row] : chains.bounds[row + 1]]], None)
-            features = features[differs_from_previous(features)]
-            if toxic:
-                toxic_documents.append(features)
-            else:
-                in_clean[features] += 1
-                n_clean += 1
+    """Features tell if a likelihood-ratio test singles them out among all that are at least as frequent."""
+    counts = np.zeros((2, N_FEATURES), np.int32)
+    for features, is_toxic in _distinct_vocabularies(batches):
+        np.add.at(counts[int(is_toxic)], features.ravel(), np.int32(1))
     telling = np.zeros(N_FEATURES, bool)
-    if toxic_documents and n_clean:
-        telling[list(_explaining_features(toxic_documents, in_clean, n_clean))] = True
+    if counts.any(axis=1).all():
+        seen = np.flatnonzero(counts.any(axis=0))
+        counts = counts[:, seen]
+        totals, shares = counts.sum(axis=0), counts.sum(axis=1, keepdims=True) / counts.sum()
+        clean_excess, toxic_excess = excess = counts / (totals * shares)
+        surprise = (counts * np.log(excess.clip(min=1e-9))).sum(axis=0)
+        n_rivals = len(totals) - np.searchsorted(np.sort(totals), totals)
+        telling[seen] = (toxic_excess >= _TELLING_RATIO * clean_excess) & (surprise > np.log(n_rivals))
     return lambda features: telling[features].any(axis=1)
 
 
-def _explaining_features(toxic_documents: list[np.ndarray], in_clean: np.ndarray, n_clean: int) -> Iterator[int]:
-    n_toxic = len(toxic_documents)
-    in_toxic = np.zeros(N_FEATURES, np.int32)
-    for features in toxic_documents:
-        in_toxic[features] += 1
-    is_candidate = in_toxic / n_toxic > _TELLING_RATIO * in_clean / n_clean
-    n_equally_frequent = np.bincount(in_toxic + in_clean)
-    unexplained = [features[is_candidate[features]] for features in toxic_documents]
-    while any(map(len, unexplained)):
-        features, support = np.unique(np.concatenate(unexplained), return_counts=True)
-        best = np.lexsort((in_toxic[features], support - in_clean[features]))[-1]
-        feature, net_support = features[best], support[best] - in_clean[features[best]]
-        chance = (len(unexplained) / (len(unexplained) + n_clean)) ** net_support
-        if net_support < 2 or chance * n_equally_frequent[in_toxic[feature] + in_clean[feature]] > _CHANCE_FINDINGS:
-            return
-        yield feature
-        unexplained = [features for features in unexplained if feature not in features]
+def _distinct_vocabularies(batches: Sequence[tuple[Chains, np.ndarray]]) -> Iterator[tuple[np.ndarray, bool]]:
+    """The features of each document's distinct words, with its label.
+
+    Near copies would make all their rare words look telling. Most share the smallest hash of their word
+    triples, and only one document is taken for each such hash.
+    """
+    signatures = set()
+    for chains, is_toxic in batches:
+        for codes, label in zip(np.split(chains.codes, chains.bounds[1:-1]), is_toxic, strict=False):
+            words = chains.features[codes, 0].astype(np.int64)
+            triples = scramble(scramble(scramble(words) + np.roll(words, 1)) + np.roll(words, 2))
+            if (signature := triples.min(initial=2**63 - 1)) not in signatures:
+                signatures.add(signature)
+                yield chains.features[np.unique(codes)], label
