@@ -9,7 +9,6 @@ measured exactly, on the original vectors.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -139,9 +138,11 @@ class VectorIndex:
         list_sizes = np.zeros(len(space.value.centroids), np.int64)
         for number, size in listed.groupBy("list").count().collect():
             list_sizes[number] = size
-        split = _with_part_count(listed, list_sizes, settings).withColumn("part", F.pmod(F.xxhash64("vec_id"), "n_parts"))
+        part = F.pmod(F.xxhash64("vec_id"), "n_parts")
+        split = _with_part_count(listed, list_sizes, settings).withColumn("part", part)
         ddl = "list int, part long, ids array<long>, blocks array<array<double>>, vectors array<double>"
-        return cls(space, list_sizes, written(map_groups(split, ["list", "part"], lambda t: space.value.lay_out(t), ddl)))
+        parts = map_groups(split, ["list", "part"], lambda members: space.value.lay_out(members), ddl)
+        return cls(space, list_sizes, written(parts))
 
     def search(self, queries: DataFrame) -> DataFrame:
         """Each query's k nearest found, other than its own id: query_id, rank from 1, vec_id and score.
@@ -164,7 +165,9 @@ class VectorIndex:
         demand = probes.groupBy("list").agg(F.ceil(F.count("*") / settings.tile_rows).alias("n_blocks"))
         demand = broadcast_if_small(materialize(demand), len(self.list_sizes))
         asking = _with_part_count(probes.join(demand, "list"), self.list_sizes, settings).select(
-            *probes.columns, F.pmod(F.xxhash64("query_id"), "n_blocks").alias("block"), each_below("n_parts").alias("part")
+            *probes.columns,
+            F.pmod(F.xxhash64("query_id"), "n_blocks").alias("block"),
+            each_below("n_parts").alias("part"),
         )
         stored = self.parts.join(demand, "list").select(*self.parts.columns, each_below("n_blocks").alias("block"))
         tiles = asking.unionByName(stored, allowMissingColumns=True)
@@ -196,4 +199,5 @@ def _sample(vectors: DataFrame, dimension: int, n_vectors: int, settings: IndexS
 
 def _with_part_count(rows: DataFrame, list_sizes: np.ndarray, settings: IndexSettings) -> DataFrame:
     counts = [(number, math.ceil(size / settings.tile_rows)) for number, size in enumerate(list_sizes) if size]
-    return rows.join(broadcast_if_small(local_table(rows.sparkSession, counts, "list int, n_parts long"), len(counts)), "list")
+    by_list = local_table(rows.sparkSession, counts, "list int, n_parts long")
+    return rows.join(broadcast_if_small(by_list, len(counts)), "list")
