@@ -1,0 +1,22 @@
+import pyarrow.compute as pc
+from pyspark.sql import functions as F
+
+from tallyglass.llm.tasks import SLICE_BYTES, with_computed
+from tallyglass.llm.words import whole_text
+
+
+def test_large_batches_are_computed_in_bounded_slices_and_stay_in_order(spark):
+    def measure(texts):
+        sizes = pc.binary_length(texts)
+        return sizes, [pc.sum(sizes[1:], min_count=0).as_py()] * len(texts)
+
+    size = F.when(F.col("id") == 5, 2 * SLICE_BYTES).otherwise(F.col("id") * 20_000).cast("int")
+    docs = spark.range(40, numPartitions=1).select(size.alias("expected"), F.repeat(F.lit("x"), size).alias("text"))
+    measured = with_computed(docs, whole_text(), measure, "size long, others long").drop("text").collect()
+    assert len(measured) == 40
+    assert all(row.size == row.expected and row.others <= SLICE_BYTES for row in measured)
+
+
+def test_malformed_bytes_become_replacement_characters(spark):
+    # This text is deliberately corrupted for the test.
+    assert spark.sql("SELECT string(X'61FF62') AS text").select(whole_text()).first().text == "a�b"
