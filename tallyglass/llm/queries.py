@@ -19,7 +19,6 @@ from tallyglass.llm.sentence_pieces import PieceModel
 from tallyglass.llm.tokenizing import DocumentEncoder, cut_into_pieces
 from tallyglass.llm.toxicity import ToxicityTagger
 from tallyglass.llm.unigram_baseline import unigram_scores
-from tallyglass.llm.words import whole_text
 
 SEQUENCE_TOKENS = 2048
 GOOD_FROM = 0.3
@@ -63,12 +62,8 @@ def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 def piece_ids(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's SentencePiece ids, and whether they decode to its text."""
     model = PieceModel.read(tokenizer_file("piece_bpe_32k.model", tokenizer_dir))
-    return model.decode(model.encode(read_table(spark, sf_dir, "documents"))).select(
-        "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        "ids",
-        (F.col("decoded") == whole_text()).alias("round_trip"),
-    )
+    encoded = model.encode(read_table(spark, sf_dir, "documents"))
+    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids", "round_trip")
 
 
 def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -39,13 +39,21 @@ class PieceModel:
         return cls(Path(path).read_bytes())
 
     def encode(self, docs: DataFrame) -> DataFrame:
-        """Add ``ids``, the same that SentencePiece gives for the whole ``text``.
+        """Add ``ids``, the same that SentencePiece gives for the whole ``text``, and ``round_trip``.
 
-        A null or empty text has no ids. Each row is encoded alone, so repeated rows get equal ids and
-        other columns may be null. A column named ``ids`` is replaced, and an empty table stays empty.
+        That tells whether the ids decode to the text again, which normalizing or unknown characters
+        can prevent. A null or empty text has no ids. Each row is encoded alone, so repeated rows get equal
+        ids and other columns may be null. The added columns replace any of the same names, and an empty
+        table stays empty.
         """
         content = docs.sparkSession.sparkContext.broadcast(self.content)
-        return with_computed(docs, whole_text(), lambda texts: _codec(content.value).encode(texts), "ids array<int>")
+
+        def encode_and_verify(texts: pa.Array) -> Columns:
+            codec = _codec(content.value)
+            ids = codec.encode(texts)
+            return ids, pc.equal(codec.decode(ids), texts)
+
+        return with_computed(docs, whole_text(), encode_and_verify, "ids array<int>, round_trip boolean")
 
     def decode(self, rows: DataFrame) -> DataFrame:
         """Add or replace ``decoded``, the normalized text of ``ids``, in which U+2581 has become a space.
@@ -54,7 +62,7 @@ class PieceModel:
         the vocabulary read as the unknown piece, and stray bytes as U+FFFD.
         """
         content = rows.sparkSession.sparkContext.broadcast(self.content)
-        return with_computed(rows, F.col("ids"), lambda ids: _codec(content.value).decode(ids), "decoded string")
+        return with_computed(rows, F.col("ids"), lambda ids: [_codec(content.value).decode(ids)], "decoded string")
 
 
 class _Codec:
@@ -70,19 +78,20 @@ class _Codec:
         # A character is never cut before one of its continuation bytes.
         self._inside_a_piece.reshape(256, 256)[:, 0x80:0xC0] = True
 
-    def encode(self, texts: pa.Array) -> Columns:
+    def encode(self, texts: pa.Array) -> pa.ListArray:
         ids, bounds = self._cache.encode(self._fragments(texts))
         # A run of unknown characters is one unknown piece.
         is_kept = np.ones(len(ids) + 1, bool)
         is_kept[1:-1] = (ids[1:] != self._model.unk_id()) | (ids[:-1] != self._model.unk_id())
         is_kept[bounds] = True
-        return [to_lists(ids[is_kept[:-1]].astype(np.int32), bounds_of(is_kept)[bounds])]
+        return to_lists(ids[is_kept[:-1]].astype(np.int32), bounds_of(is_kept)[bounds])
 
-    def decode(self, lists: pa.Array) -> Columns:
+    def decode(self, lists: pa.Array) -> pa.StringArray:
         ids, bounds = from_lists(lists)
         known = np.where((ids >= 0) & (ids < len(self._surfaces)), ids, self._model.unk_id()).astype(np.int32)
         joined = pc.binary_join(to_lists(self._surfaces.take(known), bounds), b"")
-        return [[text.decode(errors="replace").removeprefix(self._prefix) for text in joined.to_pylist()]]
+        texts = [text.decode(errors="replace").removeprefix(self._prefix) for text in joined.to_pylist()]
+        return pa.array(texts, pa.string())
 
     def _fragments(self, texts: pa.Array) -> Fragments:
         """Cut between bytes that no piece has side by side. All paths meet there, so the search starts afresh."""

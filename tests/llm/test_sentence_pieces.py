@@ -43,7 +43,7 @@ def test_bpe_ids_are_the_librarys_and_decode_to_the_text(spark, bpe):
     assert len(rows) == 2 * len(texts)
     for row in rows:
         assert row.ids == library.encode(row.text or "")
-        assert row.decoded == (row.text or "")
+        assert row.decoded == (row.text or "") and row.round_trip
     assert bpe.decode(bpe.encode(docs.limit(0))).count() == 0
 
 
@@ -54,6 +54,7 @@ def test_unigram_paths_are_as_good_as_the_librarys(spark, unigram):
         # The same pieces in another order tie, and rounding picks between them.
         assert sorted(row.ids) == sorted(expected)
         assert row.decoded == library.decode(expected)
+        assert row.round_trip == (row.decoded == row.text)
 
 
 @pytest.mark.parametrize("model", ["bpe", "unigram"])
