@@ -10,8 +10,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from fractions import Fraction
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +22,7 @@ from pyspark.sql import functions as F
 
 from tallyglass.llm.arrays import from_lists
 from tallyglass.llm.components import connected_components, with_root
-from tallyglass.llm.set_trie import OrderedSets, merge_similar
+from tallyglass.llm.set_trie import OrderedSets, merge_similar, similar_sets
 from tallyglass.llm.shingle_sets import shingle_sets
 from tallyglass.llm.tables import each_below, with_summary, written
 from tallyglass.llm.tasks import Columns, map_groups
@@ -30,6 +32,13 @@ from tallyglass.session import materialize
 _HASH_BITS = 57
 
 
+class Links(NamedTuple):
+    """``pairs`` of distinct sets under their smallest ids, and the later ``copies`` of those sets."""
+
+    pairs: DataFrame
+    copies: DataFrame
+
+
 @dataclass(frozen=True)
 class JaccardJoin:
     """Documents link if their sets of ``width``-word n-grams have a similarity of ``threshold`` or more.
@@ -54,20 +63,35 @@ class JaccardJoin:
         threshold links. Rows that share an id are one document with the union of their sets, and rows
         with a null id take no part. Other columns are ignored, and an empty table stays empty.
         """
-        can_link = F.size("shared") >= F.greatest(_share(self.threshold), F.lit(1))
-        sets = written(shingle_sets(docs, self.width).withColumn("shared", F.when(can_link, F.col("shared"))))
-        distinct, copies = _collapse_copies(sets.where(F.col("shared").isNotNull()))
-        members = self._block_members(_rarest_first(distinct))
-
-        near = connected_components(self._join_tiles(_overlapping_tiles(members)))
+        sets, copies, members = self._prepare(docs)
+        near = self._merge_in_tiles(_overlapping_tiles(members))
         spread_out = with_root(members.where(F.col("n_tiles") > 1), "label", near)
-        far = connected_components(self._join_tiles(self._remaining_tiles(materialize(spread_out))))
+        far = self._merge_in_tiles(self._remaining_tiles(materialize(spread_out)))
 
         labelled = sets.select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
         for roots in (copies, near, far):
             labelled = with_root(labelled, "component_id", roots)
         return labelled
 
+    def links(self, docs: DataFrame) -> Links:
+        """Every link between different sets, for the same documents as ``components``.
+
+        Pairs have ``doc_id``, a greater ``other_id`` and their ``similarity``; copies have ``doc_id`` and
+        the ``first`` id of their set. A group of n near copies can have n(n - 1)/2 pairs, so prefer
+        ``components`` where groups are enough.
+        """
+        _, copies, members = self._prepare(docs)
+        tiles = self._grid(members, everyone=(F.col("is_stored"), F.lit(True)))
+        pairs = _map_tiles(tiles, self._pair_in_tile, "doc_id long, other_id long, similarity double")
+        return Links(pairs.distinct(), copies.where(F.col("doc_id") != F.col("first")))
+
+    def _prepare(self, docs: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+        """All sets, the first id of each one that may have a link, and the members of the blocks."""
+        can_link = F.size("shared") >= F.greatest(_share(self.threshold), F.lit(1))
+        sets = written(shingle_sets(docs, self.width).withColumn("shared", F.when(can_link, F.col("shared"))))
+        distinct, copies = _collapse_copies(sets.where(F.col("shared").isNotNull()))
+        return sets, copies, self._block_members(_rarest_first(distinct))
+
     def _block_members(self, ordered: DataFrame) -> DataFrame:
         """Each set once for each of its blocks, with the block's ``n_tiles``.
 
@@ -97,22 +121,19 @@ class JaccardJoin:
         """Tiles in which every stored set meets every other, unless both are in the largest component."""
         sizes = members.groupBy("block", "label").count()
         largest = materialize(sizes.groupBy("block").agg(F.max_by("label", "count").alias("largest")))
-        is_outside = F.col("label") != F.col("largest")
-        # Outsiders probe all stored sets, and the others probe the stored outsiders.
-        parts = {
-            ("outsiders", True): F.col("is_stored"),
-            ("outsiders", False): is_outside,
-            ("insiders", True): F.col("is_stored") & is_outside,
-            ("insiders", False): ~is_outside,
-        }
+        stored, outside = F.col("is_stored"), F.col("label") != F.col("largest")
+        meetings = {"outsiders": (stored, outside), "insiders": (stored & outside, ~outside)}
+        return self._grid(members.join(largest, "block"), **meetings)
+
+    def _grid(self, members: DataFrame, **meetings: tuple[Column, Column]) -> DataFrame:
+        """Tiles for meetings of two conditions: the sets of the second probe all those of the first."""
         roles = [
             F.when(takes_part, F.struct(F.lit(probes).alias("probes"), F.lit(is_stored).alias("is_stored")))
-            for (probes, is_stored), takes_part in parts.items()
+            for probes, conditions in meetings.items()
+            for is_stored, takes_part in zip((True, False), conditions, strict=True)
         ]
-        cast = members.join(largest, "block").select(
-            "block", "doc_id", "label", "weight", "n_shingles", "shingles", F.inline(F.array_compact(F.array(*roles)))
-        )
-        stored = F.col("is_stored")
+        kept = ["block", "doc_id", "label", "weight", "n_shingles", "shingles"]
+        cast, stored = members.select(*kept, F.inline(F.array_compact(F.array(*roles)))), F.col("is_stored")
         grid = [self._tile_count(stored).alias("n_rows"), self._tile_count(~stored).alias("n_columns")]
         own = F.pmod(F.xxhash64("doc_id"), F.when(stored, F.col("n_rows")).otherwise(F.col("n_columns")))
         cell = F.when(stored, F.array(own, "other")).otherwise(F.array("other", own))
@@ -126,19 +147,35 @@ class JaccardJoin:
         weight = F.col("weight") if counted is None else F.when(counted, F.col("weight"))
         return F.ceil(F.greatest(F.count(weight) / self.tile_sets, F.sum(weight) / self.tile_shingles))
 
-    def _join_tiles(self, tiles: DataFrame) -> DataFrame:
-        rows = tiles.select("block", "tile", "label", "n_shingles", "shingles", "is_stored", "is_probing")
-        return map_groups(rows, ["block", "tile"], self._join_tile, "label long, merged_into long")
+    def _merge_in_tiles(self, tiles: DataFrame) -> DataFrame:
+        return connected_components(_map_tiles(tiles, self._merge_in_tile, "label long, merged_into long"))
 
-    def _join_tile(self, tile: pa.Table) -> Columns:
-        stored, probing = (np.flatnonzero(tile[role].to_numpy()) for role in ("is_stored", "is_probing"))
-        if not len(stored) or not len(probing):
-            return [], []
-        sets = OrderedSets(*from_lists(tile["shingles"]), tile["n_shingles"].to_numpy())
-        labels = tile["label"].to_numpy()
+    def _merge_in_tile(self, tile: pa.Table) -> Columns:
+        sets, stored, probing, labels = _unpack(tile)
         merged = merge_similar(sets, stored, probing, labels, self.threshold)
         return labels[merged != labels], merged[merged != labels]
 
+    def _pair_in_tile(self, tile: pa.Table) -> Columns:
+        sets, stored, probing, ids = _unpack(tile)
+        smaller, greater, similarities = [], [], []
+        for number, similar, overlaps in similar_sets(sets, stored, probing, ids, self.threshold):
+            smaller.extend(np.minimum(ids[number], ids[similar]))
+            greater.extend(np.maximum(ids[number], ids[similar]))
+            similarities.extend(overlaps / (sets.sizes[number] + sets.sizes[similar] - overlaps))
+        return smaller, greater, similarities
+
+
+def _map_tiles(tiles: DataFrame, join: Callable[[pa.Table], Columns], ddl: str) -> DataFrame:
+    rows = tiles.select("block", "tile", "label", "n_shingles", "shingles", "is_stored", "is_probing")
+    return map_groups(rows, ["block", "tile"], join, ddl)
+
+
+def _unpack(tile: pa.Table) -> tuple[OrderedSets, np.ndarray, np.ndarray, np.ndarray]:
+    """The sets, which of them are stored and which probe, and their labels."""
+    stored, probing = (np.flatnonzero(tile[role].to_numpy()) for role in ("is_stored", "is_probing"))
+    sets = OrderedSets(*from_lists(tile["shingles"]), tile["n_shingles"].to_numpy())
+    return sets, stored, probing, tile["label"].to_numpy()
+
 
 def _share(fraction: Fraction) -> Column:
     """That share of a set's size, rounded up exactly."""

@@ -7,6 +7,7 @@ overlap plus the shorter of the two remaining lengths can't reach the threshold.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 from fractions import Fraction
 from itertools import groupby
@@ -63,11 +64,24 @@ class _Probes:
 def merge_similar(
     sets: OrderedSets, stored: np.ndarray, probing: np.ndarray, labels: np.ndarray, threshold: Fraction
 ) -> np.ndarray:
-    """``labels`` after each pair of a stored and a probing set that reaches the threshold has merged theirs.
+    """``labels`` after every similar pair has merged theirs into the smallest. Merged sets aren't compared again."""
+    labels = labels.copy()
+    for number, similar, _ in similar_sets(sets, stored, probing, labels, threshold):
+        merged = np.append(labels[similar], labels[number])
+        labels[np.isin(labels, merged)] = merged.min()
+    return labels
+
+
+def similar_sets(
+    sets: OrderedSets, stored: np.ndarray, probing: np.ndarray, labels: np.ndarray, threshold: Fraction
+) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Stored sets, each with the probing sets that reach the threshold and their overlaps.
 
-    The smallest label wins. Sets that already have the same label aren't compared.
+    Sets that have the same label at the time aren't compared.
     """
-    labels, probes = labels.copy(), _Probes(sets, probing)
+    if not len(stored) or not len(probing):
+        return
+    probes = _Probes(sets, probing)
 
     def reaches(overlaps: np.ndarray, active: np.ndarray, size: int) -> np.ndarray:
         unions = sets.sizes[probing[active]] + size - overlaps
@@ -83,9 +97,9 @@ def merge_similar(
             continue
         overlaps = overlaps + probes.overlaps(node.stretch)[active]
         for number in node.ending_here:
-            similar = probing[active[reaches(overlaps, active, sets.sizes[number])]]
-            merged = np.append(labels[similar], labels[number])
-            labels[np.isin(labels, merged)] = merged.min()
+            is_similar = reaches(overlaps, active, sets.sizes[number]) & (labels[probing[active]] != labels[number])
+            if is_similar.any():
+                yield number, probing[active[is_similar]], overlaps[is_similar]
         rest = probes.lengths_after(node.stretch.max(initial=-1), active).clip(max=node.longest_rest)
         is_hopeful = reaches(overlaps + rest, active, node.smallest_size)
         if is_hopeful.any():

@@ -27,13 +27,18 @@ def smallest_reachable(sets, threshold):
     return roots
 
 
-def brute_force(rows, join):
+def shingle_sets(rows, join):
     sets = defaultdict(set)
     for doc_id, text in rows:
         words = words_of(text, lower=True)
         starts = range(max(len(words) - join.width + 1, bool(words)))
         sets[doc_id] |= {tuple(words[start : start + join.width]) for start in starts}
     sets.pop(None, None)
+    return sets
+
+
+def brute_force(rows, join):
+    sets = shingle_sets(rows, join)
     return sorted((name, len(sets[name]), root) for name, root in smallest_reachable(sets, join.threshold).items())
 
 
@@ -77,6 +82,19 @@ def test_components_match_brute_force(spark, join):
     assert 10 < len({root for _, _, root in expected}) < 150
 
 
+def test_links_are_all_similar_pairs_of_distinct_sets(spark):
+    rows, join = drifting_copies(0), JaccardJoin(3, tile_sets=10)
+    sets = shingle_sets(rows, join)
+    first = {name: min(other for other in sets if sets[other] == own) for name, own in sets.items()}
+    similarities = {
+        (one, other): Fraction(len(sets[one] & sets[other]), len(sets[one] | sets[other]))
+        for one, other in combinations(sorted(set(first.values())), 2)
+    }
+    pairs, copies = map(rows_of, join.links(docs_of(spark, rows)))
+    assert pairs == [(*pair, float(value)) for pair, value in similarities.items() if value >= join.threshold]
+    assert copies == sorted((name, own) for name, own in first.items() if name != own) != []
+
+
 def test_odd_rows_and_a_tie(spark):
     letters = "a b c d e f g h i j k l m n o p q r s t u v w".split()
     rows = [
