@@ -41,6 +41,7 @@ class LoadLedger:
         self._revision, self._source, self._load_id = revision, source, load_id
         self._files = f"{revision.job}_files"
         self._table_folder = rf"^(.*/{table}(\.parquet)?(/|$)|[^/]*/+)"
+        self._listed = {re.sub(self._table_folder, "", path) for path in source.inputFiles()}
 
     @property
     def delivery(self) -> int:
@@ -86,9 +87,10 @@ class LoadLedger:
         return self._rows_of(F.col("delivery") < self.delivery).union(committed)
 
     def _known(self, deliveries: Column) -> dict[str, int]:
-        """Names and sizes of files."""
+        """Names and sizes of the delivered files that the source still has."""
         files = self._revision.store.read(self._files, "name string, file_size bigint, delivery int")
-        return dict(files.where(deliveries & (F.col("delivery") <= self.delivery)).drop("delivery").collect())
+        wanted = deliveries & (F.col("delivery") <= self.delivery) & F.col("name").isin(self._listed)
+        return dict(files.where(wanted).drop("delivery").collect())
 
     def _new_files(self) -> set[str]:
         known = self._known(F.lit(True))
@@ -96,7 +98,7 @@ class LoadLedger:
         is_unchanged = F.concat_ws(" ", "_metadata.file_size", self._name()).isin(described)
         if known and (changed := self._files_named(known).where(~is_unchanged).select("_metadata.file_path").first()):
             raise ValueError(f"{changed.file_path} has been rewritten since it was loaded")
-        return {re.sub(self._table_folder, "", path) for path in self._source.inputFiles()} - known.keys()
+        return self._listed - known.keys()
 
     def _rows_of(self, deliveries: Column) -> DataFrame:
         return self._files_named(self._known(deliveries)).withColumn("load_id", self._load_id)
