@@ -22,6 +22,11 @@ from sentencepiece import SentencePieceProcessor
 # How far below the rarest piece an unknown character scores in a unigram model.
 _UNKNOWN_PENALTY = 10.0
 _CACHED_PAIRS = 1 << 17
+_RESUMABLE_CHARACTERS = 32
+
+# Per live boundary, oldest first: the text since, and the best path's score, last piece and uncommitted ids.
+_Boundary = tuple[str, float, str, tuple[int, ...]]
+_START: list[_Boundary] = [("", 0.0, "", ())]
 
 
 class PieceSearch:
@@ -37,29 +42,48 @@ class PieceSearch:
         self._byte_ids = [i for i in range(len(model)) if model.is_byte(i)]
         self._step = lru_cache(_CACHED_PAIRS)(self._merge_step) if self.is_bpe else self._unigram_step
 
-    def encode(self, characters: Iterable[str]) -> Iterator[int]:
+    def encode(self, characters: Iterable[str], window: list[_Boundary] = _START) -> Iterator[int]:
         """The ids of normalized text, each as soon as no later character can change it."""
-        ids, beginnings, step = self.ids, self._beginnings, self._step
-        # Per boundary: the text since, and the best path's score, last piece and uncommitted ids.
-        window = [("", 0.0, "", ())]
         for character in characters:
-            survivors, best = [], ("", -math.inf, "", ())
-            for since, score, last, path in window:
-                since += character
-                if since in ids and (total := score + step(last, since)) > best[1]:
-                    best = ("", total, since, (*path, ids[since]))
-                if since in beginnings:
-                    survivors.append((since, score, last, path))
-            if character not in ids:
-                best = max(best, self._past_unknown(window[-1], character), key=lambda state: state[1])
-            window = [*survivors, best]
-            if agreed := _agreed_ids(window):
-                yield from agreed
-                window = [(since, score, last, path[len(agreed) :]) for since, score, last, path in window]
+            window, committed = self._advance(window, character)
+            yield from committed
         yield from window[-1][3]
 
-    def _past_unknown(self, state: tuple, character: str) -> tuple:
-        _, score, _, path = state
+    def encode_all(self, texts: Iterable[str]) -> Iterator[tuple[str, list[int]]]:
+        """Each text with its ids. In sorted order, a search can resume where its text leaves the one before."""
+        read, states = "", [(_START, ())]
+        for text in sorted(texts):
+            while not text.startswith(read):
+                read = read[:-1]
+            del states[len(read) + 1 :]
+            window, ids = states[-1]
+            for character in text[len(read) : _RESUMABLE_CHARACTERS]:
+                window, committed = self._advance(window, character)
+                ids += committed
+                states.append((window, ids))
+            read = text[:_RESUMABLE_CHARACTERS]
+            yield text, [*ids, *self.encode(text[_RESUMABLE_CHARACTERS:], window)]
+
+    def _advance(self, window: list[_Boundary], character: str) -> tuple[list[_Boundary], tuple[int, ...]]:
+        """The next window, and the ids on which all its paths now agree."""
+        ids, beginnings = self.ids, self._beginnings
+        survivors, best = [], None if character in ids else self._past_unknown(window[-1], character)
+        for since, score, last, path in window:
+            since += character
+            if since in beginnings:
+                survivors.append((since, score, last, path))
+            # No step raises a score, so a path that isn't ahead already can't win.
+            if since in ids and (best is None or score > best[1]):
+                total = score + self._step(last, since)
+                if best is None or total > best[1]:
+                    best = ("", total, since, (*path, ids[since]))
+        survivors.append(best)
+        if agreed := survivors[0][3] and _agreed_ids(survivors):
+            survivors = [(since, score, last, path[len(agreed) :]) for since, score, last, path in survivors]
+        return survivors, agreed
+
+    def _past_unknown(self, newest: _Boundary, character: str) -> _Boundary:
+        _, score, _, path = newest
         spelled = [self._byte_ids[byte] for byte in character.encode()] if self._byte_ids else [self._unknown_id]
         return "", score + self._unknown_score, "", (*path, *spelled)
 
@@ -78,7 +102,7 @@ class PieceSearch:
         return 0.0 if parts == ([last, piece] if last else [piece]) else -math.inf
 
 
-def _agreed_ids(window: list[tuple]) -> tuple[int, ...]:
+def _agreed_ids(window: list[_Boundary]) -> tuple[int, ...]:
     """The ids up to the latest boundary that all paths go through."""
     agreed = window[0][3]
     for _, _, _, path in window:

@@ -68,12 +68,12 @@ class PieceModel:
 class _Codec:
     def __init__(self, content: bytes):
         self._model = model = SentencePieceProcessor(model_proto=content)
-        search = PieceSearch(model)
-        self._cache = FragmentCache(lambda parts: [array("I", search.encode(part)).tobytes() for part in parts])
+        self._search = PieceSearch(model)
+        self._cache = FragmentCache(self._search_fragments)
         self._surfaces = pa.array([_surface(model, i) for i in range(len(model))], pa.binary())
         self._prefix = " " if model.normalize("a").startswith(SPACE_MARK) else ""
         self._inside_a_piece = np.zeros(1 << 16, bool)
-        for piece in search.ids:
+        for piece in self._search.ids:
             self._inside_a_piece[_byte_pairs(piece.encode())] = True
         # A character is never cut before one of its continuation bytes.
         self._inside_a_piece.reshape(256, 256)[:, 0x80:0xC0] = True
@@ -93,6 +93,10 @@ class _Codec:
         texts = [text.decode(errors="replace").removeprefix(self._prefix) for text in joined.to_pylist()]
         return pa.array(texts, pa.string())
 
+    def _search_fragments(self, fragments: list[str]) -> list[bytes]:
+        found = {fragment: array("I", ids).tobytes() for fragment, ids in self._search.encode_all(fragments)}
+        return list(map(found.get, fragments))
+
     def _fragments(self, texts: pa.Array) -> Fragments:
         """Cut between bytes that no piece has side by side. All paths meet there, so the search starts afresh."""
         normalized = [self._model.normalize(text).encode() for text in texts.to_pylist()]
