@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from tallyglass.functions.clock import event_date
 from tallyglass.operators.metrics.formulas import Formula, check_formulas
 from tallyglass.operators.metrics.rollup import count_buckets, event_dates
-from tallyglass.operators.monitoring.baselines import monitored_periods
+from tallyglass.operators.monitoring.baselines import QUIET_UNTIL, monitored_periods
 from tallyglass.operators.monitoring.cooldown import COOLDOWN
 from tallyglass.operators.monitoring.drilldown import FiredAlerts
 from tallyglass.operators.monitoring.freshness import last_closed_bucket
@@ -158,7 +158,7 @@ class _Run:
         return from_epoch(self.journal.entry.get("judged_until", to_epoch(ALL_TIME.start)))
 
     def evaluate(self, judged: Sequence[Period]) -> DataFrame:
-        read = joined(period for each in judged for period in periods_read_for(each))
+        read = joined((period for each in judged for period in periods_read_for(each)), across=QUIET_UNTIL)
         return evaluate(self.warehouse.activity(*read or [NEVER]), self.watch, judged)
 
     def judge_in_order(self, judged: Sequence[Period], cooldown: timedelta) -> DataFrame:

@@ -13,13 +13,13 @@ from tallyglass.operators.joins import broadcast_if_small
 from tallyglass.operators.metrics.catalog import CATALOG
 from tallyglass.operators.metrics.rollup import count_buckets, each_bucket, event_dates
 from tallyglass.operators.metrics.slices import LEVEL
-from tallyglass.operators.monitoring.baselines import monitored_periods, window_values
+from tallyglass.operators.monitoring.baselines import QUIET_UNTIL, monitored_periods, window_values
 from tallyglass.operators.monitoring.cooldown import COOLDOWN, replay_cooldown
 from tallyglass.operators.monitoring.formula_windows import formula_values
 from tallyglass.operators.monitoring.seasonal import strays, with_diffs
 from tallyglass.operators.monitoring.watch_list import WatchList
 from tallyglass.operators.monitoring.windows import one_bucket_measures, window_measures
-from tallyglass.periods import Period, within
+from tallyglass.periods import Period, joined, within
 from tallyglass.session import materialize
 from tallyglass.sources.alert_log import EVALUATION_KEY, SERIES
 from tallyglass.sources.schemas import ALERTS_LOG
@@ -50,8 +50,9 @@ def judge_values(values: DataFrame, watch: WatchList, judged: Sequence[Period])
 
     ``values`` has the watched metrics of watched levels, wherever a window has events.
     """
-    most_values = (watch.weight + 1) * len(watch.built_in + watch.formulas) * count_buckets(judged)
-    wanted = broadcast_if_small(values.where(within("bucket_time", judged)), most_values)
+    spans = joined(judged, across=QUIET_UNTIL)
+    most_values = (watch.weight + 1) * len(watch.built_in + watch.formulas) * count_buckets(spans)
+    wanted = broadcast_if_small(values.where(within("bucket_time", spans)), most_values)
     complete = (
         watch.measured()
         .select("*", each_bucket(judged))

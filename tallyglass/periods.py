@@ -121,11 +121,11 @@ NEVER = Period(EPOCH, EPOCH)
 ALL_TIME = Period.of_dates(date.min, date.max)
 
 
-def joined(periods: Iterable[Period]) -> list[Period]:
-    """The same time in as few periods as possible, oldest first."""
+def joined(periods: Iterable[Period], across: timedelta = timedelta(0)) -> list[Period]:
+    """The same time in as few periods as possible, oldest first. Gaps of up to ``across`` are filled."""
     runs: list[Period] = []
     for period in sorted((each for each in periods if not each.is_empty), key=lambda each: each.start):
-        if runs and period.start <= runs[-1].end:
+        if runs and period.start - runs[-1].end <= across:
             runs[-1] = Period(runs[-1].start, max(runs[-1].end, period.end))
         else:
             runs.append(period)
