@@ -2,51 +2,56 @@
 
 from __future__ import annotations
 
-import json
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from tallyglass.llm.arrays import bounds_of, from_lists, ranges, to_lists
 from tallyglass.llm.tasks import Columns, map_slices
+from tallyglass.llm.word_encoder import WordEncoder
 from tallyglass.llm.words import Fragments, split_words, whole_text
 
 # Ids are stored as little-endian unsigned 32-bit integers, one after the other.
 ID_TYPE = np.dtype("<u4")
 
-_CACHED_FRAGMENTS = 400_000
-_WORDS_PER_CALL = 2000
+# About 700,000 words, which take 30 MB together with their ids.
+_CACHED_TEXT_BYTES = 8 << 20
 
 
 class FragmentCache:
-    """Remembers the packed ids of recent fragments, since a corpus keeps repeating its words.
+    """Remembers the ids of the fragments used last, since a corpus keeps repeating its words.
 
-    It has two generations of bounded size; what the older one holds is forgotten unless used again.
+    They are held in Arrow arrays, newest first, which take far less memory than a dictionary.
     """
 
-    def __init__(self, encode: Callable[[list[str]], Sequence[bytes]]):
+    def __init__(self, encode: Callable[[list[str]], Iterable[bytes]]):
         self._encode = encode
-        self._recent: dict[str, bytes] = {}
-        self._older: dict[str, bytes] = {}
+        self._fragments, self._ids = pa.array([], pa.string()), pa.array([], pa.binary())
 
     def encode(self, fragments: Fragments) -> tuple[np.ndarray, np.ndarray]:
         """The ids of the texts, and their bounds."""
-        if len(self._recent) > _CACHED_FRAGMENTS:
-            self._recent, self._older = {}, self._recent
-        distinct = fragments.distinct.to_numpy(zero_copy_only=False).tolist()
-        missing = [fragment for fragment in distinct if fragment not in self._recent]
-        unknown = [fragment for fragment in missing if fragment not in self._older]
-        self._recent.update((fragment, self._older.pop(fragment)) for fragment in missing if fragment in self._older)
-        self._recent.update(zip(unknown, self._encode(unknown), strict=True))
-        packed = list(map(self._recent.get, distinct))
-        bounds = bounds_of(list(map(len, packed))) // ID_TYPE.itemsize
-        return fragments.substitute(to_lists(np.frombuffer(b"".join(packed), ID_TYPE), bounds))
+        wanted = fragments.distinct.cast(pa.string())
+        places = pc.index_in(self._fragments, wanted)
+        known = places.drop_null().to_numpy()
+        unknown = np.delete(np.arange(len(wanted)), known)
+        encoded = pa.array(self._encode(wanted.take(unknown).to_numpy(zero_copy_only=False).tolist()), pa.binary())
+        ids = pa.concat_arrays([self._ids.filter(places.is_valid()), encoded]).take(np.append(known, unknown).argsort())
+        self._remember(wanted, ids, others=places.is_null())
+
+        packed = pc.binary_join(to_lists(ids.take(fragments.codes), fragments.bounds), b"").to_pylist()
+        return np.frombuffer(b"".join(packed), ID_TYPE), bounds_of(list(map(len, packed))) // ID_TYPE.itemsize
+
+    def _remember(self, fragments: pa.Array, ids: pa.Array, others: pa.Array) -> None:
+        fragments = pa.concat_arrays([fragments, self._fragments.filter(others)])
+        n_kept = np.searchsorted(np.cumsum(pc.binary_length(fragments).to_numpy()), _CACHED_TEXT_BYTES, "right")
+        self._fragments, self._ids = fragments[:n_kept], pa.concat_arrays([ids, self._ids.filter(others)])[:n_kept]
 
 
 @dataclass(frozen=True)
@@ -92,27 +97,12 @@ def _load(path: str, specials_are_text: bool) -> Callable[[pa.Array], tuple[np.n
     tokenizer.no_truncation()
     tokenizer.no_padding()
     tokenizer.encode_special_tokens = specials_are_text
-    if _encodes_words_alone(tokenizer):
-        cache = FragmentCache(lambda words: list(_encode_words(tokenizer, words)))
+    if WordEncoder.suits(tokenizer):
+        cache = FragmentCache(WordEncoder(tokenizer).encode)
         return lambda texts: cache.encode(split_words(texts))
     return lambda texts: _encode_texts(tokenizer, texts)
 
 
-def _encodes_words_alone(tokenizer: Tokenizer) -> bool:
-    """A tokenizer that marks word ends and drops white space gives a word the same ids in any context."""
-    marks_ends = bool(json.loads(tokenizer.to_str())["model"].get("end_of_word_suffix"))
-    return marks_ends and not tokenizer.encode(" \t\n\v\f\r", add_special_tokens=False).ids
-
-
 def _encode_texts(tokenizer: Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     ids = (tokenizer.encode(text, add_special_tokens=False).ids for text in texts.to_pylist())
     return from_lists(pa.array(ids, pa.list_(pa.uint32())))
-
-
-def _encode_words(tokenizer: Tokenizer, words: list[str]) -> Iterator[bytes]:
-    for first in range(0, len(words), _WORDS_PER_CALL):
-        some = words[first : first + _WORDS_PER_CALL]
-        encoding = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-        packed = np.array(encoding.ids, ID_TYPE).tobytes()
-        cuts = np.searchsorted(encoding.word_ids, np.arange(len(some) + 1)) * ID_TYPE.itemsize
-        yield from (packed[start:end] for start, end in pairwise(cuts.tolist()))

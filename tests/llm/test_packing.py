@@ -1,4 +1,5 @@
 import math
+import string
 import zlib
 from collections import Counter, defaultdict
 
@@ -43,11 +44,19 @@ def test_ids_are_the_tokenizers_own(name, texts):
     assert [part.tolist() for part in np.split(ids, bounds[1:-1])] == library_ids(name, texts)
 
 
+def test_every_latin_letter_and_closing_mark_is_encoded_as_by_the_tokenizer():
+    letters = [chr(code) for code in range(0x300)]
+    texts = [f"{letter} {letter}x x{letter}{letter}, Ab{letter}!?" for letter in letters]
+    texts += [f"It{mark}{other}" for mark in string.punctuation for other in string.punctuation + "s"]
+    ids, bounds = DocumentEncoder(queries.tokenizer_file(WORD_BPE), 0).encode(pa.array(texts))
+    assert [part.tolist() for part in np.split(ids, bounds[1:-1])] == library_ids(WORD_BPE, texts)
+
+
 def test_the_cache_forgets_only_what_is_no_longer_used(monkeypatch):
-    monkeypatch.setattr(tokenizing, "_CACHED_FRAGMENTS", 1)
+    monkeypatch.setattr(tokenizing, "_CACHED_TEXT_BYTES", 3)
     encoded = []
     cache = FragmentCache(lambda words: encoded.extend(words) or [np.uint32(word).tobytes() for word in words])
-    for text in ["1 2", "1 3", "1 4", "1 2"]:
+    for text in ["1 2", "3 1", "", "1 4", "2 3 1"]:
         assert cache.encode(split_words(pa.array([text])))[0].tolist() == list(map(int, text.split()))
     assert encoded == ["1", "2", "3", "4", "2"]
 
