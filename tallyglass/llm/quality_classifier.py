@@ -28,7 +28,7 @@ BLOCK_BYTES = 2048
 BENEFIT_OF_DOUBT_BYTES = 192
 
 _LEVEL = 3
-_CALIBRATE_ON_EVERY = 3
+_N_FOLDS = 3
 
 
 @dataclass(frozen=True)
@@ -36,6 +36,10 @@ class Dictionaries:
     bad: bytes
     good: bytes
 
+    @classmethod
+    def of(cls, bad: Sequence[str], good: Sequence[str]) -> Dictionaries:
+        return cls(_dictionary(bad), _dictionary(good))
+
     def measure(self, texts: Iterable[str]) -> np.ndarray:
         """A row for each text: its bytes under the bad dictionary, under the good one, and as it is."""
         ways = _compressor(self.bad).compress, _compressor(self.good).compress, bytes
@@ -53,16 +57,16 @@ class CompressionClassifier:
     def fit(cls, docs: DataFrame, labels: DataFrame, bound: SampleBound = SampleBound()) -> CompressionClassifier:
         """Learn from a sample, within ``bound``, of the documents whose ``label`` is 1 (good) or 0 (bad).
 
-        Two thirds of it build the dictionaries and the rest calibrates. If either class has under two
-        examples, every text gets the same score: the smoothed share of good labels, or 0.5 without any.
+        The dictionaries are built from all of it, and calibrated by cross-validation. If either class has
+        under two examples, every text gets the same score: the smoothed share of good labels, or 0.5
+        without any.
         """
         sample = LabelledSample.draw(docs, labels, bound)
         classes = [texts if len(texts) > 1 else [] for texts in (sample.negative, sample.positive)]
-        building = [[text for turn, text in enumerate(texts) if turn % _CALIBRATE_ON_EVERY] for texts in classes]
-        dictionaries = Dictionaries(*map(_dictionary, building))
-        bad, good = (dictionaries.measure(texts[::_CALIBRATE_ON_EVERY]) for texts in classes)
+        bad, good = _out_of_fold_sizes(classes)
         usual = (good.sum(axis=0) + 1) / (good[:, -1].sum() + 1)
-        return cls(dictionaries, usual, Calibration.fit(_per_byte(bad, usual), _per_byte(good, usual), sample.prior))
+        calibration = Calibration.fit(_per_byte(bad, usual), _per_byte(good, usual), sample.prior)
+        return cls(Dictionaries.of(*classes), usual, calibration)
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Add ``saving``, the normalised size difference, and ``score``, the probability of being good.
@@ -78,6 +82,16 @@ class CompressionClassifier:
         return figures[:, 0], self.calibration(figures)
 
 
+def _out_of_fold_sizes(classes: Sequence[Sequence[str]]) -> list[np.ndarray]:
+    """Each class's texts, measured by dictionaries that haven't seen them."""
+    folds = []
+    for fold in range(_N_FOLDS):
+        others = ([text for turn, text in enumerate(texts) if turn % _N_FOLDS != fold] for texts in classes)
+        dictionaries = Dictionaries.of(*others)
+        folds.append([dictionaries.measure(texts[fold::_N_FOLDS]) for texts in classes])
+    return [np.concatenate(parts) for parts in zip(*folds, strict=True)]
+
+
 def _per_byte(sizes: np.ndarray, usual: np.ndarray) -> np.ndarray:
     """What the good dictionary saves over the bad one, and what it leaves."""
     bad, good, own = (sizes + BENEFIT_OF_DOUBT_BYTES * usual).T
