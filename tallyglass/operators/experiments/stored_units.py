@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -45,7 +45,7 @@ class StoredUnits:
         self.revision.add(self.table, touched, summary, _sum_units)
         return touched
 
-    def read(self, designs: Sequence[str] | None = None) -> DataFrame:
+    def read(self, designs: Iterable[str] | None = None) -> DataFrame:
         return _sum_units(self.revision.read(self.table, designs))
 
 

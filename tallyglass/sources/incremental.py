@@ -46,9 +46,12 @@ class Revision:
         """Publish all changes together with the notes."""
         self._journal.record(live=deepcopy(self._live), **notes)
 
+    def partitions(self, table: RevisedTable) -> list[str]:
+        return [value for value, slots in self._live.get(table.name, {}).items() if slots]
+
     def read(self, table: RevisedTable, partitions: Iterable | None = None) -> DataFrame:
         """The table, or some partitions without listing the files of the others."""
-        wanted = self._live.get(table.name, {}) if partitions is None else partitions
+        wanted = self.partitions(table) if partitions is None else partitions
         return self._read_slots(table, self._slots(table, wanted))
 
     def replace(self, table: RevisedTable, partitions: Iterable, rows: DataFrame) -> None:

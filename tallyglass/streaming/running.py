@@ -149,7 +149,7 @@ class ExperimentStream(RevisingStream):
 
     _TESTS = RevisedTable(
         name,
-        "design string, n_control bigint, n_treatment bigint, mean_control double, "
+        "design string, experiment_id bigint, n_control bigint, n_treatment bigint, mean_control double, "
         "mean_treatment double, t_stat double, df double, p_value double",
         "design",
     )
@@ -161,9 +161,13 @@ class ExperimentStream(RevisingStream):
     def revise(self, revision: Revision, activity: DataFrame) -> None:
         units = StoredUnits(revision, f"{self.name}_units")
         touched = units.add(materialize(units.summarize(activity, self.experiments)))
-        samples = units.read(touched).withColumn("value", CTR.per_unit())
-        revision.replace(self._TESTS, touched, welch_test(samples, ["design"]))
+        designs = with_design(self.experiments).select("design", "experiment_id")
+        registered = designs.agg(F.collect_set("design")).first()[0]
+        due = {*touched, *(set(registered) - set(revision.partitions(self._TESTS)))}
+        tests = welch_test(units.read(due).withColumn("value", CTR.per_unit()), ["design"])
+        rows = designs.where(F.col("design").isin(due)).join(tests, "design", "left")
+        revision.replace(self._TESTS, due, rows.fillna(0, ["n_control", "n_treatment"]))
 
     def result(self) -> DataFrame:
-        tests = with_design(self.experiments).join(self.revision().read(self._TESTS), "design", "left")
-        return tests.select("experiment_id", *WELCH_COLUMNS).fillna(0, ["n_control", "n_treatment"])
+        current = self.revision().read(self._TESTS).join(with_design(self.experiments), "design", "left_semi")
+        return current.select("experiment_id", *WELCH_COLUMNS)
