@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyglass.llm.arrays import bounds_of, from_lists, group_by, owners_of, scramble, sums, to_lists
+from tallyglass.llm.arrays import from_lists, group_by, owners_of, scramble, sums, to_lists
 from tallyglass.llm.count_filter import LEVEL_COUNTS, CountFilter, build_shard, shard_of
 from tallyglass.llm.tables import shard_count, written
 from tallyglass.llm.tasks import Columns, map_groups, map_slices, map_sorted
@@ -131,10 +131,10 @@ class BloomLanguageModel:
 
     def _score_by_shard(self, texts: DataFrame, scorer: _Scorer) -> DataFrame:
         """Each slice of texts asks each shard about its distinct n-grams, so no n-gram is a hot key."""
-        ddl = "doc_ids array<long>, bounds array<long>, codes array<int>, keys array<array<long>>"
+        ddl = "doc_ids array<long>, bounds array<long>, codes array<int>, shards array<int>, keys array<array<long>>"
         prepared = map_slices(texts, "text", lambda batch: [scorer.prepare(batch)], ddl)
         slices = written(prepared.withColumn("slice", F.monotonically_increasing_id()))
-        questions = slices.select("slice", F.posexplode("keys").alias("shard", "keys")).where(F.size("keys") > 0)
+        questions = slices.select("slice", F.inline(F.arrays_zip("shards", "keys"))).toDF("slice", "shard", "keys")
         # A shard's bits have no slice, and so come just before the questions to it.
         meeting = questions.unionByName(self.shards.select("shard", "bits"), allowMissingColumns=True)
         answers = map_sorted(meeting, ["shard"], ["slice"], _answer, "slice long, shard int, levels array<byte>")
@@ -159,10 +159,8 @@ class _Scorer:
         """One row for a slice: its distinct n-grams by shard, and each token's places among them."""
         ngrams, bounds = ngrams_of(batch["text"], self.order)
         keys, codes = _distinct(ngrams)
-        shards = shard_of(keys, self.n_shards)
-        order = np.argsort(shards, kind="stable")
-        by_shard = to_lists(keys[order], bounds_of(np.bincount(shards)))
-        columns = batch["doc_id"], bounds, np.argsort(order)[codes], by_shard
+        shards, order, shard_bounds = group_by(shard_of(keys, self.n_shards))
+        columns = batch["doc_id"], bounds, np.argsort(order)[codes], shards, to_lists(keys[order], shard_bounds)
         return [to_lists(values, np.array([0, len(values)])) for values in columns]
 
     def score_answered(self, slices: pa.RecordBatch) -> Iterator[Columns]:

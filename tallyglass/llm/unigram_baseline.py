@@ -1,7 +1,8 @@
 """Exact add-one unigram scores: the yardstick for a language model, and a text's share of known tokens.
 
-A vocabulary grows with its corpus, so only a fixed number of its commonest tokens is broadcast. The
-others are looked up by a join, in which none can be a hot key.
+A vocabulary grows with its corpus, so only the tokens that make up more than one in ``n_common`` of the
+training text are broadcast. There can't be more than ``n_common`` of those. The rare ones are looked up by
+a join.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from tallyglass.llm.tables import written
 from tallyglass.llm.tasks import Columns, map_slices
 from tallyglass.llm.words import whole_text
 
-COMMON_TOKENS = 200_000
+COMMON_TOKENS = 3_000_000
 
 
 def unigram_scores(docs: DataFrame, model: BloomLanguageModel, n_common: int = COMMON_TOKENS) -> DataFrame:
@@ -30,7 +31,7 @@ def unigram_scores(docs: DataFrame, model: BloomLanguageModel, n_common: int = C
     so repeated rows give repeated results. Other columns are ignored, and an empty table stays empty.
     """
     vocabulary = model.vocabulary()
-    commonest = vocabulary.orderBy(F.desc("count"), "token").limit(n_common).toArrow()
+    commonest = vocabulary.where(F.col("count") * float(n_common) > model.n_tokens).toArrow()
     common = docs.sparkSession.sparkContext.broadcast(
         pd.Series(np.log10(commonest["count"].to_numpy() + 1), commonest["token"].to_numpy())
     )

@@ -82,7 +82,7 @@ def test_a_filter_too_large_to_broadcast_gives_the_same_scores(spark, trigrams):
     assert_same(trigrams.score(docs, broadcast_bytes=0), by_broadcast)
 
 
-@pytest.mark.parametrize("n_common", [0, 10, 1000])
+@pytest.mark.parametrize("n_common", [0, 100, 10**6])
 def test_the_baseline_is_exact_however_many_tokens_are_broadcast(spark, trigrams, n_common):
     counts = Counter(token for text in TRAINING for token in tokens(text))
     rows = [(None, "w1 unseen"), (0, SCORED[0]), *enumerate(SCORED)]
