@@ -2,7 +2,8 @@
 
 A count is quantised to a level on a logarithmic scale, and the key is inserted once for each level up to
 its own. Reading probes level after level until one is absent. The error is one-sided: a level is never
-too low, and each level too high takes another false positive.
+too low, and each level too high takes another false positive. The bits of one entry all lie in one 64-bit
+word (Putze et al., 2007), so a probe is a single access to memory.
 """
 
 from __future__ import annotations
@@ -19,9 +20,9 @@ LEVEL_FLOORS = np.concatenate([[0], np.unique(np.ceil(1.5 ** np.arange(100)))])
 # The count that a level stands for is the middle of its range.
 LEVEL_COUNTS = (LEVEL_FLOORS[:-1] + LEVEL_FLOORS[1:] - 1) / 2
 
-# Together these give one false positive in about 200 probes.
-BITS_PER_ENTRY = 12
-N_HASHES = 5
+# Together these give one false positive in about 150 probes.
+BITS_PER_ENTRY = 14
+BITS_SET = 5
 
 
 def shard_of(keys: np.ndarray, n_shards: int) -> np.ndarray:
@@ -31,41 +32,43 @@ def shard_of(keys: np.ndarray, n_shards: int) -> np.ndarray:
 def build_shard(keys: np.ndarray, counts: np.ndarray) -> bytes:
     """The bits for distinct keys. Their number follows the content, so accuracy is the same at any size."""
     levels = np.searchsorted(LEVEL_FLOORS, counts, "right") - 1
-    bits = np.zeros(8 * (1 + levels.sum() * BITS_PER_ENTRY // 8), bool)
+    words = np.zeros(1 + levels.sum() * BITS_PER_ENTRY // 64, "<i8")
     for level in range(1, levels.max(initial=0) + 1):
         keys, levels = keys[levels >= level], levels[levels >= level]
-        for attempt in range(N_HASHES):
-            bits[_bit(keys, level, attempt, len(bits))] = True
-    return np.packbits(bits, bitorder="little").tobytes()
+        np.bitwise_or.at(words, *_entries(keys, level, len(words)))
+    return words.tobytes()
 
 
 @dataclass(frozen=True)
 class CountFilter:
-    """Shards, laid end to end."""
+    """Shards laid end to end, with their bounds in words."""
 
     bits: bytes
     bounds: np.ndarray
 
     @classmethod
     def of_shards(cls, shards: Mapping[int, bytes], n_shards: int) -> CountFilter:
-        parts = [shards.get(shard, b"\0") for shard in range(n_shards)]
-        return cls(b"".join(parts), 8 * bounds_of(list(map(len, parts))))
+        parts = [shards.get(shard, bytes(8)) for shard in range(n_shards)]
+        return cls(b"".join(parts), bounds_of(list(map(len, parts))) // 8)
 
     def levels(self, keys: np.ndarray) -> np.ndarray:
         """Each key's level, an index into ``LEVEL_COUNTS``."""
-        bits, sizes = np.frombuffer(self.bits, np.uint8), np.diff(self.bounds)
+        words, sizes = np.frombuffer(self.bits, "<i8"), np.diff(self.bounds)
         levels = np.zeros(len(keys), np.int8)
-        present, shards = np.arange(len(keys)), shard_of(keys, len(sizes))
+        present, shards = np.arange(len(keys)), keys % len(sizes)
         for level in range(1, len(LEVEL_COUNTS)):
-            for attempt in range(N_HASHES):
-                at = self.bounds[shards] + _bit(keys, level, attempt, sizes[shards])
-                hits = np.flatnonzero(bits[at >> 3] >> (at & 7) & 1)
-                present, keys, shards = present[hits], keys[hits], shards[hits]
-            if not len(present):
+            places, masks = _entries(keys, level, sizes[shards])
+            hits = np.flatnonzero(words[self.bounds[shards] + places] & masks == masks)
+            if not len(hits):
                 break
+            present, keys, shards = present[hits], keys[hits], shards[hits]
             levels[present] = level
         return levels
 
 
-def _bit(keys: np.ndarray, level: int, attempt: int, n_bits: np.ndarray | int) -> np.ndarray:
-    return (scramble(keys + (level * N_HASHES + attempt)) & 0x7FFFFFFF) * n_bits >> 31
+def _entries(keys: np.ndarray, level: int, n_words: np.ndarray | int) -> tuple[np.ndarray, np.ndarray]:
+    """In which word each key stands at that level, and with which bits."""
+    hashes, masks = scramble(keys + level), np.zeros(len(keys), np.int64)
+    for turn in range(BITS_SET):
+        masks |= 1 << (hashes >> (32 + 6 * turn) & 63)
+    return (hashes & 0x7FFFFFFF) * n_words >> 31, masks
