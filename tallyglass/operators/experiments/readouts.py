@@ -82,10 +82,6 @@ def welch_by_transformation(
     return experiments.complete(results, _each("transformation", transformations))
 
 
-def welch_on_ctr(experiments: Experiments, units: DataFrame) -> DataFrame:
-    return experiments.complete(welch_test(units.withColumn("value", CTR.per_unit()), ["experiment_id"]))
-
-
 def smoothed_superiority(experiments: Experiments, units: DataFrame) -> DataFrame:
     """The chance that a treated user's smoothed CTR beats a control user's."""
     samples = to_samples(with_rates(units, experiments.max_arms), ["smoothed"])
