@@ -98,13 +98,16 @@ def _batch_maker(ddl: str) -> Callable[[Columns], pa.RecordBatch]:
     return lambda columns: pa.record_batch(list(columns), schema=schema)
 
 
-def _slices(values: pa.Array) -> Iterable[tuple[int, int]]:
+def _slices(values: pa.Array) -> Iterator[tuple[int, int]]:
     """Ranges of rows that hold at most ``SLICE_BYTES`` besides their first row."""
     if not len(values):
-        return []
+        return
     if pa.types.is_list(values.type):
         sizes = pc.list_value_length(values).fill_null(0).to_numpy() * values.type.value_type.byte_width
     else:
         sizes = pc.binary_length(values).fill_null(0).to_numpy()
     cuts = np.flatnonzero(np.diff(np.cumsum(sizes, dtype=np.int64) // SLICE_BYTES)) + 1
-    return pairwise([0, *cuts.tolist(), len(values)])
+    for ends in pairwise([0, *cuts.tolist(), len(values)]):
+        yield ends
+        # Workers live on between tasks, and Arrow would let them keep every buffer that they have freed.
+        pa.default_memory_pool().release_unused()
