@@ -6,7 +6,7 @@ The kinds of rules follow Rae et al. (2021), with limits that suit several langu
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -142,18 +142,20 @@ def _counts(parts: Column, stop_words: Sequence[str]) -> Column:
 
 
 def _repeated_words(words: Column) -> Column:
-    """How many words lie in a window that the text has twice or more. Sorting brings equal windows together."""
+    """How many words lie in a window that the text has twice or more.
 
-    def window(_: Column, start: Column) -> Column:
-        phrase = F.concat_ws(" ", *(words[start + step] for step in range(REPEAT_WINDOW)))
-        return F.struct(phrase.alias("phrase"), start.alias("start"))
+    Sorting brings equal windows together. Numbers sort much faster than text, so windows are first
+    sorted by a hash above their position, and only those with equal hashes by their words.
+    """
 
-    def repeated_starts(windows: Column) -> Column:
-        def has_twin(own: Column, place: Column) -> Column:
-            before, after = F.get(windows, place - 1), F.get(windows, place + 1)
-            return (own["phrase"] == before["phrase"]) | (own["phrase"] == after["phrase"])
+    def window(start: Column) -> list[Column]:
+        return [F.get(words, start + step if step else start) for step in range(REPEAT_WINDOW)]
+
+    def hashed(_: Column, start: Column) -> Column:
+        return F.shiftleft(F.xxhash64(*window(start)), 32).bitwiseOR(start)
 
-        return F.sort_array(F.filter(windows, has_twin)["start"])
+    def spelled(start: Column) -> Column:
+        return F.struct(F.concat_ws(" ", *window(start)).alias("phrase"), start.alias("start"))
 
     def covered(starts: Column) -> Column:
         def newly_covered(start: Column, place: Column) -> Column:
@@ -162,5 +164,19 @@ def _repeated_words(words: Column) -> Column:
         return total(F.transform(starts, newly_covered))
 
     n_windows = F.greatest(F.size(words) - (REPEAT_WINDOW - 1), F.lit(0))
-    windows = F.sort_array(F.transform(F.slice(words, 1, n_windows), window))
-    return let(let(windows, repeated_starts), covered)
+    suspects = _with_twins(F.transform(F.slice(words, 1, n_windows), hashed), lambda own: F.shiftright(own, 32))
+    starts = F.transform(suspects, lambda own: own.bitwiseAND(2**32 - 1).cast("int"))
+    repeated = _with_twins(F.transform(starts, spelled), lambda own: own["phrase"])
+    return let(F.sort_array(repeated["start"]), covered)
+
+
+def _with_twins(values: Column, leading: Callable[[Column], Column]) -> Column:
+    """The values whose leading part another one has too."""
+
+    def among(ordered: Column) -> Column:
+        def has_twin(own: Column, place: Column) -> Column:
+            return leading(own).isin(leading(F.get(ordered, place - 1)), leading(F.get(ordered, place + 1)))
+
+        return F.filter(ordered, has_twin)
+
+    return let(F.sort_array(values), among)
