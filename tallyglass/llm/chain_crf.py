@@ -13,7 +13,7 @@ from itertools import cycle, islice
 
 import numpy as np
 
-from tallyglass.llm.arrays import bounds_of, owners_of
+from tallyglass.arrays import bounds_of, owners_of
 
 N_FEATURES = 1 << 20
 

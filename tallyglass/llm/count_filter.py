@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from tallyglass.llm.arrays import bounds_of, scramble
+from tallyglass.arrays import bounds_of, scramble
 
 # The smallest count of each level: 0, 1, 2, 3, 4, 6, 8, 12, 18 and so on.
 LEVEL_FLOORS = np.concatenate([[0], np.unique(np.ceil(1.5 ** np.arange(100)))])

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 
 import numpy as np
 
-from tallyglass.llm.arrays import group_by, ranges
+from tallyglass.arrays import group_by, ranges
 
 # Relative to the squared lengths, what rounding may add to a squared distance.
 _ROUNDING = 1e-12

@@ -20,13 +20,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyglass.llm.arrays import from_lists
+from tallyglass.arrays import from_lists
 from tallyglass.llm.components import connected_components, with_root
 from tallyglass.llm.set_trie import OrderedSets, merge_similar, similar_sets
 from tallyglass.llm.shingle_sets import shingle_sets
 from tallyglass.llm.tables import each_below, with_summary, written
-from tallyglass.llm.tasks import Columns, map_groups
 from tallyglass.session import materialize
+from tallyglass.tasks import Columns, map_groups
 
 # A sort key holds the n-gram's frequency class above this many bits of its hash.
 _HASH_BITS = 57

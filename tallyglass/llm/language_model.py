@@ -19,11 +19,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyglass.llm.arrays import from_lists, group_by, owners_of, scramble, sums, to_lists
+from tallyglass.arrays import from_lists, group_by, owners_of, scramble, sums, to_lists
 from tallyglass.llm.count_filter import LEVEL_COUNTS, CountFilter, build_shard, shard_of
 from tallyglass.llm.tables import shard_count, written
-from tallyglass.llm.tasks import Columns, map_groups, map_slices, map_sorted
 from tallyglass.llm.words import split_words, whole_text
+from tallyglass.tasks import Columns, map_groups, map_slices, map_sorted
 
 BROADCAST_BYTES = 160 << 20
 

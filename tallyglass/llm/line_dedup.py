@@ -20,9 +20,9 @@ from pyspark.sql import functions as F
 
 from tallyglass.llm.expressions import indices, let, total
 from tallyglass.llm.tables import with_summary
-from tallyglass.llm.tasks import unused_name
 from tallyglass.llm.words import WORD, whole_text
 from tallyglass.session import materialize
+from tallyglass.tasks import unused_name
 
 
 @dataclass(frozen=True)

@@ -17,13 +17,13 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyglass.llm.arrays import from_lists
+from tallyglass.arrays import from_lists
 from tallyglass.llm.dimension_scan import nearest_pairs, squared_distances, surviving_pairs
 from tallyglass.llm.inverted_lists import fit_centroids, nearest_rows, probes_for_recall
 from tallyglass.llm.tables import each_below, written
-from tallyglass.llm.tasks import Columns, map_groups, with_computed
 from tallyglass.operators.joins import broadcast_if_small
 from tallyglass.session import local_table, materialize
+from tallyglass.tasks import Columns, map_groups, with_computed
 
 _SAMPLE_ROWS_PER_LIST = 16
 _QUERIES_AT_ONCE = 128

@@ -17,9 +17,9 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
 
-from tallyglass.llm.tasks import Columns, with_computed
 from tallyglass.llm.training import Calibration, LabelledSample, SampleBound
 from tallyglass.llm.words import whole_text
+from tallyglass.tasks import Columns, with_computed
 
 DICTIONARY_BYTES = 512 << 10
 # A long text soon becomes its own best dictionary, so each block of this size is compressed afresh.

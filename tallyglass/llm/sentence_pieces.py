@@ -17,11 +17,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from tallyglass.llm.arrays import bounds_of, from_lists, to_lists
+from tallyglass.arrays import bounds_of, from_lists, to_lists
 from tallyglass.llm.piece_search import PieceSearch
-from tallyglass.llm.tasks import Columns, with_computed
 from tallyglass.llm.tokenizing import FragmentCache
 from tallyglass.llm.words import Fragments, whole_text
+from tallyglass.tasks import Columns, with_computed
 
 # What SentencePiece writes for a space, and for an unknown piece.
 SPACE_MARK = "▁"

@@ -15,7 +15,7 @@ from operator import itemgetter
 
 import numpy as np
 
-from tallyglass.llm.arrays import bounds_of, owners_of, ranges
+from tallyglass.arrays import bounds_of, owners_of, ranges
 
 
 @dataclass

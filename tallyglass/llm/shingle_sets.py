@@ -16,10 +16,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyglass.llm.arrays import bounds_of, differs_from_previous, from_lists, group_by, ranges, scramble, to_lists
+from tallyglass.arrays import bounds_of, differs_from_previous, from_lists, group_by, ranges, scramble, to_lists
 from tallyglass.llm.tables import shard_count
-from tallyglass.llm.tasks import Columns, map_groups, map_slices
 from tallyglass.llm.words import split_words, whole_text
+from tallyglass.tasks import Columns, map_groups, map_slices
 
 _PARCELS = (
     "shard long, shingles array<long>, is_shared array<boolean>, owners array<long>, n_owned array<int>, "

@@ -19,10 +19,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyglass.llm.tables import each_below, written
-from tallyglass.llm.tasks import Columns, map_partitions, slices_of
 from tallyglass.llm.tokenizing import DocumentEncoder
 from tallyglass.llm.words import whole_text
 from tallyglass.session import shuffle_width
+from tallyglass.tasks import Columns, map_partitions, slices_of
 
 BLOCK_TOKENS = 8 << 20
 

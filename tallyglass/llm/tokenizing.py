@@ -13,10 +13,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from tallyglass.llm.arrays import bounds_of, from_lists, ranges, to_lists
-from tallyglass.llm.tasks import Columns, map_slices
+from tallyglass.arrays import bounds_of, from_lists, ranges, to_lists
 from tallyglass.llm.word_encoder import WordEncoder
 from tallyglass.llm.words import Fragments, split_words, whole_text
+from tallyglass.tasks import Columns, map_slices
 
 # Ids are stored as little-endian unsigned 32-bit integers, one after the other.
 ID_TYPE = np.dtype("<u4")

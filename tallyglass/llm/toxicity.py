@@ -16,11 +16,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from tallyglass.llm.arrays import owners_of, scramble, sums
+from tallyglass.arrays import owners_of, scramble, sums
 from tallyglass.llm.chain_crf import N_FEATURES, ChainCrf, Chains
-from tallyglass.llm.tasks import Columns, with_computed
 from tallyglass.llm.training import Calibration, LabelledSample, SampleBound
 from tallyglass.llm.words import WORD, Fragments, hash_strings, split_words, whole_text
+from tallyglass.tasks import Columns, with_computed
 
 SCORES = "score double, toxic_words double, spans array<struct<start: int, end: int, probability: double>>"
 

@@ -15,11 +15,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyglass.llm.arrays import bounds_of, sums, to_lists
+from tallyglass.arrays import bounds_of, sums, to_lists
 from tallyglass.llm.language_model import BloomLanguageModel, tokens_of
 from tallyglass.llm.tables import written
-from tallyglass.llm.tasks import Columns, map_slices
 from tallyglass.llm.words import whole_text
+from tallyglass.tasks import Columns, map_slices
 
 COMMON_TOKENS = 3_000_000
 

@@ -8,8 +8,8 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from tallyglass.arrays import bounds_of
 from tallyglass.llm import queries, queries_sql
-from tallyglass.llm.arrays import bounds_of
 from tallyglass.llm.components import connected_components
 from tallyglass.llm.jaccard_join import JaccardJoin
 from tallyglass.llm.set_trie import OrderedSets, merge_similar
