@@ -8,6 +8,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyglass.llm.embedding_dedup import GridOrderJoin
 from tallyglass.llm.jaccard_join import JaccardJoin
 from tallyglass.llm.language_model import BloomLanguageModel
 from tallyglass.llm.line_dedup import delete_repeated_runs
@@ -16,13 +17,17 @@ from tallyglass.llm.packing import pack
 from tallyglass.llm.quality_classifier import CompressionClassifier
 from tallyglass.llm.quality_rules import BASE_RULES, apply_rules
 from tallyglass.llm.sentence_pieces import PieceModel
+from tallyglass.llm.tables import written
 from tallyglass.llm.tokenizing import DocumentEncoder, cut_into_pieces
 from tallyglass.llm.toxicity import ToxicityTagger
 from tallyglass.llm.unigram_baseline import unigram_scores
+from tallyglass.llm.whitening import FixedPoint, Whitening, identity_error
 
 SEQUENCE_TOKENS = 2048
 GOOD_FROM = 0.3
 TOXIC_FROM = 0.5
+WHITENED_COMPONENTS = 8
+EMBEDDING_GRID = FixedPoint(scale=1024, zero_point=100_000)
 
 
 def read_table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -124,6 +129,34 @@ def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     return JaccardJoin(width=4, threshold=Fraction("0.85")).components(read_table(spark, sf_dir, "documents"))
 
 
+def whitened_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each sound embedding's leading whitened components, with a measure of how white they all turned out.
+
+    A component without variance has a null ``whitened``. ``deviation`` outgrows 64 bits at some millions of
+    vectors and is null from there on; ``wide_deviation`` has the same number in 38 digits.
+    """
+    vectors = read_table(spark, sf_dir, "embeddings").select("vec_id", "embedding")
+    model = Whitening.fit(vectors, EMBEDDING_GRID)
+    whitened = written(model.transform(vectors, WHITENED_COMPONENTS).drop("embedding").dropna(subset="whitened"))
+    error = identity_error(whitened, min(WHITENED_COMPONENTS, model.rank))
+    shares = F.posexplode(F.lit(model.explained[:WHITENED_COMPONENTS].tolist())).alias("number", "explained")
+    return whitened.select("*", shares).select(
+        "vec_id",
+        (F.col("number") + 1).alias("component"),
+        F.lit(model.n).cast("long").alias("n"),
+        F.col("deviation").try_cast("long").alias("deviation"),
+        F.get("whitened", "number").alias("whitened"),
+        "explained",
+        F.lit(error).alias("identity_error"),
+        F.col("deviation").alias("wide_deviation"),
+    )
+
+
+def near_duplicate_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each embedding's links and group, when a cosine of 0.9 links two, and whether it is the group's first."""
+    return GridOrderJoin(threshold=0.9).components(read_table(spark, sf_dir, "embeddings"))
+
+
 def _fold(n_folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % n_folds
 

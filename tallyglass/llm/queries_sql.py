@@ -76,3 +76,30 @@ SELECT doc_id, held_out, count(*) AS n_tokens, count(c) AS n_known,
        (SELECT coalesce(sum(c), 0)::BIGINT FROM counts) AS train_tokens,
        sum(log10((coalesce(c, 0) + 1) / (SELECT coalesce(sum(c), 0) + count(*) + 1 FROM counts))) AS base_score
 FROM tokens LEFT JOIN counts USING (token) GROUP BY doc_id, held_out"""
+
+_SOUND_VECTORS = """
+    SELECT vec_id, embedding::DOUBLE[] AS vector FROM embeddings
+    WHERE len(list_filter(embedding, lambda entry: isfinite(entry))) = len(embedding)"""
+
+GRID_DEVIATIONS = f"""
+WITH entries AS (
+    SELECT vec_id, unnest(range(len(vector))) AS dimension, floor(1024 * unnest(vector))::BIGINT + 100000 AS x
+    FROM ({_SOUND_VECTORS})
+)
+SELECT vec_id, n, sum((n * x - total) * (n * x - total))::BIGINT AS deviation
+FROM entries JOIN (SELECT dimension, count(*) AS n, sum(x) AS total FROM entries GROUP BY ALL) USING (dimension)
+GROUP BY ALL"""
+
+NEAR_DUPLICATE_EMBEDDINGS = f"""
+WITH RECURSIVE directed AS (FROM ({_SOUND_VECTORS}) WHERE list_dot_product(vector, vector) > 0),
+links AS MATERIALIZED (
+    SELECT a.vec_id, b.vec_id AS other FROM directed a JOIN directed b
+    ON a.vec_id <> b.vec_id AND list_cosine_similarity(a.vector, b.vector) >= 0.9
+),
+reached AS (
+    SELECT vec_id, vec_id AS other FROM embeddings
+    UNION SELECT reached.vec_id, links.other FROM reached JOIN links ON links.vec_id = reached.other
+)
+SELECT vec_id, (SELECT count(*) FROM links WHERE links.vec_id = reached.vec_id) AS n_links,
+       min(other) AS component_id, vec_id = min(other) AS kept
+FROM reached GROUP BY vec_id"""
