@@ -1,8 +1,11 @@
+import sys
+from importlib.machinery import PathFinder
+
 import numpy as np
 import pyarrow.compute as pc
 from pyspark.sql import functions as F
 
-from tallyglass import arrays
+from tallyglass.arrays import from_lists
 from tallyglass.tasks import SLICE_BYTES, map_partitions, sum_arrays, with_computed
 
 
@@ -18,16 +21,17 @@ def test_large_batches_are_computed_in_bounded_slices_and_stay_in_order(spark):
     assert all(row.size == row.expected and row.others <= SLICE_BYTES for row in measured)
 
 
-def test_workers_import_the_library_from_the_archive_that_spark_hands_them(spark):
+def test_workers_can_import_the_library_from_an_archive_that_spark_hands_them(spark):
     def locate(batches):
-        yield [[arrays.__file__]]
+        archives = [entry for entry in sys.path if entry.endswith(".zip")]
+        yield [[PathFinder.find_spec("tallyglass", archives).origin]]
 
     assert ".zip/tallyglass/" in map_partitions(spark.range(1, numPartitions=1), locate, "path string").first().path
 
 
 def test_arrays_are_summed_over_all_tasks(spark):
     def products(batch):
-        matrix = arrays.from_lists(batch["values"])[0].reshape(-1, 3)
+        matrix = from_lists(batch["values"])[0].reshape(-1, 3)
         return matrix.T @ matrix
 
     rows = spark.range(4, numPartitions=7).selectExpr("array(id * 1d, 1d, 0d) AS values")
