@@ -8,7 +8,6 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyglass.functions.clock import event_date
 from tallyglass.periods import Period, from_epoch
 from tallyglass.sources.schemas import ALERTS_LOG
 from tallyglass.sources.store import Store
@@ -18,28 +17,30 @@ EVALUATION_KEY = ("bucket_time", *SERIES)
 
 
 class AlertLog:
-    """One row per series and bucket, partitioned by date. A stored row never changes."""
+    """One row per series and bucket, partitioned by date. A stored row never changes.
 
-    def __init__(self, store: Store, table: str = "alert_log"):
+    Runs may overlap in time. Each row's ``written_by`` is the ``writer`` that stored it.
+    """
+
+    def __init__(self, store: Store, table: str = "alert_log", writer: str | None = None):
         self.store = store
         self.table = table
+        self._columns = [*ALERTS_LOG.columns, F.lit(writer).cast("string").alias("written_by")]
 
     def append(self, evaluations: DataFrame) -> None:
         """Add the keys that are new. Of several rows for one key, a fired one is preferred."""
         ALERTS_LOG.check(evaluations)
         details = [c for c in ALERTS_LOG.columns if c not in (*EVALUATION_KEY, "is_alert")]
         one_per_key = (
-            evaluations.select(*ALERTS_LOG.columns, event_date("bucket_time"))
-            .repartition("event_date", "metric")
-            .groupBy("event_date", *EVALUATION_KEY)
+            evaluations.groupBy(*EVALUATION_KEY)
             .agg(F.max(F.struct("is_alert", *details)).alias("chosen"))
             .select(*EVALUATION_KEY, "chosen.*")
         )
-        self.store.append_new(self.table, one_per_key.select(*ALERTS_LOG.columns), EVALUATION_KEY, is_gathered=True)
+        self.append_distinct(one_per_key)
 
     def append_distinct(self, evaluations: DataFrame, dates: Sequence[date] | None = None) -> None:
         """Like ``append``, for one row per key. Naming all their ``dates`` saves a pass over them."""
-        self.store.append_new(self.table, evaluations.select(*ALERTS_LOG.columns), EVALUATION_KEY, dates)
+        self.store.append_new(self.table, evaluations.select(*self._columns), EVALUATION_KEY, dates)
 
     @property
     def is_started(self) -> bool:
@@ -52,7 +53,10 @@ class AlertLog:
 
     def read(self, *periods: Period) -> DataFrame:
         """The rows of some periods, or all."""
-        return self.store.read_periods(self.table, ALERTS_LOG.ddl, *periods)
+        return self.read_with_writers(*periods).drop("written_by")
+
+    def read_with_writers(self, *periods: Period) -> DataFrame:
+        return self.store.committed().read_periods(self.table, f"{ALERTS_LOG.ddl}, written_by string", *periods)
 
     def newest_bucket(self, since: date) -> datetime | None:
         """The newest bucket logged on ``since`` or later."""

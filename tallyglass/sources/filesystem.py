@@ -6,6 +6,7 @@ import re
 from contextlib import closing
 
 from py4j.java_gateway import is_instance_of
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -39,6 +40,29 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.write(text.encode("ascii"))
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    file_system, location = _resolve(spark, path)
+    file_system.mkdirs(location)
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder. It is no error if someone else has put one at ``target`` first."""
+    file_system, location = _resolve(spark, target)
+    file_system.mkdirs(location.getParent())
+    try:
+        if not _without_checksums(spark, file_system).rename(_resolve(spark, source)[1], location):
+            raise OSError(f"could not move {source} to {target}")
+    except (OSError, Py4JJavaError):
+        if not file_system.exists(location):
+            raise
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Only for a folder that the caller has just made, under a name of its own choosing."""
+    file_system, location = _resolve(spark, path)
+    file_system.delete(location, True)
+
+
 def glob_escape(path: str) -> str:
     """A pattern that matches ``path`` and nothing else."""
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
@@ -51,5 +75,5 @@ def _without_checksums(spark: SparkSession, file_system):
 
 
 def _resolve(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -32,4 +32,4 @@ def post(
 
 
 def read_outbox(store: Store) -> DataFrame:
-    return store.read("outbox", _COLUMNS)
+    return store.committed().read("outbox", _COLUMNS)

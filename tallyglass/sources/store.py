@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import secrets
-from collections.abc import Iterable, Sequence
+import uuid
+from collections.abc import Callable, Iterable, Sequence
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -14,20 +16,37 @@ from tallyglass.functions.clock import event_date
 from tallyglass.periods import Period, dates_in, within
 from tallyglass.session import new_run_folder
 from tallyglass.sources import filesystem
+from tallyglass.sources.commits import Commit, Commits, not_after
 
 
 class Store:
-    """Named tables under one folder. Each table expects one writer at a time."""
+    """Named tables under one folder.
 
-    def __init__(self, spark: SparkSession, location: str):
+    Any number of runs may add to a table through ``append_new`` at once. The other writes expect one writer
+    per table. With ``as_of_commit``, reads leave out what later commits have added.
+    """
+
+    def __init__(self, spark: SparkSession, location: str, as_of_commit: int | None = None):
         self.spark = spark
         self.location = str(location).rstrip("/")
+        self.commits, self.as_of_commit = Commits(spark, self.location), as_of_commit
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Store:
         """An empty store in the session's shared folder."""
         return cls(spark, new_run_folder(spark))
 
+    def committed(self) -> Store:
+        """A view that shows each commit in all its tables or in none, and stays as it is."""
+        if self.as_of_commit is not None:
+            return self
+        return Store(self.spark, self.location, self.commits.latest_published())
+
+    def notes(self) -> dict:
+        """The notes of the latest commit. If its run stopped short of publishing it, that is done now."""
+        self.commits.publish(number := self.commits.latest())
+        return self.commits[number].notes
+
     def path(self, table: str) -> str:
         return f"{self.location}/{table}"
 
@@ -95,22 +114,13 @@ class Store:
         keys: Sequence[str],
         dates: Sequence[date] | None = None,
         dated_by: str = "bucket_time",
-        is_gathered: bool = False,
     ) -> None:
         """Append the rows whose key isn't stored yet. Keys must be unique within ``rows``.
 
         The key includes ``dated_by``, whose date partitions the table, so only the stored keys
         of the batch's own dates are read. Naming those ``dates`` saves a pass over ``rows``.
-        They are gathered by date for the write, unless they already are or have only one.
         """
-        rows = rows.withColumn("event_date", event_date(dated_by))
-        if self.exists(table):
-            dates = dates or rows.agg(F.collect_set("event_date")).first()[0]
-            key_schema = rows.select(*keys).schema
-            stored_keys = self.read_partitions(table, key_schema, "event_date", dates)
-            rows = rows.join(stored_keys, list(keys), "left_anti").select(*rows.columns)
-        is_gathered = is_gathered or len(dates or ()) == 1
-        self.append(table, rows if is_gathered else _gathered(rows, ["event_date"]), ["event_date"])
+        Transaction(self, lambda own: own.append_new(table, rows, keys, dates, dated_by)).commit()
 
     def _matching(self, table: str, pattern: str) -> list[str]:
         folder = filesystem.glob_escape(self.path(table))
@@ -122,8 +132,70 @@ class Store:
         if not folders:
             nulls = [f"cast(null AS {field.dataType.simpleString()}) AS `{field.name}`" for field in schema]
             return self.spark.range(1).selectExpr(*nulls).limit(0)
-        reader = self.spark.read.schema(schema).option("basePath", self.path(table))
-        return reader.parquet(*folders).selectExpr(*[f"`{name}`" for name in schema.names])
+        rows = self.spark.read.schema(schema).option("basePath", self.path(table)).parquet(*folders)
+        visible = rows if self.as_of_commit is None else rows.where(not_after(self.as_of_commit))
+        return visible.selectExpr(*[f"`{name}`" for name in schema.names])
+
+
+class Transaction(Store):
+    """Additions to some tables, which appear together or not at all.
+
+    Making one runs ``plan``, which gets this store as of the latest commit and calls ``append_new`` at most once
+    per table. Should another run add to one of the same partitions before ``commit``, the plan is run again on
+    what that run left. ``amend`` gives the store's new notes from those that it has at the moment of the commit.
+    """
+
+    def __init__(self, store: Store, plan: Callable[[Transaction], object], amend: Callable[[dict], dict] = dict):
+        super().__init__(store.spark, store.location)
+        self._plan, self._amend = plan, amend
+        self._prepare()
+
+    @property
+    def added(self) -> Store:
+        """The rows that the plan has added so far."""
+        return Store(self.spark, self.commits.stage_folder(self._own.stage))
+
+    def append_new(
+        self,
+        table: str,
+        rows: DataFrame,
+        keys: Sequence[str],
+        dates: Sequence[date] | None = None,
+        dated_by: str = "bucket_time",
+    ) -> None:
+        rows = rows.withColumn("event_date", event_date(dated_by))
+        if self.exists(table):
+            dates = dates or rows.agg(F.collect_set("event_date")).first()[0]
+            key_schema = rows.select(*keys).schema
+            stored_keys = self.read_partitions(table, key_schema, "event_date", dates)
+            rows = rows.join(stored_keys, list(keys), "left_anti").select(*rows.columns)
+        is_gathered = len(dates or ()) == 1
+        self.added.append(table, rows if is_gathered else _gathered(rows, ["event_date"]), ["event_date"])
+        files = [path.partition(f"/{self._own.stage}/")[2] for path in self.added.files(table, "*")]
+        self._own = replace(self._own, tables=[*self._own.tables, table], files=[*self._own.files, *files])
+
+    def commit(self) -> None:
+        while self._is_outrun():
+            self.as_of_commit += 1
+            if self._own.overlaps(self.commits[self.as_of_commit]):
+                filesystem.remove_own_folder(self.spark, self.added.location)
+                self._prepare()
+        filesystem.remove_own_folder(self.spark, self.added.location)
+
+    def _prepare(self) -> None:
+        self.as_of_commit, self._own = self.commits.latest(), Commit(uuid.uuid4().hex)
+        self.commits.publish(self.as_of_commit)
+        self._plan(self)
+
+    def _is_outrun(self) -> bool:
+        """Claim the next number, if there is anything to commit, and publish whichever commit gets it."""
+        notes, number = self.commits[self.as_of_commit].notes, self.as_of_commit + 1
+        own = replace(self._own, notes=self._amend(notes))
+        if not own.files and own.notes == notes:
+            return False
+        winner = self.commits.claim(number, own)
+        self.commits.publish(number)
+        return winner.stage != own.stage
 
 
 def _gathered(rows: DataFrame, partition_by: Sequence[str], order: Sequence[str] = ()) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyglass.periods import Period, any_of, as_utc, date_of, start_of, within
+from tallyglass.session import local_table
 from tallyglass.sources import filesystem
 from tallyglass.sources.activity import to_activity
 from tallyglass.sources.schemas import EVENT_LOGS, FEED, FEED_ACTIONS, MESSAGES, TableSchema
@@ -39,6 +40,15 @@ class Warehouse:
         rows = self._pinned[schema.name] if schema.name in self._pinned else self._open(schema)
         return schema.check(rows, self._needs)
 
+    def table_or_empty(self, schema: TableSchema) -> DataFrame:
+        """A table of settings that a job can do without."""
+        try:
+            return self.table(schema)
+        except AnalysisException as error:
+            if error.getCondition() not in ("PATH_NOT_FOUND", "TABLE_OR_VIEW_NOT_FOUND"):
+                raise
+        return local_table(self.spark, [], schema.ddl)
+
     def snapshot(self, *schemas: TableSchema) -> Warehouse:
         """Check these tables now, and fix their files, so that all steps of a job see the same."""
         fixed = copy(self)
