@@ -11,6 +11,11 @@ from pyspark.sql import functions as F
 NOISE = 1e-9
 
 
+def is_finite(value: Column | str) -> Column:
+    """Null for null. NaN sorts above infinity, so one comparison rejects both."""
+    return F.abs(value) < math.inf
+
+
 def round_hundredths(value: Column) -> Column:
     """Two decimals, halves of the scaled double going to even, and zero without a sign.
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,6 +27,12 @@ def broadcast_if_small(rows: DataFrame, max_rows: int | None) -> DataFrame:
     return F.broadcast(rows) if is_small else rows
 
 
+def each_of(records: Iterable[Mapping[str, object]]) -> Column:
+    """A generator of one row for each of a few constant records, which spares a join with them."""
+    rows = [F.struct(*[F.lit(value).alias(name) for name, value in record.items()]) for record in records]
+    return F.inline(F.array(*rows))
+
+
 def with_group_aggregates(
     rows: DataFrame, keys: Sequence[str], *aggregates: Column, max_groups: int | None = None
 ) -> DataFrame:

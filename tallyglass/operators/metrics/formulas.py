@@ -1,13 +1,13 @@
 """Metrics that an analyst defines by formula, beyond the catalogue.
 
-A ``CountMetric`` is built of sums and distinct counts. Those can be merged, so its events are reduced
-before anything is repeated for slices or windows. A ``FormulaMetric`` is any SQL aggregate, at the price
-of repeating every event.
+A ``CountMetric`` is built of sums and distinct counts, and a ``PercentileMetric`` of how often each value
+occurs. Those can be merged, so their events are reduced before anything is repeated for slices or windows.
+A ``FormulaMetric`` is any SQL aggregate, at the price of repeating every event.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import reduce
@@ -15,8 +15,12 @@ from functools import reduce
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
+from tallyglass.functions.numeric import is_finite
+from tallyglass.operators.joins import each_of
 from tallyglass.operators.metrics.slices import LEVEL, Slice, by_level, stack_levels
+from tallyglass.operators.ranking import exact_quantiles
 from tallyglass.sources.schemas import FEED
 
 
@@ -57,6 +61,27 @@ class CountMetric:
         return [self.numerator, self.denominator] if self.is_ratio else [self.numerator]
 
 
+@dataclass(frozen=True)
+class PercentileMetric:
+    """The exact quantile, at a ``level`` from 0 to 1, of a numeric SQL expression over the events of one log.
+
+    Null and non-finite values are left out. Like a ratio, it doesn't grow with the length of the period, and
+    it is null for a period without values.
+    """
+
+    name: str
+    of: str
+    level: float
+    log_name: str = FEED
+    label: str | None = None
+
+    is_ratio = True
+
+    def __post_init__(self) -> None:
+        if not 0 <= self.level <= 1:
+            raise FormulaError(f"metric {self.name}: a percentile lies between 0 and 1, unlike {self.level}")
+
+
 @dataclass(frozen=True)
 class FormulaMetric:
     """A SQL aggregate over one log's events. Unless it is a ratio, it grows with the length of the period."""
@@ -71,7 +96,7 @@ class FormulaMetric:
         return F.expr(self.formula).cast("double").alias(self.name)
 
 
-Formula = CountMetric | FormulaMetric
+Formula = CountMetric | PercentileMetric | FormulaMetric
 
 
 class Tally:
@@ -121,8 +146,40 @@ class Tally:
         return once_each.groupBy(*grouping).agg(*self.counts()).unpivot(grouping, values, "metric", "value")
 
 
-def by_kind(metrics: Sequence[Formula]) -> tuple[list[CountMetric], list[FormulaMetric]]:
-    return [m for m in metrics if isinstance(m, CountMetric)], [m for m in metrics if isinstance(m, FormulaMetric)]
+class Quantiles:
+    """The value counts behind some percentiles. Each distinct expression is a ``source``, and is counted once."""
+
+    def __init__(self, metrics: Sequence[PercentileMetric]):
+        self.metrics = metrics
+        self.sources = list(dict.fromkeys((metric.log_name, metric.of) for metric in metrics))
+
+    def reduce(self, events: DataFrame, keys: Sequence[Column | str], slices: Sequence[Slice]) -> DataFrame:
+        """Per key, level and source, each ``value`` with its number ``n`` of events."""
+        key_names, levels = events.select(*keys).columns, [f"_level_{n}" for n in range(len(slices))]
+        values = F.posexplode(F.array(*[F.expr(sql).cast("double") for _, sql in self.sources]))
+        numbered = [each.level().alias(level) for level, each in zip(levels, slices, strict=True)]
+        measured = events.select(*keys, *numbered, values.alias("source", "value")).where(is_finite("value"))
+        reduced = measured.groupBy(*measured.columns).agg(F.count("*").alias("n"))
+        named = [F.col(level).alias(each.name) for level, each in zip(levels, slices, strict=True)]
+        return stack_levels(reduced, [*key_names, "source", "value", "n"], named)
+
+    def evaluate(
+        self, counts: DataFrame, keys: Sequence[str], pool: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> DataFrame:
+        """One ``metric`` and ``value`` per key and level. ``pool`` may repeat counts for several keys."""
+        wanted = each_of(
+            dict(of=self.sources.index((m.log_name, m.of)), metric=m.name, level=float(m.level)) for m in self.metrics
+        )
+
+        def to_groups(rows: DataFrame) -> DataFrame:
+            return pool(rows.select("*", wanted).where(F.col("of") == F.col("source")))
+
+        return exact_quantiles(counts, to_groups, [*keys, *LEVEL, "metric"])
+
+
+def by_kind(metrics: Sequence[Formula]) -> list[list[Formula]]:
+    """The count metrics, the percentiles and the free aggregates."""
+    return [[m for m in metrics if isinstance(m, kind)] for kind in (CountMetric, PercentileMetric, FormulaMetric)]
 
 
 def by_log(activity: DataFrame, metrics: Sequence[Formula]) -> Iterator[tuple[DataFrame, list[Formula]]]:
@@ -137,8 +194,10 @@ def check_formulas(events: DataFrame, metrics: Sequence[Formula], slices: Sequen
         with _blaming(f"metric {metric.name}"):
             if isinstance(metric, CountMetric):
                 events.agg(*[F.count(F.expr(count.of)) for count in metric.counts])
-            else:
+            elif isinstance(metric, FormulaMetric):
                 events.agg(metric.aggregate(), F.count("*"))
+            elif not isinstance(events.agg(F.max(F.expr(metric.of))).schema[0].dataType, NumericType):
+                raise FormulaError(f"metric {metric.name}: {metric.of} is not a number")
     for each in slices:
         with _blaming(f"slice {each.name}"):
             events.select("*", each.level())
@@ -149,8 +208,11 @@ def evaluate_formulas(
 ) -> DataFrame:
     """One ``metric`` and ``value`` per key and level with an event, from one scan for each kind of metric."""
     check_formulas(events, metrics, slices)
-    counted, free = by_kind(metrics)
+    counted, ranked, free = by_kind(metrics)
     parts = [Tally(counted).evaluate(events, keys, slices)] if counted else []
+    if ranked:
+        quantiles = Quantiles(ranked)
+        parts.append(quantiles.evaluate(quantiles.reduce(events, keys, slices), events.select(*keys).columns))
     if free:
         wide = by_level(events, slices).groupBy(*keys, *LEVEL).agg(*[metric.aggregate() for metric in free])
         grouping = wide.columns[: len(keys) + len(LEVEL)]

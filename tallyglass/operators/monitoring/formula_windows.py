@@ -5,13 +5,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyglass.functions.clock import event_bucket, shift
 from tallyglass.operators.metrics.formulas import (
     Formula,
     FormulaMetric,
+    Quantiles,
     Tally,
     by_kind,
     by_log,
@@ -29,17 +30,30 @@ from tallyglass.operators.monitoring.windows import (
 )
 from tallyglass.periods import BUCKET, DAY, seconds
 
+_WINDOW = ("centre", "is_baseline")
+
 
 def formula_values(activity: DataFrame, slices: Sequence[Slice], metrics: Sequence[Formula]) -> DataFrame:
     """Per level, metric and bucket with an event in any window: the three values, null for an empty window."""
     parts = []
     for events, own in by_log(activity, metrics):
-        counted, free = by_kind(own)
+        counted, ranked, free = by_kind(own)
         parts += [_of_counts(events, slices, Tally(counted))] if counted else []
+        parts += [_of_percentiles(events, slices, Quantiles(ranked))] if ranked else []
         parts += [_of_aggregates(events, slices, free)] if free else []
+    return baselines_per_bucket(reduce(DataFrame.unionByName, parts), metrics)
+
+
+def baselines_per_bucket(values: DataFrame, metrics: Sequence[Formula]) -> DataFrame:
+    """Scale the baselines of the metrics that grow with time down from their windows to one bucket."""
     is_ratio = F.col("metric").isin([metric.name for metric in metrics if metric.is_ratio])
-    per_bucket = {name: F.col(name) / F.when(is_ratio, 1).otherwise(WINDOW_BUCKETS) for name in VALUE_COLUMNS[1:]}
-    return reduce(DataFrame.unionByName, parts).withColumns(per_bucket)
+    divisor = F.when(is_ratio, 1).otherwise(WINDOW_BUCKETS)
+    return values.withColumns({name: F.col(name) / divisor for name in VALUE_COLUMNS[1:]})
+
+
+def side_by_side(windows: DataFrame) -> DataFrame:
+    """From a ``value`` per judged bucket and ``days_ago``, to a row with all three."""
+    return sum_windows(windows, [*LEVEL, "metric"], ["value"]).select("bucket_time", *LEVEL, "metric", *VALUE_COLUMNS)
 
 
 def _of_counts(events: DataFrame, slices: Sequence[Slice], tally: Tally) -> DataFrame:
@@ -62,14 +76,22 @@ def _of_counts(events: DataFrame, slices: Sequence[Slice], tally: Tally) -> Data
     return windows.select("bucket_time", *LEVEL, F.inline(F.array(*rows)))
 
 
+def _of_percentiles(events: DataFrame, slices: Sequence[Slice], quantiles: Quantiles) -> DataFrame:
+    counts = quantiles.reduce(events, [event_bucket()], slices)
+    return _to_verdicts(quantiles.evaluate(counts, _WINDOW, lambda rows: _in_windows(rows, "bucket_time")))
+
+
 def _of_aggregates(events: DataFrame, slices: Sequence[Slice], metrics: Sequence[FormulaMetric]) -> DataFrame:
-    """An event lies in its own bucket and in three baseline windows, which serve both baselines."""
-    windows = "stack(4, false, 0, true, -1, true, 0, true, 1) AS (is_baseline, offset)"
-    centre = shift(event_bucket(), F.col("offset") * seconds(BUCKET)).alias("centre")
+    return _to_verdicts(evaluate_formulas(_in_windows(events, event_bucket()), _WINDOW, metrics, slices))
+
+
+def _in_windows(rows: DataFrame, bucket: Column | str) -> DataFrame:
+    """A row lies in its own bucket and in three baseline windows, which serve both baselines."""
+    spread = rows.selectExpr("*", "stack(4, false, 0, true, -1, true, 0, true, 1) AS (is_baseline, offset)")
+    return spread.withColumn("centre", shift(bucket, F.col("offset") * seconds(BUCKET)))
+
+
+def _to_verdicts(windows: DataFrame) -> DataFrame:
     serves = F.when(F.col("is_baseline"), F.lit(list(BASELINE_DAYS))).otherwise(F.lit([0]))
-    spread = (
-        evaluate_formulas(events.selectExpr("*", windows), [centre, "is_baseline"], metrics, slices)
-        .withColumn("days_ago", F.explode(serves))
-        .withColumn("bucket_time", shift("centre", F.col("days_ago") * seconds(DAY)))
-    )
-    return sum_windows(spread, [*LEVEL, "metric"], ["value"]).select("bucket_time", *LEVEL, "metric", *VALUE_COLUMNS)
+    spread = windows.withColumn("days_ago", F.explode(serves))
+    return side_by_side(spread.withColumn("bucket_time", shift("centre", F.col("days_ago") * seconds(DAY))))

@@ -6,13 +6,13 @@ on its own, and only the ranges' totals are accumulated across a group.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyglass.functions.randomness import seeded_hash
-from tallyglass.session import shuffle_width
+from tallyglass.session import materialize, shuffle_width
 
 _HASH_RANGES_PER_PARTITION = 16
 _RANGES_PER_E_FOLD = 4096
@@ -50,6 +50,43 @@ def with_position(
     )
 
 
+def exact_quantiles(counts: DataFrame, to_groups: Callable[[DataFrame], DataFrame], keys: Sequence[str]) -> DataFrame:
+    """One ``value`` per group: its quantile, interpolated at the zero-based rank ``level * (n - 1)``.
+
+    ``counts`` tells how often, ``n``, a finite ``value`` occurs in a cell, which its other columns identify.
+    ``to_groups`` repeats a cell's rows for each group that pools it, with that group's ``keys`` and ``level``.
+    Only the totals of ranges of values are repeated so. They show in which one or two ranges a quantile lies,
+    and just the values of those are fetched and sorted.
+    """
+    cell = [*(name for name in counts.columns if name not in ("value", "n")), "_range"]
+    ranged = materialize(counts.withColumn("_range", value_range(F.col("value"))))
+    totals = ranged.groupBy(*cell).agg(F.sum("n").alias("n")).withColumn("_cell", F.struct(*cell))
+
+    in_order, rank = Window.partitionBy(*keys).orderBy("_range"), F.col("rank")
+
+    def count_up_to(last_range: int) -> Column:
+        return F.coalesce(F.sum("n").over(in_order.rangeBetween(Window.unboundedPreceding, last_range)), F.lit(0))
+
+    def value_at(position: Column) -> Column:
+        return F.max(F.when(F.col("position") <= position, F.col("value")))
+
+    places = {
+        "before": count_up_to(-1),
+        "through": count_up_to(0),
+        "rank": F.col("level") * (count_up_to(Window.unboundedFollowing) - 1),
+    }
+    below, above = value_at(F.floor(rank)), value_at(F.ceil(rank))
+    return (
+        to_groups(totals)
+        .select(*keys, "_cell", *[column.alias(name) for name, column in places.items()])
+        .where((F.col("before") <= F.ceil(rank)) & (F.col("through") > F.floor(rank)))
+        .join(ranged.select(F.struct(*cell).alias("_cell"), "value", "n"), "_cell")
+        .withColumn("position", F.col("before") + sum_before("n", [*keys, "before"], ["value"]))
+        .groupBy(*keys)
+        .agg((below + (above - below) * (F.max(rank) % 1)).alias("value"))
+    )
+
+
 def with_shuffled_position(rows: DataFrame, keys: Sequence[str], identifier: str, seed: int) -> DataFrame:
     """Number each group's rows from 0, in a random order that only seed and identifiers decide."""
     hashed = rows.withColumn("_hash", seeded_hash(seed, identifier))
