@@ -7,8 +7,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyglass.functions.clock import event_date, hour_minute
+from tallyglass.functions.clock import hour_minute
 from tallyglass.operators.metrics.catalog import CATALOG
+from tallyglass.zones import UTC_ZONE, Zone
 from tallyglass.operators.metrics.rollup import (
     bucket_measures,
     fill_buckets,
@@ -34,17 +35,18 @@ def run_iqr_alerts(
     as_of: datetime,
     detector: IqrDetector = IqrDetector(),
     recipient: str | None = None,
+    zone: Zone = UTC_ZONE,
 ) -> DataFrame:
     """Judge six metrics in the last closed bucket against their recent range.
 
     For each alert, write the metric's series since yesterday with its bands, and a message.
     """
-    period = Period.since_yesterday(open_bucket(as_of))
+    period = zone.since_yesterday(open_bucket(as_of))
     judged = period.end - BUCKET
     series = materialize(to_series(_rollup(warehouse.activity(period), period)))
     verdicts = materialize(detector.judge(series).where(F.col("bucket_time") == judged))
 
-    alerts = iqr_messages(verdicts)
+    alerts = iqr_messages(verdicts, zone)
     charts = detector.bands(series.join(alerts, "metric", "left_semi"))
     _write_charts(store, "iqr_charts", charts, judged)
     outbox.post(store, "iqr_alert", alerts, ["metric"], recipient)
@@ -58,6 +60,7 @@ def run_day_ago_alert(
     metric: str = "users_feed",
     threshold: float = DAY_AGO_THRESHOLD,
     recipient: str | None = None,
+    zone: Zone = UTC_ZONE,
 ) -> DataFrame:
     """Compare one metric in the last closed bucket with the same bucket yesterday.
 
@@ -66,7 +69,7 @@ def run_day_ago_alert(
     """
     if metric not in (known := [*CATALOG, "ctr_pct"]):
         raise ValueError(f"unknown metric {metric!r}; choose from {', '.join(known)}")
-    shown = Period.since_yesterday(open_bucket(as_of))
+    shown = zone.since_yesterday(open_bucket(as_of))
     judged = shown.end - BUCKET
     period = Period(min(shown.start, judged - DAY), shown.end)
     log_name = CATALOG[metric].log_name if metric in CATALOG else FEED
@@ -76,12 +79,12 @@ def run_day_ago_alert(
     series = materialize(with_day_ago_value(rollup, [metric]))
     verdict = judge_day_ago(series.where(F.col("bucket_time") == judged), threshold)
 
-    alert = day_ago_messages(verdict)
+    alert = day_ago_messages(verdict, zone)
     charts = series.join(alert, "metric", "left_semi").select(
         "metric",
         "bucket_time",
-        event_date("bucket_time"),
-        hour_minute("bucket_time").alias("hour_min"),
+        zone.date("bucket_time").alias("event_date"),
+        hour_minute(zone.wall_clock("bucket_time")).alias("hour_min"),
         "value",
     )
     _write_charts(store, "day_ago_charts", charts, judged)

@@ -3,31 +3,32 @@
 from __future__ import annotations
 
 import logging
+import uuid
 from collections.abc import Sequence
 from datetime import date, datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallyglass.functions.clock import event_date
-from tallyglass.operators.metrics.formulas import Formula, check_formulas
 from tallyglass.operators.metrics.rollup import count_buckets, event_dates
 from tallyglass.operators.monitoring.baselines import QUIET_UNTIL, monitored_periods
 from tallyglass.operators.monitoring.cooldown import COOLDOWN
 from tallyglass.operators.monitoring.drilldown import FiredAlerts
 from tallyglass.operators.monitoring.freshness import last_closed_bucket
+from tallyglass.operators.monitoring.log_analysis import incidents
 from tallyglass.operators.monitoring.monitors import evaluate, evaluate_history, one_bucket_log_rows, to_log_rows
 from tallyglass.operators.monitoring.notifications import ALERT_DASHBOARD, fired_alerts, route_alerts
+from tallyglass.operators.monitoring.seasonal import STANDARD_THRESHOLD
 from tallyglass.operators.monitoring.watch_list import STANDARD_MONITORS, Monitor, WatchList, complaints
 from tallyglass.operators.monitoring.windows import periods_read_for
 from tallyglass.periods import ALL_TIME, BUCKET, NEVER, Period, dates_in, from_epoch, joined, open_bucket, to_epoch
 from tallyglass.session import materialize, run_together
 from tallyglass.sources import outbox
-from tallyglass.sources.activity import to_activity
 from tallyglass.sources.alert_log import EVALUATION_KEY, SERIES, AlertLog
-from tallyglass.sources.journal import Journal
 from tallyglass.sources.schemas import ALERT_OWNERS, ALERTS_LOG, CHART_LINKS, EVENT_LOGS, FEED, MONITOR_SPECS
-from tallyglass.sources.store import Store
+from tallyglass.sources.store import Store, Transaction
 from tallyglass.sources.warehouse import Warehouse
 from tallyglass.zones import UTC_ZONE, Zone
 
@@ -115,7 +116,9 @@ def judge_new_buckets(
     """
     run = _Run(warehouse, store, monitors, zone)
     new = Period(run.judged_until, open_bucket(as_of) if as_of else ALL_TIME.end)
-    judged = monitored_periods(event_dates(run.warehouse.activity(new), zone), zone, new)
+    # A date that is partly judged stays on the calendar through an outage, by the events that it had before.
+    since = new.start if new.start == ALL_TIME.start else zone.midnight_before(new.start)
+    judged = monitored_periods(event_dates(run.warehouse.activity(Period(since, new.end)), zone), zone, new)
     rows = run.judge_in_order(judged, cooldown)
     run.publish(rows, judged, dashboard, recipient)
     return rows
@@ -130,7 +133,7 @@ def rebuild_log(
 ) -> DataFrame:
     """Write the log that the monitors would have kept over all history, beside the live one."""
     warehouse = warehouse.snapshot(*EVENT_LOGS.values())
-    evaluations = evaluate_history(warehouse.activity(), _checked_series(warehouse, monitors), zone)
+    evaluations = evaluate_history(warehouse.activity(), _watched(warehouse, monitors), zone)
     dated = to_log_rows(evaluations, cooldown=cooldown).select("*", event_date("bucket_time"))
     return store.replace("rebuilt_alert_log", dated, ["event_date"]).drop("event_date")
 
@@ -140,22 +143,59 @@ def send_notifications(
 ) -> DataFrame:
     """Post a message for every fired alert that has none yet, of the warehouse's log and the store's."""
     logged = warehouse.table(ALERTS_LOG).select(*ALERTS_LOG.columns).union(AlertLog(store).read())
-    notifications = materialize(_route(warehouse, fired_alerts(logged), dashboard))
+    notifications = materialize(route_alerts(fired_alerts(logged), *_routing(warehouse), dashboard))
     outbox.post(store, ALERT_TOPIC, notifications, SERIES, recipient)
     return notifications
 
 
+def prepare_to_log(
+    warehouse: Warehouse,
+    store: Store,
+    evaluations: DataFrame,
+    run_name: str,
+    dashboard: str = ALERT_DASHBOARD,
+    recipient: str | None = None,
+) -> Transaction:
+    """Get ready to log evaluations made elsewhere, with a message for each alert among those that are new.
+
+    Nothing shows until the result's ``commit``, and then rows and messages show together. Other runs may
+    be doing the same: of a key that several bring, the first to commit stores the row and sends the message.
+    """
+    owners, links = _routing(warehouse)
+
+    def log_and_send(transaction: Transaction) -> None:
+        AlertLog(transaction, writer=run_name).append(evaluations)
+        fired = AlertLog(transaction.added).read().where("is_alert = 1")
+        outbox.post(transaction, ALERT_TOPIC, route_alerts(fired, owners, links, dashboard), SERIES, recipient)
+
+    return Transaction(store, log_and_send)
+
+
+def log_with_message_counts(store: Store) -> DataFrame:
+    """Audit a store: each row of its log, with the run that wrote it and the number of messages about it."""
+    store = store.committed()
+    messages = outbox.read_outbox(store).where(F.col("topic") == ALERT_TOPIC)
+    counts = messages.groupBy("bucket_time", "subject").agg(F.count("*").alias("n_messages"))
+    logged = AlertLog(store).read_with_writers().withColumn("subject", F.array(*SERIES))
+    return logged.join(counts, ["bucket_time", "subject"], "left").fillna(0, "n_messages").drop("subject")
+
+
+def report_incidents(warehouse: Warehouse, store: Store, threshold: float = STANDARD_THRESHOLD) -> DataFrame:
+    """Write each anomaly of the warehouse's alert log: its length, peak and recovery, and who was told."""
+    return store.replace("incidents", incidents(warehouse.table(ALERTS_LOG), threshold))
+
+
 class _Run:
-    """What the jobs that add to the live log share. Inputs and formulas are checked before any write."""
+    """What the jobs that add to the live log share. Inputs and formulas are checked before any write.
 
-    def __init__(self, warehouse: Warehouse, store: Store, monitors: Monitors, zone: Zone):
-        self.warehouse = warehouse.snapshot(*EVENT_LOGS.values(), ALERT_OWNERS, CHART_LINKS)
-        self.watch, self.zone = _checked_series(self.warehouse, monitors), zone
-        self.store, self.log, self.journal = store, AlertLog(store), Journal(store, "alert_log")
+    All that runs tell each other is in the notes of the store's commits, so they may overlap in time.
+    """
 
-    @property
-    def judged_until(self) -> datetime:
-        return from_epoch(self.journal.entry.get("judged_until", to_epoch(ALL_TIME.start)))
+    def __init__(self, warehouse: Warehouse, store: Store, monitors: Monitors, zone: Zone):
+        self.warehouse, self.routing = warehouse.snapshot(*EVENT_LOGS.values()), _routing(warehouse)
+        self.watch, self.zone = _watched(self.warehouse, monitors), zone
+        self.store, self.log = store, AlertLog(store)
+        self.judged_until = from_epoch(store.notes().get("judged_until", to_epoch(ALL_TIME.start)))
 
     def evaluate(self, judged: Sequence[Period]) -> DataFrame:
         read = joined((period for each in judged for period in periods_read_for(each)), across=QUIET_UNTIL)
@@ -171,37 +211,42 @@ class _Run:
         Their buckets are noted as owed before they are logged, and messages are derived from the stored
         log. After a stop, any job's next run therefore sends what is still owed, and no more.
         """
-        noted = (Period(*map(from_epoch, ends)) for ends in self.journal.entry.get("owed", []))
-        owed = joined([*noted, *judged])
-        if not owed:
-            return
-        self.journal.record(owed=[[to_epoch(period.start), to_epoch(period.end)] for period in owed])
-        if judged:
-            self.log.append_distinct(rows, dates_in(judged))
+        if spans := [[to_epoch(period.start), to_epoch(period.end)] for period in judged]:
+            log_rows = partial(_append, rows, dates_in(judged))
+            Transaction(self.store, log_rows, partial(_note_judged, uuid.uuid4().hex, spans)).commit()
+        if debts := self.store.notes().get("owed"):
+            owed = joined(Period(*map(from_epoch, span)) for spans in debts.values() for span in spans)
+            send = partial(self._send, owed, dashboard, recipient)
+            Transaction(self.store, send, partial(_note_sent, debts)).commit()
+
+    def _send(self, owed: Sequence[Period], dashboard: str, recipient: str | None, store: Transaction) -> None:
         # A task for each bucket is plenty, and spares a run on one bucket a shuffle.
-        fired = self.log.read(*owed).where("is_alert = 1").coalesce(count_buckets(owed))
-        self._send(fired, dates_in(owed), dashboard, recipient)
-        until = max([self.judged_until, *(period.end for period in judged)])
-        self.journal.record(owed=[], judged_until=to_epoch(until))
-
-    def _send(self, fired: DataFrame, dates: Sequence[date], dashboard: str, recipient: str | None) -> None:
+        fired = AlertLog(store).read(*owed).where("is_alert = 1").coalesce(count_buckets(owed))
         alerts = FiredAlerts.of_distinct(fired, self.watch.slices, self.watch.built_in, self.watch.formulas, self.zone)
         if not alerts.weight:
             return
-        charts = alerts.charts(self.warehouse.activity(*alerts.chart_periods))
-        self.store.append_new("alert_charts", charts, ["alert_time", *EVALUATION_KEY], dates, dated_by="alert_time")
-        outbox.post(self.store, ALERT_TOPIC, _route(self.warehouse, fired, dashboard), SERIES, recipient, dates)
+        charts, dates = alerts.charts(self.warehouse.activity(*alerts.chart_periods)), dates_in(owed)
+        store.append_new("alert_charts", charts, ["alert_time", *EVALUATION_KEY], dates, dated_by="alert_time")
+        outbox.post(store, ALERT_TOPIC, route_alerts(fired, *self.routing, dashboard), SERIES, recipient, dates)
+
+
+def _append(rows: DataFrame, dates: Sequence[date], store: Transaction) -> None:
+    AlertLog(store).append_distinct(rows, dates)
+
+
+def _note_judged(run_id: str, spans: list[list[int]], notes: dict) -> dict:
+    until = max(spans[-1][1], notes.get("judged_until", spans[-1][1]))
+    return notes | {"judged_until": until, "owed": notes.get("owed", {}) | {run_id: spans}}
+
+
+def _note_sent(debts: dict, notes: dict) -> dict:
+    return notes | {"owed": {run_id: spans for run_id, spans in notes["owed"].items() if run_id not in debts}}
 
 
-def _checked_series(warehouse: Warehouse, monitors: Monitors) -> WatchList:
-    watch = WatchList.of(warehouse.spark, monitors)
-    for log_name in EVENT_LOGS:
-        pairs = [(each, metric) for each, metric in watch.pairs if metric.log_name == log_name]
-        formulas = {metric for _, metric in pairs if isinstance(metric, Formula)}
-        events = to_activity({log_name: warehouse.log(log_name)})
-        check_formulas(events, list(formulas), list({each for each, _ in pairs}))
-    return watch.by_series()
+def _watched(warehouse: Warehouse, monitors: Monitors) -> WatchList:
+    logs = {log_name: warehouse.log(log_name) for log_name in EVENT_LOGS}
+    return WatchList.of(warehouse.spark, monitors).checked_on(logs).by_series()
 
 
-def _route(warehouse: Warehouse, fired: DataFrame, dashboard: str) -> DataFrame:
-    return route_alerts(fired, warehouse.table(ALERT_OWNERS), warehouse.table(CHART_LINKS), dashboard)
+def _routing(warehouse: Warehouse) -> tuple[DataFrame, DataFrame]:
+    return warehouse.table_or_empty(ALERT_OWNERS), warehouse.table_or_empty(CHART_LINKS)

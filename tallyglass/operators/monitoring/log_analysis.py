@@ -12,6 +12,7 @@ from tallyglass.functions.clock import bucket_start, second_of_day, utc_date
 from tallyglass.operators.monitoring.baselines import QUIET_UNTIL, is_monitored
 from tallyglass.operators.monitoring.cooldown import COOLDOWN, count_fired, replay_cooldown
 from tallyglass.operators.monitoring.seasonal import DEFAULT_THRESHOLD, severity, strays
+from tallyglass.operators.ranking import sum_before
 from tallyglass.periods import BUCKET, DAY, HOUR, as_utc, seconds
 from tallyglass.sources.alert_log import EVALUATION_KEY, SERIES
 
@@ -60,6 +61,34 @@ def series_health(log: DataFrame, as_of: datetime, cooldown: timedelta = COOLDOW
     )
 
 
+def incidents(log: DataFrame, threshold: float) -> DataFrame:
+    """Each run of a series' evaluations that stray by ``threshold``. Buckets that the log lacks don't end one.
+
+    An evaluation strays if any of its rows does, fired or not. ``recovered_at`` is the series' next evaluation,
+    and ``peak_diff`` the highest threshold at which the incident would still have been one.
+    """
+    evaluations = log.groupBy(*EVALUATION_KEY).agg(
+        F.max(F.when(strays(threshold), severity())).alias("peak"), F.bool_or(F.col("is_alert") == 1).alias("fired")
+    )
+    time, is_abnormal = F.col("bucket_time"), F.col("peak").isNotNull()
+    # Counting the normal evaluations before a row numbers each incident together with its recovery.
+    number = sum_before((~is_abnormal).cast("int"), SERIES, ["bucket_time"])
+    return (
+        evaluations.withColumn("number", number)
+        .groupBy(*SERIES, "number")
+        .agg(
+            F.min(time).alias("started_at"),
+            F.max(F.when(is_abnormal, time)).alias("last_abnormal_at"),
+            F.max(F.when(~is_abnormal, time)).alias("recovered_at"),
+            F.count("peak").alias("n_evaluations"),
+            F.count_if(is_abnormal & F.col("fired")).alias("n_notified"),
+            F.max("peak").alias("peak_diff"),
+        )
+        .where("n_evaluations > 0")
+        .drop("number")
+    )
+
+
 def _is_scheduled(time: Column) -> Column:
     return (bucket_start(time) == time) & is_monitored(time)
 

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from tallyglass.functions.numeric import decimal_text, percent_text
 from tallyglass.operators.metrics.catalog import metric_label
-from tallyglass.operators.metrics.slices import TOTAL
+from tallyglass.operators.metrics.slices import LEVEL, TOTAL
 from tallyglass.sources.alert_log import EVALUATION_KEY
+from tallyglass.zones import UTC_ZONE, Zone
 
 ALERT_DASHBOARD = "https://charts.example.com/alerts"
 
@@ -53,23 +54,25 @@ def route_alerts(
     )
 
 
-def iqr_messages(verdicts: DataFrame) -> DataFrame:
+def iqr_messages(verdicts: DataFrame, zone: Zone = UTC_ZONE) -> DataFrame:
     """The alerts among the interquartile-range detector's verdicts, each with a ``message``."""
-    return _messages(verdicts, "left its recent range", "Drop from the bucket before", "drop_vs_previous")
+    return _messages(verdicts, zone, "left its recent range", "Drop from the bucket before", "drop_vs_previous")
 
 
-def day_ago_messages(verdicts: DataFrame) -> DataFrame:
+def day_ago_messages(verdicts: DataFrame, zone: Zone = UTC_ZONE) -> DataFrame:
     """The alerts among the day-ago detector's verdicts, each with a ``message``."""
-    return _messages(verdicts, "differs from yesterday", "Deviation from yesterday", "deviation")
+    return _messages(verdicts, zone, "differs from yesterday", "Deviation from yesterday", "deviation")
 
 
-def _messages(verdicts: DataFrame, finding: str, change_label: str, change: str) -> DataFrame:
+def _messages(verdicts: DataFrame, zone: Zone, finding: str, change_label: str, change: str) -> DataFrame:
     def line(label: str, text: Column) -> Column:
         return F.concat(F.lit(f"{label}: "), F.coalesce(text, F.lit("undefined")))
 
     lines = [
         F.concat(metric_label(), F.lit(f" {finding}.")),
         line("Metric", F.col("metric")),
+        *([line("Level", F.concat_ws("/", *LEVEL))] if "slice" in verdicts.columns else []),
+        line("Time", zone.time_text("bucket_time")),
         line("Current value", decimal_text(F.col("value"))),
         line(change_label, percent_text(F.col(change) * 100)),
     ]

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 from tallyglass.functions.numeric import NOISE
 from tallyglass.operators.joins import SHORT_TEXT_BYTES, row_weight
 from tallyglass.operators.metrics.catalog import CATALOG, CORE_FEED_METRICS, MESSENGER_METRICS, Metric, metric_label
-from tallyglass.operators.metrics.formulas import Formula
+from tallyglass.operators.metrics.formulas import Formula, check_formulas
 from tallyglass.operators.metrics.slices import ANY_OS, CITY, OS, TOTAL, Slice
 from tallyglass.operators.monitoring.seasonal import DEFAULT_THRESHOLD, STANDARD_THRESHOLD
 from tallyglass.session import local_table, shuffle_width
+from tallyglass.sources.activity import to_activity
 from tallyglass.sources.schemas import EVENT_LOGS
 
 KNOWN_SLICES = {each.name: each for each in (TOTAL, ANY_OS, CITY)}
@@ -130,6 +131,14 @@ class WatchList:
     def formulas(self) -> list[Formula]:
         return list(dict.fromkeys(metric for _, metric in self.pairs if isinstance(metric, Formula)))
 
+    def checked_on(self, logs: Mapping[str, DataFrame]) -> WatchList:
+        """This list, or a ``FormulaError`` if a metric or slice can't be evaluated on its log."""
+        for log_name, rows in logs.items():
+            pairs = [(each, metric) for each, metric in self.pairs if metric.log_name == log_name]
+            formulas = {metric for _, metric in pairs if isinstance(metric, Formula)}
+            check_formulas(to_activity({log_name: rows}), list(formulas), list({each for each, _ in pairs}))
+        return self
+
     def measured(self) -> DataFrame:
         """The rows with their ``group_level``. The total slice has one, under whatever name it is listed."""
         is_total = F.col("slice") == TOTAL.name

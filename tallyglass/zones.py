@@ -10,7 +10,7 @@ from zoneinfo import ZoneInfo
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallyglass.functions.clock import utc_date
+from tallyglass.functions.clock import hour_minute, utc_date
 from tallyglass.periods import DAY, Period, as_utc
 
 # Whole quarter hours, so that buckets are the same in every zone.
@@ -40,6 +40,11 @@ class Zone:
     def date(self, instant: str = "event_time") -> Column:
         return utc_date(self.wall_clock(instant))
 
+    def time_text(self, instant: str) -> Column:
+        """Such as ``2024-01-30 21:45 UTC+03:00``."""
+        day, time_of_day = self.date(instant).cast("string"), hour_minute(self.wall_clock(instant))
+        return F.concat_ws(" ", day, time_of_day, F.lit(self.name))
+
     def date_of(self, moment: datetime) -> date:
         return as_utc(moment).astimezone(self.rules).date()
 
@@ -51,5 +56,12 @@ class Zone:
         start, end = (datetime.combine(day, time.min, self.rules) for day in (first, last + DAY))
         return Period(as_utc(start + since), as_utc(end))
 
+    def midnight_before(self, moment: datetime, days_ago: int = 0) -> datetime:
+        day = self.date_of(moment) - days_ago * DAY
+        return self.period(day, day).start
+
+    def since_yesterday(self, end: datetime) -> Period:
+        return Period(self.midnight_before(end, days_ago=1), as_utc(end))
+
 
 UTC_ZONE = Zone.named("UTC")
