@@ -3,19 +3,23 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from datetime import date
+from datetime import date, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from tallyglass.operators.experiments import readouts, resampling
 from tallyglass.operators.experiments.distribution import histogram
+from tallyglass.operators.experiments.ratio_bootstrap import ratio_interval, ratio_terms, replicate_ratios
 from tallyglass.operators.experiments.sensitivity import detectable_differences
+from tallyglass.operators.experiments.sessions import SESSION_GAP, session_units
 from tallyglass.operators.experiments.transforms import linearized_units, to_samples, unit_value, with_rates
-from tallyglass.operators.experiments.units import ARM, CTR, UNIT, Experiments, group_units, to_cells
+from tallyglass.operators.experiments.units import ARM, CTR, UNIT, Experiments, Ratio, group_units, to_cells
 from tallyglass.periods import DAY, Period
 from tallyglass.session import materialize, run_together
+from tallyglass.sources.schemas import EXPERIMENTS, SchemaError, TableSchema
 from tallyglass.sources.store import Store
 from tallyglass.sources.warehouse import Warehouse
 
@@ -115,6 +119,49 @@ def run_bootstrap(
     return experiments.by_pair(experiments.complete(resampling.effect_interval(cells, differences)))
 
 
+def bootstrap_ratio(
+    experiments: Experiments,
+    units: DataFrame,
+    store: Store,
+    ratio: Ratio,
+    n_replicates: int = resampling.N_REPLICATES,
+    seed: int = 0,
+) -> DataFrame:
+    """A 95% interval for each experiment's effect on the ratio of the totals of any two numeric columns.
+
+    ``units`` has one row per ``experiment_id``, ``exp_group`` and ``user_id``. Their two terms are written,
+    and every replicate's two ratios with their difference.
+    """
+    TableSchema("units", dict(zip(UNIT, ("bigint", "int", "bigint"), strict=True))).check(units)
+    numeric = [field.name for field in units.schema if isinstance(field.dataType, NumericType)]
+    if unfit := [column for column in ratio.columns if column not in numeric]:
+        raise SchemaError(f"units: {unfit[0]} is none of the numeric columns {', '.join(numeric)}")
+    if n_replicates < 1:
+        raise ValueError(f"a bootstrap needs at least 1 replicate, not {n_replicates}")
+    terms = store.replace("ratio_units", ratio_terms(units, ratio))
+    replicates = materialize(replicate_ratios(experiments, terms, n_replicates, seed))
+    store.replace("ratio_replicates", replicates.where("replicate > 0"))
+    return store.replace("ratio_intervals", ratio_interval(experiments, terms, replicates))
+
+
+def bootstrap_session_ratio(
+    warehouse: Warehouse,
+    store: Store,
+    numerator: str = "minutes",
+    denominator: str = "sessions",
+    session_gap: timedelta = SESSION_GAP,
+    n_replicates: int = resampling.N_REPLICATES,
+    seed: int = 0,
+) -> DataFrame:
+    """Bootstrap every registered experiment's effect on minutes per feed session, or on another ratio.
+
+    Its terms may be ``minutes``, ``sessions``, ``feed_rows``, ``likes`` and ``views``.
+    """
+    experiments = Experiments.from_table(warehouse.table(EXPERIMENTS))
+    units = session_units(experiments, warehouse.needing("exp_group").feed_activity(experiments.period), session_gap)
+    return bootstrap_ratio(experiments, units, store, Ratio(numerator, denominator), n_replicates, seed)
+
+
 def size_experiment(
     warehouse: Warehouse,
     store: Store,

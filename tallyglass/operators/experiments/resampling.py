@@ -152,8 +152,12 @@ def observed_effect(cells: DataFrame) -> DataFrame:
 
 def effect_interval(cells: DataFrame, differences: DataFrame) -> DataFrame:
     """The observed difference in global CTR, with the replicates' median and 95% interval."""
-    quantiles = [F.percentile("difference", level).alias(name) for name, level in _INTERVAL.items()]
-    return observed_effect(cells).join(differences.groupBy("experiment_id").agg(*quantiles), "experiment_id")
+    return observed_effect(cells).join(differences.groupBy("experiment_id").agg(*interval_ends()), "experiment_id")
+
+
+def interval_ends() -> list[Column]:
+    """The aggregates: the median of ``difference``, between the ends of its central 95%."""
+    return [F.percentile("difference", level).alias(name) for name, level in _INTERVAL.items()]
 
 
 def difference_histogram(differences: DataFrame) -> DataFrame:

@@ -46,6 +46,11 @@ def linearized_test_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.run_linearized_test(warehouse, Store.scratch(spark), TEST_WEEK, TEST_PAIRS)
 
 
+def ratio_bootstrap_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every registered experiment's effect on minutes per feed session, with its bootstrap interval."""
+    return jobs.bootstrap_session_ratio(Warehouse(spark, data_dir), Store.scratch(spark))
+
+
 def bootstrap_difference(spark: SparkSession, data_dir: str) -> DataFrame:
     """The effect on global CTR with its bootstrap interval, for both pairs of groups."""
     warehouse = Warehouse(spark, data_dir)

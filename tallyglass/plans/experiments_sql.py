@@ -323,3 +323,23 @@ fits AS (
 ),
 adjusted AS (SELECT *, coalesce(y - theta * (h - m), y) AS x FROM fits LEFT JOIN paired USING (experiment_id))
 SELECT * EXCLUDE df FROM {welch("adjusted", "experiment_id, n_history, theta")}"""
+
+MINUTES_PER_SESSION = f"""
+WITH {EVENTS},
+gaps AS (
+    SELECT experiment_id, exp_group, user_id,
+           epoch(event_time - lag(event_time) OVER (PARTITION BY experiment_id, exp_group, user_id ORDER BY event_time))
+               / 60 AS gap
+    FROM experiments JOIN feed_events
+    ON exp_group IN (control_group, treatment_group) AND event_date BETWEEN first_date AND last_date
+),
+arms AS (
+    SELECT experiment_id, exp_group, count(DISTINCT user_id) AS n,
+           sum(if(gap <= 30, gap, 0)) / sum(if(gap <= 30, 0, 1)) AS ratio
+    FROM gaps GROUP BY ALL
+)
+SELECT e.experiment_id, coalesce(c.n, 0) AS n_control, coalesce(t.n, 0) AS n_treatment, c.ratio AS ratio_control,
+       t.ratio AS ratio_treatment, t.ratio - c.ratio AS observed_diff
+FROM experiments e
+LEFT JOIN arms c ON c.experiment_id = e.experiment_id AND c.exp_group = control_group
+LEFT JOIN arms t ON t.experiment_id = e.experiment_id AND t.exp_group = treatment_group"""

@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tallyglass.arrays import differs_from_previous
+
 # The columns of a result, in the order of its schema.
 Columns = Sequence[pa.Array | np.ndarray | list]
 PartitionFunction = Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]]
@@ -98,6 +100,15 @@ def slices_of(batches: Iterable[pa.RecordBatch], sized_by: str) -> Iterator[pa.R
     return (batch[start:end] for batch in batches for start, end in _slices(batch[sized_by]))
 
 
+def runs_of(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iterator[tuple[list[int], pa.RecordBatch]]:
+    """Each batch's runs of rows with the same integer keys, after those keys."""
+    for batch in batches:
+        columns = [batch[name].to_numpy() for name in keys]
+        firsts = np.flatnonzero(np.any([differs_from_previous(column) for column in columns], axis=0))
+        for first, end in pairwise([*firsts.tolist(), len(batch)]):
+            yield [int(column[first]) for column in columns], batch[first:end]
+
+
 def unused_name() -> str:
     """A name for a working column that no input column has."""
     return f"_{uuid.uuid4().hex}"
