@@ -1,15 +1,20 @@
-"""From raw events to a validated model: forecasting each user's likes in the following week."""
+"""From raw events to a validated model: forecasting each user's likes from their past."""
 
 from __future__ import annotations
 
+from datetime import date
+
+from pyspark.ml import Estimator
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyglass.jobs.validation import validate_both_ways
 from tallyglass.operators.validation.cross_validation import score_folds
+from tallyglass.operators.validation.features import indicator_vector
 from tallyglass.operators.validation.folds import N_FOLDS, Folds, Subset
-from tallyglass.operators.validation.learners import LeastSquares
-from tallyglass.operators.validation.scorers import mean_squared_error
-from tallyglass.periods import WEEK, Period
+from tallyglass.operators.validation.learners import Learner, LeastSquares, Ridge
+from tallyglass.operators.validation.scorers import Scorer, mean_squared_error
+from tallyglass.periods import WEEK, Period, start_of
 from tallyglass.session import materialize
 from tallyglass.sources.store import Store
 from tallyglass.sources.warehouse import Warehouse
@@ -26,16 +31,12 @@ def forecast_likes(
     users evenly, and each fold's error on those users is written.
     """
     observed = period.contains("event_time")
-
-    def total(counter: str, during: Column) -> Column:
-        return F.sum(F.when(during, F.col(counter)).otherwise(0))
-
     activity = warehouse.feed_activity(Period(period.start, period.end + WEEK)).unionByName(
         warehouse.message_activity(period), allowMissingColumns=True
     )
     users = activity.groupBy("user_id").agg(
-        *[total(counter, observed).alias(counter) for counter in (*_FEATURES, "feed_rows")],
-        total("likes", ~observed).alias("next_likes"),
+        *[_total(counter, observed).alias(counter) for counter in (*_FEATURES, "feed_rows")],
+        _total("likes", ~observed).alias("next_likes"),
     )
     examples = materialize(users.where("feed_rows > 0")).withColumns(
         {"features": F.array(*map(F.log1p, _FEATURES)), "label": F.log1p("next_likes")}
@@ -45,3 +46,47 @@ def forecast_likes(
     errors = score_folds(folds, predictions, {"mse": mean_squared_error}, score_on=Subset.MASKED)
     store.replace("likes_forecast_errors", errors)
     return predictions.select("user_id", *_FEATURES, "next_likes", "masked", "fold", "prediction")
+
+
+def forecast_likes_from_posts(
+    warehouse: Warehouse,
+    store: Store,
+    forecast_from: date,
+    n_features: int = 1024,
+    estimator: Learner | Estimator = Ridge(penalty=100),
+    scorer: Scorer = mean_squared_error,
+    n_folds: int = N_FOLDS,
+    seed: int = 0,
+) -> DataFrame:
+    """Predict ``ln(1 + likes)`` from a date on, by which posts each feed user had viewed before it.
+
+    Posts are hashed into ``n_features`` indicators by the remainder of their id. The mask marks those who had sent
+    a message, and both masked modes are validated.
+    """
+    history = Period.until(start_of(forecast_from))
+    observed = history.contains("event_time")
+    feature = F.when(observed & (F.col("views") > 0), F.pmod("post_id", n_features).cast("int"))
+    activity = warehouse.needing("post_id").feed_activity()
+    users = (
+        activity.unionByName(warehouse.message_activity(history), allowMissingColumns=True)
+        .groupBy("user_id")
+        .agg(
+            F.collect_set(feature).alias("viewed"),
+            F.log1p(_total("likes", ~observed)).alias("label"),
+            *[_total(counter, observed).alias(counter) for counter in ("feed_rows", "messages")],
+        )
+    )
+    examples = users.where("feed_rows > 0").select(
+        "user_id",
+        (F.col("messages") > 0).alias("masked"),
+        F.size("viewed").alias("n_nonzero"),
+        "label",
+        indicator_vector(F.col("viewed"), n_features).alias("features"),
+    )
+    return validate_both_ways(
+        materialize(examples), store, n_features, estimator, scorer, "user_id", "masked", n_folds, seed
+    )
+
+
+def _total(counter: str, during: Column) -> Column:
+    return F.sum(F.when(during, F.col(counter)).otherwise(0))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyglass.operators.validation.folds import Folds, Subset
-from tallyglass.operators.validation.learners import Learner, LinearFits, SparkLearner
+from tallyglass.operators.validation.learners import Learner, LeastSquares, as_learner
 from tallyglass.operators.validation.scorers import Scorer
 from tallyglass.session import local_table
 
@@ -24,8 +24,7 @@ def cross_validate(
     score_on: Subset = Subset.ALL,
 ) -> DataFrame:
     """One row per fold: how many rows were fitted and scored, and a column for each scorer."""
-    learner = SparkLearner(estimator) if isinstance(estimator, Estimator) else estimator
-    predictions = learner.predict_out_of_fold(folds, fit_on)
+    predictions = as_learner(estimator).predict_out_of_fold(folds, fit_on)
     return score_folds(folds, predictions, scorers, fit_on, score_on)
 
 
@@ -57,10 +56,9 @@ def search_penalties(
     All candidates share one pass to fit and one to score. Of equal scores, ``is_best`` goes to
     fitting on all rows, then to the lower penalty.
     """
-    fits = LinearFits.of(folds)
     candidates = [
         F.struct(
-            F.avg((F.col("label") - fits.prediction(fit_on, pct / 100)) ** 2).alias("score"),
+            F.avg((F.col("label") - LeastSquares(pct / 100).prediction(folds, fit_on)) ** 2).alias("score"),
             F.lit(fit_on.value).alias("fit_on"),
             F.lit(pct).alias("penalty_pct"),
         )

@@ -6,18 +6,26 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from enum import StrEnum
-from typing import NamedTuple
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyglass.functions.numeric import is_finite
 from tallyglass.operators.ranking import with_shuffled_position
+from tallyglass.operators.validation.features import feature_parts, has_vectors, linear_prediction
+from tallyglass.operators.validation.moments import Moments, Stratum, narrow_moments, wide_moments
 from tallyglass.session import materialize
 
 logger = logging.getLogger(__name__)
 
 N_FOLDS = 5
 
+# Arrays of up to this many features are handled in SQL, with an expression for each.
+_NARROW = 24
+# The most that the Gram matrices of all strata together may take where they are collected.
+_GRAM_BYTES = 256 << 20
+
 
 class Subset(StrEnum):
     """Which rows a model is fitted or scored on."""
@@ -54,20 +62,12 @@ def assign_folds(
     return shuffled.withColumn("fold", fold).drop("position")
 
 
-class Stratum(NamedTuple):
-    """The masked, or the other, rows of one fold. ``means`` are of the features, then the label."""
-
-    fold: int
-    masked: bool
-    size: int
-    means: list[float]
-
-
 @dataclass(frozen=True)
 class Folds:
     """Checkpointed examples with ``features``, ``label``, ``masked`` and ``fold``, and their census."""
 
     rows: DataFrame
+    identifier: str
     n_folds: int
     n_features: int
     strata: Sequence[Stratum]
@@ -83,11 +83,18 @@ class Folds:
         n_folds: int = N_FOLDS,
         seed: int = 0,
     ) -> Folds:
-        """Divide the usable examples: those with a finite label and ``n_features`` finite features."""
-        variables = [*(f"get(features, {i})" for i in range(n_features)), "label"]
-        # NaN sorts above infinity and null compares as unknown, so this rejects them too.
-        finite = " AND ".join(f"abs({variable}) < double('inf')" for variable in variables)
-        usable = examples.where(f"size(features) = {n_features} AND {finite}")
+        """Divide the usable examples: those with a finite label and ``n_features`` finite features.
+
+        The features are arrays, or Spark ML vectors of either kind.
+        """
+        if _is_narrow(examples, n_features):
+            variables = [*(f"get(features, {i})" for i in range(n_features)), "label"]
+            # NaN sorts above infinity and null compares as unknown, so this rejects them too.
+            finite = " AND ".join(f"abs({variable}) < double('inf')" for variable in variables)
+            usable = examples.where(f"size(features) = {n_features} AND {finite}")
+        else:
+            variables, (width, _, values) = ["label"], feature_parts(examples)
+            usable = examples.where((width == n_features) & F.forall(values, is_finite) & is_finite("label"))
         rows = materialize(assign_folds(usable, identifier, mask, n_folds, seed))
 
         means = F.array(*[F.expr(f"avg({variable})") for variable in variables])
@@ -97,7 +104,29 @@ class Folds:
         n_unusable = n_examples - sum(stratum.size for stratum in strata)
         level = logging.WARNING if n_unusable else logging.INFO
         logger.log(level, "%d of %d examples are unusable and left out", n_unusable, n_examples)
-        return cls(rows, n_folds, n_features, strata, n_unusable)
+        return cls(rows, identifier, n_folds, n_features, strata, n_unusable)
+
+    @property
+    def has_room_for_moments(self) -> bool:
+        return 8 * len(self.strata) * (self.n_features + 1) ** 2 <= _GRAM_BYTES
+
+    @cached_property
+    def moments(self) -> list[Moments]:
+        """Those of each stratum. They determine the linear fit for any held-out fold, subset and penalty."""
+        if not self.has_room_for_moments:
+            raise ValueError(f"{self.n_features} features are too many for Gram matrices; Ridge needs none")
+        if _is_narrow(self.rows, self.n_features):
+            return narrow_moments(self.rows, self.n_features, self.strata)
+        return wide_moments(self.rows, self.identifier, self.n_features, self.strata)
+
+    def prediction(self, models: np.ndarray) -> Column:
+        """Each example's prediction by its fold's row of weights and, last, intercept. It is null for NaN."""
+        if _is_narrow(self.rows, self.n_features):
+            factors = [*(f"features[{i}]" for i in range(self.n_features)), "1"]
+            by_fold = (", ".join(f"double('{weight}')" for weight in weights) for weights in models.T)
+            terms = (f"array({weights})[fold] * {factor}" for weights, factor in zip(by_fold, factors, strict=True))
+            return F.nanvl(F.expr(" + ".join(terms)), F.lit(None))
+        return F.nanvl(linear_prediction(self.rows, models, F.col("fold")), F.lit(None))
 
     def count(self, subset: Subset = Subset.ALL, fold: int | None = None) -> int:
         """The subset's rows in one fold, or in all."""
@@ -109,3 +138,7 @@ class Folds:
 
     def count_outside(self, subset: Subset, fold: int) -> int:
         return self.count(subset) - self.count(subset, fold)
+
+
+def _is_narrow(examples: DataFrame, n_features: int) -> bool:
+    return n_features <= _NARROW and not has_vectors(examples)

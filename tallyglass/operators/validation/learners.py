@@ -3,27 +3,27 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial, reduce
-from itertools import combinations_with_replacement
 from typing import Protocol
 
 import numpy as np
-from pyspark.ml import Estimator
+from pyspark.ml import Estimator, Transformer
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyglass.operators.joins import broadcast_if_small
+from tallyglass.operators.validation.conjugate_gradients import ridge_by_passes
+from tallyglass.operators.validation.features import has_vectors
 from tallyglass.operators.validation.folds import Folds, Subset
-from tallyglass.session import local_table, materialize, run_together
+from tallyglass.operators.validation.moments import Moments
+from tallyglass.session import materialize, new_run_folder, run_together
 
 logger = logging.getLogger(__name__)
 
 # A feature is constant, or redundant, if its relative spread is no more than rounding leaves.
 _NEGLIGIBLE = 1e-12
-_STRATUM_COLUMNS = "fold int, masked boolean, size bigint, means array<double>"
 
 
 class Learner(Protocol):
@@ -31,100 +31,60 @@ class Learner(Protocol):
         """The examples with a ``prediction``, which is null where there was nothing to fit on."""
 
 
-@dataclass(frozen=True)
-class Moments:
-    """Count, means and centred cross products of the features and, last, the label."""
-
-    n: int
-    means: np.ndarray
-    scatter: np.ndarray
-
-    def merge(self, other: Moments) -> Moments:
-        """The moments of both sets of rows (Chan, Golub and LeVeque, 1979)."""
-        n, gap = self.n + other.n, other.means - self.means
-        scatter = self.scatter + other.scatter + np.outer(gap, gap) * (self.n * other.n / n)
-        return Moments(n, self.means + gap * (other.n / n), scatter)
-
-    def solve(self, penalty: float) -> np.ndarray:
-        """The weights and, last, the intercept. Redundant features share their weight."""
-        covariance = self.scatter / self.n
-        spread = np.sqrt(np.diag(covariance)[:-1])
-        varies = spread > _NEGLIGIBLE * np.abs(self.means[:-1])
-        scale = np.divide(1, spread, out=np.zeros_like(spread), where=varies)
-        system = covariance[:-1, :-1] * np.outer(scale, scale) + penalty * np.eye(len(scale))
-        weights = np.linalg.lstsq(system, covariance[:-1, -1] * scale, _NEGLIGIBLE)[0] * scale
-        return np.append(weights, self.means[-1] - weights @ self.means[:-1])
+def as_learner(estimator: Learner | Estimator) -> Learner:
+    return SparkLearner(estimator) if isinstance(estimator, Estimator) else estimator
 
 
 @dataclass(frozen=True)
-class LinearFits:
-    """Every linear model of a cross-validation, from a single aggregation over the examples.
+class LeastSquares:
+    """Linear regression with a free intercept. All folds, subsets and penalties share one pass to fit.
 
-    The moments of each fold's masked and unmasked rows determine the fit for any held-out fold,
-    subset and penalty, so further models cost no further pass.
+    It minimizes the mean squared error plus ``penalty`` times the squared weights of the features,
+    standardized on the fitted rows. Redundant features share their weight.
     """
 
-    folds: Folds
-    moments: Mapping[tuple[int, bool], Moments]
-
-    @classmethod
-    def of(cls, folds: Folds) -> LinearFits:
-        """Sum the cross products, each stratum's around its own means so that no digits cancel."""
-        variables = [*(f"features[{i}]" for i in range(folds.n_features)), "label"]
-        centres = local_table(folds.rows.sparkSession, folds.strata, _STRATUM_COLUMNS)
-        centred = [f"({variable} - means[{i}])" for i, variable in enumerate(variables)]
-        sums = ", ".join(f"sum({a} * {b})" for a, b in combinations_with_replacement(centred, 2))
-        products = (
-            folds.rows.join(broadcast_if_small(centres, len(folds.strata)), ["fold", "masked"])
-            .groupBy("fold", "masked")
-            .agg(F.expr(f"array({sums}) AS upper_triangle"))
-        )
-        moments = {}
-        for stratum, row in zip(folds.strata, sorted(products.collect()), strict=True):
-            upper = np.zeros((len(variables), len(variables)))
-            upper[np.triu_indices(len(variables))] = row.upper_triangle
-            scatter = upper + np.triu(upper, 1).T
-            moments[row.fold, row.masked] = Moments(stratum.size, np.array(stratum.means), scatter)
-        return cls(folds, moments)
-
-    def prediction(self, fit_on: Subset = Subset.ALL, penalty: float = 0.0) -> Column:
-        """Each row's prediction by the model fitted on the subset's rows of the other folds."""
-        models = [self._coefficients(fold, fit_on, penalty) for fold in range(self.folds.n_folds)]
-        factors = [*(f"features[{i}]" for i in range(self.folds.n_features)), "1"]
-
-        def coefficient(position: int) -> str:
-            by_fold = ("double(null)" if m is None else f"double('{m[position]}')" for m in models)
-            return f"array({', '.join(by_fold)})[fold]"
-
-        return F.expr(" + ".join(f"{coefficient(i)} * {factor}" for i, factor in enumerate(factors)))
-
-    def _coefficients(self, held_out: int, fit_on: Subset, penalty: float) -> np.ndarray | None:
-        parts = [
-            moments
-            for (fold, masked), moments in self.moments.items()
-            if fold != held_out and fit_on.includes(masked)
-        ]
-        if not parts:
-            return None
-        if not all(np.isfinite(part.scatter).all() for part in parts):
-            logger.warning("no model for fold %d: the squares of its training values overflow", held_out)
-            return None
-        return reduce(Moments.merge, parts).solve(penalty)
+    penalty: float = 0.0
+
+    def predict_out_of_fold(self, folds: Folds, fit_on: Subset) -> DataFrame:
+        return folds.rows.withColumn("prediction", self.prediction(folds, fit_on))
+
+    def prediction(self, folds: Folds, fit_on: Subset) -> Column:
+        return folds.prediction(_from_moments(folds, fit_on, self._weights))
+
+    def _weights(self, moments: Moments) -> np.ndarray:
+        covariance = moments.scatter / moments.n
+        spread = np.sqrt(np.diag(covariance)[:-1])
+        varies = spread > _NEGLIGIBLE * np.abs(moments.means[:-1])
+        scale = np.divide(1, spread, out=np.zeros_like(spread), where=varies)
+        system = covariance[:-1, :-1] * np.outer(scale, scale) + self.penalty * np.eye(len(scale))
+        return np.linalg.lstsq(system, covariance[:-1, -1] * scale, _NEGLIGIBLE)[0] * scale
 
 
 @dataclass(frozen=True)
-class LeastSquares:
-    """Linear regression with a free intercept.
+class Ridge:
+    """Linear regression with a free intercept on any number of features, such as hashed ones.
 
-    It minimizes the mean squared error plus ``penalty`` times the squared weights of the features,
-    standardized on the fitted rows. It suits up to some dozens of features.
+    It minimizes the summed squared errors plus ``penalty`` times the squared weights of the features as they
+    are, so that rare ones get little weight. Where Gram matrices have room, all folds and subsets share one
+    pass. Beyond that, the same equations are solved in some dozens of passes.
     """
 
-    penalty: float = 0.0
+    penalty: float
+
+    def __post_init__(self) -> None:
+        if not self.penalty > 0:
+            raise ValueError(f"the penalty must be positive, not {self.penalty}")
 
     def predict_out_of_fold(self, folds: Folds, fit_on: Subset) -> DataFrame:
-        prediction = LinearFits.of(folds).prediction(fit_on, self.penalty)
-        return folds.rows.withColumn("prediction", prediction)
+        if folds.has_room_for_moments:
+            models = _from_moments(folds, fit_on, self._weights)
+        else:
+            models = ridge_by_passes(folds, fit_on, self.penalty)
+        return folds.rows.withColumn("prediction", folds.prediction(models))
+
+    def _weights(self, moments: Moments) -> np.ndarray:
+        gram, with_label = moments.scatter[:-1, :-1], moments.scatter[:-1, -1]
+        return np.linalg.solve(gram + self.penalty * np.eye(len(gram)), with_label)
 
 
 @dataclass(frozen=True)
@@ -138,7 +98,9 @@ class SparkLearner:
     probability: bool = False
 
     def predict_out_of_fold(self, folds: Folds, fit_on: Subset) -> DataFrame:
-        examples = folds.rows.withColumn("features", array_to_vector("features"))
+        examples, spark = folds.rows, folds.rows.sparkSession
+        if not has_vectors(examples):
+            examples = examples.withColumn("features", array_to_vector("features"))
         kept = [column for column in examples.columns if column != "features"]
         predicted = vector_to_array("probability")[1] if self.probability else F.col("prediction")
 
@@ -147,8 +109,40 @@ class SparkLearner:
             if not folds.count_outside(fit_on, fold):
                 return held_out.select(*kept, F.lit(None).cast("double").alias("prediction"))
             training = examples.where((F.col("fold") != fold) & fit_on.condition())
-            model = self.estimator.copy().fit(training)
+            model = _without_summaries(spark, self.estimator.copy().fit(training))
             return model.transform(held_out).select(*kept, predicted.alias("prediction"))
 
         fits = [partial(predict, fold) for fold in range(folds.n_folds)]
-        return materialize(reduce(DataFrame.unionByName, run_together(examples.sparkSession, *fits)))
+        return materialize(reduce(DataFrame.unionByName, run_together(spark, *fits)))
+
+
+def _from_moments(folds: Folds, fit_on: Subset, solve: Callable[[Moments], np.ndarray]) -> np.ndarray:
+    """For each held-out fold a row of weights and, last, the intercept; or of NaN if nothing can be fitted."""
+    models = np.full((folds.n_folds, folds.n_features + 1), np.nan)
+    for held_out in range(folds.n_folds):
+        parts = [
+            moments
+            for stratum, moments in zip(folds.strata, folds.moments, strict=True)
+            if stratum.fold != held_out and fit_on.includes(stratum.masked)
+        ]
+        if not all(np.isfinite(part.scatter).all() for part in parts):
+            logger.warning("no model for fold %d: the squares of its training values overflow", held_out)
+        elif parts:
+            fitted = reduce(Moments.merge, parts)
+            models[held_out] = fitted.with_intercept(solve(fitted))
+    return models
+
+
+def _without_summaries(spark: SparkSession, model: Transformer) -> Transformer:
+    """The model as saving and loading leave it, which is without its training summary.
+
+    A summary would take the session along into tasks, and that fails once anyone has used an ``Observation``.
+    """
+    if getattr(model, "hasSummary", False):
+        model.save(folder := new_run_folder(spark))
+        return model.load(folder)
+    if hasattr(model, "bestModel"):
+        return _without_summaries(spark, model.bestModel)
+    for members in (getattr(model, "stages", []), getattr(model, "models", [])):
+        members[:] = [_without_summaries(spark, member) for member in members]
+    return model

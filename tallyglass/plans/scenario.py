@@ -7,6 +7,7 @@ from tallyglass.zones import Zone
 
 AS_OF = datetime(2024, 1, 30, 19, 7, tzinfo=UTC)
 DAILY_LOADS_FROM = date(2024, 1, 28)
+FORECAST_FROM = date(2024, 1, 24)
 BUSINESS_ZONE = Zone.named("UTC+03:00")
 ON_CALL = "on-call"
 

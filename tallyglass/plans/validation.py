@@ -10,12 +10,12 @@ from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyglass.jobs.forecast import forecast_likes
+from tallyglass.jobs.forecast import forecast_likes, forecast_likes_from_posts
 from tallyglass.operators.validation import scorers
 from tallyglass.operators.validation.cross_validation import cross_validate, search_penalties
 from tallyglass.operators.validation.folds import N_FOLDS, Folds, Subset, assign_folds
-from tallyglass.operators.validation.learners import Learner, LeastSquares, LinearFits, SparkLearner
-from tallyglass.plans.scenario import AA_WEEK
+from tallyglass.operators.validation.learners import Learner, LeastSquares, SparkLearner
+from tallyglass.plans.scenario import AA_WEEK, FORECAST_FROM
 from tallyglass.session import run_together
 from tallyglass.sources.schemas import TRAINING_SET
 from tallyglass.sources.store import Store
@@ -81,8 +81,7 @@ def cv_unmasked(spark: SparkSession, data_dir: str) -> DataFrame:
 def cv_out_of_fold_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each example's out-of-fold predictions by a general model and by one of the subset."""
     folds = Folds.split(_examples(spark, data_dir), N_FEATURES, mask="mask")
-    fits = LinearFits.of(folds)
-    predictions = [fits.prediction(subset).alias(f"prediction_{subset}") for subset in Subset]
+    predictions = [LeastSquares().prediction(folds, subset).alias(f"prediction_{subset}") for subset in Subset]
     return folds.rows.select("id", "label", "masked", "fold", *predictions)
 
 
@@ -126,5 +125,10 @@ def cv_likes_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast_likes(Warehouse(spark, data_dir), Store.scratch(spark), AA_WEEK)
 
 
+def cv_sparse_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Out-of-fold forecasts of each user's later likes from which posts they viewed, in both masked modes."""
+    return forecast_likes_from_posts(Warehouse(spark, data_dir), Store.scratch(spark), FORECAST_FROM)
+
+
 def _examples(spark: SparkSession, data_dir: str) -> DataFrame:
     return Warehouse(spark, data_dir).table(TRAINING_SET)

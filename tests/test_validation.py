@@ -3,8 +3,10 @@ import logging
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml import Pipeline
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.regression import LinearRegression
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from tallyglass.jobs.forecast import forecast_likes
@@ -13,6 +15,7 @@ from tallyglass.operators.validation.cross_validation import cross_validate
 from tallyglass.operators.validation.folds import Folds, Subset, assign_folds
 from tallyglass.operators.validation.learners import LeastSquares
 from tallyglass.plans import validation as queries, validation_sql
+from tallyglass.plans.experiments import plain_log_job
 from tallyglass.plans.scenario import AA_WEEK
 from tallyglass.session import local_table
 from tallyglass.sources.schemas import TRAINING_SET
@@ -130,6 +133,14 @@ def test_penalty_search_agrees_with_fitting_each_candidate(spark, data_dir):
     assert [row for row in candidates if row.is_best] == [min(candidates, key=lambda row: row.score)]
 
 
+def test_spark_estimators_work_after_the_export_job_and_after_an_observation(spark, awkward_dir, sample_dir):
+    plain_log_job(spark, awkward_dir).collect()
+    spark.range(3).observe(Observation(), F.count("*")).collect()
+    assert queries.cv_classifier_subset(spark, awkward_dir).count() == 5
+    nested = Pipeline(stages=[LinearRegression(solver="normal")])
+    assert_same(*(queries.cv_fit_subset(spark, sample_dir, each, n_folds=2) for each in (nested, LeastSquares())))
+
+
 def test_classifier_scores_agree_with_newtons_method_and_counted_pairs(spark, data_dir):
     examples = usable_examples(spark, data_dir, label="retained")
     examples["margin"] = out_of_fold(examples, fit=logistic)
