@@ -37,6 +37,11 @@ class Revision:
         self._journal = Journal(store, job)
         # Per table and partition, a number whose set bits are the live slots.
         self._live: dict[str, dict[str, int]] = deepcopy(self._journal.entry.get("live", {}))
+        self._fixed = dict(self._journal.entry.get("fixed", {}))
+
+    def fixed(self, name: str, proposed: object):
+        """A setting on which the tables' layout depends: as first committed, or else as now proposed."""
+        return self._fixed.setdefault(name, proposed)
 
     def note(self, name: str, default: object = None):
         """What an earlier ``commit`` was told under that name."""
@@ -44,7 +49,7 @@ class Revision:
 
     def commit(self, **notes) -> None:
         """Publish all changes together with the notes."""
-        self._journal.record(live=deepcopy(self._live), **notes)
+        self._journal.record(live=deepcopy(self._live), fixed=dict(self._fixed), **notes)
 
     def partitions(self, table: RevisedTable) -> list[str]:
         return [value for value, slots in self._live.get(table.name, {}).items() if slots]
@@ -99,14 +104,18 @@ class Revision:
             return
         targets = {value: _first_free(slots) for value, slots in live.items()}
         folders = {value: f"{table.partition}={value}/slot={slot}" for value, slot in targets.items()}
-        stale = {value: self.store.files(table.name, folder) for value, folder in folders.items()}
+        stale = self._files(table, folders.values())
         slot_of = F.map_from_arrays(F.lit(list(targets)), F.lit(list(targets.values())))
         slotted = rows.withColumn("slot", slot_of[F.col(table.partition).cast("string")])
         self.store.replace_partitions(table.name, slotted, [table.partition, "slot"], table.order)
+        # A slot that got no rows may still hold those of an older revision.
+        filled = {"/".join(file.split("/")[-3:-1]) for file in self._files(table, folders.values()) - stale}
         for value, slots in live.items():
-            # A slot that got no rows may still hold those of an older revision.
-            got_rows = self.store.files(table.name, folders[value]) != stale[value]
-            self._live.setdefault(table.name, {})[value] = slots & ~superseded[value] | targets[value] * got_rows
+            added = targets[value] * (folders[value] in filled)
+            self._live.setdefault(table.name, {})[value] = slots & ~superseded[value] | added
+
+    def _files(self, table: RevisedTable, folders: Iterable[str]) -> set[str]:
+        return self.store.files(table.name, f"{{{','.join(folders)}}}")
 
 
 def _first_free(slots: int) -> int:

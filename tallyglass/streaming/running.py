@@ -8,6 +8,7 @@ that its rows touch.
 from __future__ import annotations
 
 from abc import abstractmethod
+from dataclasses import replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -15,8 +16,8 @@ from pyspark.sql import functions as F
 
 from tallyglass.functions.clock import event_date
 from tallyglass.operators.experiments.significance import WELCH_COLUMNS, welch_test
-from tallyglass.operators.experiments.stored_units import StoredUnits, with_design
-from tallyglass.operators.experiments.units import CTR, Experiments
+from tallyglass.operators.experiments.stored_units import with_design
+from tallyglass.operators.experiments.units import CTR, SIDES, Experiments
 from tallyglass.operators.metrics.rollup import ROLLUP_COUNTS
 from tallyglass.operators.metrics.running import RunningMeasures
 from tallyglass.operators.metrics.slices import LEVEL, MONITORED_SLICES
@@ -28,6 +29,7 @@ from tallyglass.sources.schemas import EXPERIMENTS, FEED, MESSAGES
 from tallyglass.sources.store import Store
 from tallyglass.sources.warehouse import Warehouse
 from tallyglass.streaming.base import StreamJob
+from tallyglass.streaming.user_state import N_USER_BUCKETS, UserState
 
 
 class RevisingStream(StreamJob):
@@ -98,8 +100,8 @@ class OverlapStream(RevisingStream):
     """The users active in both feed and messenger on a date, with their first time in each.
 
     The logs are stacked and aggregated rather than joined: a stream-stream join would keep every
-    event, and pair each of a busy account's feed rows with each of its messages. A batch writes
-    only the users whose first times it changes.
+    event, and pair each of a busy account's feed rows with each of its messages. A batch reads only
+    the buckets of its own users, and writes only those users whose first times it changes.
     """
 
     name = "matched_users"
@@ -108,27 +110,21 @@ class OverlapStream(RevisingStream):
     _KEY = ("event_date", "user_id")
     _FIRST_TIMES = {FEED: "first_feed_time", MESSAGES: "first_message_time"}
     _COLUMNS = "event_date date, user_id bigint, first_feed_time timestamp, first_message_time timestamp"
-    _SEEN = RevisedTable(f"{name}_seen", _COLUMNS, "event_date")
     _MATCHED = RevisedTable(name, _COLUMNS, "event_date")
 
+    def __init__(self, warehouse: Warehouse, store: Store, user_buckets: int = N_USER_BUCKETS, **options):
+        super().__init__(warehouse, store, **options)
+        earliest = dict.fromkeys(self._FIRST_TIMES.values(), F.min)
+        self._seen = UserState(f"{self.name}_seen", "event_date", (), earliest, user_buckets)
+
     def revise(self, revision: Revision, activity: DataFrame) -> None:
-        firsts = [
-            F.min(F.when(F.col("log_name") == log_name, F.col("event_time"))).alias(column)
+        times = [
+            F.when(F.col("log_name") == log_name, F.col("event_time")).alias(column)
             for log_name, column in self._FIRST_TIMES.items()
         ]
-        arrived = materialize(activity.groupBy(event_date(), "user_id").agg(*firsts))
-        dates = arrived.agg(F.collect_set("event_date")).first()[0]
-        times = list(self._FIRST_TIMES.values())
-        before = revision.read(self._SEEN, dates).join(arrived, list(self._KEY), "left_semi")
-        known = self._earliest(before).select(*self._KEY, F.struct(*times).alias("known"))
-        changed = materialize(
-            arrived.join(known, list(self._KEY), "left")
-            .withColumns({column: F.least(column, f"known.{column}") for column in times})
-            .where(~F.struct(*times).eqNullSafe(F.col("known")))
-            .drop("known")
-        )
-        revision.add(self._SEEN, dates, changed, self._earliest)
-        revision.add(self._MATCHED, dates, changed.dropna(), self._earliest)
+        changes = self._seen.merge(revision, activity.select(event_date(), "user_id", *times))
+        matched = changes.select(*self._KEY, "after.*").dropna()
+        revision.add(self._MATCHED, matched.agg(F.collect_set("event_date")).first()[0], matched, self._earliest)
 
     def result(self) -> DataFrame:
         return self._earliest(self.revision().read(self._MATCHED))
@@ -140,8 +136,10 @@ class OverlapStream(RevisingStream):
 class ExperimentStream(RevisingStream):
     """A live Welch test on user CTR for every registered experiment.
 
-    After each batch, the tests of the experiments that it touched are taken afresh from their stored
-    units. An experiment must be registered before the stream reaches its first date.
+    The tests' moments come from cells: how many units of an arm have so many likes and views. A batch retracts
+    each of its users from their old cell and adds them to their new one, and reads no other unit. Those counts
+    are integers, so no error builds up however long it runs. An experiment must be registered before the
+    stream reaches its first date.
     """
 
     name = "experiment_summary"
@@ -153,18 +151,38 @@ class ExperimentStream(RevisingStream):
         "mean_treatment double, t_stat double, df double, p_value double",
         "design",
     )
+    _CELL = ("design", "exp_group", *SIDES, *CTR.columns)
+    _CELLS = RevisedTable(
+        f"{name}_cells",
+        "design string, exp_group int, in_control boolean, in_treatment boolean, likes bigint, views bigint, "
+        "n_units bigint",
+        "design",
+    )
 
-    def __init__(self, warehouse: Warehouse, store: Store, files_per_batch: int | None = None):
-        super().__init__(warehouse, store, files_per_batch)
+    def __init__(self, warehouse: Warehouse, store: Store, user_buckets: int = N_USER_BUCKETS, **options):
+        super().__init__(warehouse, store, **options)
         self.experiments = Experiments.from_table(warehouse.table(EXPERIMENTS))
+        totals = dict.fromkeys(CTR.columns, F.sum)
+        self._units = UserState(f"{self.name}_units", "design", ("exp_group", *SIDES), totals, user_buckets)
 
     def revise(self, revision: Revision, activity: DataFrame) -> None:
-        units = StoredUnits(revision, f"{self.name}_units")
-        touched = units.add(materialize(units.summarize(activity, self.experiments)))
+        named = replace(self.experiments, table=with_design(self.experiments))
+        changes = self._units.merge(revision, named.enrol(activity))
+        moves = changes.selectExpr("*", "stack(2, before, -1, after, 1) AS (cell, n_units)").dropna(subset="cell")
+        touched = changes.agg(F.collect_set("design")).first()[0]
+        cells = (
+            revision.read(self._CELLS, touched)
+            .unionByName(moves.select("design", "exp_group", *SIDES, "cell.*", "n_units"))
+            .groupBy(*self._CELL)
+            .agg(F.sum("n_units").alias("n_units"))
+        )
+        revision.replace(self._CELLS, touched, cells.where("n_units > 0"))
+
         designs = with_design(self.experiments).select("design", "experiment_id")
         registered = designs.agg(F.collect_set("design")).first()[0]
         due = {*touched, *(set(registered) - set(revision.partitions(self._TESTS)))}
-        tests = welch_test(units.read(due).withColumn("value", CTR.per_unit()), ["design"])
+        samples = revision.read(self._CELLS, due).withColumn("value", CTR.per_unit())
+        tests = welch_test(samples, ["design"], weight="n_units")
         rows = designs.where(F.col("design").isin(due)).join(tests, "design", "left")
         revision.replace(self._TESTS, due, rows.fillna(0, ["n_control", "n_treatment"]))
 
