@@ -8,6 +8,7 @@ import json
 import logging
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime, timedelta
+from functools import partial
 from pathlib import Path
 from pkgutil import resolve_name
 
@@ -33,6 +34,10 @@ from tallyglass.sources.schemas import EVENT_LOGS
 from tallyglass.sources.store import Store
 from tallyglass.sources.warehouse import CatalogWarehouse, Warehouse
 from tallyglass.streaming import running, verdicts
+from tallyglass.streaming.event_time import EventTimeMonitor
+from tallyglass.streaming.iqr_monitor import IqrMonitor
+from tallyglass.streaming.monitor import MonitorStream
+from tallyglass.streaming.replay import deliveries_by_load_time, replay
 from tallyglass.zones import Zone
 
 JOBS = {
@@ -50,12 +55,15 @@ JOBS = {
     "monitor-new-buckets": monitor.judge_new_buckets,
     "rebuild-alert-log": monitor.rebuild_log,
     "send-notifications": monitor.send_notifications,
+    "incident-report": monitor.report_incidents,
     "aa-test": experiments.run_aa_test,
     "ab-test": experiments.run_ab_test,
     "linearized-test": experiments.run_linearized_test,
     "bootstrap": experiments.run_bootstrap,
+    "ratio-bootstrap": experiments.bootstrap_session_ratio,
     "size-experiment": experiments.size_experiment,
     "forecast-likes": forecast.forecast_likes,
+    "forecast-from-posts": forecast.forecast_likes_from_posts,
     "load-events": loads.load_event_stores,
     "load-feed-export": loads.load_feed_export,
     "load-database": loads.load_database_events,
@@ -74,7 +82,9 @@ STREAMS = {
     "closed-buckets": verdicts.ClosedBucketStream,
     "iqr": verdicts.IqrStream,
     "day-ago": verdicts.DayAgoStream,
-    "monitor": verdicts.MonitorStream.with_routing,
+    "monitor": MonitorStream.with_routing,
+    "iqr-monitor": IqrMonitor,
+    "plain-log": EventTimeMonitor,
 }
 
 
@@ -92,6 +102,10 @@ def hours(text: str) -> timedelta:
     return timedelta(hours=float(text))
 
 
+def minutes(text: str) -> timedelta:
+    return timedelta(minutes=float(text))
+
+
 def database(path: str) -> Database:
     return Database(**json.loads(Path(path).read_text()))
 
@@ -115,6 +129,11 @@ _OPTIONS = {
     "n_iterations": {"type": int},
     "sample_size": {"type": int},
     "n_replicates": {"type": int},
+    "numerator": {"help": "minutes, sessions, feed_rows, likes or views"},
+    "denominator": {"help": "another of the same"},
+    "session_gap": {"type": minutes, "metavar": "MINUTES", "help": "longest pause within a session"},
+    "forecast_from": {"type": date.fromisoformat, "help": "first date to predict; all before it is history"},
+    "n_features": {"type": int},
     "n_folds": {"type": int},
     "seed": {"type": int},
     "daily_from": {"type": date.fromisoformat, "help": "first date that is loaded on its own"},
@@ -130,8 +149,12 @@ _OPTIONS = {
 
 _STREAM_OPTIONS = {
     "files_per_batch": {"type": int},
-    "recipient": {"help": "for whom the messages of iqr, day-ago and monitor are"},
-    "max_wait": {"type": hours, "metavar": "HOURS", "help": "how long the monitor waits for a silent log"},
+    **{name: _OPTIONS[name] for name in ("recipient", "zone", "monitors", "cooldown", "threshold")},
+    "max_wait": {"type": hours, "metavar": "HOURS", "help": "how long a monitor waits for a silent log"},
+    "lateness": {"type": minutes, "metavar": "MINUTES", "help": "how long after its end plain-log keeps a bucket open"},
+    "metrics": {"nargs": "+", "help": "what iqr-monitor watches"},
+    "slices": {"type": resolve_name, "metavar": "MODULE:NAME", "help": "your own list of slices for iqr-monitor"},
+    "user_buckets": {"type": int, "help": "into how many parts audience-overlap and experiments divide their users"},
 }
 
 
@@ -157,6 +180,7 @@ def build_parser() -> argparse.ArgumentParser:
     duration = stream.add_mutually_exclusive_group()
     duration.add_argument("--every", help="keep running, with a batch every so often: '1 minute'")
     duration.add_argument("--to-end", action="store_true", help="the logs are complete: close all buckets")
+    duration.add_argument("--replay", type=int, metavar="DAYS", help="backtest: deliver history so many days at a time")
 
     queries = ready_made_queries()
     query = commands.add_parser(
@@ -212,16 +236,23 @@ def _run_job(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
         given.setdefault("as_of", datetime.now(UTC))
     if "warehouse" in parameters:
         given["warehouse"] = _warehouse(spark, arguments)
-    if given.get("monitors") == "configured":
-        given["monitors"] = monitor.configured_monitors(given["warehouse"])
-    elif "monitors" in given:
-        given["monitors"] = resolve_name(given["monitors"])
+    if "monitors" in given:
+        given["monitors"] = _monitors(given["monitors"], given["warehouse"])
     return job(store=Store(spark, arguments.output), **given)
 
 
+def _monitors(name: str, warehouse: Warehouse) -> monitor.Monitors:
+    return monitor.configured_monitors(warehouse) if name == "configured" else resolve_name(name)
+
+
 def _run_stream(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
-    warehouse, store = _warehouse(spark, arguments), Store(spark, arguments.output)
-    job = STREAMS[arguments.name](warehouse, store, **_given(arguments, _STREAM_OPTIONS))
+    warehouse, given = _warehouse(spark, arguments), _given(arguments, _STREAM_OPTIONS)
+    if "monitors" in given:
+        given["monitors"] = _monitors(given["monitors"], warehouse)
+    make_job = partial(STREAMS[arguments.name], store=Store(spark, arguments.output), **given)
+    if arguments.replay:
+        return replay(deliveries_by_load_time(warehouse, timedelta(days=arguments.replay)), make_job)
+    job = make_job(warehouse)
     if arguments.every:
         job.start(processingTime=arguments.every).awaitTermination()
         return job.result()

@@ -7,14 +7,14 @@ that read them, and summed there into the columns ``day_<n>_<measure>``.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from datetime import timedelta
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyglass.functions.clock import CLOSING_DELAY, event_bucket, shift
+from tallyglass.functions.clock import event_bucket, shift
 from tallyglass.operators.metrics.measures import AUDIENCES, MEASURES, audience_counts, counter_sums, per_user
 from tallyglass.operators.metrics.rollup import dates_of
 from tallyglass.operators.metrics.slices import LEVEL, Slice, by_level
@@ -105,8 +105,15 @@ def window_measures(activity: DataFrame, slices: Sequence[Slice], levels: DataFr
     visits = users.unpivot(kept, [each.name for each in slices], *LEVEL).where(
         F.col("group_level").isNotNull() | (F.col("slice") == slices[0].name)
     )
-    traits = {"away": buckets_away(_VISITOR)}
-    return _sum_visits(_on_levels(visits, levels), traits, is_seen="true", is_first="away > place")
+    # The time away takes few values, so the users of a bucket are merged before it is sent to its readers.
+    buckets = (
+        _on_levels(visits, levels)
+        .withColumn("away", buckets_away(_VISITOR))
+        .groupBy(*LEVEL, "bucket_time", "away")
+        .agg(*counter_sums(), *audience_counts())
+    )
+    newcomers = {name: F.expr(f"if(away > place, {name}, 0)") for name in AUDIENCES}
+    return sum_windows(to_judged_buckets(buckets).withColumns(newcomers), LEVEL, MEASURES)
 
 
 def one_bucket_measures(
@@ -120,53 +127,5 @@ def one_bucket_measures(
     return sum_windows(users.withColumns({**is_user, "bucket_time": F.lit(bucket.start)}), LEVEL, MEASURES)
 
 
-def window_measures_at_close(visits: DataFrame) -> DataFrame:
-    """Like ``window_measures``, but each verdict sees only what was loaded when its bucket closed.
-
-    ``visits`` are summed activity rows with a level, a ``bucket_time`` and a ``loaded_at``. The later
-    a visit was loaded, the greater the age at which verdicts begin to see it. It counts its user if
-    the verdict sees it, but sees none of that user's earlier visits in the window.
-    """
-    ages = sorted(seconds(reading.age) for reading in seasonal_readings())
-    unseen = ages[-1] + 1
-    lateness = f"unix_seconds(loaded_at) - unix_seconds(bucket_time) - {seconds(CLOSING_DELAY)}"
-    cases = " ".join(f"WHEN {lateness} < {age} THEN {age}" for age in ages)
-    timed = visits.selectExpr(
-        "*", "unix_seconds(bucket_time) AS start", f"CASE {cases} ELSE {unseen} END AS seen_from"
-    )
-
-    same_user = Window.partitionBy(*_VISITOR)
-    in_order = same_user.orderBy("start", "seen_from")
-    follows_in_bucket = F.lag("start").over(in_order) == F.col("start")
-
-    def earlier_seen_from(place: int) -> Column:
-        """The age of this visit from which an earlier one, at most ``place`` buckets back, is seen."""
-        candidates = [F.when(follows_in_bucket, F.lag("seen_from").over(in_order)), F.lit(unseen)]
-        if place:
-            before = same_user.orderBy("start").rangeBetween(-place * seconds(BUCKET), -1)
-            first_reader = F.when(F.col("seen_from") < unseen, F.col("start") + F.col("seen_from"))
-            candidates.append(F.min(first_reader).over(before) - F.col("start"))
-        return F.least(*candidates)
-
-    earlier = {f"earlier_{place}": earlier_seen_from(place) for place in range(WINDOW_BUCKETS)}
-    return _sum_visits(
-        timed,
-        {"seen_from": F.col("seen_from"), **earlier},
-        is_seen="age >= seen_from",
-        is_first=f"age < array({', '.join(earlier)})[place]",
-    )
-
-
 def _on_levels(rows: DataFrame, levels: DataFrame | None) -> DataFrame:
     return rows if levels is None else rows.join(levels, list(LEVEL), "left_semi")
-
-
-def _sum_visits(visits: DataFrame, traits: Mapping[str, Column], is_seen: str, is_first: str) -> DataFrame:
-    """Sum users' rows into windows, under two SQL conditions on the traits and on the reading.
-
-    Traits take few values, so the rows of a bucket are merged before they are sent to its readers.
-    """
-    buckets = visits.withColumns(dict(traits)).groupBy(*LEVEL, "bucket_time", *traits)
-    spread = to_judged_buckets(buckets.agg(*counter_sums(), *audience_counts())).where(is_seen)
-    newcomers = {name: F.expr(f"if({is_first}, {name}, 0)") for name in AUDIENCES}
-    return sum_windows(spread.withColumns(newcomers), LEVEL, MEASURES)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyglass.jobs.monitor import send_notifications
+from tallyglass.jobs.monitor import report_incidents, send_notifications
 from tallyglass.operators.metrics.catalog import CORE_FEED_METRICS
 from tallyglass.operators.metrics.slices import ANY_OS, CITY, MONITORED_SLICES, TOTAL
 from tallyglass.operators.monitoring import drilldown, log_analysis
@@ -58,3 +58,8 @@ def alert_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 def alert_log_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The health of each logged series: evaluations, reruns, missed runs, alerts and cooldown."""
     return log_analysis.series_health(Warehouse(spark, data_dir).table(ALERTS_LOG), AS_OF)
+
+
+def incident_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each logged anomaly: how long it lasted, how bad it got, when it recovered and whether anyone was told."""
+    return report_incidents(Warehouse(spark, data_dir), Store.scratch(spark))

@@ -117,3 +117,17 @@ FROM alerts_log LEFT JOIN chart_links USING (slice, metric)
 LEFT JOIN alert_owners m ON m.kind = 'metric' AND m.name = metric
 LEFT JOIN alert_owners s ON s.kind = 'slice' AND s.name = slice
 WHERE is_alert = 1"""
+
+INCIDENTS = f"""
+WITH {LOGGED},
+evaluations AS (
+    SELECT slice, group_level, metric, bucket_time, max(is_alert = 1) AS fired,
+           max(least(day_1_diff, day_7_diff)) FILTER ({strays("0.5")} AND {_HAS_NO_NAN}) AS peak
+    FROM logged GROUP BY ALL
+)
+SELECT a.slice, a.group_level, a.metric, min(a.bucket_time) AS started_at, max(a.bucket_time) AS last_abnormal_at,
+       n.bucket_time AS recovered_at, count(*) AS n_evaluations, count(*) FILTER (a.fired) AS n_notified,
+       max(a.peak) AS peak_diff
+FROM (FROM evaluations WHERE peak IS NOT NULL) a ASOF LEFT JOIN (FROM evaluations WHERE peak IS NULL) n
+ON a.slice = n.slice AND a.group_level = n.group_level AND a.metric = n.metric AND a.bucket_time < n.bucket_time
+GROUP BY ALL"""

@@ -103,6 +103,12 @@ def grid(events: str, first_slot: int = 0) -> str:
     )"""
 
 
+def local_grid(events: str) -> str:
+    """The buckets of every date of the events, three hours east of UTC."""
+    local_events = f"(SELECT (event_time + INTERVAL 3 HOUR)::DATE AS event_date FROM {events})"
+    return f"(SELECT bucket_time - INTERVAL 3 HOUR AS bucket_time FROM {grid(local_events)})"
+
+
 def catalog_values(events: str, keys: str) -> str:
     """Each catalogue metric per key, where its log has an event."""
     return f"""(

@@ -20,7 +20,7 @@ from tallyglass.operators.monitoring.iqr import IqrDetector
 from tallyglass.operators.monitoring.monitors import evaluate_history
 from tallyglass.operators.monitoring.seasonal import DIFF_COLUMNS, STANDARD_THRESHOLD, strays, with_diffs
 from tallyglass.operators.monitoring.watch_list import Monitor, WatchList
-from tallyglass.plans.metrics import CONTENT_METRICS, LIKERS, PLATFORM, RECEIVERS, VIEWS_PER_POST
+from tallyglass.plans.metrics import CONTENT_METRICS, LIKERS, LOADING_DELAYS, PLATFORM, RECEIVERS, VIEWS_PER_POST
 from tallyglass.plans.scenario import AS_OF, ON_CALL
 from tallyglass.sources.alert_log import EVALUATION_KEY, SERIES
 from tallyglass.sources.outbox import read_outbox
@@ -28,6 +28,11 @@ from tallyglass.sources.schemas import FEED
 from tallyglass.sources.store import Store
 from tallyglass.sources.warehouse import Warehouse
 
+FORMULA_MONITORS = (
+    Monitor(1, TOTAL, (LIKERS, VIEWS_PER_POST, RECEIVERS), STANDARD_THRESHOLD),
+    Monitor(2, PLATFORM, (LIKERS, VIEWS_PER_POST, RECEIVERS), STANDARD_THRESHOLD),
+)
+
 
 def day_ago_alert_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the day-ago alert: feed users in the last closed bucket against yesterday's."""
@@ -109,9 +114,8 @@ def custom_metric_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def formula_monitor_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monitor metrics and slices defined by formula: every evaluation, and who was told of each alert."""
-    monitors = _monitors([TOTAL, PLATFORM], (LIKERS, VIEWS_PER_POST, RECEIVERS), threshold=STANDARD_THRESHOLD)
     store = Store.scratch(spark)
-    logged = monitor.judge_new_buckets(Warehouse(spark, data_dir), store, monitors, recipient=ON_CALL)
+    logged = monitor.judge_new_buckets(Warehouse(spark, data_dir), store, FORMULA_MONITORS, recipient=ON_CALL)
     return (
         logged.withColumn("subject", F.array(*SERIES))
         .join(read_outbox(store), ["bucket_time", "subject"], "left")
@@ -119,6 +123,13 @@ def formula_monitor_job(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def percentile_monitor_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monitor the median and 95th percentile of both logs' loading delay: every evaluation."""
+    monitors = _monitors(MONITORED_SLICES, LOADING_DELAYS, threshold=STANDARD_THRESHOLD)
+    logged = monitor.judge_new_buckets(Warehouse(spark, data_dir), Store.scratch(spark), monitors)
+    return logged.select(*EVALUATION_KEY, *VALUE_COLUMNS, "is_alert")
+
+
 def configured_monitors_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """All history under the monitors of the settings table. Faulty settings are logged."""
     warehouse = Warehouse(spark, data_dir)

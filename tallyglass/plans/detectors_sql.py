@@ -259,27 +259,23 @@ _PLATFORM_EVENTS = """(
     UNION ALL SELECT 'platform', 'web', * FROM app_events WHERE os = 'Web'
 )"""
 
-FORMULA_MONITOR_LOG = f"""
+
+def _custom_log(judged: str, windows: str, metrics: str, counts: str, slice_name: str, levels: str) -> str:
+    """The log of ``metrics`` in total and on two levels. Only ``counts`` are 0 when absent and divided by 3."""
+    return f"""
 WITH RECURSIVE {EVENTS},
-judged AS (FROM {_MONITORED_GRID}),
-windows AS (
-    FROM (
-        SELECT t, days_ago, slice, group_level, log_name, {CONTENT_METRICS},
-               count(DISTINCT receiver_id)::DOUBLE AS receivers
-        FROM {_window_events(_PLATFORM_EVENTS, "judged")} GROUP BY 1, 2, 3, 4, 5
-    ) UNPIVOT (value FOR metric IN (likers, views_per_post, receivers))
-    WHERE (metric = 'receivers') = (log_name = 'messages')
-),
+judged AS (FROM {judged}),
+windows AS ({windows}),
 expected AS (
-    SELECT *, unnest(['likers', 'views_per_post', 'receivers']) AS metric
+    SELECT *, unnest([{metrics}]) AS metric
     FROM (
-        SELECT bucket_time AS t, unnest(['total', 'platform', 'platform']) AS slice,
-               unnest(['total', 'mobile', 'web']) AS group_level
+        SELECT bucket_time AS t, unnest(['total', '{slice_name}', '{slice_name}']) AS slice,
+               unnest(['total', {levels}]) AS group_level
         FROM judged
     )
 ),
 compared AS (
-    SELECT t AS bucket_time, {_SERIES}, metric <> 'views_per_post' AS is_count,
+    SELECT t AS bucket_time, {_SERIES}, list_contains([{counts}], metric) AS is_count,
            coalesce(max(value) FILTER (days_ago = 0), if(is_count, 0, NULL)) AS day_0_value,
            max(value) FILTER (days_ago = 1) / if(is_count, 3, 1) AS day_1_value,
            max(value) FILTER (days_ago = 7) / if(is_count, 3, 1) AS day_7_value
@@ -287,10 +283,41 @@ compared AS (
 ),
 candidates AS MATERIALIZED (FROM (SELECT *, {_DIFFS} FROM compared) WHERE {strays("0.5 - 1e-9")}),
 {fired_chain(_SERIES, "INTERVAL 3 HOUR")}
-SELECT bucket_time, {_SERIES}, coalesce(COLUMNS('^day_'), 0), if(fired_at IS NULL, 0, 1) AS is_alert,
-       if(is_alert = 1, 'on-call', NULL) AS recipient
+SELECT bucket_time, {_SERIES}, coalesce(COLUMNS('^day_'), 0), if(fired_at IS NULL, 0, 1) AS is_alert
 FROM compared LEFT JOIN (SELECT *, fired_at AS bucket_time FROM chain) USING (bucket_time, {_SERIES})"""
 
+
+def formula_log(judged: str, visible: str = "true") -> str:
+    """The log of the monitors of likers, views per post and receivers."""
+    windows = f"""
+    FROM (
+        SELECT t, days_ago, slice, group_level, log_name, {CONTENT_METRICS},
+               count(DISTINCT receiver_id)::DOUBLE AS receivers
+        FROM {_window_events(_PLATFORM_EVENTS, "judged")} WHERE {visible} GROUP BY 1, 2, 3, 4, 5
+    ) UNPIVOT (value FOR metric IN (likers, views_per_post, receivers))
+    WHERE (metric = 'receivers') = (log_name = 'messages')"""
+    counts = "'likers', 'receivers'"
+    return _custom_log(judged, windows, f"{counts}, 'views_per_post'", counts, "platform", "'mobile', 'web'")
+
+
+FORMULA_MONITOR_LOG = f"SELECT *, if(is_alert = 1, 'on-call', NULL) AS recipient FROM ({formula_log(_MONITORED_GRID)})"
+
+LOADING_DELAY_LOG = _custom_log(
+    _MONITORED_GRID,
+    f"""
+    SELECT t, days_ago, slice, group_level, prefix || unnest(['_delay_p50', '_delay_p95']) AS metric,
+           unnest(quantiles) AS value
+    FROM (
+        SELECT t, days_ago, slice, group_level, if(log_name = 'feed', 'feed', 'msg') AS prefix,
+               quantile_cont(greatest(0, epoch(loaded_at - event_time)), [0.5, 0.95]) AS quantiles
+        FROM {_window_events(by_level("app_events"), "judged")} WHERE slice <> 'city' GROUP BY ALL
+    )""",
+    "'feed_delay_p50', 'feed_delay_p95', 'msg_delay_p50', 'msg_delay_p95'",
+    counts="",
+    slice_name="os",
+    levels="'iOS', 'Android'",
+)
+
 _TOTAL_STANDARD_SERIES = f"FROM ({_STANDARD_SERIES}) WHERE slice = 'total'"
 _LOCAL_GRID = f"(SELECT bucket_time - INTERVAL 3 HOUR AS bucket_time FROM {grid('local_days', first_slot=4)})"
 

@@ -10,7 +10,14 @@ from tallyglass.functions.clock import event_bucket, event_date
 from tallyglass.jobs import rollups
 from tallyglass.operators.metrics import audience
 from tallyglass.operators.metrics.catalog import evaluate_catalog
-from tallyglass.operators.metrics.formulas import CountMetric, Distinct, Formula, Total, evaluate_formulas
+from tallyglass.operators.metrics.formulas import (
+    CountMetric,
+    Distinct,
+    Formula,
+    PercentileMetric,
+    Total,
+    evaluate_formulas,
+)
 from tallyglass.operators.metrics.measures import per_user
 from tallyglass.operators.metrics.slices import CITY, LEVEL, MONITORED_SLICES, TOTAL, Slice, by_level
 from tallyglass.sources.schemas import MESSAGES
@@ -28,6 +35,13 @@ CONTENT_METRICS = (
     LIKERS,
     CountMetric("liker_share", LIKERS.numerator, Distinct("user_id")),
 )
+_LOADING_DELAY = "greatest(0, unix_micros(loaded_at) - unix_micros(event_time)) / 1e6"
+LOADING_DELAYS = (
+    PercentileMetric("feed_delay_p50", _LOADING_DELAY, 0.5, label="Median feed delay"),
+    PercentileMetric("feed_delay_p95", _LOADING_DELAY, 0.95, label="95th percentile of feed delay"),
+    PercentileMetric("msg_delay_p50", _LOADING_DELAY, 0.5, MESSAGES, "Median message delay"),
+    PercentileMetric("msg_delay_p95", _LOADING_DELAY, 0.95, MESSAGES, "95th percentile of message delay"),
+)
 PLATFORM = Slice(
     "platform", "CASE WHEN os IN ('iOS', 'Android') THEN 'mobile' WHEN os = 'Web' THEN 'web' END", ("mobile", "web")
 )

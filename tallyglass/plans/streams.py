@@ -2,14 +2,23 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyglass.operators.monitoring.baselines import VALUE_COLUMNS
+from tallyglass.periods import WEEK
+from tallyglass.plans.detectors import FORMULA_MONITORS
+from tallyglass.plans.scenario import BUSINESS_ZONE
 from tallyglass.sources.alert_log import EVALUATION_KEY
 from tallyglass.sources.store import Store
 from tallyglass.sources.warehouse import Warehouse
 from tallyglass.streaming import running, verdicts
 from tallyglass.streaming.base import StreamJob
+from tallyglass.streaming.iqr_monitor import IqrMonitor
+from tallyglass.streaming.monitor import MonitorStream
+from tallyglass.streaming.replay import deliveries_by_load_time, replay
 
 
 def stream_rollup_15m(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,9 +58,25 @@ def stream_day_ago_anomaly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log of the standard monitors, kept continuously from both streams."""
-    log = _run(verdicts.MonitorStream, spark, data_dir)
+    log = _run(MonitorStream, spark, data_dir)
+    return log.select(*EVALUATION_KEY, *VALUE_COLUMNS, "is_alert")
+
+
+def stream_formula_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log of monitors whose metrics and slices are formulas, kept continuously from both streams."""
+    log = _replay(MonitorStream.with_routing, spark, data_dir, monitors=FORMULA_MONITORS)
     return log.select(*EVALUATION_KEY, *VALUE_COLUMNS, "is_alert")
 
 
+def stream_iqr_monitor_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The live interquartile-range alerts on six metrics, in total and in every city, by the business's days."""
+    return _replay(IqrMonitor, spark, data_dir, zone=BUSINESS_ZONE)
+
+
+def _replay(job: Callable[..., StreamJob], spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    deliveries = deliveries_by_load_time(Warehouse(spark, data_dir), every=2 * WEEK)
+    return replay(deliveries, partial(job, store=Store.scratch(spark), **options))
+
+
 def _run(job: type[StreamJob], spark: SparkSession, data_dir: str) -> DataFrame:
     return job(Warehouse(spark, data_dir), Store.scratch(spark)).run_to_end()

@@ -9,8 +9,9 @@ from tallyglass.plans.common_sql import (
     deviation,
     divide,
     grid,
+    local_grid,
 )
-from tallyglass.plans.detectors_sql import FEED_COUNTS, iqr_verdicts, monitor_log, series
+from tallyglass.plans.detectors_sql import FEED_COUNTS, formula_log, iqr_verdicts, monitor_log, series
 
 _MONITORED = f"{by_level('feed_events')} WHERE {IS_MONITORED_LEVEL}"
 _LOADED_ON_ITS_DATE = "loaded_at::DATE = event_date"
@@ -65,11 +66,23 @@ FROM (
     GROUP BY t
 )"""
 
-_LIVE_LOG = monitor_log(
-    grid(f"app_events WHERE {_LOADED_ON_ITS_DATE}", first_slot=4),
-    visible="loaded_at < t + INTERVAL 30 MINUTE",
-)
+_LIVE_GRID = grid(f"app_events WHERE {_LOADED_ON_ITS_DATE}", first_slot=4)
+_LOADED_BY_CLOSE = "loaded_at < t + INTERVAL 30 MINUTE"
 
 EVALUATIONS_AT_CLOSE = f"""
 SELECT bucket_time, slice, group_level, metric, day_0_value, day_1_value, day_7_value, is_alert
-FROM ({_LIVE_LOG})"""
+FROM ({monitor_log(_LIVE_GRID, visible=_LOADED_BY_CLOSE)})"""
+
+FORMULA_EVALUATIONS_AT_CLOSE = formula_log(_LIVE_GRID, _LOADED_BY_CLOSE)
+
+_LEVEL_GRID = f"""(
+    SELECT *, unnest((SELECT list(bucket_time) FROM {local_grid("on_time")})) AS bucket_time
+    FROM (SELECT DISTINCT slice, group_level FROM on_time)
+)"""
+
+IQR_ALERTS_BY_LEVEL = f"""
+WITH {EVENTS}, on_time AS (FROM {by_level("app_events")} WHERE slice <> 'os' AND {ON_TIME}),
+{series("on_time", _LEVEL_GRID, keys="slice, group_level,")}, {iqr_verdicts("slice, group_level, metric")}
+SELECT bucket_time, (bucket_time + INTERVAL 3 HOUR)::DATE AS business_date, slice, group_level, metric, value,
+       lower_bound, upper_bound
+FROM iqr_verdicts WHERE is_alert = 1"""

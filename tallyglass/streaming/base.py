@@ -51,15 +51,24 @@ class StreamJob(ABC):
             .start()
         )
 
-    def catch_up(self) -> DataFrame:
-        """Process the files that have arrived so far, then stop and give the result."""
+    def process_available(self) -> None:
+        """Process the files that have arrived so far, then stop."""
         query = self.start(availableNow=True)
         try:
             query.awaitTermination()
         finally:
             query.stop()
+
+    def catch_up(self) -> DataFrame:
+        """The result after all files that have arrived so far."""
+        self.process_available()
         return self.result()
 
     def run_to_end(self) -> DataFrame:
         """Like ``catch_up``, for logs to which nothing more will be added."""
-        return self.catch_up()
+        self.process_available()
+        return self.finish()
+
+    def finish(self) -> DataFrame:
+        """The result, given that no more rows will come."""
+        return self.result()

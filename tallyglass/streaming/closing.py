@@ -4,18 +4,15 @@ A bucket closes when the warehouse's clock, ``loaded_at``, passes 30 minutes aft
 watermark can't express this. It follows ``event_time``, which one wrong device clock can push
 ahead, and what it drops depends on how rows fall into batches. So these streams take rows in
 ``loaded_at`` order and follow that clock themselves, and their results don't depend on batching.
-
-The history that verdicts need, each bucket's users, is kept in a table partitioned by date. A batch
-reads back only the buckets that its verdicts compare, so dates over eight days old may be expired.
 """
 
 from __future__ import annotations
 
 from abc import abstractmethod
-from collections.abc import Iterator, Sequence
-from dataclasses import asdict, dataclass, field, replace
-from datetime import date, datetime, timedelta
-from functools import cached_property
+from collections.abc import Sequence
+from dataclasses import asdict, replace
+from datetime import datetime, timedelta
+from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,76 +28,26 @@ from tallyglass.functions.clock import (
     shift,
 )
 from tallyglass.operators.metrics.measures import counter_sums, measure
-from tallyglass.operators.metrics.rollup import date_buckets
 from tallyglass.operators.metrics.slices import LEVEL, TOTAL, Slice, stack_levels
-from tallyglass.periods import ALL_TIME, BUCKET, Period, dates_in, from_epoch, joined, open_bucket, to_epoch, within
-from tallyglass.session import local_table, materialize
+from tallyglass.periods import ALL_TIME, BUCKET, Period, from_epoch, open_bucket
+from tallyglass.session import run_together
 from tallyglass.sources.activity import COUNTERS, stack_logs
 from tallyglass.sources.journal import Journal
 from tallyglass.sources.store import Store
 from tallyglass.sources.warehouse import Warehouse
 from tallyglass.streaming.base import StreamJob
-
-
-@dataclass(frozen=True)
-class DueBuckets:
-    """The buckets to publish now: those of ``period`` that lie on one of the ``dates``."""
-
-    period: Period
-    dates: list[date]
-
-    @property
-    def periods(self) -> list[Period]:
-        return joined(Period.of_dates(day, day).overlap(self.period) for day in self.dates)
-
-
-@dataclass(frozen=True)
-class Progress:
-    """Where a stream stands, in epoch seconds.
-
-    ``clocks`` has each log's newest load time. ``published`` tells for each date on the calendar how far
-    it has been published. A date that joins the calendar late therefore still starts at its midnight.
-    """
-
-    batch_id: int = -1
-    clocks: dict[str, int] = field(default_factory=dict)
-    published: dict[str, int] = field(default_factory=dict)
-
-    def published_periods(self) -> list[Period]:
-        return joined(Period(whole.start, until) for whole, until in self._dates())
-
-    def due(self, closed_until: datetime) -> list[DueBuckets]:
-        """The closed buckets that aren't published, oldest first, in runs with no published one between."""
-        runs: list[DueBuckets] = []
-        follows_run = False
-        for whole, until in self._dates():
-            owed = Period(until, min(whole.end, closed_until))
-            if not owed.is_empty and follows_run and until == whole.start:
-                runs[-1] = DueBuckets(Period(runs[-1].period.start, owed.end), runs[-1].dates + owed.dates)
-            elif not owed.is_empty:
-                runs.append(DueBuckets(owed, owed.dates))
-            follows_run = not owed.is_empty
-        return runs
-
-    def after(self, due: DueBuckets) -> Progress:
-        ends = {str(day): to_epoch(Period.of_dates(day, day).overlap(due.period).end) for day in due.dates}
-        return replace(self, published=self.published | ends)
-
-    def _dates(self) -> Iterator[tuple[Period, datetime]]:
-        for text, until in sorted(self.published.items()):
-            day = date.fromisoformat(text)
-            yield Period.of_dates(day, day), from_epoch(until)
+from tallyglass.streaming.progress import DueBuckets, Progress
+from tallyglass.zones import UTC_ZONE, Zone
 
 
 class ClosingStream(StreamJob):
-    """Calls ``publish`` for the buckets that each batch closes, oldest first.
+    """Calls ``publish`` for the buckets that each batch closes, oldest first, on the calendar of a ``zone``.
 
     With several logs the slowest clock counts, so a silent log holds verdicts back. ``max_wait``
     limits that to a span on the other logs' clocks. Buckets closed that way may lack the silent log's
     rows, and are listed by ``closed_early``.
     """
 
-    slices: Sequence[Slice] = (TOTAL,)
     needs = ("loaded_at",)
 
     def __init__(
@@ -110,15 +57,19 @@ class ClosingStream(StreamJob):
         files_per_batch: int | None = None,
         max_wait: timedelta | None = None,
         recipient: str | None = None,
+        zone: Zone = UTC_ZONE,
     ):
         super().__init__(warehouse, store, files_per_batch)
-        self.max_wait, self.recipient = max_wait, recipient
-        self._history, self._early = f"{self.name}_history", f"{self.name}_closed_early"
-        self._journal = Journal(store, self.name)
+        self.max_wait, self.recipient, self.zone = max_wait, recipient, zone
+        self._early, self._journal = f"{self.name}_closed_early", Journal(store, self.name)
 
     @property
     def progress(self) -> Progress:
-        return Progress(**self._journal.entry)
+        return Progress.resumed(self._journal.entry, self.zone)
+
+    @abstractmethod
+    def remember(self, batch: DataFrame, batch_id: int) -> None:
+        """Keep what ``publish`` will need of a batch. After a stop, this may be called for it again."""
 
     @abstractmethod
     def publish(self, due: DueBuckets) -> None:
@@ -128,8 +79,8 @@ class ClosingStream(StreamJob):
         """Which events put their date on the calendar, so that all its buckets are published."""
         return is_on_time()
 
-    def inspect(self, batch: DataFrame, batch_id: int) -> None:
-        """A look at each batch's raw rows, before anything is published from them."""
+    def is_loaded_on_its_date(self) -> Column:
+        return self.zone.date("loaded_at") == self.zone.date("event_time")
 
     def rows(self) -> DataFrame:
         return stack_logs(self.logs)
@@ -137,8 +88,8 @@ class ClosingStream(StreamJob):
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         if batch_id <= self.progress.batch_id:
             return
-        self.inspect(batch, batch_id)
-        arrived = self._remember(batch, batch_id)
+        steps = (partial(step, batch, batch_id) for step in (self._progress_with, self.remember))
+        arrived, _ = run_together(self.store.spark, *steps)
         times = [from_epoch(clock) for clock in arrived.clocks.values()]
         complete_until = _closed_at(min(times)) if len(times) == len(self.logs) else ALL_TIME.start
         closed_until = complete_until
@@ -146,11 +97,7 @@ class ClosingStream(StreamJob):
             closed_until = max(complete_until, _closed_at(max(times) - self.max_wait))
         self._advance(arrived, closed_until, complete_until)
 
-    def run_to_end(self) -> DataFrame:
-        self.catch_up()
-        return self.flush()
-
-    def flush(self) -> DataFrame:
+    def finish(self) -> DataFrame:
         """Close every bucket of the calendar, and give the result."""
         self._advance(self.progress, ALL_TIME.end, ALL_TIME.end)
         return self.result()
@@ -159,22 +106,51 @@ class ClosingStream(StreamJob):
         """The ``bucket_time`` of each bucket that was closed without waiting for every log."""
         return self.store.read_periods(self._early, "bucket_time timestamp", *periods)
 
-    def buckets(self, due: DueBuckets) -> DataFrame:
-        dates = local_table(self.store.spark, [(day,) for day in due.dates], "event_date date")
-        return date_buckets(dates).where(due.period.contains("bucket_time"))
+    def marked(self, rows: DataFrame, *periods: Period) -> DataFrame:
+        """Add ``closed_early`` to rows of some periods, or of any."""
+        early = self.closed_early(*periods).withColumn("closed_early", F.lit(True))
+        return rows.join(early, "bucket_time", "left").fillna(False, ["closed_early"])
 
-    def history(self, due: DueBuckets, ages: Sequence[timedelta]) -> DataFrame:
-        """The activity so far, per level, in the buckets that are ``ages`` older than due ones."""
-        wanted = joined(period.earlier(age) for period in due.periods for age in ages)
-        rows = self.store.read_partitions(self._history, self._history_schema, "event_date", dates_in(wanted))
-        kept = ["log_name", "bucket_time", "loaded_at", "user_id", *COUNTERS]
-        activity = rows.where(within("bucket_time", wanted)).where("user_id IS NOT NULL")
-        return stack_levels(activity, kept, [each.name for each in self.slices])
+    def with_caveat(self, messages: DataFrame, due: DueBuckets) -> DataFrame:
+        caveat = F.when(F.col("closed_early"), "A log was silent, so this verdict may lack some of its rows.")
+        return self.marked(messages, *due.periods).withColumn("message", F.concat_ws("\n", caveat, "message"))
+
+    def _progress_with(self, batch: DataFrame, batch_id: int) -> Progress:
+        opens = F.bool_or(self.opens_date() & F.col("user_id").isNotNull())
+        news = batch.groupBy("log_name", self.zone.date()).agg(F.unix_seconds(F.max("loaded_at")), opens).collect()
+        clocks = ((log_name, clock) for log_name, _, clock, _ in news)
+        return self.progress.with_batch(batch_id, clocks, (day for _, day, _, is_open in news if is_open))
+
+    def _advance(self, progress: Progress, closed_until: datetime, complete_until: datetime) -> None:
+        """Publish what is due, and only then record that it was."""
+        for due in progress.due(closed_until):
+            early = replace(due, period=due.period.overlap(Period(complete_until, closed_until)))
+            if early.periods:
+                self.store.append_new(self._early, early.table(self.store.spark), ["bucket_time"], early.dates)
+            self.publish(due)
+            progress = progress.after(due)
+        self._journal.record(**asdict(progress))
+
+
+class UserHistoryStream(ClosingStream):
+    """Keeps each bucket's users, late ones too, in a table partitioned by date.
+
+    A batch reads back only the buckets that its verdicts compare, so older dates may be expired.
+    """
+
+    slices: Sequence[Slice] = (TOTAL,)
+
+    def remember(self, batch: DataFrame, batch_id: int) -> None:
+        summary = self._summarize(batch).withColumn("batch_id", F.lit(batch_id))
+        self.store.replace_partitions(f"{self.name}_history", summary, ["event_date", "batch_id"])
 
     def measures_at_close(self, due: DueBuckets, age: timedelta = timedelta(0)) -> DataFrame:
         """Per level, the bucket ``age`` before each due ``bucket_time``, as known at its close."""
-        earlier = self.history(due, [age]).withColumn("bucket_time", shift("bucket_time", age))
-        return measure(earlier.where(loaded_before_close("bucket_time")), "bucket_time", *LEVEL)
+        periods = (period.earlier(age) for period in due.periods)
+        earlier = self.store.read_periods(f"{self.name}_history", self._history_schema, *periods)
+        known = earlier.withColumn("bucket_time", shift("bucket_time", age)).where(loaded_before_close("bucket_time"))
+        visits = stack_levels(known, ["bucket_time", "user_id", *COUNTERS], [each.name for each in self.slices])
+        return measure(visits, "bucket_time", *LEVEL)
 
     @cached_property
     def _history_schema(self) -> StructType:
@@ -182,42 +158,9 @@ class ClosingStream(StreamJob):
 
     def _summarize(self, rows: DataFrame) -> DataFrame:
         """Sum the rows that no verdict tells apart. Buckets close on quarter hours of loading."""
-        return rows.groupBy(
-            event_date(),
-            event_bucket(),
-            bucket_start("loaded_at").alias("load_bucket"),
-            "log_name",
-            "user_id",
-            *[each.level() for each in self.slices],
-        ).agg(
-            *counter_sums(),
-            F.max("loaded_at").alias("loaded_at"),
-            F.bool_or(self.opens_date() & F.col("user_id").isNotNull()).alias("opens_date"),
-        )
-
-    def _remember(self, batch: DataFrame, batch_id: int) -> Progress:
-        """Add the batch to the history, and give the progress with its clocks and dates."""
-        summary = materialize(self._summarize(batch)).withColumn("batch_id", F.lit(batch_id))
-        self.store.replace_partitions(self._history, summary, ["event_date", "batch_id"])
-        news = summary.groupBy("log_name", "event_date").agg(
-            F.unix_seconds(F.max("loaded_at")), F.bool_or("opens_date")
-        )
-        clocks, published = dict(self.progress.clocks), dict(self.progress.published)
-        for log_name, day, clock, opens_date in news.collect():
-            clocks[log_name] = max(clock, clocks.get(log_name, clock))
-            if opens_date:
-                published.setdefault(str(day), to_epoch(Period.of_dates(day, day).start))
-        return Progress(batch_id, clocks, published)
-
-    def _advance(self, progress: Progress, closed_until: datetime, complete_until: datetime) -> None:
-        """Publish what is due, and only then record that it was."""
-        for due in progress.due(closed_until):
-            if not (early := due.period.overlap(Period(complete_until, closed_until))).is_empty:
-                buckets = self.buckets(DueBuckets(early, due.dates))
-                self.store.append_new(self._early, buckets, ["bucket_time"], due.dates)
-            self.publish(due)
-            progress = progress.after(due)
-        self._journal.record(**asdict(progress))
+        keys = event_date(), event_bucket(), bucket_start("loaded_at").alias("loaded_at"), "user_id"
+        levels = [each.level() for each in self.slices]
+        return rows.where("user_id IS NOT NULL").groupBy(*keys, *levels).agg(*counter_sums())
 
 
 def _closed_at(clock: datetime) -> datetime:

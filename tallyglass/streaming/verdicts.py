@@ -1,37 +1,28 @@
-"""What is published when a bucket closes: its counts, and the verdicts of the three detectors."""
+"""What is published of the feed when a bucket closes: its counts, and the verdicts of two detectors."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from datetime import timedelta
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyglass.functions.clock import is_on_time, utc_date
-from tallyglass.operators.joins import broadcast_if_small
-from tallyglass.operators.metrics.catalog import CATALOG, FEED_COUNTS
+from tallyglass.functions.clock import is_on_time
+from tallyglass.operators.metrics.catalog import FEED_COUNTS
 from tallyglass.operators.metrics.rollup import fill_buckets, to_series
 from tallyglass.operators.metrics.slices import LEVEL, MONITORED_SLICES
-from tallyglass.operators.monitoring.baselines import monitored_periods, window_values
-from tallyglass.operators.monitoring.cooldown import COOLDOWN
 from tallyglass.operators.monitoring.day_ago import DAY_AGO_THRESHOLD, judge_day_ago
 from tallyglass.operators.monitoring.iqr import IqrDetector
-from tallyglass.operators.monitoring.monitors import judge_values, to_log_rows
-from tallyglass.operators.monitoring.notifications import day_ago_messages, iqr_messages, route_alerts
-from tallyglass.operators.monitoring.watch_list import STANDARD_MONITORS, Monitor, WatchList
-from tallyglass.operators.monitoring.windows import seasonal_readings, window_measures_at_close
+from tallyglass.operators.monitoring.notifications import day_ago_messages, iqr_messages
 from tallyglass.periods import DAY, Period, within
-from tallyglass.session import local_table, materialize
+from tallyglass.session import materialize
 from tallyglass.sources import outbox
-from tallyglass.sources.alert_log import SERIES, AlertLog
-from tallyglass.sources.schemas import ALERT_OWNERS, CHART_LINKS, FEED, MESSAGES
+from tallyglass.sources.schemas import FEED
 from tallyglass.sources.store import Store
 from tallyglass.sources.warehouse import Warehouse
-from tallyglass.streaming.closing import ClosingStream, DueBuckets
+from tallyglass.streaming.closing import UserHistoryStream
+from tallyglass.streaming.progress import DueBuckets
 
 
-class ClosedBucketStream(ClosingStream):
+class ClosedBucketStream(UserHistoryStream):
     """Each feed bucket's on-time counts per monitored level. Late rows are set aside for repair."""
 
     name = "closed_buckets"
@@ -44,7 +35,8 @@ class ClosedBucketStream(ClosingStream):
         "likes bigint, views bigint"
     )
 
-    def inspect(self, batch: DataFrame, batch_id: int) -> None:
+    def remember(self, batch: DataFrame, batch_id: int) -> None:
+        super().remember(batch, batch_id)
         # A row that is delivered out of order can miss its bucket too, and must not be lost.
         missed = within("event_time", self.progress.published_periods())
         late = batch.where(~is_on_time() | missed).select(*self.logs[FEED].columns)
@@ -57,13 +49,13 @@ class ClosedBucketStream(ClosingStream):
         self.store.append_new(self.name, counts, key, due.dates)
 
     def result(self) -> DataFrame:
-        return self.store.read(self.name, self._COLUMNS)
+        return self.store.committed().read(self.name, self._COLUMNS)
 
     def late_rows(self) -> DataFrame:
         return self.store.read(self._LATE_ROWS, self.logs[FEED].schema)
 
 
-class IqrStream(ClosingStream):
+class IqrStream(UserHistoryStream):
     """The interquartile-range verdict on each closing feed bucket, silent ones included."""
 
     name = "iqr_verdicts"
@@ -78,19 +70,20 @@ class IqrStream(ClosingStream):
         self.detector = detector
 
     def publish(self, due: DueBuckets) -> None:
-        fresh = to_series(fill_buckets(self.measures_at_close(due), self.buckets(due)), FEED_COUNTS)
+        fresh = to_series(fill_buckets(self.measures_at_close(due), due.table(self.store.spark)), FEED_COUNTS)
         recent = Period(due.period.start - self.detector.memory, due.period.start)
         published = self.store.read_periods(self.name, fresh.schema, recent)
         judged = self.detector.judge(published.unionByName(fresh))
         verdicts = materialize(judged.where(due.period.contains("bucket_time")))
         self.store.append_new(self.name, verdicts, ["bucket_time", "metric"], due.dates)
-        outbox.post(self.store, "iqr_stream_alert", iqr_messages(verdicts), ["metric"], self.recipient, due.dates)
+        messages = iqr_messages(verdicts, self.zone)
+        outbox.post(self.store, "iqr_stream_alert", messages, ["metric"], self.recipient, due.dates)
 
     def result(self) -> DataFrame:
-        return self.store.read(self.name, self._COLUMNS)
+        return self.store.committed().read(self.name, self._COLUMNS)
 
 
-class DayAgoStream(ClosingStream):
+class DayAgoStream(UserHistoryStream):
     """Each closing bucket's feed users against yesterday's.
 
     Late rows improve the baseline that a bucket gives a day later, but never its own verdict.
@@ -105,84 +98,18 @@ class DayAgoStream(ClosingStream):
         self.threshold = threshold
 
     def opens_date(self) -> Column:
-        return _loaded_on_its_date()
+        return self.is_loaded_on_its_date()
 
     def publish(self, due: DueBuckets) -> None:
-        today = fill_buckets(self.measures_at_close(due), self.buckets(due))
+        today = fill_buckets(self.measures_at_close(due), due.table(self.store.spark))
         yesterday = self.measures_at_close(due, DAY)
         compared = to_series(today, ["users_feed"]).join(
             yesterday.selectExpr("bucket_time", "users_feed AS day_ago_value"), "bucket_time", "left"
         )
         verdicts = materialize(judge_day_ago(compared, self.threshold))
         self.store.append_new(self.name, verdicts, ["bucket_time"], due.dates)
-        messages = day_ago_messages(verdicts)
+        messages = day_ago_messages(verdicts, self.zone)
         outbox.post(self.store, "day_ago_stream_alert", messages, ["metric"], self.recipient, due.dates)
 
     def result(self) -> DataFrame:
-        return self.store.read(self.name, self._COLUMNS)
-
-
-class MonitorStream(ClosingStream):
-    """The two-baseline monitor on both logs. Its own alert log carries the cooldown over restarts.
-
-    Messages have chart links and mention owners if those tables are given. The history holds counters
-    per user, so the monitors may have any slices but only catalogue metrics.
-    """
-
-    name = "live_alert_log"
-    log_names = (FEED, MESSAGES)
-
-    def __init__(
-        self,
-        warehouse: Warehouse,
-        store: Store,
-        monitors: Sequence[Monitor] | WatchList = STANDARD_MONITORS,
-        cooldown: timedelta = COOLDOWN,
-        owners: DataFrame | None = None,
-        links: DataFrame | None = None,
-        **options,
-    ):
-        super().__init__(warehouse, store, **options)
-        self.watch, self.cooldown = WatchList.of(store.spark, monitors).by_series(), cooldown
-        if formulas := self.watch.formulas:
-            raise ValueError(f"metric {formulas[0].name!r} is a formula; watch it with a scheduled monitor job")
-        self.slices = self.watch.slices
-        self.owners = local_table(store.spark, [], ALERT_OWNERS.ddl) if owners is None else owners
-        self.links = local_table(store.spark, [], CHART_LINKS.ddl) if links is None else links
-        self.log = AlertLog(store, self.name)
-
-    @classmethod
-    def with_routing(cls, warehouse: Warehouse, store: Store, **options) -> MonitorStream:
-        """The monitor with the warehouse's own tables of owners and chart links."""
-        owners, links = warehouse.table(ALERT_OWNERS), warehouse.table(CHART_LINKS)
-        return cls(warehouse, store, owners=owners, links=links, **options)
-
-    def opens_date(self) -> Column:
-        return _loaded_on_its_date()
-
-    def publish(self, due: DueBuckets) -> None:
-        visits = self.history(due, [reading.age for reading in seasonal_readings()])
-        watched = broadcast_if_small(self.watch.measured(), self.watch.weight)
-        windows = window_measures_at_close(visits.join(watched, list(LEVEL), "left_semi"))
-        values = window_values(windows, self.watch.built_in or CATALOG)
-        evaluations = judge_values(values, self.watch, monitored_periods(due.dates, during=due.period))
-        still_cooling = self.log.read(Period(due.period.start - self.cooldown, due.period.start))
-        rows = materialize(to_log_rows(evaluations, still_cooling, self.cooldown))
-        self.log.append_distinct(rows, due.dates)
-
-        routed = self._marked(route_alerts(rows.where("is_alert = 1"), self.owners, self.links), due.period)
-        caveat = F.when(F.col("closed_early"), "A log was silent, so this verdict may lack some of its rows.")
-        messages = routed.withColumn("message", F.concat_ws("\n", caveat, "message"))
-        outbox.post(self.store, "seasonal_stream_alert", messages, SERIES, self.recipient, due.dates)
-
-    def result(self) -> DataFrame:
-        """The log, in which ``closed_early`` marks the verdicts that didn't wait for every log."""
-        return self._marked(self.log.read())
-
-    def _marked(self, rows: DataFrame, *periods: Period) -> DataFrame:
-        early = self.closed_early(*periods).withColumn("closed_early", F.lit(True))
-        return rows.join(early, "bucket_time", "left").fillna(False, ["closed_early"])
-
-
-def _loaded_on_its_date() -> Column:
-    return utc_date("loaded_at") == utc_date("event_time")
+        return self.store.committed().read(self.name, self._COLUMNS)

@@ -24,6 +24,7 @@ def test_every_command_explains_itself(capsys, command):
             14,
         ),
         ("monitor-catch-up --as-of 2024-01-31T01:15 --monitors configured --cooldown 1", LOG_OF_JAN_31, 51),
+        ("ratio-bootstrap --numerator likes --session-gap 5 --n-replicates 3", "ratio_intervals", 8),
         ("stream experiments --to-end", "experiment_summary", 8),
         ("query feed_daily_report", "feed_daily_report", 7),
     ],

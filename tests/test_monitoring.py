@@ -11,15 +11,16 @@ import pytest
 from tallyglass.jobs import alerts, monitor
 from tallyglass.operators import joins
 from tallyglass.operators.metrics.formulas import CountMetric, Distinct, FormulaError, FormulaMetric
-from tallyglass.operators.metrics.slices import CITY, TOTAL, Slice, by_level
+from tallyglass.operators.metrics.slices import CITY, TOTAL, Slice
 from tallyglass.operators.monitoring.cooldown import replay_cooldown
 from tallyglass.operators.monitoring.formula_windows import formula_values
 from tallyglass.operators.monitoring.iqr import IqrDetector
 from tallyglass.operators.monitoring.notifications import ALERT_DASHBOARD
 from tallyglass.operators.monitoring.seasonal import strays, with_diffs
-from tallyglass.operators.monitoring.watch_list import Monitor
-from tallyglass.operators.monitoring.windows import DAYS_AGO, seasonal_readings, window_measures_at_close
-from tallyglass.periods import BUCKET, DAY, HOUR, WEEK
+from tallyglass.operators.monitoring.summaries import SummarizedMetrics, summarize
+from tallyglass.operators.monitoring.watch_list import Monitor, WatchList
+from tallyglass.operators.monitoring.windows import DAYS_AGO, seasonal_readings
+from tallyglass.periods import ALL_TIME, BUCKET, DAY, HOUR, WEEK
 from tallyglass.plans import alerts_sql
 from tallyglass.plans.alerts import alert_city_breakdown, alert_drilldown
 from tallyglass.plans.detectors import configured_monitors_run
@@ -28,6 +29,8 @@ from tallyglass.plans.scenario import AS_OF
 from tallyglass.session import local_table
 from tallyglass.sources.activity import to_activity
 from tallyglass.sources.schemas import FEED, MESSAGES
+from tallyglass.sources.store import Store
+from tallyglass.zones import Zone
 from tests.building import MINUTE, at, feed_row, log_row
 from tests.comparing import assert_same, rows_of, run_sql
 from tests.stopping import contents_of, stopped_before_writing, stored
@@ -89,13 +92,16 @@ def test_windows_at_close_count_each_user_once_however_late_their_visits_were_lo
         if loaded_at < bucket + reading.age + 30 * MINUTE:
             expected[bucket + reading.age, reading.days_ago].add(user)
 
-    rows = local_table(spark, visits, "user_id bigint, bucket_time timestamp, loaded_at timestamp")
+    rows = local_table(spark, visits, "user_id bigint, event_time timestamp, loaded_at timestamp")
     activity = to_activity({FEED: rows.selectExpr("*", "'view' AS action")})
+    metrics = SummarizedMetrics(WatchList.of(spark, [Monitor(1, TOTAL, ("users_feed",))]))
+    [part] = metrics.parts
+    values = metrics.values_at_close(summarize(activity, {0: part}), {part: 0}, lambda: activity, [ALL_TIME])
     counted = {
-        (row["bucket_time"], days): row[f"day_{days}_users_feed"]
-        for row in window_measures_at_close(by_level(activity, [TOTAL])).toArrow().to_pylist()
+        (row["bucket_time"], days): round(value * (3 if days else 1), 9)
+        for row in values.toArrow().to_pylist()
         for days in DAYS_AGO
-        if row[f"day_{days}_views"]
+        if (value := row[f"day_{days}_value"]) is not None
     }
     assert counted == {window: len(users) for window, users in expected.items()}
 
@@ -196,6 +202,19 @@ def test_formula_metrics_go_through_log_cooldown_charts_and_outbox(warehouse_of,
     assert following.count() == 4 and following.where("day_1_diff > 0.8 AND is_alert = 0").count() == 1
 
 
+def test_a_run_in_a_total_outage_alerts_and_any_runs_leave_what_one_would(spark, warehouse_of, store):
+    evening = [row for row in collapse() if row["event_time"] < JUDGED]
+    warehouse = warehouse_of(feed_actions=[*evening, feed_row(JUDGED + 7 * HOUR, 1)])
+    monitors, at_once = [Monitor(1, TOTAL, ("views",), 0.9)], Store.scratch(spark)
+    for as_of in (JUDGED, JUDGED + HOUR):
+        logged = monitor.judge_new_buckets(warehouse, store, monitors, as_of)
+    assert rows_of(logged.select("day_0_value", "is_alert")) == [(0, 0)] * 3 + [(0, 1)]
+
+    for each in (store, at_once):
+        monitor.judge_new_buckets(warehouse, each, monitors)
+    assert contents_of(store) == contents_of(at_once)
+
+
 def test_merged_counts_equal_the_same_aggregates_over_whole_windows(awkward):
     viewed = "count(DISTINCT if(action = 'view', post_id, null))"
     aggregates = [
@@ -276,6 +295,13 @@ def test_alert_jobs_write_one_message_and_chart_per_alert(warehouse_of, store, j
     assert sorted(row["metric"] for row in stored(store, charts)) == sorted(alerting * (96 + 76))
 
 
+def test_alert_jobs_chart_and_tell_the_time_in_the_given_zone(warehouse_of, store):
+    alerts.run_day_ago_alert(warehouse_of(feed_actions=collapse()), store, AS_OF, zone=Zone.named("Asia/Tokyo"))
+    assert "Time: 2024-01-31 03:45 Asia/Tokyo" in stored(store, "outbox")[0]["message"]
+    charted = sorted((str(row["event_date"]), row["hour_min"]) for row in stored(store, "day_ago_charts"))
+    assert (charted[0], charted[-1]) == (("2024-01-30", "00:00"), ("2024-01-31", "03:45"))
+
+
 def test_day_ago_alert_finds_its_baseline_just_after_midnight(warehouse_of, store):
     warehouse = warehouse_of(feed_actions=[feed_row(at("2024-01-28 23:50"), 1)])
     verdict = alerts.run_day_ago_alert(warehouse, store, at("2024-01-30 00:07")).first()

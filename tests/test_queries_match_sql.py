@@ -60,6 +60,7 @@ STATEMENTS = {
     detectors.seasonal_alerts_by_city: detectors_sql.CITY_SEASONAL_ALERTS,
     detectors.custom_metric_alerts: detectors_sql.CONTENT_METRIC_ALERTS,
     detectors.formula_monitor_job: detectors_sql.FORMULA_MONITOR_LOG,
+    detectors.percentile_monitor_job: detectors_sql.LOADING_DELAY_LOG,
     detectors.configured_monitors_run: detectors_sql.CONFIGURED_VERDICTS,
     detectors.detector_agreement: detectors_sql.DETECTOR_AGREEMENT,
     detectors.seasonal_weights_fit: detectors_sql.BASELINE_WEIGHTS,
@@ -70,6 +71,7 @@ STATEMENTS = {
     alerts.alert_cooldown: alerts_sql.REPLAYED_COOLDOWN,
     alerts.alert_threshold_sweep: alerts_sql.SETTINGS_SWEEP,
     alerts.alert_log_summary: alerts_sql.SERIES_HEALTH,
+    alerts.incident_report_job: alerts_sql.INCIDENTS,
     experiments.ab_test_job: experiments_sql.AB_TESTS,
     experiments.linearized_test_job: experiments_sql.LINEARIZED_TESTS,
     experiments.experiment_sizing_job: experiments_sql.DETECTABLE_DIFFERENCES,
@@ -89,6 +91,8 @@ STATEMENTS = {
     experiments.experiment_by_day: experiments_sql.WELCH_BY_DAY,
     experiments.experiment_split_check: experiments_sql.SPLIT_CHECK,
     experiments.experiment_messenger_guardrail: experiments_sql.MESSENGER_GUARDRAIL,
+    streams.stream_formula_monitor: streams_sql.FORMULA_EVALUATIONS_AT_CLOSE,
+    streams.stream_iqr_monitor_job: streams_sql.IQR_ALERTS_BY_LEVEL,
     streams.stream_rollup_15m: streams_sql.RUNNING_ROLLUP,
     streams.stream_sliding_baseline: streams_sql.SLIDING_BASELINES,
     streams.stream_audience_overlap: streams_sql.MATCHED_USERS,

@@ -17,6 +17,7 @@ from tallyglass.sources.outbox import read_outbox
 from tallyglass.sources.store import Store
 from tallyglass.sources.warehouse import Warehouse
 from tallyglass.streaming import running, verdicts
+from tallyglass.streaming.monitor import MonitorStream
 from tests.awkward import awkward_tables
 from tests.building import MINUTE, at, feed_row, message_row
 from tests.comparing import assert_same, rows_of, run_sql
@@ -68,7 +69,7 @@ def test_running_aggregates_take_rows_in_any_order_and_resume(warehouse_of, stor
         pytest.param(verdicts.ClosedBucketStream, AT_PROGRESS, streams_sql.CLOSED_BUCKETS, id="counts"),
         pytest.param(verdicts.IqrStream, AT_PROGRESS, streams_sql.IQR_VERDICTS_AT_CLOSE, id="iqr"),
         pytest.param(verdicts.DayAgoStream, AT_OUTBOX, streams_sql.DAY_AGO_VERDICTS_AT_CLOSE, id="day_ago"),
-        pytest.param(verdicts.MonitorStream, AT_OUTBOX, streams_sql.EVALUATIONS_AT_CLOSE, id="monitor"),
+        pytest.param(MonitorStream, AT_OUTBOX, streams_sql.EVALUATIONS_AT_CLOSE, id="monitor"),
     ],
 )
 def test_closing_streams_publish_each_bucket_once_and_resume(warehouse_of, store, job, stopped, statement):
@@ -88,7 +89,7 @@ def test_closing_streams_publish_each_bucket_once_and_resume(warehouse_of, store
         assert alert_times and alert_times == rows_of(read_outbox(store).select("bucket_time"))
 
 
-@pytest.mark.parametrize("job", [verdicts.IqrStream, verdicts.DayAgoStream, verdicts.MonitorStream])
+@pytest.mark.parametrize("job", [verdicts.IqrStream, verdicts.DayAgoStream, MonitorStream])
 def test_verdicts_and_messages_are_the_same_in_any_batching(spark, larger_dir, job):
     warehouse, rng = Warehouse(spark, larger_dir), random.Random(job.name)
     rows = stack_logs({name: warehouse.log(name) for name in job.log_names})
@@ -98,7 +99,7 @@ def test_verdicts_and_messages_are_the_same_in_any_batching(spark, larger_dir, j
         store = Store.scratch(spark)
         for batch_id, ends in enumerate(pairwise([ALL_TIME.start, *sorted(cuts), ALL_TIME.end])):
             job(warehouse, store).write_batch(rows.where(Period(*ends).contains("loaded_at")), batch_id)
-        return job(warehouse, store).flush().toArrow(), read_outbox(store).toArrow()
+        return job(warehouse, store).finish().toArrow(), read_outbox(store).toArrow()
 
     # Here the clock has jumped past midnight after a stall, but no event of the new date has come yet.
     after_stall = at("2024-01-28 02:01:38")
@@ -135,7 +136,7 @@ def test_a_silent_log_holds_verdicts_back_for_at_most_the_wait(warehouse_of, sto
     warehouse = warehouse_of(
         feed_actions=[feed_row(NOON, 1)], message_actions=[message_row(at("2024-01-30 02:00"), 1)]
     )
-    log = verdicts.MonitorStream.with_routing(warehouse, store, max_wait=max_wait).catch_up()
+    log = MonitorStream.with_routing(warehouse, store, max_wait=max_wait).catch_up()
     assert log.count() == 15 * n_buckets
     assert log.where("NOT closed_early").count() == 15 * 3
 
@@ -174,6 +175,21 @@ def test_a_batch_reads_and_rewrites_only_the_date_that_it_touches(warehouse_of,
         assert paths and all("2024-01-10" in str(path) for path in paths)
 
 
+@pytest.mark.parametrize("job", [running.OverlapStream, running.ExperimentStream], ids=lambda job: job.name)
+def test_a_batch_reads_only_the_bucket_of_its_user_whose_old_value_it_replaces(warehouse_of, store, monkeypatch, job):
+    feed = [feed_row(NOON, n % 60, "view" if n % 7 else "like", exp_group=1 + n % 2) for n in range(200)]
+    groups = {"experiment_id": 1, "control_group": 1, "treatment_group": 2}
+    registry = [{**groups, "first_date": NOON.date(), "last_date": NOON.date()}]
+    job(warehouse_of(feed_actions=feed, message_actions=feed, experiments=registry), store, user_buckets=5).catch_up()
+    assert len(list(Path(store.location).glob("*/shard=*"))) == 5
+
+    opened, read = [], DataFrameReader.parquet
+    monkeypatch.setattr(DataFrameReader, "parquet", lambda reader, *paths: opened.extend(paths) or read(reader, *paths))
+    warehouse = warehouse_of(feed_actions=[feed_row(NOON - HOUR, 4, "like")])
+    assert_matches_sql(job(warehouse, store, user_buckets=64).catch_up(), RUNNING[job], warehouse)
+    assert len({Path(path).parent for path in opened if "shard=" in path}) == 1
+
+
 def test_a_running_stream_picks_up_files_as_they_arrive(warehouse_of, store):
     job = running.OverlapStream(warehouse_of(feed_actions=[feed_row(NOON, 1)]), store)
     query = job.start(processingTime="100 milliseconds")
