@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyglass.functions.clock import event_date
 from tallyglass.periods import Period, from_epoch
+from tallyglass.session import shuffle_width
 from tallyglass.sources.schemas import ALERTS_LOG
 from tallyglass.sources.store import Store
 
@@ -31,12 +34,16 @@ class AlertLog:
         """Add the keys that are new. Of several rows for one key, a fired one is preferred."""
         ALERTS_LOG.check(evaluations)
         details = [c for c in ALERTS_LOG.columns if c not in (*EVALUATION_KEY, "is_alert")]
+        # One shuffle serves to choose and to write. A wider cluster spreads a date's series over more files.
+        share = F.pmod(F.xxhash64(*SERIES), math.isqrt(shuffle_width(self.store.spark))).alias("share")
         one_per_key = (
-            evaluations.groupBy(*EVALUATION_KEY)
+            evaluations.select(*ALERTS_LOG.columns, event_date("bucket_time"), share)
+            .repartition("event_date", "share")
+            .groupBy("event_date", "share", *EVALUATION_KEY)
             .agg(F.max(F.struct("is_alert", *details)).alias("chosen"))
             .select(*EVALUATION_KEY, "chosen.*")
         )
-        self.append_distinct(one_per_key)
+        self.store.append_new(self.table, one_per_key.select(*self._columns), EVALUATION_KEY, is_gathered=True)
 
     def append_distinct(self, evaluations: DataFrame, dates: Sequence[date] | None = None) -> None:
         """Like ``append``, for one row per key. Naming all their ``dates`` saves a pass over them."""

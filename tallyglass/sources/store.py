@@ -114,13 +114,15 @@ class Store:
         keys: Sequence[str],
         dates: Sequence[date] | None = None,
         dated_by: str = "bucket_time",
+        is_gathered: bool = False,
     ) -> None:
         """Append the rows whose key isn't stored yet. Keys must be unique within ``rows``.
 
         The key includes ``dated_by``, whose date partitions the table, so only the stored keys
         of the batch's own dates are read. Naming those ``dates`` saves a pass over ``rows``.
+        They are gathered by date for the write, unless they already are or have only one.
         """
-        Transaction(self, lambda own: own.append_new(table, rows, keys, dates, dated_by)).commit()
+        Transaction(self, lambda own: own.append_new(table, rows, keys, dates, dated_by, is_gathered)).commit()
 
     def _matching(self, table: str, pattern: str) -> list[str]:
         folder = filesystem.glob_escape(self.path(table))
@@ -162,6 +164,7 @@ class Transaction(Store):
         keys: Sequence[str],
         dates: Sequence[date] | None = None,
         dated_by: str = "bucket_time",
+        is_gathered: bool = False,
     ) -> None:
         rows = rows.withColumn("event_date", event_date(dated_by))
         if self.exists(table):
@@ -169,7 +172,7 @@ class Transaction(Store):
             key_schema = rows.select(*keys).schema
             stored_keys = self.read_partitions(table, key_schema, "event_date", dates)
             rows = rows.join(stored_keys, list(keys), "left_anti").select(*rows.columns)
-        is_gathered = len(dates or ()) == 1
+        is_gathered = is_gathered or len(dates or ()) == 1
         self.added.append(table, rows if is_gathered else _gathered(rows, ["event_date"]), ["event_date"])
         files = [path.partition(f"/{self._own.stage}/")[2] for path in self.added.files(table, "*")]
         self._own = replace(self._own, tables=[*self._own.tables, table], files=[*self._own.files, *files])
