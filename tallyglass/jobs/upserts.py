@@ -33,8 +33,8 @@ def update_daily_report(warehouse: Warehouse, store: Store, daily_from: date) ->
     is merged in turn. ``outcome`` tells how each date compares with the first build.
     """
     revision, measures, backlog = Revision(store, _REPORT), _daily_measures(), daily_from - DAY
-    feed = warehouse.needing("loaded_at").log(FEED)
-    ledger = LoadLedger(revision, FEED_ACTIONS.name, feed, F.greatest(load_date(DAY), F.lit(backlog)))
+    feed = warehouse.needing("loaded_at").snapshot(FEED_ACTIONS)
+    ledger = LoadLedger(revision, feed, FEED, F.greatest(load_date(DAY), F.lit(backlog)))
     for load in ledger.loads(lambda rows: measures.to_visits(to_activity({FEED: rows}), "load_id")):
         measures.merge(revision, load.rows)
         if (ledger.delivery, load.first_date) == (1, backlog):
@@ -61,11 +61,11 @@ def update_experiment_units(warehouse: Warehouse, store: Store, every: timedelta
     An experiment that was registered or edited since the last run first gets the earlier loads, of
     which only its own dates are read.
     """
-    feed = warehouse.needing("exp_group", "loaded_at").log(FEED)
+    feed = warehouse.needing("exp_group", "loaded_at").snapshot(FEED_ACTIONS)
     registered = Experiments.from_table(warehouse.table(EXPERIMENTS))
     revision = Revision(store, _UNITS)
     units = StoredUnits(revision, _UNITS)
-    ledger = LoadLedger(revision, FEED_ACTIONS.name, feed, load_date(every))
+    ledger = LoadLedger(revision, feed, FEED, load_date(every))
 
     def summarize(rows: DataFrame, experiments: Experiments, *keys: str) -> DataFrame:
         activity = to_activity({FEED: rows.where(experiments.period.contains("event_time"))})

@@ -20,6 +20,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path as listings spell it."""
+    file_system, location = _resolve(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     file_system, location = _resolve(spark, pattern)
     return [status.getPath().toString() for status in file_system.globStatus(location) or []]

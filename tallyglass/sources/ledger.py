@@ -3,12 +3,13 @@
 The files that are new at a run make one delivery, whose rows fall into loads by their ``loaded_at``. Files
 are known by their paths within the table, so one that lands late is taken whatever times it holds. The
 source may move, and gain and lose files, but as for Spark's file streams it must not rewrite them.
+
+The listing meets the ledger in a join, and only the paths of the files to be read are collected.
 """
 
 from __future__ import annotations
 
-import re
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from datetime import date, timedelta
 
@@ -16,8 +17,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyglass.functions.clock import utc_date
+from tallyglass.session import materialize
 from tallyglass.sources.incremental import Revision
 from tallyglass.sources.store import Store
+from tallyglass.sources.warehouse import Warehouse
 
 _A_MONDAY = date(1970, 1, 5)
 
@@ -37,11 +40,9 @@ class Load:
 class LoadLedger:
     """Its record is part of ``revision``, so a load and what it changed are committed together."""
 
-    def __init__(self, revision: Revision, table: str, source: DataFrame, load_id: Column):
-        self._revision, self._source, self._load_id = revision, source, load_id
-        self._files = f"{revision.job}_files"
-        self._table_folder = rf"^(.*/{table}(\.parquet)?(/|$)|[^/]*/+)"
-        self._listed = {re.sub(self._table_folder, "", path) for path in source.inputFiles()}
+    def __init__(self, revision: Revision, warehouse: Warehouse, log_name: str, load_id: Column):
+        self._revision, self._warehouse, self._log_name, self._load_id = revision, warehouse, log_name, load_id
+        self._files, self._listed = f"{revision.job}_files", warehouse.files(log_name)
 
     @property
     def delivery(self) -> int:
@@ -56,12 +57,11 @@ class LoadLedger:
         if self._revision.note("is_open"):
             yield self._rows_of(F.col("delivery") == self.delivery)
             self._revision.commit(is_open=False)
-        if new := self._new_files():
-            sizes = self._files_named(new).select(self._name().alias("name"), "_metadata.file_size").distinct()
-            numbered = sizes.withColumn("delivery", F.lit(self.delivery + 1))
+        if not (new := self._new_files()).isEmpty():
+            numbered = new.select("name", "file_size", F.lit(self.delivery + 1).alias("delivery"))
             self._revision.store.replace_partitions(self._files, numbered, ["delivery"])
             self._revision.commit(delivery=self.delivery + 1, is_open=True, last_load="")
-            yield self._files_named(new).withColumn("load_id", self._load_id)
+            yield self._rows_in(new)
             self._revision.commit(is_open=False)
 
     def loads(self, summarize: Callable[[DataFrame], DataFrame]) -> Iterator[Load]:
@@ -86,26 +86,19 @@ class LoadLedger:
         committed = begun.where(F.col("load_id").cast("string") <= self._revision.note("last_load"))
         return self._rows_of(F.col("delivery") < self.delivery).union(committed)
 
-    def _known(self, deliveries: Column) -> dict[str, int]:
-        """Names and sizes of the delivered files that the source still has."""
+    def _known(self) -> DataFrame:
         files = self._revision.store.read(self._files, "name string, file_size bigint, delivery int")
-        wanted = deliveries & (F.col("delivery") <= self.delivery) & F.col("name").isin(self._listed)
-        return dict(files.where(wanted).drop("delivery").collect())
+        return files.where(F.col("delivery") <= self.delivery).withColumnRenamed("file_size", "known_size")
 
-    def _new_files(self) -> set[str]:
-        known = self._known(F.lit(True))
-        described = [f"{size} {name}" for name, size in known.items()]
-        is_unchanged = F.concat_ws(" ", "_metadata.file_size", self._name()).isin(described)
-        if known and (changed := self._files_named(known).where(~is_unchanged).select("_metadata.file_path").first()):
-            raise ValueError(f"{changed.file_path} has been rewritten since it was loaded")
-        return self._listed - known.keys()
+    def _new_files(self) -> DataFrame:
+        unknown = materialize(self._listed.join(self._known(), "name", "left").where("NOT file_size <=> known_size"))
+        if changed := unknown.where("known_size IS NOT NULL").first():
+            raise ValueError(f"{changed.path} has been rewritten since it was loaded")
+        return unknown
 
     def _rows_of(self, deliveries: Column) -> DataFrame:
-        return self._files_named(self._known(deliveries)).withColumn("load_id", self._load_id)
-
-    def _files_named(self, names: Iterable[str]) -> DataFrame:
-        """Spark applies this filter to its listing, and opens no other file."""
-        return self._source.where(self._name().isin(list(names)))
+        return self._rows_in(self._listed.join(self._known().where(deliveries), "name", "left_semi"))
 
-    def _name(self) -> Column:
-        return F.regexp_replace("_metadata.file_path", self._table_folder, "")
+    def _rows_in(self, files: DataFrame) -> DataFrame:
+        paths = files.select("path").toArrow()["path"].to_pylist()
+        return self._warehouse.log_in(self._log_name, paths).withColumn("load_id", self._load_id)

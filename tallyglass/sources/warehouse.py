@@ -86,6 +86,19 @@ class Warehouse:
         options = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
         return self._open_stream(schema, options).select(*schema.columns)
 
+    def files(self, log_name: str) -> DataFrame:
+        """Each file of a log, unopened: its ``name`` within the table's folder, ``path`` and ``file_size``."""
+        folder = filesystem.qualified(self.spark, self._path(EVENT_LOGS[log_name]))
+        reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+        name = F.substr("path", F.lit(len(folder) + 2)).alias("name")
+        return reader.load(filesystem.glob_escape(folder)).select(name, "path", F.col("length").alias("file_size"))
+
+    def log_in(self, log_name: str, paths: Sequence[str]) -> DataFrame:
+        """The raw rows of some of a log's files."""
+        whole, folder = self.log(log_name), self._path(EVENT_LOGS[log_name])
+        reader = self.spark.read.schema(whole.schema).option("basePath", folder)
+        return reader.parquet(*map(filesystem.glob_escape, paths)) if paths else whole.limit(0)
+
     def _path(self, schema: TableSchema) -> str:
         return f"{self.location}/{schema.folder}"
 
@@ -109,6 +122,10 @@ class Warehouse:
 class CatalogWarehouse(Warehouse):
     """The same tables in a database of Spark's catalog, whose name is the location."""
 
+    def _path(self, schema: TableSchema) -> str:
+        details = self.spark.sql("DESCRIBE EXTENDED IDENTIFIER(?)", [f"{self.location}.{schema.name}"])
+        return {row.col_name: row.data_type for row in details.collect()}["Location"]
+
     def _open(self, schema: TableSchema) -> DataFrame:
         return self.spark.table(f"{self.location}.{schema.name}")
 

@@ -10,8 +10,8 @@ from tallyglass.operators.metrics.rollup import activity_rollup
 from tallyglass.periods import DAY, HOUR
 from tallyglass.plans import loading_sql
 from tallyglass.plans.scenario import DAILY_LOADS_FROM, TEST_WEEK
-from tallyglass.sources.schemas import FEED, FEED_ACTIONS
-from tallyglass.sources.warehouse import Warehouse
+from tallyglass.sources.schemas import EVENT_LOGS, FEED, FEED_ACTIONS
+from tallyglass.sources.warehouse import CatalogWarehouse, Warehouse
 from tests.awkward import EXPORT_LINES
 from tests.building import at, feed_row, write_tables
 from tests.comparing import assert_same, rows_of, run_sql
@@ -94,6 +94,34 @@ def test_one_scan_serves_all_loads_and_a_later_run_opens_only_new_files(spark, w
         job(warehouse, store)
 
 
+def test_plans_name_no_file_however_long_the_ledger_is(spark, warehouse_of, store):
+    row = feed_row(at("2024-01-29"), 1)
+
+    def plans_of_a_run():
+        with recorded_work(spark) as work:
+            loads.load_event_stores(warehouse_of(feed_actions=[row]), store)
+        return "".join(work.plans)
+
+    for _ in range(20):
+        warehouse_of(feed_actions=[row])
+    plans_of_a_run()
+    short = plans_of_a_run()
+    expired = spark.range(50_000).selectExpr("concat('expired-', id) AS name", "id AS file_size", "1 AS delivery")
+    store.append("feed_actions_files", expired, ["delivery"])
+    long = plans_of_a_run()
+    assert "part-007" not in long and "expired-" not in long and len(long) < 1.5 * len(short)
+
+
+def test_a_partitioned_table_of_the_catalog_is_loaded_with_its_partition_column(spark, awkward, store):
+    spark.sql("CREATE DATABASE partitioned")
+    for log_name, schema in EVENT_LOGS.items():
+        recent = awkward.log(log_name).where("os IN ('iOS', ' Android') AND event_time > '2024-01-30'")
+        recent.write.partitionBy("os").saveAsTable(f"partitioned.{schema.name}")
+    catalog = CatalogWarehouse(spark, "partitioned")
+    loads.load_event_stores(catalog, store)
+    assert_same(*(each.log(FEED).select(*FEED_ACTIONS.columns) for each in (Warehouse(spark, store.location), catalog)))
+
+
 @pytest.mark.parametrize(
     "stopped",
     [partial(stopped_while_writing, "daily_report", 1), partial(stopped_before_recording, "last_load", 2)],
