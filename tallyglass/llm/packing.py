@@ -51,7 +51,11 @@ def pack(pieces: DataFrame, capacity: int, seed: int = 0) -> DataFrame:
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """One row per sequence: its packed ``ids``, and the ``offsets`` at which its pieces begin."""
+    """One row per sequence: its packed ``ids``, and the ``offsets`` at which its pieces begin.
+
+    ``packed`` comes from ``pack``, so a sequence is bounded by the capacity, and repeated pieces lie apart. A piece
+    with null ids makes its sequence's null. Other columns are ignored, and no pieces give no sequences.
+    """
     in_order = F.sort_array(F.collect_list(F.struct("offset", "ids")))
     return packed.groupBy("sequence_id").agg(
         F.aggregate(in_order["ids"], F.lit(b""), lambda so_far, ids: F.concat(so_far, ids)).alias("ids"),

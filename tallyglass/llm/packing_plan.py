@@ -10,7 +10,7 @@ from __future__ import annotations
 import bisect
 import math
 from collections import Counter
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,9 +18,11 @@ import numpy as np
 # Pairs of a length and its number of copies, longest first.
 Pattern = tuple[tuple[int, int], ...]
 
-_PRICING_ROUNDS = 12
-_STEPS_PER_ROUND = 150
+_PRICINGS_PER_ROUNDING = 8
+_STEPS_PER_PRICING = 150
 _SETTLING_STEPS = 1500
+# The search has converged when this many roundings in a row together save less than this share of the sequences.
+_PATIENCE, _LEAST_SAVING = 2, 1e-5
 _WEIGHT_RATE = 0.1
 _TRIAL_SHARE = 1e-3
 _NEGLIGIBLE = 1e-9
@@ -44,12 +46,23 @@ def plan_packing(histogram: Mapping[int, int], capacity: int) -> PackingPlan:
         return PackingPlan({}, 0)
     if not 1 <= min(histogram) <= max(histogram) <= capacity:
         raise ValueError(f"lengths must lie between 1 and {capacity}")
-    program = _Program(histogram, capacity)
-    for _ in range(_PRICING_ROUNDS):
-        program.reweigh(_STEPS_PER_ROUND)
-        program.add_best_patterns()
-    program.reweigh(_SETTLING_STEPS)
-    return PackingPlan(_rounded(program.solution(), histogram, capacity), math.ceil(program.lower_bound - 1e-6))
+    program, plans = _Program(histogram, capacity), []
+    while not _has_converged(plans):
+        for _ in range(_PRICINGS_PER_ROUNDING):
+            program.reweigh(_STEPS_PER_PRICING)
+            program.add_best_patterns()
+        program.reweigh(_SETTLING_STEPS)
+        candidates = [_rounded(program.solution(), histogram, capacity), *(plan.sequences for plan in plans[-1:])]
+        best = min(candidates, key=lambda sequences: sum(sequences.values()))
+        plans.append(PackingPlan(best, math.ceil(program.lower_bound - 1e-6)))
+    return plans[-1]
+
+
+def _has_converged(plans: Sequence[PackingPlan]) -> bool:
+    """Whether the last of ever better plans meets the dual bound, or further pricing has ceased to pay."""
+    if plans and plans[-1].n_sequences <= plans[-1].lower_bound:
+        return True
+    return len(plans) > _PATIENCE and plans[-1].n_sequences > (1 - _LEAST_SAVING) * plans[-1 - _PATIENCE].n_sequences
 
 
 class _Program:

@@ -2,6 +2,7 @@ import math
 import string
 import zlib
 from collections import Counter, defaultdict
+from itertools import permutations
 
 import numpy as np
 import pyarrow as pa
@@ -78,6 +79,23 @@ def test_the_program_finds_the_optimum_where_best_fit_needs_a_fifth_more():
     assert plan.lower_bound == 9000
 
 
+def test_pricing_goes_on_until_a_hard_histogram_is_close_to_its_volume():
+    histogram = dict.fromkeys(range(400, 900), 1000)
+    assert plan_packing(histogram, 2048).n_sequences <= 1.002 * 1000 * sum(histogram) / 2048
+
+
+@settings(max_examples=40, deadline=None, derandomize=True, database=None)
+@given(st.lists(st.integers(4, 24), min_size=1, max_size=7))
+def test_small_plans_need_no_more_sequences_than_the_best_order_of_the_pieces(lengths):
+    def needed(order):
+        count, room = 0, 0
+        for length in order:
+            count, room = (count, room - length) if length <= room else (count + 1, 30 - length)
+        return count
+
+    assert plan_packing(Counter(lengths), 30).n_sequences == min(map(needed, permutations(lengths)))
+
+
 def test_documents_can_be_read_back_from_their_sequences(spark):
     rows = [*enumerate([*ODD_TEXTS, LONG_TEXT, "a " * 63, "a " * 64]), (None, "no id"), *[(99, "twice")] * 2]
     docs = with_clashing(docs_of(spark, rows), "ids", "length", "piece")
