@@ -110,8 +110,10 @@ def _dictionary(texts: Sequence[str]) -> bytes:
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, blocks, k=200, d=6, level=_LEVEL).as_bytes()
     except zstandard.ZstdError:
+        if sum(map(len, blocks)) > DICTIONARY_BYTES:
+            raise
         # There is too little text to choose from, so all of it serves as the dictionary.
-        return b"".join(blocks)[:DICTIONARY_BYTES]
+        return b"".join(blocks)
 
 
 def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:

@@ -2,9 +2,10 @@ import random
 
 import numpy as np
 import pytest
+import zstandard
 
 from tallyglass.llm import queries
-from tallyglass.llm.quality_classifier import CompressionClassifier
+from tallyglass.llm.quality_classifier import CompressionClassifier, Dictionaries
 from tallyglass.llm.training import Calibration, LabelledSample, SampleBound
 from tallyglass.session import local_table
 from tests.comparing import assert_same
@@ -38,6 +39,32 @@ def test_whole_texts_are_scored_however_odd_the_rows(spark, labelled):
     assert classifier.score(docs.limit(0)).count() == 0
 
 
+def test_scores_are_those_of_compressing_each_block_by_hand(spark, labelled):
+    classifier = CompressionClassifier.fit(*labelled)
+
+    def compressed(block, dictionary):
+        content = zstandard.ZstdCompressionDict(dictionary)
+        return len(zstandard.ZstdCompressor(3, content, write_content_size=False, write_dict_id=False).compress(block))
+
+    texts = [LONG_TEXT[:100], LONG_TEXT[:2048] + shouted(LONG_TEXT)[:4096]]
+    for row in classifier.score(docs_of(spark, enumerate(texts))).collect():
+        blocks = [row.text[start : start + 2048].encode() for start in range(0, len(row.text), 2048)]
+        sizes = [sum(compressed(block, each) for block in blocks) for each in vars(classifier.dictionaries).values()]
+        bad, good, own = [*sizes, len(row.text)] + 192 * classifier.usual_sizes
+        log_odds = classifier.calibration.slopes @ [(bad - good) / own, good / own] + classifier.calibration.intercept
+        assert (row.saving, row.score) == pytest.approx(((bad - good) / own, 1 / (1 + np.exp(-log_odds))))
+
+
+def test_a_failed_training_falls_back_only_on_text_that_fits_whole(monkeypatch):
+    def fail(*arguments, **options):
+        raise zstandard.ZstdError("stopped by the test")
+
+    monkeypatch.setattr(zstandard, "train_dictionary", fail)
+    assert Dictionaries.of(["bad"], ["good", " text"]) == Dictionaries(b"bad", b"good text")
+    with pytest.raises(zstandard.ZstdError):
+        Dictionaries.of(["bad"], [LONG_TEXT] * 2)
+
+
 @pytest.mark.parametrize(("known", "prior"), [([], 0.5), ([(1, 1), (2, 1)], 0.75), ([(0, 0), (1, 1)], 0.5)])
 def test_too_few_examples_give_every_text_the_prior(spark, labelled, known, prior):
     docs, _ = labelled
