@@ -21,6 +21,7 @@ from tallyglass.arrays import from_lists
 from tallyglass.llm.dimension_scan import nearest_pairs, squared_distances, surviving_pairs
 from tallyglass.llm.inverted_lists import fit_centroids, nearest_rows, probes_for_recall
 from tallyglass.llm.tables import each_below, written
+from tallyglass.llm.vectors import to_matrix
 from tallyglass.operators.joins import broadcast_if_small
 from tallyglass.session import local_table, materialize
 from tallyglass.tasks import Columns, map_groups, with_computed
@@ -65,7 +66,7 @@ class _Space:
         return cls(settings, rotation, centroids, probes_for_recall(sample, centroids, settings.k, settings.recall))
 
     def matrix(self, embeddings: pa.Array | pa.ChunkedArray) -> np.ndarray:
-        return from_lists(embeddings)[0].astype(float).reshape(-1, len(self.rotation))
+        return to_matrix(embeddings, len(self.rotation))[0]
 
     def column_blocks(self, vectors: np.ndarray) -> list[np.ndarray]:
         width = self.settings.block_columns
@@ -96,7 +97,8 @@ class _Space:
         part, asked = (tile.filter(tile[name].is_valid()) for name in ("ids", "query_id"))
         if not len(part) or not len(asked):
             return [], [], []
-        ids, vectors = from_lists(part["ids"])[0], self.matrix(part["vectors"])
+        ids = from_lists(part["ids"])[0]
+        vectors = from_lists(part["vectors"])[0].reshape(len(ids), -1)
         blocks = [block.values.to_numpy().reshape(len(ids), -1) for block in part["blocks"][0]]
         results = []
         for first in range(0, len(asked), _QUERIES_AT_ONCE):
@@ -116,9 +118,10 @@ class _Space:
 class VectorIndex:
     """An index over rows with a ``vec_id`` and an ``embedding``; other columns are ignored.
 
-    Rows with a null id, and vectors that are null, zero, hold a null or non-finite component, or have
-    another dimension than most, take no part as candidates or as queries. Of rows that share an id, the
-    one with the smallest vector counts. An empty table gives an index that finds nothing.
+    Rows with a null id, and vectors that are null, zero, or hold a null or non-finite component, take no part
+    as candidates or as queries. Short vectors are padded with zeros, and a query longer than all indexed
+    vectors is an error. Of rows that share an id, the one with the smallest vector counts. An empty table
+    gives an index that finds nothing.
     """
 
     space: Broadcast[_Space]
@@ -128,9 +131,7 @@ class VectorIndex:
     @classmethod
     def build(cls, rows: DataFrame, settings: IndexSettings = IndexSettings()) -> VectorIndex:
         vectors = materialize(_usable(rows))
-        by_dimension = vectors.groupBy(F.size("embedding").alias("dimension")).count()
-        dimension, n_vectors = by_dimension.orderBy(F.desc("count"), "dimension").first() or (1, 0)
-        vectors = vectors.where(F.size("embedding") == dimension)
+        dimension, n_vectors = vectors.agg(F.coalesce(F.max(F.size("embedding")), F.lit(1)), F.count("*")).first()
         sample = _sample(vectors, dimension, n_vectors, settings)
         space = rows.sparkSession.sparkContext.broadcast(_Space.fit(sample, n_vectors, settings))
 
@@ -151,7 +152,7 @@ class VectorIndex:
         more than k others, all are returned.
         """
         space, sizes = self.space, self.list_sizes
-        asking = _usable(queries).where(F.size("embedding") == len(space.value.rotation)).toDF("query_id", "embedding")
+        asking = _usable(queries).where(F.lit(bool(sizes.any()))).toDF("query_id", "embedding")
         ddl = "nearest array<int>, further array<int>"
         routed = materialize(with_computed(asking, F.col("embedding"), lambda v: space.value.route(v, sizes), ddl))
         close = materialize(self._best(self._probe(routed.withColumn("radius", F.lit(math.inf)), "nearest")))
@@ -194,7 +195,7 @@ def _sample(vectors: DataFrame, dimension: int, n_vectors: int, settings: IndexS
     turn = F.xxhash64(F.lit(settings.seed), "vec_id") / 2.0**64 + 0.5
     # The filter spares each task from sending a whole sample of its own.
     drawn = vectors.where(turn <= (2 * n_rows + 100) / n_vectors).orderBy(turn).limit(n_rows)
-    return from_lists(drawn.toArrow()["embedding"])[0].astype(float).reshape(-1, dimension)
+    return to_matrix(drawn.toArrow()["embedding"], dimension)[0]
 
 
 def _with_part_count(rows: DataFrame, list_sizes: np.ndarray, settings: IndexSettings) -> DataFrame:

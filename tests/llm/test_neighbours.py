@@ -64,8 +64,9 @@ def test_clustered_vectors_need_few_probes_and_a_crowd_of_copies_is_split(spark)
 
 def test_unusable_vectors_take_no_part_and_few_candidates_are_all_returned(spark):
     usable = {1: [1, 0, 0], 2: [0, 1, 0], 3: [0, 0, 1], 4: [3e38, -3e38, 1e-40], -5: [1, 0, 0]}
-    broken = [None, [], [0, 0, -0.0], [1, None, 0], [1, math.nan, 0], [1, -math.inf, 0], [1, 2]]
-    rows = [*usable.items(), *enumerate(broken, 10), (None, [1, 1, 1]), (2, usable[2]), (3, [9, 9, 9])]
+    broken = [None, [], [0, 0, -0.0], [1, None, 0], [1, math.nan, 0], [1, -math.inf, 0]]
+    rows = [*usable.items(), *enumerate(broken, 10), (None, [1, 1, 1]), (2, usable[2]), (3, [9, 9, 9]), (6, [1, 2])]
+    usable[6] = [1, 2, 0]
     table = with_clashing(table_of(spark, rows), "score", "rank", "list", "query_id")
     found, expected = rows_of(VectorIndex.build(table).search(table)), brute_force(usable, usable)
     assert [row[:3] for row in found] == [row[:3] for row in expected]
