@@ -6,6 +6,7 @@
 3. A block is cut into tiles of bounded size, each joined through a prefix tree by ``set_trie``.
 4. In blocks of several tiles, the sets still outside the block's largest component then meet all others.
    A huge group of near copies therefore costs work in proportion to its size, and no link is lost.
+   A second huge group in the same block is tiled against all of it, and costs the square of its size.
 """
 
 from __future__ import annotations

@@ -72,8 +72,9 @@ class Rule:
         return ~value.between(float(self.at_least), float(self.at_most))
 
 
+LEAST_WORDS = 50
 BASE_RULES = (
-    Rule("n_words", at_least=50),
+    Rule("n_words", at_least=LEAST_WORDS),
     Rule("repeat_word_share", at_most=0.5),
 )
 STANDARD_RULES = (

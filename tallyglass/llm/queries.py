@@ -52,9 +52,13 @@ def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def packing_layout(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Each piece's place, with a checksum instead of its ids."""
+    return pack(token_pieces(docs, tokenizer_dir).drop("ids"), SEQUENCE_TOKENS)
+
+
+def token_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The documents' ids in pieces that fit a sequence, with their checksums."""
     encoder = DocumentEncoder(tokenizer_file("word_bpe_49k.json", tokenizer_dir), end_id=0)
-    pieces = cut_into_pieces(docs, encoder, SEQUENCE_TOKENS)
-    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+    return cut_into_pieces(docs, encoder, SEQUENCE_TOKENS).withColumn("ids_crc32", F.crc32("ids"))
 
 
 def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:

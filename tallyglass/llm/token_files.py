@@ -7,6 +7,7 @@ how many documents came before it and where its first one began.
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -39,8 +40,10 @@ def write_token_files(docs: DataFrame, encoder: DocumentEncoder, folder: str, dt
     """Write a file per partition into a new folder. Gives each row's ``doc_id``, ``file_name`` and ``document``.
 
     A file gets its name once it is complete, so a failed task leaves nothing that a reader would see.
+    Every row is written whole, repeated or not and whatever its id, and a null or empty text as the end id alone.
+    Other columns are ignored, and an empty table gives a folder without documents.
     """
-    file_system, path = FileSystem.from_uri(folder)
+    file_system, path = FileSystem.from_uri(arrow_uri(folder))
     file_system.create_dir(path)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -93,6 +96,12 @@ def count_tokens(spark: SparkSession, path: str, form: TokenFormat, block_tokens
     return scanned.join(carried, ["file", "block_start"]).select("file", F.inline(F.transform("ends", describe)))
 
 
+def arrow_uri(path: str) -> str:
+    """Arrow's name for a path of Spark's, whose connectors for S3 and Azure have schemes of their own."""
+    path = re.sub(r"^s3[an]://", "s3://", path)
+    return re.sub(r"^wasb(s?://[^/]+)\.blob\.", r"abfs\1.dfs.", path)
+
+
 def _blocks(spark: SparkSession, path: str, id_bytes: int, block_tokens: int) -> DataFrame:
     """Only the files' listing is read here."""
     return (
@@ -111,7 +120,7 @@ def _scan(batches: Iterator[pa.RecordBatch], form: TokenFormat, block_tokens: in
     for block in (block for batch in batches for block in batch.to_pylist()):
         start, file_tokens = block["block"] * block_tokens, block["file_tokens"]
         n_tokens = min(block_tokens, file_tokens - start)
-        file_system, path = FileSystem.from_uri(block["file"])
+        file_system, path = FileSystem.from_uri(arrow_uri(block["file"]))
         with file_system.open_input_file(path) as file:
             ids = np.frombuffer(file.read_at(n_tokens * id_bytes, start * id_bytes), form.dtype)
         ends = start + np.flatnonzero(ids == form.separator)

@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
-from dataclasses import dataclass
 from functools import lru_cache
 from itertools import pairwise
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -54,20 +54,19 @@ class FragmentCache:
         self._fragments, self._ids = fragments[:n_kept], pa.concat_arrays([ids, self._ids.filter(others)])[:n_kept]
 
 
-@dataclass(frozen=True)
 class DocumentEncoder:
-    """A tokenizer file that every executor has at ``path``, and the id that ends each document.
+    """A tokenizer file, which is read here and sent to the tasks, and the id that ends each document.
 
     A special token's string in a text becomes that token, unless ``specials_are_text``.
     """
 
-    path: str
-    end_id: int
-    specials_are_text: bool = False
+    def __init__(self, path: str, end_id: int, specials_are_text: bool = False):
+        self._definition = Path(path).read_bytes()
+        self.end_id, self.specials_are_text = end_id, specials_are_text
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by ``end_id``, and their bounds."""
-        ids, bounds = _load(self.path, self.specials_are_text)(texts)
+        ids, bounds = _load(self._definition, self.specials_are_text)(texts)
         return np.insert(ids, bounds[1:], self.end_id).astype(ID_TYPE), bounds + np.arange(len(bounds))
 
 
@@ -92,8 +91,8 @@ def cut_into_pieces(docs: DataFrame, encoder: DocumentEncoder, longest: int) ->
 
 
 @lru_cache(maxsize=1)
-def _load(path: str, specials_are_text: bool) -> Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]:
-    tokenizer = Tokenizer.from_file(path)
+def _load(definition: bytes, specials_are_text: bool) -> Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]:
+    tokenizer = Tokenizer.from_buffer(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
     tokenizer.encode_special_tokens = specials_are_text

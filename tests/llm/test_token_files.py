@@ -3,7 +3,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from tallyglass.llm.queries import tokenizer_file
-from tallyglass.llm.token_files import TokenFormat, count_tokens, write_token_files
+from tallyglass.llm.token_files import TokenFormat, arrow_uri, count_tokens, write_token_files
 from tallyglass.llm.tokenizing import DocumentEncoder
 from tests.llm.corpus import LONG_TEXT, ODD_TEXTS, docs_of, with_clashing
 
@@ -64,3 +64,9 @@ def test_a_failed_write_leaves_nothing_to_count(spark, tmp_path):
     with pytest.raises(Exception, match="doesn't fit"):
         write_token_files(docs_of(spark, [(1, "a")]), encoder, str(tmp_path), "u1")
     assert count_tokens(spark, str(tmp_path), TokenFormat(0, "u1")).count() == 0
+
+
+def test_the_schemes_of_spark_are_translated_for_arrow():
+    assert arrow_uri("s3a://corpus/s3a://x") == "s3://corpus/s3a://x"
+    assert arrow_uri("wasbs://corpus@a.blob.example.com/x.blob.y") == "abfss://corpus@a.dfs.example.com/x.blob.y"
+    assert arrow_uri("hdfs:///tokens") == "hdfs:///tokens"

@@ -8,6 +8,7 @@ from tallyglass.llm import queries
 from tallyglass.llm.chain_crf import N_FEATURES, ChainCrf, Chains
 from tallyglass.llm.toxicity import ToxicityTagger
 from tallyglass.session import local_table
+from tests.comparing import assert_same
 from tests.llm.corpus import LONG_TEXT, ODD_TEXTS, docs_of, prose, with_clashing
 
 # These insults are made up for the tests.
@@ -92,3 +93,11 @@ def test_query_is_accurate_on_held_out_labels(spark, larger_dir):
     judged = scores.join(queries.read_table(spark, larger_dir, "labels"), "doc_id").toPandas()
     assert judged.predicted[judged.toxic == 1].mean() >= 0.7
     assert judged.predicted[judged.toxic == 0].mean() <= 0.02
+
+
+def test_query_never_reads_held_out_labels(spark, sample_dir, tmp_path):
+    flipped = "if(crc32(string(doc_id)) % 5 = 0, 1 - toxic, toxic) AS toxic"
+    labels = queries.read_table(spark, sample_dir, "labels")
+    labels.selectExpr("doc_id", flipped).write.parquet(f"{tmp_path}/labels.parquet")
+    (tmp_path / "documents.parquet").symlink_to(f"{sample_dir}/documents.parquet")
+    assert_same(*(queries.toxicity_scores(spark, folder).drop("spans") for folder in (str(tmp_path), sample_dir)))
