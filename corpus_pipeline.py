@@ -11,14 +11,23 @@ empty table into an empty table.
 from __future__ import annotations
 
 import sys
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyglass.llm.jaccard_join import JaccardJoin
 from tallyglass.llm.line_dedup import delete_repeated_runs
-from tallyglass.llm.quality_rules import apply_rules
-from tallyglass.llm.queries import GOOD_FROM, packing_layout, quality_classifier, read_table
+from tallyglass.llm.packing import assemble_sequences, pack
+from tallyglass.llm.quality_rules import LEAST_WORDS, apply_rules
+from tallyglass.llm.queries import (
+    GOOD_FROM,
+    SEQUENCE_TOKENS,
+    packing_layout,
+    quality_classifier,
+    read_table,
+    token_pieces,
+)
 from tallyglass.llm.tables import written
 from tallyglass.llm.words import WORD
 from tallyglass.session import build_session
@@ -40,7 +49,7 @@ def keep_within_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def cut_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut runs of lines that occurred earlier, correct ``n_chars``, and drop what has lost all its words.
+    """Cut runs of lines that occurred earlier, correct ``n_chars``, and drop what that leaves too short for the rules.
 
     Null and empty texts lose nothing and stay. Repeated rows are one document and are cut alike.
     """
@@ -51,7 +60,8 @@ def cut_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     # The row's own copy of the text needn't be shuffled.
     textless = F.col("row").withField("text", F.lit(""))
     cut = delete_repeated_runs(_with_row(docs).withColumn("row", textless))
-    return cut.where(~was_cut | F.col("text").rlike(WORD)).select(row.alias("row")).select("row.*")
+    is_long_enough = F.regexp_count("text", F.lit(WORD)) >= LEAST_WORDS
+    return cut.where(~was_cut | is_long_enough).select(row.alias("row")).select("row.*")
 
 
 def keep_first_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -83,8 +93,21 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents. Each result is written to the shared folder and reread."""
+    return _through(STAGES, spark, sf_dir)
+
+
+def write_training_data(spark: SparkSession, sf_dir: str, output: str) -> None:
+    """Write three new tables: the final ``documents``, their pieces' ``layout``, and the ``sequences`` of ids."""
+    docs = _through(STAGES[:-1], spark, sf_dir)
+    packed = written(pack(token_pieces(docs), SEQUENCE_TOKENS))
+    docs.write.parquet(f"{output}/documents")
+    packed.drop("ids").write.parquet(f"{output}/layout")
+    assemble_sequences(packed).write.parquet(f"{output}/sequences")
+
+
+def _through(stages: Sequence[tuple[str, Callable]], spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
+    for _, stage in stages:
         docs = written(stage(spark, docs, sf_dir))
     return docs
 
@@ -95,5 +118,4 @@ def _with_row(docs: DataFrame) -> DataFrame:
 
 
 if __name__ == "__main__":
-    tables, output = sys.argv[1:]
-    run(build_session(), tables).write.parquet(output)
+    write_training_data(build_session(), *sys.argv[1:])
