@@ -1,9 +1,14 @@
 import random
+from collections import defaultdict
+from functools import partial
 
+import numpy as np
+import pyarrow.parquet as pq
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
-from tallyglass.llm.queries import read_table
+from tallyglass.llm.queries import read_table, tokenizer_file
 from tallyglass.llm.tables import written
 from tallyglass.session import local_table
 from tests.llm.corpus import LONG_TEXT, prose, with_clashing
@@ -62,6 +67,12 @@ def test_odd_rows_pass_unchanged_or_go(spark, sample_dir, name, kept):
     assert set(result.collect()) <= set(docs.collect())
 
 
+def test_a_document_that_is_cut_down_to_a_scrap_goes(spark, sample_dir):
+    own = prose(random.Random("own"), 99).split()
+    rows = [(1, PLAIN), (2, f"{PLAIN}\n{' '.join(own[:49])}"), (3, f"{PLAIN}\n{' '.join(own[49:])}")]
+    assert ids_of(corpus_pipeline.cut_repeated_lines(spark, documents(spark, rows), sample_dir)) == [1, 3]
+
+
 def test_the_classifier_leaves_empty_texts_to_the_rules_and_judges_repeated_rows_alike(spark, sample_dir):
     kept = ids_of(corpus_pipeline.keep_classified_good(spark, documents(spark, ODD_ROWS), sample_dir))
     assert {1, 2} <= set(kept) and kept.count(4) in (0, 2)
@@ -82,3 +93,14 @@ def test_a_run_packs_most_good_documents_and_no_bad_one(spark, sample_dir):
     packed = set(ids_of(corpus_pipeline.run(spark, sample_dir)))
     good, bad = (set(ids_of(read_table(spark, sample_dir, "labels").where(f"quality = {n}"))) for n in (1, 0))
     assert len(good & packed) >= 0.75 * len(good) and not bad & packed
+
+
+def test_the_written_sequences_hold_the_ids_of_the_written_documents(spark, sample_dir, tmp_path):
+    corpus_pipeline.write_training_data(spark, sample_dir, str(tmp_path))
+    docs, layout, sequences = (pq.read_table(tmp_path / name) for name in ("documents", "layout", "sequences"))
+    ids = {row["sequence_id"]: np.frombuffer(row["ids"], "<u4").tolist() for row in sequences.to_pylist()}
+    read_back = defaultdict(list)
+    for piece in layout.sort_by("piece").to_pylist():
+        read_back[piece["doc_id"]] += ids[piece["sequence_id"]][piece["offset"] :][: piece["length"]]
+    encode = partial(Tokenizer.from_file(tokenizer_file("word_bpe_49k.json")).encode, add_special_tokens=False)
+    assert read_back == {row["doc_id"]: [*encode(row["text"]).ids, 0] for row in docs.to_pylist()}
