@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import hashlib
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import closing
 from dataclasses import dataclass
 from functools import partial, reduce
@@ -108,25 +108,25 @@ class ConversationRepair:
         alone = {"segment": 0, "is_seen": False, "entry": START, "final_outlook": 0, "is_last": True}
         unsplit = turns.withColumns({name: F.lit(value) for name, value in alone.items()})
         if not (n_segments := giants.agg(F.sum("n_segments")).first()[0]):
-            return [self._edit_segments(unsplit)]
+            return [self._edit_segments(unsplit, ["conv_id"])]
 
         giants = broadcast_if_small(giants, n_segments)
         others = unsplit.select("*", _key("conv_id")).join(giants, "key", "left_anti")
         segments = _split(turns.select("*", _key("conv_id")).join(giants, "key"))
         surroundings = broadcast_if_small(_surroundings(segments), n_segments)
         surrounded = segments.select("*", _key(*_SEGMENT)).join(surroundings, "key")
-        return [self._edit_segments(others), self._edit_segments(surrounded)]
+        return [self._edit_segments(others, ["conv_id"]), self._edit_segments(surrounded, _SEGMENT)]
 
-    def _edit_segments(self, segments: DataFrame) -> DataFrame:
+    def _edit_segments(self, segments: DataFrame, keys: Sequence[str]) -> DataFrame:
         ship_library(segments.sparkSession)
         place = F.col("place")
         # Pandas would turn integers with nulls among them into doubles.
         carried = [F.when(place > 0, F.col(name).cast("string")).alias(name) for name in ("turn", "role", "text")]
         twice = (
-            _marked(segments)
+            _marked(segments, keys)
             .withColumn("place", F.explode(F.array(-place, place)))
             .select(*_SEGMENT, "place", *carried, "fault", "kind", "is_truncated", "entry", "final_outlook", "is_last")
-            .sortWithinPartitions(*_SEGMENT, "place")
+            .sortWithinPartitions(*keys, "place")
             .withColumn("conv_id", F.col("conv_id").cast("string"))
         )
         scripted = twice.mapInPandas(partial(_plan, self.pointer_bytes), f"{twice.schema.toDDL()}, script string")
@@ -148,10 +148,10 @@ def _split(turns: DataFrame) -> DataFrame:
     return written(dated.selectExpr(*_SEGMENT, "turn", "role", "text", "first_segment < segment AS is_seen"))
 
 
-def _marked(segments: DataFrame) -> DataFrame:
+def _marked(segments: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add each row's ``place`` in its segment, its ``fault``, and what the planner needs. This shuffles once."""
-    in_order = Window.partitionBy(*_SEGMENT).orderBy("turn", "role", "text").rowsBetween(Window.unboundedPreceding, 0)
-    has_twin = F.lag("place").over(Window.partitionBy(*_SEGMENT, "role", "text").orderBy("place")).isNotNull()
+    in_order = Window.partitionBy(*keys).orderBy("turn", "role", "text").rowsBetween(Window.unboundedPreceding, 0)
+    has_twin = F.lag("place").over(Window.partitionBy(*keys, "role", "text").orderBy("place")).isNotNull()
     fault = (
         F.when(~F.col("text").rlike(WORD), "blank")
         .when(F.col("is_seen") | has_twin, "duplicate")
@@ -159,7 +159,7 @@ def _marked(segments: DataFrame) -> DataFrame:
     )
     own_kind = F.coalesce(_looked_up(F.left("role", F.lit(1)), _KINDS), F.lit(STRANGER))
     return (
-        segments.repartition(*_SEGMENT)
+        segments.repartition(*keys)
         .withColumn("place", F.count("*").over(in_order))
         .withColumn("fault", fault)
         .withColumn("kind", F.when(F.col("fault").isin("blank", "duplicate"), VOID).otherwise(own_kind))
@@ -169,7 +169,7 @@ def _marked(segments: DataFrame) -> DataFrame:
 
 def _surroundings(segments: DataFrame) -> DataFrame:
     """For each segment, the state at its ``entry``, its ``final_outlook``, and whether it ``is_last``."""
-    backwards = _marked(segments).sortWithinPartitions(*_SEGMENT, F.desc("place"))
+    backwards = _marked(segments, _SEGMENT).sortWithinPartitions(*_SEGMENT, F.desc("place"))
     ddl = "conv_id long, segment long, outlooks array<int>, exits array<array<int>>"
     crossings = map_partitions(backwards.select(*_SEGMENT, "kind", "is_truncated"), _cross, ddl)
     ddl = "conv_id long, segment long, entry int, final_outlook int, is_last boolean"

@@ -6,6 +6,7 @@ import re
 import pytest
 
 from tallyglass.llm.conversation_repair import ConversationRepair
+from tallyglass.llm.tables import written
 from tallyglass.session import local_table
 from tests.comparing import assert_same, rows_of
 from tests.llm.conversations import expected_reports
@@ -74,5 +75,5 @@ def test_odd_texts_repeated_rows_and_clashing_columns(spark):
 
 
 def test_texts_are_shuffled_once(spark):
-    report = ConversationRepair().report(table_of(spark, random_turns(random.Random(2), 1, 5)))
+    report = ConversationRepair().report(written(table_of(spark, random_turns(random.Random(2), 1, 5))))
     assert report._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
