@@ -4,13 +4,23 @@ from pathlib import Path
 from tallyglass import llm
 from tallyglass.llm.queries import read_table, tokenizer_file
 
+TEXT_EXAMPLE, OTHER_EXAMPLE = re.findall(
+    r"```python\n(.*?)```", Path(llm.__file__).with_name("README.md").read_text(), re.DOTALL
+)
 
-def test_the_example_runs(spark, sample_dir):
-    [example] = re.findall(r"```python\n(.*?)```", Path(llm.__file__).with_name("README.md").read_text(), re.DOTALL)
+
+def test_the_example_on_text_runs(spark, sample_dir):
     names = {
         "docs": read_table(spark, sample_dir, "documents"),
         "labels": read_table(spark, sample_dir, "labels"),
         "tokenizer_path": tokenizer_file("byte_bpe_50k.json"),
     }
-    exec(example, names)
+    exec(TEXT_EXAMPLE, names)
     assert names["sequences"].selectExpr("max(length(ids))").first()[0] == 4 * 4096
+
+
+def test_the_example_on_embeddings_and_conversations_runs(spark, sample_dir):
+    names = {table: read_table(spark, sample_dir, table) for table in ("embeddings", "conversations")}
+    exec(OTHER_EXAMPLE, names)
+    assert len(names["whitened"].first().whitened) == 32
+    assert names["dialogues"].count() >= names["conversations"].count()
