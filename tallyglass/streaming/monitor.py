@@ -153,8 +153,8 @@ class MonitorStream(ClosingStream):
         files = self.store.read(self._FILES, "file string, batch_id bigint").where(f"batch_id <= {progress.batch_id}")
         logs = {
             log_name: self.warehouse.log(log_name, read)
-            .where(F.unix_seconds("loaded_at") <= clock)
-            .select(*self.logs[log_name].columns, F.input_file_name().alias("file"))
-            for log_name, clock in progress.clocks.items()
+            .where(F.unix_seconds("loaded_at") <= progress.clocks.get(log_name))
+            .select(*stream.columns, F.input_file_name().alias("file"))
+            for log_name, stream in self.logs.items()
         }
         return to_activity(logs).join(files, "file", "left_semi")
