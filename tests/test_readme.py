@@ -7,4 +7,4 @@ def test_the_library_example_runs(spark, sample_dir):
     [example] = re.findall(r"```python\n(.*?)```", readme, re.DOTALL)
     names = {"spark": spark, "data_dir": sample_dir}
     exec(example, names)
-    assert all(names[result].collect() for result in ("daily", "logged", "verdicts", "tests", "scores"))
+    assert all(names[result].collect() for result in ("daily", "logged", "verdicts", "tests", "interval", "scores"))
