@@ -96,8 +96,12 @@ class Warehouse:
     def log_in(self, log_name: str, paths: Sequence[str]) -> DataFrame:
         """The raw rows of some of a log's files."""
         whole, folder = self.log(log_name), self._path(EVENT_LOGS[log_name])
+        if not paths:
+            return whole.limit(0)
+        if filesystem.is_file(self.spark, folder):
+            return whole
         reader = self.spark.read.schema(whole.schema).option("basePath", folder)
-        return reader.parquet(*map(filesystem.glob_escape, paths)) if paths else whole.limit(0)
+        return reader.parquet(*map(filesystem.glob_escape, paths))
 
     def _path(self, schema: TableSchema) -> str:
         return f"{self.location}/{schema.folder}"
