@@ -127,7 +127,7 @@ class BloomLanguageModel:
             return self._score_by_shard(texts, scorer)
         bits = CountFilter.of_shards(dict(self.shards.select("shard", "bits").toLocalIterator(True)), self.n_shards)
         shared = docs.sparkSession.sparkContext.broadcast(bits)
-        return map_slices(texts, "text", lambda batch: [scorer.probe_and_score(batch, shared.value)], _SCORES)
+        return map_slices(texts, "text", lambda batch: scorer.probe_and_score(batch, shared.value), _SCORES)
 
     def _score_by_shard(self, texts: DataFrame, scorer: _Scorer) -> DataFrame:
         """Each slice of texts asks each shard about its distinct n-grams, so no n-gram is a hot key."""
@@ -150,10 +150,14 @@ class _Scorer:
     unigram_total: int
     smoothing: Smoothing
 
-    def probe_and_score(self, batch: pa.RecordBatch, bits: CountFilter) -> Columns:
-        ngrams, bounds = ngrams_of(batch["text"], self.order)
-        keys, codes = _distinct(ngrams)
-        return self._scores(batch["doc_id"], bits.levels(keys)[codes], bounds)
+    def probe_and_score(self, batch: pa.RecordBatch, bits: CountFilter) -> Iterator[Columns]:
+        """A quarter of a slice at a time, since the worker also holds the whole filter."""
+        n_at_once = len(batch) // 4 + 1
+        for first in range(0, len(batch), n_at_once):
+            rows = batch.slice(first, n_at_once)
+            ngrams, bounds = ngrams_of(rows["text"], self.order)
+            keys, codes = _distinct(ngrams)
+            yield self._scores(rows["doc_id"], bits.levels(keys)[codes], bounds)
 
     def prepare(self, batch: pa.RecordBatch) -> Columns:
         """One row for a slice: its distinct n-grams by shard, and each token's places among them."""
