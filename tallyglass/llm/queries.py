@@ -78,9 +78,9 @@ def piece_ids(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None
 def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's log probability under a model of six sevenths of them, beside the unigram baseline.
 
-    Rows that share an id, or have none, are added up as one document.
+    Rows that share an id, or have none, are added up as one document. Those without an id are never held out.
     """
-    docs, held_out = read_table(spark, sf_dir, "documents"), _fold(7) == 2
+    docs, held_out = read_table(spark, sf_dir, "documents"), _fold(7).eqNullSafe(2)
     model = BloomLanguageModel.fit(docs.where(~held_out))
     figures = [F.sum(name).alias(name) for name in ("n_tokens", "n_known", "base_score", "score")]
     return (
