@@ -4,6 +4,9 @@ A count is quantised to a level on a logarithmic scale, and the key is inserted
 its own. Reading probes level after level until one is absent. The error is one-sided: a level is never
 too low, and each level too high takes another false positive. The bits of one entry all lie in one 64-bit
 word (Putze et al., 2007), so a probe is a single access to memory.
+
+Within its shard a key is known by a 32-bit fingerprint, which halves what has to travel there. A shard of
+two million keys confuses one in two thousand, far fewer than its false positives and to the same side.
 """
 
 from __future__ import annotations
@@ -29,13 +32,17 @@ def shard_of(keys: np.ndarray, n_shards: int) -> np.ndarray:
     return (keys % n_shards).astype(np.min_scalar_type(n_shards))
 
 
-def build_shard(keys: np.ndarray, counts: np.ndarray) -> bytes:
+def fingerprint_of(keys: np.ndarray) -> np.ndarray:
+    return (keys >> 32).astype(np.int32)
+
+
+def build_shard(fingerprints: np.ndarray, counts: np.ndarray) -> bytes:
     """The bits for distinct keys. Their number follows the content, so accuracy is the same at any size."""
     levels = np.searchsorted(LEVEL_FLOORS, counts, "right") - 1
     words = np.zeros(1 + levels.sum() * BITS_PER_ENTRY // 64, "<i8")
     for level in range(1, levels.max(initial=0) + 1):
-        keys, levels = keys[levels >= level], levels[levels >= level]
-        np.bitwise_or.at(words, *_entries(keys, level, len(words)))
+        fingerprints, levels = fingerprints[levels >= level], levels[levels >= level]
+        np.bitwise_or.at(words, *_entries(fingerprints, level, len(words)))
     return words.tobytes()
 
 
@@ -53,22 +60,25 @@ class CountFilter:
 
     def levels(self, keys: np.ndarray) -> np.ndarray:
         """Each key's level, an index into ``LEVEL_COUNTS``."""
+        return self.probe(shard_of(keys, len(self.bounds) - 1), fingerprint_of(keys))
+
+    def probe(self, shards: np.ndarray, fingerprints: np.ndarray) -> np.ndarray:
+        """The level of each fingerprint in its shard."""
         words, sizes = np.frombuffer(self.bits, "<i8"), np.diff(self.bounds)
-        levels = np.zeros(len(keys), np.int8)
-        present, shards = np.arange(len(keys)), keys % len(sizes)
+        levels, present = np.zeros(len(shards), np.int8), np.arange(len(shards))
         for level in range(1, len(LEVEL_COUNTS)):
-            places, masks = _entries(keys, level, sizes[shards])
+            places, masks = _entries(fingerprints, level, sizes[shards])
             hits = np.flatnonzero(words[self.bounds[shards] + places] & masks == masks)
             if not len(hits):
                 break
-            present, keys, shards = present[hits], keys[hits], shards[hits]
+            present, fingerprints, shards = present[hits], fingerprints[hits], shards[hits]
             levels[present] = level
         return levels
 
 
-def _entries(keys: np.ndarray, level: int, n_words: np.ndarray | int) -> tuple[np.ndarray, np.ndarray]:
+def _entries(fingerprints: np.ndarray, level: int, n_words: np.ndarray | int) -> tuple[np.ndarray, np.ndarray]:
     """In which word each key stands at that level, and with which bits."""
-    hashes, masks = scramble(keys + level), np.zeros(len(keys), np.int64)
+    hashes, masks = scramble((fingerprints.astype(np.int64) << 32) + level), np.zeros(len(fingerprints), np.int64)
     for turn in range(BITS_SET):
         masks |= 1 << (hashes >> (32 + 6 * turn) & 63)
     return (hashes & 0x7FFFFFFF) * n_words >> 31, masks

@@ -19,8 +19,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyglass.arrays import from_lists, group_by, owners_of, scramble, sums, to_lists
-from tallyglass.llm.count_filter import LEVEL_COUNTS, CountFilter, build_shard, shard_of
+from tallyglass.arrays import from_lists, group_by, scramble, sums, to_lists
+from tallyglass.llm.count_filter import LEVEL_COUNTS, CountFilter, build_shard, fingerprint_of, shard_of
 from tallyglass.llm.tables import shard_count, written
 from tallyglass.llm.words import split_words, whole_text
 from tallyglass.tasks import Columns, map_groups, map_slices, map_sorted
@@ -28,6 +28,7 @@ from tallyglass.tasks import Columns, map_groups, map_slices, map_sorted
 BROADCAST_BYTES = 160 << 20
 
 _SCORES = "doc_id long, n_tokens long, score double"
+_PARCELS = "shard int, tokens array<long>, token_counts array<int>, fingerprints array<int>, counts array<int>"
 # Stand-ins for the hashes of the end token, and of what lies before a text.
 _END, _START = scramble(np.array([1, 2]))
 
@@ -91,12 +92,7 @@ class BloomLanguageModel:
         """Count every n-gram of every row, repeated rows too. A null text is an empty one: just its end."""
         texts = docs.select(whole_text())
         n_shards = shard_count(docs)
-        partial_counts = map_slices(
-            texts,
-            "text",
-            lambda batch: _count_slice(batch["text"], order, n_shards),
-            "shard int, n int, keys array<long>, counts array<long>",
-        )
+        partial_counts = map_slices(texts, "text", lambda batch: _count_slice(batch["text"], order, n_shards), _PARCELS)
         ddl = "shard int, bits binary, tokens array<long>, counts array<long>"
         shards = written(map_groups(partial_counts, ["shard"], _build, ddl))
         n_tokens = F.aggregate("counts", F.lit(0).cast("long"), lambda so_far, count: so_far + count)
@@ -130,17 +126,19 @@ class BloomLanguageModel:
         return map_slices(texts, "text", lambda batch: scorer.probe_and_score(batch, shared.value), _SCORES)
 
     def _score_by_shard(self, texts: DataFrame, scorer: _Scorer) -> DataFrame:
-        """Each slice of texts asks each shard about its distinct n-grams, so no n-gram is a hot key."""
-        ddl = "doc_ids array<long>, bounds array<long>, codes array<int>, shards array<int>, keys array<array<long>>"
-        prepared = map_slices(texts, "text", lambda batch: [scorer.prepare(batch)], ddl)
-        slices = written(prepared.withColumn("slice", F.monotonically_increasing_id()))
-        questions = slices.select("slice", F.inline(F.arrays_zip("shards", "keys"))).toDF("slice", "shard", "keys")
+        """Each slice of texts asks each shard about its distinct n-grams, so no n-gram is a hot key.
+
+        N-grams take several times the space of their texts, so they are derived twice rather than stored.
+        """
+        packed = map_slices(texts, "text", lambda batch: [[[_pack(batch)]]], "rows binary")
+        slices = written(packed.withColumn("slice", F.monotonically_increasing_id()))
+        questions = map_slices(slices, "rows", scorer.ask, "slice long, shard int, fingerprints array<int>")
         # A shard's bits have no slice, and so come just before the questions to it.
         meeting = questions.unionByName(self.shards.select("shard", "bits"), allowMissingColumns=True)
         answers = map_sorted(meeting, ["shard"], ["slice"], _answer, "slice long, shard int, levels array<byte>")
         in_order = F.flatten(F.sort_array(F.collect_list(F.struct("shard", "levels")))["levels"])
-        answered = slices.drop("keys").join(answers.groupBy("slice").agg(in_order.alias("levels")), "slice")
-        return map_slices(answered, "codes", scorer.score_answered, _SCORES)
+        answered = slices.join(answers.groupBy("slice").agg(in_order.alias("levels")), "slice")
+        return map_slices(answered, "rows", scorer.score_answered, _SCORES)
 
 
 @dataclass(frozen=True)
@@ -159,18 +157,21 @@ class _Scorer:
             keys, codes = _distinct(ngrams)
             yield self._scores(rows["doc_id"], bits.levels(keys)[codes], bounds)
 
-    def prepare(self, batch: pa.RecordBatch) -> Columns:
-        """One row for a slice: its distinct n-grams by shard, and each token's places among them."""
-        ngrams, bounds = ngrams_of(batch["text"], self.order)
-        keys, codes = _distinct(ngrams)
-        shards, order, shard_bounds = group_by(shard_of(keys, self.n_shards))
-        columns = batch["doc_id"], bounds, np.argsort(order)[codes], shards, to_lists(keys[order], shard_bounds)
-        return [to_lists(values, np.array([0, len(values)])) for values in columns]
+    def ask(self, slices: pa.RecordBatch) -> Iterator[Columns]:
+        for row in slices.to_struct_array():
+            keys, _ = _distinct(ngrams_of(_unpack(row["rows"])["text"], self.order)[0])
+            shards, by_shard, bounds = group_by(shard_of(keys, self.n_shards))
+            yield pa.repeat(row["slice"], len(shards)), shards, to_lists(fingerprint_of(keys)[by_shard], bounds)
 
     def score_answered(self, slices: pa.RecordBatch) -> Iterator[Columns]:
+        """A slice's ``levels`` are in the order in which it asked."""
         for row in slices.to_struct_array():
-            levels, codes, bounds = (row[name].values.to_numpy() for name in ("levels", "codes", "bounds"))
-            yield self._scores(row["doc_ids"].values, levels[codes], bounds)
+            rows = _unpack(row["rows"])
+            ngrams, bounds = ngrams_of(rows["text"], self.order)
+            keys, codes = _distinct(ngrams)
+            levels = np.empty(len(keys), np.int8)
+            levels[group_by(shard_of(keys, self.n_shards))[1]] = row["levels"].values.to_numpy()
+            yield self._scores(rows["doc_id"], levels[codes], bounds)
 
     def _scores(self, doc_ids: pa.Array, levels: np.ndarray, bounds: np.ndarray) -> Columns:
         counts = LEVEL_COUNTS[levels].reshape(self.order, -1)
@@ -183,30 +184,52 @@ def _distinct(ngrams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return encoded.dictionary.to_numpy(), encoded.indices.to_numpy()
 
 
+def _pack(rows: pa.RecordBatch) -> bytes:
+    """A slice as one compressed value, which is how it is stored and shuffled."""
+    packed = pa.BufferOutputStream()
+    options = pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", 3), use_threads=False)
+    with pa.ipc.new_stream(packed, rows.schema, options=options) as stream:
+        stream.write_batch(rows)
+    return packed.getvalue().to_pybytes()
+
+
+def _unpack(packed: pa.BinaryScalar) -> pa.RecordBatch:
+    return pa.ipc.open_stream(packed.as_buffer()).read_next_batch()
+
+
 def _count_slice(texts: pa.Array, order: int, n_shards: int) -> Iterator[Columns]:
-    """Counting before the shuffle makes the commonest n-gram no heavier than any other."""
+    """Counting before the shuffle makes the commonest n-gram no heavier than any other.
+
+    Tokens keep their whole hashes, for exact counts. Longer n-grams only go into the filter.
+    """
     for n, ngrams in enumerate(ngrams_of(texts, order)[0], start=1):
         keys, counts = np.unique(ngrams, return_counts=True)
         shards, by_shard, bounds = group_by(shard_of(keys, n_shards))
-        yield shards, np.full(len(shards), n), to_lists(keys[by_shard], bounds), to_lists(counts[by_shard], bounds)
+        columns = keys if n == 1 else fingerprint_of(keys), counts.astype(np.int32)
+        sent, unused = [to_lists(values[by_shard], bounds) for values in columns], [[None] * len(shards)] * 2
+        yield (shards, *sent, *unused) if n == 1 else (shards, *unused, *sent)
+
+
+def _build(parcels: pa.Table) -> Columns:
+    tokens, token_counts = _totals(parcels["tokens"], parcels["token_counts"])
+    fingerprints, counts = _totals(parcels["fingerprints"], parcels["counts"])
+    bits = build_shard(np.append(fingerprint_of(tokens), fingerprints), np.append(token_counts, counts))
+    vocabulary = (to_lists(values, np.array([0, len(tokens)])) for values in (tokens, token_counts))
+    return [parcels["shard"][0].as_py()], [bits], *vocabulary
 
 
-def _build(partial_counts: pa.Table) -> Columns:
-    repeated_keys, bounds = from_lists(partial_counts["keys"])
-    keys, codes = _distinct(repeated_keys)
-    counts = np.bincount(codes, from_lists(partial_counts["counts"])[0]).astype(np.int64)
-    is_token = np.zeros(len(keys), bool)
-    is_token[codes[(partial_counts["n"].to_numpy() == 1)[owners_of(bounds)]]] = True
-    return [partial_counts["shard"][0].as_py()], [build_shard(keys, counts)], [keys[is_token]], [counts[is_token]]
+def _totals(keys: pa.ChunkedArray, counts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    distinct, codes = _distinct(from_lists(keys)[0])
+    return distinct, np.bincount(codes, from_lists(counts)[0]).astype(np.int64)
 
 
 def _answer(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    latest = {}
+    latest, empty = {}, CountFilter.of_shards({}, 1)
     for batch in batches:
         levels, questions = [], batch.filter(batch["slice"].is_valid())
-        for shard, bits, keys in zip(batch["shard"].to_pylist(), batch["bits"], batch["keys"], strict=True):
+        for shard, bits, asked in zip(batch["shard"].to_pylist(), batch["bits"], batch["fingerprints"], strict=True):
             if bits.is_valid:
                 latest = {shard: CountFilter.of_shards({0: bits.as_py()}, 1)}
             else:
-                levels.append(latest.get(shard, CountFilter.of_shards({}, 1)).levels(keys.values.to_numpy()))
+                levels.append(latest.get(shard, empty).probe(np.zeros(len(asked), np.uint8), asked.values.to_numpy()))
         yield questions["slice"], questions["shard"], levels

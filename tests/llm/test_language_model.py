@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from tallyglass.llm import queries, queries_sql
-from tallyglass.llm.count_filter import LEVEL_COUNTS, LEVEL_FLOORS, CountFilter, build_shard
+from tallyglass.llm.count_filter import LEVEL_COUNTS, LEVEL_FLOORS, CountFilter, build_shard, fingerprint_of
 from tallyglass.llm.language_model import BloomLanguageModel, Smoothing
 from tallyglass.llm.unigram_baseline import unigram_scores
 from tests.comparing import assert_same, rows_of, run_sql
@@ -60,7 +60,7 @@ def brute_force_scores(texts, smoothing=Smoothing()):
 def test_the_filter_never_undercounts_and_seldom_overcounts():
     rng = np.random.default_rng(0)
     keys, counts = rng.integers(-(2**63), 2**63, 40_000), rng.zipf(1.7, 20_000)
-    bits = build_shard(keys[:20_000], counts)
+    bits = build_shard(fingerprint_of(keys[:20_000]), counts)
     estimates = LEVEL_COUNTS[CountFilter.of_shards({0: bits}, 1).levels(keys)]
     truth = quantised(np.append(counts, np.zeros(20_000)))
     assert (estimates >= truth).all() and (estimates > truth).mean() < 0.01
@@ -105,6 +105,12 @@ def test_a_model_of_nothing_and_a_table_of_nothing(spark):
     assert model.score(nothing).count() == unigram_scores(nothing, model).count() == 0
 
 
+def test_query_learns_from_rows_without_an_id_and_adds_up_those_that_share_one(spark, tmp_path):
+    docs_of(spark, [(None, "a b"), (None, None), (0, "a"), (0, "c c")]).write.parquet(f"{tmp_path}/documents.parquet")
+    scores = queries.language_model_scores(spark, str(tmp_path)).drop("base_score", "score")
+    assert rows_of(scores) == [(None, False, 4, 4, 9), (0, False, 5, 5, 9)]
+
+
 def test_query_matches_its_sql_and_beats_the_baseline_on_held_out_texts(spark, larger_dir):
     scores = queries.language_model_scores(spark, larger_dir).toArrow()
     assert_same(scores.drop_columns("score"), run_sql(queries_sql.UNIGRAM_SCORES, larger_dir))
