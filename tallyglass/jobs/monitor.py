@@ -35,6 +35,8 @@ from tallyglass.zones import UTC_ZONE, Zone
 logger = logging.getLogger(__name__)
 
 ALERT_TOPIC = "seasonal_alert"
+# Tells the rows that these jobs log from the history that a log starts with.
+WRITER = "monitor"
 
 Monitors = Sequence[Monitor] | WatchList
 
@@ -66,15 +68,8 @@ def run_monitor(
     bucket = last_closed_bucket(run.warehouse.log(FEED, Period.since_yesterday(as_of)))
     closed = Period.of_bucket(bucket) if bucket else NEVER
     judged = monitored_periods(zone.dates_of(closed), zone, closed)
-    cooling = Period(closed.start - cooldown + timedelta.resolution, closed.start)
-    recent = run.log.read(cooling) if run.log.is_started else history.where(cooling.contains("bucket_time"))
-    rows, _ = run_together(
-        store.spark,
-        lambda: materialize(one_bucket_log_rows(run.evaluate(judged), recent)),
-        partial(run.log.start_from, history),
-    )
-    run.publish(rows, judged, dashboard, recipient)
-    return rows
+    evaluations, _ = run_together(store.spark, partial(run.evaluate, judged), partial(run.log.start_from, history))
+    return run.publish(evaluations, judged, cooldown, dashboard, recipient)
 
 
 def catch_up(
@@ -94,9 +89,7 @@ def catch_up(
     newest = run.log.newest_bucket(since=whole_day.first_date)
     missed = Period(open_bucket(newest) + BUCKET if newest else whole_day.start, open_bucket(as_of))
     judged = monitored_periods([today], zone, missed)
-    rows = run.judge_in_order(judged, cooldown)
-    run.publish(rows, judged, dashboard, recipient)
-    return rows
+    return run.publish(run.evaluate(judged), judged, cooldown, dashboard, recipient)
 
 
 def judge_new_buckets(
@@ -119,9 +112,7 @@ def judge_new_buckets(
     # A date that is partly judged stays on the calendar through an outage, by the events that it had before.
     since = new.start if new.start == ALL_TIME.start else zone.midnight_before(new.start)
     judged = monitored_periods(event_dates(run.warehouse.activity(Period(since, new.end)), zone), zone, new)
-    rows = run.judge_in_order(judged, cooldown)
-    run.publish(rows, judged, dashboard, recipient)
-    return rows
+    return run.publish(run.evaluate(judged), judged, cooldown, dashboard, recipient)
 
 
 def rebuild_log(
@@ -134,7 +125,7 @@ def rebuild_log(
     """Write the log that the monitors would have kept over all history, beside the live one."""
     warehouse = warehouse.snapshot(*EVENT_LOGS.values())
     evaluations = evaluate_history(warehouse.activity(), _watched(warehouse, monitors), zone)
-    dated = to_log_rows(evaluations, cooldown=cooldown).select("*", event_date("bucket_time"))
+    dated = to_log_rows(materialize(evaluations), cooldown=cooldown).select("*", event_date("bucket_time"))
     return store.replace("rebuilt_alert_log", dated, ["event_date"]).drop("event_date")
 
 
@@ -199,25 +190,31 @@ class _Run:
 
     def evaluate(self, judged: Sequence[Period]) -> DataFrame:
         read = joined((period for each in judged for period in periods_read_for(each)), across=QUIET_UNTIL)
-        return evaluate(self.warehouse.activity(*read or [NEVER]), self.watch, judged)
-
-    def judge_in_order(self, judged: Sequence[Period], cooldown: timedelta) -> DataFrame:
-        cooling = Period(judged[0].start - cooldown, judged[0].start) if judged else NEVER
-        return materialize(to_log_rows(self.evaluate(judged), self.log.read(cooling), cooldown))
-
-    def publish(self, rows: DataFrame, judged: Sequence[Period], dashboard: str, recipient: str | None) -> None:
-        """Log the rows and send their alerts.
+        return materialize(evaluate(self.warehouse.activity(*read or [NEVER]), self.watch, judged))
+
+    def publish(
+        self,
+        evaluations: DataFrame,
+        judged: Sequence[Period],
+        cooldown: timedelta,
+        dashboard: str,
+        recipient: str | None,
+    ) -> DataFrame:
+        """Log the evaluations under the cooldown, send their alerts, and give them as log rows.
 
         Their buckets are noted as owed before they are logged, and messages are derived from the stored
         log. After a stop, any job's next run therefore sends what is still owed, and no more.
         """
         if spans := [[to_epoch(period.start), to_epoch(period.end)] for period in judged]:
-            log_rows = partial(_append, rows, dates_in(judged))
-            Transaction(self.store, log_rows, partial(_note_judged, uuid.uuid4().hex, spans)).commit()
+            log_rows = partial(_log, evaluations, judged, cooldown)
+            rows = Transaction(self.store, log_rows, partial(_note_judged, uuid.uuid4().hex, spans)).commit()
+        else:
+            rows = to_log_rows(evaluations.limit(0))
         if debts := self.store.notes().get("owed"):
             owed = joined(Period(*map(from_epoch, span)) for spans in debts.values() for span in spans)
             send = partial(self._send, owed, dashboard, recipient)
             Transaction(self.store, send, partial(_note_sent, debts)).commit()
+        return rows
 
     def _send(self, owed: Sequence[Period], dashboard: str, recipient: str | None, store: Transaction) -> None:
         # A task for each bucket is plenty, and spares a run on one bucket a shuffle.
@@ -230,8 +227,21 @@ class _Run:
         outbox.post(store, ALERT_TOPIC, route_alerts(fired, *self.routing, dashboard), SERIES, recipient, dates)
 
 
-def _append(rows: DataFrame, dates: Sequence[date], store: Transaction) -> None:
-    AlertLog(store).append_distinct(rows, dates)
+def _log(evaluations: DataFrame, judged: Sequence[Period], cooldown: timedelta, store: Transaction) -> DataFrame:
+    """The cooldown is decided within the transaction, so it also holds against a run that commits meanwhile.
+
+    That run may have judged later buckets. Of the history that the log started with, only the past counts.
+    """
+    log, first = AlertLog(store, writer=WRITER), F.timestamp_seconds(F.lit(to_epoch(judged[0].start)))
+    near = joined(Period(each.start - cooldown + timedelta.resolution, each.end - BUCKET + cooldown) for each in judged)
+    binds = F.col("written_by").isNotNull() | (F.col("bucket_time") < first)
+    logged = log.read_with_writers(*near or [NEVER]).where(binds)
+    if count_buckets(judged) == 1:
+        rows = one_bucket_log_rows(evaluations, logged.where(F.col("bucket_time") != first))
+    else:
+        rows = materialize(to_log_rows(evaluations, logged, cooldown))
+    log.append_distinct(rows, dates_in(judged))
+    return rows
 
 
 def _note_judged(run_id: str, spans: list[list[int]], notes: dict) -> dict:

@@ -35,6 +35,26 @@ def replay_cooldown(candidates: DataFrame, keys: Sequence[str], cooldown: timede
     )
 
 
+def clear_of(
+    candidates: DataFrame, alerts: DataFrame, keys: Sequence[str], cooldown: timedelta = COOLDOWN
+) -> DataFrame:
+    """The candidates without an alert of their series less than a cooldown before or after them.
+
+    Both meet in slots of one cooldown, so a candidate is compared with a few alerts however long the history.
+    """
+    span, time = seconds(cooldown) * _MICROS, F.unix_micros("bucket_time")
+    if not span:
+        return candidates
+    slot = time - F.pmod(time, span)
+    near = alerts.select(
+        F.struct(*keys).alias("alert_series"),
+        time.alias("alert_time"),
+        F.explode(F.array(slot - span, slot, slot + span)).alias("alert_slot"),
+    )
+    meets = (F.struct(*keys) == F.col("alert_series")) & (slot == F.col("alert_slot"))
+    return candidates.join(near, meets & F.abs(time - F.col("alert_time")).between(1, span - 1), "left_anti")
+
+
 def count_fired(candidates: DataFrame, keys: Sequence[str], cooldown_seconds: Column) -> DataFrame:
     """Per series, its distinct ``candidates`` and how many ``fired``. The cooldown may use keys."""
     weeks = _fire_by_week(candidates, keys, cooldown_seconds)

@@ -14,13 +14,12 @@ from tallyglass.operators.metrics.catalog import CATALOG
 from tallyglass.operators.metrics.rollup import count_buckets, each_bucket, event_dates
 from tallyglass.operators.metrics.slices import LEVEL
 from tallyglass.operators.monitoring.baselines import QUIET_UNTIL, monitored_periods, window_values
-from tallyglass.operators.monitoring.cooldown import COOLDOWN, replay_cooldown
+from tallyglass.operators.monitoring.cooldown import COOLDOWN, clear_of, replay_cooldown
 from tallyglass.operators.monitoring.formula_windows import formula_values
 from tallyglass.operators.monitoring.seasonal import strays, with_diffs
 from tallyglass.operators.monitoring.watch_list import WatchList
 from tallyglass.operators.monitoring.windows import one_bucket_measures, window_measures
 from tallyglass.periods import Period, joined, within
-from tallyglass.session import materialize
 from tallyglass.sources.alert_log import EVALUATION_KEY, SERIES
 from tallyglass.sources.schemas import ALERTS_LOG
 from tallyglass.zones import UTC_ZONE, Zone
@@ -66,26 +65,23 @@ def judge_values(values: DataFrame, watch: WatchList, judged: Sequence[Period])
     )
 
 
-def to_log_rows(
-    evaluations: DataFrame, earlier_log: DataFrame | None = None, cooldown: timedelta = COOLDOWN
-) -> DataFrame:
+def to_log_rows(evaluations: DataFrame, logged: DataFrame | None = None, cooldown: timedelta = COOLDOWN) -> DataFrame:
     """Apply the cooldown to one evaluation per series and bucket, and give rows in the alert log's form.
 
-    ``earlier_log`` holds log rows from before the first evaluated bucket, whose alerts may still
-    be cooling down.
+    ``evaluations`` are read several times, so materialize them first. ``logged`` holds the log rows within a
+    cooldown of the evaluated buckets. Those verdicts stand: their alerts hold back their neighbours on both
+    sides, and a bucket logged as quiet starts no cooldown.
     """
-    evaluations = materialize(evaluations)
     candidates = evaluations.where("stray").select(*EVALUATION_KEY)
-    if earlier_log is not None:
-        fired_before = earlier_log.where("is_alert = 1").groupBy(*SERIES)
-        last_alerts = fired_before.agg(F.max("bucket_time").alias("bucket_time"))
-        candidates = candidates.unionByName(last_alerts)
+    if logged is not None:
+        undecided = candidates.join(logged.where("is_alert != 1"), list(EVALUATION_KEY), "left_anti")
+        candidates = clear_of(undecided, logged.where("is_alert = 1"), SERIES, cooldown)
     verdicts = replay_cooldown(candidates, SERIES, cooldown)
     return _in_log_form(evaluations.join(verdicts, list(EVALUATION_KEY), "left"))
 
 
 def one_bucket_log_rows(evaluations: DataFrame, cooling_log: DataFrame) -> DataFrame:
-    """``to_log_rows`` for a single bucket, given the log rows less than one cooldown before it."""
+    """``to_log_rows`` for a single bucket, given the log rows of other times less than one cooldown away."""
     cooling = cooling_log.where("is_alert = 1").select(F.struct(*SERIES).alias("cooling"))
     is_held_back = cooling.where(F.col("cooling") == F.col("series").outer()).exists()
     return _in_log_form(evaluations.withColumn("series", F.struct(*SERIES)).withColumn("fired", ~is_held_back))

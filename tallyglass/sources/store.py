@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import posixpath
 import secrets
 import uuid
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import replace
 from datetime import date
+from typing import Generic, TypeVar
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +20,8 @@ from tallyglass.session import new_run_folder
 from tallyglass.sources import filesystem
 from tallyglass.sources.commits import Commit, Commits, not_after
 
+Outcome = TypeVar("Outcome")
+
 
 class Store:
     """Named tables under one folder.
@@ -139,15 +143,16 @@ class Store:
         return visible.selectExpr(*[f"`{name}`" for name in schema.names])
 
 
-class Transaction(Store):
+class Transaction(Store, Generic[Outcome]):
     """Additions to some tables, which appear together or not at all.
 
     Making one runs ``plan``, which gets this store as of the latest commit and calls ``append_new`` at most once
-    per table. Should another run add to one of the same partitions before ``commit``, the plan is run again on
-    what that run left. ``amend`` gives the store's new notes from those that it has at the moment of the commit.
+    per table. Should another run add to a partition that the plan has read or written before ``commit``, the plan
+    is run again on what that run left. So decisions taken from stored rows, or from their absence, still hold
+    when they are committed. ``amend`` gives the store's new notes from those that it has at that moment.
     """
 
-    def __init__(self, store: Store, plan: Callable[[Transaction], object], amend: Callable[[dict], dict] = dict):
+    def __init__(self, store: Store, plan: Callable[[Transaction], Outcome], amend: Callable[[dict], dict] = dict):
         super().__init__(store.spark, store.location)
         self._plan, self._amend = plan, amend
         self._prepare()
@@ -157,6 +162,19 @@ class Transaction(Store):
         """The rows that the plan has added so far."""
         return Store(self.spark, self.commits.stage_folder(self._own.stage))
 
+    def read(self, table: str, schema: StructType | str) -> DataFrame:
+        self._relied_on.add(table)
+        return super().read(table, schema)
+
+    def read_partitions(self, table: str, schema: StructType | str, column: str, values: Iterable) -> DataFrame:
+        values = list(values)
+        self._relied_on.update(f"{table}/{column}={value}" for value in values)
+        return super().read_partitions(table, schema, column, values)
+
+    def read_folders(self, table: str, schema: StructType | str, folders: Sequence[str]) -> DataFrame:
+        self._relied_on.update(f"{table}/{folder}" for folder in folders)
+        return super().read_folders(table, schema, folders)
+
     def append_new(
         self,
         table: str,
@@ -176,19 +194,23 @@ class Transaction(Store):
         self.added.append(table, rows if is_gathered else _gathered(rows, ["event_date"]), ["event_date"])
         files = [path.partition(f"/{self._own.stage}/")[2] for path in self.added.files(table, "*")]
         self._own = replace(self._own, tables=[*self._own.tables, table], files=[*self._own.files, *files])
+        self._relied_on.update(map(posixpath.dirname, files))
 
-    def commit(self) -> None:
+    def commit(self) -> Outcome:
+        """Make the additions visible, and give what the plan gave in the attempt that counted."""
         while self._is_outrun():
             self.as_of_commit += 1
-            if self._own.overlaps(self.commits[self.as_of_commit]):
+            if self.commits[self.as_of_commit].adds_to(self._relied_on):
                 filesystem.remove_own_folder(self.spark, self.added.location)
                 self._prepare()
         filesystem.remove_own_folder(self.spark, self.added.location)
+        return self._outcome
 
     def _prepare(self) -> None:
         self.as_of_commit, self._own = self.commits.latest(), Commit(uuid.uuid4().hex)
+        self._relied_on: set[str] = set()
         self.commits.publish(self.as_of_commit)
-        self._plan(self)
+        self._outcome = self._plan(self)
 
     def _is_outrun(self) -> bool:
         """Claim the next number, if there is anything to commit, and publish whichever commit gets it."""

@@ -116,7 +116,7 @@ class MonitorStream(ClosingStream):
     def publish(self, due: DueBuckets) -> None:
         if not (judged := monitored_periods(due.days, self.zone, due.period)):
             return
-        evaluations = judge_values(self._values(joined(judged, across=QUIET_UNTIL)), self.watch, judged)
+        evaluations = materialize(judge_values(self._values(joined(judged, across=QUIET_UNTIL)), self.watch, judged))
         still_cooling = self.log.read(Period(due.period.start - self.cooldown, due.period.start))
         rows = materialize(to_log_rows(evaluations, still_cooling, self.cooldown))
         Transaction(self.store, partial(self._log_and_send, rows, due)).commit()

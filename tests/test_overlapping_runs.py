@@ -1,20 +1,24 @@
 """Runs that write to one store at the same time, and share nothing else."""
 
+import random
 from functools import partial
 
 import pytest
 
 from tallyglass.jobs import monitor
+from tallyglass.operators.monitoring.monitors import to_log_rows
 from tallyglass.periods import BUCKET, DAY
 from tallyglass.plans.scenario import AS_OF
 from tallyglass.session import local_table, run_together
 from tallyglass.sources import filesystem
+from tallyglass.sources.alert_log import AlertLog
+from tallyglass.sources.commits import Commits
 from tallyglass.sources.schemas import ALERTS_LOG
 from tallyglass.sources.store import Store, Transaction
 from tests.building import at, log_row
 from tests.comparing import rows_of
 from tests.stopping import contents_of, stopped_before_writing, stored
-from tests.test_monitoring import collapse
+from tests.test_monitoring import JUDGED, collapse
 
 NOON = at("2024-01-30 12:00")
 
@@ -98,6 +102,62 @@ def test_runs_on_different_dates_need_no_second_attempt_and_a_view_stays_as_it_w
     assert [each.read("table", "bucket_time timestamp").count() for each in (view, store.committed())] == [1, 2]
 
 
+def test_a_plan_runs_again_when_a_date_that_it_only_read_gets_rows(spark, store):
+    def add_unless_taken(when, other, own):
+        is_free = own.read_partitions("table", "bucket_time timestamp", "event_date", [other.date()]).isEmpty()
+        if is_free:
+            own.append_new("table", local_table(spark, [(when,)], "bucket_time timestamp"), ["bucket_time"])
+        return is_free
+
+    runs = [Transaction(store, partial(add_unless_taken, *days)) for days in ((NOON, NOON - DAY), (NOON - DAY, NOON))]
+    assert [run.commit() for run in runs] == [True, False]
+    assert [row["bucket_time"] for row in stored(store, "table")] == [NOON]
+
+
+@pytest.mark.parametrize(
+    ("job", "own_delay", "rival_delay"),
+    [(monitor.run_monitor, 1, 0), (monitor.run_monitor, 0, 1), (monitor.catch_up, 1, 1)],
+    ids=["rival_is_earlier", "rival_is_later", "rival_is_within"],
+)
+def test_the_cooldown_holds_against_a_run_that_commits_at_the_last_moment(
+    spark, warehouse_of, store, monkeypatch, job, own_delay, rival_delay
+):
+    warehouse, claim = warehouse_of(feed_actions=collapse(), alerts_log=[log_row(JUDGED - BUCKET)]), Commits.claim
+
+    def claim_after_the_rival(commits, number, commit):
+        if commit.notes.get("owed"):
+            monkeypatch.undo()
+            monitor.run_monitor(warehouse, Store(spark, store.location), AS_OF + rival_delay * BUCKET)
+        return claim(commits, number, commit)
+
+    monkeypatch.setattr(Commits, "claim", claim_after_the_rival)
+    returned = rows_of(job(warehouse, store, AS_OF + own_delay * BUCKET))
+    assert returned and set(returned) <= set(rows_of(AlertLog(store).read()))
+    logged = [row for row in stored(store, "alert_log") if row["written_by"]]
+    fired = [row["bucket_time"] for row in logged if row["is_alert"]]
+    assert fired == [row["bucket_time"] for row in stored(store, "outbox")] == [JUDGED + rival_delay * BUCKET] * 2
+    assert len(logged) == 2 * 15
+
+
+@pytest.mark.parametrize("cooldown", [0, 1, 12])
+def test_new_alerts_fit_between_logged_ones_as_in_a_plain_walk(spark, cooldown):
+    rng = random.Random(cooldown)
+    straying = sorted(rng.sample(range(1500), 500))
+    logged = {n: int(rng.random() < 0.2) for n in rng.sample(range(-20, 1520), 150)}
+
+    def table(flags):
+        rows = [log_row(NOON + n * BUCKET, flag) for n, flag in flags.items()]
+        return local_table(spark, [[row[column] for column in ALERTS_LOG.columns] for row in rows], ALERTS_LOG.ddl)
+
+    fired, standing = [], [n for n, flag in logged.items() if flag]
+    for n in straying:
+        if logged.get(n, 1) and not any(0 < abs(n - other) < cooldown for other in (*standing, *fired)):
+            fired.append(n)
+    evaluations = table(dict.fromkeys(straying, 0)).selectExpr("*", "true AS stray")
+    alerts = to_log_rows(evaluations, table(logged), cooldown * BUCKET).where("is_alert = 1")
+    assert sorted(alerts.toArrow()["bucket_time"].to_pylist()) == [NOON + n * BUCKET for n in fired]
+
+
 def test_monitor_jobs_side_by_side_leave_what_one_would(spark, warehouse_of, store):
     warehouse, alone = warehouse_of(feed_actions=collapse(), alerts_log=[log_row(NOON)]), Store.scratch(spark)
     stores = [alone, store, Store(spark, store.location)]
