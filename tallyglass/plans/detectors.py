@@ -32,6 +32,9 @@ FORMULA_MONITORS = (
     Monitor(1, TOTAL, (LIKERS, VIEWS_PER_POST, RECEIVERS), STANDARD_THRESHOLD),
     Monitor(2, PLATFORM, (LIKERS, VIEWS_PER_POST, RECEIVERS), STANDARD_THRESHOLD),
 )
+DELAY_MONITORS = tuple(
+    Monitor(number, each, LOADING_DELAYS, STANDARD_THRESHOLD) for number, each in enumerate(MONITORED_SLICES, start=1)
+)
 
 
 def day_ago_alert_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,8 +128,7 @@ def formula_monitor_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def percentile_monitor_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monitor the median and 95th percentile of both logs' loading delay: every evaluation."""
-    monitors = _monitors(MONITORED_SLICES, LOADING_DELAYS, threshold=STANDARD_THRESHOLD)
-    logged = monitor.judge_new_buckets(Warehouse(spark, data_dir), Store.scratch(spark), monitors)
+    logged = monitor.judge_new_buckets(Warehouse(spark, data_dir), Store.scratch(spark), DELAY_MONITORS)
     return logged.select(*EVALUATION_KEY, *VALUE_COLUMNS, "is_alert")
 
 

@@ -302,21 +302,22 @@ def formula_log(judged: str, visible: str = "true") -> str:
 
 FORMULA_MONITOR_LOG = f"SELECT *, if(is_alert = 1, 'on-call', NULL) AS recipient FROM ({formula_log(_MONITORED_GRID)})"
 
-LOADING_DELAY_LOG = _custom_log(
-    _MONITORED_GRID,
-    f"""
+
+def delay_log(judged: str, visible: str = "true") -> str:
+    """The log of the monitors of the median and the 95th percentile of both logs' loading delay."""
+    windows = f"""
     SELECT t, days_ago, slice, group_level, prefix || unnest(['_delay_p50', '_delay_p95']) AS metric,
            unnest(quantiles) AS value
     FROM (
         SELECT t, days_ago, slice, group_level, if(log_name = 'feed', 'feed', 'msg') AS prefix,
                quantile_cont(greatest(0, epoch(loaded_at - event_time)), [0.5, 0.95]) AS quantiles
-        FROM {_window_events(by_level("app_events"), "judged")} WHERE slice <> 'city' GROUP BY ALL
-    )""",
-    "'feed_delay_p50', 'feed_delay_p95', 'msg_delay_p50', 'msg_delay_p95'",
-    counts="",
-    slice_name="os",
-    levels="'iOS', 'Android'",
-)
+        FROM {_window_events(by_level("app_events"), "judged")} WHERE slice <> 'city' AND {visible} GROUP BY ALL
+    )"""
+    metrics = "'feed_delay_p50', 'feed_delay_p95', 'msg_delay_p50', 'msg_delay_p95'"
+    return _custom_log(judged, windows, metrics, counts="", slice_name="os", levels="'iOS', 'Android'")
+
+
+LOADING_DELAY_LOG = delay_log(_MONITORED_GRID)
 
 _TOTAL_STANDARD_SERIES = f"FROM ({_STANDARD_SERIES}) WHERE slice = 'total'"
 _LOCAL_GRID = f"(SELECT bucket_time - INTERVAL 3 HOUR AS bucket_time FROM {grid('local_days', first_slot=4)})"

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyglass.operators.monitoring.baselines import VALUE_COLUMNS
 from tallyglass.periods import WEEK
-from tallyglass.plans.detectors import FORMULA_MONITORS
+from tallyglass.plans.detectors import DELAY_MONITORS, FORMULA_MONITORS
 from tallyglass.plans.scenario import BUSINESS_ZONE
 from tallyglass.sources.alert_log import EVALUATION_KEY
 from tallyglass.sources.store import Store
@@ -68,6 +68,12 @@ def stream_formula_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     return log.select(*EVALUATION_KEY, *VALUE_COLUMNS, "is_alert")
 
 
+def stream_percentile_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The live log of the median and 95th percentile of loading delays, from the rows loaded by each bucket's close."""
+    log = _replay(MonitorStream.with_routing, spark, data_dir, monitors=DELAY_MONITORS)
+    return log.select(*EVALUATION_KEY, *VALUE_COLUMNS, "is_alert")
+
+
 def stream_iqr_monitor_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live interquartile-range alerts on six metrics, in total and in every city, by the business's days."""
     return _replay(IqrMonitor, spark, data_dir, zone=BUSINESS_ZONE)

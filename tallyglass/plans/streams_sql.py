@@ -11,7 +11,7 @@ from tallyglass.plans.common_sql import (
     grid,
     local_grid,
 )
-from tallyglass.plans.detectors_sql import FEED_COUNTS, formula_log, iqr_verdicts, monitor_log, series
+from tallyglass.plans.detectors_sql import FEED_COUNTS, delay_log, formula_log, iqr_verdicts, monitor_log, series
 
 _MONITORED = f"{by_level('feed_events')} WHERE {IS_MONITORED_LEVEL}"
 _LOADED_ON_ITS_DATE = "loaded_at::DATE = event_date"
@@ -75,6 +75,8 @@ FROM ({monitor_log(_LIVE_GRID, visible=_LOADED_BY_CLOSE)})"""
 
 FORMULA_EVALUATIONS_AT_CLOSE = formula_log(_LIVE_GRID, _LOADED_BY_CLOSE)
 
+DELAY_EVALUATIONS_AT_CLOSE = delay_log(_LIVE_GRID, _LOADED_BY_CLOSE)
+
 _LEVEL_GRID = f"""(
     SELECT *, unnest((SELECT list(bucket_time) FROM {local_grid("on_time")})) AS bucket_time
     FROM (SELECT DISTINCT slice, group_level FROM on_time)

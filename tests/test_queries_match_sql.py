@@ -92,6 +92,7 @@ STATEMENTS = {
     experiments.experiment_split_check: experiments_sql.SPLIT_CHECK,
     experiments.experiment_messenger_guardrail: experiments_sql.MESSENGER_GUARDRAIL,
     streams.stream_formula_monitor: streams_sql.FORMULA_EVALUATIONS_AT_CLOSE,
+    streams.stream_percentile_monitor: streams_sql.DELAY_EVALUATIONS_AT_CLOSE,
     streams.stream_iqr_monitor_job: streams_sql.IQR_ALERTS_BY_LEVEL,
     streams.stream_rollup_15m: streams_sql.RUNNING_ROLLUP,
     streams.stream_sliding_baseline: streams_sql.SLIDING_BASELINES,
