@@ -24,8 +24,9 @@ from tallyglass.tasks import Columns, with_computed
 DICTIONARY_BYTES = 512 << 10
 # A long text soon becomes its own best dictionary, so each block of this size is compressed afresh.
 BLOCK_BYTES = 2048
-# A few bytes say little. Every text is judged as if it had this many more, of usual good text.
-BENEFIT_OF_DOUBT_BYTES = 192
+# A few bytes say little, so every text is judged as if it had some more, of usual good text. How many is
+# chosen among these.
+BENEFITS_OF_DOUBT = (6, 12, 24, 48, 96, 192, 384)
 
 _LEVEL = 3
 _N_FOLDS = 3
@@ -50,23 +51,28 @@ class Dictionaries:
 @dataclass(frozen=True)
 class CompressionClassifier:
     dictionaries: Dictionaries
-    usual_sizes: np.ndarray
+    credited_sizes: np.ndarray
     calibration: Calibration
 
     @classmethod
     def fit(cls, docs: DataFrame, labels: DataFrame, bound: SampleBound = SampleBound()) -> CompressionClassifier:
         """Learn from a sample, within ``bound``, of the documents whose ``label`` is 1 (good) or 0 (bad).
 
-        The dictionaries are built from all of it, and calibrated by cross-validation. If either class has
-        under two examples, every text gets the same score: the smoothed share of good labels, or 0.5
-        without any.
+        The dictionaries are built from all of it, and calibrated by cross-validation, which also chooses the
+        benefit of doubt. If either class has under two examples, every text gets the same score: the smoothed
+        share of good labels, or 0.5 without any.
         """
         sample = LabelledSample.draw(docs, labels, bound)
         classes = [texts if len(texts) > 1 else [] for texts in (sample.negative, sample.positive)]
         bad, good = _out_of_fold_sizes(classes)
         usual = (good.sum(axis=0) + 1) / (good[:, -1].sum() + 1)
-        calibration = Calibration.fit(_per_byte(bad, usual), _per_byte(good, usual), sample.prior)
-        return cls(Dictionaries.of(*classes), usual, calibration)
+        trials = []
+        for n_bytes in BENEFITS_OF_DOUBT:
+            evidence = _per_byte(bad, n_bytes * usual), _per_byte(good, n_bytes * usual), sample.prior
+            calibration = Calibration.fit(*evidence)
+            trials.append((calibration.log_loss(*evidence), n_bytes, calibration))
+        _, n_bytes, calibration = min(trials)
+        return cls(Dictionaries.of(*classes), n_bytes * usual, calibration)
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Add ``saving``, the normalised size difference, and ``score``, the probability of being good.
@@ -78,7 +84,7 @@ class CompressionClassifier:
         return with_computed(docs, whole_text(), self._score_texts, "saving double, score double")
 
     def _score_texts(self, texts: pa.Array) -> Columns:
-        figures = _per_byte(self.dictionaries.measure(texts.to_pylist()), self.usual_sizes)
+        figures = _per_byte(self.dictionaries.measure(texts.to_pylist()), self.credited_sizes)
         return figures[:, 0], self.calibration(figures)
 
 
@@ -92,9 +98,9 @@ def _out_of_fold_sizes(classes: Sequence[Sequence[str]]) -> list[np.ndarray]:
     return [np.concatenate(parts) for parts in zip(*folds, strict=True)]
 
 
-def _per_byte(sizes: np.ndarray, usual: np.ndarray) -> np.ndarray:
+def _per_byte(sizes: np.ndarray, credited: np.ndarray) -> np.ndarray:
     """What the good dictionary saves over the bad one, and what it leaves."""
-    bad, good, own = (sizes + BENEFIT_OF_DOUBT_BYTES * usual).T
+    bad, good, own = (sizes + credited).T
     return np.column_stack([(bad - good) / own, good / own])
 
 

@@ -89,6 +89,14 @@ class Calibration:
     def __call__(self, scores: np.ndarray) -> np.ndarray:
         return logistic(np.column_stack([scores]) @ self.slopes + self.intercept)
 
+    def log_loss(self, negative: np.ndarray, positive: np.ndarray, prior: float) -> float:
+        """The mean surprise at the true labels, with the classes weighed as in ``fit``. An empty class adds none."""
+        loss = 0.0
+        for scores, sign, share in ((negative, 1, 1 - prior), (positive, -1, prior)):
+            log_odds = np.column_stack([scores]) @ self.slopes + self.intercept
+            loss += share * np.logaddexp(0, sign * log_odds).sum() / max(1, len(scores))
+        return float(loss)
+
 
 def logistic(log_odds: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -log_odds))

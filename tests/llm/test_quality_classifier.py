@@ -50,11 +50,19 @@ def test_scores_are_those_of_compressing_each_block_by_hand(spark, labelled):
     for row in classifier.score(docs_of(spark, enumerate(texts))).collect():
         blocks = [row.text[start : start + 2048].encode() for start in range(0, len(row.text), 2048)]
         sizes = [sum(compressed(block, each) for block in blocks) for each in vars(classifier.dictionaries).values()]
-        bad, good, own = [*sizes, len(row.text)] + 192 * classifier.usual_sizes
+        bad, good, own = [*sizes, len(row.text)] + classifier.credited_sizes
         log_odds = classifier.calibration.slopes @ [(bad - good) / own, good / own] + classifier.calibration.intercept
         assert (row.saving, row.score) == pytest.approx(((bad - good) / own, 1 / (1 + np.exp(-log_odds))))
 
 
+def test_short_junk_is_rejected_where_the_labels_show_that_a_few_bytes_tell(spark):
+    texts = [prose(random.Random(-n), 5 if n % 2 else 100) for n in range(3000, 3600)]
+    docs = docs_of(spark, [(n, text if n % 3 else shouted(text)) for n, text in enumerate(texts)])
+    classifier = CompressionClassifier.fit(docs, labels_of(spark, [(n, int(n % 3 > 0)) for n in range(450)]))
+    unseen = classifier.score(docs.where("doc_id >= 450 AND doc_id % 2 = 1")).collect()
+    assert np.mean([(row.score >= queries.GOOD_FROM) == (row.doc_id % 3 > 0) for row in unseen]) >= 0.9
+
+
 def test_a_failed_training_falls_back_only_on_text_that_fits_whole(monkeypatch):
     def fail(*arguments, **options):
         raise zstandard.ZstdError("stopped by the test")
