@@ -2,11 +2,14 @@ import random
 from itertools import pairwise, product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tallyglass.llm import queries
 from tallyglass.llm.chain_crf import N_FEATURES, ChainCrf, Chains
-from tallyglass.llm.toxicity import ToxicityTagger
+from tallyglass.llm.toxicity import ToxicityTagger, _chains
+from tallyglass.llm.training import Calibration
+from tallyglass.llm.words import split_words
 from tallyglass.session import local_table
 from tests.comparing import assert_same
 from tests.llm.corpus import LONG_TEXT, ODD_TEXTS, docs_of, prose, with_clashing
@@ -30,8 +33,8 @@ def labelled(spark):
     return docs_of(spark, enumerate(texts)), local_table(spark, labels, "doc_id long, label int")
 
 
-def tagging_probabilities(field, start, end):
-    emissions = field.emissions(CHAINS)[start:end]
+def tagging_probabilities(field, start, end, chains=CHAINS):
+    emissions = field.emissions(chains)[start:end]
     taggings = list(product((0, 1), repeat=end - start))
     weights = np.exp([emissions @ tags + sum(field.transitions[pair] for pair in pairwise(tags)) for tags in taggings])
     return dict(zip(taggings, weights / weights.sum(), strict=True))
@@ -45,6 +48,21 @@ def test_marginals_match_a_sum_over_all_taggings(field):
     np.testing.assert_allclose(field.marginals(CHAINS), np.concatenate(expected))
 
 
+def test_a_document_score_follows_from_a_sum_over_all_taggings(spark, field):
+    tagger = ToxicityTagger(field, Calibration(np.array([2.0]), -1.0))
+    for row in tagger.score(docs_of(spark, enumerate(["one", "the grobnik of a snarfle and more"]))).collect():
+        taggings = tagging_probabilities(field, 0, len(row.text.split()), _chains(split_words(pa.array([row.text]))))
+        marginals = sum(probability * np.array(tags) for tags, probability in taggings.items())
+        evidence = np.log(1 - np.log(np.prod(1 - 0.999 * marginals**2)))
+        assert (row.score, row.toxic_words) == pytest.approx((1 / (1 + np.exp(1 - 2 * evidence)), marginals.sum()))
+
+
+@pytest.mark.parametrize("threshold", [queries.TOXIC_FROM, queries.GOOD_FROM])
+def test_a_score_exactly_on_the_threshold_predicts_label_one(spark, threshold):
+    scores = local_table(spark, [(1, np.nextafter(threshold, 0)), (2, threshold)], "doc_id long, score double")
+    assert {row.doc_id: row.predicted for row in scores.select(*queries._verdict(threshold)).collect()} == {1: 0, 2: 1}
+
+
 def test_the_gradient_matches_finite_differences(field):
     tags = np.array([1, 1, 0, 1, 0, 0, 1, 0, 0])
 
