@@ -4,9 +4,9 @@
 2. Two similar sets share an n-gram within their short prefixes (Xiao et al., 2008). All sets that have it
    there form a block with the first of them, so a set moves once per block rather than once per n-gram.
 3. A block is cut into tiles of bounded size, each joined through a prefix tree by ``set_trie``.
-4. In blocks of several tiles, the sets still outside the block's largest component then meet all others.
-   A huge group of near copies therefore costs work in proportion to its size, and no link is lost.
-   A second huge group in the same block is tiled against all of it, and costs the square of its size.
+4. In blocks of several tiles, the components found so far then meet each other, so that no link is lost.
+   One that fills more than a tile is a family. It never meets itself, and meets another set only if all its
+   n-grams together overlap that set enough. Huge groups of near copies thus cost work in proportion to their size.
 """
 
 from __future__ import annotations
@@ -26,6 +26,7 @@ from tallyglass.llm.components import connected_components, with_root
 from tallyglass.llm.set_trie import OrderedSets, merge_similar, similar_sets
 from tallyglass.llm.shingle_sets import shingle_sets
 from tallyglass.llm.tables import each_below, with_summary, written
+from tallyglass.operators.joins import broadcast_if_small
 from tallyglass.session import materialize
 from tallyglass.tasks import Columns, map_groups
 
@@ -119,12 +120,41 @@ class JaccardJoin:
         return materialize(sized.join(ordered, "doc_id").withColumn("label", F.col("doc_id")))
 
     def _remaining_tiles(self, members: DataFrame) -> DataFrame:
-        """Tiles in which every stored set meets every other, unless both are in the largest component."""
-        sizes = members.groupBy("block", "label").count()
-        largest = materialize(sizes.groupBy("block").agg(F.max_by("label", "count").alias("largest")))
-        stored, outside = F.col("is_stored"), F.col("label") != F.col("largest")
-        meetings = {"outsiders": (stored, outside), "insiders": (stored & outside, ~outside)}
-        return self._grid(members.join(largest, "block"), **meetings)
+        """Tiles in which each family hosts the sets that might link to it, and those of no family meet each other."""
+        families = _lookup(
+            members.groupBy("block", F.col("label").alias("host"))
+            .agg(self._tile_count().alias("n_filled"), F.min("n_shingles").alias("smallest"))
+            .where(F.col("n_filled") > 1)
+            .select("block", "host", "smallest", F.struct("n_filled", "host").alias("rank"))
+        )
+        ranks = families.selectExpr("block", "host AS label", "rank AS own_rank")
+        ranked, is_single = members.join(ranks, ["block", "label"], "left"), F.col("own_rank").isNull()
+        hosts = ranked.withColumns({"host": F.col("own_rank.host"), "is_host": F.lit(True), "is_guest": is_single})
+        # Of two families, the larger is the host.
+        callers = ranked.join(families, "block").where(is_single | (F.col("own_rank") < F.col("rank")))
+        guests = members.join(self._within_reach(callers, hosts.where(~is_single)), ["block", "doc_id"])
+        parties = (
+            guests.withColumns({"is_host": F.lit(False), "is_guest": F.lit(True)})
+            .unionByName(hosts.drop("own_rank"))
+            .withColumn("block", F.struct("block", "host"))
+        )
+        stored, host, guest = F.col("is_stored"), F.col("is_host"), F.col("is_guest")
+        return self._grid(parties, guests=(stored & host, guest), hosts=(stored & ~host, ~guest))
+
+    def _within_reach(self, callers: DataFrame, hosts: DataFrame) -> DataFrame:
+        """The callers that would link to a family's smallest set, if that had every n-gram of the family."""
+        family, shingle = ["block", "host"], F.explode("shingles").alias("shingle")
+        called = hosts.join(_lookup(callers.select(*family).distinct()), family)
+        held = _lookup(called.select(*family, shingle).distinct())
+        share = self.threshold / (1 + self.threshold)
+        return _lookup(
+            callers.select(*family, "doc_id", (F.col("n_shingles") + F.col("smallest")).alias("both_sizes"), shingle)
+            .join(held, [*family, "shingle"])
+            .groupBy(*family, "doc_id", "both_sizes")
+            .count()
+            .where(F.col("count") * share.denominator >= F.col("both_sizes") * share.numerator)
+            .select(*family, "doc_id")
+        )
 
     def _grid(self, members: DataFrame, **meetings: tuple[Column, Column]) -> DataFrame:
         """Tiles for meetings of two conditions: the sets of the second probe all those of the first."""
@@ -138,8 +168,9 @@ class JaccardJoin:
         grid = [self._tile_count(stored).alias("n_rows"), self._tile_count(~stored).alias("n_columns")]
         own = F.pmod(F.xxhash64("doc_id"), F.when(stored, F.col("n_rows")).otherwise(F.col("n_columns")))
         cell = F.when(stored, F.array(own, "other")).otherwise(F.array("other", own))
+        shapes = cast.groupBy("block", "probes").agg(*grid).where(F.least("n_rows", "n_columns") > 0)
         return (
-            with_summary(cast, ["block", "probes"], *grid, having=F.least("n_rows", "n_columns") > 0)
+            cast.join(_lookup(shapes), ["block", "probes"])
             .withColumn("other", each_below(F.when(stored, F.col("n_columns")).otherwise(F.col("n_rows"))))
             .withColumns({"tile": F.struct("probes", cell.alias("cell")), "is_probing": ~stored})
         )
@@ -166,6 +197,12 @@ class JaccardJoin:
         return smaller, greater, similarities
 
 
+def _lookup(rows: DataFrame) -> DataFrame:
+    """Rows of a few numbers each, ready for a join: broadcast if they are few, and otherwise a plain shuffle."""
+    rows = materialize(rows)
+    return broadcast_if_small(rows, rows.count())
+
+
 def _map_tiles(tiles: DataFrame, join: Callable[[pa.Table], Columns], ddl: str) -> DataFrame:
     rows = tiles.select("block", "tile", "label", "n_shingles", "shingles", "is_stored", "is_probing")
     return map_groups(rows, ["block", "tile"], join, ddl)

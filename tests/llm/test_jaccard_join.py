@@ -82,6 +82,39 @@ def test_components_match_brute_force(spark, join):
     assert 10 < len({root for _, _, root in expected}) < 150
 
 
+def families(size):
+    """Two made-up families of near copies, alike enough to share a block but not to link."""
+    common = [f"common{n}" for n in range(88)]
+    texts = [[*common, *(f"{name}{n}" for n in range(12)), f"{name}-{copy}"] for name in "ab" for copy in range(size)]
+    return list(enumerate(map(" ".join, texts)))
+
+
+def test_families_in_one_block_are_tiled_in_proportion_to_their_size(spark, monkeypatch):
+    merge, n_tiled = JaccardJoin._merge_in_tiles, []
+
+    def counted(join, tiles):
+        n_tiled.append(tiles.count())
+        return merge(join, tiles)
+
+    monkeypatch.setattr(JaccardJoin, "_merge_in_tiles", counted)
+    rows, join = families(120), JaccardJoin(tile_sets=16)
+    result = rows_of(join.components(docs_of(spark, rows)))
+    assert result == brute_force(rows, join) and {root for _, _, root in result} == {0, 120}
+    assert len(rows) < sum(n_tiled) <= 2 * len(rows)
+
+
+def test_a_single_link_between_families_or_to_a_stranger_is_found(spark):
+    """Each link lies exactly on the threshold and on the family's bound, and only one of its ends is stored."""
+    core = list(range(7))
+    members = [(n, 0, [*core, 100 + n], n != 3) for n in range(6)]
+    members += [(n, 10, [*core, 103 if n == 12 else 100 + n], True) for n in range(10, 14)]
+    members += [(20, 20, [*core, 111], False), (21, 21, [*core, 200], True), (22, 22, [*core, 200], False)]
+    table = local_table(spark, members, "doc_id long, label long, shingles array<long>, is_stored boolean")
+    join = JaccardJoin(tile_sets=2)
+    tiles = join._remaining_tiles(table.selectExpr("*", "0L AS block", "8 AS weight", "9L AS n_shingles"))
+    assert rows_of(join._merge_in_tiles(tiles)) == [(10, 0), (20, 0), (22, 21)]
+
+
 def test_links_are_all_similar_pairs_of_distinct_sets(spark):
     rows, join = drifting_copies(0), JaccardJoin(3, tile_sets=10)
     sets = shingle_sets(rows, join)
