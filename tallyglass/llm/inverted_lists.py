@@ -1,19 +1,81 @@
-"""Dividing a vector space into lists around centroids, and finding out how many lists a search must probe."""
+"""Dividing a vector space into lists around centroids, and finding out how many lists a search must probe.
+
+One sample supports only so many centroids, so they are fitted in two levels. A first sample divides the space
+into coarse cells. Each cell's task then draws a sample of its own and fits the cell's share of the lists.
+"""
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from tallyglass.arrays import from_lists
+from tallyglass.llm.vectors import to_matrix
+from tallyglass.tasks import Columns, map_groups, map_partitions, with_computed
 
 _KMEANS_STEPS = 10
+_FEWEST_ROWS_PER_CENTROID = 16
+_AMPLE_ROWS_PER_CENTROID = 128
 _TRIAL_QUERIES = 500
 _DISTANCES_AT_ONCE = 1 << 21
 
 
+@dataclass(frozen=True)
+class ShuffledVectors:
+    """Each ``embedding`` with a random ``turn`` from 0 to 1. No sample has more than about ``sample_rows``."""
+
+    rows: DataFrame
+    n_rows: int
+    dimension: int
+    sample_rows: int
+
+    @classmethod
+    def of(cls, vectors: DataFrame, sample_values: int, seed: int) -> ShuffledVectors:
+        dimension, n_rows = vectors.agg(F.coalesce(F.max(F.size("embedding")), F.lit(1)), F.count("*")).first()
+        turn = F.xxhash64(F.lit(seed), "vec_id") / 2.0**64 + 0.5
+        rows = vectors.select("embedding", turn.alias("turn"))
+        return cls(rows, n_rows, dimension, max(1, sample_values // dimension))
+
+    def sample(self) -> np.ndarray:
+        """The first vectors in turn; or the origin, if there are none."""
+        if not self.n_rows:
+            return np.zeros((1, self.dimension))
+        # The filter spares each task from sending a whole sample of its own.
+        drawn = self._about(2 * self.sample_rows + 100).orderBy("turn").limit(self.sample_rows)
+        return to_matrix(drawn.toArrow()["embedding"], self.dimension)[0]
+
+    def centroids(self, sample: np.ndarray, n_lists: int) -> np.ndarray:
+        """About ``n_lists`` centroids; fewer where vectors are copies, or too few to support them."""
+        dimension, cells = self.dimension, fit_centroids(sample, math.isqrt(n_lists))
+        shares = np.bincount(nearest_rows(sample, cells, 1)[:, 0], minlength=len(cells)) / len(sample)
+
+        def place(embeddings: pa.Array) -> Columns:
+            cell = nearest_rows(to_matrix(embeddings, dimension)[0], cells, 1)[:, 0]
+            return cell, shares[cell]
+
+        def split(members: pa.Table) -> Columns:
+            cell, shuffled = members["cell"][0].as_py(), to_matrix(members.sort_by("turn")["embedding"], dimension)[0]
+            return [cell], [fit_centroids(shuffled, round(shares[cell] * n_lists)).ravel()]
+
+        drawn = self._about(_AMPLE_ROWS_PER_CENTROID * n_lists)
+        placed = with_computed(drawn, F.col("embedding"), place, "cell int, share double")
+        thinned = placed.where(F.col("turn") * F.col("share") * self.n_rows <= self.sample_rows)
+        fitted = map_groups(thinned, ["cell"], split, "cell int, centroids array<double>").toArrow().sort_by("cell")
+        return from_lists(fitted["centroids"])[0].reshape(-1, dimension) if len(fitted) else cells
+
+    def _about(self, n_first: int) -> DataFrame:
+        return self.rows.where(F.col("turn") * self.n_rows <= n_first)
+
+
 def nearest_rows(vectors: np.ndarray, others: np.ndarray, count: int) -> np.ndarray:
     """For each vector, the rows of the ``count`` nearest others, nearest first."""
-    squares = (others**2).sum(axis=1)
+    squares = np.einsum("ij,ij->i", others, others)
     parts = []
     for some in np.array_split(vectors, 1 + len(vectors) * len(others) // _DISTANCES_AT_ONCE):
         farness = squares - 2 * some @ others.T
@@ -21,9 +83,9 @@ def nearest_rows(vectors: np.ndarray, others: np.ndarray, count: int) -> np.ndar
     return np.concatenate(parts)
 
 
-def fit_centroids(shuffled: np.ndarray, n_lists: int) -> np.ndarray:
+def fit_centroids(shuffled: np.ndarray, n_wanted: int) -> np.ndarray:
     """Lloyd's k-means, starting from the first rows. Lists that run empty are given up."""
-    centroids = shuffled[:n_lists]
+    centroids = shuffled[: max(1, min(n_wanted, len(shuffled) // _FEWEST_ROWS_PER_CENTROID))]
     for _ in range(_KMEANS_STEPS):
         lists = nearest_rows(shuffled, centroids, 1)[:, 0]
         sizes = np.bincount(lists)
@@ -32,11 +94,46 @@ def fit_centroids(shuffled: np.ndarray, n_lists: int) -> np.ndarray:
     return centroids
 
 
-def probes_for_recall(shuffled: np.ndarray, centroids: np.ndarray, k: int, recall: float) -> int:
-    """How many lists hold that share of the true ``k`` nearest, by brute force within the sample."""
-    trials = shuffled[-_TRIAL_QUERIES:]
-    neighbours = nearest_rows(trials, shuffled, k + 1)[:, 1:]
-    lists = nearest_rows(shuffled, centroids, 1)[:, 0]
-    turn_of_list = nearest_rows(trials, centroids, len(centroids)).argsort(axis=1)
-    turns = np.take_along_axis(turn_of_list, lists[neighbours], axis=1)
+def distance_floors(query: np.ndarray, home: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """For each of the ``others`` centroids, a distance from ``query`` within which its list has no vector.
+
+    A list's vectors all lie on its own side of the plane halfway between its centroid and ``home``.
+    """
+    steps = others - home
+    lengths = np.linalg.norm(steps, axis=1)
+    rounding = 1e-12 * (query @ query + home @ home + lengths**2)
+    beyond = (lengths**2 / 2 - steps @ (query - home) - rounding).clip(min=0)
+    return np.divide(beyond, lengths, out=np.zeros_like(beyond), where=lengths > 0)
+
+
+def probes_for_recall(listed: DataFrame, sample: np.ndarray, centroids: np.ndarray, k: int, recall: float) -> int:
+    """How many lists hold that share of the true ``k`` nearest of some trial queries from the sample.
+
+    The trials are compared with every ``embedding``, since neighbours within a sample lie further apart
+    than the true ones and would ask for ever more needless probes as the corpus grows.
+    """
+    trials = sample[-_TRIAL_QUERIES:]
+    ddl = "trial int, list int, farness double"
+    near = map_partitions(listed.select("embedding", "list"), lambda batches: _nearest_lists(batches, trials, k), ddl)
+    rank = F.row_number().over(Window.partitionBy("trial").orderBy("farness", "list"))
+    # A trial's very nearest is itself.
+    found = near.withColumn("rank", rank).where(F.col("rank").between(2, k + 1)).toArrow()
+    trial, lists = found["trial"].to_numpy(), found["list"].to_numpy()
+    turns = np.empty(len(found))
+    for number, query in enumerate(trials):
+        turn_of_list = nearest_rows(query[None], centroids, len(centroids))[0].argsort()
+        turns[trial == number] = turn_of_list[lists[trial == number]]
     return math.ceil(np.quantile(turns, recall)) + 1 if turns.size else 1
+
+
+def _nearest_lists(batches: Iterator[pa.RecordBatch], trials: np.ndarray, k: int) -> Iterator[Columns]:
+    """The lists of each trial's k + 1 nearest in one partition."""
+    farness, lists = np.empty((len(trials), 0)), np.empty((len(trials), 0), np.int32)
+    step = max(1, _DISTANCES_AT_ONCE // max(trials.shape))
+    for some in (batch.slice(first, step) for batch in batches for first in range(0, len(batch), step)):
+        vectors = to_matrix(some["embedding"], trials.shape[1])[0]
+        farness = np.hstack([farness, (vectors**2).sum(axis=1) - 2 * trials @ vectors.T])
+        lists = np.hstack([lists, np.tile(some["list"].to_numpy(), (len(trials), 1))])
+        best = farness.argpartition(min(k, farness.shape[1] - 1), axis=1)[:, : k + 1]
+        farness, lists = (np.take_along_axis(values, best, axis=1) for values in (farness, lists))
+    yield np.arange(len(trials)).repeat(lists.shape[1]), lists.ravel(), farness.ravel()

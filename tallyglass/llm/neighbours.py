@@ -1,9 +1,9 @@
 """Approximate nearest neighbours by Euclidean distance.
 
 The index keeps every vector in the list of its nearest centroid, randomly rotated and laid out in blocks
-of columns. A search first scans each query's nearest lists, which bounds its k-th distance. Within its
-other probed lists, ``dimension_scan`` then abandons most candidates on that bound. The few survivors are
-measured exactly, on the original vectors.
+of columns. A search first scans each query's nearest lists, which bounds its k-th distance. Probed lists that
+lie wholly beyond that bound are skipped, and within the others ``dimension_scan`` abandons most candidates on
+it. The few survivors are measured exactly, on the original vectors.
 """
 
 from __future__ import annotations
@@ -19,30 +19,32 @@ from pyspark.sql import functions as F
 
 from tallyglass.arrays import from_lists
 from tallyglass.llm.dimension_scan import nearest_pairs, squared_distances, surviving_pairs
-from tallyglass.llm.inverted_lists import fit_centroids, nearest_rows, probes_for_recall
+from tallyglass.llm.inverted_lists import ShuffledVectors, distance_floors, nearest_rows, probes_for_recall
 from tallyglass.llm.tables import each_below, written
 from tallyglass.llm.vectors import to_matrix
 from tallyglass.operators.joins import broadcast_if_small
 from tallyglass.session import local_table, materialize
 from tallyglass.tasks import Columns, map_groups, with_computed
 
-_SAMPLE_ROWS_PER_LIST = 16
 _QUERIES_AT_ONCE = 128
+_ROUTES_AT_ONCE = 1 << 21
 
 
 @dataclass(frozen=True)
 class IndexSettings:
     """How an index is fitted and laid out.
 
-    Centroids, and the number of probes that reaches ``recall``, are fitted on a sample of at most
-    ``sample_values`` numbers. ``margin`` sets the tests' significance: 2.1 is about three standard
-    deviations. A task compares about ``tile_rows`` vectors with as many queries, so a crowded list is
-    spread over many tasks.
+    An index of n vectors has about the square root of n lists, as long as their centroids, which are
+    broadcast, stay within about ``centroid_values`` numbers. They are fitted on samples of about
+    ``sample_values`` numbers each. The number of probes is the one that reaches ``recall`` in a trial against
+    all vectors. ``margin`` sets the tests' significance: 2.1 is about three standard deviations. A task
+    compares about ``tile_rows`` vectors with as many queries, so a crowded list is spread over many tasks.
     """
 
     k: int = 10
     recall: float = 0.98
     sample_values: int = 2_000_000
+    centroid_values: int = 16_000_000
     block_columns: int = 16
     margin: float = 2.1
     tile_rows: int = 4096
@@ -51,19 +53,11 @@ class IndexSettings:
 
 @dataclass(frozen=True)
 class _Space:
-    """What every task needs to know. Its size is bounded by the sample's and by the dimension."""
+    """What every task needs to know. Its size is bounded by ``centroid_values`` and by the dimension."""
 
     settings: IndexSettings
     rotation: np.ndarray
     centroids: np.ndarray
-    n_probes: int
-
-    @classmethod
-    def fit(cls, sample: np.ndarray, n_vectors: int, settings: IndexSettings) -> _Space:
-        n_lists = max(1, min(math.isqrt(n_vectors), len(sample) // _SAMPLE_ROWS_PER_LIST))
-        centroids = fit_centroids(sample, n_lists)
-        rotation, _ = np.linalg.qr(np.random.default_rng(settings.seed).normal(size=(sample.shape[1],) * 2))
-        return cls(settings, rotation, centroids, probes_for_recall(sample, centroids, settings.k, settings.recall))
 
     def matrix(self, embeddings: pa.Array | pa.ChunkedArray) -> np.ndarray:
         return to_matrix(embeddings, len(self.rotation))[0]
@@ -82,15 +76,17 @@ class _Space:
         keys = ([rows[name][0].as_py()] for name in ("list", "part"))
         return *keys, [rows["vec_id"].to_numpy()], [blocks], [vectors.ravel()]
 
-    def route(self, embeddings: pa.Array, list_sizes: np.ndarray) -> Columns:
-        """Each query's nearest lists, until they hold more than k vectors, and its other probes."""
-        queries, nearest, further = self.matrix(embeddings), [], []
-        for first in range(0, len(queries), _QUERIES_AT_ONCE):
-            for lists in nearest_rows(queries[first : first + _QUERIES_AT_ONCE], self.centroids, len(list_sizes)):
+    def route(self, embeddings: pa.Array, list_sizes: np.ndarray, n_probes: int) -> Columns:
+        """Each query's nearest lists, until they hold more than k vectors; its other probes, and their floors."""
+        nearest, further, floors = [], [], []
+        queries = self.matrix(embeddings)
+        for some in np.array_split(queries, 1 + len(queries) * len(list_sizes) // _ROUTES_AT_ONCE):
+            for query, lists in zip(some, nearest_rows(some, self.centroids, len(list_sizes)), strict=True):
                 n_nearest = np.searchsorted(list_sizes[lists].cumsum(), self.settings.k + 1) + 1
                 nearest.append(lists[:n_nearest].astype(np.int32))
-                further.append(lists[n_nearest : self.n_probes].astype(np.int32))
-        return nearest, further
+                further.append(lists[n_nearest:n_probes].astype(np.int32))
+                floors.append(distance_floors(query, self.centroids[lists[0]], self.centroids[further[-1]]))
+        return nearest, further, floors
 
     def scan(self, tile: pa.Table) -> Columns:
         """Each query's nearest within its radius, in a tile of some queries and one part of a list."""
@@ -126,24 +122,29 @@ class VectorIndex:
 
     space: Broadcast[_Space]
     list_sizes: np.ndarray
+    n_probes: int
     parts: DataFrame
 
     @classmethod
     def build(cls, rows: DataFrame, settings: IndexSettings = IndexSettings()) -> VectorIndex:
         vectors = materialize(_usable(rows))
-        dimension, n_vectors = vectors.agg(F.coalesce(F.max(F.size("embedding")), F.lit(1)), F.count("*")).first()
-        sample = _sample(vectors, dimension, n_vectors, settings)
-        space = rows.sparkSession.sparkContext.broadcast(_Space.fit(sample, n_vectors, settings))
+        shuffled = ShuffledVectors.of(vectors, settings.sample_values, settings.seed)
+        n_lists = min(math.isqrt(shuffled.n_rows), settings.centroid_values // shuffled.dimension)
+        sample = shuffled.sample()
+        centroids = shuffled.centroids(sample, n_lists)
+        rotation, _ = np.linalg.qr(np.random.default_rng(settings.seed).normal(size=(shuffled.dimension,) * 2))
+        space = rows.sparkSession.sparkContext.broadcast(_Space(settings, rotation, centroids))
 
         listed = materialize(with_computed(vectors, F.col("embedding"), lambda v: space.value.assign(v), "list int"))
-        list_sizes = np.zeros(len(space.value.centroids), np.int64)
+        n_probes = probes_for_recall(listed, sample, centroids, settings.k, settings.recall)
+        list_sizes = np.zeros(len(centroids), np.int64)
         for number, size in listed.groupBy("list").count().collect():
             list_sizes[number] = size
         part = F.pmod(F.xxhash64("vec_id"), "n_parts")
         split = _with_part_count(listed, list_sizes, settings).withColumn("part", part)
         ddl = "list int, part long, ids array<long>, blocks array<array<double>>, vectors array<double>"
         parts = map_groups(split, ["list", "part"], lambda members: space.value.lay_out(members), ddl)
-        return cls(space, list_sizes, written(parts))
+        return cls(space, list_sizes, n_probes, written(parts))
 
     def search(self, queries: DataFrame) -> DataFrame:
         """Each query's k nearest found, other than its own id: query_id, rank from 1, vec_id and score.
@@ -151,13 +152,16 @@ class VectorIndex:
         The score is the exact distance, and ties go to the smaller ``vec_id``. If the index holds no
         more than k others, all are returned.
         """
-        space, sizes = self.space, self.list_sizes
+        space, sizes, n_probes = self.space, self.list_sizes, self.n_probes
         asking = _usable(queries).where(F.lit(bool(sizes.any()))).toDF("query_id", "embedding")
-        ddl = "nearest array<int>, further array<int>"
-        routed = materialize(with_computed(asking, F.col("embedding"), lambda v: space.value.route(v, sizes), ddl))
+        ddl = "nearest array<int>, further array<int>, floors array<double>"
+        routes = with_computed(asking, F.col("embedding"), lambda v: space.value.route(v, sizes, n_probes), ddl)
+        routed = materialize(routes)
         close = materialize(self._best(self._probe(routed.withColumn("radius", F.lit(math.inf)), "nearest")))
         radii = close.groupBy("query_id").agg(F.max("score").alias("radius"))
-        return self._best(close.drop("rank").union(self._probe(routed.join(radii, "query_id"), "further")))
+        in_reach = F.filter("further", lambda _, place: F.get("floors", place) <= F.col("radius"))
+        bounded = routed.join(radii, "query_id").withColumn("in_reach", in_reach)
+        return self._best(close.drop("rank").union(self._probe(bounded, "in_reach")))
 
     def _probe(self, queries: DataFrame, lists: str) -> DataFrame:
         """Bring each part of a list together with each block of the queries that probe it."""
@@ -187,17 +191,6 @@ def _usable(rows: DataFrame) -> DataFrame:
     return rows.where(is_usable).groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
 
 
-def _sample(vectors: DataFrame, dimension: int, n_vectors: int, settings: IndexSettings) -> np.ndarray:
-    """The vectors whose ids hash lowest, in that order; or the origin, if there are none."""
-    if not n_vectors:
-        return np.zeros((1, dimension))
-    n_rows = max(1, settings.sample_values // dimension)
-    turn = F.xxhash64(F.lit(settings.seed), "vec_id") / 2.0**64 + 0.5
-    # The filter spares each task from sending a whole sample of its own.
-    drawn = vectors.where(turn <= (2 * n_rows + 100) / n_vectors).orderBy(turn).limit(n_rows)
-    return to_matrix(drawn.toArrow()["embedding"], dimension)[0]
-
-
 def _with_part_count(rows: DataFrame, list_sizes: np.ndarray, settings: IndexSettings) -> DataFrame:
     counts = [(number, math.ceil(size / settings.tile_rows)) for number, size in enumerate(list_sizes) if size]
     by_list = local_table(rows.sparkSession, counts, "list int, n_parts long")

@@ -5,6 +5,7 @@ import pytest
 
 from tallyglass.llm import queries
 from tallyglass.llm.dimension_scan import surviving_pairs
+from tallyglass.llm.inverted_lists import distance_floors, nearest_rows
 from tallyglass.llm.neighbours import IndexSettings, VectorIndex
 from tallyglass.session import local_table
 from tests.comparing import rows_of
@@ -56,12 +57,36 @@ def test_clustered_vectors_need_few_probes_and_a_crowd_of_copies_is_split(spark)
     index = VectorIndex.build(table, IndexSettings(tile_rows=20, sample_values=40 * 800))
     found = rows_of(index.search(table.where("vec_id % 20 = 0")))
 
-    assert index.list_sizes.sum() == 1500 and index.space.value.n_probes <= len(index.list_sizes) / 3
+    assert index.list_sizes.sum() == 1500 and index.n_probes <= len(index.list_sizes) / 3
     assert index.parts.selectExpr("max(size(ids))").first()[0] < 50
     assert recall(found, brute_force(vectors, range(0, 1500, 20))) >= 0.95
     assert found[:10] == [(0, rank, 3 * rank, 0.0) for rank in range(1, 11)]
 
 
+def test_lists_grow_beyond_what_one_sample_supports_and_a_smaller_share_is_probed(spark):
+    points = np.random.default_rng(2).normal(size=(14_400, 4))
+    # 400 rows a sample, which is enough for 25 centroids.
+    settings = IndexSettings(sample_values=4 * 400)
+    vectors = dict(enumerate(points.tolist()))
+    table = table_of(spark, vectors.items())
+    small, large = (VectorIndex.build(rows, settings) for rows in (table.where("vec_id < 900"), table))
+
+    assert 24 <= len(small.list_sizes) <= 36 and 108 <= len(large.list_sizes) <= 132
+    assert large.n_probes / len(large.list_sizes) < small.n_probes / len(small.list_sizes) / 2
+    found = rows_of(large.search(table.where("vec_id % 400 = 0")))
+    assert recall(found, brute_force(vectors, range(0, len(points), 400))) >= 0.95
+
+
+def test_no_vector_of_a_list_lies_within_its_floor():
+    rng = np.random.default_rng(3)
+    points, centroids = rng.normal(size=(5000, 3)), rng.normal(size=(30, 3))
+    lists = nearest_rows(points, centroids, 1)[:, 0]
+    for query, home in zip(points[:50], lists, strict=False):
+        floors, distances = distance_floors(query, centroids[home], centroids), np.linalg.norm(points - query, axis=1)
+        assert (floors[lists] <= distances).all() and floors[home] == 0
+        assert (floors > np.sort(distances)[10]).mean() > 0.5
+
+
 def test_unusable_vectors_take_no_part_and_few_candidates_are_all_returned(spark):
     usable = {1: [1, 0, 0], 2: [0, 1, 0], 3: [0, 0, 1], 4: [3e38, -3e38, 1e-40], -5: [1, 0, 0]}
     broken = [None, [], [0, 0, -0.0], [1, None, 0], [1, math.nan, 0], [1, -math.inf, 0]]
