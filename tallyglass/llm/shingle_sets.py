@@ -17,9 +17,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyglass.arrays import bounds_of, differs_from_previous, from_lists, group_by, ranges, scramble, to_lists
+from tallyglass.llm.parcels import map_parcels
 from tallyglass.llm.tables import shard_count
 from tallyglass.llm.words import split_words, whole_text
-from tallyglass.tasks import Columns, map_groups, map_slices
+from tallyglass.tasks import Columns, map_groups
 
 _PARCELS = (
     "shard long, shingles array<long>, is_shared array<boolean>, owners array<long>, n_owned array<int>, "
@@ -70,7 +71,7 @@ def shingle_sets(docs: DataFrame, width: int) -> DataFrame:
     """
     n_shards = shard_count(docs)
     texts = docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long"), whole_text())
-    sent = map_slices(texts, "text", lambda batch: _send(batch, width, n_shards), _PARCELS)
+    sent = map_parcels(texts, lambda batch: _send(batch, width, n_shards), _PARCELS, n_shards)
     returned = map_groups(sent, ["shard"], lambda parcels: _return_shared(parcels, n_shards), _PARCELS)
     return map_groups(returned, ["shard"], _gather, "doc_id long, n_shingles long, shared array<long>")
 
