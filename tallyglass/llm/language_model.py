@@ -10,7 +10,7 @@ Tokens are the words of a text, with A-Z in lower case, and then one end token.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -28,7 +28,6 @@ from tallyglass.tasks import Columns, map_groups, map_slices, map_sorted
 
 BROADCAST_BYTES = 160 << 20
 
-_SCORES = "doc_id long, n_tokens long, score double"
 _PARCELS = "shard int, tokens array<long>, token_counts array<int>, fingerprints array<int>, counts array<int>"
 # Stand-ins for the hashes of the end token, and of what lies before a text.
 _END, _START = scramble(np.array([1, 2]))
@@ -77,6 +76,17 @@ class Smoothing:
         return np.minimum(probabilities, 1)
 
 
+@dataclass(frozen=True)
+class TokenMeasures:
+    """Further columns for each text, as DDL ``fields``. ``compute`` gets them from what ``tokens_of`` returns."""
+
+    fields: tuple[str, ...]
+    compute: Callable[[np.ndarray, np.ndarray], Columns]
+
+
+NO_MEASURES = TokenMeasures((), lambda tokens, bounds: ())
+
+
 @dataclass(frozen=True)
 class BloomLanguageModel:
     """``shards`` has each shard's ``bits``, and its ``tokens`` with their exact ``counts``."""
@@ -110,21 +120,25 @@ class BloomLanguageModel:
         return self.shards.select(F.inline(F.arrays_zip("tokens", "counts"))).toDF("token", "count")
 
     def score(
-        self, docs: DataFrame, smoothing: Smoothing = Smoothing(), broadcast_bytes: int = BROADCAST_BYTES
+        self,
+        docs: DataFrame,
+        smoothing: Smoothing = Smoothing(),
+        broadcast_bytes: int = BROADCAST_BYTES,
+        beside: TokenMeasures = NO_MEASURES,
     ) -> DataFrame:
         """For each row: ``doc_id``, ``n_tokens`` and ``score``, the log10 probability of its whole text.
 
         A null text is an empty one. Rows are scored alone, whatever their ids, so repeated rows give
         repeated results. Other columns are ignored, and an empty table stays empty. A model of no
-        texts finds every text certain.
+        texts finds every text certain. The columns of ``beside`` follow, computed from the same tokens.
         """
-        scorer = _Scorer(self.order, self.n_shards, self.unigram_total, smoothing)
+        scorer = _Scorer(self.order, self.n_shards, self.unigram_total, smoothing, beside)
         texts = docs.select("doc_id", whole_text())
         if self.filter_bytes > broadcast_bytes:
             return self._score_by_shard(texts, scorer)
         bits = CountFilter.of_shards(dict(self.shards.select("shard", "bits").toLocalIterator(True)), self.n_shards)
         shared = docs.sparkSession.sparkContext.broadcast(bits)
-        return map_slices(texts, "text", lambda batch: scorer.probe_and_score(batch, shared.value), _SCORES)
+        return map_slices(texts, "text", lambda batch: scorer.probe_and_score(batch, shared.value), scorer.ddl)
 
     def _score_by_shard(self, texts: DataFrame, scorer: _Scorer) -> DataFrame:
         """Each slice of texts asks each shard about its distinct n-grams, so no n-gram is a hot key.
@@ -139,7 +153,7 @@ class BloomLanguageModel:
         answers = map_sorted(meeting, ["shard"], ["slice"], _answer, "slice long, shard int, levels array<byte>")
         in_order = F.flatten(F.sort_array(F.collect_list(F.struct("shard", "levels")))["levels"])
         answered = slices.join(answers.groupBy("slice").agg(in_order.alias("levels")), "slice")
-        return map_slices(answered, "rows", scorer.score_answered, _SCORES)
+        return map_slices(answered, "rows", scorer.score_answered, scorer.ddl)
 
 
 @dataclass(frozen=True)
@@ -148,6 +162,11 @@ class _Scorer:
     n_shards: int
     unigram_total: int
     smoothing: Smoothing
+    beside: TokenMeasures
+
+    @property
+    def ddl(self) -> str:
+        return ", ".join(["doc_id long", "n_tokens long", "score double", *self.beside.fields])
 
     def probe_and_score(self, batch: pa.RecordBatch, bits: CountFilter) -> Iterator[Columns]:
         """A quarter of a slice at a time, since the worker also holds the whole filter."""
@@ -156,7 +175,7 @@ class _Scorer:
             rows = batch.slice(first, n_at_once)
             ngrams, bounds = ngrams_of(rows["text"], self.order)
             keys, codes = _distinct(ngrams)
-            yield self._scores(rows["doc_id"], bits.levels(keys)[codes], bounds)
+            yield self._scores(rows["doc_id"], ngrams[0], bits.levels(keys)[codes], bounds)
 
     def ask(self, slices: pa.RecordBatch) -> Iterator[Columns]:
         for row in slices.to_struct_array():
@@ -172,12 +191,12 @@ class _Scorer:
             keys, codes = _distinct(ngrams)
             levels = np.empty(len(keys), np.int8)
             levels[group_by(shard_of(keys, self.n_shards))[1]] = row["levels"].values.to_numpy()
-            yield self._scores(rows["doc_id"], levels[codes], bounds)
+            yield self._scores(rows["doc_id"], ngrams[0], levels[codes], bounds)
 
-    def _scores(self, doc_ids: pa.Array, levels: np.ndarray, bounds: np.ndarray) -> Columns:
+    def _scores(self, doc_ids: pa.Array, tokens: np.ndarray, levels: np.ndarray, bounds: np.ndarray) -> Columns:
         counts = LEVEL_COUNTS[levels].reshape(self.order, -1)
         probabilities = self.smoothing.probabilities(counts, bounds, self.unigram_total)
-        return doc_ids, np.diff(bounds), sums(np.log10(probabilities), bounds)
+        return doc_ids, np.diff(bounds), sums(np.log10(probabilities), bounds), *self.beside.compute(tokens, bounds)
 
 
 def _distinct(ngrams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -20,7 +20,7 @@ from tallyglass.llm.sentence_pieces import PieceModel
 from tallyglass.llm.tables import written
 from tallyglass.llm.tokenizing import DocumentEncoder, cut_into_pieces
 from tallyglass.llm.toxicity import ToxicityTagger
-from tallyglass.llm.unigram_baseline import unigram_scores
+from tallyglass.llm.unigram_baseline import scores_with_baseline
 from tallyglass.llm.whitening import FixedPoint, Whitening, identity_error
 
 SEQUENCE_TOKENS = 2048
@@ -84,8 +84,7 @@ def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     model = BloomLanguageModel.fit(docs.where(~held_out))
     figures = [F.sum(name).alias(name) for name in ("n_tokens", "n_known", "base_score", "score")]
     return (
-        model.score(docs)
-        .unionByName(unigram_scores(docs, model), allowMissingColumns=True)
+        scores_with_baseline(docs, model)
         .groupBy("doc_id")
         .agg(*figures)
         .withColumns({"held_out": held_out, "train_tokens": F.lit(model.n_tokens).cast("long")})

@@ -7,43 +7,55 @@ a join.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyglass.arrays import bounds_of, sums, to_lists
-from tallyglass.llm.language_model import BloomLanguageModel, tokens_of
+from tallyglass.llm.language_model import BROADCAST_BYTES, BloomLanguageModel, TokenMeasures
 from tallyglass.llm.tables import written
-from tallyglass.llm.words import whole_text
-from tallyglass.tasks import Columns, map_slices
+from tallyglass.tasks import Columns
 
 COMMON_TOKENS = 3_000_000
 
 
-def unigram_scores(docs: DataFrame, model: BloomLanguageModel, n_common: int = COMMON_TOKENS) -> DataFrame:
-    """For each row: ``doc_id``, ``n_known`` (tokens seen in training) and ``base_score``, a log10 probability.
+@dataclass(frozen=True)
+class _CommonTokens:
+    """Sorted token hashes, with the log10 of each one's count plus one."""
+
+    hashes: np.ndarray
+    logs: np.ndarray
+
+    def measure(self, tokens: np.ndarray, bounds: np.ndarray) -> Columns:
+        """Each text's sum over its common tokens, and its other tokens."""
+        encoded = pa.array(tokens).dictionary_encode()
+        distinct = encoded.dictionary.to_numpy()
+        places, logs = np.searchsorted(self.hashes, distinct), np.zeros(len(distinct))
+        is_common = np.searchsorted(self.hashes, distinct, "right") > places
+        logs[is_common] = self.logs[places[is_common]]
+        codes = encoded.indices.to_numpy()
+        is_rare = ~is_common[codes]
+        return sums(logs[codes], bounds), to_lists(tokens[is_rare], bounds_of(is_rare)[bounds])
+
+
+def scores_with_baseline(
+    docs: DataFrame, model: BloomLanguageModel, n_common: int = COMMON_TOKENS, broadcast_bytes: int = BROADCAST_BYTES
+) -> DataFrame:
+    """The rows of ``model.score``, with ``n_known`` (tokens seen in training) and ``base_score``, a log10 probability.
 
     A null text is an empty one, and texts are scored whole. Rows are scored alone, whatever their ids,
     so repeated rows give repeated results. Other columns are ignored, and an empty table stays empty.
     """
     vocabulary = model.vocabulary()
-    commonest = vocabulary.where(F.col("count") * float(n_common) > model.n_tokens).toArrow()
+    commonest = vocabulary.where(F.col("count") * float(n_common) > model.n_tokens).toArrow().sort_by("token")
     common = docs.sparkSession.sparkContext.broadcast(
-        pd.Series(np.log10(commonest["count"].to_numpy() + 1), commonest["token"].to_numpy())
+        _CommonTokens(commonest["token"].to_numpy(), np.log10(commonest["count"].to_numpy() + 1))
     )
-
-    def score_common(batch: pa.RecordBatch) -> Iterator[Columns]:
-        tokens, bounds = tokens_of(batch["text"])
-        logs = common.value.reindex(tokens, fill_value=0.0).to_numpy()
-        rare = to_lists(tokens[logs == 0], bounds_of(logs == 0)[bounds])
-        yield batch["doc_id"], np.diff(bounds), sums(logs, bounds), rare
-
-    ddl = "doc_id long, n_tokens long, common_logs double, rare array<long>"
-    scored = map_slices(docs.select("doc_id", whole_text()), "text", score_common, ddl)
+    measures = TokenMeasures(("common_logs double", "rare array<long>"), lambda *texts: common.value.measure(*texts))
+    scored = model.score(docs, broadcast_bytes=broadcast_bytes, beside=measures)
     rows = written(scored.withColumns({"row": F.monotonically_increasing_id(), "n_rare": F.size("rare")}))
     known_rare = (
         rows.select("row", F.explode("rare").alias("token"))
@@ -57,6 +69,8 @@ def unigram_scores(docs: DataFrame, model: BloomLanguageModel, n_common: int = C
         .fillna(0, ["n_known_rare", "rare_logs"])
         .select(
             "doc_id",
+            "n_tokens",
+            "score",
             (F.col("n_tokens") - F.col("n_rare") + F.col("n_known_rare")).alias("n_known"),
             (F.col("common_logs") + F.col("rare_logs") - divisors).alias("base_score"),
         )

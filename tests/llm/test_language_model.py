@@ -8,7 +8,7 @@ import pytest
 from tallyglass.llm import queries, queries_sql
 from tallyglass.llm.count_filter import LEVEL_COUNTS, LEVEL_FLOORS, CountFilter, build_shard, fingerprint_of
 from tallyglass.llm.language_model import BloomLanguageModel, Smoothing
-from tallyglass.llm.unigram_baseline import unigram_scores
+from tallyglass.llm.unigram_baseline import scores_with_baseline
 from tests.comparing import assert_same, rows_of, run_sql
 from tests.llm.corpus import LONG_TEXT, ODD_TEXTS, docs_of, with_clashing, words_of
 
@@ -77,9 +77,10 @@ def test_scores_match_brute_force_and_prefer_the_learnt_word_order(spark, trigra
 def test_a_filter_too_large_to_broadcast_gives_the_same_scores(spark, trigrams):
     rows = [*enumerate(SCORED), (None, "w1 w2"), (0, SCORED[0])]
     docs = with_clashing(docs_of(spark, rows), "score", "slice", "n_tokens")
-    by_broadcast = trigrams.score(docs).toArrow()
+    by_broadcast = scores_with_baseline(docs, trigrams).toArrow()
     assert by_broadcast.num_rows == len(rows)
-    assert_same(trigrams.score(docs, broadcast_bytes=0), by_broadcast)
+    assert_same(trigrams.score(docs), by_broadcast.select(["doc_id", "n_tokens", "score"]))
+    assert_same(scores_with_baseline(docs, trigrams, broadcast_bytes=0), by_broadcast)
 
 
 @pytest.mark.parametrize("n_common", [0, 100, 10**6])
@@ -95,14 +96,15 @@ def test_the_baseline_is_exact_however_many_tokens_are_broadcast(spark, trigrams
         for doc_id, text in rows
     ]
     assert trigrams.unigram_total == counts.total() + len(counts) + 1
-    assert rows_of(unigram_scores(with_clashing(docs_of(spark, rows), "row", "rare"), trigrams, n_common)) == expected
+    scores = scores_with_baseline(with_clashing(docs_of(spark, rows), "row", "rare"), trigrams, n_common)
+    assert rows_of(scores.select("doc_id", "n_known", "base_score")) == expected
 
 
 def test_a_model_of_nothing_and_a_table_of_nothing(spark):
     nothing = docs_of(spark, [])
     model = BloomLanguageModel.fit(nothing)
     assert rows_of(model.score(docs_of(spark, [(1, "a b")]))) == [(1, 3, 0.0)]
-    assert model.score(nothing).count() == unigram_scores(nothing, model).count() == 0
+    assert model.score(nothing).count() == scores_with_baseline(nothing, model).count() == 0
 
 
 def test_query_learns_from_rows_without_an_id_and_adds_up_those_that_share_one(spark, tmp_path):
