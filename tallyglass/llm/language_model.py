@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from tallyglass.arrays import from_lists, group_by, scramble, sums, to_lists
 from tallyglass.llm.count_filter import LEVEL_COUNTS, CountFilter, build_shard, fingerprint_of, shard_of
 from tallyglass.llm.parcels import map_parcels
-from tallyglass.llm.tables import shard_count, written
+from tallyglass.llm.tables import shard_count, written, written_and_released
 from tallyglass.llm.words import split_words, whole_text
 from tallyglass.tasks import Columns, map_groups, map_slices, map_sorted
 
@@ -105,7 +105,7 @@ class BloomLanguageModel:
         n_shards = shard_count(docs)
         parcels = map_parcels(texts, lambda batch: _count_slice(batch["text"], order, n_shards), _PARCELS, n_shards)
         ddl = "shard int, bits binary, tokens array<long>, counts array<long>"
-        shards = written(map_groups(parcels, ["shard"], _build, ddl))
+        shards = written_and_released(map_groups(parcels, ["shard"], _build, ddl))
         n_tokens = F.aggregate("counts", F.lit(0).cast("long"), lambda so_far, count: so_far + count)
         totals = shards.agg(F.sum(n_tokens), F.sum(F.size("counts")), F.sum(F.length("bits"))).first()
         return cls(shards, n_shards, order, *(total or 0 for total in totals))

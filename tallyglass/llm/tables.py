@@ -13,6 +13,8 @@ from tallyglass.session import materialize, new_run_folder, shuffle_width
 # The n-grams of this much text take about a hundred megabytes while a task sorts them.
 TEXT_BYTES_PER_SHARD = 8 << 20
 
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def written(rows: DataFrame) -> DataFrame:
     """``rows`` as a new Parquet table in the shared folder. Unlike a checkpoint, it is read by column."""
@@ -21,6 +23,17 @@ def written(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+def written_and_released(rows: DataFrame) -> DataFrame:
+    """As ``written``, and Spark frees the write's own shuffles at once instead of at some later garbage collection."""
+    settings = rows.sparkSession.conf
+    usual = settings.get(SHUFFLE_CLEANUP_SETTING, "false")
+    settings.set(SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        return written(rows)
+    finally:
+        settings.set(SHUFFLE_CLEANUP_SETTING, usual)
+
+
 def with_summary(rows: DataFrame, keys: Sequence[str], *aggregates: Column, having: Column | None = None) -> DataFrame:
     """Give rows the aggregates of their group, keeping the groups that meet ``having``.
 

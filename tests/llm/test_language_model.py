@@ -1,5 +1,6 @@
 import math
 import random
+import time
 from collections import Counter
 
 import numpy as np
@@ -8,6 +9,7 @@ import pytest
 from tallyglass.llm import queries, queries_sql
 from tallyglass.llm.count_filter import LEVEL_COUNTS, LEVEL_FLOORS, CountFilter, build_shard, fingerprint_of
 from tallyglass.llm.language_model import BloomLanguageModel, Smoothing
+from tallyglass.llm.tables import SHUFFLE_CLEANUP_SETTING, written_and_released
 from tallyglass.llm.unigram_baseline import scores_with_baseline
 from tests.comparing import assert_same, rows_of, run_sql
 from tests.llm.corpus import LONG_TEXT, ODD_TEXTS, docs_of, with_clashing, words_of
@@ -83,6 +85,21 @@ def test_a_filter_too_large_to_broadcast_gives_the_same_scores(spark, trigrams):
     assert_same(scores_with_baseline(docs, trigrams, broadcast_bytes=0), by_broadcast)
 
 
+def test_a_released_table_keeps_its_rows_but_no_shuffle_files(spark):
+    def shuffle_blocks():
+        blocks = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().getAllBlocks()
+        return {name for name in blocks.mkString(" ").split() if name.startswith("shuffle")}
+
+    before = shuffle_blocks()
+    rows = spark.range(100).repartition(2)
+    table = written_and_released(rows)
+    deadline = time.monotonic() + 10
+    while shuffle_blocks() - before and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert not shuffle_blocks() - before
+    assert table.count() == 100 and spark.conf.get(SHUFFLE_CLEANUP_SETTING) == "false"
+
+
 @pytest.mark.parametrize("n_common", [0, 100, 10**6])
 def test_the_baseline_is_exact_however_many_tokens_are_broadcast(spark, trigrams, n_common):
     counts = Counter(token for text in TRAINING for token in tokens(text))
