@@ -40,6 +40,7 @@ from tallyglass.operators.monitoring.formula_windows import baselines_per_bucket
 from tallyglass.operators.monitoring.watch_list import WatchList
 from tallyglass.operators.monitoring.windows import WINDOW_BUCKETS, seasonal_readings, to_judged_buckets
 from tallyglass.periods import BUCKET, Period, seconds, within
+from tallyglass.sizing import spread_by
 
 SUMMARY_COLUMNS = (
     "part int, group_level string, bucket_time timestamp, seen_from int, member string, value double, amount double"
@@ -216,9 +217,9 @@ def _with_newcomers(summaries: DataFrame) -> DataFrame:
         F.min(start + F.col("seen_from")).over(history.rangeBetween(-reach * seconds(BUCKET), -1)) - start
         for reach in range(1, WINDOW_BUCKETS)
     ]
+    sightings = summaries.where("member IS NOT NULL")
     members = (
-        summaries.where("member IS NOT NULL")
-        .repartition(*member)
+        spread_by(sightings, member, sightings.count())
         .groupBy(*member, "bucket_time")
         .agg(F.min("seen_from").alias("seen_from"), F.lit(1.0).alias("amount"))
         .withColumn("met_from", F.array(*met_from))

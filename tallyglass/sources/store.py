@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 from tallyglass.functions.clock import event_date
 from tallyglass.periods import Period, dates_in, within
 from tallyglass.session import new_run_folder
+from tallyglass.sizing import for_writers
 from tallyglass.sources import filesystem
 from tallyglass.sources.commits import Commit, Commits, not_after
 
@@ -96,10 +97,13 @@ class Store:
         return self.read(table, rows.schema)
 
     def replace_partitions(
-        self, table: str, rows: DataFrame, partition_by: Sequence[str], order: Sequence[str] = ()
+        self, table: str, rows: DataFrame, partition_by: Sequence[str], order: Sequence[str] = (), n_rows: int = 0
     ) -> None:
-        """Replace the partitions that occur in ``rows``, once all their new files are written."""
-        _writer(_gathered(rows, partition_by, order), partition_by, "dynamic").parquet(
+        """Replace the partitions that occur in ``rows``, once all their new files are written.
+
+        An estimate of ``n_rows`` limits how many of them one task has to sort.
+        """
+        _writer(_gathered(rows, partition_by, order, n_rows), partition_by, "dynamic").parquet(
             self.path(table), mode="overwrite"
         )
 
@@ -223,11 +227,10 @@ class Transaction(Store, Generic[Outcome]):
         return winner.stage != own.stage
 
 
-def _gathered(rows: DataFrame, partition_by: Sequence[str], order: Sequence[str] = ()) -> DataFrame:
-    """Rebalancing gives a small partition one file, and spreads a large one over many tasks."""
+def _gathered(rows: DataFrame, partition_by: Sequence[str], order: Sequence[str] = (), n_rows: int = 0) -> DataFrame:
     if not partition_by:
         return rows
-    return rows.hint("rebalance", *partition_by).sortWithinPartitions(*partition_by, *order)
+    return for_writers(rows, partition_by, order, n_rows).sortWithinPartitions(*partition_by, *order)
 
 
 def _writer(rows: DataFrame, partition_by: Sequence[str], overwrite_mode: str) -> DataFrameWriter:

@@ -64,7 +64,7 @@ class FormulaHistory:
 
     def _write(self, activity: DataFrame, parts: Mapping[int, Part], origin: str) -> None:
         rows = summarize(activity, parts).select("*", event_date("bucket_time"), F.lit(origin).alias("origin"))
-        self._store.replace_partitions(self._table, rows, ["event_date", "origin"], ["bucket_time"])
+        self._store.replace_partitions(self._table, rows, ["event_date", "origin"], ["bucket_time"], activity.count())
 
 
 class MonitorStream(ClosingStream):
