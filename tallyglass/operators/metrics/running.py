@@ -20,6 +20,7 @@ from tallyglass.operators.metrics.measures import AUDIENCES, MEASURES, counter_s
 from tallyglass.operators.metrics.slices import LEVEL, TOTAL, Slice, stack_levels
 from tallyglass.periods import BUCKET, Period, dates_in, from_epoch, joined, seconds, within
 from tallyglass.session import materialize, run_together
+from tallyglass.sizing import spread_by
 from tallyglass.sources.activity import COUNTERS
 from tallyglass.sources.incremental import RevisedTable, Revision
 
@@ -45,14 +46,14 @@ class RunningMeasures:
 
     def merge(self, revision: Revision, visits: DataFrame) -> None:
         """Add visits that are cheap to read twice."""
-        starts = map(from_epoch, visits.agg(F.collect_set(F.unix_seconds("bucket_time"))).first()[0])
-        touched = joined(Period(start, start + self.width) for start in starts)
+        starts, n_visits = visits.agg(F.collect_set(F.unix_seconds("bucket_time")), F.count("*")).first()
+        touched = joined(Period(start, start + self.width) for start in map(from_epoch, starts))
         if not touched:
             return
         reach = (self.n_buckets - 1) * self.width
         around = joined(period.widened(reach) for period in touched)
         seen = revision.read(self._seen, dates_in(around)).where(within("bucket_time", around))
-        compared = materialize(self._compare(visits, seen))
+        compared = materialize(self._compare(visits, seen, n_visits + seen.count()))
 
         new = compared.where(~F.col("is_old")).select(event_date("bucket_time"), "bucket_time", *_VISITOR)
         revised = dates_in(Period(period.start - reach, period.end) for period in touched)
@@ -82,7 +83,7 @@ class RunningMeasures:
         ddl = f"{_DATE_AND_LEVEL}, window_start timestamp, {measures}"
         return RevisedTable(self.name, ddl, "event_date")
 
-    def _compare(self, visits: DataFrame, seen: DataFrame) -> DataFrame:
+    def _compare(self, visits: DataFrame, seen: DataFrame, n_rows: int) -> DataFrame:
         """Each visit, with the buckets since its user's last one and until their next stored one."""
         both = visits.withColumn("is_old", F.lit(False)).unionByName(
             seen.withColumn("is_old", F.lit(True)), allowMissingColumns=True
@@ -92,7 +93,7 @@ class RunningMeasures:
         next_old = F.min(F.when(F.col("is_old"), number)).over(history.rowsBetween(0, self.n_buckets - 1))
         gaps = {"since_any": number - F.lag(number).over(history), "until_old": next_old - number}
         return (
-            both.repartition(*_VISITOR)
+            spread_by(both, _VISITOR, n_rows)
             .groupBy(*_VISITOR, "bucket_time")
             .agg(*counter_sums(), F.bool_or("is_old").alias("is_old"))
             .withColumns({name: F.least(gap, F.lit(self.n_buckets)) for name, gap in gaps.items()})

@@ -68,3 +68,8 @@ def test_the_live_monitor_spreads_its_summaries(shuffles_of):
     tasks = shuffles_of(streams.stream_monitor, streams_sql.EVALUATIONS_AT_CLOSE)
     assert tasks["event_date", "bucket_time"] == math.ceil(4 * N_VISITS / ROWS_PER_WRITER)
     assert tasks["member", "part"] == math.ceil(3 * N_VISITS / ROWS_PER_TASK)
+
+
+def test_sliding_baselines_spread_their_visits(shuffles_of):
+    tasks = shuffles_of(streams.stream_sliding_baseline, streams_sql.SLIDING_BASELINES)
+    assert tasks["user_id", "log_name"] == math.ceil(2 * N_VISITS / ROWS_PER_TASK)
