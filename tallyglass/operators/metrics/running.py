@@ -65,7 +65,7 @@ class RunningMeasures:
         )
         run_together(
             revision.store.spark,
-            partial(revision.add, self._seen, dates_in(touched), new),
+            partial(revision.add, self._seen, dates_in(touched), new, n_rows=n_visits),
             partial(revision.replace, self._totals, revised, totals.withColumns(dict(self.derived))),
         )
 

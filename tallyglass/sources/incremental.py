@@ -70,15 +70,20 @@ class Revision:
         partitions: Iterable,
         rows: DataFrame,
         fold: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        n_rows: int = 0,
     ) -> None:
         """Add ``rows`` to the partitions in which they lie. ``fold`` may merge rows that meet in a slot.
 
         Slots carry like the digits of a binary counter (Bentley and Saxe, 1980). After n additions a
         partition has at most log2(n) of them, and no row has been rewritten more often than that.
+        An estimate of ``n_rows`` limits how many rows, new or carried, one task has to sort.
         """
         live = self._slots(table, partitions)
         carried = {value: _first_free(slots) - 1 for value, slots in live.items()}
-        self._write(table, fold(self._read_slots(table, carried).unionByName(rows)), live, carried)
+        older = self._read_slots(table, carried)
+        if n_rows and any(carried.values()):
+            n_rows += older.count()
+        self._write(table, fold(older.unionByName(rows)), live, carried, n_rows)
 
     def retain(self, table: RevisedTable, partitions: Iterable) -> None:
         """Let go of all other partitions."""
@@ -98,7 +103,12 @@ class Revision:
         return self.store.read_folders(table.name, table.schema, folders)
 
     def _write(
-        self, table: RevisedTable, rows: DataFrame, live: Mapping[str, int], superseded: Mapping[str, int]
+        self,
+        table: RevisedTable,
+        rows: DataFrame,
+        live: Mapping[str, int],
+        superseded: Mapping[str, int],
+        n_rows: int = 0,
     ) -> None:
         if not live:
             return
@@ -107,7 +117,7 @@ class Revision:
         stale = self._files(table, folders.values())
         slot_of = F.map_from_arrays(F.lit(list(targets)), F.lit(list(targets.values())))
         slotted = rows.withColumn("slot", slot_of[F.col(table.partition).cast("string")])
-        self.store.replace_partitions(table.name, slotted, [table.partition, "slot"], table.order)
+        self.store.replace_partitions(table.name, slotted, [table.partition, "slot"], table.order, n_rows)
         # A slot that got no rows may still hold those of an older revision.
         filled = {"/".join(file.split("/")[-3:-1]) for file in self._files(table, folders.values()) - stale}
         for value, slots in live.items():

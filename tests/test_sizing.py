@@ -73,3 +73,8 @@ def test_the_live_monitor_spreads_its_summaries(shuffles_of):
 def test_sliding_baselines_spread_their_visits(shuffles_of):
     tasks = shuffles_of(streams.stream_sliding_baseline, streams_sql.SLIDING_BASELINES)
     assert tasks["user_id", "log_name"] == math.ceil(2 * N_VISITS / ROWS_PER_TASK)
+
+
+def test_the_running_rollup_spreads_the_users_that_it_stores(shuffles_of):
+    tasks = shuffles_of(streams.stream_rollup_15m, streams_sql.RUNNING_ROLLUP)
+    assert tasks["event_date", "slot"] == math.ceil(2 * N_VISITS / ROWS_PER_WRITER)
