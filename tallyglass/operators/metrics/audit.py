@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyglass.functions.clock import event_date, is_on_time
 from tallyglass.operators.metrics.slices import OS
+from tallyglass.sizing import spread_by
 from tallyglass.sources.schemas import EVENT_LOGS
 
 COUNTED_ACTIONS = ("like", "view")
@@ -30,10 +31,12 @@ def audit_log(rows: DataFrame, log_name: str) -> DataFrame:
             return F.lit(0).cast("long")
         return rows_where(F.col(column).isNull() | ~F.col(column).isin(*expected))
 
-    distinct_rows = rows.groupBy(*content).agg(
-        F.count("*").alias("copies"),
-        F.count_if(~is_on_time()).alias("late"),
-        F.count_if(F.col("loaded_at") < F.col("event_time")).alias("early"),
+    timing = {"late": ~is_on_time(), "early": F.col("loaded_at") < F.col("event_time")}
+    # Few rows are copies, so merging them before the shuffle would hold a task's whole input and save nothing.
+    distinct_rows = (
+        spread_by(rows.withColumns(timing).select(*content, *timing), content, rows.count())
+        .groupBy(*content)
+        .agg(F.count("*").alias("copies"), *[F.count_if(name).alias(name) for name in timing])
     )
     return distinct_rows.groupBy(F.lit(log_name).alias("log_name"), event_date()).agg(
         F.sum("copies").alias("n_rows"),

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyglass import sizing
 from tallyglass.periods import BUCKET, DAY
-from tallyglass.plans import streams, streams_sql
+from tallyglass.plans import loading, loading_sql, streams, streams_sql
 from tests.building import MINUTE, at, feed_row, message_row, write_tables
 from tests.comparing import assert_same, run_sql
 from tests.work import recorded_work
@@ -78,3 +78,8 @@ def test_sliding_baselines_spread_their_visits(shuffles_of):
 def test_the_running_rollup_spreads_the_users_that_it_stores(shuffles_of):
     tasks = shuffles_of(streams.stream_rollup_15m, streams_sql.RUNNING_ROLLUP)
     assert tasks["event_date", "slot"] == math.ceil(2 * N_VISITS / ROWS_PER_WRITER)
+
+
+def test_the_audit_spreads_its_rows(shuffles_of):
+    tasks = shuffles_of(loading.event_log_audit, loading_sql.LOG_AUDIT)
+    assert tasks["event_time", "user_id"] == math.ceil(3 * N_VISITS / ROWS_PER_TASK)
