@@ -21,6 +21,7 @@ from tallyglass.functions.numeric import is_finite
 from tallyglass.operators.joins import each_of
 from tallyglass.operators.metrics.slices import LEVEL, Slice, by_level, stack_levels
 from tallyglass.operators.ranking import exact_quantiles
+from tallyglass.sizing import spread_by
 from tallyglass.sources.schemas import FEED
 
 
@@ -141,7 +142,9 @@ class Tally:
 
     def evaluate(self, events: DataFrame, keys: Sequence[Column | str], slices: Sequence[Slice]) -> DataFrame:
         grouping = [*events.select(*keys).columns, *LEVEL]
-        once_each = self.reduce(events, keys, slices).groupBy(*grouping, *self.members).agg(F.count("*"), *self.sums())
+        member = [*grouping, *self.members]
+        sightings = spread_by(self.reduce(events, keys, slices), member, events.count())
+        once_each = sightings.groupBy(*member).agg(F.count("*"), *self.sums())
         values = [self.value(metric).alias(metric.name) for metric in self.metrics]
         return once_each.groupBy(*grouping).agg(*self.counts()).unpivot(grouping, values, "metric", "value")
 

@@ -29,16 +29,22 @@ from tallyglass.operators.monitoring.windows import (
     to_judged_buckets,
 )
 from tallyglass.periods import BUCKET, DAY, seconds
+from tallyglass.sizing import spread_by
 
 _WINDOW = ("centre", "is_baseline")
 
 
-def formula_values(activity: DataFrame, slices: Sequence[Slice], metrics: Sequence[Formula]) -> DataFrame:
-    """Per level, metric and bucket with an event in any window: the three values, null for an empty window."""
+def formula_values(
+    activity: DataFrame, slices: Sequence[Slice], metrics: Sequence[Formula], n_events: int = 0
+) -> DataFrame:
+    """Per level, metric and bucket with an event in any window: the three values, null for an empty window.
+
+    Given ``n_events``, the members and values that have to be sorted are spread over tasks in proportion.
+    """
     parts = []
     for events, own in by_log(activity, metrics):
         counted, ranked, free = by_kind(own)
-        parts += [_of_counts(events, slices, Tally(counted))] if counted else []
+        parts += [_of_counts(events, slices, Tally(counted), n_events)] if counted else []
         parts += [_of_percentiles(events, slices, Quantiles(ranked))] if ranked else []
         parts += [_of_aggregates(events, slices, free)] if free else []
     return baselines_per_bucket(reduce(DataFrame.unionByName, parts), metrics)
@@ -56,11 +62,12 @@ def side_by_side(windows: DataFrame) -> DataFrame:
     return sum_windows(windows, [*LEVEL, "metric"], ["value"]).select("bucket_time", *LEVEL, "metric", *VALUE_COLUMNS)
 
 
-def _of_counts(events: DataFrame, slices: Sequence[Slice], tally: Tally) -> DataFrame:
+def _of_counts(events: DataFrame, slices: Sequence[Slice], tally: Tally, n_events: int) -> DataFrame:
     """A member counts in its first bucket of a window, so only totals per bucket are sent to the windows."""
+    member = [*tally.members, *LEVEL]
     buckets = (
-        tally.reduce(events, [event_bucket()], slices)
-        .withColumn("away", buckets_away([*tally.members, *LEVEL]))
+        spread_by(tally.reduce(events, [event_bucket()], slices), member, n_events)
+        .withColumn("away", buckets_away(member))
         .groupBy(*LEVEL, "bucket_time", "away")
         .agg(*tally.counts())
     )

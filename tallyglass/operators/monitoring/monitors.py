@@ -27,7 +27,7 @@ from tallyglass.zones import UTC_ZONE, Zone
 
 def evaluate(activity: DataFrame, watch: WatchList, judged: Sequence[Period]) -> DataFrame:
     """``judge_values`` from the events of ``periods_read_for`` the judged periods, or of all history."""
-    parts = [formula_values(activity, watch.slices, watch.formulas)] if watch.formulas else []
+    parts = [formula_values(activity, watch.slices, watch.formulas, activity.count())] if watch.formulas else []
     if watch.built_in or not parts:
         unlisted = any(each.levels is None for each in watch.slices)
         levels = broadcast_if_small(watch.measured().select(*LEVEL), watch.weight) if unlisted else None

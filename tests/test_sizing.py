@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyglass import sizing
 from tallyglass.periods import BUCKET, DAY
-from tallyglass.plans import loading, loading_sql, streams, streams_sql
+from tallyglass.plans import detectors, detectors_sql, loading, loading_sql, streams, streams_sql
 from tests.building import MINUTE, at, feed_row, message_row, write_tables
 from tests.comparing import assert_same, run_sql
 from tests.work import recorded_work
@@ -83,3 +83,8 @@ def test_the_running_rollup_spreads_the_users_that_it_stores(shuffles_of):
 def test_the_audit_spreads_its_rows(shuffles_of):
     tasks = shuffles_of(loading.event_log_audit, loading_sql.LOG_AUDIT)
     assert tasks["event_time", "user_id"] == math.ceil(3 * N_VISITS / ROWS_PER_TASK)
+
+
+def test_the_formula_monitor_spreads_the_members_of_its_windows(shuffles_of):
+    tasks = shuffles_of(detectors.formula_monitor_job, detectors_sql.FORMULA_MONITOR_LOG)
+    assert tasks["_count_0", "_count_2"] == math.ceil(4 * N_VISITS / ROWS_PER_TASK)
