@@ -167,9 +167,16 @@ class Quantiles:
         return stack_levels(reduced, [*key_names, "source", "value", "n"], named)
 
     def evaluate(
-        self, counts: DataFrame, keys: Sequence[str], pool: Callable[[DataFrame], DataFrame] = lambda rows: rows
+        self,
+        counts: DataFrame,
+        keys: Sequence[str],
+        pool: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        n_rows: int = 0,
     ) -> DataFrame:
-        """One ``metric`` and ``value`` per key and level. ``pool`` may repeat counts for several keys."""
+        """One ``metric`` and ``value`` per key and level. ``pool`` may repeat counts for several keys.
+
+        ``n_rows`` estimates the pooled counts, and sizes their shuffle.
+        """
         wanted = each_of(
             dict(of=self.sources.index((m.log_name, m.of)), metric=m.name, level=float(m.level)) for m in self.metrics
         )
@@ -177,7 +184,7 @@ class Quantiles:
         def to_groups(rows: DataFrame) -> DataFrame:
             return pool(rows.select("*", wanted).where(F.col("of") == F.col("source")))
 
-        return exact_quantiles(counts, to_groups, [*keys, *LEVEL, "metric"])
+        return exact_quantiles(counts, to_groups, [*keys, *LEVEL, "metric"], n_rows)
 
 
 def by_kind(metrics: Sequence[Formula]) -> list[list[Formula]]:
@@ -209,13 +216,17 @@ def check_formulas(events: DataFrame, metrics: Sequence[Formula], slices: Sequen
 def evaluate_formulas(
     events: DataFrame, keys: Sequence[Column | str], metrics: Sequence[Formula], slices: Sequence[Slice]
 ) -> DataFrame:
-    """One ``metric`` and ``value`` per key and level with an event, from one scan for each kind of metric."""
+    """One ``metric`` and ``value`` per key and level with an event, from one scan for each kind of metric.
+
+    For count metrics and percentiles the events are counted first, to size the shuffles.
+    """
     check_formulas(events, metrics, slices)
     counted, ranked, free = by_kind(metrics)
     parts = [Tally(counted).evaluate(events, keys, slices)] if counted else []
     if ranked:
         quantiles = Quantiles(ranked)
-        parts.append(quantiles.evaluate(quantiles.reduce(events, keys, slices), events.select(*keys).columns))
+        counts = quantiles.reduce(events, keys, slices)
+        parts.append(quantiles.evaluate(counts, events.select(*keys).columns, n_rows=events.count()))
     if free:
         wide = by_level(events, slices).groupBy(*keys, *LEVEL).agg(*[metric.aggregate() for metric in free])
         grouping = wide.columns[: len(keys) + len(LEVEL)]

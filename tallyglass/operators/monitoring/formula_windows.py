@@ -45,7 +45,7 @@ def formula_values(
     for events, own in by_log(activity, metrics):
         counted, ranked, free = by_kind(own)
         parts += [_of_counts(events, slices, Tally(counted), n_events)] if counted else []
-        parts += [_of_percentiles(events, slices, Quantiles(ranked))] if ranked else []
+        parts += [_of_percentiles(events, slices, Quantiles(ranked), n_events)] if ranked else []
         parts += [_of_aggregates(events, slices, free)] if free else []
     return baselines_per_bucket(reduce(DataFrame.unionByName, parts), metrics)
 
@@ -83,9 +83,9 @@ def _of_counts(events: DataFrame, slices: Sequence[Slice], tally: Tally, n_event
     return windows.select("bucket_time", *LEVEL, F.inline(F.array(*rows)))
 
 
-def _of_percentiles(events: DataFrame, slices: Sequence[Slice], quantiles: Quantiles) -> DataFrame:
+def _of_percentiles(events: DataFrame, slices: Sequence[Slice], quantiles: Quantiles, n_events: int) -> DataFrame:
     counts = quantiles.reduce(events, [event_bucket()], slices)
-    return _to_verdicts(quantiles.evaluate(counts, _WINDOW, lambda rows: _in_windows(rows, "bucket_time")))
+    return _to_verdicts(quantiles.evaluate(counts, _WINDOW, lambda rows: _in_windows(rows, "bucket_time"), n_events))
 
 
 def _of_aggregates(events: DataFrame, slices: Sequence[Slice], metrics: Sequence[FormulaMetric]) -> DataFrame:

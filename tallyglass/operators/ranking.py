@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tallyglass.functions.randomness import seeded_hash
 from tallyglass.session import materialize, shuffle_width
+from tallyglass.sizing import spread_by
 
 _HASH_RANGES_PER_PARTITION = 16
 _RANGES_PER_E_FOLD = 4096
@@ -50,13 +51,15 @@ def with_position(
     )
 
 
-def exact_quantiles(counts: DataFrame, to_groups: Callable[[DataFrame], DataFrame], keys: Sequence[str]) -> DataFrame:
+def exact_quantiles(
+    counts: DataFrame, to_groups: Callable[[DataFrame], DataFrame], keys: Sequence[str], n_rows: int = 0
+) -> DataFrame:
     """One ``value`` per group: its quantile, interpolated at the zero-based rank ``level * (n - 1)``.
 
     ``counts`` tells how often, ``n``, a finite ``value`` occurs in a cell, which its other columns identify.
     ``to_groups`` repeats a cell's rows for each group that pools it, with that group's ``keys`` and ``level``.
     Only the totals of ranges of values are repeated so. They show in which one or two ranges a quantile lies,
-    and just the values of those are fetched and sorted.
+    and just the values of those are fetched and sorted. ``n_rows`` estimates the repeated totals.
     """
     cell = [*(name for name in counts.columns if name not in ("value", "n")), "_range"]
     ranged = materialize(counts.withColumn("_range", value_range(F.col("value"))))
@@ -75,12 +78,14 @@ def exact_quantiles(counts: DataFrame, to_groups: Callable[[DataFrame], DataFram
         "through": count_up_to(0),
         "rank": F.col("level") * (count_up_to(Window.unboundedFollowing) - 1),
     }
+    # Stored counts compress so well that Spark would take millions of them for few enough to broadcast.
+    values = spread_by(ranged.select(F.struct(*cell).alias("_cell"), "value", "n"), ["_cell"], n_rows).hint("merge")
     below, above = value_at(F.floor(rank)), value_at(F.ceil(rank))
     return (
-        to_groups(totals)
+        spread_by(to_groups(totals), keys, n_rows)
         .select(*keys, "_cell", *[column.alias(name) for name, column in places.items()])
         .where((F.col("before") <= F.ceil(rank)) & (F.col("through") > F.floor(rank)))
-        .join(ranged.select(F.struct(*cell).alias("_cell"), "value", "n"), "_cell")
+        .join(values, "_cell")
         .withColumn("position", F.col("before") + sum_before("n", [*keys, "before"], ["value"]))
         .groupBy(*keys)
         .agg((below + (above - below) * (F.max(rank) % 1)).alias("value"))

@@ -10,6 +10,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from tallyglass.session import run_together
+from tallyglass.sizing import for_writers
 from tallyglass.sources import filesystem
 from tallyglass.sources.ledger import load_date
 from tallyglass.sources.schemas import EVENT_LOGS
@@ -34,7 +35,7 @@ def replay(logs: Mapping[str, DataFrame], make_job: Callable[[Warehouse], Stream
     waiting, delivered = Store.scratch(spark), Store.scratch(spark)
     run_together(
         spark,
-        *[partial(waiting.replace, table, rows, ["delivery"]) for table, rows in tables.items()],
+        *[partial(_copy_by_delivery, waiting, table, rows) for table, rows in tables.items()],
         *[partial(delivered.replace, table, rows.drop("delivery").limit(0)) for table, rows in tables.items()],
     )
     job = make_job(Warehouse(spark, delivered.location))
@@ -44,3 +45,8 @@ def replay(logs: Mapping[str, DataFrame], make_job: Callable[[Warehouse], Stream
                 filesystem.move(spark, file, f"{delivered.path(table)}/{delivery}-{posixpath.basename(file)}")
         job.process_available()
     return job.finish()
+
+
+def _copy_by_delivery(store: Store, table: str, rows: DataFrame) -> None:
+    """A file holds events that are close in time, so that a task which reads it can sum them per bucket."""
+    store.append(table, for_writers(rows, ["delivery"], ["event_time"], rows.count()), ["delivery"])

@@ -88,3 +88,9 @@ def test_the_audit_spreads_its_rows(shuffles_of):
 def test_the_formula_monitor_spreads_the_members_of_its_windows(shuffles_of):
     tasks = shuffles_of(detectors.formula_monitor_job, detectors_sql.FORMULA_MONITOR_LOG)
     assert tasks["_count_0", "_count_2"] == math.ceil(4 * N_VISITS / ROWS_PER_TASK)
+
+
+def test_live_percentiles_spread_their_pooled_values(shuffles_of):
+    tasks = shuffles_of(streams.stream_percentile_monitor, streams_sql.DELAY_EVALUATIONS_AT_CLOSE)
+    assert tasks["bucket_time", "days_ago"] >= 4 * N_VISITS / ROWS_PER_TASK
+    assert tasks[("_cell",)] == tasks["bucket_time", "days_ago"]
