@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyglass import sizing
 from tallyglass.periods import BUCKET, DAY
-from tallyglass.plans import detectors, detectors_sql, loading, loading_sql, streams, streams_sql
+from tallyglass.plans import detectors, detectors_sql, loading, loading_sql, metrics, metrics_sql, streams, streams_sql
 from tests.building import MINUTE, at, feed_row, message_row, write_tables
 from tests.comparing import assert_same, run_sql
 from tests.work import recorded_work
@@ -94,3 +94,8 @@ def test_live_percentiles_spread_their_pooled_values(shuffles_of):
     tasks = shuffles_of(streams.stream_percentile_monitor, streams_sql.DELAY_EVALUATIONS_AT_CLOSE)
     assert tasks["bucket_time", "days_ago"] >= 4 * N_VISITS / ROWS_PER_TASK
     assert tasks[("_cell",)] == tasks["bucket_time", "days_ago"]
+
+
+def test_formula_metrics_spread_their_members(shuffles_of):
+    tasks = shuffles_of(metrics.custom_metrics_by_slice, metrics_sql.CONTENT_METRICS_BY_LEVEL)
+    assert tasks["event_date", "slice"] == math.ceil(3 * N_VISITS / ROWS_PER_TASK)
