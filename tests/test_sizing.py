@@ -99,3 +99,8 @@ def test_live_percentiles_spread_their_pooled_values(shuffles_of):
 def test_formula_metrics_spread_their_members(shuffles_of):
     tasks = shuffles_of(metrics.custom_metrics_by_slice, metrics_sql.CONTENT_METRICS_BY_LEVEL)
     assert tasks["event_date", "slice"] == math.ceil(3 * N_VISITS / ROWS_PER_TASK)
+
+
+def test_a_replay_spreads_its_copy_of_the_logs(shuffles_of):
+    tasks = shuffles_of(streams.stream_formula_monitor, streams_sql.FORMULA_EVALUATIONS_AT_CLOSE)
+    assert tasks["delivery", "event_time"] == math.ceil(3 * N_VISITS / ROWS_PER_WRITER)
