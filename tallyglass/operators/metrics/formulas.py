@@ -21,7 +21,8 @@ from tallyglass.functions.numeric import is_finite
 from tallyglass.operators.joins import each_of
 from tallyglass.operators.metrics.slices import LEVEL, Slice, by_level, stack_levels
 from tallyglass.operators.ranking import exact_quantiles
-from tallyglass.sizing import spread_by
+from tallyglass.periods import any_of
+from tallyglass.sizing import partial_sums, spread_by
 from tallyglass.sources.schemas import FEED
 
 
@@ -110,21 +111,26 @@ class Tally:
         self.members = {name: count.of for count, name in self._names.items() if isinstance(count, Distinct)}
         self.amounts = {name: count.of for count, name in self._names.items() if isinstance(count, Total)}
 
-    def reduce(self, events: DataFrame, keys: Sequence[Column | str], slices: Sequence[Slice]) -> DataFrame:
+    def reduce(
+        self, events: DataFrame, keys: Sequence[Column | str], slices: Sequence[Slice], n_events: int = 0
+    ) -> DataFrame:
         """Per key and level, rows that each hold one distinct count's member, and sums of the amounts.
 
-        A member recurs on a level only as often as it has different levels in the other slices.
+        Per input partition, a member recurs on a level only as often as it has different levels in the other
+        slices. Given ``n_events``, the members are spread over tasks of bounded size.
         """
         key_names, levels = events.select(*keys).columns, [f"_level_{n}" for n in range(len(slices))]
         turn = F.col("_turn")
         members = [F.when(turn == n, F.expr(sql)).alias(name) for n, (name, sql) in enumerate(self.members.items())]
-        sums = [F.sum(F.when(turn == 0, F.expr(sql).cast("double"))).alias(name) for name, sql in self.amounts.items()]
+        amounts = [F.when(turn == 0, F.expr(sql).cast("double")).alias(name) for name, sql in self.amounts.items()]
         numbered = [each.level().alias(level) for level, each in zip(levels, slices, strict=True)]
-        reduced = (
+        entries = (
             events.withColumn("_turn", F.explode(F.lit(list(range(max(1, len(members)))))))
-            .groupBy(*keys, *numbered, *members)
-            .agg(F.count("*"), *sums)
+            .select(*keys, *numbered, *members, *amounts, turn)
+            .where(any_of([turn == 0, *map(F.isnotnull, self.members)]))
         )
+        sums = [F.count("*"), *(F.sum(name).alias(name) for name in self.amounts)]
+        reduced = partial_sums(entries, [*key_names, *self.members], levels, sums, n_events if members else 0)
         named = [F.col(level).alias(each.name) for level, each in zip(levels, slices, strict=True)]
         return stack_levels(reduced, [*key_names, *self.members, *self.amounts], named)
 
@@ -142,8 +148,8 @@ class Tally:
 
     def evaluate(self, events: DataFrame, keys: Sequence[Column | str], slices: Sequence[Slice]) -> DataFrame:
         grouping = [*events.select(*keys).columns, *LEVEL]
-        member = [*grouping, *self.members]
-        sightings = spread_by(self.reduce(events, keys, slices), member, events.count())
+        member, n_events = [*grouping, *self.members], events.count()
+        sightings = spread_by(self.reduce(events, keys, slices, n_events), member, n_events)
         once_each = sightings.groupBy(*member).agg(F.count("*"), *self.sums())
         values = [self.value(metric).alias(metric.name) for metric in self.metrics]
         return once_each.groupBy(*grouping).agg(*self.counts()).unpivot(grouping, values, "metric", "value")

@@ -66,7 +66,7 @@ def _of_counts(events: DataFrame, slices: Sequence[Slice], tally: Tally, n_event
     """A member counts in its first bucket of a window, so only totals per bucket are sent to the windows."""
     member = [*tally.members, *LEVEL]
     buckets = (
-        spread_by(tally.reduce(events, [event_bucket()], slices), member, n_events)
+        spread_by(tally.reduce(events, [event_bucket()], slices, n_events), member, n_events)
         .withColumn("away", buckets_away(member))
         .groupBy(*LEVEL, "bucket_time", "away")
         .agg(*tally.counts())

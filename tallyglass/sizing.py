@@ -10,13 +10,15 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StringType
 
 ROWS_PER_TASK = 500_000
 # A write holds each row only once, to sort it.
 ROWS_PER_WRITER = 1_000_000
+# A task that sums events holds only their groups, and may take this many if that spares the scan a buffer.
+MAX_EVENTS_PER_TASK = 5_000_000
 
 
 def spread_by(rows: DataFrame, keys: Sequence[str], n_rows: int) -> DataFrame:
@@ -27,6 +29,30 @@ def spread_by(rows: DataFrame, keys: Sequence[str], n_rows: int) -> DataFrame:
     return rows.repartition(max(n_cores, math.ceil(n_rows / ROWS_PER_TASK)), *keys)
 
 
+def partial_sums(
+    rows: DataFrame, keys: Sequence[str], levels: Sequence[str], sums: Sequence[Column], n_events: int
+) -> DataFrame:
+    """Sums per key and level, for keys that grow with the events. A group may recur, once per input partition.
+
+    A plain ``groupBy`` holds the groups of a whole input split, and then those of a whole shuffle partition. Many
+    events are therefore spread first, by key and by input partition, so a frequent key doesn't pile up in one task.
+
+    A scan buffers all that it sends to more tasks than ``spark.shuffle.sort.bypassMergeThreshold``. Tasks
+    fill up to ``MAX_EVENTS_PER_TASK`` before there are more than that.
+    """
+    if n_events <= ROWS_PER_TASK:
+        return rows.groupBy(*keys, *levels).agg(*sums)
+    n_unbuffered = int(rows.sparkSession.conf.get("spark.shuffle.sort.bypassMergeThreshold", "200"))
+    n_tasks = max(
+        rows.sparkSession.sparkContext.defaultParallelism,
+        min(math.ceil(n_events / ROWS_PER_TASK), n_unbuffered),
+        math.ceil(n_events / MAX_EVENTS_PER_TASK),
+    )
+    # Spark drops constant keys from a grouping, and would shuffle again if the rows were spread by the keys themselves.
+    assigned = rows.withColumn("_task", F.pmod(F.hash(*keys, F.spark_partition_id()), F.lit(n_tasks)))
+    return assigned.repartitionById(n_tasks, "_task").groupBy("_task", *keys, *levels).agg(*sums).drop("_task")
+
+
 def for_writers(rows: DataFrame, partition_by: Sequence[str], order: Sequence[str], n_rows: int) -> DataFrame:
     """Give a small partition of a table few files, and spread a large one over many tasks.
 

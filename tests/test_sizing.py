@@ -8,8 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyglass import sizing
+from tallyglass.functions.clock import event_date
+from tallyglass.operators.metrics.formulas import evaluate_formulas
+from tallyglass.operators.metrics.slices import CITY, TOTAL
 from tallyglass.periods import BUCKET, DAY
 from tallyglass.plans import detectors, detectors_sql, loading, loading_sql, metrics, metrics_sql, streams, streams_sql
+from tallyglass.sources.warehouse import Warehouse
 from tests.building import MINUTE, at, feed_row, message_row, write_tables
 from tests.comparing import assert_same, run_sql
 from tests.work import recorded_work
@@ -56,6 +60,11 @@ def shuffles_of(spark, busy_dir):
     return run
 
 
+def summing_tasks(plan: str) -> set[int]:
+    """The numbers of tasks over which a plan spreads events for their first sums."""
+    return set(map(int, re.findall(r"direct_shuffle_partition_id\(_task#\d+\), (\d+)", plan)))
+
+
 def test_rows_that_tie_in_partition_and_order_are_divided_among_writers(spark, store):
     rows = spark.range(10 * ROWS_PER_WRITER).selectExpr("id", "1 AS day", "12 AS hour")
     store.replace_partitions("crowded", rows, ["day"], ["hour"], n_rows=rows.count())
@@ -104,3 +113,39 @@ def test_formula_metrics_spread_their_members(shuffles_of):
 def test_a_replay_spreads_its_copy_of_the_logs(shuffles_of):
     tasks = shuffles_of(streams.stream_formula_monitor, streams_sql.FORMULA_EVALUATIONS_AT_CLOSE)
     assert tasks["delivery", "event_time"] == math.ceil(3 * N_VISITS / ROWS_PER_WRITER)
+
+
+def test_formula_metrics_sum_their_events_only_after_spreading_them(spark, busy_dir):
+    values = metrics.custom_metrics_by_slice(spark, busy_dir)
+    plan = values._jdf.queryExecution().executedPlan().toString()
+    from_the_scan = re.findall("Exchange|HashAggregate|Expand", plan)[::-1]
+    assert from_the_scan[:4] == ["Exchange", "HashAggregate", "HashAggregate", "Expand"]
+    assert summing_tasks(plan) == {math.ceil(3 * N_VISITS / ROWS_PER_TASK)}
+    assert_same(values, run_sql(metrics_sql.CONTENT_METRICS_BY_LEVEL, busy_dir))
+
+
+def test_spread_formula_metrics_keep_nulls_and_repeats(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(sizing, "ROWS_PER_TASK", Warehouse(spark, awkward_dir).feed_activity().count() // 5)
+    values = metrics.custom_metrics_by_slice(spark, awkward_dir)
+    assert_same(values, run_sql(metrics_sql.CONTENT_METRICS_BY_LEVEL, awkward_dir))
+
+
+def test_a_member_of_several_input_partitions_counts_once(spark, busy_dir):
+    events = Warehouse(spark, busy_dir).feed_activity().repartition(7)
+    values = evaluate_formulas(events, [event_date()], metrics.CONTENT_METRICS, [TOTAL, CITY, metrics.DAY_PART])
+    assert_same(values, run_sql(metrics_sql.CONTENT_METRICS_BY_LEVEL, busy_dir))
+
+
+def test_a_frequent_key_is_summed_in_several_tasks(spark):
+    n_rows = 10 * ROWS_PER_TASK
+    rows = spark.range(n_rows, numPartitions=10).selectExpr("1 AS member", "id % 2 AS level")
+    sums = sizing.partial_sums(rows, ["member"], ["level"], [F.count("*").alias("n")], n_rows)
+    loads = [load for _, load in sums.groupBy(F.spark_partition_id()).sum("n").collect()]
+    assert sum(loads) == n_rows and max(loads) <= n_rows / 2
+
+
+@pytest.mark.parametrize(("n_events", "n_tasks"), [(3_000, 150), (30_000, 200), (60_000, 300)])
+def test_summing_tasks_fill_up_before_the_scan_has_to_buffer_its_rows(spark, monkeypatch, n_events, n_tasks):
+    monkeypatch.setattr(sizing, "MAX_EVENTS_PER_TASK", 10 * ROWS_PER_TASK)
+    sums = sizing.partial_sums(spark.range(n_events), ["id"], [], [F.count("*")], n_events)
+    assert summing_tasks(sums._jdf.queryExecution().executedPlan().toString()) == {n_tasks}
