@@ -1,7 +1,7 @@
 """Mergeable summaries of metrics, from which each verdict can be taken as things stood when its bucket closed.
 
 A metric on a slice is made of parts: a sum, a distinct count, or the counts of a formula's values. All parts
-are summarized in rows of one form, so one scan serves any number of formulas, and summaries of different
+are summarized in rows of one form, so the same scans serve any number of formulas, and summaries of different
 events are merged by just putting their rows together.
 
 Seven verdicts read a bucket, each at its own age. A row notes the age from which on it is seen, and nothing
@@ -40,7 +40,7 @@ from tallyglass.operators.monitoring.formula_windows import baselines_per_bucket
 from tallyglass.operators.monitoring.watch_list import WatchList
 from tallyglass.operators.monitoring.windows import WINDOW_BUCKETS, seasonal_readings, to_judged_buckets
 from tallyglass.periods import BUCKET, Period, seconds, within
-from tallyglass.sizing import spread_by
+from tallyglass.sizing import partial_sums, spread_by
 
 SUMMARY_COLUMNS = (
     "part int, group_level string, bucket_time timestamp, seen_from int, member string, value double, amount double"
@@ -136,11 +136,14 @@ class SummarizedMetrics:
         return counts.selectExpr("bucket_time", "seen_from", *LEVEL, "source", "value", "bigint(amount) AS n")
 
 
-def summarize(activity: DataFrame, parts: Mapping[int, Part]) -> DataFrame:
+def summarize(activity: DataFrame, parts: Mapping[int, Part], n_events: int = 0) -> DataFrame:
     """Rows of ``SUMMARY_COLUMNS`` for numbered parts. Events are reduced before they are repeated for slices.
 
     Every event leaves a row in all parts of its log and level, if only of amount 0. That is how an empty
     baseline is told from one that counts nothing.
+
+    Members and values grow with the traffic and, given ``n_events``, are spread over tasks of bounded size. The
+    other rows only follow the calendar, and are summed where they are read.
     """
     counts = list(dict.fromkeys((part.log_name, part.count) for part in parts.values()))
     slices = list(dict.fromkeys(part.slice for part in parts.values()))
@@ -157,11 +160,13 @@ def summarize(activity: DataFrame, parts: Mapping[int, Part]) -> DataFrame:
         dict(part=number, of=counts.index((part.log_name, part.count)), on=slices.index(part.slice))
         for number, part in parts.items()
     )
+    entries = activity.select(event_bucket(), _seen_from(), *numbered, F.inline(F.coalesce(*by_log_name)))
+    seen, is_total = entries.where("seen_from IS NOT NULL"), F.isnull("member") & F.isnull("value")
+    keys = ["bucket_time", "seen_from", "number", "member", "value"]
+    amount = F.coalesce(F.sum("amount"), F.lit(0.0)).alias("amount")
     return (
-        activity.select(event_bucket(), _seen_from(), *numbered, F.inline(F.coalesce(*by_log_name)))
-        .where("seen_from IS NOT NULL")
-        .groupBy("bucket_time", "seen_from", *levels, "number", "member", "value")
-        .agg(F.coalesce(F.sum("amount"), F.lit(0.0)).alias("amount"))
+        partial_sums(seen.where(~is_total), keys, levels, [amount], n_events)
+        .unionByName(seen.where(is_total).groupBy(*keys, *levels).agg(amount))
         .select("*", uses)
         .where(F.col("of") == F.col("number"))
         .withColumn("group_level", F.array(*levels)[F.col("on")])

@@ -63,8 +63,10 @@ class FormulaHistory:
         return self._store.read_periods(self._table, SUMMARY_COLUMNS, *periods).where(is_current)
 
     def _write(self, activity: DataFrame, parts: Mapping[int, Part], origin: str) -> None:
-        rows = summarize(activity, parts).select("*", event_date("bucket_time"), F.lit(origin).alias("origin"))
-        self._store.replace_partitions(self._table, rows, ["event_date", "origin"], ["bucket_time"], activity.count())
+        n_events = activity.count()
+        summaries = summarize(activity, parts, n_events)
+        rows = summaries.select("*", event_date("bucket_time"), F.lit(origin).alias("origin"))
+        self._store.replace_partitions(self._table, rows, ["event_date", "origin"], ["bucket_time"], n_events)
 
 
 class MonitorStream(ClosingStream):

@@ -11,9 +11,11 @@ from tallyglass import sizing
 from tallyglass.functions.clock import event_date
 from tallyglass.operators.metrics.formulas import evaluate_formulas
 from tallyglass.operators.metrics.slices import CITY, TOTAL
+from tallyglass.operators.monitoring.summaries import summarize
 from tallyglass.periods import BUCKET, DAY
 from tallyglass.plans import detectors, detectors_sql, loading, loading_sql, metrics, metrics_sql, streams, streams_sql
 from tallyglass.sources.warehouse import Warehouse
+from tallyglass.streaming.monitor import MonitorStream
 from tests.building import MINUTE, at, feed_row, message_row, write_tables
 from tests.comparing import assert_same, run_sql
 from tests.work import recorded_work
@@ -149,3 +151,13 @@ def test_summing_tasks_fill_up_before_the_scan_has_to_buffer_its_rows(spark, mon
     monkeypatch.setattr(sizing, "MAX_EVENTS_PER_TASK", 10 * ROWS_PER_TASK)
     sums = sizing.partial_sums(spark.range(n_events), ["id"], [], [F.count("*")], n_events)
     assert summing_tasks(sums._jdf.queryExecution().executedPlan().toString()) == {n_tasks}
+
+
+def test_live_formulas_spread_their_events_and_store_the_same_summaries(spark, busy_dir, store):
+    warehouse = Warehouse(spark, busy_dir)
+    history = MonitorStream(warehouse, store, detectors.FORMULA_MONITORS).history
+    with recorded_work(spark) as work:
+        history.add(warehouse.activity(), 0)
+    assert summing_tasks("\n".join(work.plans)) == {math.ceil(4 * N_VISITS / ROWS_PER_TASK)}
+    parts = {number: part for part, number in history.numbers.items()}
+    assert_same(history.read([]), summarize(warehouse.activity(), parts))
