@@ -9,7 +9,7 @@ ahead, and what it drops depends on how rows fall into batches. So these streams
 from __future__ import annotations
 
 from abc import abstractmethod
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, replace
 from datetime import datetime, timedelta
 from functools import cached_property, partial
@@ -39,6 +39,8 @@ from tallyglass.streaming.base import StreamJob
 from tallyglass.streaming.progress import DueBuckets, Progress
 from tallyglass.zones import UTC_ZONE, Zone
 
+Publish = Callable[[DueBuckets], None]
+
 
 class ClosingStream(StreamJob):
     """Calls ``publish`` for the buckets that each batch closes, oldest first, on the calendar of a ``zone``.
@@ -90,16 +92,11 @@ class ClosingStream(StreamJob):
             return
         steps = (partial(step, batch, batch_id) for step in (self._progress_with, self.remember))
         arrived, _ = run_together(self.store.spark, *steps)
-        times = [from_epoch(clock) for clock in arrived.clocks.values()]
-        complete_until = _closed_at(min(times)) if len(times) == len(self.logs) else ALL_TIME.start
-        closed_until = complete_until
-        if times and self.max_wait is not None:
-            closed_until = max(complete_until, _closed_at(max(times) - self.max_wait))
-        self._advance(arrived, closed_until, complete_until)
+        self._close_by_clocks(arrived, self.publish)
 
     def finish(self) -> DataFrame:
         """Close every bucket of the calendar, and give the result."""
-        self._advance(self.progress, ALL_TIME.end, ALL_TIME.end)
+        self._advance(self.progress, ALL_TIME.end, ALL_TIME.end, self.publish)
         return self.result()
 
     def closed_early(self, *periods: Period) -> DataFrame:
@@ -121,13 +118,21 @@ class ClosingStream(StreamJob):
         clocks = ((log_name, clock) for log_name, _, clock, _ in news)
         return self.progress.with_batch(batch_id, clocks, (day for _, day, _, is_open in news if is_open))
 
-    def _advance(self, progress: Progress, closed_until: datetime, complete_until: datetime) -> None:
+    def _close_by_clocks(self, arrived: Progress, publish: Publish) -> None:
+        times = [from_epoch(clock) for clock in arrived.clocks.values()]
+        complete_until = _closed_at(min(times)) if len(times) == len(self.logs) else ALL_TIME.start
+        closed_until = complete_until
+        if times and self.max_wait is not None:
+            closed_until = max(complete_until, _closed_at(max(times) - self.max_wait))
+        self._advance(arrived, closed_until, complete_until, publish)
+
+    def _advance(self, progress: Progress, closed_until: datetime, complete_until: datetime, publish: Publish) -> None:
         """Publish what is due, and only then record that it was."""
         for due in progress.due(closed_until):
             early = replace(due, period=due.period.overlap(Period(complete_until, closed_until)))
             if early.periods:
                 self.store.append_new(self._early, early.table(self.store.spark), ["bucket_time"], early.dates)
-            self.publish(due)
+            publish(due)
             progress = progress.after(due)
         self._journal.record(**asdict(progress))
 
