@@ -1,12 +1,16 @@
 """The live monitors go over a batch and over their own tables no more often than they must."""
 
-from tallyglass.periods import BUCKET, HOUR, to_epoch
+from tallyglass.operators.metrics.slices import TOTAL
+from tallyglass.operators.monitoring.watch_list import Monitor
+from tallyglass.periods import BUCKET, DAY, HOUR, to_epoch
 from tallyglass.plans import streams_sql
+from tallyglass.plans.metrics import LIKERS
 from tallyglass.plans.scenario import BUSINESS_ZONE
 from tallyglass.sources.activity import stack_logs
 from tallyglass.sources.incremental import Revision
 from tallyglass.sources.schemas import FEED, MESSAGES
 from tallyglass.streaming.iqr_monitor import IqrMonitor
+from tallyglass.streaming.monitor import MonitorStream
 from tests.building import MINUTE, at, feed_row, message_row
 from tests.comparing import assert_same, rows_of, run_sql
 from tests.stopping import stopped_before_writing
@@ -51,3 +55,24 @@ def test_the_iqr_monitor_counts_open_buckets_once_if_stopped_before_storing_them
         deliver(*(NOON + n * BUCKET for n in range(6))).process_available()
     alerts = deliver(NOON + 5 * BUCKET + MINUTE).run_to_end()
     assert_same(alerts, run_sql(streams_sql.IQR_ALERTS_BY_LEVEL, warehouse_of().location))
+
+
+def test_the_live_monitor_learns_files_clocks_dates_and_size_in_one_pass(spark, warehouse_of, store):
+    night = at("2024-01-30 00:10")
+    warehouse_of(feed_actions=[feed_row(night, 1, "like")] * 2, message_actions=[message_row(night, None)])
+    # No other date opens: one has only a row without a user and a late row, and the next only a row without a user.
+    odd = [feed_row(night - DAY, None), feed_row(night - DAY, 2, loaded_at=night), feed_row(night + DAY, None)]
+    warehouse = warehouse_of(feed_actions=odd)
+    job = MonitorStream(warehouse, store, [Monitor(1, TOTAL, (LIKERS,))])
+    with recorded_work(spark) as work:
+        job.write_batch(batch_of(warehouse), 0)
+    # The other plan is that of the summaries.
+    assert passes_over("feed_actions.parquet", work.plans) == 2
+
+    job.write_batch(batch_of(warehouse).limit(0), 1)
+    assert job.progress.batch_id == 1
+    assert job.progress.clocks == {FEED: to_epoch(night + DAY), MESSAGES: to_epoch(night)}
+    assert list(job.progress.published) == ["2024-01-30"]
+    files = store.read(f"{job.name}_files", "file string, batch_id bigint")
+    assert rows_of(files) == [(file, 0) for file in sorted(batch_of(warehouse).inputFiles())]
+    assert rows_of(job.history.read([]).select("member").dropna()) == [("1",)]
