@@ -1,5 +1,7 @@
 """The live monitors go over a batch and over their own tables no more often than they must."""
 
+import re
+
 from tallyglass.operators.metrics.slices import TOTAL
 from tallyglass.operators.monitoring.watch_list import Monitor
 from tallyglass.periods import BUCKET, DAY, HOUR, to_epoch
@@ -9,6 +11,7 @@ from tallyglass.plans.scenario import BUSINESS_ZONE
 from tallyglass.sources.activity import stack_logs
 from tallyglass.sources.incremental import Revision
 from tallyglass.sources.schemas import FEED, MESSAGES
+from tallyglass.streaming.event_time import EventTimeMonitor
 from tallyglass.streaming.iqr_monitor import IqrMonitor
 from tallyglass.streaming.monitor import MonitorStream
 from tests.building import MINUTE, at, feed_row, message_row
@@ -76,3 +79,43 @@ def test_the_live_monitor_learns_files_clocks_dates_and_size_in_one_pass(spark,
     files = store.read(f"{job.name}_files", "file string, batch_id bigint")
     assert rows_of(files) == [(file, 0) for file in sorted(batch_of(warehouse).inputFiles())]
     assert rows_of(job.history.read([]).select("member").dropna()) == [("1",)]
+
+
+def test_plain_logs_are_corrected_and_judged_with_one_read_of_each_table(spark, warehouse_of, store):
+    def deliver(**logs):
+        job = EventTimeMonitor(warehouse_of(**logs), store)
+        job.process_available()
+        return job
+
+    deliver(feed_actions=[feed_row(NOON, 1), feed_row(NOON + HOUR, 1)])
+    # In the closed bucket, user 1 is new to the messenger only, and user 2 to the feed.
+    late = [feed_row(NOON, 1), feed_row(NOON, 2), feed_row(NOON, 2), feed_row(NOON, 2, None), feed_row(NOON, None)]
+    today = [feed_row(NOON + DAY, 1, "like"), feed_row(NOON + DAY + HOUR, 1)]
+    with recorded_work(spark) as work:
+        job = deliver(feed_actions=late + today, message_actions=[message_row(NOON, 1)])
+
+    def scans(table: str, kind: str) -> list[int]:
+        """For each plan that reads the table, its number of scans of that kind."""
+        plans = [plan for plan in work.plans if re.search(f"Location: .*/{table}/", plan)]
+        return [plan.partition("== Initial Plan ==")[2].partition("\n\n")[0].count(f"Scan {kind}") for plan in plans]
+
+    assert scans("event_time_visitors", "ExistingRDD") == [1]
+    assert set(scans("event_time_counts", "parquet")) == {1}
+    assert job.late_rows().count() == len(late) + 1
+
+    def values(when):
+        rows = job.result().where(f"unix_seconds(bucket_time) = {to_epoch(when)}").collect()
+        return {row.metric: (row.value, row.live_value, row.day_ago_value) for row in rows}
+
+    corrected, next_day = values(NOON), values(NOON + DAY)
+    assert [corrected[name] for name in ("users_feed", "views", "users_msg")] == [
+        (2, 1, None),
+        (4, 1, None),
+        (1, 0, None),
+    ]
+    assert [next_day[name] for name in ("users_feed", "likes", "ctr", "messages")] == [
+        (1, 1, 2),
+        (1, 1, 0),
+        (None, None, 0),
+        (0, 0, 1),
+    ]
